@@ -1,12 +1,14 @@
 """Turning a stored crawl into tables. Nothing is fetched, and no malformed page fails a job."""
 
+from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.jobs.load import QUARANTINE, replace_one
-from canvass.plans import crawl
+from canvass.plans import crawl, page_metadata
 from canvass.plans.cells import label_whole_pages
 from canvass.plans.scrape import Scrape
 from canvass.session import run_together
@@ -76,6 +78,11 @@ class Harvest:
         page_cells = self._page_cells().withColumnRenamed("meta_id", "inst_url")
         return replace_table(page_cells, input_path(self.output, "result_cells"))
 
+    def precinct_meta(self, dates: Mapping[int, date], region_names: Mapping[int, str]) -> DataFrame:
+        """The precinct metadata, stored likewise. The arguments supply what the pages don't print."""
+        metadata = page_metadata.precinct_metadata(self.fetches, self.site, dates, region_names)
+        return replace_table(metadata, input_path(self.output, "precinct_meta"))
+
     def vote_record(self) -> DataFrame:
         """The vote records of the result pages. Cells that cannot be counted go to ``rejected_cells``."""
         pages = self.scrape.using(labelled=label_whole_pages(self._page_cells(), self.scrape.profile)).staged()

@@ -32,6 +32,14 @@ def repair_headers(cells: DataFrame, profile: Profile, block_rows: int | None =
     return promote_headers(cells, renames, profile.placeholder_length, block_rows)
 
 
+def structural_cells(cells: DataFrame, profile: Profile) -> DataFrame:
+    """The distinct raw cells that are a misplaced ``header`` or a ``label``, with that ``role``."""
+    name = F.col("variable")
+    is_header = (F.col("row_no") == 0) & (F.length(name) <= profile.placeholder_length)
+    picked = cells.filter(is_header | name.isin(*profile.labels)).distinct()
+    return picked.withColumn("role", F.when(is_header, "header").otherwise("label"))
+
+
 def label(repaired: DataFrame, profile: Profile, by_value: bool = False) -> DataFrame:
     """Give each cell its line's labels, its count as ``amount``, and its ``kind``.
 
@@ -51,9 +59,9 @@ def label_whole_pages(cells: DataFrame, profile: Profile) -> DataFrame:
     return label(repair_headers(cells, profile, block_rows=None), profile)
 
 
-def has_three_labels() -> Column:
-    """Whether a line names an organization in all three ways, which leaves its owner unclear."""
-    return F.concat(*ORGANIZATION_LABELS).isNotNull()
+def has_clashing_labels(max_present: int = 2) -> Column:
+    """Whether a line names its organization in more ways than allowed, which leaves the owner unclear."""
+    return sum(F.col(column).isNotNull().cast("int") for column in ORGANIZATION_LABELS) > max_present
 
 
 def is_summary() -> Column:
@@ -64,7 +72,7 @@ def is_summary() -> Column:
 def rejected(labelled: DataFrame) -> DataFrame:
     """The cells that cannot be counted, each with the first ``reason`` that applies."""
     reason = (
-        F.when(has_three_labels(), "three_labels")
+        F.when(has_clashing_labels(), "three_labels")
         .when(F.col("value").isNull(), "null_value")
         .when(F.col("amount").isNull(), "not_a_count")
     )
@@ -73,7 +81,7 @@ def rejected(labelled: DataFrame) -> DataFrame:
 
 def raw_votes(labelled: DataFrame) -> DataFrame:
     """One row per countable vote cell, with the organization as it is spelled on the page."""
-    return labelled.filter(~is_summary() & ~has_three_labels() & F.col("amount").isNotNull()).select(
+    return labelled.filter(~is_summary() & ~has_clashing_labels() & F.col("amount").isNotNull()).select(
         F.col("meta_id").alias("precinct_pid"),
         "table_no",
         "row_no",
@@ -89,6 +97,12 @@ def votes(labelled: DataFrame, rulebook: Rulebook) -> DataFrame:
     return raw_votes(labelled).withColumn("org_nid", canonical_org_name(F.col("raw_name"), rulebook))
 
 
+def lost_by_value(repaired: DataFrame, rulebook: Rulebook, profile: Profile) -> DataFrame:
+    """The vote cells that go missing when label cells are removed by their text instead of their header."""
+    kept = raw_votes(label(repaired, profile, by_value=True))
+    return votes(label(repaired, profile), rulebook).join(kept, list(VOTE_ORDER), "left_anti")
+
+
 def number_votes(vote_cells: DataFrame, first_number: int = 0) -> DataFrame:
     """Add ``vid``, counting without gaps from ``first_number``."""
     numbered = number_rows(vote_cells.drop("raw_name"), VOTE_ORDER, first_number)

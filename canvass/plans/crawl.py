@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions import html, urls
+from canvass.functions.text import first_match
 from canvass.operators.graphs import hop_counts
 from canvass.operators.ordering import collapse_runs, latest
 from canvass.operators.reshape import union_all
@@ -56,6 +57,13 @@ def matching_links(fetches: DataFrame, pattern: str) -> DataFrame:
     return links.select("fetch_id", "link_no", "url", "href")
 
 
+def link_days(fetches: DataFrame) -> DataFrame:
+    """For each link to a polling day, that day's number and the number of the day of the page it is on."""
+    page_day = first_match(F.col("url"), urls.LISTING_DAY).try_cast("bigint")
+    links = matching_links(fetches, urls.POLLING_DAY)
+    return links.select("fetch_id", "link_no", page_day.alias("page_ea"), urls.polling_day(F.col("href")).alias("ea"))
+
+
 def polling_days(fetches: DataFrame, site: Site) -> DataFrame:
     """The number ``ea`` of the polling day behind each link on a start page."""
     links = anchors(good_fetches(fetches, "start", site))

@@ -22,9 +22,12 @@ from canvass.sources.tables import materialize
 # Beyond this many edits, two spellings are simply different.
 MAX_EDITS = 4
 
-# A one-typo variant is proposed only for a name this long, if the usual one is this much more common.
+# A name passes for a typo only if the usual one is this many times as common. Abbreviations of different
+# parties are often a letter apart, so they need far more, and the shortest never qualify.
+TYPO_RARITY = 3
+ABBREVIATION_RARITY = 100
+MAX_ABBREVIATION_LENGTH = 8
 MIN_TYPO_LENGTH = 5
-MIN_TYPO_RARITY = 3
 
 RULE_NO_STEP = 10
 
@@ -49,7 +52,7 @@ def with_features(pairs: DataFrame) -> DataFrame:
         initials[0] == initials[1],
         n_members[0] == n_members[1],
         F.arrays_overlap(*long_words),
-        F.greatest(*map(F.length, joined)) <= 2 * MAX_EDITS,
+        F.greatest(*map(F.length, joined)) <= MAX_ABBREVIATION_LENGTH,
     ]
     pairs = pairs.withColumn("edits", F.levenshtein(*joined, MAX_EDITS))
     return pairs.withColumn("features", F.array(*features).cast("array<double>")).drop("words_a", "words_b", "edits")
@@ -121,7 +124,8 @@ def _variants(wordings: DataFrame) -> DataFrame:
     weightiest = signed.groupBy(*meeting).agg(F.max(standing).alias("usual"))
 
     same_letters = F.col("key") == F.col("usual.key")
-    is_rare = F.col("n_cells") * MIN_TYPO_RARITY <= F.col("usual.n_cells")
+    rarity = F.when(F.length("key") <= MAX_ABBREVIATION_LENGTH, ABBREVIATION_RARITY).otherwise(TYPO_RARITY)
+    is_rare = F.col("n_cells") * rarity <= F.col("usual.n_cells")
     offer = F.struct(
         F.col("usual.text").alias("new_text"),
         F.when(same_letters, "formatting").otherwise("typo").alias("evidence"),
@@ -132,7 +136,7 @@ def _variants(wordings: DataFrame) -> DataFrame:
         attach(signed, weightiest.hint("merge"), meeting)
         .filter((F.col("text") != F.col("usual.text")) & ~F.col("is_term") & (same_letters | is_rare))
         .groupBy("rule_set", F.col("text").alias("old_text"), "n_cells")
-        .agg(F.max_by(offer, F.struct("usual.is_term", "usual.n_cells", same_letters, offer)).alias("offer"))
+        .agg(F.max_by(offer, F.struct(same_letters, "usual", offer)).alias("offer"))
         .select("rule_set", "old_text", "n_cells", "offer.*")
     )
 

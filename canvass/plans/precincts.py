@@ -90,7 +90,7 @@ def station_continuity(precincts: DataFrame) -> DataFrame:
         .select(
             "pid",
             "best.previous_pid",
-            F.coalesce(F.lit(list(evidence))[F.col("best.rank")], F.lit("none")).alias("matched_on"),
+            F.coalesce(F.get(F.lit(list(evidence)), "best.rank"), F.lit("none")).alias("matched_on"),
         )
     )
 

@@ -7,7 +7,7 @@ from canvass.functions.keys import or_unknown, place_key
 from canvass.operators.cells import TABLE, gather_blocks
 from canvass.operators.joins import attach, with_totals
 from canvass.operators.reshape import union_all
-from canvass.plans.cells import has_three_labels, precinct_sums
+from canvass.plans.cells import has_clashing_labels, precinct_sums
 from canvass.plans.crawl import is_good
 from canvass.plans.precincts import PLACE, tags
 from canvass.profiles import Profile, Vocabulary
@@ -30,7 +30,7 @@ def guard_report(labelled: DataFrame, summary_cells: DataFrame, precincts: DataF
     counts = [
         labelled.agg(
             F.count_if(F.col("amount").isNull()).alias("bad_count"),
-            F.count_if(has_three_labels()).alias("three_labels"),
+            F.count_if(has_clashing_labels()).alias("three_labels"),
         ),
         missing(summary_cells, "measure", vocabulary.electorate, "missing_measure"),
         missing(tags(precincts), "tag", vocabulary.external, "missing_tag"),

@@ -92,25 +92,24 @@ ORGANIZATION_RULES = (
     ("ÚJ BALOLDAL", "ÚJ BAL"),
 )
 
+# The site's pages. Their common address is left to the user, who knows which copy of the site was crawled.
+SITE = Site(
+    start_page="tmd1.jsp?TIP=2",
+    letter_page="telkiv.jsp?EA={day}&TIP=0&URLTIP=1&URL=szavkorval&URLPAR=URL%3D2%26URLPAR%3D2&CH={letter}",
+    listing_script="szavkorval.jsp",
+    old_result_script="szavjkv.jsp",
+    new_result_script="szavjkv2014.jsp",
+)
+
+_RULES = [("header", *rule) for rule in HEADER_RULES] + [("organization", *rule) for rule in ORGANIZATION_RULES]
 
-def hungarian(base_url: str = Site.base_url) -> Profile:
-    """The profile for pages crawled under ``base_url``, which only the crawl jobs use."""
-    replacements = [("header", *rule) for rule in HEADER_RULES]
-    replacements += [("organization", *rule) for rule in ORGANIZATION_RULES]
-    return Profile(
-        site=Site(
-            base_url=base_url,
-            start_page="tmd1.jsp?TIP=2",
-            letter_page="telkiv.jsp?EA={day}&TIP=0&URLTIP=1&URL=szavkorval&URLPAR=URL%3D2%26URLPAR%3D2&CH={letter}",
-            listing_script="szavkorval.jsp",
-            old_result_script="szavjkv.jsp",
-            new_result_script="szavjkv2014.jsp",
-        ),
-        labels=LABELS,
-        measures=MEASURES,
-        capital="BUDAPEST",
-        counted_scopes=("info", "Pártlista"),
-        indicator_tags=tuple(EXTERNAL_TAGS.items()),
-        rulebook=Rulebook(tuple(Rule(number, *rule) for number, rule in enumerate(replacements, start=1))),
-        vocabulary=Vocabulary(ELECTORATE_MEASURES, tuple(EXTERNAL_TAGS.values())),
-    )
+HUNGARIAN = Profile(
+    site=SITE,
+    labels=LABELS,
+    measures=MEASURES,
+    capital="BUDAPEST",
+    counted_scopes=("info", "Pártlista"),
+    indicator_tags=tuple(EXTERNAL_TAGS.items()),
+    rulebook=Rulebook(tuple(Rule(number, *rule) for number, rule in enumerate(_RULES, start=1))),
+    vocabulary=Vocabulary(ELECTORATE_MEASURES, tuple(EXTERNAL_TAGS.values())),
+)

@@ -20,11 +20,14 @@ from canvass.queries import (
     results,
     revisions,
     rules,
+    steps,
     streams,
     turnout,
 )
 
-TOPICS = (crawl, cells, model, revisions, streams, quality, rules, precincts, results, turnout, parties, candidates)
+TABLES = (crawl, cells, steps, model, revisions, streams)
+REPORTS = (quality, rules, precincts, results, turnout, parties, candidates)
+TOPICS = TABLES + REPORTS
 
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:
