@@ -43,8 +43,12 @@ def write_inputs(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def stored_rows(path: Path | str) -> list[tuple]:
+    return _tuples(pq.read_table(path))
+
+
 def input_rows(folder: Path | str, name: str) -> list[tuple]:
-    return _tuples(pq.read_table(f"{folder}/{name}.parquet"))
+    return stored_rows(f"{folder}/{name}.parquet")
 
 
 def table(page: str, table_no: int, headers: Sequence[str], *lines: Sequence[str | None]) -> list[tuple]:
