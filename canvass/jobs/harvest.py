@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from canvass.jobs.load import QUARANTINE, replace_one
 from canvass.plans import crawl, page_metadata
-from canvass.plans.cells import label_whole_pages
 from canvass.plans.scrape import Scrape
 from canvass.session import run_together
 from canvass.sources.inputs import input_path
@@ -75,8 +74,8 @@ class Harvest:
 
     def result_cells(self) -> DataFrame:
         """The cells of the result pages, stored under the name and columns by which the load reads them."""
-        page_cells = self._page_cells().withColumnRenamed("meta_id", "inst_url")
-        return replace_table(page_cells, input_path(self.output, "result_cells"))
+        cells = crawl.page_cells(crawl.latest_pages(self.fetches, "result", self.site))
+        return replace_table(cells.withColumnRenamed("meta_id", "inst_url"), input_path(self.output, "result_cells"))
 
     def precinct_meta(self, dates: Mapping[int, date], region_names: Mapping[int, str]) -> DataFrame:
         """The precinct metadata, stored likewise. The arguments supply what the pages don't print."""
@@ -85,12 +84,9 @@ class Harvest:
 
     def vote_record(self) -> DataFrame:
         """The vote records of the result pages. Cells that cannot be counted go to ``rejected_cells``."""
-        pages = self.scrape.using(labelled=label_whole_pages(self._page_cells(), self.scrape.profile)).staged()
+        pages = self.scrape.using(cells=self.result_cells().withColumnRenamed("inst_url", "meta_id")).staged()
         writes = (partial(replace_one, pages, self.output, name) for name in ("vote_record", QUARANTINE))
         return run_together(self.scrape.spark, writes)[0]
 
-    def _page_cells(self) -> DataFrame:
-        return crawl.page_cells(crawl.latest_pages(self.fetches, "result", self.site))
-
     def _replace(self, name: str, rows: DataFrame) -> DataFrame:
         return replace_table(rows, f"{self.output}/{name}")

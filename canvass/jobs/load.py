@@ -61,17 +61,20 @@ def replace_one(scrape: Scrape, output: str, name: str) -> DataFrame:
     return replace_table(build_table(scrape, name), f"{output}/{name}")
 
 
-def read_model(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The ten tables of a loaded model."""
-    return {name: read_table(spark, f"{folder}/{name}", ddl(entity.columns)) for name, entity in ENTITIES.items()}
-
-
 def completion_note(spark: SparkSession, folder: str, name: str) -> dict:
     """How a table came about; empty if it is missing, half written or half removed."""
     note = files.read_note(spark, f"{folder}/{name}/{COMPLETION_NOTE}")
     return note if note and files.count(spark, f"{folder}/{name}/part-*") >= note["n_files"] else {}
 
 
+def read_model(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The ten tables of a loaded model. It refuses the mix of releases that a stopped load leaves behind."""
+    sources = {completion_note(spark, folder, name).get("inputs") for name in _BUILDERS}
+    if None in sources or len(sources) > 1:
+        raise ValueError(f"{folder} holds no complete model; run or resume the load first")
+    return {name: read_table(spark, f"{folder}/{name}", ddl(entity.columns)) for name, entity in ENTITIES.items()}
+
+
 class Load:
     """One run of the load.
 
@@ -113,7 +116,8 @@ class Load:
     def run_if_guards_pass(self, resume: bool = False) -> DataFrame:
         """Load only flawless input, leaving the previous release alone otherwise. Returns the guards' report."""
         scrape = self._staged
-        report = materialize(quality.guard_report(scrape.labelled, scrape.summary_cells, scrape.precincts, scrape.vocabulary))
+        guards = quality.guard_report(scrape.labelled, scrape.summary_cells, scrape.precincts, scrape.vocabulary)
+        report = materialize(guards)
         if report.filter(~F.col("passed")).isEmpty():
             self.run(resume)
         return report
@@ -144,4 +148,6 @@ class Load:
         input_files = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
         schemas = (scrape.cells.dtypes, scrape.precincts.dtypes)
         settings = (__version__, self.compat, scrape.profile, scrape.rulebook, scrape.vocabulary)
-        return hashlib.sha256(repr((tuple(input_files), schemas, settings)).encode()).hexdigest()
+        # The files say nothing about a frame that stands in for them, so such a load matches no other.
+        stand_ins = None if scrape.is_whole_folder else uuid.uuid4()
+        return hashlib.sha256(repr((tuple(input_files), schemas, settings, stand_ins)).encode()).hexdigest()

@@ -36,7 +36,7 @@ def merge_cells(scrape: Scrape, folder: str) -> DataFrame:
         table.initialize(scrape.cells.withColumnRenamed("meta_id", "inst_url").distinct())
     batch_no = table.next_batch_no()
     accepted = materialize(table.newer(revisions.newest(scrape.revisions), batch_no))
-    table.upsert(batch_no, revisions.revised_cells(accepted, "inst_url", "revision_id"), replaced=accepted)
+    table.upsert(batch_no, revisions.revised_cells(accepted, "inst_url", "revision_id").distinct(), replaced=accepted)
     return table.read()
 
 

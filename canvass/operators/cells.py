@@ -1,13 +1,14 @@
 """Repairing and labelling scraped tables held in long form.
 
 A cell is a row of ``meta_id`` (the page), ``table_no``, ``row_no``, ``variable`` (the column's header)
-and ``value``. Both steps together shuffle the cells once, by *block*: a run of consecutive rows of one
-table. However large a page or a table is, no group exceeds a block's rows times the table's width.
+and ``value``. The cells are shuffled once, into *blocks*: one row per run of consecutive lines of a table,
+with their ``cells`` as an array. Headers and labels are then resolved inside that row, with no join,
+window or sort. However large a page or a table is, a block has at most ``BLOCK_ROWS`` lines.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.text import differs, replace_ordered
@@ -17,30 +18,39 @@ TABLE = ("meta_id", "table_no")
 POSITION = (*TABLE, "row_no", "variable")
 CELL = (*POSITION, "value")
 
-BLOCK_ROWS = 512
+BLOCK_ROWS = 128
 
 
-def _block_no(block_rows: int | None) -> Column:
-    return F.expr(f"row_no DIV {block_rows}") if block_rows else F.lit(0)
+def _once(value: Column) -> Column:
+    """The value as the output of a generator, which Spark cannot copy into later filters to compute again."""
+    return F.explode(F.array(value))
+
+
+def _with_block_no(cells: DataFrame) -> DataFrame:
+    return cells.select(*CELL, F.expr(f"row_no DIV {BLOCK_ROWS} AS block_no"))
 
 
 def _gather(cells: DataFrame) -> DataFrame:
-    # URLs share a long prefix, which makes them slow to sort by. Leading with a hash of the table
-    # settles most comparisons on one number, and mixing the block number into it keeps blocks apart.
-    block = F.xxhash64(*TABLE).bitwiseXOR(F.col("block_no")).alias("block")
-    distinct_cells = F.collect_set(F.struct("row_no", "variable", "value"))
-    return cells.groupBy(block, *TABLE).agg(distinct_cells.alias("cells"))
+    # URLs share a long prefix, which makes them slow to sort by. A leading hash settles most comparisons.
+    sort_key = F.xxhash64(*TABLE, "block_no")
+    distinct_cells = F.collect_set(F.struct(*cells.drop(*TABLE, "block_no").columns)).alias("cells")
+    return cells.groupBy(sort_key, *TABLE, "block_no").agg(distinct_cells).select(*TABLE, "cells")
+
 
+def gather_blocks(cells: DataFrame) -> DataFrame:
+    """The distinct cells as blocks. Repeated rows collapse before the shuffle."""
+    return _gather(_with_block_no(cells))
 
-def gather_blocks(cells: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """One row per ``block`` of a table, with its distinct ``cells``. Copies collapse before the shuffle."""
-    return _gather(cells.withColumn("block_no", _block_no(block_rows)))
 
+def flatten_blocks(blocks: DataFrame) -> DataFrame:
+    """One row per cell again."""
+    return blocks.select(*TABLE, F.inline("cells")).select(*CELL)
 
-def _with_headers_in_every_block(cells: DataFrame, is_header: Column, block_rows: int) -> DataFrame:
+
+def _with_headers_in_every_block(cells: DataFrame, is_header: Column) -> DataFrame:
     """Copy the header cells of each long table into its other blocks."""
     # Parquet statistics answer this filter without reading the files in which every table is short.
-    beyond_first = cells.filter((F.col("row_no") >= block_rows) | (F.col("row_no") <= -block_rows))
+    beyond_first = cells.filter(f"row_no >= {BLOCK_ROWS} OR row_no <= -{BLOCK_ROWS}")
     if beyond_first.isEmpty():
         return cells
     other_blocks = materialize(beyond_first.select(*TABLE, "block_no").distinct())
@@ -49,69 +59,74 @@ def _with_headers_in_every_block(cells: DataFrame, is_header: Column, block_rows
 
 
 def promote_headers(
-    cells: DataFrame,
-    renames: Sequence[tuple[str, str]] = (),
-    placeholder_length: int = 3,
-    block_rows: int | None = BLOCK_ROWS,
+    cells: DataFrame, renames: Sequence[tuple[str, str]] = (), placeholder_length: int = 3
 ) -> DataFrame:
-    """Give each column that has only a placeholder name the header found in its row 0.
+    """Gather cells into blocks, and give each column with a placeholder name the header in its row 0.
 
     The header cell goes, and so do cells that repeat its text further down. With a null header the
     placeholder stays; of several headers the greatest counts. Repeated input rows count once.
 
     Args:
+        cells: they are read more than once, so anything costlier than a scan should be stored first.
         renames: replacements within the given names. Promoted headers are taken as they stand.
         placeholder_length: a name of at most this many characters, after renaming, is a placeholder.
-        block_rows: ``None`` keeps tables whole. That suits cells exploded from one row per page, which
-            are known to fit in memory, and saves computing them again to look for long tables.
-
-    Returns:
-        The remaining cells, with the ``block`` by which they are partitioned.
     """
 
-    def is_header(row_no: Column, variable: Column) -> Column:
-        return (row_no == 0) & (F.length(replace_ordered(variable, renames)) <= placeholder_length)
+    def is_header(row_no: Column, name: Column) -> Column:
+        return (row_no == 0) & (F.length(name) <= placeholder_length)
 
-    header_cell = is_header(F.col("row_no"), F.col("variable"))
+    def header_of(cell: Column) -> Column:
+        return F.get("header_texts", F.array_position("placeholders", cell["variable"]).cast("int") - 1)
+
+    def repaired(cell: Column, header: Column) -> Column:
+        stays = ~is_header(cell["row_no"], cell["variable"]) & differs(cell["value"], header)
+        return F.when(stays, cell.withField("variable", F.coalesce(header, cell["variable"])))
+
+    name = replace_ordered(F.col("variable"), renames)
     # Later joins would add this filter to some uses of the cells only, and so keep Spark from sharing
     # one shuffle between all of them.
-    cells = cells.select(*CELL).filter(F.col("meta_id").isNotNull())
-    cells = cells.withColumn("block_no", _block_no(block_rows))
-    if block_rows:
-        cells = _with_headers_in_every_block(cells, header_cell, block_rows)
-
-    headers = F.sort_array(F.filter("cells", lambda cell: is_header(cell.row_no, cell.variable)), asc=False)
-    own_header = F.get("headers", F.array_position("headers.variable", F.col("variable")).cast("int") - 1)
-    name = F.coalesce("header", replace_ordered(F.col("variable"), renames))
+    cells = _with_block_no(cells.filter("meta_id IS NOT NULL"))
+    cells = _with_headers_in_every_block(cells, is_header(F.col("row_no"), name))
+    # Cells that become equal only by renaming are not repeats, so they keep their old name alongside.
+    cells = cells.withColumns({"variable": name, "renamed_from": F.nullif(F.col("variable"), name)})
+
+    headers = F.sort_array(F.filter("cells", lambda cell: is_header(cell["row_no"], cell["variable"])), asc=False)
+    promoted = F.array_compact(F.zip_with("cells", F.transform("cells", header_of), repaired))
+    remaining = F.when(F.size("placeholders") > 0, promoted).otherwise(F.col("cells"))
     return (
         _gather(cells)
         .withColumn("headers", headers)
-        .select("block", *TABLE, "headers", F.inline_outer("cells"))
-        .withColumn("header", own_header["value"])
-        .filter(~header_cell & differs(F.col("value"), F.col("header")))
-        .select("block", *TABLE, "row_no", name.alias("variable"), "value")
+        .selectExpr(*TABLE, "cells", "headers.variable AS placeholders", "headers.value AS header_texts")
+        .select(*TABLE, _once(remaining).alias("cells"))
     )
 
 
-def lift_labels(cells: DataFrame, labels: Mapping[str, str], by_value: bool = False) -> DataFrame:
-    """Turn the label cells of each table line into columns on the line's other cells.
+def lift_labels(blocks: DataFrame, labels: Mapping[str, str], by_value: bool = False) -> DataFrame:
+    """One row per cell that is not a label, with the labels of its line as columns.
 
     Args:
-        cells: straight after :func:`promote_headers`, they are not shuffled again.
         labels: the header of each label column, under the name of the column to add. Of several values
             in a line the greatest counts.
         by_value: lift the labels one after the other, each time also removing every cell of the line
             with the label's text. A count equal to its line's serial number is then lost, so this
             serves only to reproduce tables that were built that way.
     """
-    line = Window.partitionBy(*(["block"] if "block" in cells.columns else []), *TABLE, "row_no")
-    lifted = {
-        column: F.max(F.when(F.col("variable") == header, F.col("value"))).over(line)
-        for column, header in labels.items()
-    }
-    if by_value:
-        for column, label in lifted.items():
-            cells = cells.withColumn(column, label).filter(differs(F.col("value"), F.col(column)))
-    else:
-        cells = cells.withColumns(lifted)
-    return cells.filter(~F.col("variable").isin(*labels.values()))
+
+    def greatest_first(header: str) -> Column:
+        return F.sort_array(F.filter("cells", lambda cell: cell["variable"] == header), asc=False)
+
+    # Until it is replaced below, each label column holds all of the block's cells under that header.
+    cells = (
+        blocks.withColumns({column: greatest_first(header) for column, header in labels.items()})
+        .select(*TABLE, *labels, F.inline("cells"))
+        .filter(~F.col("variable").isin(*labels.values()))
+    )
+    if not by_value:
+        in_line = "get({0}.value, int(array_position({0}.row_no, row_no)) - 1) AS {0}"
+        return cells.selectExpr(*CELL, *map(in_line.format, labels))
+
+    for position, column in enumerate(labels):
+        texts = F.filter(column, lambda cell: cell["row_no"] == F.col("row_no"))["value"]
+        label = F.array_max(F.array_except(texts, F.array(*list(labels)[:position]).cast("array<string>")))
+        cells = cells.withColumn(column, _once(label)).filter(differs(F.col("value"), F.col(column)))
+    return cells.select(*CELL, *labels)

@@ -51,8 +51,8 @@ def kmeans_per_group(points: DataFrame, key: str, point_id: str, k: int, dimensi
     mean = F.array(*(F.avg(F.col("vector")[n]) for n in range(dimensions)))
     is_close = partial(np.allclose, rtol=0, atol=SETTLED_SHIFT)
     for _ in range(MAX_PASSES):
-        previous = centres
-        centres = fetch(points.withColumn("cluster_no", _nearest_centre(centres, key)).groupBy(key, "cluster_no").agg(mean))
+        assigned = points.withColumn("cluster_no", _nearest_centre(centres, key))
+        previous, centres = centres, fetch(assigned.groupBy(key, "cluster_no").agg(mean))
         if all(old.shape == centres[group].shape and is_close(old, centres[group]) for group, old in previous.items()):
             break
     return points.withColumn("cluster_no", _nearest_centre(centres, key))

@@ -1,8 +1,12 @@
 """Declared tables, and checking stored rows against the declarations."""
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import groupby
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,46 +34,62 @@ class Entity:
         return rows.select(*(F.col(column).cast(kind) for column, kind in self.columns.items()))
 
 
+class _Check(NamedTuple):
+    """One constraint. Checks that look at the same ``domain`` of values are counted in different slots."""
+
+    table_name: str
+    column_name: str
+    rule: str
+    domain: str
+    slot: int
+
+
+def _checks(entities: Mapping[str, Entity]) -> list[_Check]:
+    """A key has slot 0 of its domain. The nulls of a column are a domain without a key, so all are strays."""
+    checks, last_slot = [], Counter()
+    for name, entity in entities.items():
+        if entity.key:
+            checks.append(_Check(name, entity.key, "duplicate_key", name, 0))
+        for column, target in entity.foreign_keys.items():
+            last_slot[target] += 1
+            checks.append(_Check(name, column, "orphan", target, last_slot[target]))
+        required = (column for column in entity.columns if column not in entity.optional)
+        checks += [_Check(name, column, "null_value", f"{name}.{column}", 1) for column in required]
+    return checks
+
+
+def _sightings(rows: DataFrame, checks: list[_Check]) -> DataFrame:
+    """One row of ``domain``, ``slot`` and ``value`` for each value that one of the checks has to count."""
+    seen = ", ".join(
+        f"IF({column} IS {'' if rule == 'null_value' else 'NOT'} NULL, "
+        f"named_struct('domain', '{domain}', 'slot', {slot}, 'value', string({column})), NULL)"
+        for _, column, rule, domain, slot in checks
+    )
+    return rows.selectExpr(f"inline(array({seen}))").dropna(subset="domain")
+
+
 def check_constraints(tables: Mapping[str, DataFrame], entities: Mapping[str, Entity]) -> DataFrame:
     """Count the violations of every declared constraint, listing also those that have none.
 
     ``duplicate_key`` counts key values that occur more than once, ``null_value`` null rows in a required
     column, and ``orphan`` rows whose foreign key has no target.
 
-    Each table is scanned once and nothing is joined. Keys and foreign keys are counted side by side per
+    Each table is scanned once and none is joined. Keys and foreign keys are counted side by side per
     value, so a value that most rows point to is reduced to a count before the shuffle.
     """
-    checks: list[tuple[str, str, str]] = []
-    sightings = []
-    for name, entity in entities.items():
-        observed = [(entity.key, "duplicate_key", name)] if entity.key else []
-        observed += [(column, "orphan", target) for column, target in entity.foreign_keys.items()]
-        observed += [(column, "null_value", "") for column in entity.columns if column not in entity.optional]
-        seen = []
-        for column, rule, target in observed:
-            value = F.col(column).cast("string")
-            sighting = F.struct(
-                F.lit(len(checks)).alias("check_no"), F.lit(target).alias("target"), value.alias("value")
-            )
-            seen.append(F.when(F.col(column).isNull() == (rule == "null_value"), sighting))
-            checks.append((name, column, rule))
-        sightings.append(tables[name].select(F.inline(F.array(*seen))).dropna(subset="check_no"))
-
-    check_no = F.col("check_no")
-    key_checks = [number for number, (_, _, rule) in enumerate(checks) if rule == "duplicate_key"]
-    per_value = (
-        union_all(sightings)
-        .groupBy("target", "value")
-        .agg(
-            F.bool_or(check_no.isin(key_checks)).alias("is_key"),
-            *(F.count(F.when(check_no == number, 1)).alias(f"n{number}") for number in range(len(checks))),
-        )
+    checks = _checks(entities)
+    sightings = union_all(
+        _sightings(tables[name], list(own)) for name, own in groupby(checks, lambda check: check.table_name)
     )
-
-    report = []
-    for number, (name, column, rule) in enumerate(checks):
-        count = F.col(f"n{number}")
-        violations = F.when(count > 1, 1) if rule == "duplicate_key" else F.when(~F.col("is_key"), count)
-        report.append(F.struct(F.lit(name), F.lit(column), F.lit(rule), F.coalesce(F.sum(violations), F.lit(0))))
-    totals = per_value.agg(F.array(*report).alias("report"))
-    return totals.select(F.inline("report")).toDF("table_name", "column_name", "rule", "n_violations")
+    slots = range(1 + max(check.slot for check in checks))
+    counts = F.array(*(F.count_if(F.col("slot") == slot) for slot in slots))
+    violations = F.expr("CASE WHEN slot = 0 AND n > 1 THEN 1 WHEN n_keys = 0 THEN n END")
+    found = (
+        sightings.groupBy("domain", "value")
+        .agg(counts.alias("counts"))
+        .select("domain", F.col("counts")[0].alias("n_keys"), F.posexplode("counts").alias("slot", "n"))
+        .groupBy("domain", "slot")
+        .agg(F.sum(violations).alias("n_violations"))
+    )
+    declared = sightings.sparkSession.createDataFrame(pa.Table.from_pylist([check._asdict() for check in checks]))
+    return declared.join(found, ["domain", "slot"], "left").drop("domain", "slot").fillna(0)

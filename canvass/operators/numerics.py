@@ -33,7 +33,8 @@ def kmeans(points: np.ndarray, k: int, attempts: int = 10, steps: int = 30) -> n
                 break
         return centres
 
-    return min((attempt() for _ in range(attempts)), key=lambda found: _squared_distances(points, found).min(axis=1).sum())
+    outcomes = [attempt() for _ in range(attempts)]
+    return min(outcomes, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
 
 
 def _onto_simplex(rows: np.ndarray) -> np.ndarray:

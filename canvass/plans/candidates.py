@@ -26,6 +26,9 @@ SKETCH_PRECISION = 14
 # In a shorter name, one changed letter too often makes another name.
 MIN_TYPO_LENGTH = 8
 
+CANDIDACY = ("candidate_cid", "election_year", *PLACE, "org_nid")
+PERSON_ID_DIGITS = 24
+
 
 def top_by_place(candidate_votes: DataFrame, k: int = 3) -> DataFrame:
     """The strongest candidates of each place and election. Ties share a standing, and all stay."""
@@ -94,6 +97,36 @@ def similar_names(candidates: DataFrame, threshold: Fraction = Fraction(7, 10))
     return jaccard_pairs(candidates, trigrams, threshold).toDF("cid_a", "cid_b", "similarity")
 
 
+def _candidacies(candidate_votes: DataFrame) -> DataFrame:
+    """The candidacies with their comparable ``name``, and a ``node`` that is equal for one name in one place."""
+    on_ballot = Window.partitionBy("precinct_pid", "name")
+    candidacies = materialize(
+        candidate_votes.withColumn("name", person_key(F.col("candidate_cid")))
+        .withColumn("has_twin", F.min("org_nid").over(on_ballot) != F.max("org_nid").over(on_ballot))
+        .groupBy(*CANDIDACY, "name")
+        .agg(
+            F.sum("n_records").alias("n_records"),
+            F.sum("votes").alias("votes"),
+            F.bool_or("has_twin").alias("has_twin"),
+        )
+    )
+    node = F.sha1(F.to_json(F.array("name", *PLACE, F.when(F.col("is_shared"), F.col("org_nid")))))
+    return with_totals(candidacies, ["name", *PLACE], is_shared=F.bool_or("has_twin")).withColumn("node", node)
+
+
+def _same_person_links(candidacies: DataFrame) -> DataFrame:
+    """Link each node to the first that shares a clue with it, so that none are compared in pairs."""
+    in_any_place = F.array(F.xxhash64("name"))
+    in_this_place = F.transform(typo_signatures(F.col("name"), MIN_TYPO_LENGTH), lambda typo: F.xxhash64(typo, *PLACE))
+    clues = candidacies.select(
+        "node",
+        F.xxhash64("election_year", "org_nid").alias("ticket"),
+        F.explode(F.concat(in_any_place, in_this_place)).alias("clue"),
+    )
+    shared = clues.groupBy("clue", "ticket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    return attach(clues, shared.filter("first <> last").hint("merge"), ["clue", "ticket"]).select("node", "first")
+
+
 def resolve_identities(candidate_votes: DataFrame) -> DataFrame:
     """Give each candidacy (a printed name, year, place and organization) its person's id and usual name.
 
@@ -104,34 +137,14 @@ def resolve_identities(candidate_votes: DataFrame) -> DataFrame:
       organization must agree too;
     * the same name for the same organization in the same year, as a constituency spans places;
     * names one typo apart for the same organization, year and place.
-
-    Candidacies are never compared in pairs: each is linked to the first that shares a clue with it.
     """
-    named = candidate_votes.withColumn("name", person_key(F.col("candidate_cid")))
-    candidacy = ["candidate_cid", "election_year", *PLACE, "org_nid"]
-    on_ballot = Window.partitionBy("precinct_pid", "name")
-    candidacies = materialize(
-        named.withColumn("has_twin", F.min("org_nid").over(on_ballot) != F.max("org_nid").over(on_ballot))
-        .groupBy(*candidacy, "name")
-        .agg(F.sum("n_records").alias("n_records"), F.sum("votes").alias("votes"), F.bool_or("has_twin").alias("has_twin"))
-    )
-    node = F.sha1(F.to_json(F.array("name", *PLACE, F.when(F.col("is_shared"), F.col("org_nid")))))
-    candidacies = with_totals(candidacies, ["name", *PLACE], is_shared=F.bool_or("has_twin"))
-    candidacies = materialize(candidacies.withColumn("node", node))
-
-    anywhere = F.struct(F.lit(None).alias("place"), F.xxhash64("name").alias("signature"))
-    here = F.transform(
-        typo_signatures(F.col("name"), MIN_TYPO_LENGTH),
-        lambda signature: F.struct(F.xxhash64(*PLACE).alias("place"), signature.alias("signature")),
+    candidacies = materialize(_candidacies(candidate_votes))
+    people = with_component(candidacies, "node", _same_person_links(candidacies))
+    usual_names = (
+        people.groupBy("component", "candidate_cid")
+        .agg(F.sum("n_records").alias("n_records"))
+        .groupBy("component")
+        .agg(leader(F.col("candidate_cid"), F.col("n_records")).alias("person_name"))
     )
-    ticket = F.xxhash64("election_year", "org_nid").alias("ticket")
-    clues = candidacies.select("node", ticket, F.inline(F.concat(here, F.array(anywhere))))
-    clue = ["ticket", "place", "signature"]
-    shared = clues.groupBy(*clue).agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    links = attach(clues, shared.hint("merge"), clue).select("node", "first")
-
-    people = materialize(with_component(candidacies, "node", links))
-    spellings = people.groupBy("component", "candidate_cid").agg(F.sum("n_records").alias("n_records"))
-    usual = spellings.groupBy("component").agg(leader(F.col("candidate_cid"), F.col("n_records")).alias("person_name"))
-    person_id = F.concat(F.lit("pe-"), F.substring("component", 1, 24)).alias("person_id")
-    return attach(people, usual, ["component"]).select(*candidacy, person_id, "person_name", "n_records", "votes")
+    person_id = F.concat(F.lit("pe-"), F.substring("component", 1, PERSON_ID_DIGITS)).alias("person_id")
+    return attach(people, usual_names, ["component"]).select(*CANDIDACY, person_id, "person_name", "n_records", "votes")

@@ -7,7 +7,7 @@ from canvass.functions.keys import vote_id
 from canvass.functions.names import canonical_org_name
 from canvass.functions.tallies import leader
 from canvass.functions.text import parse_count
-from canvass.operators.cells import BLOCK_ROWS, CELL, lift_labels, promote_headers
+from canvass.operators.cells import CELL, lift_labels, promote_headers
 from canvass.operators.ordering import number_rows
 from canvass.profiles import Labels, Profile, Rulebook
 
@@ -26,10 +26,10 @@ REJECTED_COLUMNS = {
 }
 
 
-def repair_headers(cells: DataFrame, profile: Profile, block_rows: int | None = BLOCK_ROWS) -> DataFrame:
-    """Promote misplaced headers. A serial column with a proper header names its line's scope."""
+def repair_headers(cells: DataFrame, profile: Profile) -> DataFrame:
+    """The cells as blocks under their real headers. A serial column that had its header gives the scope."""
     renames = [(profile.labels.serial, profile.labels.scope)]
-    return promote_headers(cells, renames, profile.placeholder_length, block_rows)
+    return promote_headers(cells, renames, profile.placeholder_length)
 
 
 def structural_cells(cells: DataFrame, profile: Profile) -> DataFrame:
@@ -54,11 +54,6 @@ def label(repaired: DataFrame, profile: Profile, by_value: bool = False) -> Data
     )
 
 
-def label_whole_pages(cells: DataFrame, profile: Profile) -> DataFrame:
-    """Repair and label cells that were exploded from one row per page, such as a fetch or a revision."""
-    return label(repair_headers(cells, profile, block_rows=None), profile)
-
-
 def has_clashing_labels(max_present: int = 2) -> Column:
     """Whether a line names its organization in more ways than allowed, which leaves the owner unclear."""
     return sum(F.col(column).isNotNull().cast("int") for column in ORGANIZATION_LABELS) > max_present

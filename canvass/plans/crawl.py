@@ -65,9 +65,9 @@ def link_days(fetches: DataFrame) -> DataFrame:
 
 
 def polling_days(fetches: DataFrame, site: Site) -> DataFrame:
-    """The number ``ea`` of the polling day behind each link on a start page."""
-    links = anchors(good_fetches(fetches, "start", site))
-    return links.select(urls.polling_day(F.col("href")).alias("ea")).dropna()
+    """The number ``ea`` of each polling day that a start page links to, once per fetch."""
+    pages = good_fetches(fetches, "start", site).select(html.anchors(F.col("html"))["href"].alias("hrefs"))
+    return pages.select(F.explode(F.array_distinct(F.transform("hrefs", urls.polling_day))).alias("ea")).dropna()
 
 
 def letter_urls(days: DataFrame, site: Site) -> DataFrame:
@@ -93,8 +93,8 @@ def station_rows(listings: DataFrame) -> DataFrame:
     Besides ``link``, ``loc`` and ``info``, ``loc_id`` is the station's number as the page prints it.
     """
     table = html.table_rows(F.col("html"), STATION_TABLE_NO, STATION_TABLE_WIDTH)
-    pages = listings.select("url", table.alias("rows"))
-    rows = pages.select("url", F.col("rows").isNull().alias("no_table"), F.posexplode_outer("rows").alias("row_no", "cells"))
+    pages = listings.select("url", table.alias("rows")).withColumn("no_table", F.col("rows").isNull())
+    rows = pages.select("url", "no_table", F.posexplode_outer("rows").alias("row_no", "cells"))
     cells = F.col("cells")
     error = (
         F.when(F.col("no_table"), "no_table")

@@ -68,11 +68,10 @@ class NameMatcher:
     @classmethod
     def fit(cls, verdicts: DataFrame) -> "NameMatcher":
         """Learn from ``features``, ``same_org`` and the ``count`` of pairs that have both."""
-        training = verdicts.select(
-            array_to_vector(F.col("features")).alias("features"), F.col("same_org").cast("double").alias("label"), "count"
-        )
-        if training.isEmpty():
+        if verdicts.isEmpty():
             return cls()
+        label = F.col("same_org").cast("double")
+        training = verdicts.withColumns({"features": array_to_vector(F.col("features")), "label": label})
         model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(training)
         return cls(tuple(map(float, model.coefficients.toArray())), model.intercept)
 
@@ -94,8 +93,9 @@ def score_pairs(pairs: DataFrame, n_folds: int = 3) -> DataFrame:
     verdicts = materialize(described.dropna(subset="same_org").groupBy("fold", "features", "same_org").count())
     fits = (partial(NameMatcher.fit, verdicts.filter(F.col("fold") != n)) for n in range(n_folds))
     matchers = run_together(pairs.sparkSession, fits)
-    score = F.coalesce(*(F.when(F.col("fold") == n, matcher.score(F.col("features"))) for n, matcher in enumerate(matchers)))
-    return described.select("pair_id", "same_org", score.alias("score")).withColumn("predicted", F.col("score") >= 0.5)
+    scores = (F.when(F.col("fold") == n, matcher.score(F.col("features"))) for n, matcher in enumerate(matchers))
+    scored = described.select("pair_id", "same_org", F.coalesce(*scores).alias("score"))
+    return scored.withColumn("predicted", F.col("score") >= 0.5)
 
 
 def _wordings(spellings: DataFrame, headers: DataFrame) -> DataFrame:
@@ -141,6 +141,16 @@ def _variants(wordings: DataFrame) -> DataFrame:
     )
 
 
+def _credible(variants: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The variants that the matcher believes, with its ``confidence``, unless most verdicts deny them."""
+    labelled = pairs.dropna(subset="same_org")
+    matcher = NameMatcher.fit(materialize(with_features(labelled).groupBy("features", "same_org").count()))
+    names = F.sort_array(F.array(F.upper("name_a"), F.upper("name_b"))).alias("names")
+    support = labelled.groupBy(names).agg(F.avg(F.col("same_org").cast("int")).alias("support"))
+    scored = with_features(variants).select("*", names, matcher.score(F.col("features")).alias("confidence"))
+    return materialize(scored.join(support.filter("support < 0.5"), "names", "left_anti")).filter("confidence >= 0.5")
+
+
 def suggest_rules(spellings: DataFrame, headers: DataFrame, pairs: DataFrame, rulebook: Rulebook) -> DataFrame:
     """Rules to append to the hand-kept ones, those that mend the most cells first.
 
@@ -150,17 +160,14 @@ def suggest_rules(spellings: DataFrame, headers: DataFrame, pairs: DataFrame, ru
     or header, or if its new text is itself due to be rewritten. Any selection of them is thus safe.
     """
     wordings = materialize(_wordings(materialize(spellings), materialize(headers)))
-    labelled = pairs.dropna(subset="same_org")
-    matcher = NameMatcher.fit(materialize(with_features(labelled).groupBy("features", "same_org").count()))
-    scored = with_features(_variants(wordings)).withColumn("confidence", matcher.score(F.col("features")))
-
-    both_names = F.sort_array(F.array(F.upper("name_a"), F.upper("name_b"))).alias("names")
-    refuted = labelled.groupBy(both_names).agg(F.avg(F.col("same_org").cast("int")).alias("support")).filter("support < 0.5")
-    proposals = materialize(scored.select("*", both_names).join(refuted, "names", "left_anti")).filter("confidence >= 0.5")
-
+    proposals = _credible(_variants(wordings), pairs)
     overreaching = contained_texts(proposals.select("old_text"), wordings.select("text").distinct())
     rewritten = proposals.select("rule_set", F.col("old_text").alias("new_text"))
-    safe = proposals.join(overreaching.toDF("old_text"), "old_text", "left_anti").join(rewritten, ["rule_set", "new_text"], "left_anti")
+    safe = (
+        proposals.join(overreaching.toDF("old_text"), "old_text", "left_anti")
+        .join(rewritten, ["rule_set", "new_text"], "left_anti")
+        .select("rule_set", "old_text", "new_text", "evidence", "n_cells", "confidence")
+    )
     ranked = number_rows(safe.withColumn("rank", -F.col("n_cells")), ["rank", "rule_set", "old_text"], start=1)
     rule_no = max((rule.rule_no for rule in rulebook.rules), default=0) + RULE_NO_STEP * F.col("number")
-    return ranked.select(rule_no.alias("rule_no"), "rule_set", "old_text", "new_text", "evidence", "n_cells", "confidence")
+    return ranked.select(rule_no.alias("rule_no"), *safe.columns)

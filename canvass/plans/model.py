@@ -88,7 +88,9 @@ def with_electorate(precincts: DataFrame, summaries: DataFrame, vocabulary: Voca
     return flagged.join(summaries.select("meta_id", "eligible_voters"), "meta_id", "left")
 
 
-def election_precinct(precincts: DataFrame, summaries: DataFrame, vocabulary: Vocabulary, profile: Profile) -> DataFrame:
+def election_precinct(
+    precincts: DataFrame, summaries: DataFrame, vocabulary: Vocabulary, profile: Profile
+) -> DataFrame:
     """One row per precinct with metadata. A precinct belongs to one election; it is not a lasting place."""
     return with_electorate(precincts, summaries, vocabulary).select(
         F.col("meta_id").alias("pid"),
@@ -113,7 +115,8 @@ def nominating_organization(spellings: DataFrame) -> DataFrame:
 
 def affiliation(spellings: DataFrame) -> DataFrame:
     """One row per organization and member, so a member listed twice has two."""
-    return spellings.select("org_nid").distinct().select(F.explode(members(F.col("org_nid"))).alias("party_pid"), "org_nid")
+    organizations = spellings.select("org_nid").distinct()
+    return organizations.select(F.explode(members(F.col("org_nid"))).alias("party_pid"), "org_nid")
 
 
 def party(spellings: DataFrame) -> DataFrame:

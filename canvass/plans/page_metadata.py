@@ -13,17 +13,25 @@ from pyspark.sql import functions as F
 from canvass.functions import html, urls
 from canvass.functions.tallies import leader
 from canvass.functions.text import first_match
+from canvass.operators.joins import attach
 from canvass.operators.reshape import union_all
 from canvass.plans import crawl
 from canvass.profiles import Site
 from canvass.sources.tables import collect_bounded, materialize
 
+PARAMETERS = {"day": "EA", "region_no": "MAZ", "settlement_no": "TAZ", "station_no": "SORSZ", "ballot": "W"}
+SETTLEMENT = ("region_no", "settlement_no")
+
 MAX_POLLING_DAYS = 10_000
 
 # Year, month and day as a start page may print them next to a polling day.
 PRINTED_DATE = r"([0-9]{4}[-./] ?[0-9]{1,2}[-./] ?[0-9]{1,2})"
 
 
+def _codes(url: Column) -> dict[str, Column]:
+    return {column: urls.parameter(url, name) for column, name in PARAMETERS.items()}
+
+
 def _lookup(key: Column, values: Mapping[int, object]) -> Column:
     entries = F.create_map(*(F.lit(part) for code, value in values.items() for part in (code, str(value))))
     return F.try_element_at(entries.cast("map<bigint, string>"), key)
@@ -40,24 +48,23 @@ def _result_pages(fetches: DataFrame, site: Site) -> DataFrame:
         crawl.good_fetches(fetches, "result", site).select("url", has_tables.alias("has_count")),
         gone.select("url", F.lit(False).alias("has_count")),
     ]
-    codes = {"day": "EA", "region_no": "MAZ", "settlement_no": "TAZ", "station_no": "SORSZ", "ballot": "W"}
     return (
         union_all(traces)
         .groupBy("url")
         .agg(F.min("station").alias("station"), F.bool_or("has_count").alias("has_count"))
-        .withColumns({column: urls.parameter(F.col("url"), name) for column, name in codes.items()})
+        .withColumns(_codes(F.col("url")))
     )
 
 
 def _settlement_names(fetches: DataFrame, site: Site) -> DataFrame:
     """The text by which the letter pages most often link to each settlement."""
-    settlement = [urls.parameter(F.col("href"), "MAZ").alias("region_no"), urls.parameter(F.col("href"), "TAZ").alias("settlement_no")]
     return (
         crawl.anchors(crawl.good_fetches(fetches, "letter", site))
         .filter(F.col("text") != "")
-        .groupBy(*settlement, "text")
+        .withColumns(_codes(F.col("href")))
+        .groupBy(*SETTLEMENT, "text")
         .count()
-        .groupBy("region_no", "settlement_no")
+        .groupBy(*SETTLEMENT)
         .agg(leader(F.col("text"), F.col("count")).alias("settlement_name"))
     )
 
@@ -94,20 +101,18 @@ def precinct_metadata(
     second_rounds = [later for earlier, later in zip(days, days[1:]) if has_lists[earlier] and not has_lists[later]]
     is_expected = ~is_list | day.isin([number for number in days if has_lists[number]])
 
-    region_no = F.col("region_no")
-    return (
-        pages.filter(F.coalesce("has_count", is_expected))
-        .dropna(subset=["day", "region_no", "settlement_no", "ballot"])
-        .join(_settlement_names(fetches, site), ["region_no", "settlement_no"], "left")
-        .select(
-            F.col("url").alias("meta_id"),
-            _lookup(day, {**_printed_dates(fetches, site), **(dates or {})}).cast("timestamp_ntz").alias("held_date"),
-            (~is_list).alias("is_individual"),
-            day.isin(second_rounds).alias("is_second_round"),
-            F.coalesce(_lookup(region_no, region_names or {}), F.format_string("REGION %d", region_no)).alias("region_name"),
-            F.coalesce("settlement_name", F.format_string("SETTLEMENT %d/%d", region_no, "settlement_no")).alias("main_name"),
-            F.coalesce("station.loc_id", F.when(F.col("station_no").isNotNull(), F.format_string("%03d", "station_no"))).alias("loc_id"),
-            "station.loc",
-            "station.info",
-        )
+    held_date = _lookup(day, {**_printed_dates(fetches, site), **(dates or {})})
+    region_name = _lookup(F.col("region_no"), region_names or {})
+    numbered_station = F.when(F.col("station_no").isNotNull(), F.format_string("%03d", "station_no"))
+    held = pages.filter(F.coalesce("has_count", is_expected)).dropna(subset=["day", *SETTLEMENT, "ballot"])
+    return attach(held, _settlement_names(fetches, site), SETTLEMENT, "left").select(
+        F.col("url").alias("meta_id"),
+        held_date.cast("timestamp_ntz").alias("held_date"),
+        (~is_list).alias("is_individual"),
+        day.isin(second_rounds).alias("is_second_round"),
+        F.coalesce(region_name, F.format_string("REGION %d", "region_no")).alias("region_name"),
+        F.coalesce("settlement_name", F.format_string("SETTLEMENT %d/%d", *SETTLEMENT)).alias("main_name"),
+        F.coalesce("station.loc_id", numbered_station).alias("loc_id"),
+        "station.loc",
+        "station.info",
     )

@@ -45,9 +45,14 @@ def vote_totals(org_votes: DataFrame) -> DataFrame:
     )
 
 
+def first_round_lists(org_votes: DataFrame) -> DataFrame:
+    """The votes of the one ballot that every place holds in every election year."""
+    return org_votes.filter(~F.col("is_individual") & ~F.col("is_second_round"))
+
+
 def list_votes_by_place(org_votes: DataFrame) -> DataFrame:
     """First-round list ``votes`` per year, place and organization, stored for comparing years."""
-    lists = org_votes.filter(~F.col("is_individual") & ~F.col("is_second_round"))
+    lists = first_round_lists(org_votes)
     return materialize(lists.groupBy(*PLACE_AND_YEAR, "org_nid").agg(F.sum("votes").alias("votes")))
 
 

@@ -16,7 +16,9 @@ from canvass.profiles import Profile, Vocabulary
 TOLERANCE = 1e-6
 
 
-def guard_report(labelled: DataFrame, summary_cells: DataFrame, precincts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def guard_report(
+    labelled: DataFrame, summary_cells: DataFrame, precincts: DataFrame, vocabulary: Vocabulary
+) -> DataFrame:
     """The violations of the four guards of a strict load.
 
     No cell may be unreadable (``bad_count``) or name three organizations (``three_labels``), and every
@@ -53,7 +55,8 @@ def ballot_reconciliation(summaries: DataFrame, votes: DataFrame) -> DataFrame:
     excess = F.col("left_value") - F.col("right_value")
     gap = F.when(F.col("check_name") == "turnout_over_electorate", excess).otherwise(F.abs(excess))
     totals = precinct_sums(votes).withColumnRenamed("precinct_pid", "meta_id")
-    return summaries.join(totals, "meta_id", "left").select("meta_id", F.inline(F.array(*sides))).filter(gap >= TOLERANCE)
+    pages = summaries.join(totals, "meta_id", "left")
+    return pages.select("meta_id", F.inline(F.array(*sides))).filter(gap >= TOLERANCE)
 
 
 def input_coverage(cells: DataFrame, precincts: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -68,8 +71,8 @@ def input_coverage(cells: DataFrame, precincts: DataFrame, fetches: DataFrame) -
     has_metadata = F.col("eid").isNotNull()
     return (
         pages.filter(has_metadata | (F.col("state") == "converted"))
-        .select(or_unknown(F.col("eid")).alias("eid"), F.when(has_metadata, F.col("state")).otherwise("no_metadata").alias("state"))
-        .groupBy("eid", "state")
+        .withColumn("state", F.when(has_metadata, F.col("state")).otherwise("no_metadata"))
+        .groupBy(or_unknown(F.col("eid")).alias("eid"), "state")
         .agg(F.count("*").alias("n_pages"))
     )
 
@@ -95,8 +98,9 @@ def duplicate_pages(cells: DataFrame) -> DataFrame:
 
 def layout_census(repaired: DataFrame, precincts: DataFrame) -> DataFrame:
     """The sets of column headers in use in each election, with their frequency and an example."""
-    headers = F.array_join(F.sort_array(F.collect_set("variable")), " | ").alias("headers")
-    layouts = repaired.groupBy(*TABLE).agg(headers).groupBy("meta_id", "headers").count()
+    in_block = F.sort_array(F.array_distinct("cells.variable"))
+    headers = F.array_join(F.sort_array(F.array_distinct(F.flatten(F.collect_set(in_block)))), " | ").alias("headers")
+    layouts = repaired.groupBy(F.xxhash64(*TABLE), *TABLE).agg(headers).groupBy("meta_id", "headers").count()
     return (
         layouts.join(precincts, "meta_id", "left")
         .groupBy(or_unknown(F.col("eid")).alias("eid"), "headers")

@@ -22,27 +22,28 @@ def newest(revisions: DataFrame) -> DataFrame:
 
 
 def revised_cells(revisions: DataFrame, *keep: Column | str) -> DataFrame:
-    """One row per distinct cell of each revision. Entries without a position are skipped."""
-    return revisions.select(*keep, F.inline(F.array_distinct("cells"))).dropna(subset=POSITION[1:])
+    """One row per cell of each revision, repeats included. Entries without a position are skipped."""
+    return revisions.select(*keep, F.inline("cells")).dropna(subset=POSITION[1:])
 
 
 def revised_votes(revisions: DataFrame, rulebook: Rulebook, profile: Profile, page: Column | None = None) -> DataFrame:
     """The vote cells of one revision per page, or of several if ``page`` tells them apart."""
     meta_id = (F.col("inst_url") if page is None else page).alias("meta_id")
-    return cells.votes(cells.label_whole_pages(revised_cells(revisions, meta_id), profile), rulebook)
+    repaired = cells.repair_headers(revised_cells(revisions, meta_id), profile)
+    return cells.votes(cells.label(repaired, profile), rulebook)
 
 
 def recount_changes(votes_before: DataFrame, votes_after: DataFrame) -> DataFrame:
     """The precincts and organizations whose votes differ between two sets of vote cells."""
-    before, after = F.col("votes_before"), F.col("votes_after")
     sides = {"votes_before": votes_before, "votes_after": votes_after}
+    before, after = map(F.col, sides)
+    kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
     return (
-        union_all(votes.select("precinct_pid", "org_nid", F.col("vote_count").alias(side)) for side, votes in sides.items())
+        union_all(votes.withColumnRenamed("vote_count", side) for side, votes in sides.items())
         .groupBy("precinct_pid", "org_nid")
         .agg(*(F.sum(side).alias(side) for side in sides))
         .filter(~before.eqNullSafe(after))
-        .withColumn("vote_change", F.zeroifnull(after) - F.zeroifnull(before))
-        .withColumn("change_kind", F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed"))
+        .withColumns({"vote_change": F.zeroifnull(after) - F.zeroifnull(before), "change_kind": kind})
     )
 
 
@@ -55,39 +56,48 @@ def _daily_versions(revisions: DataFrame) -> DataFrame:
     return best_of_day.withColumn("is_newest", version == F.max(version).over(so_far)).filter("is_newest")
 
 
-def daily_totals(
-    votes: DataFrame, revisions: DataFrame, precincts: DataFrame, rulebook: Rulebook, profile: Profile
-) -> DataFrame:
-    """Each election's votes and reporting precincts at the end of every UTC day of the feed.
+def _page_states(votes: DataFrame, versions: DataFrame, rulebook: Rulebook, profile: Profile) -> DataFrame:
+    """Each page's ``votes`` from each ``as_of_date`` on, and as ``n_precincts`` whether it has any record.
 
-    No day's table is rebuilt. Every version is counted once, its difference to the page's previous
-    version is booked on its day, and the differences are added up. The first load has no day and so
-    comes before all. Windows hold at most one row per day.
+    The state of the first load has a null date, which sorts before all others.
     """
-    versions = materialize(_daily_versions(revisions))
-    version_votes = revised_votes(versions, rulebook, profile, page=F.struct("inst_url", "as_of_date"))
-    counts = [
+    page = F.col("inst_url").alias("precinct_pid")
+    version_votes = revised_votes(versions, rulebook, profile, page=F.struct(page, "as_of_date"))
+    records = [
         votes.select("precinct_pid", "vote_count"),
-        version_votes.select(F.col("precinct_pid.inst_url").alias("precinct_pid"), "precinct_pid.as_of_date", "vote_count"),
+        version_votes.select("precinct_pid.*", "vote_count"),
         # A withdrawn page has no votes, but still needs a row to take the earlier ones back.
-        versions.select(F.col("inst_url").alias("precinct_pid"), "as_of_date"),
+        versions.select(page, "as_of_date"),
     ]
-    states = (
-        union_all(counts)
+    return (
+        union_all(records)
         .groupBy("precinct_pid", "as_of_date")
-        .agg(F.zeroifnull(F.sum("vote_count")).alias("votes"), F.least(F.count("vote_count"), F.lit(1)).alias("n_precincts"))
+        .agg(
+            F.zeroifnull(F.sum("vote_count")).alias("votes"),
+            F.least(F.count("vote_count"), F.lit(1)).alias("n_precincts"),
+        )
     )
 
+
+def daily_totals(
+    votes: DataFrame, revisions: DataFrame, precincts: DataFrame, rulebook: Rulebook, profile: Profile
+) -> DataFrame:
+    """Each election's votes and reporting precincts at the end of every UTC day of the feed.
+
+    No day's table is rebuilt. Every version is counted once, its difference to the page's previous
+    version is booked on its day, and the differences are added up. Windows hold one row per day.
+    """
     figures = ("votes", "n_precincts")
-    page_history = Window.partitionBy("precinct_pid").orderBy("as_of_date")
-    changes = states.withColumns({name: F.col(name) - F.lag(name, default=0).over(page_history) for name in figures})
-    feed_days = revisions.agg(F.collect_set(utc_date(F.col("received_at")))).scalar()
-    calendar = precincts.select("eid").distinct().withColumn("days", feed_days)
-    calendar = calendar.select("eid", F.explode_outer("days").alias("as_of_date"))
+    states = _page_states(votes, materialize(_daily_versions(revisions)), rulebook, profile)
+    history = Window.partitionBy("precinct_pid").orderBy("as_of_date")
+    changes = states.withColumns({name: F.col(name) - F.lag(name, default=0).over(history) for name in figures})
 
+    feed_days = revisions.agg(F.collect_set(utc_date(F.col("received_at")))).scalar()
+    elections = precincts.select("eid").distinct().withColumn("days", feed_days)
+    calendar = elections.select("eid", F.explode_outer("days").alias("as_of_date"))
     to_date = Window.partitionBy("eid").orderBy("as_of_date")
     return (
-        union_all([locate(changes, precincts).select("eid", "as_of_date", *figures), calendar])
+        union_all([locate(changes, precincts), calendar])
         .groupBy("as_of_date", "eid")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
         .withColumns({name: F.sum(name).over(to_date) for name in figures})

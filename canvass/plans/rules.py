@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions.names import canonical_org_name
 from canvass.functions.text import replace_ordered
+from canvass.operators.cells import flatten_blocks
 from canvass.operators.joins import with_totals
 from canvass.operators.reshape import union_all
 from canvass.plans.cells import ORGANIZATION_LABELS, is_summary, raw_votes
@@ -118,7 +119,7 @@ def frequent_spellings(repaired: DataFrame, profile: Profile, one_in: int = 1000
     The counts are exact: each task passes on one count per spelling, which is no more than a sketch costs.
     """
     headers = [getattr(profile.labels, label) for label in ORGANIZATION_LABELS]
-    named = repaired.filter(F.col("variable").isin(headers) & F.col("value").isNotNull())
+    named = flatten_blocks(repaired).filter(F.col("variable").isin(headers) & F.col("value").isNotNull())
     counts = named.groupBy(F.col("value").alias("spelling")).agg(F.count("*").alias("n_estimated"))
     counts = counts.withColumn("n_total", counts.agg(F.sum("n_estimated")).scalar())
     return counts.filter(F.col("n_estimated") * one_in >= F.col("n_total"))

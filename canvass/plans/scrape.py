@@ -16,17 +16,20 @@ class Scrape:
     """The inputs in ``folder``, read as ``profile`` describes them.
 
     Every attribute is built on first use, so a job needs only the tables that it touches.
+    ``is_whole_folder`` is false once another frame stands in for one of the inputs.
     """
 
     def __init__(self, spark: SparkSession, folder: str, profile: Profile = DEFAULT):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.profile = profile
+        self.is_whole_folder = True
 
     def using(self, **stages: DataFrame) -> "Scrape":
         """A copy in which the given frames stand in for attributes; derived ones are built anew."""
         copy = Scrape(self.spark, self.folder, self.profile)
         vars(copy).update({name: value for name, value in vars(self).items() if name in _INPUTS}, **stages)
+        copy.is_whole_folder = self.is_whole_folder and not stages.keys() & _INPUTS
         return copy
 
     def staged(self) -> "Scrape":
@@ -70,7 +73,7 @@ class Scrape:
 
     @cached_property
     def repaired(self) -> DataFrame:
-        """The distinct cells under their real headers."""
+        """Blocks of the distinct cells, under their real headers."""
         return cells.repair_headers(self.cells, self.profile)
 
     @cached_property

@@ -1,6 +1,6 @@
 """What a page says about itself: its electorate, turnout and ballot counts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.text import replace_ordered
@@ -27,42 +27,46 @@ def measures(counted: DataFrame) -> DataFrame:
     )
 
 
-def _mean(amount: Column) -> Column:
-    """Aggregate: the mean, with its numerator and denominator for exact arithmetic."""
-    return F.struct(
-        F.avg(amount).alias("mean"),
-        F.sum(amount.cast("decimal(18, 0)")).alias("total"),
-        F.count(amount).cast("int").alias("n_cells"),
-    )
-
-
-def page_summaries(counted: DataFrame, vocabulary: Vocabulary, profile: Profile, exact: bool = False) -> DataFrame:
+def page_summaries(counted: DataFrame, vocabulary: Vocabulary, profile: Profile) -> DataFrame:
     """One row per page, with its electorate and a column for each of the profile's measures.
 
     Pages state the electorate in several wordings, some of which leave voters out, so the greatest
     counts. On a tie, the smallest wording is named as ``electorate_measure``.
-
-    Args:
-        exact: also give the turnout as ``turnout_numerator`` and ``turnout_denominator``.
     """
     wordings = {f"electorate_{n}": term for n, term in enumerate(sorted(vocabulary.electorate))}
-    aggregate = _mean if exact else lambda amount: F.struct(F.avg(amount).alias("mean"))
-    wide = pivot(counted, ["meta_id"], "measure", "amount", profile.measures._asdict() | wordings, aggregate)
-
-    greatest = row_max([F.col(column)["mean"] for column in wordings]).cast("double")
-    stated = [
-        F.when(F.col(column)["mean"] == F.col("eligible_voters"), F.col(column).withField("term", F.lit(term)))
-        for column, term in wordings.items()
-    ]
-    unstated = F.when(F.lit(False), F.col("appeared").withField("term", F.lit("")))
-    wide = wide.withColumn("eligible_voters", greatest).withColumn("electorate", F.coalesce(*stated, unstated))
-
-    columns = {"electorate_measure": F.col("electorate.term")}
-    columns |= {column: F.col(column)["mean"] for column in Measures._fields}
-    if exact:
-        columns["turnout_numerator"] = F.col("appeared.total") * F.col("electorate.n_cells")
-        columns["turnout_denominator"] = F.col("electorate.total") * F.col("appeared.n_cells")
-    return wide.select("meta_id", "eligible_voters", *(value.alias(name) for name, value in columns.items()))
+    matching = [F.when(F.col(column) == F.col("eligible_voters"), term) for column, term in wordings.items()]
+    return (
+        pivot(counted, ["meta_id"], "measure", "amount", profile.measures._asdict() | wordings)
+        .withColumn("eligible_voters", row_max([F.col(column) for column in wordings]).cast("double"))
+        .withColumn("electorate_measure", F.coalesce(*matching, F.lit(None).cast("string")))
+        .select("meta_id", "eligible_voters", "electorate_measure", *Measures._fields)
+    )
+
+
+def turnout_fractions(counted: DataFrame, vocabulary: Vocabulary, profile: Profile) -> DataFrame:
+    """Each page's turnout as an integer ``numerator`` and ``denominator``, exact even where it divides means."""
+    measure = F.col("measure")
+    is_turnout, is_electorate = measure == profile.measures.appeared, measure.isin(list(vocabulary.electorate))
+    mean = F.struct(
+        F.avg("amount").alias("value"),
+        F.sum(F.col("amount").cast("decimal(18, 0)")).alias("total"),
+        F.count("*").cast("int").alias("n_cells"),
+    )
+    return (
+        counted.filter(is_turnout | is_electorate)
+        .groupBy("meta_id", measure)
+        .agg(mean.alias("mean"))
+        .groupBy("meta_id")
+        .agg(
+            F.max(F.when(is_turnout, F.col("mean"))).alias("voters"),
+            F.max(F.when(is_electorate, F.col("mean"))).alias("electorate"),
+        )
+        .selectExpr(
+            "meta_id",
+            "voters.total * electorate.n_cells AS numerator",
+            "electorate.total * voters.n_cells AS denominator",
+        )
+    )
 
 
 def split_by_turnout(page_measures: DataFrame, profile: Profile) -> dict[bool, DataFrame]:

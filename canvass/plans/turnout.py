@@ -40,7 +40,7 @@ def quantiles(turnouts: DataFrame) -> DataFrame:
     """Percentiles of turnout per election, from a sketch whose rank is off by at most 0.1%."""
     sketch = F.percentile_approx("turnout", list(PERCENTILES.values()), accuracy=1000)
     per_election = turnouts.groupBy("eid").agg(F.count("*").alias("n_precincts"), sketch.alias("values"))
-    return per_election.select("eid", "n_precincts", *(F.col("values")[n].alias(name) for n, name in enumerate(PERCENTILES)))
+    return per_election.withColumns({name: F.get("values", n) for n, name in enumerate(PERCENTILES)}).drop("values")
 
 
 def outliers(turnouts: DataFrame, threshold: float = 3.5) -> DataFrame:
@@ -52,27 +52,27 @@ def outliers(turnouts: DataFrame, threshold: float = 3.5) -> DataFrame:
     rows = attach(rows, materialize(medians), region).withColumn("distance", F.abs(deviation))
     spreads = exact_median(rows, region, "distance").withColumnRenamed("median", "mad")
     score = F.try_divide(NORMAL_MAD * deviation, F.col("mad"))
-    scored = attach(rows, spreads, region).select("pid", "eid", "turnout", "median_turnout", "mad", score.alias("score"))
-    return scored.filter(F.abs("score") > threshold)
+    far_out = attach(rows, spreads, region).filter(F.abs(score) > threshold)
+    return far_out.select("pid", "eid", "turnout", "median_turnout", "mad", score.alias("score"))
 
 
-def share_histogram(exact_turnouts: DataFrame, org_votes: DataFrame, bins: int = 20) -> DataFrame:
+def share_histogram(turnout_fractions: DataFrame, org_votes: DataFrame, bins: int = 20) -> DataFrame:
     """Precincts per election, counted by turnout and by the share of the election's national leader.
 
     Ballot stuffing shows as a smear towards the corner where both are high.
     """
     shares = (
         org_votes.join(F.broadcast(national_leaders(org_votes)), "eid")
-        .groupBy(F.col("precinct_pid").alias("pid"), "leader_nid")
+        .groupBy(F.col("precinct_pid").alias("meta_id"), "eid", "leader_nid")
         .agg(
             sum_where(F.col("org_nid") == F.col("leader_nid"), F.col("votes")).alias("leader_votes"),
             F.sum("votes").alias("total"),
         )
     )
-    turnout_bin = exact_bin(F.col("turnout_numerator"), F.col("turnout_denominator"), bins)
+    turnout_bin = exact_bin(F.col("numerator"), F.col("denominator"), bins)
     share_bin = exact_bin(F.col("leader_votes"), F.col("total"), bins)
     return (
-        exact_turnouts.join(shares, "pid")
+        turnout_fractions.join(shares, "meta_id")
         .groupBy("eid", turnout_bin.alias("turnout_bin"), share_bin.alias("share_bin"), "leader_nid")
         .agg(F.count("*").alias("n_precincts"))
         .dropna()

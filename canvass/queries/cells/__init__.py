@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.jobs.load import QUARANTINE, replace_one
-from canvass.operators.cells import CELL
+from canvass.operators.cells import flatten_blocks
 from canvass.operators.reshape import union_all, unpivot_present
 from canvass.plans import summaries
 from canvass.plans.scrape import Scrape
@@ -15,7 +15,7 @@ from canvass.sources.tables import replace_table
 
 def promote_headers(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """The distinct cells under their real column names, also where those landed in the first row."""
-    return Scrape(spark, folder, profile).repaired.select(*CELL)
+    return flatten_blocks(Scrape(spark, folder, profile).repaired)
 
 
 def labelled_cells(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:

@@ -4,7 +4,8 @@ WITH RECURSIVE spellings AS (
     FROM (SELECT DISTINCT * FROM affiliation) JOIN vote_record USING (org_nid)
     GROUP BY party_pid
 ), alphabet AS (
-    SELECT string_agg(DISTINCT letter, '') AS letters FROM (SELECT unnest(string_split(party_pid, '')) AS letter FROM spellings)
+    SELECT string_agg(DISTINCT letter, '') AS letters
+    FROM (SELECT unnest(string_split(party_pid, '')) AS letter FROM spellings)
 ), coded AS (
     -- DuckDB counts edits in bytes, so each of up to 127 different characters is given a single byte.
     SELECT party_pid, translate(party_pid, letters, array_to_string([chr(n::INT) FOR n IN range(1, 128)], '')) AS code

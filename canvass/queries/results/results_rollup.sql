@@ -1,7 +1,7 @@
 -- uses: located_votes
 WITH sums AS (
     SELECT eid,
-        CASE WHEN region_name IS NULL THEN 'country' WHEN main_name IS NULL THEN 'region' ELSE 'place' END AS area_level,
+        if(region_name IS NULL, 'country', if(main_name IS NULL, 'region', 'place')) AS area_level,
         region_name, main_name, org_nid, sum(vote_count)::BIGINT AS votes, count(DISTINCT precinct_pid) AS n_precincts
     FROM located_votes
     GROUP BY eid, org_nid, ROLLUP (region_name, main_name)

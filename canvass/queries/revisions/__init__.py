@@ -7,6 +7,7 @@ from canvass.plans import revisions
 from canvass.plans.scrape import Scrape
 from canvass.profiles import DEFAULT, Profile
 from canvass.sources.files import scratch_folder
+from canvass.sources.tables import materialize
 
 
 def merge_page_revisions(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
@@ -22,8 +23,9 @@ def refresh_vote_records(spark: SparkSession, folder: str, profile: Profile = DE
 def recount_changes(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """Which organizations gained or lost votes in which precinct. Only revised pages are counted."""
     scrape = Scrape(spark, folder, profile)
-    revised_pages = scrape.revisions.select("inst_url").distinct().toDF("meta_id")
-    after = revisions.revised_votes(revisions.newest(scrape.revisions), scrape.rulebook, profile)
+    newest = materialize(revisions.newest(scrape.revisions))
+    after = revisions.revised_votes(newest, scrape.rulebook, profile)
+    revised_pages = newest.select("inst_url").toDF("meta_id")
     before = scrape.using(cells=scrape.cells.join(revised_pages, "meta_id", "left_semi")).votes
     return revisions.recount_changes(before, after)
 

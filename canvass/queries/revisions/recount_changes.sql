@@ -5,6 +5,6 @@ WITH old_sums AS (
     SELECT precinct_pid, org_nid, sum(vote_count)::BIGINT AS votes_after FROM revised_votes GROUP BY ALL
 )
 SELECT *, coalesce(votes_after, 0) - coalesce(votes_before, 0) AS vote_change,
-    CASE WHEN votes_before IS NULL THEN 'added' WHEN votes_after IS NULL THEN 'removed' ELSE 'changed' END AS change_kind
+    if(votes_before IS NULL, 'added', if(votes_after IS NULL, 'removed', 'changed')) AS change_kind
 FROM old_sums FULL JOIN new_sums USING (precinct_pid, org_nid)
 WHERE votes_before IS DISTINCT FROM votes_after

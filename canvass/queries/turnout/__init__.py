@@ -25,8 +25,8 @@ def turnout_outliers(spark: SparkSession, folder: str, profile: Profile = DEFAUL
 def turnout_share_histogram(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """Each election's precincts, counted by turnout and by the national leader's share."""
     scrape = Scrape(spark, folder, profile)
-    exact = summaries.page_summaries(scrape.summary_cells, scrape.vocabulary, profile, exact=True)
-    return turnout.share_histogram(turnout.precinct_turnouts(exact, scrape.precincts), scrape.org_votes)
+    fractions = summaries.turnout_fractions(scrape.summary_cells, scrape.vocabulary, profile)
+    return turnout.share_histogram(fractions, scrape.org_votes)
 
 
 def electorate_imputation(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:

@@ -13,7 +13,7 @@ from canvass.plans.crawl import FETCH_ORDER
 from canvass.plans.scrape import Scrape
 from canvass.session import run_together
 from canvass.sources.tables import cached, read_table
-from canvass.streaming.job import StreamJob
+from canvass.streaming.job import StreamJob, UpsertJob
 
 
 class LinkDiscovery(StreamJob):
@@ -29,7 +29,7 @@ class LinkDiscovery(StreamJob):
         return unseen.writeStream.format("parquet").option("path", f"{self.output}/crawl_queue")
 
 
-class FetchHealth(StreamJob):
+class FetchHealth(UpsertJob):
     """Counts fetches, failures and bytes per UTC hour and page kind.
 
     Spark's state holds the fetch ids and the running figures, never a page. A batch rewrites only the
@@ -58,9 +58,13 @@ class FetchHealth(StreamJob):
         hours = (
             fetches.dropDuplicates(["fetch_id"])
             .groupBy("hour_start", "kind")
-            .agg(F.count("*").alias("n_fetches"), F.count_if("failed").alias("n_failed"), F.sum("size").alias("n_bytes"))
+            .agg(
+                F.count("*").alias("n_fetches"),
+                F.count_if("failed").alias("n_failed"),
+                F.sum("size").alias("n_bytes"),
+            )
         )
-        return hours.writeStream.outputMode("update").foreachBatch(self.apply_batch)
+        return super()._writer(hours).outputMode("update")
 
     def apply_batch(self, hours: DataFrame, batch_no: int) -> None:
         """Store the new figures of the hours that changed."""
@@ -70,7 +74,7 @@ class FetchHealth(StreamJob):
             self.health.upsert(batch_no, hours)
 
 
-class PageArchive(StreamJob):
+class PageArchive(UpsertJob):
     """Keeps the latest good copy of every result page."""
 
     source = "fetched_pages"
@@ -83,16 +87,13 @@ class PageArchive(StreamJob):
     def read(self) -> DataFrame:
         return self.archive.read()
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self.apply_batch)
-
     def apply_batch(self, fetches: DataFrame, batch_no: int) -> None:
         """Store the pages that are newer than their archived copy."""
         pages = crawl.latest_pages(fetches, "result", self.profile.site)
         self.archive.upsert(batch_no, self.archive.newer(pages, batch_no))
 
 
-class PageVotes(StreamJob):
+class PageVotes(UpsertJob):
     """Keeps each precinct's votes per organization in step with the latest good copy of its page."""
 
     source = "fetched_pages"
@@ -106,15 +107,13 @@ class PageVotes(StreamJob):
     def read(self) -> DataFrame:
         return self.votes.read()
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self.apply_batch)
-
     def apply_batch(self, fetches: DataFrame, batch_no: int) -> None:
         """Read only the pages that are newer than the counted copy, and replace all their rows."""
         pages = crawl.latest_pages(fetches, "result", self.profile.site).withColumn("precinct_pid", F.col("url"))
         with (
             cached(self.votes.newer(pages, batch_no)) as accepted,
-            cached(cells.label_whole_pages(crawl.page_cells(accepted), self.profile)) as labelled,
+            cached(crawl.page_cells(accepted)) as page_cells,
+            cached(cells.label(cells.repair_headers(page_cells, self.profile), self.profile)) as labelled,
         ):
             sums = cells.precinct_sums(cells.votes(labelled, self.scrape.rulebook), "org_nid")
             sources = accepted.select("precinct_pid", "fetch_id")
@@ -122,7 +121,7 @@ class PageVotes(StreamJob):
             self.votes.upsert(batch_no, sums.join(sources, "precinct_pid"), replaced=accepted)
 
 
-class CrawlProgress(StreamJob):
+class CrawlProgress(UpsertJob):
     """Tracks how many of each listing's result pages have arrived, whichever of them comes first."""
 
     source = "fetched_pages"
@@ -130,17 +129,15 @@ class CrawlProgress(StreamJob):
     def __init__(self, scrape: Scrape, output: str):
         super().__init__(scrape, output)
         link = {"listing_url": "string", "url": "string"}
+        arrival = {"url": "string", "first_at": "timestamp"}
         progress = {"listing_url": "string", "n_expected": "bigint", "n_fetched": "bigint", "completed_at": "timestamp"}
         self.expected = self._table("expected_pages", link, list(link))
-        self.arrived = self._table("arrived_pages", {"url": "string", "first_at": "timestamp"}, ["url"], {"earliness": "bigint"})
+        self.arrived = self._table("arrived_pages", arrival, ["url"], {"earliness": "bigint"})
         self.progress = self._table("crawl_progress", progress, ["listing_url"])
 
     def read(self) -> DataFrame:
         return self.progress.read()
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self.apply_batch)
-
     def apply_batch(self, fetches: DataFrame, batch_no: int) -> None:
         """Note new links and arrivals, and count again for the listings that either concerns."""
         site = self.profile.site

@@ -31,10 +31,6 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as it is stored now."""
 
-    @abstractmethod
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        """Where and how the stream is written."""
-
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``, or else stop after the present ones."""
         writer = self._writer(stream_input(self.spark, self.scrape.folder, self.source, files_per_batch))
@@ -46,6 +42,21 @@ class StreamJob(ABC):
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.read()
 
+    @abstractmethod
+    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        """Where and how the stream is written."""
+
+
+class UpsertJob(StreamJob):
+    """A job that applies each micro-batch to upsert tables."""
+
+    @abstractmethod
+    def apply_batch(self, rows: DataFrame, batch_no: int) -> None:
+        """Bring the tables up to date with one micro-batch. It may be called again for the same one."""
+
+    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        return arrivals.writeStream.foreachBatch(self.apply_batch)
+
     def _table(
         self, name: str, columns: dict[str, str], key: Sequence[str], version: dict[str, str] | None = None
     ) -> UpsertTable:

@@ -10,12 +10,12 @@ from canvass.plans.precincts import locate
 from canvass.plans.revisions import REVISION_ORDER
 from canvass.plans.scrape import Scrape
 from canvass.sources.tables import cached
-from canvass.streaming.job import StreamJob
+from canvass.streaming.job import UpsertJob
 
 TALLY_KEY = ["eid", "org_nid"]
 
 
-class LiveTally(StreamJob):
+class LiveTally(UpsertJob):
     """Keeps the national votes and precincts per election and organization.
 
     A batch takes back what its pages had contributed and adds what they hold now, so the other pages are
@@ -38,7 +38,7 @@ class LiveTally(StreamJob):
         if not self.tally.is_initialized():
             self.contributions.initialize(self._contributions_of(self.scrape.votes))
             self.tally.initialize(_add_up(self.contributions.read()))
-        return arrivals.writeStream.foreachBatch(self.apply_batch)
+        return super()._writer(arrivals)
 
     def apply_batch(self, arrived: DataFrame, batch_no: int) -> None:
         """Book the revisions that are newer than the counted version of their page."""
@@ -67,7 +67,7 @@ def _add_up(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*TALLY_KEY).agg(F.sum("votes").alias("votes"), F.sum("n_precincts").alias("n_precincts"))
 
 
-class LeadChanges(StreamJob):
+class LeadChanges(UpsertJob):
     """Keeps the list of precincts whose newest revision has another leader than the first count had."""
 
     source = "page_revisions"
@@ -85,7 +85,7 @@ class LeadChanges(StreamJob):
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         if not self.first_leaders.is_initialized():
             self.first_leaders.initialize(cells.precinct_leaders(self.scrape.votes).toDF("inst_url", "old_leader"))
-        return arrivals.writeStream.foreachBatch(self.apply_batch)
+        return super()._writer(arrivals)
 
     def apply_batch(self, arrived: DataFrame, batch_no: int) -> None:
         """Add, update or clear the entry of each page that has a newer revision."""

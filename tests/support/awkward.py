@@ -121,7 +121,8 @@ _LISTING = """<table><tr><td><table></table></td></tr></table><TABLE><tr><th>Sta
 <tr><td>007<td><table><tr><td><a href="in">a</a><td>b<td>c</table><td>
 <tr></table>"""
 _LONGER_LISTING = _LISTING.replace("<tr></table>", '<tr><td><a href="m?EA=9&MAZ=1&TAZ=2&SORSZ=2">2</a><td>New<td>')
-_RESULT = """<table class=frame><tr><td><table><thead><tr><th>On the roll<th></thead><tr><td>\n 90&nbsp;<td>7<td></table>
+_RESULT = """<table class=frame><tr><td><table><thead><tr><th>On the roll<th></thead><tr><td>
+ 90&nbsp;<td>7<td></table>
 <TABLE><TR><TD>List name<TD>Votes<TR><TD>Red <b>Party</b><TD>{}<tr><tr><td>Gr&eacute;en<td>n/a<tr><td>{}<td>4"""
 _PAGE = f"{BASE}minutes.jsp?EA=9&MAZ=1&TAZ=2&SORSZ="
 

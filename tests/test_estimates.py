@@ -1,6 +1,5 @@
 """The learned queries: accuracy on what they were not shown, and planted answers."""
 
-import random
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
@@ -215,8 +214,10 @@ def test_spellings_merge_and_namesakes_stay_apart(spark, tmp_path):
         for table_no, (name, year, place, org) in enumerate(candidacies)
         for cell in table(f"{year}{place}", table_no, CANDIDATES, ("1", name, org, "5"))
     ]
-    metadata = {precinct(f"{year}{place}", f"{year}-06-01", "candidate", main=place) for _, year, place, _ in candidacies}
-    resolved = candidates.resolve_candidate_identities(spark, write_inputs(tmp_path, result_cells=cells, precinct_meta=metadata))
+    contests = {(year, place) for _, year, place, _ in candidacies}
+    metadata = [precinct(f"{year}{place}", f"{year}-06-01", "candidate", main=place) for year, place in contests]
+    inputs = write_inputs(tmp_path, result_cells=cells, precinct_meta=metadata)
+    resolved = candidates.resolve_candidate_identities(spark, inputs)
 
     found = defaultdict(list)
     for name, year, _, place, org, person_id, usual_name, *_ in rows_of(resolved):

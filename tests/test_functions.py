@@ -25,7 +25,7 @@ def check(spark):
 
 
 def test_parse_count(check):
-    readable = {f"1{NBSP}234": 1234, "+5": 5, "-2": -2, "\t007 \n": 7, "9" * 18: 10**18 - 1}
+    readable = {f"1{NBSP}234": 1234, "+5": 5, "-2": -2, "\t007\N{EM SPACE}\n": 7, "9" * 18: 10**18 - 1}
     unreadable = ["1 234", "5.0", "1e3", "1_000", "", "-", "١٢", "9" * 19, "5\nx", None]
     check(text.parse_count, readable | dict.fromkeys(unreadable))
 

@@ -60,16 +60,17 @@ def misspell(chance, name: str, edits: int) -> str:
 
 
 def test_a_single_huge_table_is_repaired_by_all_tasks(spark):
-    lines = [(f"list {n}", str(n)) for n in range(1, 2000)]
+    lines = [(f"list {n}", str(n)) for n in range(1, 100 * cells.BLOCK_ROWS)]
     huge = spark.createDataFrame(table("page", 0, "01", ("Name", "Votes"), *lines) * 2, CELLS)
-    lifted = cells.lift_labels(cells.promote_headers(huge, block_rows=16), {"name": "Name"})
+    lifted = cells.lift_labels(cells.promote_headers(huge), {"name": "Name"})
     assert_same_rows(lifted.select("variable", "name", "value"), [("Votes", *line) for line in lines])
     assert largest_task_share(lifted) < 0.25
 
 
 def test_labels_lifted_by_value_take_equal_cells_with_them(spark):
     lines = table("page", 0, ("No", "Who", "For", "Votes"), ("3", "Ann", "Red", "3"), ("4", "Same", "Same", "9"))
-    lifted = cells.lift_labels(spark.createDataFrame(lines, CELLS), {"no": "No", "who": "Who", "org": "For"}, True)
+    blocks = cells.gather_blocks(spark.createDataFrame(lines, CELLS))
+    lifted = cells.lift_labels(blocks, {"no": "No", "who": "Who", "org": "For"}, by_value=True)
     assert_same_rows(lifted.select("who", "org", "value"), [("Same", None, "9")])
 
 
@@ -214,8 +215,9 @@ def test_every_kind_of_violation_is_counted(spark):
         "owner": Entity({"id": "string", "note": "string"}, key="id", optional=("note",)),
         "pet": Entity({"owner_id": "string"}, foreign_keys={"owner_id": "owner"}),
     }
+    owners = [(key, None) for key in ("a", "a", "a", "", None, None)]
     tables = {
-        "owner": spark.createDataFrame([(key, None) for key in ("a", "a", "a", "", None, None)], "id string, note string"),
+        "owner": spark.createDataFrame(owners, "id string, note string"),
         "pet": spark.createDataFrame(["a", "", "A", "A", None], "string").toDF("owner_id"),
     }
     expected = [
