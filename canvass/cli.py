@@ -12,7 +12,7 @@ from canvass.jobs import revise
 from canvass.jobs.append import append_batch
 from canvass.jobs.export import export_results
 from canvass.jobs.harvest import Harvest
-from canvass.jobs.load import Load, read_model
+from canvass.jobs.load import Load, read_model, with_loaded_votes
 from canvass.operators.constraints import check_constraints
 from canvass.plans.model import ENTITIES
 from canvass.plans.scrape import Scrape
@@ -77,7 +77,7 @@ def _harvest(options: argparse.Namespace) -> None:
 
 
 def _convert(options: argparse.Namespace) -> None:
-    """Turn a stored crawl into the cells and precinct metadata that the load reads."""
+    """Replace the output's cells and precinct metadata, which the load reads, with those of a stored crawl."""
     harvest = Harvest(_scrape(options), options.output)
     dates = {int(day): date.fromisoformat(text) for day, text in options.date}
     regions = {int(number): name for number, name in options.region}
@@ -109,7 +109,9 @@ def _check(options: argparse.Namespace) -> int:
 
 def _export(options: argparse.Namespace) -> None:
     """Publish the votes as one flat data set with a folder per election."""
-    export_results(_scrape(options).staged(), options.output, options.election)
+    scrape = _scrape(options)
+    scrape = with_loaded_votes(scrape, options.model) if options.model else scrape.staged()
+    export_results(scrape, options.output, options.election)
 
 
 def _merge(options: argparse.Namespace) -> None:
@@ -160,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, writes=False)
 
     export = command("export", _export)
+    export.add_argument("--model", help="take the votes and their ids from the model loaded in this folder")
     export.add_argument("--election", action="append", default=[], help="replace only this election's folder")
 
     command("merge", _merge)

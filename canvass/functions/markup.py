@@ -4,128 +4,114 @@ This is the per-page helper behind ``canvass.functions.html``. It needs only the
 """
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from bisect import bisect_left
+from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
+_ATTRIBUTES = r"""(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+
+# Elements whose content is not markup.
+_RAW_TEXT = ("script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp")
+
+# All that is not text, in this order: those elements, tags, comments, and doctypes and the like.
 _MARKUP = re.compile(
-    rf"""<(?:
-        (script|style|title|textarea|iframe|noembed|noframes|xmp)(?=[\s/>])  # content that is not markup
-            {_ATTRIBUTES}.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
-      | (/?[a-z][^\s/>]*+)({_ATTRIBUTES})>                                   # start or end tag
-      | /?[a-z].*                                                            # tag cut short by the page's end
-      | !--(?:-?>|.*?(?:--!?>|\Z))                                           # comment
-      | [!?/][^>]*+>?                                                        # doctype and the like
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    "<(?:"
+    + "".join(rf"{name}{_ATTRIBUTES}.*?(?:</{name}{_ATTRIBUTES}>?|\Z)|" for name in _RAW_TEXT)
+    + rf"/?[a-z][^\s/>]*+(?:{_ATTRIBUTES}>?|\Z)|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
+    _FLAGS,
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z0-9]+[;=]?))")
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
+_ENTITY = re.compile(r"&(?:#[0-9]+;?|#x[0-9a-f]+;?|([a-z0-9]+[;=]?))", _FLAGS)
 _DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
-_ROW_BREAKS = {"tr", "/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot", "caption", "colgroup"}
+_CELL_TAGS = ("td", "th")
+
+
+def _splitter(names: str) -> re.Pattern:
+    """Matches each tag with one of the names: its name, its attributes and all up to the next such tag."""
+    up_to_next = rf"(?:[^<]++|(?!</?(?:{names}){_ATTRIBUTES}>)(?:{_MARKUP.pattern}|<))*+"
+    return re.compile(rf"(?:<(/?(?:{names}))({_ATTRIBUTES})>|\A)({up_to_next})", _FLAGS)
 
 
-def _decode_text(text: str) -> str:
+_AT_ANCHORS = _splitter("a")
+_AT_TABLE_TAGS = _splitter("t[drh]|table|thead|tbody|tfoot|caption|colgroup")
+
+
+def _decode(text: str) -> str:
     # Eight digits already exceed every code point, and Python refuses to read very long numbers.
     return unescape(_DECIMAL_ENTITY.sub(r"&#\1", text)) if "&" in text else text
 
 
+def _text(html: str) -> str:
+    return ("".join(map(_decode, _MARKUP.split(html))) if "<" in html else _decode(html)).strip()
+
+
 def _href(attributes: str) -> str | None:
     """The first ``href``. In an attribute, ``&copy=1`` is a query parameter and not an entity."""
     for name, *quoting_styles in _ATTRIBUTE.findall(attributes):
         if name.lower() == "href":
             return _ENTITY.sub(
-                lambda entity: html5.get(entity[1], entity[0]) if entity[1] else _decode_text(entity[0]),
+                lambda entity: html5.get(entity[1], entity[0]) if entity[1] else _decode(entity[0]),
                 "".join(quoting_styles),
             )
     return None
 
 
-def _tags(html: str) -> Iterator[tuple[str, str, str]]:
-    """Each tag's lower-case name, its attributes and the text after it. Comments and scripts have no name."""
-    parts = _MARKUP.split(html)
-    return zip((name.lower() if name else "" for name in parts[2::4]), parts[3::4], parts[4::4])
-
+def _all_anchors(html: str) -> list[tuple[str | None, str]]:
+    return [(_href(attributes), _text(inner)) for tag, attributes, inner in _AT_ANCHORS.findall(html) if len(tag) == 1]
 
-def _text(pieces: list[str]) -> str:
-    return "".join(map(_decode_text, pieces)).strip()
 
+@dataclass(slots=True)
+class _Element:
+    """A table, row or cell, and the range of the page's pieces that it spans."""
 
-@dataclass
-class _Cell:
     tag: str
-    pieces: list[str] = field(default_factory=list)
-    first_anchor: str | None = None
-
-
-@dataclass
-class _Table:
-    takes_nested: bool
-    has_nested: bool = False
-    rows: list[list[_Cell]] = field(default_factory=list)
-    open_row: list[_Cell] | None = None
-    open_cell: _Cell | None = None
-
-
-def _tables(html: str, deep_table_no: int | None = None) -> list[_Table]:
-    """All tables in document order. Within table ``deep_table_no``, content counts at any depth."""
-    tables: list[_Table] = []
-    open_tables: list[_Table] = []
-    holders: list[_Table] = []
-    for tag, attributes, text in _tags(html):
-        if tag in ("table", "/table"):
-            if open_tables and (tag == "/table" or open_tables[-1].open_cell is None):
-                open_tables.pop()
-            if tag == "table":
-                opened = _Table(takes_nested=len(tables) == deep_table_no)
-                if open_tables:
-                    open_tables[-1].has_nested = True
-                    opened.takes_nested |= open_tables[-1].takes_nested
-                tables.append(opened)
-                open_tables.append(opened)
-            holders = open_tables[-1:]
-            if holders and holders[0].takes_nested:
-                holders = [table for table in open_tables if table.takes_nested]
-        if not holders:
+    start: int
+    end: int
+
+
+def _table_elements(html: str) -> tuple[list[_Element], list[str]]:
+    """The tables, rows and cells in document order, and the pieces of the page between their tags."""
+    tokens = _AT_TABLE_TAGS.findall(html)
+    elements: list[_Element] = []
+    unclosed: list[_Element] = []
+
+    def begin(tag: str, at: int) -> None:
+        elements.append(_Element(tag, at, len(tokens)))
+        unclosed.append(elements[-1])
+
+    for at, (tag, _, _) in enumerate(tokens):
+        tag = tag.lower()
+        inside = unclosed[-1].tag if unclosed else None
+        if tag == "table" and (inside is None or inside in _CELL_TAGS):
+            begin(tag, at)
+        elif inside is None:
             continue
-
-        table = holders[-1]
-        if tag in _ROW_BREAKS:
-            table.open_row = table.open_cell = None
-        if tag in ("tr", "td", "th") and table.open_row is None:
-            table.open_row = []
-            for holder in holders:
-                holder.rows.append(table.open_row)
-        if tag in ("td", "th"):
-            table.open_cell = _Cell(tag)
-            for holder in holders:
-                holder.open_row.append(table.open_cell)
-        elif table.open_cell and tag == "/" + table.open_cell.tag:
-            table.open_cell = None
-
-        for holder in holders:
-            if cell := holder.open_cell:
-                cell.pieces.append(text)
-                if tag == "a" and cell.first_anchor is None:
-                    cell.first_anchor = attributes
-    return tables
+        elif tag in _CELL_TAGS:
+            if inside in _CELL_TAGS:
+                unclosed.pop().end = at
+            elif inside == "table":
+                begin("tr", at)
+            begin(tag, at)
+        elif tag in ("/td", "/th"):
+            if inside == tag[1:]:
+                unclosed.pop().end = at
+        else:
+            # Any other table tag ends the row, and a table tag outside a cell ends the table as well.
+            while unclosed[-1].tag != "table":
+                unclosed.pop().end = at
+            if tag in ("table", "/table"):
+                unclosed.pop().end = at
+            if tag in ("table", "tr"):
+                begin(tag, at)
+    return elements, [piece for _, _, piece in tokens]
 
 
 def anchors(html: str) -> list[tuple[str, str]]:
     """The href and text of each anchor that has an href, in document order."""
-    found, pieces = [], None
-    for tag, attributes, text in _tags(html):
-        if tag == "a":
-            pieces = []
-            found.append((_href(attributes), pieces))
-        elif tag in ("/a", "td", "/td", "/table"):
-            pieces = None
-        if pieces is not None:
-            pieces.append(text)
-    return [(href, _text(pieces)) for href, pieces in found if href is not None]
+    return [(href, text) for href, text in _all_anchors(html) if href is not None]
 
 
 def data_tables(html: str) -> list[tuple[int, list[str], list[list[str]]]]:
@@ -133,12 +119,25 @@ def data_tables(html: str) -> list[tuple[int, list[str], list[list[str]]]]:
 
     Only a first row made entirely of ``th`` gives names; otherwise there are none.
     """
+    elements, pieces = _table_elements(html)
+    tables: list[tuple[_Element, list[list[_Element]]]] = []
+    for element in elements:
+        is_in_last_table = bool(tables) and element.start < tables[-1][0].end
+        if element.tag == "table":
+            if is_in_last_table:
+                tables[-1][1].clear()
+            tables.append((element, []))
+        elif is_in_last_table and element.tag == "tr":
+            tables[-1][1].append([])
+        elif is_in_last_table:
+            tables[-1][1][-1].append(element)
+
     found = []
-    for table_no, table in enumerate(_tables(html)):
-        if table.rows and not table.has_nested:
-            rows = [[_text(cell.pieces) for cell in row] for row in table.rows]
-            is_named = {cell.tag for cell in table.rows[0]} == {"th"}
-            found.append((table_no, rows[0], rows[1:]) if is_named else (table_no, [], rows))
+    for table_no, (_, rows) in enumerate(tables):
+        if rows:
+            texts = [[_text("<br>".join(pieces[cell.start : cell.end])) for cell in row] for row in rows]
+            is_named = {cell.tag for cell in rows[0]} == {"th"}
+            found.append((table_no, texts[0], texts[1:]) if is_named else (table_no, [], texts))
     return found
 
 
@@ -147,11 +146,17 @@ def table_rows(html: str, table_no: int, width: int) -> list[list[tuple[str, str
 
     A row without exactly ``width`` of them is ``None``, and so is the result if the table is missing.
     """
-    tables = _tables(html, deep_table_no=table_no)
+    elements, pieces = _table_elements(html)
+    tables, rows, cells = ([element for element in elements if element.tag == tag] for tag in ("table", "tr", "td"))
+
+    def within(outer: _Element, inner: list[_Element]) -> range:
+        return range(*(bisect_left(inner, at, key=lambda element: element.start) for at in (outer.start, outer.end)))
+
+    def read(cell: _Element) -> tuple[str, str | None]:
+        content = "<br>".join(pieces[cell.start : cell.end])
+        return _text(content), next((href for href, _ in _all_anchors(content)), None)
+
     if len(tables) <= table_no:
         return None
-    rows = ([cell for cell in row if cell.tag == "td"] for row in tables[table_no].rows)
-    return [
-        [(_text(cell.pieces), _href(cell.first_anchor or "")) for cell in row] if len(row) == width else None
-        for row in rows
-    ]
+    spans = (within(rows[n], cells) for n in within(tables[table_no], rows))
+    return [[read(cells[n]) for n in span] if len(span) == width else None for span in spans]

@@ -9,9 +9,9 @@ from canvass.functions.keys import or_unknown
 from canvass.operators.joins import salted_join
 from canvass.plans import model
 from canvass.plans.scrape import Scrape
-from canvass.sources.inputs import ddl
-from canvass.sources.tables import read_table
+from canvass.sources.tables import ddl, read_table
 
+EXPORT = "results_by_election"
 EXPORT_COLUMNS = {
     "vid": "string",
     "eid": "string",
@@ -42,9 +42,9 @@ def export_results(scrape: Scrape, output: str, elections: Sequence[str] = ()) -
         flat = flat.filter(F.col("eid").isin(list(elections)))
     # Rebalancing gives each folder few files of even size, yet lets many tasks write a large election.
     writer = flat.hint("rebalance", "eid").write.partitionBy("eid").mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic" if elections else "static").parquet(output)
+    writer.option("partitionOverwriteMode", "dynamic" if elections else "static").parquet(f"{output}/{EXPORT}")
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The export with its declared schema. A filter on ``eid`` reads only that election's folder."""
-    return read_table(spark, folder, ddl(EXPORT_COLUMNS)).select(*EXPORT_COLUMNS)
+    return read_table(spark, f"{folder}/{EXPORT}", ddl(EXPORT_COLUMNS)).select(*EXPORT_COLUMNS)

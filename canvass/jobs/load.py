@@ -20,8 +20,8 @@ from canvass.plans.model import ENTITIES
 from canvass.plans.scrape import Scrape
 from canvass.session import run_together
 from canvass.sources import files
-from canvass.sources.inputs import ddl, input_path
-from canvass.sources.tables import materialize, read_table, replace_table
+from canvass.sources.inputs import input_path
+from canvass.sources.tables import ddl, materialize, read_table, replace_table
 
 COMPLETION_NOTE = "_COMPLETE"
 
@@ -75,6 +75,15 @@ def read_model(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, f"{folder}/{name}", ddl(entity.columns)) for name, entity in ENTITIES.items()}
 
 
+def with_loaded_votes(scrape: Scrape, folder: str) -> Scrape:
+    """A copy of the scrape that takes its votes, ids included, from a loaded model and not from the cells."""
+    tables = read_model(scrape.spark, folder)
+    # Once Spark knows that a record has at most one run, it skips the join for plans without candidates.
+    runs = tables["candidate_run"].groupBy(F.col("vote_vid").alias("vid")).agg(F.min("candidate_cid"))
+    votes = tables["vote_record"].join(runs.toDF("vid", "candidate_cid"), "vid", "left")
+    return scrape.using(votes=votes, numbered_votes=votes)
+
+
 class Load:
     """One run of the load.
 

@@ -8,9 +8,10 @@ window or sort. However large a page or a table is, a block has at most ``BLOCK_
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canvass.functions import sql
 from canvass.functions.text import differs, replace_ordered
 from canvass.sources.tables import materialize
 
@@ -19,43 +20,52 @@ POSITION = (*TABLE, "row_no", "variable")
 CELL = (*POSITION, "value")
 
 BLOCK_ROWS = 128
+_BLOCK_NO = f"row_no DIV {BLOCK_ROWS} AS block_no"
+
+_PROMOTED_CELLS = """
+    IF(size(placeholders) = 0, cells, array_compact(zip_with(
+        cells,
+        transform(cells, cell -> get(header_texts, int(array_position(placeholders, cell.variable)) - 1)),
+        (cell, header) -> CASE
+            WHEN cell.row_no = 0 AND array_contains(placeholders, cell.variable) THEN NULL
+            WHEN cell.value = header THEN NULL
+            ELSE struct(cell.row_no, coalesce(header, cell.variable) AS variable, cell.value, cell.renamed_from)
+        END
+    )))
+"""
 
 
-def _once(value: Column) -> Column:
+def _once(expression: str) -> str:
     """The value as the output of a generator, which Spark cannot copy into later filters to compute again."""
-    return F.explode(F.array(value))
-
-
-def _with_block_no(cells: DataFrame) -> DataFrame:
-    return cells.select(*CELL, F.expr(f"row_no DIV {BLOCK_ROWS} AS block_no"))
+    return f"explode(array({expression}))"
 
 
-def _gather(cells: DataFrame) -> DataFrame:
+def _gather(cells: DataFrame, fields: str) -> DataFrame:
     # URLs share a long prefix, which makes them slow to sort by. A leading hash settles most comparisons.
-    sort_key = F.xxhash64(*TABLE, "block_no")
-    distinct_cells = F.collect_set(F.struct(*cells.drop(*TABLE, "block_no").columns)).alias("cells")
-    return cells.groupBy(sort_key, *TABLE, "block_no").agg(distinct_cells).select(*TABLE, "cells")
+    blocks = cells.groupBy(F.expr("xxhash64(meta_id, table_no, block_no)"), *TABLE, "block_no")
+    return blocks.agg(F.expr(f"collect_set(struct({fields})) AS cells")).selectExpr(*TABLE, "cells")
 
 
 def gather_blocks(cells: DataFrame) -> DataFrame:
     """The distinct cells as blocks. Repeated rows collapse before the shuffle."""
-    return _gather(_with_block_no(cells))
+    return _gather(cells.selectExpr(*CELL, _BLOCK_NO), "row_no, variable, value")
 
 
 def flatten_blocks(blocks: DataFrame) -> DataFrame:
     """One row per cell again."""
-    return blocks.select(*TABLE, F.inline("cells")).select(*CELL)
+    return blocks.selectExpr(*TABLE, "inline(cells)").selectExpr(*CELL)
 
 
-def _with_headers_in_every_block(cells: DataFrame, is_header: Column) -> DataFrame:
+def _with_headers_in_every_block(cells: DataFrame, placeholder_length: int) -> DataFrame:
     """Copy the header cells of each long table into its other blocks."""
     # Parquet statistics answer this filter without reading the files in which every table is short.
     beyond_first = cells.filter(f"row_no >= {BLOCK_ROWS} OR row_no <= -{BLOCK_ROWS}")
     if beyond_first.isEmpty():
         return cells
     other_blocks = materialize(beyond_first.select(*TABLE, "block_no").distinct())
-    headers = cells.filter(is_header).join(other_blocks, list(TABLE), "left_semi").select(*CELL).distinct()
-    return cells.unionByName(other_blocks.join(materialize(headers), list(TABLE)))
+    headers = cells.filter(f"row_no = 0 AND length(variable) <= {placeholder_length}").drop("block_no")
+    headers = materialize(headers.join(other_blocks, list(TABLE), "left_semi").distinct())
+    return cells.unionByName(other_blocks.join(headers, list(TABLE)))
 
 
 def promote_headers(
@@ -71,33 +81,21 @@ def promote_headers(
         renames: replacements within the given names. Promoted headers are taken as they stand.
         placeholder_length: a name of at most this many characters, after renaming, is a placeholder.
     """
-
-    def is_header(row_no: Column, name: Column) -> Column:
-        return (row_no == 0) & (F.length(name) <= placeholder_length)
-
-    def header_of(cell: Column) -> Column:
-        return F.get("header_texts", F.array_position("placeholders", cell["variable"]).cast("int") - 1)
-
-    def repaired(cell: Column, header: Column) -> Column:
-        stays = ~is_header(cell["row_no"], cell["variable"]) & differs(cell["value"], header)
-        return F.when(stays, cell.withField("variable", F.coalesce(header, cell["variable"])))
-
-    name = replace_ordered(F.col("variable"), renames)
-    # Later joins would add this filter to some uses of the cells only, and so keep Spark from sharing
-    # one shuffle between all of them.
-    cells = _with_block_no(cells.filter("meta_id IS NOT NULL"))
-    cells = _with_headers_in_every_block(cells, is_header(F.col("row_no"), name))
-    # Cells that become equal only by renaming are not repeats, so they keep their old name alongside.
-    cells = cells.withColumns({"variable": name, "renamed_from": F.nullif(F.col("variable"), name)})
-
-    headers = F.sort_array(F.filter("cells", lambda cell: is_header(cell["row_no"], cell["variable"])), asc=False)
-    promoted = F.array_compact(F.zip_with("cells", F.transform("cells", header_of), repaired))
-    remaining = F.when(F.size("placeholders") > 0, promoted).otherwise(F.col("cells"))
+    renamed = (
+        # Later joins would add this filter to some uses of the cells only, and so keep Spark from sharing
+        # one shuffle between all of them.
+        cells.filter("meta_id IS NOT NULL AND table_no IS NOT NULL")
+        .selectExpr(*CELL, _BLOCK_NO, "variable AS renamed_from")
+        .withColumn("variable", replace_ordered(F.col("variable"), renames))
+        # Cells that become equal only by renaming are not repeats, so they keep their old name alongside.
+        .withColumn("renamed_from", F.expr("nullif(renamed_from, variable)"))
+    )
+    headers = f"filter(cells, cell -> cell.row_no = 0 AND length(cell.variable) <= {placeholder_length})"
     return (
-        _gather(cells)
-        .withColumn("headers", headers)
+        _gather(_with_headers_in_every_block(renamed, placeholder_length), "row_no, variable, value, renamed_from")
+        .selectExpr("*", f"sort_array({headers}, false) AS headers")
         .selectExpr(*TABLE, "cells", "headers.variable AS placeholders", "headers.value AS header_texts")
-        .select(*TABLE, _once(remaining).alias("cells"))
+        .selectExpr(*TABLE, f"{_once(_PROMOTED_CELLS)} AS cells")
     )
 
 
@@ -111,22 +109,23 @@ def lift_labels(blocks: DataFrame, labels: Mapping[str, str], by_value: bool = F
             with the label's text. A count equal to its line's serial number is then lost, so this
             serves only to reproduce tables that were built that way.
     """
-
-    def greatest_first(header: str) -> Column:
-        return F.sort_array(F.filter("cells", lambda cell: cell["variable"] == header), asc=False)
-
-    # Until it is replaced below, each label column holds all of the block's cells under that header.
+    # At first, each label column holds all of the block's cells under its header, the greatest first.
+    in_block = (
+        f"sort_array(filter(cells, cell -> cell.variable = {sql.literal(header)}), false) AS {column}"
+        for column, header in labels.items()
+    )
     cells = (
-        blocks.withColumns({column: greatest_first(header) for column, header in labels.items()})
-        .select(*TABLE, *labels, F.inline("cells"))
-        .filter(~F.col("variable").isin(*labels.values()))
+        blocks.selectExpr("*", *in_block)
+        .selectExpr(*TABLE, *labels, "inline(cells)")
+        .filter(f"NOT {sql.is_in('variable', labels.values())}")
     )
     if not by_value:
         in_line = "get({0}.value, int(array_position({0}.row_no, row_no)) - 1) AS {0}"
         return cells.selectExpr(*CELL, *map(in_line.format, labels))
 
     for position, column in enumerate(labels):
-        texts = F.filter(column, lambda cell: cell["row_no"] == F.col("row_no"))["value"]
-        label = F.array_max(F.array_except(texts, F.array(*list(labels)[:position]).cast("array<string>")))
-        cells = cells.withColumn(column, _once(label)).filter(differs(F.col("value"), F.col(column)))
-    return cells.select(*CELL, *labels)
+        lifted = ", ".join(list(labels)[:position])
+        remaining = f"array_except(filter({column}, cell -> cell.row_no = row_no).value, array({lifted}))"
+        cells = cells.withColumn(column, F.expr(_once(f"array_max({remaining})")))
+        cells = cells.filter(differs(F.col("value"), F.col(column)))
+    return cells.selectExpr(*CELL, *labels)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.operators.reshape import union_all
+from canvass.sources.tables import conform
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Entity:
 
     def project(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns, with the declared types."""
-        return rows.select(*(F.col(column).cast(kind) for column, kind in self.columns.items()))
+        return conform(rows, self.columns)
 
 
 class _Check(NamedTuple):
@@ -82,7 +83,7 @@ def check_constraints(tables: Mapping[str, DataFrame], entities: Mapping[str, En
         _sightings(tables[name], list(own)) for name, own in groupby(checks, lambda check: check.table_name)
     )
     slots = range(1 + max(check.slot for check in checks))
-    counts = F.array(*(F.count_if(F.col("slot") == slot) for slot in slots))
+    counts = F.array(*(F.expr(f"count_if(slot = {slot})") for slot in slots))
     violations = F.expr("CASE WHEN slot = 0 AND n > 1 THEN 1 WHEN n_keys = 0 THEN n END")
     found = (
         sightings.groupBy("domain", "value")

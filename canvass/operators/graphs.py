@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from canvass.operators.joins import with_totals
 from canvass.operators.ordering import number_rows
-from canvass.sources.tables import materialize
+from canvass.sources.tables import materialize, one_row
 
 EDGES_PER_BLOCK = 100_000
 
@@ -130,6 +130,6 @@ def hop_counts(edges: DataFrame, start: str, edges_per_block: int = EDGES_PER_BL
             .agg(F.bool_or("has_edges").alias("has_edges"), F.min("depth").alias("depth"))
             .withColumn("best", F.min("depth").over(Window.partitionBy("node")))
         )
-    origin = edges.sparkSession.range(0, 1, 1, 1).select(F.lit(start), F.lit(0))
+    origin = one_row(edges.sparkSession, F.lit(start), F.lit(0))
     depths = known.select("node", "depth").dropna().union(origin)
     return depths.groupBy("node").agg(F.min("depth").alias("depth"))

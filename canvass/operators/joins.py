@@ -17,7 +17,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     Spark broadcasts ``lookup`` if it measures small and otherwise spreads a hot group over many tasks.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_group = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(lookup.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 

@@ -1,16 +1,17 @@
 """Moving between long and wide tables."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canvass.functions import sql
 
-def quoted(name: str) -> Column:
-    """The column with exactly this name, even if it is scraped text with dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+
+def _column(name: str) -> Column:
+    return F.col(sql.identifier(name))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,21 +19,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
-def pivot(
-    rows: DataFrame,
-    keys: Sequence[str],
-    name: str,
-    value: str,
-    columns: Mapping[str, str],
-    aggregate: Callable[[Column], Column] = F.avg,
-) -> DataFrame:
-    """One row per key, and one column per entry of ``columns`` for the rows with that ``name``.
+def pivot_mean(rows: DataFrame, keys: Sequence[str], name: str, value: str, columns: Mapping[str, str]) -> DataFrame:
+    """One row per key, and for each entry of ``columns`` the mean ``value`` of the rows with that ``name``.
 
-    Repeated cells are averaged unless another aggregate is given. Naming the columns up front takes one
-    shuffle and keeps the schema independent of the data.
+    Naming the columns up front takes one shuffle and keeps the schema independent of the data.
     """
-    cells = {column: F.when(F.col(name) == wanted, F.col(value)) for column, wanted in columns.items()}
-    return rows.groupBy(*keys).agg(*(aggregate(cell).alias(column) for column, cell in cells.items()))
+    means = (
+        F.expr(f"avg({value}) FILTER (WHERE {name} = {sql.literal(wanted)}) AS {sql.identifier(column)}")
+        for column, wanted in columns.items()
+    )
+    return rows.groupBy(*keys).agg(*means)
 
 
 def indicators(tokens: Column, columns: Mapping[str, str]) -> dict[str, Column]:
@@ -45,7 +41,7 @@ def indicators(tokens: Column, columns: Mapping[str, str]) -> dict[str, Column]:
 def unpivot_present(rows: DataFrame, keys: Sequence[str], name: str, value: str) -> DataFrame:
     """One row per non-null cell outside the key columns, which must share one type."""
     cells = [
-        F.struct(F.lit(column).alias(name), quoted(column).alias(value))
+        F.struct(F.lit(column).alias(name), _column(column).alias(value))
         for column in rows.columns
         if column not in keys
     ]
@@ -64,8 +60,8 @@ def row_any(flags: Iterable[Column]) -> Column:
 
 def drop_incomplete_columns(rows: DataFrame) -> DataFrame:
     """Drop every column that holds a null. It takes one pass, which returns a single row of counts."""
-    nulls = rows.agg(*(F.count_if(quoted(column).isNull()) for column in rows.columns)).first()
-    return rows.select(*(quoted(column) for column, count in zip(rows.columns, nulls) if not count))
+    nulls = rows.agg(*(F.count_if(_column(column).isNull()) for column in rows.columns)).first()
+    return rows.select(*(_column(column) for column, count in zip(rows.columns, nulls) if not count))
 
 
 def split_by_presence(rows: DataFrame, column: str) -> dict[bool, DataFrame]:
@@ -74,11 +70,11 @@ def split_by_presence(rows: DataFrame, column: str) -> dict[bool, DataFrame]:
     The part with the column comes first, and a part without rows is left out. One pass counts the nulls
     of both.
     """
-    is_present = quoted(column).isNotNull()
-    counts = rows.groupBy(is_present).agg(*(F.count_if(quoted(name).isNull()) for name in rows.columns))
+    is_present = _column(column).isNotNull()
+    counts = rows.groupBy(is_present).agg(*(F.count_if(_column(name).isNull()) for name in rows.columns))
     return {
         present: rows.filter(is_present == present).select(
-            *(quoted(name) for name, count in zip(rows.columns, nulls) if not count)
+            *(_column(name) for name, count in zip(rows.columns, nulls) if not count)
         )
         for present, *nulls in sorted(counts.collect(), reverse=True)
     }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from canvass.operators.joins import attach, salted_join, with_totals
 from canvass.sources.tables import materialize
 
-TEXTS_PER_TASK = 200
+TEXTS_PER_TASK = 1000
 
 SEGMENTS = 8
 
@@ -22,11 +22,33 @@ SEGMENTS = 8
 GROWTH_AND_SHIFT = ((0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
 
 
+def spread(texts: DataFrame, column: str) -> DataFrame:
+    """Give every task a share of rows that are about to multiply. By their size, Spark would use too few."""
+    spark = texts.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return texts.repartition(tasks, column)
+
+
 def _at_least(count: Column, share: Fraction) -> Column:
     """``count * share`` rounded up, without floating-point error."""
     return F.ceil(count.cast("bigint") * share.numerator / share.denominator).cast("int")
 
 
+def _ranked_tokens(texts: DataFrame, tokenize: Callable[[Column], Column]) -> DataFrame:
+    """Each text's ``tokens`` from the rarest on, their number as ``size``, and ``bits`` with one set for each."""
+    tokenized = materialize(spread(texts, "text").withColumn("tokens", tokenize(F.col("text"))))
+    occurrences = tokenized.select("text", F.explode("tokens").alias("token"))
+    return (
+        with_totals(occurrences, ["token"], frequency=F.count("*"))
+        .groupBy("text")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"].alias("tokens"),
+            F.count("*").cast("int").alias("size"),
+            F.bit_or(F.expr("shiftleft(1L, pmod(hash(token), 64))")).alias("bits"),
+        )
+    )
+
+
 def _token_signatures(ranked: DataFrame, overlap: Column, widths: Column) -> DataFrame:
     """Sign each text with every choice of up to three tokens that could be the rarest it shares.
 
@@ -38,7 +60,7 @@ def _token_signatures(ranked: DataFrame, overlap: Column, widths: Column) -> Dat
         choices = F.sequence(F.col(f"pick_{n - 1}") + 1, skippable + n - 1)
         chosen = chosen.withColumn(f"pick_{n}", F.explode_outer(F.when(F.col("width") >= n, choices)))
     signature = F.xxhash64(*(F.get("tokens", F.col(f"pick_{n}")) for n in (1, 2, 3)))
-    return chosen.select(signature.alias("signature"), "text", "size")
+    return chosen.select(signature.alias("signature"), "text", "size", "bits")
 
 
 def jaccard_pairs(
@@ -51,7 +73,8 @@ def jaccard_pairs(
 
     This is the rarest-tokens filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate
     Detection" (2008), with several tokens per signature: names are made of few different trigrams, so
-    any single one is shared by too many. A signature that is still common is spread over tasks.
+    any single one is shared by too many. A signature that is still common is spread over tasks. Texts
+    that meet are first compared by 64-bit summaries, which rule out most of them within the join.
     """
     # The share of its tokens that the smaller of two similar texts has in common with the larger.
     shared_by_smaller = 2 * threshold / (1 + threshold)
@@ -61,22 +84,18 @@ def jaccard_pairs(
         affordable = F.when(smaller_size <= 32, 3).when(smaller_size <= 128, 2).otherwise(1)
         return F.least(affordable, _at_least(smaller_size, shared_by_smaller))
 
-    occurrences = texts.toDF("text").withColumn("token", F.explode(tokenize(F.col("text"))))
-    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"]
-    ranked = materialize(
-        with_totals(materialize(occurrences), ["token"], frequency=F.count("*"))
-        .groupBy("text")
-        .agg(rarest_first.alias("tokens"), F.count("*").cast("int").alias("size"))
-    )
-
+    ranked = spread(materialize(_ranked_tokens(texts.toDF("text"), tokenize)), "text")
     size = F.col("size")
     partner_widths = F.array_distinct(F.transform(F.sequence(_at_least(size, threshold), size), width))
     as_smaller = _token_signatures(ranked, _at_least(size, shared_by_smaller), F.array(width(size)))
     as_larger = _token_signatures(ranked, _at_least(size, threshold), partner_widths)
-    as_larger = as_larger.toDF("signature", "other", "other_size")
+    as_larger = as_larger.toDF("signature", "other", "other_size", "other_bits")
+    # Each differing bit stands for at least one token that only one of the two texts has.
+    most_shared = (size + F.col("other_size") - F.expr("bit_count(bits ^ other_bits)")) / 2
     candidates = (
         salted_join(as_smaller, as_larger, "signature", "text", texts_per_task)
         .filter(size.between(_at_least(F.col("other_size"), threshold), F.col("other_size")))
+        .filter(most_shared >= _at_least(size + F.col("other_size"), shared_by_smaller / 2))
         .filter((size < F.col("other_size")) | (F.col("text") < F.col("other")))
         .select(F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b"))
         .distinct()
@@ -165,7 +184,7 @@ def two_edit_links(texts: DataFrame, crowd_size: int | None = None) -> DataFrame
         crowd_size: the number of texts beyond which a signature is crowded. By default it is where
             comparing would cost about as much as the templates, which grow with the squared length.
     """
-    signed = _segment_signatures(texts.toDF("text"))
+    signed = _segment_signatures(spread(texts.toDF("text"), "text"))
     crowd = F.lit(crowd_size) if crowd_size else F.pow(F.max("length"), 2) / 2
     meetings = (
         signed.groupBy("signature")
@@ -186,8 +205,7 @@ def two_edit_links(texts: DataFrame, crowd_size: int | None = None) -> DataFrame
     )
     crowded = met.filter("is_crowded").select("text")
     if not crowded.isEmpty():
-        tasks = texts.sparkSession.sparkContext.defaultParallelism
-        links = links.union(_links_by_template(crowded.distinct().repartition(tasks)))
+        links = links.union(_links_by_template(spread(crowded, "text").distinct()))
     return links.filter(F.col("text") != F.col("other")).distinct()
 
 
@@ -201,7 +219,7 @@ def contained_texts(needles: DataFrame, haystacks: DataFrame) -> DataFrame:
     lengths = needles.agg(F.collect_set(F.length("text"))).scalar()
     start, length = F.col("start"), F.col("length")
     substrings = (
-        haystacks.toDF("text")
+        spread(haystacks.toDF("text"), "text")
         .withColumn("lengths", lengths)
         .select("text", F.explode_outer("lengths").alias("length"))
         .filter(length < F.length("text"))

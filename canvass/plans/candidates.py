@@ -16,9 +16,9 @@ from canvass.operators.graphs import with_component
 from canvass.operators.joins import attach, with_totals
 from canvass.operators.ordering import top_k
 from canvass.operators.reshape import union_all
-from canvass.operators.similarity import jaccard_pairs
+from canvass.operators.similarity import jaccard_pairs, spread
 from canvass.plans.precincts import PLACE
-from canvass.sources.tables import materialize
+from canvass.sources.tables import materialize, one_row
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -86,10 +86,12 @@ def distinct_names(located_sums: DataFrame) -> DataFrame:
     # A sketch ignores empty text, but the empty name counts; hence the prefix.
     sketches = [F.hll_sketch_agg(F.concat(F.lit(":"), name), SKETCH_PRECISION).alias(n) for n, name in names.items()]
     regions = located_sums.groupBy("eid", "region_name").agg(F.sum("n_records").alias("n_records"), *sketches)
-    totals = [F.zeroifnull(F.sum("n_records")).alias("n_records")]
-    totals += [F.zeroifnull(F.hll_sketch_estimate(F.hll_union_agg(n))).alias(n) for n in names]
-    within_elections = regions.groupingSets([["eid", "region_name"], ["eid"]], "eid", "region_name")
-    return union_all([within_elections.agg(*totals), regions.agg(*totals)])
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in names)
+    levels = regions.rollup("eid", "region_name").agg(F.sum("n_records").alias("n_records"), *estimates)
+    # A rollup of nothing has no grand total, so one of zeros is added to stand in for it.
+    nothing = one_row(levels.sparkSession, F.lit(0).alias("n_records"))
+    figures = (F.zeroifnull(F.max(n)).alias(n) for n in ("n_records", *names))
+    return union_all([levels, nothing]).groupBy("eid", "region_name").agg(*figures)
 
 
 def similar_names(candidates: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
@@ -118,7 +120,7 @@ def _same_person_links(candidacies: DataFrame) -> DataFrame:
     """Link each node to the first that shares a clue with it, so that none are compared in pairs."""
     in_any_place = F.array(F.xxhash64("name"))
     in_this_place = F.transform(typo_signatures(F.col("name"), MIN_TYPO_LENGTH), lambda typo: F.xxhash64(typo, *PLACE))
-    clues = candidacies.select(
+    clues = spread(candidacies, "node").select(
         "node",
         F.xxhash64("election_year", "org_nid").alias("ticket"),
         F.explode(F.concat(in_any_place, in_this_place)).alias("clue"),

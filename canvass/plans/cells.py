@@ -7,9 +7,9 @@ from canvass.functions.keys import vote_id
 from canvass.functions.names import canonical_org_name
 from canvass.functions.tallies import leader
 from canvass.functions.text import parse_count
-from canvass.operators.cells import CELL, lift_labels, promote_headers
+from canvass.operators.cells import lift_labels, promote_headers
 from canvass.operators.ordering import number_rows
-from canvass.profiles import Labels, Profile, Rulebook
+from canvass.profiles import Profile, Rulebook
 
 ORGANIZATION_LABELS = ("nominated_by", "party_list", "list_name")
 
@@ -45,45 +45,43 @@ def label(repaired: DataFrame, profile: Profile, by_value: bool = False) -> Data
 
     A line that names a candidate or an organization holds votes; any other line is a summary.
     """
-    names_nobody = F.coalesce("candidate", *ORGANIZATION_LABELS).isNull()
-    return lift_labels(repaired, profile.labels._asdict(), by_value).select(
-        *CELL,
-        *Labels._fields,
-        parse_count(F.col("value")).alias("amount"),
-        F.when(names_nobody, "summary").otherwise("vote").alias("kind"),
-    )
+    kind = f"IF(coalesce(candidate, {', '.join(ORGANIZATION_LABELS)}) IS NULL, 'summary', 'vote')"
+    lifted = lift_labels(repaired, profile.labels._asdict(), by_value)
+    return lifted.withColumns({"amount": parse_count(F.col("value")), "kind": F.expr(kind)})
 
 
 def has_clashing_labels(max_present: int = 2) -> Column:
     """Whether a line names its organization in more ways than allowed, which leaves the owner unclear."""
-    return sum(F.col(column).isNotNull().cast("int") for column in ORGANIZATION_LABELS) > max_present
+    present = " + ".join(f"int({column} IS NOT NULL)" for column in ORGANIZATION_LABELS)
+    return F.expr(f"{present} > {max_present}")
 
 
 def is_summary() -> Column:
     """Whether a labelled cell describes its page rather than someone's votes."""
-    return F.col("kind") == "summary"
+    return F.expr("kind = 'summary'")
 
 
 def rejected(labelled: DataFrame) -> DataFrame:
     """The cells that cannot be counted, each with the first ``reason`` that applies."""
     reason = (
         F.when(has_clashing_labels(), "three_labels")
-        .when(F.col("value").isNull(), "null_value")
-        .when(F.col("amount").isNull(), "not_a_count")
+        .when(F.isnull("value"), "null_value")
+        .when(F.isnull("amount"), "not_a_count")
     )
-    return labelled.select(*CELL, reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return labelled.withColumn("reason", reason).filter("reason IS NOT NULL").selectExpr(*REJECTED_COLUMNS)
 
 
 def raw_votes(labelled: DataFrame) -> DataFrame:
     """One row per countable vote cell, with the organization as it is spelled on the page."""
-    return labelled.filter(~is_summary() & ~has_clashing_labels() & F.col("amount").isNotNull()).select(
-        F.col("meta_id").alias("precinct_pid"),
+    countable = labelled.filter(~has_clashing_labels()).filter("kind = 'vote' AND amount IS NOT NULL")
+    return countable.selectExpr(
+        "meta_id AS precinct_pid",
         "table_no",
         "row_no",
         "variable",
-        F.col("amount").alias("vote_count"),
-        F.concat_ws("", *ORGANIZATION_LABELS).alias("raw_name"),
-        F.col("candidate").alias("candidate_cid"),
+        "amount AS vote_count",
+        f"concat_ws('', {', '.join(ORGANIZATION_LABELS)}) AS raw_name",
+        "candidate AS candidate_cid",
     )
 
 
@@ -110,7 +108,7 @@ def precinct_sums(vote_cells: DataFrame, *per: str) -> DataFrame:
     Analyses start from these sums, in which the largest page is no longer than its ballot paper.
     """
     return vote_cells.groupBy("precinct_pid", *per).agg(
-        F.sum("vote_count").alias("votes"), F.count("*").alias("n_records")
+        F.expr("sum(vote_count) AS votes"), F.expr("count(*) AS n_records")
     )
 
 

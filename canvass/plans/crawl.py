@@ -15,7 +15,7 @@ from canvass.operators.graphs import hop_counts
 from canvass.operators.ordering import collapse_runs, latest
 from canvass.operators.reshape import union_all
 from canvass.profiles import Site
-from canvass.sources.tables import materialize
+from canvass.sources.tables import materialize, one_row
 
 # Of two fetches at the same instant, the one with the greater id is the later.
 FETCH_ORDER = {"fetched_at": "timestamp", "fetch_id": "bigint"}
@@ -152,7 +152,7 @@ def discovered_urls(fetches: DataFrame, site: Site) -> DataFrame:
 
 def frontier(fetches: DataFrame, letters: DataFrame, listings: DataFrame, results: DataFrame, site: Site) -> DataFrame:
     """The start page and every discovered URL, with its kind and whether it is done, failed or pending."""
-    seed = fetches.sparkSession.range(0, 1, 1, 1).select(F.lit(site.start_url).alias("url"))
+    seed = one_row(fetches.sparkSession, F.lit(site.start_url).alias("url"))
     known = _by_kind(start=seed, letter=letters, listing=listings, result=results).distinct()
     attempts = (
         fetches.select("url", "fetch_id", is_good().alias("is_good"))

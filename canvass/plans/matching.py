@@ -13,7 +13,7 @@ from canvass.functions.text import plain_words, typo_signatures
 from canvass.operators.joins import attach
 from canvass.operators.ordering import number_rows
 from canvass.operators.reshape import union_all
-from canvass.operators.similarity import contained_texts
+from canvass.operators.similarity import contained_texts, spread
 from canvass.plans.parties import party_records
 from canvass.profiles import Rulebook
 from canvass.session import run_together
@@ -115,7 +115,7 @@ def _wordings(spellings: DataFrame, headers: DataFrame) -> DataFrame:
 
 def _variants(wordings: DataFrame) -> DataFrame:
     """For each text, the weightiest other text that has a spelling at most one typo from one of its own."""
-    keyed = wordings.withColumn("key", spelling_key(F.col("spelling"))).filter(F.col("key") != "")
+    keyed = spread(wordings, "spelling").withColumn("key", spelling_key(F.col("spelling"))).filter("key <> ''")
     signed = keyed.withColumn("signature", F.explode(typo_signatures(F.col("key"), MIN_TYPO_LENGTH)))
     # Names that differ in a number are different names.
     signed = signed.withColumn("digits", F.regexp_replace("key", r"\P{Nd}+", ""))

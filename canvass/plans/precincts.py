@@ -64,22 +64,23 @@ def station_continuity(precincts: DataFrame) -> DataFrame:
     which beats one on the number alone. Predecessors are reduced to one per clue before the join, so
     many stations at one address never multiply rows.
     """
-    address = F.nullif(letters_and_digits(F.col("loc")), F.lit(""))
-    evidence = {"both": ["address", "loc_id"], "address": ["address"], "number": ["loc_id"]}
+    address, number, ignored = F.col("address"), F.col("loc_id"), F.lit("")
+    evidence = {"both": (address, number), "address": (address, ignored), "number": (ignored, number)}
     clues = [
-        F.when(F.concat(*parts).isNotNull(), F.struct(F.lit(rank).alias("rank"), F.array(*parts).alias("clue")))
-        for rank, parts in enumerate(evidence.values())
+        F.struct(F.lit(rank).alias("rank"), where.alias("address"), which.alias("number"))
+        for rank, (where, which) in enumerate(evidence.values())
     ]
     stations = (
         precincts.filter(~F.col("is_second_round"))
-        .withColumn("address", address)
-        .select("meta_id", "election_year", "is_individual", *PLACE, F.inline_outer(F.array_compact(F.array(*clues))))
+        .withColumn("address", F.nullif(letters_and_digits(F.col("loc")), F.lit("")))
+        .select("meta_id", "election_year", "is_individual", *PLACE, F.inline(F.array(*clues)))
     )
-    keys = ["election_year", "is_individual", *PLACE, "rank", "clue"]
+    keys = ["address", "number", "rank", "election_year", "is_individual", *PLACE]
     predecessors = (
-        stations.dropna(subset="rank")
+        stations.dropna(subset=["address", "number"])
         .withColumn("election_year", following_year(precincts))
-        .groupBy(*keys)
+        # Spark sorts to find the smallest text, and a leading hash spares it comparing all these keys.
+        .groupBy(F.xxhash64(*keys), *keys)
         .agg(F.min("meta_id").alias("previous_pid"))
     )
     match = F.when(F.col("previous_pid").isNotNull(), F.struct("rank", "previous_pid"))

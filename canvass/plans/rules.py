@@ -1,8 +1,11 @@
 """What the rewrite rules do to the data, for the people who maintain them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canvass.functions import sql
 from canvass.functions.names import canonical_org_name
 from canvass.functions.text import replace_ordered
 from canvass.operators.cells import flatten_blocks
@@ -10,8 +13,8 @@ from canvass.operators.joins import with_totals
 from canvass.operators.reshape import union_all
 from canvass.plans.cells import ORGANIZATION_LABELS, is_summary, raw_votes
 from canvass.profiles import Profile, Rule, Rulebook, Vocabulary
-from canvass.sources.inputs import SCHEMAS, ddl
-from canvass.sources.tables import materialize
+from canvass.sources.inputs import SCHEMAS
+from canvass.sources.tables import ddl, materialize, one_row
 
 
 def org_spellings(labelled: DataFrame, rulebook: Rulebook) -> DataFrame:
@@ -49,9 +52,9 @@ def header_catalogue(labelled: DataFrame, rulebook: Rulebook, vocabulary: Vocabu
     )
 
 
-def _as_array(rules: list[Rule] | tuple[Rule, ...]) -> Column:
-    rule_type = ddl(SCHEMAS["rewrite_rules"])
-    return F.array(*(F.struct(*map(F.lit, rule)) for rule in rules)).cast(f"array<struct<{rule_type}>>")
+def _as_array(rules: Sequence[Rule]) -> Column:
+    entries = ", ".join(f"struct({number}, {', '.join(map(sql.literal, texts))})" for number, *texts in rules)
+    return F.expr(f"CAST(array({entries}) AS array<struct<{ddl(SCHEMAS['rewrite_rules'])}>>)")
 
 
 def _firing_rules(text: Column, rules: list[Rule]) -> Column:
@@ -77,7 +80,7 @@ def rule_usage(labelled: DataFrame, rulebook: Rulebook) -> DataFrame:
         texts.select("count", F.inline(_firing_rules(text, rulebook.of(rule_set))))
         for rule_set, (texts, text) in inputs.items()
     ]
-    every_rule = labelled.sparkSession.range(0, 1, 1, 1).select(F.inline(_as_array(rulebook.rules)))
+    every_rule = one_row(labelled.sparkSession, F.inline(_as_array(rulebook.rules)))
     return (
         union_all([*firings, every_rule])
         .groupBy("rule_no", "rule_set")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canvass.functions import sql
 from canvass.functions.text import replace_ordered
-from canvass.operators.reshape import pivot, row_max
+from canvass.operators.reshape import pivot_mean, row_max
 from canvass.plans.cells import is_summary
 from canvass.profiles import Measures, Profile, Rulebook, Vocabulary
 from canvass.sources.tables import collect_bounded, materialize
@@ -14,10 +15,13 @@ MAX_WIDE_COLUMNS = 10_000
 
 def counted_cells(labelled: DataFrame, rulebook: Rulebook, profile: Profile) -> DataFrame:
     """``meta_id``, ``measure`` and ``amount`` of the readable summary cells about the whole ballot."""
-    in_scope = F.col("scope").isNull() | F.col("scope").isin(*profile.counted_scopes)
-    measure = replace_ordered(F.col("variable"), rulebook.header)
-    counted = labelled.filter(is_summary() & in_scope & F.col("amount").isNotNull())
-    return counted.select("meta_id", measure.alias("measure"), "amount")
+    in_scope = f"scope IS NULL OR {sql.is_in('scope', profile.counted_scopes)}"
+    return (
+        labelled.filter(is_summary())
+        .filter(f"amount IS NOT NULL AND ({in_scope})")
+        .withColumn("measure", replace_ordered(F.col("variable"), rulebook.header))
+        .select("meta_id", "measure", "amount")
+    )
 
 
 def measures(counted: DataFrame) -> DataFrame:
@@ -34,12 +38,12 @@ def page_summaries(counted: DataFrame, vocabulary: Vocabulary, profile: Profile)
     counts. On a tie, the smallest wording is named as ``electorate_measure``.
     """
     wordings = {f"electorate_{n}": term for n, term in enumerate(sorted(vocabulary.electorate))}
-    matching = [F.when(F.col(column) == F.col("eligible_voters"), term) for column, term in wordings.items()]
+    matching = [F.when(F.expr(f"{column} = eligible_voters"), term) for column, term in wordings.items()]
     return (
-        pivot(counted, ["meta_id"], "measure", "amount", profile.measures._asdict() | wordings)
+        pivot_mean(counted, ["meta_id"], "measure", "amount", profile.measures._asdict() | wordings)
         .withColumn("eligible_voters", row_max([F.col(column) for column in wordings]).cast("double"))
         .withColumn("electorate_measure", F.coalesce(*matching, F.lit(None).cast("string")))
-        .select("meta_id", "eligible_voters", "electorate_measure", *Measures._fields)
+        .selectExpr("meta_id", "eligible_voters", "electorate_measure", *Measures._fields)
     )
 
 
@@ -90,7 +94,7 @@ def split_by_turnout(page_measures: DataFrame, profile: Profile) -> dict[bool, D
     parts = {}
     for flag in sorted(kept, reverse=True):
         columns = _column_names(sorted(kept[flag]))
-        wide = pivot(flagged.filter(F.col("has_turnout") == flag), ["meta_id"], "measure", "amount", columns)
+        wide = pivot_mean(flagged.filter(f"has_turnout = {flag}"), ["meta_id"], "measure", "amount", columns)
         described = (F.col(name).alias(name, metadata={"measure": measure}) for name, measure in columns.items())
         parts[flag] = wide.select("meta_id", *described)
     return parts

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canvass.profiles import Rule, Rulebook, Vocabulary
 from canvass.sources import files
-from canvass.sources.tables import collect_bounded
+from canvass.sources.tables import collect_bounded, conform, ddl
 
 SCHEMAS = {
     "result_cells": {
@@ -44,6 +44,9 @@ SCHEMAS = {
     "vocabulary": {"term": "string", "term_set": "string"},
 }
 
+# Types that are accepted in place of a declared one, because every value converts without loss.
+NARROWER = {"bigint": "int", "timestamp_ntz": "date"}
+
 # Rules and terms are kept by hand and become part of every plan.
 MAX_HAND_KEPT_ROWS = 10_000
 
@@ -60,11 +63,6 @@ def input_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def ddl(columns: dict[str, str]) -> str:
-    """Column names and types as the text that Spark's readers accept."""
-    return ", ".join(f"{column} {kind}" for column, kind in columns.items())
-
-
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the declared columns of an input.
 
@@ -75,11 +73,11 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     faults = [
         f"{column} should be {kind} but is {found.get(column, 'missing')}"
         for column, kind in SCHEMAS[name].items()
-        if found.get(column) != kind
+        if found.get(column) not in (kind, NARROWER.get(kind, kind))
     ]
     if faults:
         raise SchemaError(f"{input_path(folder, name)}: {'; '.join(faults)}")
-    return table.select(*SCHEMAS[name])
+    return conform(table, SCHEMAS[name])
 
 
 def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

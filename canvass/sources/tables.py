@@ -4,13 +4,23 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from canvass.sources.files import scratch_folder
 
 
+def ddl(columns: Mapping[str, str]) -> str:
+    """Column names and types as the text that Spark's readers accept."""
+    return ", ".join(f"{column} {kind}" for column, kind in columns.items())
+
+
+def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Exactly the given columns, in their order and with their types."""
+    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in columns.items()))
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a table with its declared schema, which spares Spark a look at the files."""
     return spark.read.schema(schema).parquet(path)
@@ -55,10 +65,15 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
+def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    """Constants as a frame, made inside the JVM and in a single task."""
+    return spark.range(0, 1, numPartitions=1).select(*columns)
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``n_rows`` of each table, empty ones included."""
     spark = next(iter(tables.values())).sparkSession
-    zeros = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(tables))), F.lit(0))
+    zeros = one_row(spark, F.explode(F.lit(list(tables))), F.lit(0))
     ones = (rows.select(F.lit(name), F.lit(1)) for name, rows in tables.items())
     tally = reduce(DataFrame.union, ones, zeros.toDF("table_name", "n_rows"))
     return tally.groupBy("table_name").agg(F.sum("n_rows").alias("n_rows"))

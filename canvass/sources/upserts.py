@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.sources import files
-from canvass.sources.inputs import ddl
+from canvass.sources.tables import ddl
 
 COMMIT_NOTE = "_COMMITTED"
 
@@ -58,7 +58,7 @@ class UpsertTable:
     def newer(self, offers: DataFrame, batch_no: int) -> DataFrame:
         """The offers, given as one row per key, that are newer than what was stored before the batch."""
         version = F.struct(*self.version)
-        stored = self._claims(batch_no).select(*self.key, version.alias("_stored"))
+        stored = self._claims(batch_no, only=offers).select(*self.key, version.alias("_stored"))
         is_newer = F.col("_stored").isNull() | (version > F.col("_stored"))
         return offers.join(stored, list(self.key), "left").filter(is_newer).drop("_stored")
 
@@ -89,9 +89,7 @@ class UpsertTable:
             only: read just these keys. They are picked before the folders are merged.
         """
         snapshots, batches = self._parts(before)
-        base, changes = self._scan(snapshots), self._scan(batches)
-        if only is not None:
-            base, changes = (part.join(only, list(self.key), "left_semi") for part in (base, changes))
+        base, changes = self._scan(snapshots, only), self._scan(batches, only)
         owners = changes.filter("_claim").select(*self.key, "_batch")
         changed = changes.filter("_live")
         if len(batches) > 1:
@@ -134,15 +132,16 @@ class UpsertTable:
         batches = [number for number in self._committed("batch") if max(snapshots, default=0) <= number < end]
         return [self._path("snapshot", n) for n in snapshots], [self._path("batch", n) for n in batches]
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(ddl(self._stored_columns)).parquet(*paths)
-        return self._stamp(self.spark.range(0).limit(0), 0, claim=False, live=False)
+    def _scan(self, paths: list[str], only: DataFrame | None = None) -> DataFrame:
+        if not paths:
+            return self._stamp(self.spark.range(0).limit(0), 0, claim=False, live=False)
+        stored = self.spark.read.schema(ddl(self._stored_columns)).parquet(*paths)
+        return stored if only is None else stored.join(only.select(*self.key), list(self.key), "left_semi")
 
-    def _claims(self, before: int) -> DataFrame:
+    def _claims(self, before: int, only: DataFrame | None = None) -> DataFrame:
         """Each key that a batch has replaced, with its current version."""
         snapshots, batches = self._parts(before)
-        claims = self._scan(snapshots + batches).filter("_claim")
+        claims = self._scan(snapshots + batches, only).filter("_claim")
         last = F.max(F.struct("_batch", *self.version)).alias("last")
         return claims.groupBy(*self.key).agg(last).select(*self.key, "last.*")
 

@@ -122,6 +122,35 @@ def test_clusters_are_tight_and_distances_exact(sample, on_sample):
         assert (members.distance**2).sum() <= 0.5 * ((shares - shares.mean()) ** 2).sum().sum()
 
 
+def test_planted_precinct_types_are_found(spark, tmp_path):
+    ballots = {f"{kind}/{n}": [(f"List {kind}", str(90 + n)), ("All", "10")] for kind in range(5) for n in range(4)}
+    ballots |= {"0/negative": [("List 0", "9"), ("All", "1"), ("List 1", "-9")], "no votes": [("All", "0")]}
+    metadata = [*map(precinct, ballots), precinct("alone", "2007-06-03")]
+    cells = [cell for page, lines in ballots.items() for cell in table(page, 0, LIST, *lines)]
+    inputs = write_inputs(tmp_path, result_cells=cells + table("alone", 0, LIST, ("All", "5")), precinct_meta=metadata)
+
+    kinds = defaultdict(set)
+    for page, eid, cluster_no, distance in rows_of(results.precinct_clusters(spark, inputs)):
+        kinds[eid, cluster_no].add(page.split("/")[0])
+        assert distance < 0.01
+    assert sorted(map(sorted, kinds.values())) == [["0"], ["1"], ["2"], ["3"], ["4"], ["alone"]]
+
+
+def test_planted_transition_rates_are_recovered(spark, tmp_path):
+    # A fifth of the first list's voters move to the second. Two places lack votes in one of the years.
+    contests = {("emptied", 1999): {"A": 9}, ("emptied", 2007): {"C": 0}, ("founded", 2007): {"C": 9}}
+    for a in (100, 400, 900):
+        contests |= {(str(a), 1999): {"A": a, "B": 1000 - a}, (str(a), 2007): {"A": a * 4 // 5, "C": 1000 - a * 4 // 5}}
+    cells, metadata = [], []
+    for (place, year), votes in contests.items():
+        cells += table(f"{place}/{year}", 0, LIST, *((name, str(count)) for name, count in votes.items()))
+        metadata.append(precinct(f"{place}/{year}", f"{year}-06-01", main=place))
+
+    rows = rows_of(parties.voter_transitions(spark, write_inputs(tmp_path, result_cells=cells, precinct_meta=metadata)))
+    planted = {(2007, "A", "A"): 0.8, (2007, "A", "C"): 0.2, (2007, "B", "A"): 0, (2007, "B", "C"): 1}
+    assert {row[:3]: row[3] for row in rows} == pytest.approx(planted, abs=1e-3)
+
+
 def test_transition_rates_minimize_the_squared_error(sample, on_sample):
     shares = {}
     for year, votes in list_votes(sample).groupby("election_year"):

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from canvass.functions import keys, names, tallies, text, urls
+from canvass.functions import keys, names, sql, tallies, text, urls
 from canvass.profiles import DEFAULT
 from canvass.profiles.hungarian import HUNGARIAN
 
@@ -36,6 +36,11 @@ def test_replacements_are_literal_ordered_and_single_pass(check, idle_rules):
     check(lambda x: text.replace_ordered(x, rules), {"x   y": "x  y", "a.": "c1", "ax": "ax", "": "", None: None})
 
 
+def test_any_text_survives_as_a_sql_literal(spark):
+    texts = ["", "Jelölő szervezet(ek)", "it's", "back\\slash\n", "${spark.app.name}", "😀 -- /*"]
+    assert list(spark.range(1).selectExpr(*map(sql.literal, texts)).first()) == texts
+
+
 def test_split_tags(check):
     cases = {
         "KÜVI": ["küvi"],

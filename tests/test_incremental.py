@@ -25,6 +25,8 @@ STREAMS = {
     LiveTally: "live_tally",
 }
 
+ORDERS = ("oldest first", "shuffled")
+
 
 def deliveries(rows: list[tuple], order: str) -> list[list[tuple]]:
     """The rows in three parts, of which the last also repeats the first."""
@@ -43,29 +45,31 @@ def forget_last_batch(output: Path, last_table: str | None) -> None:
         max(output.glob(f"{last_table}/batch-*/{COMMIT_NOTE}")).unlink()
 
 
-@pytest.fixture(scope="module", params=["oldest first", "shuffled"])
-def streamed(request, spark, tmp_path_factory):
-    """For each job, its rows after one batch of everything and after three batches and a stop."""
+@pytest.fixture(scope="module")
+def streamed(spark, tmp_path_factory):
+    """For each job and order, its rows after three batches and a stop; without an order, after one batch."""
 
-    def run(job, folder):
-        whole = Scrape(spark, write_inputs(folder / "whole", **awkward.TABLES))
-        parts = Scrape(spark, write_inputs(folder / "parts", **{**awkward.TABLES, job.source: []}))
-        for number, delivery in enumerate(deliveries(awkward.TABLES[job.source], request.param)):
-            add_rows(parts.folder, job.source, delivery)
-            result = job(parts, str(folder / "output")).catch_up()
+    def run(job, order, folder):
+        scrape = Scrape(spark, write_inputs(folder / "input", **{**awkward.TABLES, job.source: []}))
+        rows = awkward.TABLES[job.source]
+        for number, delivery in enumerate(deliveries(rows, order) if order else [rows]):
+            add_rows(scrape.folder, job.source, delivery)
+            result = job(scrape, str(folder / "output")).catch_up()
             if number == 1:
                 forget_last_batch(folder / "output", STREAMS[job])
-        return rows_of(job(whole, str(folder / "at once")).catch_up()), rows_of(result)
+        return rows_of(result)
 
-    with ThreadPoolExecutor(len(STREAMS)) as pool:
-        return {job: pool.submit(run, job, tmp_path_factory.mktemp(job.__name__)) for job in STREAMS}
+    with ThreadPoolExecutor(12) as pool:
+        cases = [(job, order) for order in (*ORDERS, None) for job in STREAMS]
+        return {case: pool.submit(run, *case, tmp_path_factory.mktemp("stream")) for case in cases}
 
 
+@pytest.mark.parametrize("order", ORDERS)
 @pytest.mark.parametrize("job", list(STREAMS))
-def test_a_stopped_and_resumed_stream_equals_a_single_batch(streamed, job):
-    at_once, in_parts = streamed[job].result()
+def test_a_stopped_and_resumed_stream_equals_a_single_batch(streamed, job, order):
+    at_once = streamed[job, None].result()
     assert at_once
-    assert_same_rows(in_parts, at_once)
+    assert_same_rows(streamed[job, order].result(), at_once)
 
 
 def test_streamed_pages_leave_only_their_current_rejects(spark, tmp_path):

@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from canvass.jobs.append import append_batch, split_off_last_day
-from canvass.jobs.export import export_results, read_export
-from canvass.jobs.load import COMPLETION_NOTE, Load
+from canvass.jobs.export import EXPORT, export_results, read_export
+from canvass.jobs.load import COMPLETION_NOTE, Load, read_model, with_loaded_votes
+from canvass.plans import results
+from canvass.plans.candidates import careers
 from canvass.plans.model import ENTITIES
 from canvass.plans.scrape import Scrape
 from canvass.profiles.hungarian import ELECTORATE_MEASURES, HUNGARIAN
@@ -141,6 +143,17 @@ def test_resuming_redoes_only_what_is_broken_or_outdated(spark, inputs, output):
 
     add_rows(inputs, "result_cells", table("late", 0, LIST, ("Blue", "1")))
     assert Load(Scrape(spark, inputs), str(output)).run(resume=True, stop_after=1) == everything[:1]
+    with pytest.raises(ValueError, match="no complete model"):
+        read_model(spark, str(output))
+
+
+def test_reports_from_a_loaded_model_need_no_cells(spark, inputs, output):
+    Load(Scrape(spark, inputs), str(output)).run()
+    loaded = with_loaded_votes(Scrape(spark, inputs), str(output))
+    assert_same_rows(results.rollup(loaded.org_votes), defined_rows(inputs, "results_rollup"))
+    assert_same_rows(careers(loaded.candidate_votes), defined_rows(inputs, "candidate_careers"))
+    tables_read = {Path(path).parent.name for path in loaded.org_votes.inputFiles()}
+    assert tables_read == {"vote_record", "precinct_meta.parquet"}
 
 
 def test_faulty_input_leaves_the_previous_release_untouched(spark, inputs, output):
@@ -193,7 +206,7 @@ def test_appending_needs_a_complete_model(spark, inputs, output):
 
 def test_exporting_one_election_replaces_only_its_folder(spark, inputs, output):
     export_results(Scrape(spark, inputs), str(output))
-    others = data_files(output) - data_files(output / "eid=hun-1999-party-1")
+    others = data_files(output) - data_files(output / EXPORT / "eid=hun-1999-party-1")
 
     add_rows(inputs, "result_cells", table("l1", 9, LIST, ("Late list", "1")))
     export_results(Scrape(spark, inputs), str(output), ["hun-1999-party-1"])

@@ -195,7 +195,7 @@ def test_contained_texts(spark):
 
 def test_pivot_and_unpivot_undo_each_other(spark):
     long = spark.createDataFrame([(1, "a.b", 1), (1, "a.b", 2), (1, "x", 9), (2, "c", 5)], "k int, name string, n int")
-    wide = reshape.pivot(long, ["k"], "name", "n", {"a.b": "a.b", "`c`": "c", "absent": "absent"})
+    wide = reshape.pivot_mean(long, ["k"], "name", "n", {"a.b": "a.b", "`c`": "c", "absent": "absent"})
     assert_same_rows(wide, [(1, 1.5, None, None), (2, None, 5.0, None)])
     assert_same_rows(reshape.unpivot_present(wide, ["k"], "name", "n"), [(1, "a.b", 1.5), (2, "`c`", 5.0)])
 

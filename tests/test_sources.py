@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from canvass.sources import files
-from canvass.sources.inputs import SchemaError, read_input
+from canvass.sources.inputs import SCHEMAS, SchemaError, read_input
 from canvass.sources.tables import collect_bounded, materialize, replace_in_batches
 from canvass.sources.upserts import COMMIT_NOTE, UpsertTable
 from tests.support.tables import assert_same_rows
@@ -19,6 +19,12 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         read_input(spark, str(tmp_path), "vocabulary")
 
 
+def test_narrower_numbers_are_widened_and_extra_columns_dropped(spark, tmp_path):
+    texts = dict.fromkeys(("new_text", "old_text", "rule_set", "comment"), ["x"])
+    pq.write_table(pa.table({**texts, "rule_no": pa.array([1], pa.int32())}), tmp_path / "rewrite_rules.parquet")
+    assert read_input(spark, str(tmp_path), "rewrite_rules").dtypes == list(SCHEMAS["rewrite_rules"].items())
+
+
 def test_a_bounded_collect_fails_instead_of_truncating(spark):
     assert len(collect_bounded(spark.range(3), 3, "numbers")) == 3
     with pytest.raises(ValueError, match="at most 3 numbers"):
