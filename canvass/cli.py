@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -12,7 +13,7 @@ from canvass.jobs import revise
 from canvass.jobs.append import append_batch
 from canvass.jobs.export import export_results
 from canvass.jobs.harvest import Harvest
-from canvass.jobs.load import Load, read_model, with_loaded_votes
+from canvass.jobs.load import IncompleteModelError, Load, read_model, with_loaded_votes
 from canvass.operators.constraints import check_constraints
 from canvass.plans.model import ENTITIES
 from canvass.plans.scrape import Scrape
@@ -20,6 +21,7 @@ from canvass.profiles import DEFAULT
 from canvass.profiles.hungarian import HUNGARIAN
 from canvass.queries import catalogue
 from canvass.session import build_session
+from canvass.sources.inputs import SchemaError
 from canvass.sources.tables import materialize, row_counts
 from canvass.streaming.fetches import CrawlProgress, FetchHealth, LinkDiscovery, PageArchive, PageVotes
 from canvass.streaming.revisions import LeadChanges, LiveTally
@@ -183,4 +185,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit status."""
     options = _parser().parse_args(arguments)
-    return options.run(options) or 0
+    try:
+        return options.run(options) or 0
+    except (SchemaError, IncompleteModelError) as error:
+        print(f"canvass: {error}", file=sys.stderr)
+        return 2

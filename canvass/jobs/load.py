@@ -50,6 +50,10 @@ _BUILDERS: dict[str, Callable[[Scrape], DataFrame]] = {
 }
 
 
+class IncompleteModelError(ValueError):
+    """A folder lacks some of the model's tables, or has them from different loads."""
+
+
 def build_table(scrape: Scrape, name: str) -> DataFrame:
     """The rows of one output table. A model table gets exactly its declared columns and types."""
     rows = _BUILDERS[name](scrape)
@@ -67,11 +71,16 @@ def completion_note(spark: SparkSession, folder: str, name: str) -> dict:
     return note if note and files.count(spark, f"{folder}/{name}/part-*") >= note["n_files"] else {}
 
 
-def read_model(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The ten tables of a loaded model. It refuses the mix of releases that a stopped load leaves behind."""
+def require_complete_model(spark: SparkSession, folder: str) -> None:
+    """Refuse the gaps, or the mix of two releases, that a stopped load leaves behind."""
     sources = {completion_note(spark, folder, name).get("inputs") for name in _BUILDERS}
     if None in sources or len(sources) > 1:
-        raise ValueError(f"{folder} holds no complete model; run or resume the load first")
+        raise IncompleteModelError(f"{folder} holds no complete model; run or resume the load first")
+
+
+def read_model(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The ten tables of a completely loaded model."""
+    require_complete_model(spark, folder)
     return {name: read_table(spark, f"{folder}/{name}", ddl(entity.columns)) for name, entity in ENTITIES.items()}
 
 

@@ -31,6 +31,7 @@ def test_a_crawl_converts_loads_and_checks(run, crawled, tmp_path):
     assert run("convert", "--input", crawled, "--output", crawled, "--date", 41, "2019-06-02") == 0
     assert run("load", "--input", crawled, "--output", model, "--strict") == 1
     assert not model.exists()
+    assert run("check", "--input", model) == 2
 
     assert run("load", "--input", crawled, "--output", model) == 0
     votes = [(votes, org) for _, votes, org, _ in stored_rows(model / "vote_record")]

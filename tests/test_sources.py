@@ -1,4 +1,4 @@
-"""Declared inputs, the shared folder and the upsert table."""
+"""The session, declared inputs, the shared folder and the upsert table."""
 
 from types import SimpleNamespace
 
@@ -13,6 +13,11 @@ from canvass.sources.upserts import COMMIT_NOTE, UpsertTable
 from tests.support.tables import assert_same_rows
 
 
+def test_session_defaults_apply_only_where_nothing_was_chosen(spark):
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+
+
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     pq.write_table(pa.table({"term": [1], "extra": ["x"]}), tmp_path / "vocabulary.parquet")
     with pytest.raises(SchemaError, match="term should be string but is bigint; term_set .* is missing"):
