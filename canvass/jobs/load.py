@@ -1,7 +1,8 @@
 """Loading a scrape into the relational model.
 
 The output folder gets one folder per table, plus ``rejected_cells`` and ``constraint_report``. A table
-is complete once it holds a completion note, which also says which inputs it was built from.
+is complete once it holds a completion note. The note names the *release* that the table belongs to: one
+load of one set of inputs, however many runs it takes.
 """
 
 import hashlib
@@ -71,16 +72,22 @@ def completion_note(spark: SparkSession, folder: str, name: str) -> dict:
     return note if note and files.count(spark, f"{folder}/{name}/part-*") >= note["n_files"] else {}
 
 
-def require_complete_model(spark: SparkSession, folder: str) -> None:
-    """Refuse the gaps, or the mix of two releases, that a stopped load leaves behind."""
-    sources = {completion_note(spark, folder, name).get("inputs") for name in _BUILDERS}
-    if None in sources or len(sources) > 1:
+def current_release(spark: SparkSession, folder: str) -> str:
+    """The id of the loaded release. It refuses the gaps, or the mix, that a stopped load leaves behind."""
+    releases = {completion_note(spark, folder, name).get("release") for name in _BUILDERS}
+    if None in releases or len(releases) > 1:
         raise IncompleteModelError(f"{folder} holds no complete model; run or resume the load first")
+    return releases.pop()
+
+
+def appends_folder(folder: str, release: str) -> str:
+    """Where additions to a release are staged. What was staged for one release never reaches another."""
+    return f"{folder}/_appends/{release}"
 
 
 def read_model(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The ten tables of a completely loaded model."""
-    require_complete_model(spark, folder)
+    current_release(spark, folder)
     return {name: read_table(spark, f"{folder}/{name}", ddl(entity.columns)) for name, entity in ENTITIES.items()}
 
 
@@ -113,18 +120,11 @@ class Load:
         Neither rejected cells nor broken constraints stop the load; both are stored with the model.
 
         Args:
-            resume: keep the tables that are complete for the same inputs, rules and settings.
+            resume: finish the latest release, if its inputs, rules and settings are still the same.
             stop_after: write at most this many tables, to be resumed later.
         """
-        notes = {name: completion_note(self.spark, self.output, name) for name in (*_BUILDERS, CONSTRAINT_REPORT)}
-        stamp = {
-            "inputs": self._fingerprint(),
-            "run_no": 1 + max(note.get("run_no", 0) for note in notes.values()),
-            "run_id": uuid.uuid4().hex,
-        }
-        due = [name for name, note in notes.items() if not resume or note.get("inputs") != stamp["inputs"]]
+        due, stamp = self._plan(resume)
         due = due[:stop_after]
-
         writes = (partial(self._write, name, self._build(name), stamp) for name in due if name in _BUILDERS)
         run_together(self.spark, writes)
         if CONSTRAINT_REPORT in due:
@@ -140,6 +140,20 @@ class Load:
             self.run(resume)
         return report
 
+    def _plan(self, resume: bool) -> tuple[list[str], dict]:
+        """The tables that are due, and what their completion notes will say."""
+        notes = {name: completion_note(self.spark, self.output, name) for name in (*_BUILDERS, CONSTRAINT_REPORT)}
+        latest = max(notes.values(), key=lambda note: note.get("run_no", 0))
+        stamp = {"inputs": self._fingerprint(), "run_no": latest.get("run_no", 0) + 1}
+        if resume and latest.get("inputs") == stamp["inputs"]:
+            release = latest["release"]
+            due = [name for name, note in notes.items() if note.get("release") != release]
+            # A table rebuilt from the inputs alone would lack the rows that were appended to the others.
+            was_appended_to = files.count(self.spark, appends_folder(self.output, release)) > 0
+            if not was_appended_to or _BUILDERS.keys().isdisjoint(due):
+                return due, {**stamp, "release": release}
+        return list(notes), {**stamp, "release": uuid.uuid4().hex}
+
     @cached_property
     def _staged(self) -> Scrape:
         labelled = cells.label(self.scrape.repaired, self.scrape.profile, by_value=self.compat)

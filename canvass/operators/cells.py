@@ -22,6 +22,7 @@ CELL = (*POSITION, "value")
 BLOCK_ROWS = 128
 _BLOCK_NO = f"row_no DIV {BLOCK_ROWS} AS block_no"
 
+# A block's cells under their promoted headers, without the header cells and their repeats.
 _PROMOTED_CELLS = """
     IF(size(placeholders) = 0, cells, array_compact(zip_with(
         cells,
@@ -34,6 +35,13 @@ _PROMOTED_CELLS = """
     )))
 """
 
+# The cells under one header, the greatest first. Most blocks have none and skip the slow, interpreted filter.
+_CELLS_UNDER = """
+    CASE WHEN array_contains(cells.variable, {header})
+        THEN sort_array(filter(cells, cell -> cell.variable = {header}), false)
+    END
+"""
+
 
 def _once(expression: str) -> str:
     """The value as the output of a generator, which Spark cannot copy into later filters to compute again."""
@@ -109,11 +117,8 @@ def lift_labels(blocks: DataFrame, labels: Mapping[str, str], by_value: bool = F
             with the label's text. A count equal to its line's serial number is then lost, so this
             serves only to reproduce tables that were built that way.
     """
-    # At first, each label column holds all of the block's cells under its header, the greatest first.
-    in_block = (
-        f"sort_array(filter(cells, cell -> cell.variable = {sql.literal(header)}), false) AS {column}"
-        for column, header in labels.items()
-    )
+    # At first, each label column holds all of the block's cells under its header.
+    in_block = (f"{_CELLS_UNDER.format(header=sql.literal(header))} AS {column}" for column, header in labels.items())
     cells = (
         blocks.selectExpr("*", *in_block)
         .selectExpr(*TABLE, *labels, "inline(cells)")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A key that is not among this many heaviest ones holds less than 0.01% of the rows.
 MAX_SALTED_KEYS = 10_000
+# More parts than a stage has tasks would only mean more copies of the other side.
+MAX_SALTS = 100_000
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,7 +38,7 @@ def salted_join(
     in which a modest number of rows under one key is already too much work for one task. Rows go to
     their part by a hash of ``spread_by``, so a retried task makes the same choice.
     """
-    salts = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    salts = rows.groupBy(key).agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
     hot = F.broadcast(salts.filter("_salts > 1").orderBy(F.desc("_salts"), key).limit(MAX_SALTED_KEYS))
     n_salts = F.coalesce("_salts", F.lit(1))
     split = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts))

@@ -23,10 +23,8 @@ GROWTH_AND_SHIFT = ((0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
 
 
 def spread(texts: DataFrame, column: str) -> DataFrame:
-    """Give every task a share of rows that are about to multiply. By their size, Spark would use too few."""
-    spark = texts.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return texts.repartition(tasks, column)
+    """Give every core a share of rows that are about to multiply. By their size, Spark would use too few."""
+    return texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, column)
 
 
 def _at_least(count: Column, share: Fraction) -> Column:
@@ -34,13 +32,12 @@ def _at_least(count: Column, share: Fraction) -> Column:
     return F.ceil(count.cast("bigint") * share.numerator / share.denominator).cast("int")
 
 
-def _ranked_tokens(texts: DataFrame, tokenize: Callable[[Column], Column]) -> DataFrame:
+def _ranked_tokens(tokenized: DataFrame) -> DataFrame:
     """Each text's ``tokens`` from the rarest on, their number as ``size``, and ``bits`` with one set for each."""
-    tokenized = materialize(spread(texts, "text").withColumn("tokens", tokenize(F.col("text"))))
-    occurrences = tokenized.select("text", F.explode("tokens").alias("token"))
+    occurrences = tokenized.select("id", F.explode("tokens").alias("token"))
     return (
         with_totals(occurrences, ["token"], frequency=F.count("*"))
-        .groupBy("text")
+        .groupBy("id")
         .agg(
             F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"].alias("tokens"),
             F.count("*").cast("int").alias("size"),
@@ -60,7 +57,23 @@ def _token_signatures(ranked: DataFrame, overlap: Column, widths: Column) -> Dat
         choices = F.sequence(F.col(f"pick_{n - 1}") + 1, skippable + n - 1)
         chosen = chosen.withColumn(f"pick_{n}", F.explode_outer(F.when(F.col("width") >= n, choices)))
     signature = F.xxhash64(*(F.get("tokens", F.col(f"pick_{n}")) for n in (1, 2, 3)))
-    return chosen.select(signature.alias("signature"), "text", "size", "bits")
+    return chosen.select(signature.alias("signature"), "id", "size", "bits")
+
+
+def _verified(candidates: DataFrame, tokenized: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of ids whose whole token sets reach the threshold, as texts with their similarity."""
+    shared = F.size(F.array_intersect("tokens", "other_tokens"))
+    in_either = F.size(F.array_union("tokens", "other_tokens"))
+    return (
+        candidates.join(tokenized, "id")
+        .join(tokenized.toDF(*(f"other_{column}" for column in tokenized.columns)), "other_id")
+        .filter(shared >= _at_least(in_either, threshold))
+        .select(
+            F.least("text", "other_text").alias("text_a"),
+            F.greatest("text", "other_text").alias("text_b"),
+            (shared / in_either).alias("similarity"),
+        )
+    )
 
 
 def jaccard_pairs(
@@ -84,32 +97,27 @@ def jaccard_pairs(
         affordable = F.when(smaller_size <= 32, 3).when(smaller_size <= 128, 2).otherwise(1)
         return F.least(affordable, _at_least(smaller_size, shared_by_smaller))
 
-    ranked = spread(materialize(_ranked_tokens(texts.toDF("text"), tokenize)), "text")
+    # Ids stand in for the texts, which may be long. They are written down, so every later step agrees on them.
+    described = {"id": F.monotonically_increasing_id(), "tokens": tokenize(F.col("text"))}
+    tokenized = materialize(spread(texts.toDF("text"), "text").withColumns(described))
+    ranked = spread(materialize(_ranked_tokens(tokenized)), "id")
+
     size = F.col("size")
     partner_widths = F.array_distinct(F.transform(F.sequence(_at_least(size, threshold), size), width))
     as_smaller = _token_signatures(ranked, _at_least(size, shared_by_smaller), F.array(width(size)))
     as_larger = _token_signatures(ranked, _at_least(size, threshold), partner_widths)
-    as_larger = as_larger.toDF("signature", "other", "other_size", "other_bits")
+    as_larger = as_larger.toDF("signature", "other_id", "other_size", "other_bits")
     # Each differing bit stands for at least one token that only one of the two texts has.
     most_shared = (size + F.col("other_size") - F.expr("bit_count(bits ^ other_bits)")) / 2
     candidates = (
-        salted_join(as_smaller, as_larger, "signature", "text", texts_per_task)
+        salted_join(as_smaller, as_larger, "signature", "id", texts_per_task)
         .filter(size.between(_at_least(F.col("other_size"), threshold), F.col("other_size")))
         .filter(most_shared >= _at_least(size + F.col("other_size"), shared_by_smaller / 2))
-        .filter((size < F.col("other_size")) | (F.col("text") < F.col("other")))
-        .select(F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b"))
+        .filter("size < other_size OR id < other_id")
+        .select("id", "other_id")
         .distinct()
     )
-
-    # Tokenizing inside a generator keeps the final filter above the de-duplication of the candidates.
-    both = F.struct(tokenize(F.col("text_a")).alias("tokens_a"), tokenize(F.col("text_b")).alias("tokens_b"))
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    in_either = F.size(F.array_union("tokens_a", "tokens_b"))
-    return (
-        candidates.select("*", F.inline(F.array(both)))
-        .filter(shared >= _at_least(in_either, threshold))
-        .select("text_a", "text_b", (shared / in_either).alias("similarity"))
-    )
+    return _verified(candidates, tokenized, threshold)
 
 
 def _between(start: Column, end: Column) -> Column:

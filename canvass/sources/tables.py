@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from canvass.sources.files import scratch_folder
+from canvass.sources.files import scratch_folder, temporary_folder
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -49,12 +49,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for a few actions. It suits micro-batches, which must leave nothing behind."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize a frame for one ``with`` block. It suits micro-batches, which must leave nothing behind."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield replace_table(rows, folder)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -12,7 +12,7 @@ from canvass.plans import cells, crawl
 from canvass.plans.crawl import FETCH_ORDER
 from canvass.plans.scrape import Scrape
 from canvass.session import run_together
-from canvass.sources.tables import cached, read_table
+from canvass.sources.tables import read_table, temporary
 from canvass.streaming.job import StreamJob, UpsertJob
 
 
@@ -68,10 +68,11 @@ class FetchHealth(UpsertJob):
 
     def apply_batch(self, hours: DataFrame, batch_no: int) -> None:
         """Store the new figures of the hours that changed."""
-        with cached(hours):
-            # Spark commits its state only when the batch is computed, so even a repeat has to do that.
-            hours.count()
+        if batch_no >= self.health.next_batch_no():
             self.health.upsert(batch_no, hours)
+        else:
+            # Spark commits its own state only when the batch is computed, so even a repeat has to do that.
+            hours.write.format("noop").mode("append").save()
 
 
 class PageArchive(UpsertJob):
@@ -111,9 +112,9 @@ class PageVotes(UpsertJob):
         """Read only the pages that are newer than the counted copy, and replace all their rows."""
         pages = crawl.latest_pages(fetches, "result", self.profile.site).withColumn("precinct_pid", F.col("url"))
         with (
-            cached(self.votes.newer(pages, batch_no)) as accepted,
-            cached(crawl.page_cells(accepted)) as page_cells,
-            cached(cells.label(cells.repair_headers(page_cells, self.profile), self.profile)) as labelled,
+            temporary(self.votes.newer(pages, batch_no)) as accepted,
+            temporary(crawl.page_cells(accepted)) as page_cells,
+            temporary(cells.label(cells.repair_headers(page_cells, self.profile), self.profile)) as labelled,
         ):
             sums = cells.precinct_sums(cells.votes(labelled, self.scrape.rulebook), "org_nid")
             sources = accepted.select("precinct_pid", "fetch_id")

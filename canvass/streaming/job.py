@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from canvass.plans.scrape import Scrape
+from canvass.sources import files
 from canvass.sources.inputs import stream_input
 from canvass.sources.upserts import UpsertTable
 
@@ -26,6 +27,7 @@ class StreamJob(ABC):
         self.scrape = scrape
         self.profile = scrape.profile
         self.output = output
+        self.checkpoint = f"{output}/_checkpoints/{type(self).__name__}"
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -35,7 +37,7 @@ class StreamJob(ABC):
         """Look for new files at an interval such as ``"1 minute"``, or else stop after the present ones."""
         writer = self._writer(stream_input(self.spark, self.scrape.folder, self.source, files_per_batch))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.output}/_checkpoints/{type(self).__name__}").start()
+        return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
         """Process all that has arrived since the last run, and return the result."""
@@ -60,4 +62,8 @@ class UpsertJob(StreamJob):
     def _table(
         self, name: str, columns: dict[str, str], key: Sequence[str], version: dict[str, str] | None = None
     ) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.output}/{name}", columns, key, version or {})
+        table = UpsertTable(self.spark, f"{self.output}/{name}", columns, key, version or {})
+        # A new checkpoint numbers its batches from 0 again, and they would all pass for repeats.
+        if table.next_batch_no() and not files.is_file(self.spark, f"{self.checkpoint}/metadata"):
+            raise ValueError(f"{table.folder} has lost its checkpoint; start again with a new output folder")
+        return table

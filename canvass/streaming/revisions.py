@@ -9,7 +9,7 @@ from canvass.plans import cells, revisions
 from canvass.plans.precincts import locate
 from canvass.plans.revisions import REVISION_ORDER
 from canvass.plans.scrape import Scrape
-from canvass.sources.tables import cached
+from canvass.sources.tables import temporary
 from canvass.streaming.job import UpsertJob
 
 TALLY_KEY = ["eid", "org_nid"]
@@ -42,7 +42,7 @@ class LiveTally(UpsertJob):
 
     def apply_batch(self, arrived: DataFrame, batch_no: int) -> None:
         """Book the revisions that are newer than the counted version of their page."""
-        with cached(self.contributions.newer(revisions.newest(arrived), batch_no)) as accepted:
+        with temporary(self.contributions.newer(revisions.newest(arrived), batch_no)) as accepted:
             votes = revisions.revised_votes(accepted, self.scrape.rulebook, self.profile)
             self.contributions.upsert(batch_no, self._contributions_of(votes), replaced=accepted)
 
@@ -89,7 +89,7 @@ class LeadChanges(UpsertJob):
 
     def apply_batch(self, arrived: DataFrame, batch_no: int) -> None:
         """Add, update or clear the entry of each page that has a newer revision."""
-        with cached(self.changes.newer(revisions.newest(arrived), batch_no)) as accepted:
+        with temporary(self.changes.newer(revisions.newest(arrived), batch_no)) as accepted:
             votes = revisions.revised_votes(accepted, self.scrape.rulebook, self.profile)
             entries = (
                 cells.precinct_leaders(votes)

@@ -72,6 +72,13 @@ def test_a_stopped_and_resumed_stream_equals_a_single_batch(streamed, job, order
     assert_same_rows(streamed[job, order].result(), at_once)
 
 
+def test_a_stream_refuses_tables_without_their_checkpoint(spark, tmp_path):
+    scrape = Scrape(spark, write_inputs(tmp_path / "input", fetched_pages=awkward.FETCHED_PAGES))
+    PageArchive(scrape, str(tmp_path / "output")).apply_batch(scrape.fetches, 0)
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        PageArchive(scrape, str(tmp_path / "output"))
+
+
 def test_streamed_pages_leave_only_their_current_rejects(spark, tmp_path):
     job = PageVotes(Scrape(spark, write_inputs(tmp_path / "input")), str(tmp_path / "output"))
     with_bad_count, emptied = (fetch for fetch in awkward.FETCHED_PAGES if fetch[0] in (17, 18))

@@ -9,7 +9,7 @@ import pytest
 
 from canvass.jobs.append import append_batch, split_off_last_day
 from canvass.jobs.export import EXPORT, export_results, read_export
-from canvass.jobs.load import COMPLETION_NOTE, Load, read_model, with_loaded_votes
+from canvass.jobs.load import COMPLETION_NOTE, Load, appends_folder, completion_note, read_model, with_loaded_votes
 from canvass.plans import results
 from canvass.plans.candidates import careers
 from canvass.plans.model import ENTITIES
@@ -199,6 +199,20 @@ def test_an_interrupted_and_repeated_append_ends_like_a_full_load(spark, inputs,
     )
 
 
+def test_a_damaged_model_with_appended_rows_is_rebuilt_as_a_whole(spark, inputs, output):
+    load = Load(Scrape(spark, inputs), str(output))
+    first, _ = load.run(stop_after=2)
+    Path(appends_folder(str(output), completion_note(spark, str(output), first)["release"])).mkdir(parents=True)
+    assert load.run(resume=True, stop_after=1) == [first]
+
+
+def test_a_resumed_reload_keeps_no_table_of_the_release_before(spark, inputs, output):
+    load = Load(Scrape(spark, inputs), str(output))
+    first, second, third = load.run(stop_after=3)
+    assert load.run(stop_after=1) == [first]
+    assert load.run(resume=True, stop_after=2) == [second, third]
+
+
 def test_appending_needs_a_complete_model(spark, inputs, output):
     with pytest.raises(ValueError, match="no complete model"):
         append_batch(Scrape(spark, inputs), str(output))

@@ -8,7 +8,7 @@ import pytest
 
 from canvass.sources import files
 from canvass.sources.inputs import SCHEMAS, SchemaError, read_input
-from canvass.sources.tables import collect_bounded, materialize, replace_in_batches
+from canvass.sources.tables import collect_bounded, materialize, replace_in_batches, temporary
 from canvass.sources.upserts import COMMIT_NOTE, UpsertTable
 from tests.support.tables import assert_same_rows
 
@@ -48,6 +48,13 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert paths and all(shared in path for path in paths)
 
 
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with temporary(spark.range(3)) as numbers:
+        path = numbers.inputFiles()[0]
+        assert numbers.count() == 3 and files.is_file(spark, path)
+    assert not files.is_file(spark, path)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
