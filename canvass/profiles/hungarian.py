@@ -12,7 +12,7 @@ LABELS = Labels(
     list_name="Lista neve",
 )
 
-# Headers of the turnout and ballot counts.
+# Headers of the turnout and ballot counts. The last three are unconfirmed; ``header_catalogue`` shows those in use.
 MEASURES = Measures(
     appeared="Szavazóként megjelentek száma összesen",
     in_box="Urnában lévő szavazólapok száma",
@@ -93,6 +93,7 @@ ORGANIZATION_RULES = (
 )
 
 # The site's pages. Their common address is left to the user, who knows which copy of the site was crawled.
+# The listing script is inferred from the letter page's ``URL`` parameter.
 SITE = Site(
     start_page="tmd1.jsp?TIP=2",
     letter_page="telkiv.jsp?EA={day}&TIP=0&URLTIP=1&URL=szavkorval&URLPAR=URL%3D2%26URLPAR%3D2&CH={letter}",

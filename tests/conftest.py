@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", settings)
+    # All cores, and two attempts per task.
+    session = build_session("local[*,2]", settings)
     yield session
     session.stop()
 

@@ -3,9 +3,10 @@
 import pytest
 
 from canvass import cli
+from canvass.jobs.revise import cell_table, vote_table
 from canvass.queries import catalogue
 from tests.support import awkward
-from tests.support.tables import add_rows, assert_same_rows, stored_rows
+from tests.support.tables import add_rows, assert_same_rows, defined_rows, stored_rows, write_inputs
 
 
 @pytest.fixture
@@ -54,6 +55,13 @@ def test_a_repeated_harvest_leaves_the_same_work_list_and_rejects(run, crawled,
     assert {row[3] for row in rejected} == {"no_table", "cell_count", "no_link", "no_station_in_link", "no_day_in_url"}
 
 
+def test_merge_and_refresh_keep_their_tables_in_one_folder(spark, run, tmp_path):
+    inputs, store = write_inputs(tmp_path / "input", **awkward.TABLES), str(tmp_path / "store")
+    assert [run(command, "--input", inputs, "--output", store) for command in ("merge", "refresh")] == [0, 0]
+    assert cell_table(spark, store).read().count() == len(defined_rows(inputs, "merge_page_revisions"))
+    assert vote_table(spark, store).read().count() == len(defined_rows(inputs, "revised_votes"))
+
+
 def test_a_query_is_written_in_the_chosen_format(run, crawled, tmp_path):
     options = ("--input", crawled, "--output", tmp_path / "urls", "--format", "csv", "--base-url", "https://a.example/")
     assert run("query", "letter_index_urls", *options) == 0

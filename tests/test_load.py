@@ -6,20 +6,40 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from canvass.jobs.append import append_batch, split_off_last_day
 from canvass.jobs.export import EXPORT, export_results, read_export
-from canvass.jobs.load import COMPLETION_NOTE, Load, appends_folder, completion_note, read_model, with_loaded_votes
+from canvass.jobs.load import (
+    COMPLETION_NOTE,
+    Load,
+    appends_folder,
+    build_table,
+    completion_note,
+    read_model,
+    with_loaded_votes,
+)
 from canvass.plans import results
 from canvass.plans.candidates import careers
 from canvass.plans.model import ENTITIES
 from canvass.plans.scrape import Scrape
+from canvass.profiles import Profile
 from canvass.profiles.hungarian import ELECTORATE_MEASURES, HUNGARIAN
+from canvass.queries.quality import place_namesakes
 from canvass.sources import files
 from canvass.sources.inputs import SchemaError
 from tests.support import awkward
 from tests.support.awkward import LIST, NBSP
-from tests.support.tables import add_rows, assert_same_rows, defined_rows, precinct, stored_rows, table, write_inputs
+from tests.support.tables import (
+    add_rows,
+    as_on_a_cluster,
+    assert_same_rows,
+    defined_rows,
+    precinct,
+    stored_rows,
+    table,
+    write_inputs,
+)
 
 
 def hungarian_inputs(folder: Path) -> str:
@@ -156,6 +176,21 @@ def test_reports_from_a_loaded_model_need_no_cells(spark, inputs, output):
     assert tables_read == {"vote_record", "precinct_meta.parquet"}
 
 
+def test_vote_ids_are_the_same_when_tasks_fail_midway_and_are_retried(spark, inputs):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("failure made up for the test")
+
+    def unreliable(rows):
+        return rows.mapInArrow(lose_first_attempt, rows.schema)
+
+    scrape = Scrape(spark, inputs)
+    with as_on_a_cluster(spark):
+        records = unreliable(build_table(scrape.using(votes=unreliable(scrape.votes)), "vote_record"))
+        assert_same_rows(records, defined_rows(inputs, "vote_record"))
+
+
 def test_faulty_input_leaves_the_previous_release_untouched(spark, inputs, output):
     Load(Scrape(spark, inputs), str(output)).run(stop_after=2)
     release = data_files(output)
@@ -213,6 +248,14 @@ def test_a_resumed_reload_keeps_no_table_of_the_release_before(spark, inputs, ou
     assert load.run(resume=True, stop_after=2) == [second, third]
 
 
+def test_colliding_place_keys_keep_their_rows_and_are_reported(spark, tmp_path):
+    # With one hash digit, twenty names must share some of the sixteen keys.
+    inputs = write_inputs(tmp_path, precinct_meta=[precinct(str(n), main=f"TOWN {n}") for n in range(20)])
+    short_keys = Profile(hash_digits=1)
+    assert build_table(Scrape(spark, inputs, short_keys), "district_hierarchy").count() == 20
+    assert {row.cause for row in place_namesakes(spark, inputs, short_keys).collect()} == {"hash_collision"}
+
+
 def test_appending_needs_a_complete_model(spark, inputs, output):
     with pytest.raises(ValueError, match="no complete model"):
         append_batch(Scrape(spark, inputs), str(output))
