@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.keys import or_unknown
-from canvass.operators.joins import salted_join
+from canvass.operators.joins import ROWS_PER_SALT, salted_join
 from canvass.plans import model
 from canvass.plans.scrape import Scrape
 from canvass.sources.tables import ddl, read_table
@@ -25,8 +25,6 @@ EXPORT_COLUMNS = {
     "external_votes": "boolean",
 }
 
-RECORDS_PER_SALT = 10_000
-
 
 def export_results(scrape: Scrape, output: str, elections: Sequence[str] = ()) -> None:
     """Replace the whole export, or only the folders of the given elections.
@@ -36,7 +34,7 @@ def export_results(scrape: Scrape, output: str, elections: Sequence[str] = ()) -
     precincts = model.with_electorate(scrape.precincts, scrape.summaries, scrape.vocabulary)
     precincts = precincts.withColumnRenamed("meta_id", "precinct_pid")
     # Records keep their grain here, so the page of the national postal count has to be split.
-    records = salted_join(scrape.numbered_votes, precincts, "precinct_pid", "vid", RECORDS_PER_SALT, "left")
+    records = salted_join(scrape.numbered_votes, precincts, "precinct_pid", ["vid"], ROWS_PER_SALT, "left")
     flat = records.withColumn("eid", or_unknown(F.col("eid"))).select(*EXPORT_COLUMNS)
     if elections:
         flat = flat.filter(F.col("eid").isin(list(elections)))

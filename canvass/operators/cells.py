@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions import sql
 from canvass.functions.text import differs, replace_ordered
+from canvass.operators.joins import filter_by_keys
 from canvass.sources.tables import materialize
 
 TABLE = ("meta_id", "table_no")
@@ -64,6 +65,11 @@ def flatten_blocks(blocks: DataFrame) -> DataFrame:
     return blocks.selectExpr(*TABLE, "inline(cells)").selectExpr(*CELL)
 
 
+def cells_of_pages(cells: DataFrame, pages: DataFrame, keep: bool = True) -> DataFrame:
+    """Keep, or else drop, the cells of the pages in a one-column frame, without gathering a large page."""
+    return filter_by_keys(cells, pages.toDF("meta_id"), ["table_no", "row_no"], keep)
+
+
 def _with_headers_in_every_block(cells: DataFrame, placeholder_length: int) -> DataFrame:
     """Copy the header cells of each long table into its other blocks."""
     # Parquet statistics answer this filter without reading the files in which every table is short.

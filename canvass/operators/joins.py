@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 MAX_SALTED_KEYS = 10_000
 # More parts than a stage has tasks would only mean more copies of the other side.
 MAX_SALTS = 100_000
+ROWS_PER_SALT = 10_000
+
+MAX_BROADCAST_BYTES = 32 * 1024**2
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,9 +33,9 @@ def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataF
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, key: str, spread_by: str, rows_per_salt: int, how: str = "inner"
+    rows: DataFrame, other: DataFrame, key: str, spread_by: Sequence[str], rows_per_salt: int, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that splits each hot key of ``rows`` into parts of about ``rows_per_salt``.
+    """An inner, left, semi or anti join that cuts each hot key of ``rows`` into parts of about ``rows_per_salt``.
 
     Adaptive execution judges skew by bytes read. This costs a pass over the key column, and is for joins
     in which a modest number of rows under one key is already too much work for one task. Rows go to
@@ -41,7 +44,26 @@ def salted_join(
     salts = rows.groupBy(key).agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
     hot = F.broadcast(salts.filter("_salts > 1").orderBy(F.desc("_salts"), key).limit(MAX_SALTED_KEYS))
     n_salts = F.coalesce("_salts", F.lit(1))
-    split = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts))
+    split = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
     copied = other.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     # Size estimates ignore exploded rows, so the hint keeps Spark from broadcasting on a wrong guess.
     return split.drop("_salts").join(copied.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def filter_by_keys(
+    rows: DataFrame,
+    keys: DataFrame,
+    spread_by: Sequence[str],
+    keep: bool = True,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Keep, or else drop, the rows whose key is in the one text column of ``keys``.
+
+    The keys are measured first. Few enough are broadcast, so that the rows are not shuffled at all; more
+    are joined with the hot ones salted.
+    """
+    (key,) = keys.columns
+    how = "left_semi" if keep else "left_anti"
+    if (keys.agg(F.sum(F.octet_length(key))).first()[0] or 0) <= max_broadcast_bytes:
+        return rows.join(F.broadcast(keys), key, how)
+    return salted_join(rows, keys, key, spread_by, ROWS_PER_SALT, how)

@@ -110,7 +110,7 @@ def jaccard_pairs(
     # Each differing bit stands for at least one token that only one of the two texts has.
     most_shared = (size + F.col("other_size") - F.expr("bit_count(bits ^ other_bits)")) / 2
     candidates = (
-        salted_join(as_smaller, as_larger, "signature", "id", texts_per_task)
+        salted_join(as_smaller, as_larger, "signature", ["id"], texts_per_task)
         .filter(size.between(_at_least(F.col("other_size"), threshold), F.col("other_size")))
         .filter(most_shared >= _at_least(size + F.col("other_size"), shared_by_smaller / 2))
         .filter("size < other_size OR id < other_id")

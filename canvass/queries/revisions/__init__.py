@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.jobs import revise
+from canvass.operators.cells import cells_of_pages
 from canvass.plans import revisions
 from canvass.plans.scrape import Scrape
 from canvass.profiles import DEFAULT, Profile
@@ -25,8 +26,7 @@ def recount_changes(spark: SparkSession, folder: str, profile: Profile = DEFAULT
     scrape = Scrape(spark, folder, profile)
     newest = materialize(revisions.newest(scrape.revisions))
     after = revisions.revised_votes(newest, scrape.rulebook, profile)
-    revised_pages = newest.select("inst_url").toDF("meta_id")
-    before = scrape.using(cells=scrape.cells.join(revised_pages, "meta_id", "left_semi")).votes
+    before = scrape.using(cells=cells_of_pages(scrape.cells, newest.select("inst_url"))).votes
     return revisions.recount_changes(before, after)
 
 

@@ -90,12 +90,13 @@ class UpsertTable:
         """
         snapshots, batches = self._parts(before)
         base, changes = self._scan(snapshots, only), self._scan(batches, only)
-        owners = changes.filter("_claim").select(*self.key, "_batch")
+        claims = changes.filter("_claim").select(*self.key, "_batch")
+        # Against the claims as stored, and not their aggregate, Spark can split a key with very many rows.
+        untouched = base.filter("_live").join(claims, list(self.key), "left_anti")
         changed = changes.filter("_live")
         if len(batches) > 1:
-            owners = owners.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
-            changed = changed.join(owners, [*self.key, "_batch"], "left_semi")
-        untouched = base.filter("_live").join(owners, list(self.key), "left_anti")
+            last_claims = claims.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
+            changed = changed.join(last_claims, [*self.key, "_batch"], "left_semi")
         return untouched.unionByName(changed).select(*self.columns)
 
     def written_in(self, batch_no: int) -> DataFrame:

@@ -92,11 +92,21 @@ def test_totals_of_a_hot_group_are_joined_in_several_tasks(spark):
 def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, how):
     rows = spark.range(3000).select("id", F.when(F.col("id") < 2000, 0).otherwise(F.col("id") % 50).alias("key"))
     other = spark.range(60).select((F.col("id") % 40).alias("key"), F.col("id").alias("other"))
-    salted = joins.salted_join(rows, other, "key", "id", rows_per_salt=20, how=how).select("key", "id", "other")
+    salted = joins.salted_join(rows, other, "key", ["id"], rows_per_salt=20, how=how).select("key", "id", "other")
     assert_same_rows(salted, rows_of(rows.join(other, "key", how)))
     assert largest_task_share(salted) < 0.25
 
 
+@pytest.mark.parametrize("keep", [True, False])
+@pytest.mark.parametrize("max_bytes, is_shuffled", [(100, False), (0, True)])
+def test_filtering_by_keys_broadcasts_only_few_of_them(spark, keep, max_bytes, is_shuffled):
+    rows = spark.range(30_000).selectExpr("string(if(id < 25000, 0, id % 3)) AS key", "id")
+    keys = spark.createDataFrame(["0", "2", "2", "absent"], "string").toDF("key")
+    filtered = joins.filter_by_keys(rows, keys, ["id"], keep, max_bytes)
+    assert ("SortMergeJoin" in final_plan(filtered)) == is_shuffled
+    assert_same_rows(filtered, [row for row in rows_of(rows) if (row[0] != "1") == keep])
+
+
 def test_numbers_have_no_gaps_across_partitions(spark, chance):
     rows = [(chance.choice(["hot", "hot", "é", "z", "😀", "～"]), chance.randrange(300)) for _ in range(1000)]
     numbered = ordering.number_rows(spark.createDataFrame(rows, "a string, b int"), ["a", "b"], start=5)
