@@ -20,10 +20,10 @@ from canvass.sources.tables import materialize, one_row
 EDGES_PER_BLOCK = 100_000
 
 
-def _contract_locally(links: DataFrame) -> DataFrame:
+def _merge_locally(links: DataFrame) -> DataFrame:
     """Replace each Arrow batch of links by links from its nodes to the smallest that they reach in it."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def root_of(node: str, parents: dict[str, str]) -> str:
             while (parent := parents.get(node)) is not None:
                 parents[node] = node = parents.get(parent, parent)
@@ -38,7 +38,7 @@ def _contract_locally(links: DataFrame) -> DataFrame:
             stars = {"node": list(parents), "root": [root_of(node, parents) for node in parents]}
             yield pa.record_batch({name: pa.array(nodes, pa.string()) for name, nodes in stars.items()})
 
-    return links.mapInArrow(contract, "node string, root string").distinct()
+    return links.mapInArrow(to_stars, "node string, root string").distinct()
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -72,9 +72,9 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     Follows the alternating large-star and small-star method of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). A hub's neighbours are never gathered; only their minimum is.
     """
-    links = materialize(_contract_locally(edges.toDF("node", "root")))
+    links = materialize(_merge_locally(edges.toDF("node", "root")))
     while not _are_stars(links):
-        links = materialize(_contract_locally(_pull_together(links)))
+        links = materialize(_merge_locally(_pull_together(links)))
     rooted = rows.join(links.toDF(node, "component"), node, "left")
     return rooted.withColumn("component", F.coalesce("component", node))
 

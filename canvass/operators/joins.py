@@ -37,7 +37,7 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that cuts each hot key of ``rows`` into parts of about ``rows_per_salt``.
 
-    Adaptive execution judges skew by bytes read. This costs a pass over the key column, and is for joins
+    Adaptive execution measures skew in bytes read. This costs a pass over the key column, and is for joins
     in which a modest number of rows under one key is already too much work for one task. Rows go to
     their part by a hash of ``spread_by``, so a retried task makes the same choice.
     """

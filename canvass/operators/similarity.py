@@ -206,11 +206,14 @@ def two_edit_links(texts: DataFrame, crowd_size: int | None = None) -> DataFrame
     met = materialize(attach(signed, meetings.hint("merge"), ["signature"]))
 
     few = met.filter(~F.col("is_crowded"))
-    links = (
+    # Two texts can meet on many signatures. Storing the distinct pairs has each compared only once.
+    pairs = materialize(
         few.join(few.filter("is_own").select("signature", F.col("text").alias("other")), "signature")
-        .filter((F.col("text") != F.col("other")) & (F.levenshtein("text", "other", 2) >= 0))
+        .filter(F.col("text") != F.col("other"))
         .select("text", "other")
+        .distinct()
     )
+    links = pairs.filter(F.levenshtein("text", "other", 2) >= 0)
     crowded = met.filter("is_crowded").select("text")
     if not crowded.isEmpty():
         links = links.union(_links_by_template(spread(crowded, "text").distinct()))
