@@ -1,4 +1,4 @@
-"""Connected components and shortest paths over edge lists of text nodes.
+"""Connected components and shortest paths over edge lists.
 
 Both alternate a shuffle with a local step in which each task settles a bounded share of the edges. That
 keeps the number of iterations far below the length of the longest chain. Each iteration ends in a
@@ -6,39 +6,46 @@ written table, so a lost executor costs at most one of them.
 """
 
 import heapq
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from canvass.operators import numerics
 from canvass.operators.joins import with_totals
 from canvass.operators.ordering import number_rows
-from canvass.sources.tables import materialize, one_row
+from canvass.sources.tables import Passes, ddl, materialize, one_row
 
 EDGES_PER_BLOCK = 100_000
 
 
-def _merge_locally(links: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of links by links from its nodes to the smallest that they reach in it."""
+def _merge_locally(links: DataFrame, edges_per_block: int) -> DataFrame:
+    """Replace each block of links by links from its nodes to the smallest that they reach in it."""
 
-    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root_of(node: str, parents: dict[str, str]) -> str:
-            while (parent := parents.get(node)) is not None:
-                parents[node] = node = parents.get(parent, parent)
-            return node
+    def to_stars(block: pa.Table) -> pa.RecordBatch:
+        ends = pa.chunked_array(block["node"].chunks + block["root"].chunks)
+        nodes = ends.unique().sort()
+        roots = numerics.smallest_reachable(len(nodes), *pc.index_in(ends, nodes).to_numpy().reshape(2, -1))
+        moved = np.flatnonzero(roots != np.arange(len(nodes)))
+        return pa.record_batch({"node": nodes.take(moved), "root": nodes.take(roots[moved])})
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = []
         for batch in batches:
-            parents: dict[str, str] = {}
-            for ends in zip(*batch.to_pydict().values()):
-                low, high = sorted(root_of(end, parents) for end in ends)
-                if low != high:
-                    parents[high] = low
-            stars = {"node": list(parents), "root": [root_of(node, parents) for node in parents]}
-            yield pa.record_batch({name: pa.array(nodes, pa.string()) for name, nodes in stars.items()})
+            for start in range(0, len(batch), edges_per_block):
+                block.append(batch.slice(start, edges_per_block))
+                if sum(map(len, block)) >= edges_per_block:
+                    yield to_stars(pa.Table.from_batches(block))
+                    block = []
+        if block:
+            yield to_stars(pa.Table.from_batches(block))
 
-    return links.mapInArrow(to_stars, "node string, root string").distinct()
+    return links.mapInArrow(merge, ddl(dict(links.dtypes)))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -66,16 +73,25 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.filter("is_unsettled").isEmpty()
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component``: the smallest node connected to ``node`` by the two-column ``edges``.
+def component_roots(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+    """``node`` and ``root`` for each node that the two-column ``edges`` connect to a smaller one: the smallest.
 
     Follows the alternating large-star and small-star method of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). A hub's neighbours are never gathered; only their minimum is.
     """
-    links = materialize(_merge_locally(edges.toDF("node", "root")))
-    while not _are_stars(links):
-        links = materialize(_merge_locally(_pull_together(links)))
-    rooted = rows.join(links.toDF(node, "component"), node, "left")
+    passes = Passes()
+    links = passes.store(edges.toDF("node", "root").dropna())
+    while (n_blocks := math.ceil(links.count() / edges_per_block)) > 1:
+        links = passes.store(_merge_locally(links.coalesce(n_blocks), edges_per_block).distinct())
+        if _are_stars(links):
+            return links
+        links = passes.store(_pull_together(links))
+    return passes.store(_merge_locally(links.coalesce(1), edges_per_block))
+
+
+def with_component(rows: DataFrame, node: str, edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+    """Add ``component``: the smallest node connected to ``node`` by the two-column ``edges``."""
+    rooted = rows.join(component_roots(edges, edges_per_block).toDF(node, "component"), node, "left")
     return rooted.withColumn("component", F.coalesce("component", node))
 
 

@@ -1,4 +1,4 @@
-"""The small, fixed-size calculations inside the tasks of the clustering and regression operators."""
+"""The small, fixed-size calculations inside the tasks of the graph, clustering and regression operators."""
 
 import sys
 
@@ -9,6 +9,17 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes from 0, the smallest that the links between ``left`` and ``right`` connect it to."""
+    roots = np.arange(n_nodes)
+    while (is_open := roots[left] != roots[right]).any():
+        left, right = roots[left[is_open]], roots[right[is_open]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+    return roots
+
+
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=1)
 

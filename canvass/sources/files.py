@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -42,18 +43,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Create a small JSON file that appears whole or not at all."""
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     draft = f"{path}.draft"
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
 
 
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Store a few facts as a JSON file."""
+    write_file(spark, path, json.dumps(note).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> dict:
     """What :func:`write_note` stored at the path; empty if nothing is there."""
     file_system, location = _locate(spark, path)
@@ -73,7 +79,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="canvass-"))
+    own_folder = Path(tempfile.mkdtemp(prefix="canvass-")).as_uri()
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -86,13 +95,24 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+class OwnFolder:
+    """A new scratch folder that its maker can give back before the application ends."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = scratch_folder(spark)
+        self._file_system, self._location = _locate(spark, self.path)
+
+    def release(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """A new scratch folder that is removed as soon as the ``with`` block ends."""
-    path = scratch_folder(spark)
+    folder = OwnFolder(spark)
     try:
-        yield path
+        yield folder.path
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        folder.release()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from canvass.sources.files import scratch_folder, temporary_folder
+from canvass.sources.files import OwnFolder, scratch_folder, temporary_folder
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -55,6 +55,21 @@ def temporary(rows: DataFrame) -> Iterator[DataFrame]:
         yield replace_table(rows, folder)
 
 
+class Passes:
+    """The state of an iteration. Each pass is materialized, and then the one before it is removed."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the state. Frames that read an earlier pass can no longer be computed."""
+        previous, self._folder = self._folder, OwnFolder(rows.sparkSession)
+        stored = replace_table(rows, self._folder.path)
+        if previous:
+            previous.release()
+        return stored
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a frame that is small by nature, and fail, never truncate, if it is not."""
     fetched = rows.take(limit + 1)
