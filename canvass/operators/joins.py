@@ -12,6 +12,12 @@ MAX_SALTS = 100_000
 ROWS_PER_SALT = 10_000
 
 MAX_BROADCAST_BYTES = 32 * 1024**2
+# What a row costs in a broadcast hash table besides its texts.
+_BROADCAST_ROW_BYTES = 64
+
+
+def _as_list(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,7 +39,12 @@ def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataF
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, key: str, spread_by: Sequence[str], rows_per_salt: int, how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    key: str | Sequence[str],
+    spread_by: Sequence[str],
+    rows_per_salt: int = ROWS_PER_SALT,
+    how: str = "inner",
 ) -> DataFrame:
     """An inner, left, semi or anti join that cuts each hot key of ``rows`` into parts of about ``rows_per_salt``.
 
@@ -41,29 +52,25 @@ def salted_join(
     in which a modest number of rows under one key is already too much work for one task. Rows go to
     their part by a hash of ``spread_by``, so a retried task makes the same choice.
     """
-    salts = rows.groupBy(key).agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
-    hot = F.broadcast(salts.filter("_salts > 1").orderBy(F.desc("_salts"), key).limit(MAX_SALTED_KEYS))
+    keys = _as_list(key)
+    salts = rows.groupBy(*keys).agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
+    hot = F.broadcast(salts.filter("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(MAX_SALTED_KEYS))
     n_salts = F.coalesce("_salts", F.lit(1))
-    split = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
-    copied = other.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    split = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
+    copied = other.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     # Size estimates ignore exploded rows, so the hint keeps Spark from broadcasting on a wrong guess.
-    return split.drop("_salts").join(copied.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt")
+    return split.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def filter_by_keys(
-    rows: DataFrame,
-    keys: DataFrame,
-    spread_by: Sequence[str],
-    keep: bool = True,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: str | Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Keep, or else drop, the rows whose key is in the one text column of ``keys``.
+    """Join a flat table that has few rows per key onto rows in which a key may be hot.
 
-    The keys are measured first. Few enough are broadcast, so that the rows are not shuffled at all; more
-    are joined with the hot ones salted.
+    The table is measured first. A small one is broadcast, so that the rows are not shuffled at all; a larger
+    one is joined with the hot keys salted. Neither way depends on the session's settings.
     """
-    (key,) = keys.columns
-    how = "left_semi" if keep else "left_anti"
-    if (keys.agg(F.sum(F.octet_length(key))).first()[0] or 0) <= max_broadcast_bytes:
-        return rows.join(F.broadcast(keys), key, how)
-    return salted_join(rows, keys, key, spread_by, ROWS_PER_SALT, how)
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    if (table.agg(F.sum(sum(texts, F.lit(_BROADCAST_ROW_BYTES)))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), _as_list(key), how)
+    return salted_join(rows, table, key, spread_by, how=how)

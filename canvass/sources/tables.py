@@ -26,9 +26,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of the table, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -39,13 +39,13 @@ def replace_in_batches(batches: Sequence[DataFrame], path: str) -> DataFrame:
     return read_table(batches[0].sparkSession, path, batches[0].schema)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once, into a table in the shared folder, and continue from there.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage and tells the optimizer its
     real size.
     """
-    return replace_table(rows, scratch_folder(rows.sparkSession))
+    return replace_table(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
 @contextmanager
@@ -63,12 +63,18 @@ class Passes:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the state. Frames that read an earlier pass can no longer be computed."""
-        previous, self._folder = self._folder, OwnFolder(rows.sparkSession)
-        stored = replace_table(rows, self._folder.path)
-        if previous:
-            previous.release()
+        folder = OwnFolder(rows.sparkSession)
+        stored = replace_table(rows, folder.path)
+        self.release()
+        self._folder = folder
         return stored
 
+    def release(self) -> None:
+        """Remove the state."""
+        if self._folder:
+            self._folder.release()
+        self._folder = None
+
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a frame that is small by nature, and fail, never truncate, if it is not."""
