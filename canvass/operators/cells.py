@@ -2,18 +2,21 @@
 
 A cell is a row of ``meta_id`` (the page), ``table_no``, ``row_no``, ``variable`` (the column's header)
 and ``value``. The cells are shuffled once, into *blocks*: one row per run of consecutive lines of a table,
-with their ``cells`` as an array. Headers and labels are then resolved inside that row, with no join,
-window or sort. However large a page or a table is, a block has at most ``BLOCK_ROWS`` lines.
+with their ``cells`` as an array. Spark gathers a block by sorting within each task. Headers and labels are
+then resolved inside that row, with no join or window. However large a page or a table is, a block has at most
+``BLOCK_ROWS`` lines.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions import sql
 from canvass.functions.text import differs, replace_ordered
-from canvass.operators.joins import filter_by_keys
+from canvass.operators.joins import lookup_join
 from canvass.sources.tables import materialize
 
 TABLE = ("meta_id", "table_no")
@@ -23,14 +26,17 @@ CELL = (*POSITION, "value")
 BLOCK_ROWS = 128
 _BLOCK_NO = f"row_no DIV {BLOCK_ROWS} AS block_no"
 
+# The header that row 0 holds for a cell's column; null unless the column has a placeholder name.
+_HEADER = "get(header_texts, int(array_position(placeholders, cell.variable)) - 1)"
+_IS_HEADER = "cell.row_no = 0 AND array_contains(placeholders, cell.variable) OR cell.value = header"
+
 # A block's cells under their promoted headers, without the header cells and their repeats.
-_PROMOTED_CELLS = """
+_PROMOTED_CELLS = f"""
     IF(size(placeholders) = 0, cells, array_compact(zip_with(
         cells,
-        transform(cells, cell -> get(header_texts, int(array_position(placeholders, cell.variable)) - 1)),
+        transform(cells, cell -> {_HEADER}),
         (cell, header) -> CASE
-            WHEN cell.row_no = 0 AND array_contains(placeholders, cell.variable) THEN NULL
-            WHEN cell.value = header THEN NULL
+            WHEN {_IS_HEADER} THEN NULL
             ELSE struct(cell.row_no, coalesce(header, cell.variable) AS variable, cell.value, cell.renamed_from)
         END
     )))
@@ -52,12 +58,12 @@ def _once(expression: str) -> str:
 def _gather(cells: DataFrame, fields: str) -> DataFrame:
     # URLs share a long prefix, which makes them slow to sort by. A leading hash settles most comparisons.
     blocks = cells.groupBy(F.expr("xxhash64(meta_id, table_no, block_no)"), *TABLE, "block_no")
-    return blocks.agg(F.expr(f"collect_set(struct({fields})) AS cells")).selectExpr(*TABLE, "cells")
+    return blocks.agg(F.expr(f"collect_set(struct({fields})) AS cells")).selectExpr(*TABLE, "block_no", "cells")
 
 
 def gather_blocks(cells: DataFrame) -> DataFrame:
     """The distinct cells as blocks. Repeated rows collapse before the shuffle."""
-    return _gather(cells.selectExpr(*CELL, _BLOCK_NO), "row_no, variable, value")
+    return _gather(cells.selectExpr(*CELL, _BLOCK_NO), "row_no, variable, value").drop("block_no")
 
 
 def flatten_blocks(blocks: DataFrame) -> DataFrame:
@@ -67,7 +73,7 @@ def flatten_blocks(blocks: DataFrame) -> DataFrame:
 
 def cells_of_pages(cells: DataFrame, pages: DataFrame, keep: bool = True) -> DataFrame:
     """Keep, or else drop, the cells of the pages in a one-column frame, without gathering a large page."""
-    return filter_by_keys(cells, pages.toDF("meta_id"), ["table_no", "row_no"], keep)
+    return lookup_join(cells, pages.toDF("meta_id"), "meta_id", POSITION, "left_semi" if keep else "left_anti")
 
 
 def _with_headers_in_every_block(cells: DataFrame, placeholder_length: int) -> DataFrame:
@@ -82,6 +88,25 @@ def _with_headers_in_every_block(cells: DataFrame, placeholder_length: int) -> D
     return cells.unionByName(other_blocks.join(headers, list(TABLE)))
 
 
+def _headed_blocks(cells: DataFrame, renames: Sequence[tuple[str, str]], placeholder_length: int) -> DataFrame:
+    """Blocks of the renamed cells, each with its table's ``placeholders`` and their ``header_texts``."""
+    renamed = (
+        # Later joins would add this filter to some uses of the cells only, and so keep Spark from sharing
+        # one shuffle between all of them.
+        cells.filter("meta_id IS NOT NULL AND table_no IS NOT NULL")
+        .selectExpr(*CELL, _BLOCK_NO, "variable AS renamed_from")
+        .withColumn("variable", replace_ordered(F.col("variable"), renames))
+        # Cells that become equal only by renaming are not repeats, so they keep their old name alongside.
+        .withColumn("renamed_from", F.expr("nullif(renamed_from, variable)"))
+    )
+    headers = f"filter(cells, cell -> cell.row_no = 0 AND length(cell.variable) <= {placeholder_length})"
+    return (
+        _gather(_with_headers_in_every_block(renamed, placeholder_length), "row_no, variable, value, renamed_from")
+        .selectExpr("*", f"sort_array({headers}, false) AS headers")
+        .selectExpr(*TABLE, "block_no", "cells", "headers.variable AS placeholders", "headers.value AS header_texts")
+    )
+
+
 def promote_headers(
     cells: DataFrame, renames: Sequence[tuple[str, str]] = (), placeholder_length: int = 3
 ) -> DataFrame:
@@ -95,33 +120,43 @@ def promote_headers(
         renames: replacements within the given names. Promoted headers are taken as they stand.
         placeholder_length: a name of at most this many characters, after renaming, is a placeholder.
     """
-    renamed = (
-        # Later joins would add this filter to some uses of the cells only, and so keep Spark from sharing
-        # one shuffle between all of them.
-        cells.filter("meta_id IS NOT NULL AND table_no IS NOT NULL")
-        .selectExpr(*CELL, _BLOCK_NO, "variable AS renamed_from")
-        .withColumn("variable", replace_ordered(F.col("variable"), renames))
-        # Cells that become equal only by renaming are not repeats, so they keep their old name alongside.
-        .withColumn("renamed_from", F.expr("nullif(renamed_from, variable)"))
-    )
-    headers = f"filter(cells, cell -> cell.row_no = 0 AND length(cell.variable) <= {placeholder_length})"
+    return _headed_blocks(cells, renames, placeholder_length).selectExpr(*TABLE, f"{_once(_PROMOTED_CELLS)} AS cells")
+
+
+def with_roles(
+    cells: DataFrame, labels: Iterable[str], renames: Sequence[tuple[str, str]] = (), placeholder_length: int = 3
+) -> DataFrame:
+    """The distinct cells as they were given, with the ``role`` for which promoting or lifting takes them out.
+
+    It is ``header`` for a header cell or its repeat, ``label`` for a cell whose real header is one of
+    ``labels``, and null for a cell that stays.
+    """
+    is_label = sql.is_in("coalesce(header, cell.variable)", labels)
     return (
-        _gather(_with_headers_in_every_block(renamed, placeholder_length), "row_no, variable, value, renamed_from")
-        .selectExpr("*", f"sort_array({headers}, false) AS headers")
-        .selectExpr(*TABLE, "cells", "headers.variable AS placeholders", "headers.value AS header_texts")
-        .selectExpr(*TABLE, f"{_once(_PROMOTED_CELLS)} AS cells")
+        _headed_blocks(cells, renames, placeholder_length)
+        .selectExpr("*", "explode(cells) AS cell")
+        # The later blocks of a long table hold copies of its header cells.
+        .filter(f"cell.row_no DIV {BLOCK_ROWS} = block_no")
+        .selectExpr("*", f"{_HEADER} AS header")
+        .selectExpr(
+            *TABLE,
+            "cell.row_no",
+            "coalesce(cell.renamed_from, cell.variable) AS variable",
+            "cell.value",
+            f"CASE WHEN {_IS_HEADER} THEN 'header' WHEN {is_label} THEN 'label' END AS role",
+        )
     )
 
 
-def lift_labels(blocks: DataFrame, labels: Mapping[str, str], by_value: bool = False) -> DataFrame:
+def lift_labels(blocks: DataFrame, labels: Mapping[str, str], also_by_value: bool = False) -> DataFrame:
     """One row per cell that is not a label, with the labels of its line as columns.
 
     Args:
         labels: the header of each label column, under the name of the column to add. Of several values
             in a line the greatest counts.
-        by_value: lift the labels one after the other, each time also removing every cell of the line
-            with the label's text. A count equal to its line's serial number is then lost, so this
-            serves only to reproduce tables that were built that way.
+        also_by_value: add the struct ``by_value``, with the labels as they come out if they are lifted one
+            after the other, each time also removing every cell of the line with the label's text. It is null
+            for a cell that is removed, such as a count equal to its line's serial number.
     """
     # At first, each label column holds all of the block's cells under its header.
     in_block = (f"{_CELLS_UNDER.format(header=sql.literal(header))} AS {column}" for column, header in labels.items())
@@ -130,13 +165,19 @@ def lift_labels(blocks: DataFrame, labels: Mapping[str, str], by_value: bool = F
         .selectExpr(*TABLE, *labels, "inline(cells)")
         .filter(f"NOT {sql.is_in('variable', labels.values())}")
     )
-    if not by_value:
-        in_line = "get({0}.value, int(array_position({0}.row_no, row_no)) - 1) AS {0}"
-        return cells.selectExpr(*CELL, *map(in_line.format, labels))
-
-    for position, column in enumerate(labels):
-        lifted = ", ".join(list(labels)[:position])
-        remaining = f"array_except(filter({column}, cell -> cell.row_no = row_no).value, array({lifted}))"
-        cells = cells.withColumn(column, F.expr(_once(f"array_max({remaining})")))
-        cells = cells.filter(differs(F.col("value"), F.col(column)))
-    return cells.selectExpr(*CELL, *labels)
+    columns = [f"get({name}.value, int(array_position({name}.row_no, row_no)) - 1) AS {name}" for name in labels]
+    if also_by_value:
+        lifted: list[str] = []
+        for name in labels:
+            remaining = f"array_except(filter({name}, cell -> cell.row_no = row_no).value, array({', '.join(lifted)}))"
+            lifted.append(f"lifted_{name}")
+            cells = cells.withColumn(lifted[-1], F.expr(_once(f"array_max({remaining})")))
+        stays = reduce(and_, (differs(F.col("value"), F.col(column)) for column in lifted))
+        by_value = F.struct(*(F.col(column).alias(name) for column, name in zip(lifted, labels)))
+        cells, columns = cells.withColumn("by_value", F.when(stays, by_value)), [*columns, "by_value"]
+    return cells.selectExpr(*CELL, *columns)
+
+
+def lift_labels_by_value(blocks: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+    """Lift labels in the way that loses counts. It serves only to reproduce tables that were built that way."""
+    return lift_labels(blocks, labels, also_by_value=True).filter("by_value IS NOT NULL").select(*CELL, "by_value.*")

@@ -7,9 +7,10 @@ from canvass.functions.keys import vote_id
 from canvass.functions.names import canonical_org_name
 from canvass.functions.tallies import leader
 from canvass.functions.text import parse_count
-from canvass.operators.cells import lift_labels, promote_headers
+from canvass.operators.cells import lift_labels, lift_labels_by_value, promote_headers, with_roles
 from canvass.operators.ordering import number_rows
 from canvass.profiles import Profile, Rulebook
+from canvass.sources.tables import materialize
 
 ORGANIZATION_LABELS = ("nominated_by", "party_list", "list_name")
 
@@ -26,28 +27,23 @@ REJECTED_COLUMNS = {
 }
 
 
+def _renames(profile: Profile) -> list[tuple[str, str]]:
+    """A serial column that had its header gives the scope."""
+    return [(profile.labels.serial, profile.labels.scope)]
+
+
 def repair_headers(cells: DataFrame, profile: Profile) -> DataFrame:
-    """The cells as blocks under their real headers. A serial column that had its header gives the scope."""
-    renames = [(profile.labels.serial, profile.labels.scope)]
-    return promote_headers(cells, renames, profile.placeholder_length)
+    """The cells as blocks under their real headers."""
+    return promote_headers(cells, _renames(profile), profile.placeholder_length)
 
 
 def structural_cells(cells: DataFrame, profile: Profile) -> DataFrame:
-    """The distinct raw cells that are a misplaced ``header`` or a ``label``, with that ``role``."""
-    name = F.col("variable")
-    is_header = (F.col("row_no") == 0) & (F.length(name) <= profile.placeholder_length)
-    picked = cells.filter(is_header | name.isin(*profile.labels)).distinct()
-    return picked.withColumn("role", F.when(is_header, "header").otherwise("label"))
+    """The distinct raw cells that are a misplaced or repeated ``header`` or a ``label``, with that ``role``."""
+    return with_roles(cells, profile.labels, _renames(profile), profile.placeholder_length).dropna(subset="role")
 
 
-def label(repaired: DataFrame, profile: Profile, by_value: bool = False) -> DataFrame:
-    """Give each cell its line's labels, its count as ``amount``, and its ``kind``.
-
-    A line that names a candidate or an organization holds votes; any other line is a summary.
-    """
-    kind = f"IF(coalesce(candidate, {', '.join(ORGANIZATION_LABELS)}) IS NULL, 'summary', 'vote')"
-    lifted = lift_labels(repaired, profile.labels._asdict(), by_value)
-    return lifted.withColumns({"amount": parse_count(F.col("value")), "kind": F.expr(kind)})
+def _names_someone(prefix: str = "") -> Column:
+    return F.coalesce(*(prefix + column for column in ("candidate", *ORGANIZATION_LABELS))).isNotNull()
 
 
 def has_clashing_labels(max_present: int = 2) -> Column:
@@ -56,6 +52,25 @@ def has_clashing_labels(max_present: int = 2) -> Column:
     return F.expr(f"{present} > {max_present}")
 
 
+def _with_counts(lifted: DataFrame) -> DataFrame:
+    kind = F.when(_names_someone(), "vote").otherwise("summary")
+    counted = lifted.withColumns({"amount": parse_count(F.col("value")), "kind": kind})
+    return counted.withColumn("is_rejected", has_clashing_labels() | F.isnull("amount"))
+
+
+def label(repaired: DataFrame, profile: Profile, by_value: bool = False) -> DataFrame:
+    """Give each cell its line's labels, its count as ``amount``, its ``kind``, and whether it ``is_rejected``.
+
+    A line that names a candidate or an organization holds votes; any other line is a summary.
+    """
+    return _with_counts((lift_labels_by_value if by_value else lift_labels)(repaired, profile.labels._asdict()))
+
+
+def store_by_route(labelled: DataFrame) -> DataFrame:
+    """Store labelled cells such that a reader of the votes, the summaries or the rejects skips the others."""
+    return materialize(labelled, partition_by=("kind", "is_rejected"))
+
+
 def is_summary() -> Column:
     """Whether a labelled cell describes its page rather than someone's votes."""
     return F.expr("kind = 'summary'")
@@ -63,18 +78,13 @@ def is_summary() -> Column:
 
 def rejected(labelled: DataFrame) -> DataFrame:
     """The cells that cannot be counted, each with the first ``reason`` that applies."""
-    reason = (
-        F.when(has_clashing_labels(), "three_labels")
-        .when(F.isnull("value"), "null_value")
-        .when(F.isnull("amount"), "not_a_count")
-    )
-    return labelled.withColumn("reason", reason).filter("reason IS NOT NULL").selectExpr(*REJECTED_COLUMNS)
+    reason = F.when(has_clashing_labels(), "three_labels").when(F.isnull("value"), "null_value")
+    return labelled.filter("is_rejected").withColumn("reason", reason.otherwise("not_a_count")).select(*REJECTED_COLUMNS)
 
 
 def raw_votes(labelled: DataFrame) -> DataFrame:
     """One row per countable vote cell, with the organization as it is spelled on the page."""
-    countable = labelled.filter(~has_clashing_labels()).filter("kind = 'vote' AND amount IS NOT NULL")
-    return countable.selectExpr(
+    return labelled.filter("kind = 'vote' AND NOT is_rejected").selectExpr(
         "meta_id AS precinct_pid",
         "table_no",
         "row_no",
@@ -92,8 +102,8 @@ def votes(labelled: DataFrame, rulebook: Rulebook) -> DataFrame:
 
 def lost_by_value(repaired: DataFrame, rulebook: Rulebook, profile: Profile) -> DataFrame:
     """The vote cells that go missing when label cells are removed by their text instead of their header."""
-    kept = raw_votes(label(repaired, profile, by_value=True))
-    return votes(label(repaired, profile), rulebook).join(kept, list(VOTE_ORDER), "left_anti")
+    labelled = _with_counts(lift_labels(repaired, profile.labels._asdict(), also_by_value=True))
+    return votes(labelled.filter(~_names_someone("by_value.")), rulebook)
 
 
 def number_votes(vote_cells: DataFrame, first_number: int = 0) -> DataFrame:
