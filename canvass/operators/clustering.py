@@ -1,58 +1,68 @@
-"""K-means for many groups in the same passes over the data. MLlib fits only one model per job."""
+"""K-means within each of a few groups, over sparse points with any number of named coordinates."""
 
 from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from canvass.operators import numerics
-from canvass.operators.ordering import top_k
-from canvass.sources.tables import collect_bounded, materialize
+from canvass.operators.joins import attach, lookup_join
+from canvass.operators.ordering import number_rows
+from canvass.operators.reshape import union_all
+from canvass.session import run_together
+from canvass.sources.files import scratch_folder
+from canvass.sources.tables import collect_bounded, materialize, read_table
 
-# Spark cuts a ranking before the shuffle only for limits of up to 1,000.
-SEEDING_POINTS = 1000
-MAX_CENTRES = 100_000
-MAX_PASSES = 50
-SETTLED_SHIFT = 1e-3
+MAX_GROUPS = 1000
+ATTEMPTS = 4
+# A fit ends when no centre moves further than this. One that is still moving after the last pass is an error.
+SETTLED_SHIFT = 1e-4
+MAX_PASSES = 5000
 
 
-def _nearest_centre(centres: dict[str, np.ndarray], key: str) -> Column:
-    def assign(groups: pd.Series, vectors: pd.Series) -> pd.Series:
-        nearest = np.zeros(len(groups), dtype="int32")
-        for group, rows in groups.groupby(groups).indices.items():
-            nearest[rows] = numerics.nearest(np.stack(vectors.iloc[rows]), centres[group])
-        return pd.Series(nearest)
+def _sparse_vectors(coordinates: DataFrame, key: str, point_id: str, axis: str, value: str) -> DataFrame:
+    """One row per point with all its coordinates as ``features``, stored in a folder per group."""
+    axes = number_rows(materialize(coordinates.select(key, axis).distinct()), [key, axis])
+    extents = axes.groupBy(key).agg(F.min("number").alias("first"), F.count("*").cast("int").alias("size"))
+    indexed = attach(axes, extents, [key]).selectExpr(key, axis, "size", "int(number - first) AS index")
+    points = (
+        lookup_join(coordinates, indexed, [key, axis], [point_id])
+        .groupBy(key, point_id, "size")
+        .agg(F.sort_array(F.collect_list(F.struct("index", F.col(value).cast("double").alias("x")))).alias("entries"))
+    )
+    # No built-in function makes a sparse vector, but this is how one is stored.
+    stored_vector = "struct(0Y AS type, size, entries.index AS indices, entries.x AS values) AS features"
+    folder = scratch_folder(coordinates.sparkSession)
+    in_order = points.selectExpr(key, point_id, stored_vector).sortWithinPartitions(key, point_id)
+    in_order.write.parquet(folder, mode="append", partitionBy=key)
+    schema = StructType([coordinates.schema[key], coordinates.schema[point_id]]).add("features", VectorUDT())
+    return read_table(coordinates.sparkSession, folder, schema)
 
-    return F.pandas_udf(assign, "int")(key, "vector")
 
+def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
+    # The block solver fails on a group with fewer distinct points than clusters.
+    kmeans = KMeans(k=k, seed=seed, tol=SETTLED_SHIFT, maxIter=MAX_PASSES, solver="row", predictionCol="cluster_no")
+    model = kmeans.fit(points)
+    if model.summary.numIter >= MAX_PASSES:
+        raise ArithmeticError(f"the cluster centres did not settle in {MAX_PASSES} passes")
+    return model
 
-def kmeans_per_group(points: DataFrame, key: str, point_id: str, k: int, dimensions: int) -> DataFrame:
-    """Add a ``cluster_no`` below ``k`` to points with a ``vector``, clustering each ``key`` separately.
 
-    Starting centres come from several attempts on a fixed, hash-chosen set of points per group. Lloyd's
-    iterations then run over all points until the centres rest; only the centres leave the executors.
-    """
+def kmeans_per_group(coordinates: DataFrame, key: str, point_id: str, axis: str, value: str, k: int) -> DataFrame:
+    """``key``, ``point_id`` and a ``cluster_no`` below ``k`` for points given as one row per non-zero coordinate.
 
-    def seed(sample: pd.DataFrame) -> pd.DataFrame:
-        found = numerics.kmeans(np.stack(sample.sort_values("standing")["vector"]), k)
-        return pd.DataFrame({key: sample[key].iloc[0], "cluster_no": range(len(found)), "centre": list(found)})
-
-    def fetch(rows: DataFrame) -> dict[str, np.ndarray]:
-        per_group: dict[str, list] = {}
-        for group, _, centre in sorted(collect_bounded(rows, MAX_CENTRES, "cluster centres")):
-            per_group.setdefault(group, []).append(centre)
-        return {group: np.array(found) for group, found in per_group.items()}
-
-    points = materialize(points)
-    sample = top_k(points, [key], [F.xxhash64(point_id), point_id], SEEDING_POINTS)
-    centres = fetch(sample.groupBy(key).applyInPandas(seed, f"{key} string, cluster_no int, centre array<double>"))
-    mean = F.array(*(F.avg(F.col("vector")[n]) for n in range(dimensions)))
-    is_close = partial(np.allclose, rtol=0, atol=SETTLED_SHIFT)
-    for _ in range(MAX_PASSES):
-        assigned = points.withColumn("cluster_no", _nearest_centre(centres, key))
-        previous, centres = centres, fetch(assigned.groupBy(key, "cluster_no").agg(mean))
-        if all(old.shape == centres[group].shape and is_close(old, centres[group]) for group, old in previous.items()):
-            break
-    return points.withColumn("cluster_no", _nearest_centre(centres, key))
+    Each group is clustered separately by MLlib, which seeds from all its points and iterates over all of them.
+    Of several attempts, the tightest counts.
+    """
+    points = _sparse_vectors(coordinates, key, point_id, axis, value)
+    names = collect_bounded(points.select(key).distinct(), MAX_GROUPS, "groups to cluster")
+    groups = [points.filter(F.col(key) == name) for (name,) in names]
+    fits = (partial(_fit, group, k, seed) for group in groups for seed in range(ATTEMPTS))
+    models = run_together(points.sparkSession, fits)
+    members = [points.limit(0).withColumn("cluster_no", F.lit(0))]
+    for first, group in zip(range(0, len(models), ATTEMPTS), groups):
+        tightest = min(models[first : first + ATTEMPTS], key=lambda model: model.summary.trainingCost)
+        members.append(tightest.transform(group))
+    return union_all(members).drop("features")

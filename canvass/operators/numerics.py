@@ -1,4 +1,4 @@
-"""The small, fixed-size calculations inside the tasks of the graph, clustering and regression operators."""
+"""The small, fixed-size calculations inside the tasks of the graph and regression operators."""
 
 import sys
 
@@ -20,34 +20,6 @@ def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.
     return roots
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=1)
-
-
-def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each point, the index of the closest centre."""
-    return _squared_distances(points, centres).argmin(axis=1)
-
-
-def kmeans(points: np.ndarray, k: int, attempts: int = 10, steps: int = 30) -> np.ndarray:
-    """The best centres of several seeded k-means++ runs; fewer than ``k`` if there are fewer distinct points."""
-    random = np.random.default_rng(0)
-
-    def attempt() -> np.ndarray:
-        centres = points[[random.integers(len(points))]]
-        while len(centres) < k and (gaps := _squared_distances(points, centres).min(axis=1)).any():
-            centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-        for _ in range(steps):
-            assigned, previous = nearest(points, centres), centres
-            centres = np.stack([points[assigned == n].mean(axis=0) for n in np.unique(assigned)])
-            if np.array_equal(centres, previous):
-                break
-        return centres
-
-    outcomes = [attempt() for _ in range(attempts)]
-    return min(outcomes, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
-
-
 def _onto_simplex(rows: np.ndarray) -> np.ndarray:
     """The closest matrix whose rows are non-negative and sum to 1."""
     descending = -np.sort(-rows, axis=1)
@@ -59,14 +31,14 @@ def stochastic_least_squares(xx: np.ndarray, xy: np.ndarray, tolerance: float, s
     """The row-stochastic R that minimizes ``|XR - Y|²``, given X'X and X'Y.
 
     Accelerated projected gradient descent stops once the duality gap proves the sum to be within
-    ``tolerance`` of its minimum.
+    ``tolerance`` of its minimum. Not getting there in so many ``steps`` is an error.
     """
     step_size = 1 / max(np.linalg.eigvalsh(xx)[-1], 1e-12)
     rates = ahead = np.full(xy.shape, 1 / xy.shape[1])
     for step in range(steps):
         gradient = 2 * (xx @ rates - xy)
         if (gradient * rates).sum() - gradient.min(axis=1).sum() <= tolerance:
-            break
+            return rates
         previous, rates = rates, _onto_simplex(ahead - step_size * (xx @ ahead - xy))
         ahead = rates + step / (step + 3) * (rates - previous)
-    return rates
+    raise ArithmeticError(f"the rates did not converge in {steps} steps")
