@@ -1,28 +1,31 @@
 """Connected components and shortest paths over edge lists.
 
-Both alternate a shuffle with a local step in which each task settles a bounded share of the edges. That
-keeps the number of iterations far below the length of the longest chain. Each iteration ends in a
-written table, so a lost executor costs at most one of them.
+Both need far fewer passes than the longest chain has links. Each pass ends in a written table, so a lost
+executor costs at most one of them.
 """
 
-import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.operators import numerics
-from canvass.operators.joins import with_totals
-from canvass.operators.ordering import number_rows
-from canvass.sources.tables import Passes, ddl, materialize, one_row
+from canvass.operators.joins import attach, lookup_join, salted_join, with_totals
+from canvass.sources.files import scratch_folder
+from canvass.sources.tables import Passes, ddl, materialize, one_row, read_table
 
 EDGES_PER_BLOCK = 100_000
 
+# A search that is still going after so many passes tries to double its stride, and again after each further one.
+PLAIN_PASSES = 6
+# Longer strides may take this many paths, or twice as many as there are edges if that is more.
+MAX_PATHS = 4_000_000
+
 
 def _merge_locally(links: DataFrame, edges_per_block: int) -> DataFrame:
     """Replace each block of links by links from its nodes to the smallest that they reach in it."""
@@ -95,57 +98,77 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, edges_per_block
     return rooted.withColumn("component", F.coalesce("component", node))
 
 
-def hop_counts(edges: DataFrame, start: str, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """``node`` and ``depth`` for all that the directed two-column ``edges`` lead to from ``start``.
+def links_by_two_shared(memberships: DataFrame) -> DataFrame:
+    """Links that connect the same members as linking all those that share at least two items would.
 
-    Edges are sorted and cut into blocks of a fixed size, which splits a hub and keeps similarly named
-    nodes, such as the pages of one settlement, together. Each block walks as far as its own edges go
-    and reports what it reached. Blocks that learn of a shorter way to one of their nodes walk again.
+    The input has the distinct pairs of member and item. Two members and their two items form a square, which
+    is found from its corner with the most pairs (Chiba and Nishizeki, 1985). Neither the members of a common
+    item nor the items of a large member are thus ever paired with each other.
     """
+    sized = memberships.toDF("member", "item")
+    for corner, other in (("member", "item"), ("item", "member")):
+        degrees = memberships.toDF("member", "item").groupBy(corner).agg(F.count("*").alias(f"n_{other}s"))
+        sized = lookup_join(sized, degrees, corner, [other])
+    sized = materialize(sized)
+
+    other_items = sized.selectExpr("member", "struct(n_members, item) AS other")
+    item_pairs = (
+        salted_join(sized.filter("n_members >= n_items"), other_items, "member", ["item"])
+        .filter("other < struct(n_members, item) AND other.n_members > 1")
+        .selectExpr("item", "other.item AS other_item", "member")
+    )
+    firsts = item_pairs.groupBy("item", "other_item").agg(F.min("member").alias("first"))
+    through_items = attach(item_pairs, firsts, ["item", "other_item"]).select("member", "first")
+
+    other_members = sized.selectExpr("item", "struct(n_items, member) AS other")
+    through_members = (
+        salted_join(sized.filter("n_items > n_members"), other_members, "item", ["member"])
+        .filter("other < struct(n_items, member)")
+        .groupBy("member", F.col("other.member").alias("first"))
+        .count()
+        .filter("count > 1")
+    )
+    return through_items.union(through_members.drop("count")).filter("member != first").distinct()
+
 
-    def walk(block_edges: pa.Table, seeds: pa.Table) -> pa.Table:
-        targets = defaultdict(list)
-        for source, target in zip(block_edges["node"].to_pylist(), block_edges["target"].to_pylist()):
-            targets[source].append(target)
-        queue = sorted(zip(seeds["best"].to_pylist(), seeds["node"].to_pylist()))
-        depths: dict[str, int] = {}
-        while queue:
-            depth, node = heapq.heappop(queue)
-            if node not in depths:
-                depths[node] = depth
-                for target in targets[node]:
-                    if target not in depths:
-                        heapq.heappush(queue, (depth + 1, target))
-        return pa.table(
-            {
-                "block": pa.repeat(seeds["block"][0], len(depths)),
-                "node": pa.array(depths, pa.string()),
-                "depth": pa.array(depths.values(), pa.int32()),
-            }
-        )
-
-    numbered = number_rows(edges.toDF("node", "target").distinct(), ["node", "target"])
-    blocks = numbered.select(F.expr(f"number DIV {edges_per_block}").alias("block"), "node", "target")
-
-    # One row per block and node: the depth which that block has walked from, and the best of any block.
-    known = blocks.select(
-        "block",
-        "node",
-        F.lit(True).alias("has_edges"),
-        F.lit(None).cast("int").alias("depth"),
-        F.when(F.col("node") == start, 0).alias("best"),
+def _longer_paths(paths: DataFrame, stride: int, max_paths: int) -> DataFrame | None:
+    """From all shortest paths of up to ``stride`` hops, those of up to twice as many; None if they may be too many."""
+    ends = F.array(
+        F.struct(F.col("source").alias("node"), F.lit(0).alias("arriving"), F.lit(1).alias("leaving")),
+        F.struct("node", (F.col("hops") == stride).cast("int").alias("arriving"), F.lit(0).alias("leaving")),
     )
-    is_behind = F.col("has_edges") & ~F.col("depth").eqNullSafe(F.col("best"))
-    while not (seeds := known.filter(is_behind).select("block", "node", "best")).isEmpty():
-        active = blocks.join(seeds.select("block").distinct(), "block", "left_semi")
-        grouped = active.groupBy("block").cogroup(seeds.toDF(*seeds.columns).groupBy("block"))
-        reached = grouped.applyInArrow(walk, "block bigint, node string, depth int")
-        known = materialize(
-            known.unionByName(reached, allowMissingColumns=True)
-            .groupBy("block", "node")
-            .agg(F.bool_or("has_edges").alias("has_edges"), F.min("depth").alias("depth"))
-            .withColumn("best", F.min("depth").over(Window.partitionBy("node")))
-        )
-    origin = one_row(edges.sparkSession, F.lit(start), F.lit(0))
-    depths = known.select("node", "depth").dropna().union(origin)
-    return depths.groupBy("node").agg(F.min("depth").alias("depth"))
+    at_nodes = paths.select(F.inline(ends)).groupBy("node").agg(F.expr("(sum(arriving) + 1D) * sum(leaving) AS n"))
+    if (at_nodes.agg(F.sum("n")).first()[0] or 0) > max_paths:
+        return None
+    first_legs = paths.filter(F.col("hops") == stride).selectExpr("source AS origin", "node AS source")
+    both_legs = salted_join(first_legs, paths, "source", ["origin"]).selectExpr("origin", "node", f"hops + {stride}")
+    return paths.union(both_legs).groupBy("source", "node").agg(F.min("hops").alias("hops"))
+
+
+def hop_counts(edges: DataFrame, start: str, max_paths: int = MAX_PATHS) -> DataFrame:
+    """``node`` and ``depth`` for all that the directed two-column ``edges`` lead to from ``start``.
+
+    Each pass joins the frontier to the stored edges and writes only the nodes that are new. A long search goes
+    on over stored paths of 2, 4, 8 and more hops, as long as these stay few, so a chain takes a few passes.
+    """
+    spark, stored = edges.sparkSession, Passes()
+    paths = stored.store(edges.toDF("source", "node").dropna().distinct().withColumn("hops", F.lit(1)))
+    folder, depth, stride, may_grow = scratch_folder(spark), 0, 1, True
+    new = one_row(spark, F.lit(start).alias("node"), F.lit(0).alias("depth"))
+    for pass_no in count():
+        new.write.parquet(f"{folder}/pass_no={pass_no}")
+        reached = read_table(spark, folder, "node string, depth int, pass_no int")
+        frontier = reached.filter(f"pass_no = {pass_no} AND depth = {depth}").select(F.col("node").alias("source"))
+        if frontier.isEmpty():
+            stored.release()
+            return reached.drop("pass_no")
+        if pass_no == PLAIN_PASSES:
+            max_paths = max(max_paths, 2 * paths.count())
+            paths = stored.store(lookup_join(paths, reached.select("node"), "node", ["source"], "left_anti"))
+        if pass_no >= PLAIN_PASSES and may_grow:
+            longer = _longer_paths(paths.select("source", "node", "hops"), stride, max_paths)
+            if may_grow := longer is not None:
+                paths, stride = stored.store(longer), 2 * stride
+        ahead = lookup_join(paths, frontier, "source", ["node"], "left_semi")
+        new = ahead.groupBy("node").agg((F.min("hops") + depth).alias("depth")).join(reached, "node", "left_anti")
+        depth += stride
