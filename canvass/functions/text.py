@@ -73,13 +73,3 @@ def plain_words(text: Column) -> Column:
 def trigrams(text: Column) -> Column:
     """The distinct runs of three code points in the lower-cased text."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit("(?s)(?=(...))."), 1))
-
-
-def typo_signatures(text: Column, min_length: int) -> Column:
-    """Hashes of which two texts share one if they are equal, or long enough and one typo apart.
-
-    A typo adds, drops, changes or moves a character; the hashes are of the text with at most one left out.
-    """
-    length = F.length(text)
-    left_out = F.sequence(F.when(length >= min_length, 0).otherwise(length), length)
-    return F.array_distinct(F.transform(left_out, lambda n: F.xxhash64(F.overlay(text, F.lit(""), n + 1, 1))))

@@ -7,15 +7,20 @@ texts that meet on a signature are compared, and then as a whole. No match is mi
 from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.operators.joins import attach, salted_join, with_totals
+from canvass.operators.joins import attach, lookup_join, salted_join, with_totals
 from canvass.sources.tables import materialize
 
 TEXTS_PER_TASK = 1000
 
 SEGMENTS = 8
+# Up to so many texts under one signature are always compared in pairs.
+CROWD_SIZE = 24
+
+# A needle is looked up by at most so many of its first characters.
+PROBE_LENGTH = 64
 
 # What at most one edit in each of two segments can do: how much longer the text gets, and how far the
 # part between the two segments moves. The mirror images are found from the other text's side.
@@ -142,7 +147,7 @@ def _segment_signatures(texts: DataFrame) -> DataFrame:
         _between(cut(second + 1) + growth, length + growth),
     )
     return (
-        texts.select("text", F.inline(F.array(*edits)))
+        texts.select("id", "text", F.inline(F.array(*edits)))
         .withColumn("length", F.length("text") - growth)
         .filter(length >= 0)
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 2))))
@@ -152,16 +157,15 @@ def _segment_signatures(texts: DataFrame) -> DataFrame:
         .select(
             F.xxhash64(length, first, second, *rest).alias("signature"),
             ((growth == 0) & (shift == 0)).alias("is_own"),
-            "text",
-            "length",
+            "id",
         )
     )
 
 
 def _links_by_template(texts: DataFrame) -> DataFrame:
-    """Link texts through templates: three fixed parts with two gaps of at most one character.
+    """Link the ids of each ``scope``'s texts through templates: three fixed parts with two gaps of at most a character.
 
-    All texts that fit one template are within two edits of each other, so linking each to the smallest
+    All texts that fit one template are within two edits of each other, so linking each to the first
     of them connects the same texts as listing every pair would.
     """
     end = F.length("text")
@@ -171,70 +175,127 @@ def _links_by_template(texts: DataFrame) -> DataFrame:
         widths = F.sequence(f"gap_{n}", F.least(F.col(f"gap_{n}") + 1, end))
         gaps = gaps.withColumn(f"gap_{n}_end", F.explode(widths))
     template = F.struct(
+        "scope",
         _between(F.lit(0), F.col("gap_1")),
         _between(F.col("gap_1_end"), F.col("gap_2")),
         _between(F.col("gap_2_end"), end),
     )
-    fits = gaps.select("text", template.alias("template"))
-    shared = fits.groupBy("template").agg(F.min("text").alias("other"), F.max("text").alias("largest"))
-    shared = shared.filter(F.col("other") != F.col("largest")).hint("merge")
-    return attach(fits, shared, ["template"]).select("text", "other")
+    fits = gaps.select("id", template.alias("template"))
+    shared = fits.groupBy("template").agg(F.min("id").alias("other_id"), F.max("id").alias("last_id"))
+    return attach(fits, shared.filter("other_id != last_id").hint("merge"), ["template"]).select("id", "other_id")
 
 
-def two_edit_links(texts: DataFrame, crowd_size: int | None = None) -> DataFrame:
-    """Links ``(text, other)`` that connect exactly those distinct texts which chains of two-edit steps do.
+def _common_start(text: Column) -> Column:
+    """The aggregate of how many first characters all texts share, which is how many the least and greatest do."""
+    least, greatest = F.min(text), F.max(text)
+    agree = F.zip_with(F.split(least, ""), F.split(greatest, ""), lambda a, b: a.eqNullSafe(b))
+    return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+
 
-    An edit inserts, deletes or substitutes one code point. Texts under a rare signature are compared.
-    Those under a crowded one, such as numbered names, are linked through templates instead, at a cost
-    that is linear in their number.
+def _trimmed_crowds(members: DataFrame) -> DataFrame:
+    """The signatures for which templates are cheaper than pairs, with what all their texts start and end with.
 
-    Args:
-        crowd_size: the number of texts beyond which a signature is crowded. By default it is where
-            comparing would cost about as much as the templates, which grow with the squared length.
+    That part changes no edit distance, so templates are needed only for what lies between: of numbered names,
+    just the number. Their cost grows with the square of its length, and that of pairs with the crowd.
     """
-    signed = _segment_signatures(spread(texts.toDF("text"), "text"))
-    crowd = F.lit(crowd_size) if crowd_size else F.pow(F.max("length"), 2) / 2
-    meetings = (
-        signed.groupBy("signature")
-        .agg(
-            (F.bool_or("is_own") & (F.count("*") > 1)).alias("is_shared"),
-            (F.count("*") > crowd).alias("is_crowded"),
-        )
-        .filter("is_shared")
+    crowds = members.groupBy("signature").agg(
+        _common_start(F.col("text")).alias("n_first"),
+        _common_start(F.reverse("text")).alias("n_last"),
+        F.min(F.length("text")).alias("shortest"),
+        F.max(F.length("text")).alias("longest"),
+        F.min("text").alias("example"),
+        F.count("*").alias("size"),
     )
+    scope = F.unhex(F.sha1(F.to_json(F.array(F.left("example", "n_first"), F.right("example", "n_last")))))
+    return (
+        crowds.withColumn("n_last", F.least("n_last", F.col("shortest") - F.col("n_first")))
+        .filter("size > pow(longest - n_first - n_last, 2) / 2")
+        .select("signature", "n_first", "n_last", scope.alias("scope"))
+    )
+
+
+def two_edit_links(texts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """Links ``(text, other)`` that connect exactly those distinct texts which chains of two-edit steps do.
+
+    An edit inserts, deletes or substitutes one code point. Texts under a rare signature are compared. Those
+    under one with more than ``crowd_size``, such as numbered names, are linked through templates where that is
+    cheaper, at a cost that is linear in their number. Only ids meet on the signatures.
+    """
+    named = materialize(spread(texts.toDF("text"), "text").withColumn("id", F.monotonically_increasing_id()))
+
+    def with_texts(pairs: DataFrame) -> DataFrame:
+        return pairs.join(named, "id").join(named.toDF("other", "other_id"), "other_id").select("text", "other")
+
+    signed = _segment_signatures(spread(named, "id"))
+    meetings = signed.groupBy("signature").agg(F.bool_or("is_own").alias("has_own"), F.count("*").alias("size"))
     # Size estimates ignore exploded rows, so the hint keeps Spark from broadcasting on a wrong guess.
-    met = materialize(attach(signed, meetings.hint("merge"), ["signature"]))
+    met = materialize(attach(signed, meetings.filter("has_own AND size > 1").hint("merge"), ["signature"]))
 
-    few = met.filter(~F.col("is_crowded"))
+    many = met.filter(F.col("size") > crowd_size).select("signature", "id").join(named, "id")
+    crowds = materialize(_trimmed_crowds(many))
+    few = lookup_join(met, crowds.select("signature"), "signature", ["id"], "left_anti")
+    owners = few.filter("is_own").select("signature", F.col("id").alias("other_id"))
+    meeting = salted_join(few.select("signature", "id"), owners, "signature", ["id"], CROWD_SIZE)
     # Two texts can meet on many signatures. Storing the distinct pairs has each compared only once.
-    pairs = materialize(
-        few.join(few.filter("is_own").select("signature", F.col("text").alias("other")), "signature")
-        .filter(F.col("text") != F.col("other"))
-        .select("text", "other")
-        .distinct()
+    pairs = meeting.filter("id != other_id").selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
+    links = with_texts(materialize(pairs.distinct())).filter(F.levenshtein("text", "other", 2) >= 0)
+    if crowds.isEmpty():
+        return links
+    core = _between(F.col("n_first"), F.length("text") - F.col("n_last")).alias("text")
+    cores = lookup_join(many, crowds, "signature", ["id"]).select("scope", "id", core)
+    stars = _links_by_template(spread(cores, "id").distinct()).filter("id != other_id").distinct()
+    return links.union(with_texts(materialize(stars)))
+
+
+def typo_signatures(texts: DataFrame, key: str, text: str, min_length: int) -> DataFrame:
+    """``key`` and ``signature`` rows, such that two texts share one if they are equal, or long enough and a typo apart.
+
+    A typo adds, drops, changes or moves a character, so the signatures are hashes of the text with at most one
+    left out. A hash combines one value per character and place, so that running totals give all of them at a
+    cost that is linear in the length. Each key must have one row.
+    """
+    characters = F.array_append(F.array_remove(F.split(text, ""), ""), "")
+    spelled = spread(texts, key).select(key, F.posexplode(characters).alias("place", "character"))
+    # The empty character at the end counts for nothing, and leaving it out gives the hash of the whole text.
+    in_place, moved_up = (
+        F.when(F.col("character") != "", F.xxhash64("character", F.col("place") - shift)).otherwise(0) for shift in (0, 1)
     )
-    links = pairs.filter(F.levenshtein("text", "other", 2) >= 0)
-    crowded = met.filter("is_crowded").select("text")
-    if not crowded.isEmpty():
-        links = links.union(_links_by_template(spread(crowded, "text").distinct()))
-    return links.filter(F.col("text") != F.col("other")).distinct()
+    so_far = Window.partitionBy(key).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    after = F.bit_xor(moved_up).over(whole).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
+    is_wanted = (F.col("character") == "") | (F.count("*").over(whole) > min_length)
+    signed = spelled.select(key, before.bitwiseXOR(after).alias("signature"), is_wanted.alias("is_wanted"))
+    return signed.filter("is_wanted").select(key, "signature").distinct()
 
 
 def contained_texts(needles: DataFrame, haystacks: DataFrame) -> DataFrame:
-    """The needles, as ``text``, that occur inside a longer haystack.
+    """The distinct needles, as ``text``, that occur inside a longer haystack.
 
-    Each haystack offers its substrings of just those lengths that some needle has, which turns the
-    search into an equality join.
+    Each haystack offers its substrings of just those lengths that some needle has, which turns the search into
+    an equality join. A long needle is joined by its start and then looked for in the haystacks that have it, so
+    the cost stays linear in the length of the texts.
     """
     needles = needles.toDF("text")
-    lengths = needles.agg(F.collect_set(F.length("text"))).scalar()
-    start, length = F.col("start"), F.col("length")
+    stacks = materialize(spread(haystacks.toDF("stack"), "stack").withColumn("id", F.monotonically_increasing_id()))
+    probes = F.regexp_extract_all("stack", F.lit(f"(?s)(?=(.{{1,{PROBE_LENGTH}}}))."), 1)
+    offered = (
+        stacks.select("id", F.posexplode(F.array_distinct(probes)).alias("place", "probe"))
+        # Only a probe that is its whole haystack may not match in full.
+        .withColumn("usable", F.length("probe") - ((F.col("place") == 0).cast("int")))
+    )
+    lengths = needles.filter(F.length("text") < PROBE_LENGTH).agg(F.collect_set(F.length("text"))).scalar()
     substrings = (
-        spread(haystacks.toDF("text"), "text")
-        .withColumn("lengths", lengths)
-        .select("text", F.explode_outer("lengths").alias("length"))
-        .filter(length < F.length("text"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("text") - length)))
-        .select(_between(start, start + length).alias("text"))
+        offered.withColumn("lengths", lengths)
+        .select("probe", "usable", F.explode_outer("lengths").alias("length"))
+        .filter("length <= usable")
+        .select(F.left("probe", "length").alias("text"))
+    )
+    short = needles.join(substrings.distinct().hint("merge"), "text", "left_semi")
+    long = (
+        needles.filter(F.length("text") >= PROBE_LENGTH)
+        .join(offered.hint("merge"), F.left("text", F.lit(PROBE_LENGTH)) == F.col("probe"))
+        .join(stacks, "id")
+        .filter(F.contains("stack", "text") & (F.col("stack") != F.col("text")))
     )
-    return needles.join(substrings.distinct().hint("merge"), "text", "left_semi")
+    return short.union(long.select("text")).distinct()

@@ -6,17 +6,17 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.functions.names import person_key
 from canvass.functions.tallies import leader, share_of
-from canvass.functions.text import trigrams, typo_signatures
-from canvass.operators.graphs import with_component
-from canvass.operators.joins import attach, with_totals
+from canvass.functions.text import trigrams
+from canvass.operators.graphs import links_by_two_shared, with_component
+from canvass.operators.joins import attach, lookup_join, with_totals
 from canvass.operators.ordering import top_k
 from canvass.operators.reshape import union_all
-from canvass.operators.similarity import jaccard_pairs, spread
+from canvass.operators.similarity import jaccard_pairs, typo_signatures
 from canvass.plans.precincts import PLACE
 from canvass.sources.tables import materialize, one_row
 
@@ -29,6 +29,8 @@ MIN_TYPO_LENGTH = 8
 CANDIDACY = ("candidate_cid", "election_year", *PLACE, "org_nid")
 PERSON_ID_DIGITS = 24
 
+RUNNER = ("candidate_cid", "org_nid")
+
 
 def top_by_place(candidate_votes: DataFrame, k: int = 3) -> DataFrame:
     """The strongest candidates of each place and election. Ties share a standing, and all stay."""
@@ -112,21 +114,24 @@ def _candidacies(candidate_votes: DataFrame) -> DataFrame:
             F.bool_or("has_twin").alias("has_twin"),
         )
     )
-    node = F.sha1(F.to_json(F.array("name", *PLACE, F.when(F.col("is_shared"), F.col("org_nid")))))
+    needs_org = F.col("is_shared") | F.col("election_year").isNull()
+    node = F.sha1(F.to_json(F.array("name", *PLACE, F.when(needs_org, F.col("org_nid")))))
     return with_totals(candidacies, ["name", *PLACE], is_shared=F.bool_or("has_twin")).withColumn("node", node)
 
 
 def _same_person_links(candidacies: DataFrame) -> DataFrame:
     """Link each node to the first that shares a clue with it, so that none are compared in pairs."""
-    in_any_place = F.array(F.xxhash64("name"))
-    in_this_place = F.transform(typo_signatures(F.col("name"), MIN_TYPO_LENGTH), lambda typo: F.xxhash64(typo, *PLACE))
-    clues = spread(candidacies, "node").select(
-        "node",
-        F.xxhash64("election_year", "org_nid").alias("ticket"),
-        F.explode(F.concat(in_any_place, in_this_place)).alias("clue"),
-    )
-    shared = clues.groupBy("clue", "ticket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    return attach(clues, shared.filter("first <> last").hint("merge"), ["clue", "ticket"]).select("node", "first")
+    located = candidacies.dropna(subset="election_year")
+    typos = typo_signatures(located.select("node", "name").distinct(), "node", "name", MIN_TYPO_LENGTH)
+    tickets = located.select("node", F.xxhash64("election_year", "org_nid", *PLACE).alias("ticket"))
+    in_this_place = tickets.join(typos, "node").select("node", F.xxhash64("ticket", "signature").alias("clue"))
+    clues = materialize(in_this_place.union(located.select("node", F.xxhash64("election_year", "org_nid", "name"))))
+    shared = clues.groupBy("clue").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    links = attach(clues, shared.filter("first <> last"), ["clue"]).select("node", "first")
+
+    namesakes = located.groupBy("name", "org_nid").agg(F.min("node").alias("first"))
+    adopted = candidacies.filter("election_year IS NULL").join(namesakes, ["name", "org_nid"])
+    return links.union(adopted.select("node", "first"))
 
 
 def resolve_identities(candidate_votes: DataFrame) -> DataFrame:
@@ -139,6 +144,9 @@ def resolve_identities(candidate_votes: DataFrame) -> DataFrame:
       organization must agree too;
     * the same name for the same organization in the same year, as a constituency spans places;
     * names one typo apart for the same organization, year and place.
+
+    A candidacy on a page without metadata has a null year and place. It joins one person of its name and
+    organization if there is any, and never connects two.
     """
     candidacies = materialize(_candidacies(candidate_votes))
     people = with_component(candidacies, "node", _same_person_links(candidacies))
@@ -150,3 +158,45 @@ def resolve_identities(candidate_votes: DataFrame) -> DataFrame:
     )
     person_id = F.concat(F.lit("pe-"), F.substring("component", 1, PERSON_ID_DIGITS)).alias("person_id")
     return attach(people, usual_names, ["component"]).select(*CANDIDACY, person_id, "person_name", "n_records", "votes")
+
+
+def constituencies(candidate_votes: DataFrame) -> DataFrame:
+    """Give each candidate-ballot precinct its constituency, which the source doesn't name, as its ``first_pid``.
+
+    A runner is a candidate together with an organization. Precincts of one year that share two runners voted
+    on the same seat; one shared runner might be a namesake.
+    """
+    runs = candidate_votes.filter("is_individual")
+    runner = F.unhex(F.sha1(F.to_json(F.struct("election_year", *RUNNER))))
+    links = links_by_two_shared(runs.select("precinct_pid", runner))
+    precincts = runs.select("precinct_pid", "election_year", "held_date").distinct()
+    return with_component(precincts, "precinct_pid", links).withColumnRenamed("component", "first_pid")
+
+
+def constituency_winners(candidate_votes: DataFrame, members: DataFrame) -> DataFrame:
+    """The strongest runner of each constituency on its last polling day, and the ``margin`` over the second."""
+    seats = members.groupBy("first_pid", "election_year").agg(
+        F.count("*").alias("n_precincts"), F.max("held_date").alias("decided_on")
+    )
+    deciding = lookup_join(members.drop("election_year"), seats, "first_pid", ["precinct_pid"])
+    seat = ["first_pid", "election_year", "n_precincts", "decided_on"]
+    sums = (
+        candidate_votes.select("precinct_pid", *RUNNER, "votes")
+        .join(deciding.filter("held_date = decided_on"), "precinct_pid")
+        .groupBy(*seat, *RUNNER)
+        .agg(F.sum("votes").alias("votes"))
+    )
+
+    def of(standing: int, column: str) -> Column:
+        return F.max(F.when(F.col("standing") == standing, F.col(column)))
+
+    return (
+        top_k(sums, seat, [F.desc("votes"), *RUNNER], 2)
+        .groupBy(*seat)
+        .agg(
+            of(1, "candidate_cid").alias("winner_cid"),
+            of(1, "org_nid").alias("winner_nid"),
+            of(1, "votes").alias("winner_votes"),
+            (of(1, "votes") - of(2, "votes")).alias("margin"),
+        )
+    )

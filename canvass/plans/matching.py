@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.names import members, spelling_key
-from canvass.functions.text import plain_words, typo_signatures
+from canvass.functions.text import plain_words
 from canvass.operators.joins import attach
 from canvass.operators.ordering import number_rows
 from canvass.operators.reshape import union_all
-from canvass.operators.similarity import contained_texts, spread
+from canvass.operators.similarity import contained_texts, typo_signatures
 from canvass.plans.parties import party_records
 from canvass.profiles import Rulebook
 from canvass.session import run_together
@@ -114,14 +114,19 @@ def _wordings(spellings: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _variants(wordings: DataFrame) -> DataFrame:
-    """For each text, the weightiest other text that has a spelling at most one typo from one of its own."""
-    keyed = spread(wordings, "spelling").withColumn("key", spelling_key(F.col("spelling"))).filter("key <> ''")
-    signed = keyed.withColumn("signature", F.explode(typo_signatures(F.col("key"), MIN_TYPO_LENGTH)))
+    """For each text, the weightiest other text that has a spelling at most one typo from one of its own.
+
+    Wordings are numbered by their weight, and only these numbers meet on the signatures.
+    """
+    keyed = wordings.withColumns({"key": spelling_key(F.col("spelling")), "brevity": -F.length("text")})
+    ranked = number_rows(keyed.filter("key <> ''"), ["is_term", "n_cells", "brevity", "text", "key", "spelling"])
     # Names that differ in a number are different names.
-    signed = signed.withColumn("digits", F.regexp_replace("key", r"\P{Nd}+", ""))
-    meeting = ["rule_set", "signature", "digits"]
-    standing = F.struct("is_term", "n_cells", (-F.length("text")).alias("brevity"), "text", "key", "spelling")
-    weightiest = signed.groupBy(*meeting).agg(F.max(standing).alias("usual"))
+    kinds = ranked.select("number", F.xxhash64("rule_set", F.regexp_replace("key", r"\P{Nd}+", "")).alias("kind"))
+    signed = materialize(typo_signatures(ranked, "number", "key", MIN_TYPO_LENGTH).join(kinds, "number"))
+    weightiest = signed.groupBy("signature", "kind").agg(F.max("number").alias("usual_number"))
+    met = attach(signed, weightiest, ["signature", "kind"]).filter("number <> usual_number")
+    usual = ranked.selectExpr("number AS usual_number", "struct(n_cells, text, key, spelling) AS usual")
+    pairs = met.select("number", "usual_number").distinct().join(ranked, "number")
 
     same_letters = F.col("key") == F.col("usual.key")
     rarity = F.when(F.length("key") <= MAX_ABBREVIATION_LENGTH, ABBREVIATION_RARITY).otherwise(TYPO_RARITY)
@@ -133,10 +138,10 @@ def _variants(wordings: DataFrame) -> DataFrame:
         F.col("usual.spelling").alias("name_b"),
     )
     return (
-        attach(signed, weightiest.hint("merge"), meeting)
+        attach(pairs, usual, ["usual_number"])
         .filter((F.col("text") != F.col("usual.text")) & ~F.col("is_term") & (same_letters | is_rare))
         .groupBy("rule_set", F.col("text").alias("old_text"), "n_cells")
-        .agg(F.max_by(offer, F.struct(same_letters, "usual", offer)).alias("offer"))
+        .agg(F.max_by(offer, F.struct(same_letters, "usual_number", offer)).alias("offer"))
         .select("rule_set", "old_text", "n_cells", "offer.*")
     )
 

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canvass.jobs.load import build_table
 from canvass.plans import candidates
+from canvass.plans.candidates import RUNNER
 from canvass.plans.scrape import Scrape
 from canvass.profiles import DEFAULT, Profile
+from canvass.sources.files import scratch_folder
+from canvass.sources.tables import materialize, replace_table
 
 
 def top_candidates_by_place(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
@@ -35,4 +38,13 @@ def similar_candidate_names(spark: SparkSession, folder: str, profile: Profile =
 
 def resolve_candidate_identities(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """One id per person, merging spelling variants and telling namesakes apart."""
-    return candidates.resolve_identities(Scrape(spark, folder, profile).candidate_votes)
+    votes = Scrape(spark, folder, profile).located_sums("candidate_cid", "org_nid", how="left")
+    return candidates.resolve_identities(votes.dropna(subset="candidate_cid"))
+
+
+def constituency_winners(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
+    """The single-member constituencies, rebuilt from the candidates on each ballot, and the winner of each."""
+    ballots = Scrape(spark, folder, profile).candidate_votes
+    runs = materialize(ballots.select("precinct_pid", "is_individual", "election_year", "held_date", *RUNNER, "votes"))
+    members = replace_table(candidates.constituencies(runs), f"{scratch_folder(spark)}/precinct_constituency")
+    return candidates.constituency_winners(runs, members)

@@ -5,13 +5,15 @@ import random
 from fractions import Fraction
 from hashlib import md5
 from itertools import combinations, groupby
+from pathlib import Path
 from statistics import median
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from canvass.functions.text import trigrams
-from canvass.operators import cells, graphs, joins, ordering, reshape, similarity
+from canvass.operators import cells, graphs, joins, numerics, ordering, reshape, similarity
 from canvass.operators.constraints import Entity, check_constraints
 from tests.support.tables import as_on_a_cluster, assert_same_rows, final_plan, rows_of, settings, table
 
@@ -70,7 +72,7 @@ def test_a_single_huge_table_is_repaired_by_all_tasks(spark):
 def test_labels_lifted_by_value_take_equal_cells_with_them(spark):
     lines = table("page", 0, ("No", "Who", "For", "Votes"), ("3", "Ann", "Red", "3"), ("4", "Same", "Same", "9"))
     blocks = cells.gather_blocks(spark.createDataFrame(lines, CELLS))
-    lifted = cells.lift_labels(blocks, {"no": "No", "who": "Who", "org": "For"}, by_value=True)
+    lifted = cells.lift_labels_by_value(blocks, {"no": "No", "who": "Who", "org": "For"})
     assert_same_rows(lifted.select("who", "org", "value"), [("Same", None, "9")])
 
 
@@ -98,11 +100,12 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, how):
 
 
 @pytest.mark.parametrize("keep", [True, False])
-@pytest.mark.parametrize("max_bytes, is_shuffled", [(100, False), (0, True)])
-def test_filtering_by_keys_broadcasts_only_few_of_them(spark, keep, max_bytes, is_shuffled):
+@pytest.mark.parametrize("max_bytes, is_shuffled", [(1000, False), (0, True)])
+def test_a_lookup_broadcasts_only_a_small_table(spark, monkeypatch, keep, max_bytes, is_shuffled):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
     rows = spark.range(30_000).selectExpr("string(if(id < 25000, 0, id % 3)) AS key", "id")
     keys = spark.createDataFrame(["0", "2", "2", "absent"], "string").toDF("key")
-    filtered = joins.filter_by_keys(rows, keys, ["id"], keep, max_bytes)
+    filtered = joins.lookup_join(rows, keys, "key", ["id"], "left_semi" if keep else "left_anti")
     assert ("SortMergeJoin" in final_plan(filtered)) == is_shuffled
     assert_same_rows(filtered, [row for row in rows_of(rows) if (row[0] != "1") == keep])
 
@@ -147,26 +150,42 @@ def test_tickets_are_drawn_in_order_from_each_group(spark):
     assert_same_rows(ordering.first_by_ticket(rows, ["name"], ["ticket"], one_in=7), expected)
 
 
-def test_components_of_a_chain_a_hub_and_loners(spark, chance):
+@pytest.mark.parametrize("edges_per_block", [150, graphs.EDGES_PER_BLOCK])
+def test_components_of_a_chain_a_hub_and_loners(spark, chance, edges_per_block):
     nodes = [f"n{n}" for n in range(900)]
     chance.shuffle(nodes)
     links = [*zip(nodes[:300], nodes[1:300]), *((nodes[300], node) for node in nodes[300:600])]
     links += [tuple(chance.sample(nodes[600:], 2)) for _ in range(120)]
     chance.shuffle(links)
     edges = spark.createDataFrame(links * 2, "a string, b string")
-    found = graphs.with_component(spark.createDataFrame(nodes, "string"), "value", edges)
+    found = graphs.with_component(spark.createDataFrame(nodes, "string"), "value", edges, edges_per_block)
     assert_same_rows(found, components(nodes, links).items())
 
 
-def test_hop_counts_take_the_shortest_way_across_blocks(spark, chance):
-    links = [(f"{n:03}", f"{n + 1:03}") for n in range(200)] + [("island", "000"), ("200", "000")]
-    links += [(f"{chance.randrange(200):03}", f"{chance.randrange(200):03}") for _ in range(8)]
-    depths, level, depth = {}, {"000"}, 0
+def test_members_with_two_shared_items_are_connected(spark, chance):
+    items = {f"m{n}": {0, *chance.sample(range(1, 400), chance.randint(0, 3))} for n in range(150)}
+    items |= {"large": set(range(1, 400, 2)), "larger": set(range(396, 700)), "apart": set(range(699, 900))}
+    memberships = spark.createDataFrame([(member, item) for member in items for item in items[member]], "m string, i int")
+    near = {(a, b) for a in items for b in items if len(items[a] & items[b]) > 1}
+    links = rows_of(graphs.links_by_two_shared(memberships))
+    assert set(links) <= near and components(items, links) == components(items, near)
+
+
+@pytest.mark.parametrize("n_nodes, max_paths, most_passes", [(1000, graphs.MAX_PATHS, 20), (14, 0, 16)])
+def test_hop_counts_take_the_shortest_way_and_keep_only_the_depths(spark, chance, n_nodes, max_paths, most_passes):
+    links = [(str(n), str(n + step)) for n in range(n_nodes) for step in (1, -1)] + [("island", "0"), ("9", "0")]
+    links += [(str(n), str(n + chance.randrange(4))) for n in range(0, n_nodes, 7)]
+    depths, level, depth = {}, {"0"}, 0
     while level := level - depths.keys():
         depths |= dict.fromkeys(level, depth)
         level, depth = {b for a, b in links if a in level}, depth + 1
-    edges = spark.createDataFrame(links, "a string, b string")
-    assert_same_rows(graphs.hop_counts(edges, "000", edges_per_block=60), depths.items())
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    found = graphs.hop_counts(spark.createDataFrame(links, "a string, b string"), "0", max_paths)
+    assert_same_rows(found, depths.items())
+    (kept,) = set(shared.iterdir()) - before
+    assert len(list(kept.glob("pass_no=*"))) <= most_passes
 
 
 @pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(1, 2)])
@@ -188,7 +207,7 @@ def test_jaccard_pairs_are_complete_for_all_lengths(spark, chance, threshold):
 def test_two_edit_links_miss_no_connection(spark, chance, crowd_size):
     originals = ["".join(chance.choices("abcdő", k=chance.randint(0, 24))) for _ in range(70)]
     texts = {misspell(chance, text, edits) for text in originals for edits in (0, 2, 2, 3)}
-    texts = sorted(texts | {f"list number {chance.randrange(10**4)}" for _ in range(25)})
+    texts = sorted(texts | {f"list number {chance.randrange(10**4)}{end}" for end in ("", " of ours") * 25})
     near = {(a, b) for a, b in combinations(texts, 2) if abs(len(a) - len(b)) <= 2 and edit_distance(a, b) <= 2}
 
     links = rows_of(similarity.two_edit_links(spark.createDataFrame(texts, "string"), crowd_size))
@@ -197,10 +216,33 @@ def test_two_edit_links_miss_no_connection(spark, chance, crowd_size):
     assert pairs == near or crowd_size < len(texts)
 
 
-def test_contained_texts(spark):
-    needles = spark.createDataFrame(["RED", "GREEN", "N P", "BLUE.", "ÉR"], "string")
-    haystacks = spark.createDataFrame(["RED", "GREEN PARTY", "BLUE", "FEHÉR"], "string")
-    assert_same_rows(similarity.contained_texts(needles, haystacks), [("GREEN",), ("N P",), ("ÉR",)])
+def test_numbered_names_are_linked_without_comparing_them_in_pairs(spark):
+    names = [f"Independent Association of the Residents of Ward No. {n:03}" for n in range(1000)]
+    links = rows_of(similarity.two_edit_links(spark.createDataFrame(names, "string")))
+    assert len(set(components(names, links).values())) == 1 and len(links) < 20 * len(names)
+
+
+def test_typo_signatures_meet_for_one_typo_at_any_length(spark, chance):
+    long = "".join(chance.choices("abcdő😀", k=20_000))
+    near = [("party", "party"), ("party", "paty"), ("party", "patry"), ("party", "pärty"), ("", "")]
+    near += [(long, long[:777] + long[778:]), (long, long[1:] + long[0])]
+    pairs = [*near, ("party", "pay"), ("abc", "abd"), (long, long[2:])]
+    texts = spark.createDataFrame(enumerate(text for pair in pairs for text in pair), "n int, text string")
+    signed = similarity.typo_signatures(texts, "n", "text", 4).groupBy(F.expr("n DIV 2"), "signature").count()
+    assert {pairs[n] for n, _, n_texts in rows_of(signed) if n_texts == 2} == set(near)
+
+
+def test_contained_texts(spark, chance):
+    long = "".join(chance.choices("abcdő😀\n", k=20_000))
+    contained = ["GREEN", "N P", "ÉR", long[5:68], long[5:69], long[-65:], long[:-1], "x" * 63]
+    needles = spark.createDataFrame([*contained, "RED", "BLUE.", long, long[:99] + "?", "x" * 64], "string")
+    haystacks = spark.createDataFrame(["RED", "GREEN PARTY", "BLUE", "FEHÉR", long, "x" * 64], "string")
+    assert_same_rows(similarity.contained_texts(needles, haystacks), zip(contained))
+
+
+def test_rates_that_do_not_converge_are_an_error():
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        numerics.stochastic_least_squares(np.array([[2.0, 1.9], [1.9, 2.0]]), np.eye(2) / 50, 1e-12, steps=2)
 
 
 def test_pivot_and_unpivot_undo_each_other(spark):
