@@ -5,7 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,15 +13,17 @@ from canvass.jobs import revise
 from canvass.jobs.append import append_batch
 from canvass.jobs.export import export_results
 from canvass.jobs.harvest import Harvest
-from canvass.jobs.load import IncompleteModelError, Load, read_model, with_loaded_votes
+from canvass.jobs.load import Load, with_loaded_votes
+from canvass.jobs.releases import IncompleteModelError, Release, read_model
 from canvass.operators.constraints import check_constraints
 from canvass.plans.model import ENTITIES
 from canvass.plans.scrape import Scrape
-from canvass.profiles import DEFAULT
+from canvass.profiles import DEFAULT, Measures, ProfileError
 from canvass.profiles.hungarian import HUNGARIAN
 from canvass.queries import catalogue
 from canvass.session import build_session
 from canvass.sources.inputs import SchemaError
+from canvass.sources.layouts import Source
 from canvass.sources.tables import materialize, row_counts
 from canvass.streaming.fetches import CrawlProgress, FetchHealth, LinkDiscovery, PageArchive, PageVotes
 from canvass.streaming.revisions import LeadChanges, LiveTally
@@ -42,9 +44,12 @@ SHOWN_ROWS = 50
 
 
 def _scrape(options: argparse.Namespace) -> Scrape:
+    def given(*names: str) -> dict[str, str]:
+        return {name: value for name in names if (value := getattr(options, name))}
+
     profile = PROFILES[options.profile]
-    if options.base_url:
-        profile = replace(profile, site=replace(profile.site, base_url=options.base_url))
+    site = replace(profile.site, **given("base_url", "listing_script"))
+    profile = replace(profile, site=site, measures=profile.measures._replace(**given(*Measures._fields)))
     return Scrape(build_session(options.master), options.input, profile)
 
 
@@ -80,15 +85,20 @@ def _harvest(options: argparse.Namespace) -> None:
 
 def _convert(options: argparse.Namespace) -> None:
     """Replace the output's cells and precinct metadata, which the load reads, with those of a stored crawl."""
-    harvest = Harvest(_scrape(options), options.output)
-    dates = {int(day): date.fromisoformat(text) for day, text in options.date}
-    regions = {int(number): name for number, name in options.region}
-    _show(row_counts({"result_cells": harvest.result_cells(), "precinct_meta": harvest.precinct_meta(dates, regions)}))
+    _show(Harvest(_scrape(options), options.output).precinct_meta().groupBy("problem").count())
+
+
+def _build(options: argparse.Namespace) -> None:
+    """Convert a stored crawl and publish it as a new release of the ten model tables."""
+    _show(row_counts(Harvest(_scrape(options), options.output).model()))
 
 
 def _load(options: argparse.Namespace) -> int:
-    """Replace the ten model tables with those of the input's cells and precinct metadata."""
-    load = Load(_scrape(options), options.output, options.compat)
+    """Publish the input's cells and precinct metadata as a new release of the ten model tables."""
+    paths = {"result_cells": options.cells, "precinct_meta": options.metadata}
+    sources = {name: Source(path, dict(options.column)) for name, path in paths.items() if path}
+    scrape = _scrape(options).reading(**sources)
+    load = Load(scrape, options.output, options.compat, options.change_log, partial(print, "written:", file=sys.stderr))
     if options.strict:
         return _show_violations(load.run_if_guards_pass(options.resume))
     load.run(options.resume)
@@ -96,6 +106,11 @@ def _load(options: argparse.Namespace) -> int:
     return 0
 
 
+def _restore(options: argparse.Namespace) -> None:
+    """Make an earlier release of the model in the input folder the current one again."""
+    Release(build_session(options.master), options.input, options.release).publish()
+
+
 def _append(options: argparse.Namespace) -> None:
     """Add the input's precincts and votes, such as a new polling day, to a loaded model."""
     batch = _scrape(options)
@@ -146,20 +161,27 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--output", required=True, help="folder that receives the tables")
         added.add_argument("--profile", choices=PROFILES, default="default", help="wording and rules of the source")
         added.add_argument("--base-url", help="address under which the crawled pages lie, ending in a slash")
+        added.add_argument("--listing-script", help="script that serves the station listings")
+        for measure in Measures._fields:
+            added.add_argument(f"--{measure.replace('_', '-')}", metavar="HEADER", help="summary header of this count")
         added.add_argument("--master", help="Spark master, unless spark-submit names it")
         return added
 
     command("harvest", _harvest)
-
-    convert = command("convert", _convert)
-    convert.add_argument("--date", nargs=2, action="append", default=[], metavar=("DAY_NO", "YYYY-MM-DD"))
-    convert.add_argument("--region", nargs=2, action="append", default=[], metavar=("REGION_NO", "NAME"))
+    command("convert", _convert)
+    command("build", _build)
 
     load = command("load", _load)
     load.add_argument("--resume", action="store_true", help="keep the tables that are complete for these inputs")
     load.add_argument("--strict", action="store_true", help="write nothing and exit with 1 if a guard fails")
     load.add_argument("--compat", action="store_true", help="reproduce the losses and zeros of earlier releases")
+    load.add_argument("--change-log", action="store_true", help="store the rows that each table gains and loses")
+    load.add_argument("--cells", help="path of the cells, if they are not in the input folder or have another layout")
+    load.add_argument("--metadata", help="path of the precinct metadata, likewise")
+    renaming = {"nargs": 2, "action": "append", "default": [], "metavar": ("STORED", "DECLARED")}
+    load.add_argument("--column", help="take a column of those files for a declared one", **renaming)
 
+    command("restore", _restore, writes=False).add_argument("release", type=int, help="the release's number")
     command("append", _append)
     command("check", _check, writes=False)
 
@@ -187,6 +209,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.run(options) or 0
-    except (SchemaError, IncompleteModelError) as error:
+    except (SchemaError, ProfileError, IncompleteModelError) as error:
         print(f"canvass: {error}", file=sys.stderr)
         return 2

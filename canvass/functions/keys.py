@@ -51,8 +51,3 @@ def vote_id(number: Column) -> Column:
     digits = number.cast("string")
     width = F.greatest(F.length(digits), F.lit(VOTE_ID_DIGITS))
     return F.concat(F.lit(VOTE_ID_PREFIX), F.lpad(digits, width, F.lit("0")))
-
-
-def vote_number(vid: Column) -> Column:
-    """The inverse of :func:`vote_id`."""
-    return F.substr(vid, F.lit(len(VOTE_ID_PREFIX) + 1)).cast("bigint")

@@ -1,18 +1,17 @@
 """Turning a stored crawl into tables. Nothing is fetched, and no malformed page fails a job."""
 
-from collections.abc import Mapping
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.jobs.load import QUARANTINE, replace_one
+from canvass.jobs.load import QUARANTINE, load_files, replace_one
+from canvass.operators.reshape import union_all
 from canvass.plans import crawl, page_metadata
 from canvass.plans.scrape import Scrape
 from canvass.session import run_together
 from canvass.sources.inputs import input_path
-from canvass.sources.tables import replace_table
+from canvass.sources.tables import materialize, replace_table
 
 
 class Harvest:
@@ -22,7 +21,7 @@ class Harvest:
         self.scrape = scrape
         self.output = output
         self.fetches = scrape.fetches
-        self.site = scrape.profile.site
+        self.site = scrape.site
 
     def run(self) -> dict[str, DataFrame]:
         """Route every page by its kind and write the links, listings, archive and frontier."""
@@ -51,7 +50,7 @@ class Harvest:
     def station_listing_rows(self) -> DataFrame:
         """The stations on the latest copy of each listing, with malformed rows marked."""
         stations = crawl.station_rows(crawl.latest_pages(self.fetches, "listing", self.site))
-        return self._replace("station_listing_rows", stations.drop("loc_id"))
+        return self._replace("station_listing_rows", stations)
 
     def result_page_urls(self, stations: DataFrame) -> DataFrame:
         """The result pages of the stations. Rows that lead nowhere go to ``rejected_stations``."""
@@ -77,10 +76,22 @@ class Harvest:
         cells = crawl.page_cells(crawl.latest_pages(self.fetches, "result", self.site))
         return replace_table(cells.withColumnRenamed("meta_id", "inst_url"), input_path(self.output, "result_cells"))
 
-    def precinct_meta(self, dates: Mapping[int, date], region_names: Mapping[int, str]) -> DataFrame:
-        """The precinct metadata, stored likewise. The arguments supply what the pages don't print."""
-        metadata = page_metadata.precinct_metadata(self.fetches, self.site, dates, region_names)
-        return replace_table(metadata, input_path(self.output, "precinct_meta"))
+    def precinct_meta(self) -> DataFrame:
+        """The metadata of every result page, with its ``problem``, if any.
+
+        The cells and the rows without a problem are stored as the load reads them; the rest go to ``rejected_pages``.
+        """
+        lookups = [self.scrape.read(name) for name in ("polling_days", "region_codes")]
+        cells = self.result_cells().withColumnRenamed("inst_url", "meta_id")
+        pages = materialize(page_metadata.precinct_metadata(self.fetches, cells, *lookups, self.site))
+        sound = replace_table(pages.filter("problem IS NULL").drop("problem"), input_path(self.output, "precinct_meta"))
+        return union_all([sound, self._replace("rejected_pages", pages.filter("problem IS NOT NULL"))])
+
+    def model(self) -> dict[str, DataFrame]:
+        """Go from the crawl, through its cells and metadata, to a new release of the ten tables."""
+        self.precinct_meta()
+        paths = (input_path(self.output, name) for name in ("result_cells", "precinct_meta"))
+        return load_files(self.scrape, *paths, self.output)
 
     def vote_record(self) -> DataFrame:
         """The vote records of the result pages. Cells that cannot be counted go to ``rejected_cells``."""

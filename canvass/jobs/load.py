@@ -1,19 +1,18 @@
-"""Loading a scrape into the relational model.
+"""Loading a scrape into a new release of the relational model, which is published once it is complete.
 
-The output folder gets one folder per table, plus ``rejected_cells`` and ``constraint_report``. A table
-is complete once it holds a completion note. The note names the *release* that the table belongs to: one
-load of one set of inputs, however many runs it takes.
+Besides the ten tables, a release holds ``rejected_cells``, ``constraint_report`` and, if asked for, its ``changes``.
 """
 
 import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass import __version__
+from canvass.jobs.releases import START_NOTE, Release, changed_rows, read_model
 from canvass.operators.constraints import check_constraints
 from canvass.operators.reshape import union_all
 from canvass.plans import cells, model, quality
@@ -21,17 +20,23 @@ from canvass.plans.model import ENTITIES
 from canvass.plans.scrape import Scrape
 from canvass.session import run_together
 from canvass.sources import files
-from canvass.sources.inputs import input_path
-from canvass.sources.tables import ddl, materialize, read_table, replace_table
-
-COMPLETION_NOTE = "_COMPLETE"
+from canvass.sources.inputs import require_filled
+from canvass.sources.layouts import Source
+from canvass.sources.tables import materialize, replace_table
 
 QUARANTINE = "rejected_cells"
 CONSTRAINT_REPORT = "constraint_report"
+CHANGE_LOG = "changes"
 # Place keys can collide, so appending a polling day needs the names behind the hierarchy's rows.
 PLACES = "place_names"
+# Where additions to a release are staged.
+APPENDS = "_appends"
 
+# The tables by the stage that they are derived from.
 METADATA_TABLES = ("district_hierarchy", "geographical_unit", "election", PLACES)
+_CELL_TABLES = (QUARANTINE, "election_precinct", "candidate")
+_SPELLING_TABLES = ("nominating_organization", "affiliation", "party")
+_NUMBERED_TABLES = ("vote_record", "candidate_run")
 
 _BUILDERS: dict[str, Callable[[Scrape], DataFrame]] = {
     "district_hierarchy": lambda scrape: model.district_hierarchy(scrape.precincts, scrape.profile),
@@ -51,10 +56,6 @@ _BUILDERS: dict[str, Callable[[Scrape], DataFrame]] = {
 }
 
 
-class IncompleteModelError(ValueError):
-    """A folder lacks some of the model's tables, or has them from different loads."""
-
-
 def build_table(scrape: Scrape, name: str) -> DataFrame:
     """The rows of one output table. A model table gets exactly its declared columns and types."""
     rows = _BUILDERS[name](scrape)
@@ -66,31 +67,6 @@ def replace_one(scrape: Scrape, output: str, name: str) -> DataFrame:
     return replace_table(build_table(scrape, name), f"{output}/{name}")
 
 
-def completion_note(spark: SparkSession, folder: str, name: str) -> dict:
-    """How a table came about; empty if it is missing, half written or half removed."""
-    note = files.read_note(spark, f"{folder}/{name}/{COMPLETION_NOTE}")
-    return note if note and files.count(spark, f"{folder}/{name}/part-*") >= note["n_files"] else {}
-
-
-def current_release(spark: SparkSession, folder: str) -> str:
-    """The id of the loaded release. It refuses the gaps, or the mix, that a stopped load leaves behind."""
-    releases = {completion_note(spark, folder, name).get("release") for name in _BUILDERS}
-    if None in releases or len(releases) > 1:
-        raise IncompleteModelError(f"{folder} holds no complete model; run or resume the load first")
-    return releases.pop()
-
-
-def appends_folder(folder: str, release: str) -> str:
-    """Where additions to a release are staged. What was staged for one release never reaches another."""
-    return f"{folder}/_appends/{release}"
-
-
-def read_model(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The ten tables of a completely loaded model."""
-    current_release(spark, folder)
-    return {name: read_table(spark, f"{folder}/{name}", ddl(entity.columns)) for name, entity in ENTITIES.items()}
-
-
 def with_loaded_votes(scrape: Scrape, folder: str) -> Scrape:
     """A copy of the scrape that takes its votes, ids included, from a loaded model and not from the cells."""
     tables = read_model(scrape.spark, folder)
@@ -106,33 +82,53 @@ class Load:
     Args:
         compat: reproduce earlier releases, which removed label cells by value and wrote zero for every
             missing value of a precinct.
+        log_changes: store, for each table, the rows that it gains and loses against the current release.
+        on_written: is told the name of each table as soon as that is complete.
     """
 
-    def __init__(self, scrape: Scrape, output: str, compat: bool = False):
+    def __init__(
+        self,
+        scrape: Scrape,
+        output: str,
+        compat: bool = False,
+        log_changes: bool = False,
+        on_written: Callable[[str], None] | None = None,
+    ):
         self.spark = scrape.spark
         self.scrape = scrape
         self.output = output
         self.compat = compat
+        self.log_changes = log_changes
+        self.on_written = on_written
 
     def run(self, resume: bool = False, stop_after: int | None = None) -> list[str]:
-        """Write the tables, and return the names of those written.
+        """Write the tables, publish them, and return the names of those written.
 
-        Neither rejected cells nor broken constraints stop the load; both are stored with the model.
+        Neither rejected cells nor broken constraints stop the load; both are stored with the model. Metadata
+        from which no keys can be made is refused before anything is written.
 
         Args:
             resume: finish the latest release, if its inputs, rules and settings are still the same.
             stop_after: write at most this many tables, to be resumed later.
         """
-        due, stamp = self._plan(resume)
-        due = due[:stop_after]
-        writes = (partial(self._write, name, self._build(name), stamp) for name in due if name in _BUILDERS)
-        run_together(self.spark, writes)
+        checks = [lambda: require_filled(self.scrape.precincts, "precinct_meta"), self._fingerprint]
+        _, inputs = run_together(self.spark, checks)
+        release = self._release(inputs, resume)
+        notes = {name: release.completion_note(name) for name in (*_BUILDERS, CONSTRAINT_REPORT)}
+        run_no = 1 + max(note.get("run_no", 0) for note in notes.values())
+        missing = [name for name, note in notes.items() if not note]
+        due = missing[:stop_after]
+
+        run_together(self.spark, self._table_writes(release, due, run_no))
         if CONSTRAINT_REPORT in due:
-            self._write(CONSTRAINT_REPORT, check_constraints(read_model(self.spark, self.output), ENTITIES), stamp)
+            release.write(CONSTRAINT_REPORT, check_constraints(release.tables(), ENTITIES), run_no)
+        if due == missing:
+            run_together(self.spark, self._change_log_writes(release, run_no))
+            release.publish()
         return due
 
     def run_if_guards_pass(self, resume: bool = False) -> DataFrame:
-        """Load only flawless input, leaving the previous release alone otherwise. Returns the guards' report."""
+        """Load only flawless input, leaving the current release alone otherwise. Returns the guards' report."""
         scrape = self._staged
         guards = quality.guard_report(scrape.labelled, scrape.summary_cells, scrape.precincts, scrape.vocabulary)
         report = materialize(guards)
@@ -140,46 +136,76 @@ class Load:
             self.run(resume)
         return report
 
-    def _plan(self, resume: bool) -> tuple[list[str], dict]:
-        """The tables that are due, and what their completion notes will say."""
-        notes = {name: completion_note(self.spark, self.output, name) for name in (*_BUILDERS, CONSTRAINT_REPORT)}
-        latest = max(notes.values(), key=lambda note: note.get("run_no", 0))
-        stamp = {"inputs": self._fingerprint(), "run_no": latest.get("run_no", 0) + 1}
-        if resume and latest.get("inputs") == stamp["inputs"]:
-            release = latest["release"]
-            due = [name for name, note in notes.items() if note.get("release") != release]
+    def _release(self, inputs: str, resume: bool) -> Release:
+        """The release to go on with, or else a new one."""
+        latest = Release.latest(self.spark, self.output)
+        if resume and latest and files.read_note(self.spark, latest.path(START_NOTE)).get("inputs") == inputs:
             # A table rebuilt from the inputs alone would lack the rows that were appended to the others.
-            was_appended_to = files.count(self.spark, appends_folder(self.output, release)) > 0
-            if not was_appended_to or _BUILDERS.keys().isdisjoint(due):
-                return due, {**stamp, "release": release}
-        return list(notes), {**stamp, "release": uuid.uuid4().hex}
+            if not files.count(self.spark, latest.path(APPENDS)) or all(map(latest.completion_note, _BUILDERS)):
+                return latest
+        release = Release(self.spark, self.output, latest.number + 1 if latest else 1)
+        files.write_note(self.spark, release.path(START_NOTE), {"inputs": inputs})
+        return release
 
     @cached_property
     def _staged(self) -> Scrape:
         labelled = cells.label(self.scrape.repaired, self.scrape.profile, by_value=self.compat)
         return self.scrape.using(labelled=labelled).staged()
 
-    def _build(self, name: str) -> DataFrame:
-        rows = build_table(self.scrape if name in METADATA_TABLES else self._staged, name)
-        return model.zero_filled(rows) if self.compat and name == "election_precinct" else rows
-
-    def _write(self, name: str, rows: DataFrame, stamp: dict) -> None:
-        path = f"{self.output}/{name}"
-        replace_table(rows, path)
-        note = {**stamp, "n_files": files.count(self.spark, f"{path}/part-*")}
-        files.write_note(self.spark, f"{path}/{COMPLETION_NOTE}", note)
+    def _table_writes(self, release: Release, due: list[str], run_no: int) -> Iterator[Callable[[], None]]:
+        """One action per group of tables. It stores the stage that they share, and then writes them side by side."""
+
+        def write_table(scrape: Scrape, name: str) -> None:
+            rows = build_table(scrape, name)
+            is_zero_filled = self.compat and name == "election_precinct"
+            release.write(name, model.zero_filled(rows) if is_zero_filled else rows, run_no)
+            if self.on_written:
+                self.on_written(name)
+
+        def write_group(names: Iterable[str], prepare: Callable[[], Scrape]) -> None:
+            if wanted := [name for name in names if name in due]:
+                scrape = prepare()
+                run_together(self.spark, (partial(write_table, scrape, name) for name in wanted))
+
+        yield partial(write_group, METADATA_TABLES, lambda: self.scrape)
+        if set(due) - {*METADATA_TABLES, CONSTRAINT_REPORT}:
+            staged = self._staged
+            yield partial(write_group, _NUMBERED_TABLES, lambda: staged.using(numbered_votes=staged.numbered_votes))
+            yield partial(write_group, _SPELLING_TABLES, staged.with_stored_spellings)
+            yield partial(write_group, _CELL_TABLES, lambda: staged)
+
+    def _change_log_writes(self, release: Release, run_no: int) -> Iterator[Callable[[], None]]:
+        if self.log_changes and (current := Release.published(self.spark, self.output)) not in (None, release):
+            before, after = current.tables(), release.tables()
+            for name in ENTITIES:
+                yield partial(release.write, f"{CHANGE_LOG}/{name}", changed_rows(before, after, name), run_no)
 
     def _fingerprint(self) -> str:
         """A digest of all that the tables depend on. Input files count by path, size and time of change.
 
-        It reads every input's schema, so a faulty input stops the load before anything is replaced.
+        It reads every input's schema, so a faulty input stops the load before anything is written.
         """
         scrape = self.scrape
-        paths = [input_path(scrape.folder, name) for name in ("result_cells", "precinct_meta")]
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-        input_files = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-        schemas = (scrape.cells.dtypes, scrape.precincts.dtypes)
-        settings = (__version__, self.compat, scrape.profile, scrape.rulebook, scrape.vocabulary)
+
+        def input_files() -> tuple:
+            paths = [scrape.path(name) for name in ("result_cells", "precinct_meta")]
+            listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+            return tuple(listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+        readings = [lambda: scrape.cells.dtypes, lambda: scrape.rulebook, lambda: scrape.vocabulary, input_files]
+        settings = (__version__, self.compat, scrape.profile, scrape.sources)
         # The files say nothing about a frame that stands in for them, so such a load matches no other.
-        stand_ins = None if scrape.is_whole_folder else uuid.uuid4()
-        return hashlib.sha256(repr((tuple(input_files), schemas, settings, stand_ins)).encode()).hexdigest()
+        stand_ins = None if scrape.is_as_stored else uuid.uuid4()
+        return hashlib.sha256(repr((run_together(self.spark, readings), settings, stand_ins)).encode()).hexdigest()
+
+
+def load_files(
+    scrape: Scrape, cells_path: str, metadata_path: str, output: str, columns: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """Load cells and metadata from any paths, in any layout that :class:`Source` reads, and return the tables.
+
+    The scrape supplies only the profile, the rules and the terms.
+    """
+    cell_files, metadata_files = (Source(path, columns or {}) for path in (cells_path, metadata_path))
+    Load(scrape.reading(result_cells=cell_files, precinct_meta=metadata_files), output).run()
+    return read_model(scrape.spark, output)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.jobs.append import next_vote_number
 from canvass.plans import cells, revisions
 from canvass.plans.model import ENTITIES
 from canvass.plans.revisions import REVISION_ORDER
@@ -50,7 +49,7 @@ def refresh_votes(scrape: Scrape, folder: str) -> DataFrame:
     if not table.is_initialized():
         table.initialize(scrape.numbered_votes.withColumn("revised", F.lit(False)))
     batch_no = table.next_batch_no()
-    first_number = table.note(batch_no - 1)["next_number"] if batch_no else next_vote_number(table.read())
+    first_number = table.note(batch_no - 1)["next_number"] if batch_no else table.read().count()
 
     newest = revisions.newest(scrape.revisions).withColumn("precinct_pid", F.col("inst_url"))
     accepted = materialize(table.newer(newest, batch_no))

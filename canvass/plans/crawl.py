@@ -88,10 +88,7 @@ def settlement_links(fetches: DataFrame, site: Site) -> DataFrame:
 
 
 def station_rows(listings: DataFrame) -> DataFrame:
-    """One row per station of each listing page. A malformed row or page gets an ``error`` instead.
-
-    Besides ``link``, ``loc`` and ``info``, ``loc_id`` is the station's number as the page prints it.
-    """
+    """One row per station of each listing page. A malformed row or page gets an ``error`` instead."""
     table = html.table_rows(F.col("html"), STATION_TABLE_NO, STATION_TABLE_WIDTH)
     pages = listings.select("url", table.alias("rows")).withColumn("no_table", F.col("rows").isNull())
     rows = pages.select("url", "no_table", F.posexplode_outer("rows").alias("row_no", "cells"))
@@ -101,12 +98,7 @@ def station_rows(listings: DataFrame) -> DataFrame:
         .when(cells.isNull(), "cell_count")
         .when(cells[0]["href"].isNull(), "no_link")
     )
-    fields = {
-        "link": cells[0]["href"],
-        "loc_id": F.regexp_substr(cells[0]["text"], F.lit("[0-9]+")),
-        "loc": cells[1]["text"],
-        "info": cells[2]["text"],
-    }
+    fields = {"link": cells[0]["href"], "loc": cells[1]["text"], "info": cells[2]["text"]}
     return rows.filter(F.col("no_table") | (F.col("row_no") > 0)).select(
         "url",
         F.coalesce("row_no", F.lit(0)).cast("bigint").alias("row_no"),

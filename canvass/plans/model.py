@@ -1,5 +1,7 @@
 """The ten tables of the relational model: their declarations and how each is derived."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from canvass.functions.names import members
 from canvass.operators.constraints import Entity
 from canvass.plans.precincts import PLACE, counts_external_votes
 from canvass.profiles import Profile, Vocabulary
+from canvass.sources.tables import row_counts
 
 ENTITIES = {
     "district_hierarchy": Entity(
@@ -133,3 +136,9 @@ def candidate_run(numbered_votes: DataFrame) -> DataFrame:
 def candidate(votes: DataFrame) -> DataFrame:
     """The distinct candidate names, exactly as printed."""
     return votes.select(F.col("candidate_cid").alias("cid")).dropna().distinct()
+
+
+def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name`` and ``n_rows`` of a model's tables, with the ``total_votes`` of its vote records."""
+    total = tables["vote_record"].agg(F.zeroifnull(F.sum("vote_count"))).scalar()
+    return row_counts(tables).withColumn("total_votes", F.when(F.col("table_name") == "vote_record", total))

@@ -1,118 +1,70 @@
 """Precinct metadata pieced together from the crawled pages, in the form that the load reads.
 
-Listings give a station's number, address and tags, letter pages the settlement's name, and the URL the
-ballot type. Sites seldom print more, so dates and region names can be handed in.
+A result page's URL gives its polling day, region, station and ballot type, the letter pages give the
+settlement's name, and the listings the address and tags. Pages print neither dates nor region names, so these
+come from a calendar and a region list. What can't be found stays null.
 """
 
-from collections.abc import Mapping
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.functions import html, urls
-from canvass.functions.tallies import leader
-from canvass.functions.text import first_match
-from canvass.operators.joins import attach
+from canvass.functions import urls
+from canvass.operators.joins import attach, lookup_join
 from canvass.operators.reshape import union_all
 from canvass.plans import crawl
 from canvass.profiles import Site
-from canvass.sources.tables import collect_bounded, materialize
-
-PARAMETERS = {"day": "EA", "region_no": "MAZ", "settlement_no": "TAZ", "station_no": "SORSZ", "ballot": "W"}
-SETTLEMENT = ("region_no", "settlement_no")
+from canvass.sources.inputs import SCHEMAS
 
-MAX_POLLING_DAYS = 10_000
+PARAMETERS = ("EA", "MAZ", "TAZ", "SORSZ", "W")
+SETTLEMENT = ("ea", "maz", "taz")
 
-# Year, month and day as a start page may print them next to a polling day.
-PRINTED_DATE = r"([0-9]{4}[-./] ?[0-9]{1,2}[-./] ?[0-9]{1,2})"
+# What keeps a page out of the metadata, and the column whose absence shows it. The first that applies is named.
+PROBLEMS = {
+    "no_date": "held_date",
+    "no_ballot": "is_individual",
+    "no_region": "region_name",
+    "no_place": "main_name",
+    "no_cells": "has_cells",
+}
 
 
 def _codes(url: Column) -> dict[str, Column]:
-    return {column: urls.parameter(url, name) for column, name in PARAMETERS.items()}
-
+    return {name.lower(): urls.parameter(url, name) for name in PARAMETERS}
 
-def _lookup(key: Column, values: Mapping[int, object]) -> Column:
-    entries = F.create_map(*(F.lit(part) for code, value in values.items() for part in (code, str(value))))
-    return F.try_element_at(entries.cast("map<bigint, string>"), key)
 
-
-def _result_pages(fetches: DataFrame, site: Site) -> DataFrame:
-    """Every listed or fetched result page. ``has_count`` is null while no fetch has settled it."""
+def _result_pages(fetches: DataFrame, cells: DataFrame, site: Site) -> DataFrame:
+    """Every result page that is listed or has cells, with its first ``station`` row, if any."""
     stations = crawl.station_rows(crawl.latest_pages(fetches, "listing", site))
-    listed = crawl.result_urls(stations, site, keep=("loc_id", "loc", "info"))
-    has_tables = F.size(html.data_tables(F.col("html"))) > 0
-    gone = fetches.filter((F.col("http_status") == 404) & urls.is_kind(F.col("url"), "result", site))
+    listed = crawl.result_urls(stations, site, keep=("loc", "info"))
     traces = [
-        listed.select("url", F.struct("listing_url", "row_no", "loc_id", "loc", "info").alias("station")),
-        crawl.good_fetches(fetches, "result", site).select("url", has_tables.alias("has_count")),
-        gone.select("url", F.lit(False).alias("has_count")),
+        listed.selectExpr("url AS meta_id", "struct(listing_url, row_no, loc, info) AS station"),
+        cells.selectExpr("meta_id", "true AS has_cells").distinct(),
     ]
-    return (
-        union_all(traces)
-        .groupBy("url")
-        .agg(F.min("station").alias("station"), F.bool_or("has_count").alias("has_count"))
-        .withColumns(_codes(F.col("url")))
-    )
+    return union_all(traces).groupBy("meta_id").agg(*(F.min(trace).alias(trace) for trace in ("station", "has_cells")))
 
 
 def _settlement_names(fetches: DataFrame, site: Site) -> DataFrame:
-    """The text by which the letter pages most often link to each settlement."""
-    return (
-        crawl.anchors(crawl.good_fetches(fetches, "letter", site))
-        .filter(F.col("text") != "")
-        .withColumns(_codes(F.col("href")))
-        .groupBy(*SETTLEMENT, "text")
-        .count()
-        .groupBy(*SETTLEMENT)
-        .agg(leader(F.col("text"), F.col("count")).alias("settlement_name"))
-    )
-
-
-def _printed_dates(fetches: DataFrame, site: Site) -> dict[int, date]:
-    """The dates that the start page shows in its links to polling days."""
-    printed = F.regexp_replace(first_match(F.col("text"), PRINTED_DATE), "[-./] ?", "-").try_cast("date")
-    links = crawl.anchors(crawl.good_fetches(fetches, "start", site))
-    days = links.groupBy(urls.polling_day(F.col("href")).alias("day")).agg(F.min(printed).alias("date"))
-    return dict(collect_bounded(days.dropna(), MAX_POLLING_DAYS, "polling days"))
+    """The smallest text by which the letter pages link to each settlement on each polling day."""
+    links = crawl.anchors(crawl.good_fetches(fetches, "letter", site)).filter(F.col("text") != "")
+    named = links.withColumns(_codes(F.col("href"))).dropna(subset=SETTLEMENT)
+    return named.groupBy(*SETTLEMENT).agg(F.min("text").alias("main_name"))
 
 
 def precinct_metadata(
-    fetches: DataFrame,
-    site: Site,
-    dates: Mapping[int, date] | None = None,
-    region_names: Mapping[int, str] | None = None,
+    fetches: DataFrame, cells: DataFrame, calendar: DataFrame, regions: DataFrame, site: Site
 ) -> DataFrame:
-    """One row per result page that holds a count, or is listed and can be expected to.
-
-    A polling day has a list ballot if most of its settled list pages hold a count. A day without one
-    that directly follows a day with one is a second round; a later such day is a repeat poll.
-
-    Args:
-        dates: by polling day number. Otherwise the start page's date is used, and failing that null.
-        region_names: by region number. Unnamed regions and settlements are called by their numbers.
-    """
-    pages = materialize(_result_pages(fetches, site))
-    day, is_list = F.col("day"), F.col("ballot") == urls.LIST_BALLOT
-    list_share = F.avg(F.when(is_list, F.col("has_count").cast("int")))
-    calendar = pages.dropna(subset="day").groupBy(day).agg(F.coalesce(list_share >= 0.5, F.lit(True)))
-    has_lists = dict(sorted(collect_bounded(calendar, MAX_POLLING_DAYS, "polling days")))
-    days = list(has_lists)
-    second_rounds = [later for earlier, later in zip(days, days[1:]) if has_lists[earlier] and not has_lists[later]]
-    is_expected = ~is_list | day.isin([number for number in days if has_lists[number]])
-
-    held_date = _lookup(day, {**_printed_dates(fetches, site), **(dates or {})})
-    region_name = _lookup(F.col("region_no"), region_names or {})
-    numbered_station = F.when(F.col("station_no").isNotNull(), F.format_string("%03d", "station_no"))
-    held = pages.filter(F.coalesce("has_count", is_expected)).dropna(subset=["day", *SETTLEMENT, "ballot"])
-    return attach(held, _settlement_names(fetches, site), SETTLEMENT, "left").select(
-        F.col("url").alias("meta_id"),
-        held_date.cast("timestamp_ntz").alias("held_date"),
-        (~is_list).alias("is_individual"),
-        day.isin(second_rounds).alias("is_second_round"),
-        F.coalesce(region_name, F.format_string("REGION %d", "region_no")).alias("region_name"),
-        F.coalesce("settlement_name", F.format_string("SETTLEMENT %d/%d", *SETTLEMENT)).alias("main_name"),
-        F.coalesce("station.loc_id", numbered_station).alias("loc_id"),
-        "station.loc",
-        "station.info",
+    """One row per result page that is listed or has ``cells``, with the ``problem`` that bars it from the load."""
+    ballot, station_no = F.col("w"), F.col("sorsz")
+    pages = _result_pages(fetches, cells, site).withColumns(_codes(F.col("meta_id")))
+    for lookup, code in ((calendar, "ea"), (regions, "maz")):
+        pages = lookup_join(pages, lookup, code, ["meta_id"], "left")
+    described = attach(pages, _settlement_names(fetches, site), SETTLEMENT, "left").withColumns(
+        {
+            "is_individual": F.when(ballot == urls.CANDIDATE_BALLOT, True).when(ballot == urls.LIST_BALLOT, False),
+            "loc_id": F.when(station_no.isNotNull(), F.format_string("%03d", station_no)),
+            "loc": F.col("station.loc"),
+            "info": F.col("station.info"),
+        }
     )
+    problem = F.coalesce(*(F.when(F.isnull(column), name) for name, column in PROBLEMS.items()))
+    return described.select(*SCHEMAS["precinct_meta"], problem.alias("problem"))

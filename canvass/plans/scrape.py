@@ -1,65 +1,93 @@
 """One folder of inputs, and the stages that most jobs derive from it."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.plans import cells, precincts, rules, summaries, turnout
-from canvass.profiles import DEFAULT, Profile, Rulebook, Vocabulary
-from canvass.sources.inputs import read_input, read_rulebook, read_vocabulary
+from canvass.profiles import DEFAULT, Profile, Rulebook, Site, Vocabulary
+from canvass.sources.inputs import input_path, read_input, read_rulebook, read_vocabulary
+from canvass.sources.layouts import Source
 from canvass.sources.tables import materialize
 
 _INPUTS = ("cells", "precincts", "fetches", "revisions", "name_pairs", "rulebook", "vocabulary")
 
 
 class Scrape:
-    """The inputs in ``folder``, read as ``profile`` describes them.
+    """The inputs in ``folder``, or where ``sources`` says, read as ``profile`` describes them.
 
     Every attribute is built on first use, so a job needs only the tables that it touches.
-    ``is_whole_folder`` is false once another frame stands in for one of the inputs.
+    ``is_as_stored`` is false once another frame stands in for one of the inputs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, profile: Profile = DEFAULT):
+    def __init__(
+        self, spark: SparkSession, folder: str, profile: Profile = DEFAULT, sources: Mapping[str, Source] | None = None
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.profile = profile
-        self.is_whole_folder = True
+        self.sources = dict(sources or {})
+        self.is_as_stored = True
+
+    def reading(self, **sources: Source) -> "Scrape":
+        """A new scrape that finds the named inputs elsewhere."""
+        return Scrape(self.spark, self.folder, self.profile, self.sources | sources)
 
     def using(self, **stages: DataFrame) -> "Scrape":
         """A copy in which the given frames stand in for attributes; derived ones are built anew."""
-        copy = Scrape(self.spark, self.folder, self.profile)
-        vars(copy).update({name: value for name, value in vars(self).items() if name in _INPUTS}, **stages)
-        copy.is_whole_folder = self.is_whole_folder and not stages.keys() & _INPUTS
+        copy = self.reading()
+        vars(copy).update({name: vars(self)[name] for name in _INPUTS if name in vars(self)}, **stages)
+        copy.is_as_stored = self.is_as_stored and not stages.keys() & _INPUTS
         return copy
 
     def staged(self) -> "Scrape":
         """A copy whose labelled cells are computed once and stored, for a job with several outputs."""
-        return self.using(labelled=materialize(self.labelled))
+        return self.using(labelled=cells.store_by_route(self.labelled))
+
+    def with_stored_spellings(self) -> "Scrape":
+        """A copy whose organization spellings are added up once and stored."""
+        return self.using(labelled=self.labelled, org_spellings=materialize(self.org_spellings))
+
+    def path(self, name: str) -> str:
+        """Where an input table lies."""
+        return self.sources[name].path if name in self.sources else input_path(self.folder, name)
+
+    def read(self, name: str) -> DataFrame:
+        """The declared columns of an input table."""
+        source = self.sources.get(name)
+        return source.read(self.spark, name) if source else read_input(self.spark, self.folder, name)
+
+    @property
+    def site(self) -> Site:
+        """The site's layout, which must be complete for any work on its pages."""
+        self.profile.require_site()
+        return self.profile.site
 
     @cached_property
     def cells(self) -> DataFrame:
         """The scraped cells. Their page's URL is the precinct key ``meta_id``."""
-        return read_input(self.spark, self.folder, "result_cells").withColumnRenamed("inst_url", "meta_id")
+        return self.read("result_cells").withColumnRenamed("inst_url", "meta_id")
 
     @cached_property
     def precincts(self) -> DataFrame:
         """The precinct metadata, with ``eid`` and ``election_year``."""
-        return precincts.with_election(read_input(self.spark, self.folder, "precinct_meta"), self.profile)
+        return precincts.with_election(self.read("precinct_meta"), self.profile)
 
     @cached_property
     def fetches(self) -> DataFrame:
         """The crawler's log."""
-        return read_input(self.spark, self.folder, "fetched_pages")
+        return self.read("fetched_pages")
 
     @cached_property
     def revisions(self) -> DataFrame:
         """The feed of pages scraped again."""
-        return read_input(self.spark, self.folder, "page_revisions")
+        return self.read("page_revisions")
 
     @cached_property
     def name_pairs(self) -> DataFrame:
         """Pairs of organization spellings, most of them labelled by hand."""
-        return read_input(self.spark, self.folder, "name_pairs")
+        return self.read("name_pairs")
 
     @cached_property
     def rulebook(self) -> Rulebook:
@@ -106,6 +134,12 @@ class Scrape:
         """One row per page with its electorate, turnout and ballot counts."""
         return summaries.page_summaries(self.summary_cells, self.vocabulary, self.profile)
 
+    @property
+    def ballot_summaries(self) -> DataFrame:
+        """The summaries, for work that relies on their ballot counts and so needs the headers of these."""
+        self.profile.require_measures()
+        return self.summaries
+
     @cached_property
     def turnouts(self) -> DataFrame:
         """The precincts that report a turnout, with their metadata."""

@@ -18,7 +18,7 @@ def counted_cells(labelled: DataFrame, rulebook: Rulebook, profile: Profile) ->
     in_scope = f"scope IS NULL OR {sql.is_in('scope', profile.counted_scopes)}"
     return (
         labelled.filter(is_summary())
-        .filter(f"amount IS NOT NULL AND ({in_scope})")
+        .filter(f"NOT is_rejected AND ({in_scope})")
         .withColumn("measure", replace_ordered(F.col("variable"), rulebook.header))
         .select("meta_id", "measure", "amount")
     )
@@ -39,8 +39,10 @@ def page_summaries(counted: DataFrame, vocabulary: Vocabulary, profile: Profile)
     """
     wordings = {f"electorate_{n}": term for n, term in enumerate(sorted(vocabulary.electorate))}
     matching = [F.when(F.expr(f"{column} = eligible_voters"), term) for column, term in wordings.items()]
+    headers = {column: header for column, header in profile.measures._asdict().items() if header is not None}
     return (
-        pivot_mean(counted, ["meta_id"], "measure", "amount", profile.measures._asdict() | wordings)
+        pivot_mean(counted, ["meta_id"], "measure", "amount", headers | wordings)
+        .withColumns({column: F.lit(None).cast("double") for column in Measures._fields if column not in headers})
         .withColumn("eligible_voters", row_max([F.col(column) for column in wordings]).cast("double"))
         .withColumn("electorate_measure", F.coalesce(*matching, F.lit(None).cast("string")))
         .selectExpr("meta_id", "eligible_voters", "electorate_measure", *Measures._fields)

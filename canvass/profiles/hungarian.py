@@ -12,12 +12,9 @@ LABELS = Labels(
     list_name="Lista neve",
 )
 
-# Headers of the turnout and ballot counts. The last three are unconfirmed; ``header_catalogue`` shows those in use.
+# The header of the turnout. Those of the ballot counts are left to the user; ``header_catalogue`` shows them.
 MEASURES = Measures(
-    appeared="Szavazóként megjelentek száma összesen",
-    in_box="Urnában lévő szavazólapok száma",
-    invalid_ballots="Érvénytelen szavazólapok száma",
-    valid_ballots="Érvényes szavazólapok száma",
+    appeared="Szavazóként megjelentek száma összesen", in_box=None, invalid_ballots=None, valid_ballots=None
 )
 
 # Wordings of the number of registered voters.
@@ -92,12 +89,12 @@ ORGANIZATION_RULES = (
     ("ÚJ BALOLDAL", "ÚJ BAL"),
 )
 
-# The site's pages. Their common address is left to the user, who knows which copy of the site was crawled.
-# The listing script is inferred from the letter page's ``URL`` parameter.
+# The site's pages. Their common address and the script of the listings are left to the user, whose crawl shows them.
 SITE = Site(
+    base_url=None,
     start_page="tmd1.jsp?TIP=2",
     letter_page="telkiv.jsp?EA={day}&TIP=0&URLTIP=1&URL=szavkorval&URLPAR=URL%3D2%26URLPAR%3D2&CH={letter}",
-    listing_script="szavkorval.jsp",
+    listing_script=None,
     old_result_script="szavjkv.jsp",
     new_result_script="szavjkv2014.jsp",
 )

@@ -1,9 +1,13 @@
 """The settings of one result site. The defaults describe the English-language sample site."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 
+class ProfileError(ValueError):
+    """A job needs a setting that the profile leaves to its user."""
+
+
 class Labels(NamedTuple):
     """Headers of the columns that describe a table line instead of counting something."""
 
@@ -16,12 +20,12 @@ class Labels(NamedTuple):
 
 
 class Measures(NamedTuple):
-    """Summary headers, as they read after the header rules."""
+    """Summary headers, as they read after the header rules. ``None`` leaves one to the profile's user."""
 
     appeared: str = "Voters who appeared"
-    in_box: str = "Ballots in box"
-    invalid_ballots: str = "Invalid ballots"
-    valid_ballots: str = "Valid ballots"
+    in_box: str | None = "Ballots in box"
+    invalid_ballots: str | None = "Invalid ballots"
+    valid_ballots: str | None = "Valid ballots"
 
 
 class Rule(NamedTuple):
@@ -64,12 +68,12 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Site:
-    """Where each kind of page lives. Pages and scripts are relative to ``base_url``."""
+    """Where each kind of page lives. Pages and scripts are relative to ``base_url``; ``None`` is yet to be set."""
 
-    base_url: str = "https://tally.example/jsp/"
+    base_url: str | None = "https://tally.example/jsp/"
     start_page: str = "polls.jsp?TIP=2"
     letter_page: str = "letter.jsp?EA={day}&TIP=0&NEXT=URL%3D2%26PAR%3D2&CH={letter}"
-    listing_script: str = "stations.jsp"
+    listing_script: str | None = "stations.jsp"
     old_result_script: str = "minutes.jsp"
     new_result_script: str = "minutes2.jsp"
     first_new_format_day: int = 33
@@ -122,5 +126,18 @@ class Profile:
     rulebook: Rulebook | None = None
     vocabulary: Vocabulary | None = None
 
+    def require_site(self) -> None:
+        """Fail unless the address and all scripts of the site are known."""
+        _require(asdict(self.site), "the site's")
+
+    def require_measures(self) -> None:
+        """Fail unless the headers of all ballot counts are known."""
+        _require(self.measures._asdict(), "the headers of")
+
+
+def _require(settings: dict, what: str) -> None:
+    if unset := [name for name, value in settings.items() if value is None]:
+        raise ProfileError(f"this job needs {what} {', '.join(unset)}, which the profile doesn't set")
+
 
 DEFAULT = Profile()

@@ -20,7 +20,7 @@ def promote_headers(spark: SparkSession, folder: str, profile: Profile = DEFAULT
 
 def labelled_cells(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """Each cell with its line's labels, its parsed count, and whether it is a vote or a summary."""
-    return Scrape(spark, folder, profile).labelled
+    return Scrape(spark, folder, profile).labelled.drop("is_rejected")
 
 
 def rejected_cells(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
@@ -35,7 +35,7 @@ def summary_measures(spark: SparkSession, folder: str, profile: Profile = DEFAUL
 
 def precinct_summary_wide(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """One row per page with its electorate, turnout and ballot counts."""
-    return Scrape(spark, folder, profile).summaries
+    return Scrape(spark, folder, profile).ballot_summaries
 
 
 def split_summary_by_turnout(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from canvass.functions.urls import POLLING_DAY
 from canvass.jobs.harvest import Harvest
-from canvass.plans import cells, crawl, page_metadata
+from canvass.jobs.load import CONSTRAINT_REPORT
+from canvass.jobs.releases import Release
+from canvass.plans import cells, crawl, model
 from canvass.plans.precincts import locate
 from canvass.plans.scrape import Scrape
 from canvass.profiles import DEFAULT, Profile
@@ -53,7 +55,7 @@ def archive_result_pages(spark: SparkSession, folder: str, profile: Profile = DE
 def crawl_frontier(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """Every discovered URL with its kind and state, from which a stopped crawl can resume."""
     harvest = _harvest(spark, folder, profile)
-    fetches, site = harvest.fetches, profile.site
+    fetches, site = harvest.fetches, harvest.site
     return harvest.crawl_frontier(
         letters=crawl.letter_urls(crawl.polling_days(fetches, site).distinct(), site),
         listings=crawl.settlement_links(fetches, site),
@@ -79,8 +81,16 @@ def pages_to_votes(spark: SparkSession, folder: str, profile: Profile = DEFAULT)
 
 
 def precinct_meta_from_pages(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
-    """The precinct metadata that the load needs, as far as the crawled pages reveal it."""
-    return page_metadata.precinct_metadata(Scrape(spark, folder, profile).fetches, profile.site)
+    """Each result page's metadata from the crawl, the calendar and the region list, or what it lacks."""
+    return _harvest(spark, folder, profile).precinct_meta()
+
+
+def crawl_to_model(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
+    """Build the ten tables from the stored crawl alone, and report their sizes and violations."""
+    harvest = _harvest(spark, folder, profile)
+    sizes = model.table_sizes(harvest.model())
+    report = spark.read.parquet(Release.current(spark, harvest.output).path(CONSTRAINT_REPORT))
+    return sizes.join(report.groupBy("table_name").agg(F.sum("n_violations").alias("n_violations")), "table_name")
 
 
 def page_version_history(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
@@ -90,4 +100,5 @@ def page_version_history(spark: SparkSession, folder: str, profile: Profile = DE
 
 def crawl_depth(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """How many links separate each stored page from the start page; null if none lead there."""
-    return crawl.link_depths(Scrape(spark, folder, profile).fetches, profile.site)
+    scrape = Scrape(spark, folder, profile)
+    return crawl.link_depths(scrape.fetches, scrape.site)

@@ -1,19 +1,24 @@
 """The relational model: its tables one by one, and the jobs that load, extend and export it."""
 
-from functools import partial
+from contextlib import suppress
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.jobs.append import append_batch, split_off_last_day
 from canvass.jobs.export import export_results, read_export
-from canvass.jobs.load import QUARANTINE, Load, build_table, completion_note, read_model, replace_one
+from canvass.jobs.load import CHANGE_LOG, QUARANTINE, Load, build_table, replace_one
+from canvass.jobs.releases import Release, read_model
+from canvass.jobs.revise import merge_cells
+from canvass.operators.reshape import union_all
 from canvass.plans import cells, model
 from canvass.plans.scrape import Scrape
 from canvass.profiles import DEFAULT, Profile
 from canvass.session import run_together
 from canvass.sources.files import scratch_folder
-from canvass.sources.tables import materialize, replace_in_batches, row_counts
+from canvass.sources.layouts import Source
+from canvass.sources.tables import materialize, read_table, replace_in_batches, replace_table, row_counts
 
 
 def election(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
@@ -85,9 +90,7 @@ def load_model(spark: SparkSession, folder: str, profile: Profile = DEFAULT) ->
     """Load all ten tables, and report their sizes and the total of the votes."""
     output = scratch_folder(spark)
     Load(Scrape(spark, folder, profile), output).run()
-    tables = read_model(spark, output)
-    total = tables["vote_record"].agg(F.zeroifnull(F.sum("vote_count"))).scalar()
-    return row_counts(tables).withColumn("total_votes", F.when(F.col("table_name") == "vote_record", total))
+    return model.table_sizes(read_model(spark, output))
 
 
 def load_model_restart(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
@@ -95,9 +98,44 @@ def load_model_restart(spark: SparkSession, folder: str, profile: Profile = DEFA
     output = scratch_folder(spark)
     for stop_after in (3, None, None):
         Load(Scrape(spark, folder, profile), output).run(resume=True, stop_after=stop_after)
-    tables = read_model(spark, output)
-    runs = (F.when(F.col("table_name") == name, completion_note(spark, output, name)["run_no"]) for name in tables)
-    return row_counts(tables).withColumn("written_in_run", F.coalesce(*runs))
+    release = Release.current(spark, output)
+    runs = (F.when(F.col("table_name") == name, release.completion_note(name)["run_no"]) for name in model.ENTITIES)
+    return row_counts(release.tables()).withColumn("written_in_run", F.coalesce(*runs))
+
+
+def _current_sizes(spark: SparkSession, output: str, column: str) -> DataFrame:
+    return materialize(row_counts(read_model(spark, output)).toDF("table_name", column))
+
+
+def _interrupt_after_votes(table: str) -> None:
+    if table == "vote_record":
+        raise InterruptedError("the load was stopped on purpose")
+
+
+def publish_release(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
+    """Publish a release with the revised pages after a failed attempt, and report what readers saw and what changed."""
+    scrape, output = Scrape(spark, folder, profile), scratch_folder(spark)
+    revised = scrape.reading(result_cells=Source(f"{output}/revised_cells"))
+
+    def store_revised_cells() -> None:
+        replace_table(merge_cells(scrape, output), revised.path("result_cells"))
+
+    run_together(spark, [Load(scrape, output).run, store_revised_cells])
+    sizes = [_current_sizes(spark, output, "rows_before")]
+    with suppress(InterruptedError):
+        Load(revised, output, on_written=_interrupt_after_votes).run()
+    sizes.append(_current_sizes(spark, output, "rows_after_failure"))
+    Load(revised, output, log_changes=True).run(resume=True)
+    sizes.append(_current_sizes(spark, output, "rows_after"))
+
+    log = Release.current(spark, output).path(CHANGE_LOG)
+    changes = union_all(
+        read_table(spark, f"{log}/{name}", "n_added bigint, n_removed bigint").withColumn("table_name", F.lit(name))
+        for name in model.ENTITIES
+    )
+    totals = [F.sum(f"n_{change}").alias(f"rows_{change}") for change in ("added", "removed")]
+    figures = [*sizes, changes.groupBy("table_name").agg(*totals)]
+    return reduce(lambda report, more: report.join(more, "table_name", "left"), figures).fillna(0)
 
 
 def append_polling_day(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
@@ -105,7 +143,7 @@ def append_polling_day(spark: SparkSession, folder: str, profile: Profile = DEFA
     output = scratch_folder(spark)
     earlier, last_day = split_off_last_day(Scrape(spark, folder, profile))
     Load(earlier, output).run()
-    before = materialize(row_counts(read_model(spark, output)).toDF("table_name", "rows_before"))
+    before = _current_sizes(spark, output, "rows_before")
     append_batch(last_day, output)
     after = row_counts(read_model(spark, output)).toDF("table_name", "rows_after")
     added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.jobs.load import CONSTRAINT_REPORT, Load
+from canvass.jobs.releases import Release
 from canvass.plans import quality
 from canvass.plans.scrape import Scrape
 from canvass.profiles import DEFAULT, Profile
@@ -13,13 +14,13 @@ def check_constraints(spark: SparkSession, folder: str, profile: Profile = DEFAU
     """How often the loaded model breaks each declared key, required column and foreign key."""
     output = scratch_folder(spark)
     Load(Scrape(spark, folder, profile), output).run()
-    return spark.read.parquet(f"{output}/{CONSTRAINT_REPORT}")
+    return spark.read.parquet(Release.current(spark, output).path(CONSTRAINT_REPORT))
 
 
 def ballot_reconciliation(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """The pages whose votes, ballots, turnout and electorate don't add up."""
     scrape = Scrape(spark, folder, profile)
-    return quality.ballot_reconciliation(scrape.summaries, scrape.votes)
+    return quality.ballot_reconciliation(scrape.ballot_summaries, scrape.votes)
 
 
 def input_coverage(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:

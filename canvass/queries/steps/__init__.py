@@ -27,7 +27,7 @@ def scan_precinct_meta(spark: SparkSession, folder: str, profile: Profile = DEFA
 
 
 def filter_cells(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
-    """The raw cells that the load takes for misplaced headers or for labels, and so never counts."""
+    """The raw cells that the load takes for headers, their repeats or labels, and so never counts."""
     return cells.structural_cells(Scrape(spark, folder, profile).cells, profile)
 
 
@@ -46,12 +46,13 @@ def votes_lost_by_value(spark: SparkSession, folder: str, profile: Profile = DEF
 def drop_null_columns(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """The readable summary cells with their scope, without the label columns that not all of them have."""
     readable = Scrape(spark, folder, profile).labelled.filter(cells.is_summary()).dropna(subset="amount")
-    return drop_incomplete_columns(materialize(readable.fillna({"scope": profile.counted_scopes[0]})))
+    scoped = readable.drop("is_rejected").fillna({"scope": profile.counted_scopes[0]})
+    return drop_incomplete_columns(materialize(scoped))
 
 
 def split_by_null_pattern(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """The page summaries split by ``has_turnout``, showing in each part only the figures that all its pages have."""
-    summaries = materialize(Scrape(spark, folder, profile).summaries)
+    summaries = materialize(Scrape(spark, folder, profile).ballot_summaries)
     flagged = summaries.withColumn("has_turnout", F.col("appeared").isNotNull())
     return union_all([flagged.limit(0), *split_by_presence(flagged, "appeared").values()])
 

@@ -1,6 +1,8 @@
 """The input tables. Each lies in the input folder as ``<name>.parquet``, a file or a folder of files."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canvass.profiles import Rule, Rulebook, Vocabulary
 from canvass.sources import files
@@ -42,8 +44,13 @@ SCHEMAS = {
     "name_pairs": {"pair_id": "bigint", "name_a": "string", "name_b": "string", "same_org": "boolean"},
     "rewrite_rules": {"rule_no": "bigint", "rule_set": "string", "old_text": "string", "new_text": "string"},
     "vocabulary": {"term": "string", "term_set": "string"},
+    "polling_days": {"ea": "bigint", "held_date": "timestamp_ntz", "is_second_round": "boolean"},
+    "region_codes": {"maz": "bigint", "region_name": "string"},
 }
 
+# The columns from which the model's keys are made.
+FILLED = {"precinct_meta": ("meta_id", "held_date", "is_individual", "is_second_round", "region_name", "main_name")}
+
 # Types that are accepted in place of a declared one, because every value converts without loss.
 NARROWER = {"bigint": "int", "timestamp_ntz": "date"}
 
@@ -55,7 +62,7 @@ MAX_BYTES_PER_BATCH = 32 * 1024**3
 
 
 class SchemaError(ValueError):
-    """An input lacks a declared column or holds it with another type."""
+    """An input is missing, lacks a declared column, holds it with another type, or has nulls where it may not."""
 
 
 def input_path(folder: str, name: str) -> str:
@@ -63,12 +70,18 @@ def input_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the declared columns of an input.
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """An input's files with the columns that they have."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SchemaError(f"{path} is missing") from error
 
-    The files are checked first: given only a schema, Spark would fill a missing column with nulls.
-    """
-    table = spark.read.parquet(input_path(folder, name))
+
+def declared_columns(table: DataFrame, name: str, path: str) -> DataFrame:
+    """The declared columns of an input that was read from ``path``, which must have them all."""
     found = dict(table.dtypes)
     faults = [
         f"{column} should be {kind} but is {found.get(column, 'missing')}"
@@ -76,10 +89,28 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
         if found.get(column) not in (kind, NARROWER.get(kind, kind))
     ]
     if faults:
-        raise SchemaError(f"{input_path(folder, name)}: {'; '.join(faults)}")
+        raise SchemaError(f"{path}: {'; '.join(faults)}")
     return conform(table, SCHEMAS[name])
 
 
+def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read the declared columns of an input.
+
+    The files are checked first: given only a schema, Spark would fill a missing column with nulls.
+    """
+    path = input_path(folder, name)
+    return declared_columns(read_files(spark, path), name, path)
+
+
+def require_filled(rows: DataFrame, name: str) -> None:
+    """Fail if an input has nulls where it may not. For sound files, their statistics alone answer this."""
+    flawed = rows.filter(" OR ".join(f"{column} IS NULL" for column in FILLED[name]))
+    if not flawed.isEmpty():
+        counts = flawed.agg(*(F.count_if(F.isnull(column)) for column in FILLED[name])).first()
+        faults = (f"{column} is null in {n} rows" for column, n in zip(FILLED[name], counts) if n)
+        raise SchemaError(f"{name}: {'; '.join(faults)}")
+
+
 def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow an input as files are added to it."""
     reader = spark.readStream.schema(ddl(SCHEMAS[name]))

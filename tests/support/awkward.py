@@ -1,5 +1,7 @@
 """A small scrape that has every flaw at least once. All names and pages are made up for the tests."""
 
+from datetime import datetime
+
 from tests.support.tables import moment, precinct, revision, table
 
 NBSP = "\N{NO-BREAK SPACE}"
@@ -225,4 +227,6 @@ TABLES = {
     "rewrite_rules": REWRITE_RULES,
     "vocabulary": VOCABULARY,
     "name_pairs": NAME_PAIRS,
+    "polling_days": [(9, datetime(2003, 6, 1), False), (10, datetime(2003, 6, 15), True)],
+    "region_codes": [(1, "NORTH"), (2, "UNUSED")],
 }

@@ -148,6 +148,32 @@ class PlainCrawl:
                     for col_no, cell in enumerate(row):
                         yield url, table_no, row_no, col_no, names.get(col_no) or str(col_no), _text(cell) or None
 
+    def metadata(self, calendar: list[tuple], regions: list[tuple]):
+        """The rows of the query ``precinct_meta_from_pages``."""
+
+        def codes(url: str) -> tuple:
+            found = (re.search(f"[?&]{name}=([0-9]+)", url) for name in ("EA", "MAZ", "TAZ", "SORSZ", "W"))
+            return tuple(match and int(match[1]) for match in found)
+
+        links = [anchor for *_, html in self._good("letter") for anchor in _parse(html).iter("a") if _text(anchor)]
+        names = {codes(anchor.get("href", ""))[:3]: _text(anchor) for anchor in sorted(links, key=_text, reverse=True)}
+        rows = {row[:2]: row[3:5] for row in self.station_listing_rows()}
+        stations = {url: rows[listing, row_no] for listing, row_no, _, url in sorted(self.result_page_urls())[::-1]}
+        counted = {row[0] for row in self.html_tables_to_cells()}
+        for url in stations.keys() | counted:
+            day, region, _, station, ballot = codes(url)
+            held_date, is_second_round = {row[0]: row[1:] for row in calendar}.get(day, (None, None))
+            found = {
+                "no_date": held_date,
+                "no_ballot": {1: True, 2: False}.get(ballot),
+                "no_region": dict(regions).get(region),
+                "no_place": None if None in codes(url)[:3] else names.get(codes(url)[:3]),
+                "no_cells": url in counted or None,
+            }
+            known = (held_date, found["no_ballot"], is_second_round, found["no_region"], found["no_place"])
+            problem = next((name for name, value in found.items() if value is None), None)
+            yield url, *known, None if station is None else f"{station:03}", *stations.get(url, (None, None)), problem
+
     def crawl_depth(self):
         targets = {fetch[1]: set() for fetch in self._good()}
         for _, url, _, html in self._good():

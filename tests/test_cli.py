@@ -1,8 +1,11 @@
 """The command line, from a stored crawl to a checked model."""
 
+from datetime import datetime
+
 import pytest
 
 from canvass import cli
+from canvass.jobs.releases import read_model
 from canvass.jobs.revise import cell_table, vote_table
 from canvass.queries import catalogue
 from tests.support import awkward
@@ -17,7 +20,7 @@ def run(spark, monkeypatch):
 
 @pytest.fixture
 def crawled(tmp_path):
-    for name in ("fetched_pages", "rewrite_rules", "vocabulary"):
+    for name in ("fetched_pages", "rewrite_rules", "vocabulary", "region_codes"):
         add_rows(tmp_path / "crawl", name, awkward.TABLES[name])
     return tmp_path / "crawl"
 
@@ -27,18 +30,41 @@ def test_list_names_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalogue())
 
 
-def test_a_crawl_converts_loads_and_checks(run, crawled, tmp_path):
+def test_a_crawl_converts_loads_and_checks_given_a_calendar(spark, run, crawled, tmp_path, capsys):
     model = tmp_path / "model"
-    assert run("convert", "--input", crawled, "--output", crawled, "--date", 41, "2019-06-02") == 0
+    assert run("convert", "--input", crawled, "--output", crawled) == 2
+    assert "polling_days.parquet is missing" in capsys.readouterr().err
+
+    add_rows(crawled, "polling_days", awkward.TABLES["polling_days"])
+    assert run("convert", "--input", crawled, "--output", crawled) == 0
+    assert {row[-1] for row in stored_rows(crawled / "rejected_pages")} == {"no_date", "no_cells"}
     assert run("load", "--input", crawled, "--output", model, "--strict") == 1
     assert not model.exists()
     assert run("check", "--input", model) == 2
 
-    assert run("load", "--input", crawled, "--output", model) == 0
-    votes = [(votes, org) for _, votes, org, _ in stored_rows(model / "vote_record")]
-    assert_same_rows(votes, [(1, "RP"), (4, "BLUE"), (5, "RP"), (4, "RP")])
-    # One page is on no listing, so its precinct has no address.
+    for command in ("load", "append"):
+        assert run(command, "--input", crawled, "--output", model) == 0
+        tables = read_model(spark, str(model))
+        votes = tables["vote_record"].select("vote_count", "org_nid")
+        assert_same_rows(votes, [(1, "RP"), (4, "BLUE"), (5, "RP"), (4, "RP")])
+        assert_same_rows(tables["election"], [("hun-2003-party-1", False, datetime(2003, 6, 1))])
+    # One page has no date, so its votes have no precinct.
     assert run("check", "--input", model) == 1
+    assert [run("restore", release, "--input", model) for release in (1, 2)] == [0, 2]
+
+
+@pytest.mark.parametrize(
+    "arguments, unset",
+    [
+        (["harvest"], "base_url, listing_script,"),
+        (["stream", "page-archive", "--base-url", "https://a.example/"], "site's listing_script,"),
+        (["query", "crawl_depth", "--listing-script", "list.jsp"], "site's base_url, which"),
+        (["query", "ballot_reconciliation", "--in-box", "Box"], "headers of invalid_ballots, valid_ballots,"),
+    ],
+)
+def test_jobs_refuse_a_profile_without_the_settings_that_they_need(run, crawled, tmp_path, capsys, arguments, unset):
+    assert run(*arguments, "--profile", "hungarian", "--input", crawled, "--output", tmp_path / "output") == 2
+    assert unset in capsys.readouterr().err and not (tmp_path / "output").exists()
 
 
 def test_a_repeated_harvest_leaves_the_same_work_list_and_rejects(run, crawled, tmp_path):

@@ -2,18 +2,13 @@
 
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
 from statistics import fmean, median
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from canvass.plans.page_metadata import precinct_metadata
-from canvass.plans.scrape import Scrape
-from canvass.profiles import DEFAULT
 from canvass.queries import candidates, crawl, parties, results, rules, turnout
-from tests.support import awkward
 from tests.support.awkward import CANDIDATES, LIST
 from tests.support.tables import (
     add_rows,
@@ -136,6 +131,16 @@ def test_planted_precinct_types_are_found(spark, tmp_path):
     assert sorted(map(sorted, kinds.values())) == [["0"], ["1"], ["2"], ["3"], ["4"], ["alone"]]
 
 
+@pytest.mark.parametrize("n_common, sizes", [(40, [24] * 5), (1, [400] * 4 + [2])])
+def test_types_that_differ_in_one_small_list_or_are_rare_are_found(spark, tmp_path, n_common, sizes):
+    common = [(f"Common {n}", "100") for n in range(n_common)]
+    pages = {f"{kind}/{n}": (f"Local {kind}", "60") for kind, size in enumerate(sizes) for n in range(size)}
+    cells = [cell for page, local in pages.items() for cell in table(page, 0, LIST, *common, local)]
+    inputs = write_inputs(tmp_path, result_cells=cells, precinct_meta=map(precinct, pages))
+    found = {(page[0], cluster_no) for page, _, cluster_no, _ in rows_of(results.precinct_clusters(spark, inputs))}
+    assert len(found) == len({cluster_no for _, cluster_no in found}) == 5
+
+
 def test_planted_transition_rates_are_recovered(spark, tmp_path):
     # A fifth of the first list's voters move to the second. Two places lack votes in one of the years.
     contests = {("emptied", 1999): {"A": 9}, ("emptied", 2007): {"C": 0}, ("founded", 2007): {"C": 9}}
@@ -258,20 +263,11 @@ def test_spellings_merge_and_namesakes_stay_apart(spark, tmp_path):
 
 def test_metadata_from_pages_agrees_with_the_known_metadata(sample, on_sample):
     known = {row[0]: row for row in input_rows(sample, "precinct_meta")}
-    derived = {row[0]: row for row in on_sample(crawl.precinct_meta_from_pages)}
-    archived = {row[0] for row in defined_rows(sample, "archive_result_pages")} & known.keys()
-    shared = derived.keys() & known.keys()
-
-    assert len(shared) >= 0.95 * len(derived) and len(archived & shared) >= 0.95 * len(archived)
-    for column in (2, 3, 5, 6):
-        assert fmean(derived[url][column] == known[url][column] for url in shared) >= 0.95
-
-
-def test_metadata_takes_printed_and_given_dates_and_region_names(spark, tmp_path):
-    fetches = Scrape(spark, write_inputs(tmp_path, fetched_pages=awkward.FETCHED_PAGES)).fetches
-    metadata = precinct_metadata(fetches, DEFAULT.site, {41: date(2019, 6, 2)}, {1: "NORTH"})
-    found = {row[0].removeprefix(awkward.BASE): row[1:] for row in rows_of(metadata)}
-    listed = (datetime(2003, 6, 1), False, False, "NORTH", "ASHBY", "001", "Elm & Oak", "")
-    assert found["minutes.jsp?EA=9&MAZ=1&TAZ=2&SORSZ=1&W=2"] == listed
-    unlisted = (datetime(2019, 6, 2), False, False, "NORTH", "ASHBY", "001", None, None)
-    assert found["minutes2.jsp?EA=41&MAZ=1&TAZ=2&SORSZ=1&W=2"] == unlisted
+    rows = on_sample(crawl.precinct_meta_from_pages)
+    sound = [row for row in rows if row[-1] is None and row[0] in known]
+
+    assert len(sound) >= 0.95 * sum(row[-1] is None for row in rows) > 0
+    assert {row[-1] for row in rows} >= {None, "no_date", "no_cells"}
+    assert all(row[1:5] == known[row[0]][1:5] for row in sound)
+    for column in (5, 6):
+        assert fmean(row[column] == known[row[0]][column] for row in sound) >= 0.95

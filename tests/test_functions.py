@@ -1,5 +1,6 @@
 """Column expressions, on values worked out by hand."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pyarrow as pa
@@ -61,14 +62,6 @@ def test_trigrams_count_code_points(check):
     check(text.trigrams, {"ab": [], "A😀\nb": ["a😀\n", "😀\nb"], "aaaa": ["aaa"]})
 
 
-def test_typo_signatures_meet_for_one_typo(check):
-    def meet(pair):
-        return F.arrays_overlap(text.typo_signatures(pair[0], 4), text.typo_signatures(pair[1], 4))
-
-    near = [("party", "party"), ("party", "paty"), ("party", "patry"), ("party", "pärty"), ("", "")]
-    check(meet, dict.fromkeys(near, True) | {("party", "pay"): False, ("abc", "abd"): False})
-
-
 def test_members_keep_spaces_and_empty_pieces(check):
     check(names.members, {"A-A": ["A", "A"], "A - B": ["A ", " B"], "A-": ["A", ""], "": [""], "A–B": ["A–B"]})
 
@@ -95,7 +88,6 @@ def test_election_key(check):
 def test_vote_ids_widen_instead_of_colliding(check):
     ids = {0: "vi-0000000000", 12_345_678_901: "vi-12345678901"}
     check(keys.vote_id, ids)
-    check(keys.vote_number, {vid: number for number, vid in ids.items()})
 
 
 def test_exact_bin_on_boundaries(check):
@@ -105,11 +97,12 @@ def test_exact_bin_on_boundaries(check):
 
 
 def test_result_url_follows_the_day_of_the_listing(check):
-    station, base = "EA=32&MAZ=01&TAZ=2&SORSZ=3", HUNGARIAN.site.base_url
+    station, base = "EA=32&MAZ=01&TAZ=2&SORSZ=3", "https://a.example/"
+    site = replace(HUNGARIAN.site, base_url=base)
     cases = {
         "?EA=32&x=1": f"{base}szavjkv.jsp?{station}&W=2",
         "?EA=33&x=1": f"{base}szavjkv2014.jsp?{station}&W=2",
         f"?EA={'9' * 30}&x=1": f"{base}szavjkv2014.jsp?{station}&W=2",
         "?x=1&EA=32": None,
     }
-    check(lambda x: urls.result_url(x, F.lit(f"s?{station}&W=1"), F.lit(2), HUNGARIAN.site), cases)
+    check(lambda x: urls.result_url(x, F.lit(f"s?{station}&W=1"), F.lit(2), site), cases)

@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,15 +11,8 @@ from pyspark import TaskContext
 
 from canvass.jobs.append import append_batch, split_off_last_day
 from canvass.jobs.export import EXPORT, export_results, read_export
-from canvass.jobs.load import (
-    COMPLETION_NOTE,
-    Load,
-    appends_folder,
-    build_table,
-    completion_note,
-    read_model,
-    with_loaded_votes,
-)
+from canvass.jobs.load import APPENDS, CHANGE_LOG, Load, build_table, load_files, with_loaded_votes
+from canvass.jobs.releases import COMPLETION_NOTE, Release, read_model
 from canvass.plans import results
 from canvass.plans.candidates import careers
 from canvass.plans.model import ENTITIES
@@ -26,8 +20,10 @@ from canvass.plans.scrape import Scrape
 from canvass.profiles import Profile
 from canvass.profiles.hungarian import ELECTORATE_MEASURES, HUNGARIAN
 from canvass.queries.quality import place_namesakes
+from canvass.queries.steps import votes_lost_by_value
 from canvass.sources import files
-from canvass.sources.inputs import SchemaError
+from canvass.sources.inputs import SCHEMAS, SchemaError
+from canvass.sources.layouts import Source
 from tests.support import awkward
 from tests.support.awkward import LIST, NBSP
 from tests.support.tables import (
@@ -36,11 +32,14 @@ from tests.support.tables import (
     assert_same_rows,
     defined_rows,
     precinct,
+    rows_of,
     stored_rows,
     table,
     write_inputs,
 )
 
+FIRST_RELEASE = "releases/000001"
+
 
 def hungarian_inputs(folder: Path) -> str:
     """Four precincts, made up for the tests, that use every electorate wording and external-vote tag."""
@@ -129,18 +128,18 @@ def test_a_strict_load_of_flawless_input_gives_the_tables_worked_out_by_hand(spa
         "candidate": [(name,) for name in candidates],
     }
     for name, entity in ENTITIES.items():
-        assert pq.read_table(output / name).column_names == list(entity.columns)
-        assert_same_rows(stored_rows(output / name), expected[name])
+        assert pq.read_table(output / FIRST_RELEASE / name).column_names == list(entity.columns)
+        assert_same_rows(stored_rows(output / FIRST_RELEASE / name), expected[name])
 
 
 def test_a_compatible_load_loses_a_count_and_writes_zeros(spark, tmp_path, output):
     Load(Scrape(spark, hungarian_inputs(tmp_path / "input"), HUNGARIAN), str(output), compat=True).run()
-    assert [row[:2] for row in sorted(stored_rows(output / "vote_record"))] == [
+    assert [row[:2] for row in sorted(stored_rows(output / FIRST_RELEASE / "vote_record"))] == [
         (f"vi-000000000{n}", votes) for n, votes in enumerate((410, 520, 300, 25, 0))
     ]
-    assert [row[3] for row in sorted(stored_rows(output / "election_precinct"))] == [1210.0, 901.5, 0.0, 700.0]
+    assert [row[3] for row in sorted(stored_rows(output / FIRST_RELEASE / "election_precinct"))] == [1210.0, 901.5, 0.0, 700.0]
     sizes = {"nominating_organization": 4, "party": 5, "affiliation": 6, "candidate_run": 2, "candidate": 2}
-    assert {name: len(stored_rows(output / name)) for name in sizes} == sizes
+    assert {name: len(stored_rows(output / FIRST_RELEASE / name)) for name in sizes} == sizes
 
 
 def test_resuming_redoes_only_what_is_broken_or_outdated(spark, inputs, output):
@@ -150,21 +149,83 @@ def test_resuming_redoes_only_what_is_broken_or_outdated(spark, inputs, output):
     everything = resume()
     assert resume() == []
 
-    (output / "candidate_run" / COMPLETION_NOTE).unlink()
-    next((output / "party").glob("part-*")).unlink()
+    (output / FIRST_RELEASE / "candidate_run" / COMPLETION_NOTE).unlink()
+    next((output / FIRST_RELEASE / "party").glob("part-*")).unlink()
     assert sorted(resume()) == ["candidate_run", "party"]
     for name in (*ENTITIES, "rejected_cells"):
-        assert_same_rows(stored_rows(output / name), defined_rows(inputs, name))
-    assert_same_rows(stored_rows(output / "constraint_report"), defined_rows(inputs, "check_constraints"))
+        assert_same_rows(stored_rows(output / FIRST_RELEASE / name), defined_rows(inputs, name))
+    assert_same_rows(stored_rows(output / FIRST_RELEASE / "constraint_report"), defined_rows(inputs, "check_constraints"))
 
     add_rows(inputs, "rewrite_rules", [(99, "organization", "GREEN", "TEAL")])
     assert resume() == everything
-    assert_same_rows(stored_rows(output / "party"), defined_rows(inputs, "party"))
+    assert_same_rows(read_model(spark, str(output))["party"], defined_rows(inputs, "party"))
 
     add_rows(inputs, "result_cells", table("late", 0, LIST, ("Blue", "1")))
     assert Load(Scrape(spark, inputs), str(output)).run(resume=True, stop_after=1) == everything[:1]
     with pytest.raises(ValueError, match="no complete model"):
-        read_model(spark, str(output))
+        Release.latest(spark, str(output)).publish()
+
+
+def test_a_failed_reload_leaves_the_last_release_and_a_finished_one_can_be_undone(spark, inputs, output):
+    def fail(name):
+        if name == "vote_record":
+            raise OSError("failure made up for the test")
+
+    def current():
+        return {name: sorted(map(repr, rows_of(rows))) for name, rows in read_model(spark, str(output)).items()}
+
+    Load(Scrape(spark, inputs), str(output)).run()
+    first = current()
+    add_rows(inputs, "result_cells", table("a page", 0, awkward.CANDIDATES, *[("1", "Nora New", "Blue", "8")] * 2))
+    with pytest.raises(OSError, match="made up"):
+        Load(Scrape(spark, inputs), str(output), on_written=fail).run()
+    assert current() == first
+
+    assert "vote_record" not in Load(Scrape(spark, inputs), str(output), log_changes=True).run(resume=True)
+    assert current() == {name: sorted(map(repr, defined_rows(inputs, name))) for name in ENTITIES}
+    log = {name: stored_rows(Release.current(spark, str(output)).path(f"{CHANGE_LOG}/{name}")) for name in ENTITIES}
+    assert {name: rows for name, rows in log.items() if rows} == {
+        "vote_record": [(8, "BLUE", "a page", 2, 0)],
+        "candidate_run": [(8, "BLUE", "a page", "Nora New", 2, 0)],
+        "candidate": [("Nora New", 1, 0)],
+    }
+    Release(spark, str(output), 1).publish()
+    assert current() == first
+
+
+def test_metadata_without_the_parts_of_a_key_is_refused(spark, inputs, output, monkeypatch):
+    add_rows(inputs, "precinct_meta", [("undated", None, True, False, "NORTH", None, "001", "Hall", None)])
+    monkeypatch.setattr(Release, "current", lambda session, folder: Release(session, folder, 1))
+    for job in (lambda scrape, folder: Load(scrape, folder).run(), append_batch):
+        with pytest.raises(SchemaError, match="held_date is null in 1 rows; main_name is null in 1 rows"):
+            job(Scrape(spark, inputs), str(output))
+    assert not output.exists()
+
+
+def test_files_with_stored_indexes_and_other_names_load_like_the_plain_inputs(spark, inputs, output, tmp_path):
+    cells = pd.DataFrame(awkward.RESULT_CELLS, columns=["page", "table_no", "row_no", "variable", "value"])
+    cells["part.name"] = cells.pop("table_no").map("table {:04}".format)
+    cells.set_index("row_no").rename_axis(None).to_parquet(tmp_path / "melted")
+    metadata = pd.DataFrame(awkward.PRECINCT_META, columns=list(SCHEMAS["precinct_meta"]))
+    metadata.set_index("meta_id").rename_axis(None).to_parquet(tmp_path / "stations", coerce_timestamps="us")
+
+    paths = [str(path) for path in (tmp_path / "melted", tmp_path / "stations", output)]
+    with pytest.raises(SchemaError, match="inst_url should be string but is missing"):
+        load_files(Scrape(spark, inputs), *paths)
+    for name, rows in load_files(Scrape(spark, inputs), *paths, {"page": "inst_url"}).items():
+        assert_same_rows(rows, defined_rows(inputs, name))
+
+
+def test_cells_without_a_further_column_form_one_table_per_page(spark, tmp_path):
+    pd.DataFrame({"value": ["5", None], "variable": "Votes", "inst_url": "p"}, [3, 3]).to_parquet(tmp_path / "cells")
+    cells = Source(str(tmp_path / "cells")).read(spark, "result_cells")
+    assert_same_rows(cells, [("p", 0, 3, "Votes", "5"), ("p", 0, 3, "Votes", None)])
+
+
+def test_a_count_is_lost_by_its_text_and_not_its_amount(spark, tmp_path):
+    cells = table("p", 0, "0123", ("Serial", "List name", "Votes", "Votes"), ("3", "Blue", "3", "03"))
+    lost = votes_lost_by_value(spark, write_inputs(tmp_path, result_cells=cells))
+    assert_same_rows(lost, [("p", 0, 1, "Votes", 3, "BLUE")])
 
 
 def test_reports_from_a_loaded_model_need_no_cells(spark, inputs, output):
@@ -210,7 +271,7 @@ def test_an_interrupted_and_repeated_append_ends_like_a_full_load(spark, inputs,
     add_rows(inputs, "precinct_meta", [precinct("last", "2011-06-05", "candidate", region="WEST")])
     earlier, last_day = split_off_last_day(Scrape(spark, inputs))
     Load(earlier, str(output)).run()
-    first_records = stored_rows(output / "vote_record")
+    first_records = stored_rows(output / FIRST_RELEASE / "vote_record")
 
     def move_until_runs(session, source, target, move=files.move):
         if "/candidate_run/" in target:
@@ -223,8 +284,8 @@ def test_an_interrupted_and_repeated_append_ends_like_a_full_load(spark, inputs,
     append_batch(last_day, str(output))
 
     for name in {*ENTITIES, "rejected_cells"} - {"vote_record", "candidate_run"}:
-        assert_same_rows(stored_rows(output / name), defined_rows(inputs, name))
-    records, runs = sorted(stored_rows(output / "vote_record")), stored_rows(output / "candidate_run")
+        assert_same_rows(stored_rows(output / FIRST_RELEASE / name), defined_rows(inputs, name))
+    records, runs = sorted(stored_rows(output / FIRST_RELEASE / "vote_record")), stored_rows(output / FIRST_RELEASE / "candidate_run")
     assert records[: len(first_records)] == sorted(first_records)
     assert [row[0] for row in records] == [f"vi-{n:010}" for n in range(len(records))]
     assert len(runs) == len(dict(runs))
@@ -237,7 +298,7 @@ def test_an_interrupted_and_repeated_append_ends_like_a_full_load(spark, inputs,
 def test_a_damaged_model_with_appended_rows_is_rebuilt_as_a_whole(spark, inputs, output):
     load = Load(Scrape(spark, inputs), str(output))
     first, _ = load.run(stop_after=2)
-    Path(appends_folder(str(output), completion_note(spark, str(output), first)["release"])).mkdir(parents=True)
+    (output / FIRST_RELEASE / APPENDS).mkdir()
     assert load.run(resume=True, stop_after=1) == [first]
 
 

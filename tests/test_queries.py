@@ -64,13 +64,54 @@ def test_query_gives_no_nan(name, result):
     assert all(value == value for row in result(name) for value in row)
 
 
-def test_votes_from_pages_equal_votes_from_their_cells(folder, result, tmp_path):
+@pytest.fixture(scope="module")
+def page_metadata(folder):
+    lookups = (input_rows(folder, name) for name in ("polling_days", "region_codes"))
+    return list(PlainCrawl(input_rows(folder, "fetched_pages")).metadata(*lookups))
+
+
+@pytest.fixture(scope="module")
+def converted(folder, page_metadata, tmp_path_factory):
+    """The load's inputs, made from the crawl in plain Python."""
     page_cells = PlainCrawl(input_rows(folder, "fetched_pages")).html_tables_to_cells()
-    converted = write_inputs(
-        tmp_path,
+    return write_inputs(
+        tmp_path_factory.mktemp("converted"),
         result_cells=[(url, table_no, row_no, *texts) for url, table_no, row_no, _, *texts in page_cells],
-        rewrite_rules=input_rows(folder, "rewrite_rules"),
+        precinct_meta=[row[:-1] for row in page_metadata if row[-1] is None],
+        **{name: input_rows(folder, name) for name in ("rewrite_rules", "vocabulary")},
     )
+
+
+def test_metadata_from_pages_equals_plain_python(page_metadata, result):
+    assert_same_rows(result("precinct_meta_from_pages"), page_metadata)
+
+
+def test_the_model_from_the_crawl_equals_a_load_of_its_cells_and_metadata(converted, result):
+    violations = Counter()
+    for table_name, *_, n_violations in defined_rows(converted, "check_constraints"):
+        violations[table_name] += n_violations
+    expected = [(*row, violations[row[0]]) for row in defined_rows(converted, "load_model")]
+    assert_same_rows(result("crawl_to_model"), expected)
+
+
+def test_every_cell_is_either_set_aside_or_labelled(folder, result):
+    cells, set_aside = set(input_rows(folder, "result_cells")), [row[:5] for row in result("filter_cells")]
+    assert len(set(set_aside) & cells) == len(set_aside)
+    remaining = [(*position, value) for *position, _, value in cells - set(set_aside)]
+    assert_same_rows([(*row[:3], row[4]) for row in result("labelled_cells")], remaining)
+
+
+def test_every_candidate_and_all_their_votes_belong_to_a_person(folder, result):
+    votes, found = Counter(), Counter()
+    for vote in defined_records(folder, "vote_cells"):
+        votes[vote["candidate_cid"]] += vote["vote_count"]
+    for name, *_, person_id, _, _, person_votes in result("resolve_candidate_identities"):
+        assert person_id
+        found[name] += person_votes
+    assert dict(found) == {name: n for name, n in votes.items() if name is not None}
+
+
+def test_votes_from_pages_equal_votes_from_their_cells(folder, converted, result):
     counts = defaultdict(list)
     for _, vote_count, org, page in defined_rows(converted, "vote_record"):
         counts[page, org].append(vote_count)
