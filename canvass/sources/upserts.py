@@ -1,16 +1,22 @@
 """A Parquet table in which a batch replaces all rows of some keys without rewriting the others."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvass.operators.joins import lookup_join
 from canvass.sources import files
 from canvass.sources.tables import ddl
 
 COMMIT_NOTE = "_COMMITTED"
 
+# A key's hash picks one of so many slots. Folders hold buckets of slots, and files are sorted by slot.
+SLOTS = 2**16
+# Up to so many slots are named in a filter, by which the Parquet reader skips row groups and pages.
+MAX_FILTERED_SLOTS = 1000
+
 # ``_claim`` marks the one row per key by which a batch takes that key over; ``_live`` marks table rows.
 BOOKKEEPING = {"_batch": "bigint", "_claim": "boolean", "_live": "boolean"}
 
@@ -19,17 +25,18 @@ BOOKKEEPING = {"_batch": "bigint", "_claim": "boolean", "_live": "boolean"}
 class UpsertTable:
     """Upserts for one writer, as write-once folders that Spark merges on reading.
 
-    ``batch-<n>`` holds the keys that batch n replaced and their new rows; ``snapshot-<n>`` holds the
-    whole table as it stood before batch n. A folder counts only once its commit note exists, so a
-    stopped write is invisible and a repeated one changes nothing. Nothing is ever deleted here:
-    folders older than the last two snapshots are left to the storage's retention rules.
+    ``batch-<n>`` holds the keys that batch n replaced and their new rows; ``snapshot-<n>`` holds, as they
+    stood before batch n, the buckets that had changed. A folder counts only once its commit note exists, so a
+    stopped write is invisible and a repeated one changes nothing. Nothing is ever deleted here.
 
     Attributes:
         columns: names and types of the table's columns.
-        key: the columns by which rows are replaced. A key may have any number of rows.
+        key: the columns by which rows are replaced. A key may have any number of rows. The first column picks
+            the bucket, so rows can be looked up by it alone.
         version: names and types of the columns that order a key's versions. They are remembered
             even for a key left without rows, so that a late, older version cannot revive it.
         compact_after: the number of batches after which a new snapshot is written.
+        n_buckets: it must stay the same for the life of the table.
     """
 
     spark: SparkSession
@@ -38,6 +45,7 @@ class UpsertTable:
     key: Sequence[str]
     version: dict[str, str] = field(default_factory=dict)
     compact_after: int = 100
+    n_buckets: int = 16
 
     def is_initialized(self) -> bool:
         """Whether the table has a snapshot to start from."""
@@ -57,9 +65,11 @@ class UpsertTable:
 
     def newer(self, offers: DataFrame, batch_no: int) -> DataFrame:
         """The offers, given as one row per key, that are newer than what was stored before the batch."""
-        version = F.struct(*self.version)
-        stored = self._claims(batch_no, only=offers).select(*self.key, version.alias("_stored"))
-        is_newer = F.col("_stored").isNull() | (version > F.col("_stored"))
+        if batch_no == 0:
+            return offers
+        versions = self._last_claims(self._scan(*self._parts(batch_no), only=offers))
+        stored = versions.select(*self.key, F.struct(*self.version).alias("_stored"))
+        is_newer = F.col("_stored").isNull() | (F.struct(*self.version) > F.col("_stored"))
         return offers.join(stored, list(self.key), "left").filter(is_newer).drop("_stored")
 
     def upsert(
@@ -86,38 +96,38 @@ class UpsertTable:
 
         Args:
             before: read the table as it was before this batch, which is what a repeat of it must see.
-            only: read just these keys. They are picked before the folders are merged.
+            only: read just the rows whose first key column has a value of this frame's, which should be
+                stored. The other buckets are not opened.
         """
         snapshots, batches = self._parts(before)
-        base, changes = self._scan(snapshots, only), self._scan(batches, only)
-        claims = changes.filter("_claim").select(*self.key, "_batch")
-        # Against the claims as stored, and not their aggregate, Spark can split a key with very many rows.
-        untouched = base.filter("_live").join(claims, list(self.key), "left_anti")
-        changed = changes.filter("_live")
-        if len(batches) > 1:
-            last_claims = claims.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
-            changed = changed.join(last_claims, [*self.key, "_batch"], "left_semi")
-        return untouched.unionByName(changed).select(*self.columns)
+        return self._current(self._scan(snapshots, batches, only), min(batches, default=None))
 
     def written_in(self, batch_no: int) -> DataFrame:
         """The rows that a committed batch brought."""
-        return self._scan([self._path("batch", batch_no)]).filter("_live").select(*self.columns)
+        return self._current(self._scan([], [batch_no]), None)
 
     def replaced_in(self, batch_no: int) -> DataFrame:
         """The rows that a committed batch displaced."""
-        keys = self._scan([self._path("batch", batch_no)]).filter("_claim").select(*self.key)
-        return self.read(before=batch_no, only=keys)
+        keys = self._scan([], [batch_no]).filter("_claim").select(*self.key)
+        earlier = self.read(before=batch_no, only=keys)
+        return earlier if len(self.key) == 1 else earlier.join(keys, list(self.key), "left_semi")
 
     def compact(self) -> None:
-        """Fold the batches into a snapshot, so that reading needs no join again."""
-        number = self.next_batch_no()
-        rows = self._stamp(self.read(number), number - 1, claim=False, live=True)
-        claims = self._stamp(self._claims(number), number - 1, claim=True, live=False)
+        """Fold the batches into a snapshot of the buckets that they touched, so that reading needs no join again."""
+        number, (snapshots, batches) = self.next_batch_no(), self._parts(None)
+        touched = {bucket for bucket, _ in self._buckets("batch", batches)}
+        stored = self._scan(snapshots, batches, buckets=touched)
+        rows = self._stamp(self._current(stored, min(batches, default=None)), number - 1, claim=False, live=True)
+        claims = self._stamp(self._last_claims(stored), number - 1, claim=True, live=False)
         self._commit("snapshot", number, rows.union(claims))
 
     @property
     def _stored_columns(self) -> dict[str, str]:
-        return {**self.columns, **self.version, **BOOKKEEPING}
+        return {**self.columns, **self.version, **BOOKKEEPING, "_slot": "int"}
+
+    @property
+    def _slot(self) -> str:
+        return f"pmod(xxhash64(CAST({self.key[0]} AS {self.columns[self.key[0]]})), {SLOTS})"
 
     def _path(self, kind: str, number: int) -> str:
         return f"{self.folder}/{kind}-{number:010d}"
@@ -126,25 +136,46 @@ class UpsertTable:
         notes = files.find(self.spark, f"{self.folder}/{kind}-*/{COMMIT_NOTE}")
         return [int(note.split("/")[-2].removeprefix(f"{kind}-")) for note in notes]
 
-    def _parts(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The last usable snapshot, if there is one, and the batches since."""
+    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The usable snapshots, and the batches since the last of them."""
         end = float("inf") if before is None else before
-        snapshots = [number for number in self._committed("snapshot") if number <= end][-1:]
-        batches = [number for number in self._committed("batch") if max(snapshots, default=0) <= number < end]
-        return [self._path("snapshot", n) for n in snapshots], [self._path("batch", n) for n in batches]
-
-    def _scan(self, paths: list[str], only: DataFrame | None = None) -> DataFrame:
-        if not paths:
-            return self._stamp(self.spark.range(0).limit(0), 0, claim=False, live=False)
-        stored = self.spark.read.schema(ddl(self._stored_columns)).parquet(*paths)
-        return stored if only is None else stored.join(only.select(*self.key), list(self.key), "left_semi")
-
-    def _claims(self, before: int, only: DataFrame | None = None) -> DataFrame:
-        """Each key that a batch has replaced, with its current version."""
-        snapshots, batches = self._parts(before)
-        claims = self._scan(snapshots + batches, only).filter("_claim")
+        snapshots = [number for number in self._committed("snapshot") if number <= end]
+        return snapshots, [number for number in self._committed("batch") if max(snapshots, default=0) <= number < end]
+
+    def _buckets(self, kind: str, numbers: list[int], wanted: Iterable[int] | None = None) -> list[tuple[int, str]]:
+        """The bucket and path of the wanted folders within some snapshots or batches, the oldest first."""
+        folders = ",".join(f"{number:010d}" for number in numbers)
+        buckets = "*" if wanted is None else f"{{{','.join(map(str, wanted))}}}"
+        paths = files.find(self.spark, f"{self.folder}/{kind}-{{{folders}}}/_bucket={buckets}")
+        return [(int(path.rpartition("=")[2]), path) for path in paths]
+
+    def _scan(
+        self, snapshots: list[int], batches: list[int], only: DataFrame | None = None, buckets: set[int] | None = None
+    ) -> DataFrame:
+        """The stored rows of each bucket's last snapshot and of the batches."""
+        if only is not None:
+            slots = [slot for (slot,) in only.selectExpr(self._slot).distinct().collect()]
+            stored = self._scan(snapshots, batches, buckets={slot % self.n_buckets for slot in slots})
+            nearby = stored.filter(F.col("_slot").isin(slots)) if len(slots) <= MAX_FILTERED_SLOTS else stored
+            return lookup_join(nearby, only.select(self.key[0]), self.key[0], list(self.columns), "left_semi")
+        last_snapshots = dict(self._buckets("snapshot", snapshots, buckets)).values()
+        if paths := [*last_snapshots, *(path for _, path in self._buckets("batch", batches, buckets))]:
+            return self.spark.read.schema(ddl(self._stored_columns)).parquet(*paths)
+        return self._stamp(self.spark.range(0).limit(0), 0, claim=False, live=False)
+
+    def _last_claims(self, stored: DataFrame) -> DataFrame:
+        """Each key that a batch has replaced, with the last such ``_batch`` and its version."""
         last = F.max(F.struct("_batch", *self.version)).alias("last")
-        return claims.groupBy(*self.key).agg(last).select(*self.key, "last.*")
+        return stored.filter("_claim").groupBy(*self.key).agg(last).select(*self.key, "last.*")
+
+    def _current(self, stored: DataFrame, first_batch: int | None) -> DataFrame:
+        """The stored rows that no batch from ``first_batch`` on has displaced."""
+        live = stored.filter("_live")
+        if first_batch is not None:
+            claims = stored.filter(f"_claim AND _batch >= {first_batch}")
+            last = claims.groupBy(*self.key).agg(F.max("_batch").alias("_last"))
+            live = lookup_join(live, last, self.key, list(self.columns), "left").filter("nvl(_batch = _last, true)")
+        return live.select(*self.columns)
 
     def _stamp(self, rows: DataFrame, batch_no: int, claim: bool, live: bool) -> DataFrame:
         """Bring rows into the stored layout, with nulls for the columns that they lack."""
@@ -155,5 +186,7 @@ class UpsertTable:
     def _commit(self, kind: str, number: int, rows: DataFrame, note: dict | None = None) -> None:
         path = self._path(kind, number)
         if not files.is_file(self.spark, f"{path}/{COMMIT_NOTE}"):
-            rows.write.mode("overwrite").parquet(path)
+            slot = F.expr(self._slot).cast("int")
+            dealt = rows.withColumns({"_slot": slot, "_bucket": slot % self.n_buckets}).hint("rebalance", "_bucket")
+            dealt.sortWithinPartitions("_bucket", "_slot").write.parquet(path, "overwrite", partitionBy="_bucket")
             files.write_note(self.spark, f"{path}/{COMMIT_NOTE}", note or {})

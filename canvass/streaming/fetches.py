@@ -25,7 +25,7 @@ class LinkDiscovery(StreamJob):
         return read_table(self.spark, f"{self.output}/crawl_queue", "url string, kind string")
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        unseen = crawl.discovered_urls(arrivals, self.profile.site).dropDuplicates()
+        unseen = crawl.discovered_urls(arrivals, self.scrape.site).dropDuplicates()
         return unseen.writeStream.format("parquet").option("path", f"{self.output}/crawl_queue")
 
 
@@ -51,7 +51,7 @@ class FetchHealth(UpsertJob):
         fetches = arrivals.select(
             "fetch_id",
             utc_hour_start(F.col("fetched_at")).alias("hour_start"),
-            page_kind(F.col("url"), self.profile.site).alias("kind"),
+            page_kind(F.col("url"), self.scrape.site).alias("kind"),
             (~crawl.is_good()).alias("failed"),
             F.zeroifnull(F.octet_length("html")).alias("size"),
         )
@@ -90,7 +90,7 @@ class PageArchive(UpsertJob):
 
     def apply_batch(self, fetches: DataFrame, batch_no: int) -> None:
         """Store the pages that are newer than their archived copy."""
-        pages = crawl.latest_pages(fetches, "result", self.profile.site)
+        pages = crawl.latest_pages(fetches, "result", self.scrape.site)
         self.archive.upsert(batch_no, self.archive.newer(pages, batch_no))
 
 
@@ -110,7 +110,7 @@ class PageVotes(UpsertJob):
 
     def apply_batch(self, fetches: DataFrame, batch_no: int) -> None:
         """Read only the pages that are newer than the counted copy, and replace all their rows."""
-        pages = crawl.latest_pages(fetches, "result", self.profile.site).withColumn("precinct_pid", F.col("url"))
+        pages = crawl.latest_pages(fetches, "result", self.scrape.site).withColumn("precinct_pid", F.col("url"))
         with (
             temporary(self.votes.newer(pages, batch_no)) as accepted,
             temporary(crawl.page_cells(accepted)) as page_cells,
@@ -132,7 +132,9 @@ class CrawlProgress(UpsertJob):
         link = {"listing_url": "string", "url": "string"}
         arrival = {"url": "string", "first_at": "timestamp"}
         progress = {"listing_url": "string", "n_expected": "bigint", "n_fetched": "bigint", "completed_at": "timestamp"}
-        self.expected = self._table("expected_pages", link, list(link))
+        # The links are looked up from both ends, so they are kept in the buckets of either.
+        self.expected = self._table("expected_pages", link, ["listing_url", "url"])
+        self.awaiting = self._table("awaiting_listings", link, ["url", "listing_url"])
         self.arrived = self._table("arrived_pages", arrival, ["url"], {"earliness": "bigint"})
         self.progress = self._table("crawl_progress", progress, ["listing_url"])
 
@@ -141,30 +143,28 @@ class CrawlProgress(UpsertJob):
 
     def apply_batch(self, fetches: DataFrame, batch_no: int) -> None:
         """Note new links and arrivals, and count again for the listings that either concerns."""
-        site = self.profile.site
+        site = self.scrape.site
         links = crawl.result_urls(crawl.station_rows(crawl.good_fetches(fetches, "listing", site)), site)
         firsts = crawl.good_fetches(fetches, "result", site).groupBy("url").agg(F.min("fetched_at").alias("first_at"))
         firsts = firsts.withColumn("earliness", -F.unix_micros("first_at"))
-        run_together(
-            self.spark,
-            [
-                partial(self.expected.upsert, batch_no, links.select("listing_url", "url").distinct()),
-                partial(self.arrived.upsert, batch_no, self.arrived.newer(firsts, batch_no)),
-            ],
-        )
+        with temporary(links.select("listing_url", "url").distinct()) as listed:
+            writes = [partial(table.upsert, batch_no, listed) for table in (self.expected, self.awaiting)]
+            writes.append(partial(self.arrived.upsert, batch_no, self.arrived.newer(firsts, batch_no)))
+            run_together(self.spark, writes)
 
-        expected = self.expected.read()
-        awaiting = expected.join(self.arrived.written_in(batch_no), "url", "left_semi")
-        concerned = self.expected.written_in(batch_no).unionByName(awaiting).select("listing_url").distinct()
-        is_complete = F.count("first_at") == F.count("*")
-        progress = (
-            expected.join(concerned, "listing_url", "left_semi")
-            .join(self.arrived.read(), "url", "left")
-            .groupBy("listing_url")
-            .agg(
-                F.count("*").alias("n_expected"),
-                F.count("first_at").alias("n_fetched"),
-                F.when(is_complete, F.max("first_at")).alias("completed_at"),
+        touched = self.awaiting.read(only=self.arrived.written_in(batch_no)).union(self.expected.written_in(batch_no))
+        with (
+            temporary(touched.select("listing_url").distinct()) as concerned,
+            temporary(self.expected.read(only=concerned)) as expected,
+        ):
+            is_complete = F.count("first_at") == F.count("*")
+            progress = (
+                expected.join(self.arrived.read(only=expected), "url", "left")
+                .groupBy("listing_url")
+                .agg(
+                    F.count("*").alias("n_expected"),
+                    F.count("first_at").alias("n_fetched"),
+                    F.when(is_complete, F.max("first_at")).alias("completed_at"),
+                )
             )
-        )
-        self.progress.upsert(batch_no, progress)
+            self.progress.upsert(batch_no, progress)

@@ -35,6 +35,8 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``, or else stop after the present ones."""
+        if self.source == "fetched_pages":
+            self.profile.require_site()
         writer = self._writer(stream_input(self.spark, self.scrape.folder, self.source, files_per_batch))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", self.checkpoint).start()

@@ -1,25 +1,29 @@
 """Jobs that start from the loaded cells and follow the feed of page revisions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from canvass.functions.keys import or_unknown
 from canvass.plans import cells, revisions
-from canvass.plans.precincts import locate
 from canvass.plans.revisions import REVISION_ORDER
 from canvass.plans.scrape import Scrape
+from canvass.session import run_together
+from canvass.sources.files import scratch_folder
 from canvass.sources.tables import temporary
+from canvass.sources.upserts import UpsertTable
 from canvass.streaming.job import UpsertJob
 
-TALLY_KEY = ["eid", "org_nid"]
+TALLY_KEY = ["org_nid", "eid"]
 
 
 class LiveTally(UpsertJob):
     """Keeps the national votes and precincts per election and organization.
 
     A batch takes back what its pages had contributed and adds what they hold now, so the other pages are
-    never added up again.
+    not even read. Which election a page belongs to is looked up in the metadata as it was when the job started.
     """
 
     source = "page_revisions"
@@ -30,37 +34,42 @@ class LiveTally(UpsertJob):
         contribution = {"inst_url": "string", **tally}
         self.contributions = self._table("tally_contributions", contribution, ["inst_url"], REVISION_ORDER)
         self.tally = self._table("live_tally", tally, TALLY_KEY)
+        election = {"inst_url": "string", "eid": "string"}
+        self._elections = UpsertTable(self.spark, scratch_folder(self.spark), election, ["inst_url"])
 
     def read(self) -> DataFrame:
         return self.tally.read().filter(F.col("n_precincts") > 0)
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        elections = self.scrape.precincts.select(F.col("meta_id").alias("inst_url"), "eid")
+        run_together(self.spark, [partial(step, elections) for step in (self._elections.initialize, self._first_count)])
+        return super()._writer(arrivals)
+
+    def _first_count(self, elections: DataFrame) -> None:
         if not self.tally.is_initialized():
-            self.contributions.initialize(self._contributions_of(self.scrape.votes))
+            self.contributions.initialize(_contributions(self.scrape.votes, elections))
             self.tally.initialize(_add_up(self.contributions.read()))
-        return super()._writer(arrivals)
 
     def apply_batch(self, arrived: DataFrame, batch_no: int) -> None:
         """Book the revisions that are newer than the counted version of their page."""
         with temporary(self.contributions.newer(revisions.newest(arrived), batch_no)) as accepted:
             votes = revisions.revised_votes(accepted, self.scrape.rulebook, self.profile)
-            self.contributions.upsert(batch_no, self._contributions_of(votes), replaced=accepted)
+            contributions = _contributions(votes, self._elections.read(only=accepted))
+            self.contributions.upsert(batch_no, contributions, replaced=accepted)
 
         taken_back = self.contributions.replaced_in(batch_no).withColumns(
             {"votes": -F.col("votes"), "n_precincts": -F.col("n_precincts")}
         )
-        changes = _add_up(self.contributions.written_in(batch_no).unionByName(taken_back))
-        standing = self.tally.read(before=batch_no, only=changes)
-        self.tally.upsert(batch_no, _add_up(standing.unionByName(changes)))
-
-    def _contributions_of(self, votes: DataFrame) -> DataFrame:
-        return locate(cells.precinct_sums(votes, "org_nid"), self.scrape.precincts, "left").select(
-            F.col("precinct_pid").alias("inst_url"),
-            or_unknown(F.col("eid")).alias("eid"),
-            "org_nid",
-            "votes",
-            F.lit(1).alias("n_precincts"),
-        )
+        with temporary(_add_up(self.contributions.written_in(batch_no).unionByName(taken_back))) as changes:
+            standing = self.tally.read(before=batch_no, only=changes).join(changes, TALLY_KEY, "left_semi")
+            self.tally.upsert(batch_no, _add_up(standing.unionByName(changes)))
+
+
+def _contributions(votes: DataFrame, elections: DataFrame) -> DataFrame:
+    sums = cells.precinct_sums(votes, "org_nid").withColumnRenamed("precinct_pid", "inst_url")
+    return sums.join(elections, "inst_url", "left").select(
+        "inst_url", or_unknown(F.col("eid")).alias("eid"), "org_nid", "votes", F.lit(1).alias("n_precincts")
+    )
 
 
 def _add_up(entries: DataFrame) -> DataFrame:
@@ -95,7 +104,7 @@ class LeadChanges(UpsertJob):
                 cells.precinct_leaders(votes)
                 .toDF("inst_url", "new_leader")
                 .join(accepted.select("inst_url", "revision_id"), "inst_url")
-                .join(self.first_leaders.read(), "inst_url")
+                .join(self.first_leaders.read(only=accepted), "inst_url")
                 .filter(F.col("old_leader") != F.col("new_leader"))
             )
             self.changes.upsert(batch_no, entries, replaced=accepted)

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from canvass.jobs import revise
 from canvass.plans.scrape import Scrape
@@ -12,7 +13,16 @@ from canvass.sources.upserts import COMMIT_NOTE
 from canvass.streaming.fetches import CrawlProgress, FetchHealth, LinkDiscovery, PageArchive, PageVotes
 from canvass.streaming.revisions import LeadChanges, LiveTally
 from tests.support import awkward
-from tests.support.tables import add_rows, assert_same_rows, defined_rows, revision, rows_of, table, write_inputs
+from tests.support.tables import (
+    add_rows,
+    assert_same_rows,
+    defined_rows,
+    precinct,
+    revision,
+    rows_of,
+    table,
+    write_inputs,
+)
 
 # Each job, and the table that it writes last in a batch.
 STREAMS = {
@@ -72,6 +82,26 @@ def test_a_stopped_and_resumed_stream_equals_a_single_batch(streamed, job, order
     assert_same_rows(streamed[job, order].result(), at_once)
 
 
+@pytest.mark.parametrize("job", [LiveTally, LeadChanges])
+def test_one_revision_opens_a_small_share_of_the_stored_rows(spark, tmp_path, monkeypatch, job):
+    pages = [f"page {n}" for n in range(1000)]
+    inputs = write_inputs(
+        tmp_path / "input",
+        result_cells=[cell for page in pages for cell in table(page, 0, awkward.LIST, (page, "5"))],
+        precinct_meta=map(precinct, pages),
+    )
+    running = job(Scrape(spark, inputs), str(tmp_path / "output"))
+    before = set(rows_of(running.catch_up()))
+    add_rows(inputs, "page_revisions", [revision(1, pages[0], 1, 1, table(pages[0], 0, awkward.LIST, ("Blue", "9")))])
+
+    opened, read = set(), DataFrameReader.parquet
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", lambda reader, *paths: opened.update(paths) or read(reader, *paths))
+        running.apply_batch(running.scrape.revisions, 1)
+    assert 0 < sum(spark.read.parquet(path).count() for path in opened if "_bucket=" in path) < 300
+    assert any("BLUE" in row for row in set(rows_of(running.read())) - before)
+
+
 def test_a_stream_refuses_tables_without_their_checkpoint(spark, tmp_path):
     scrape = Scrape(spark, write_inputs(tmp_path / "input", fetched_pages=awkward.FETCHED_PAGES))
     PageArchive(scrape, str(tmp_path / "output")).apply_batch(scrape.fetches, 0)

@@ -5,12 +5,14 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from canvass.operators import joins
 from canvass.sources import files
 from canvass.sources.inputs import SCHEMAS, SchemaError, read_input
 from canvass.sources.tables import collect_bounded, materialize, replace_in_batches, temporary
 from canvass.sources.upserts import COMMIT_NOTE, UpsertTable
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, settings
 
 
 def test_session_defaults_apply_only_where_nothing_was_chosen(spark):
@@ -92,3 +94,29 @@ def test_an_uncommitted_batch_is_invisible_and_a_committed_one_final(spark, tmp_
     table.upsert(0, spark.range(1))
     table.upsert(0, spark.range(9))
     assert_same_rows(table.read(), [(0,)])
+
+
+def test_a_small_batch_reads_and_compacts_only_its_bucket(spark, tmp_path):
+    def pages(*bounds, n):
+        return spark.range(*bounds).selectExpr("string(id) AS page", f"{n} AS n")
+
+    table = UpsertTable(spark, str(tmp_path), {"page": "string", "n": "int"}, ["page"], compact_after=1)
+    table.initialize(pages(2000, n=0))
+    table.upsert(0, pages(7, 8, n=1))
+    table.upsert(1, pages(8, 9, n=2))
+    assert [len(list(folder.glob("_bucket=*"))) for folder in sorted(tmp_path.glob("snapshot-*"))] == [16, 1, 1]
+    assert_same_rows(table.read(), [(str(page), {7: 1, 8: 2}.get(page, 0)) for page in range(2000)])
+
+    looked_up = table.read(only=pages(7, 8, n=0))
+    assert_same_rows(looked_up, [("7", 1)])
+    assert spark.read.parquet(*looked_up.inputFiles()).count() < 200
+
+
+def test_a_hot_page_is_merged_by_many_tasks_without_adaptive_execution(spark, tmp_path, monkeypatch):
+    table = UpsertTable(spark, str(tmp_path), {"page": "string", "id": "bigint"}, ["page"])
+    table.initialize(spark.range(600_000).selectExpr("string(if(id % 6 > 0, 0, id)) AS page", "id"))
+    table.upsert(0, spark.range(1).selectExpr("'6' AS page", "id"))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sizes = [n for _, n in table.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) < 200_000
