@@ -44,7 +44,7 @@ def scan_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes | None]
     """
     stream = io.BytesIO(archive)
     if archive.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         for line in stream:
             if line.startswith(b"WARC/"):
