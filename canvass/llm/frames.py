@@ -1,19 +1,13 @@
-"""Steps that the operators' plans have in common."""
+"""Storing the steps of a plan, so that large intermediate results take disk space only while they are needed."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from canvass.operators.joins import ROWS_PER_SALT, salted_join
 from canvass.sources.files import scratch_folder, temporary_folder
 from canvass.sources.tables import read_table
 
-MAX_BROADCAST_BYTES = 16 * 1024**2
-# What a row costs in a broadcast hash table besides its texts.
-_ROW_BYTES = 64
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,15 +42,3 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`stage`, but the table is removed when the ``with`` block ends."""
     with temporary_folder(rows.sparkSession) as folder:
         yield _store(rows, folder)
-
-
-def lookup_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a table that has one row per key onto rows in which a key may be hot.
-
-    The table is measured first. A small one is broadcast, so that the rows stay where they are; a larger
-    one is joined with the hot keys salted.
-    """
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary")]
-    if (table.agg(F.sum(sum(texts, F.lit(_ROW_BYTES)))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, spread_by, ROWS_PER_SALT, how)

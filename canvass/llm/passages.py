@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from canvass.llm.arrays import cut_words, hash_grams, hash_words, join_texts, list_array, places_in_runs, run_starts
 from canvass.llm.frames import stage, staged
 from canvass.llm.tasks import Batches, arrow_function, map_batches, over_texts, slices, utf8, whole_groups
-from canvass.operators.joins import ROWS_PER_SALT, salted_join
+from canvass.operators.joins import salted_join
 
 MIN_WORDS = 50
 # Suffixes that start with the same n-gram are sorted together, unless there are more than this many.
@@ -149,7 +149,7 @@ def _windows(batches: Batches, min_words: int) -> Batches:
 def _crowded_matches(windows: DataFrame) -> DataFrame:
     """What :func:`_extend_matches` gives, for groups of any size: each window is compared with its earliest use."""
     earliest = windows.groupBy("window").agg(F.min("first").alias("earliest"))
-    compared = salted_join(windows, earliest, "window", ["digest"], ROWS_PER_SALT)
+    compared = salted_join(windows, earliest, "window", ["digest"])
     is_repeat = F.col("first") > F.col("earliest")
     reaches = (F.max(F.when(is_repeat, F.col(side)).otherwise(0)).alias(side) for side in ("n_left", "n_right"))
     return compared.groupBy("digest", "first").agg(*reaches)
@@ -164,7 +164,7 @@ def _shared_anchors(anchors: DataFrame, within_documents: bool, max_group: int)
     """Per document, the anchors whose n-gram is an anchor elsewhere too. No other suffix has a neighbour to match."""
     is_shared = F.count("*") > 1 if within_documents else F.min("doc_id") < F.max("doc_id")
     grams = anchors.groupBy("gram").agg(is_shared.alias("is_shared"), (F.count("*") > max_group).alias("is_crowded"))
-    shared = salted_join(anchors, grams.filter("is_shared"), "gram", ["doc_id", "place"], ROWS_PER_SALT)
+    shared = salted_join(anchors, grams.filter("is_shared"), "gram", ["doc_id", "place"])
     anchor = F.struct("gram", "place", "n_before", "n_from", "is_crowded")
     return shared.groupBy("doc_id", "version").agg(F.collect_set(anchor).alias("anchors"))
 
@@ -189,7 +189,7 @@ def _repeated_spans(docs: DataFrame, min_words: int, within_documents: bool, max
         with staged(map_batches(contexts.filter("is_crowded"), split, f"{_MATCHES}, window binary")) as windows:
             matches = tables.enter_context(staged(ordinary.unionByName(_crowded_matches(windows))))
 
-        uses = salted_join(suffixes, matches, "digest", ["doc_id", "place"], ROWS_PER_SALT)
+        uses = salted_join(suffixes, matches, "digest", ["doc_id", "place"])
         is_copy = age > F.col("first")
         start = F.col("place") - F.when(is_copy, F.col("n_before")).otherwise(F.col("n_left"))
         end = F.col("place") + F.when(is_copy, F.col("n_from")).otherwise(F.col("n_right"))

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm.arrays import SPREAD, cut_words, hash_grams, hash_words, join_texts, list_array, run_starts
-from canvass.llm.frames import lookup_join, staged
+from canvass.llm.frames import staged
 from canvass.llm.tasks import over_texts
+from canvass.operators.joins import lookup_join
 
 FEATURE_BITS = 20
 N_FEATURES = 1 << FEATURE_BITS

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.llm.bk_tree import BKTree
-from canvass.llm.frames import MAX_BROADCAST_BYTES, shuffle_partitions, stage, staged
+from canvass.llm.frames import shuffle_partitions, stage, staged
 from canvass.llm.tasks import Batches, arrow_function, map_batches, over_texts
 from canvass.operators.graphs import component_roots
-from canvass.operators.joins import ROWS_PER_SALT, salted_join
+from canvass.operators.joins import MAX_BROADCAST_BYTES, salted_join
 from canvass.operators.numerics import smallest_reachable
 from canvass.operators.reshape import union_all
 
@@ -76,7 +76,7 @@ def _bucket_members(fingerprints: DataFrame, radius: int, max_size: int, tables:
             "bucket", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
         )
         sizes = entries.groupBy("bucket").count().filter("count > 1")
-        members = tables.enter_context(staged(salted_join(entries, sizes, "bucket", ["fingerprint"], ROWS_PER_SALT)))
+        members = tables.enter_context(staged(salted_join(entries, sizes, "bucket", ["fingerprint"])))
         # A mask that leaves hardly more bits free than the radius bounds its buckets by itself.
         is_crowded = (F.col("count") > max_size) & (F.bit_count("mask") <= 64 - (radius + 2))
         settled.append(members.filter(~is_crowded).select("bucket", "fingerprint"))
@@ -145,8 +145,8 @@ def near_duplicate_classes(
     grouped = distinct.join(fingerprint_groups(distinct, max_distance).hint("merge"), "fingerprint", "left")
     grouped = stage(grouped.withColumn("group", F.coalesce("group", "fingerprint")))
     names = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    named = salted_join(grouped, names, "group", ["fingerprint"], ROWS_PER_SALT).select("fingerprint", "component_id")
-    classes = salted_join(printed, named, "fingerprint", ["doc_id"], ROWS_PER_SALT)
+    named = salted_join(grouped, names, "group", ["fingerprint"]).select("fingerprint", "component_id")
+    classes = salted_join(printed, named, "fingerprint", ["doc_id"])
     return classes.select("doc_id", "fingerprint", "component_id")
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from canvass.llm.frames import lookup_join, stage, staged
+from canvass.llm.frames import stage, staged
 from canvass.llm.tasks import Batches, arrow_function, map_batches, slices, utf8
 from canvass.llm.warc_format import chunked, http_payload, render_record, scan_records, whole_number
-from canvass.operators.joins import ROWS_PER_SALT, salted_join
+from canvass.operators.joins import lookup_join, salted_join
 from canvass.sources import files
 
 SEGMENT_BYTES = 1024**2
@@ -240,5 +240,5 @@ def payload_index(records: DataFrame) -> DataFrame:
     responses, revisits = (outlines.filter(F.col("record_type") == kind) for kind in ("response", "revisit"))
     targets = responses.selectExpr("record_id AS target", "page_id AS refers_to", "payload_bytes", "payload_digest")
     pointing = revisits.selectExpr("record_id", "page_id", "url", "record_type", "coalesce(refers_to, '') AS target")
-    resolved = salted_join(pointing, targets, "target", ["record_id"], ROWS_PER_SALT, "left").drop("target")
+    resolved = salted_join(pointing, targets, "target", ["record_id"], how="left").drop("target")
     return responses.withColumn("refers_to", F.lit(None).cast("long")).unionByName(resolved)
