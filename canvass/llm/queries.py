@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from canvass.llm import bpe, maxscore, packing, passages, simhash, url_filter, warc
 from canvass.llm.one_bit_codes import OneBitIndex
 from canvass.llm.quality import QualityModel
-from canvass.llm.tasks import utf8
-from canvass.llm.token_counts import token_count
+from canvass.llm.token_counts import count_tokens
 from canvass.sources.files import scratch_folder
 from canvass.sources.inputs import input_path
 
@@ -89,9 +88,7 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds a context of 2,048 tokens."""
-    n_tokens = token_count("text", _tokenizer_path(WORD_TOKENIZER, tokenizer_folder))
-    n_bytes = F.length(utf8("text")).cast("long")
-    counted = read(spark, folder, "documents").select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
+    counted = count_tokens(read(spark, folder, "documents"), _tokenizer_path(WORD_TOKENIZER, tokenizer_folder))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 

@@ -11,12 +11,18 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from canvass.llm.arrays import IntTable, binary_parts, offsets_of
-from canvass.llm.tasks import over_texts
+from canvass.llm.frames import shuffle_partitions, stage
+from canvass.llm.tasks import over_texts, utf8
 from canvass.llm.tokenizer import BytePairTokenizer, is_mark
 
+PART_SIZE = 64 * 1024
+# A part runs on to the next space that follows a letter or a visible ASCII character.
+_PART = r"(?s).{{1,{size}}}+(?:.*?(?<=[!-~\p{{L}}])(?= )|.*+)"
+
 CHUNK_SYMBOLS = 96
 # A worker that has compiled more transitions than this starts afresh, which bounds its memory.
 MAX_TRANSITIONS = 1_250_000
@@ -154,10 +160,28 @@ def compose_prefixes(successors: np.ndarray, counts: np.ndarray) -> tuple[np.nda
     return successors, counts
 
 
-def token_count(text: Column | str, tokenizer_path: str) -> Column:
-    """The number of tokens in a whole text of any length, as the tokenizer gives them without added special ones.
+def count_tokens(docs: DataFrame, tokenizer_path: str, part_size: int = PART_SIZE) -> DataFrame:
+    """``doc_id``, ``n_bytes`` and ``n_tokens`` of each whole text, without added special tokens.
+
+    Most texts are counted where they are read. A longer one is cut into parts of about ``part_size`` characters,
+    which are dealt out to all tasks. Cuts lie between words, where the transducer is in its start state, so the
+    maps of the parts compose by adding their counts.
 
-    Null and empty texts have none. It needs no shuffle, and neither reads nor changes any other column.
+    Every input row gives one output row, also if it is repeated or its id is null. Null and empty texts have
+    no tokens. Other columns are ignored.
     """
-    shared = SparkSession.active().sparkContext.broadcast(CountingTransducer(BytePairTokenizer(tokenizer_path)))
-    return over_texts(lambda texts: shared.value.count(texts), "long", text)
+    spark, tokenizer = docs.sparkSession, BytePairTokenizer(tokenizer_path)
+    transducer = spark.sparkContext.broadcast(CountingTransducer(tokenizer))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("n_tokens", over_texts(lambda texts: transducer.value.count(texts), "long", "text"))
+
+    sized = docs.select("doc_id", F.length(utf8("text")).cast("long").alias("n_bytes"), "text")
+    is_long = (F.col("n_bytes") > part_size) & F.lit(tokenizer.allows_cuts)
+    # The numbers tell repeated rows apart. They are stored, so that a retried task finds the same ones.
+    long_texts = stage(sized.filter(is_long).withColumn("text_no", F.monotonically_increasing_id()))
+    cuts = F.regexp_extract_all("text", F.lit(_PART.format(size=part_size)), 0)
+    parts = long_texts.select("text_no", "doc_id", "n_bytes", F.posexplode(cuts).alias("part_no", "text"))
+    dealt = counted(parts.repartition(shuffle_partitions(spark), "text_no", "part_no"))
+    summed = dealt.groupBy("text_no", "doc_id", "n_bytes").agg(F.sum("n_tokens").alias("n_tokens"))
+    return counted(sized.filter(~is_long)).drop("text").unionByName(summed.drop("text_no"))

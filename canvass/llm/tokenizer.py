@@ -106,6 +106,11 @@ class BytePairTokenizer:
         self._normalizes, self._lowers = bool(steps), {"type": "Lowercase"} in steps
         self._has_plain_steps = all(step in [{"type": "NFC"}, {"type": "Lowercase"}, *squeeze] for step in steps)
 
+    @property
+    def allows_cuts(self) -> bool:
+        """Whether a text that is cut where a word ends and a space follows keeps its tokens."""
+        return self._has_plain_steps and not any(" " in special for special in self._marks)
+
     @cached_property
     def _library(self) -> Tokenizer:
         return Tokenizer.from_str(self._source)

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from canvass.llm import bpe, queries, token_counts
 from canvass.llm.arrays import IntTable
-from canvass.llm.token_counts import CountingTransducer, compose_prefixes, token_count
+from canvass.llm.token_counts import CountingTransducer, compose_prefixes, count_tokens
 from canvass.llm.tokenizer import BytePairTokenizer
 from tests.llm.support import ODD_DOCS, documents, frame, library_ids, prose, read_columns, with_extra_columns
 from tests.support.tables import assert_same_rows, final_plan
@@ -77,16 +77,18 @@ def test_the_prefix_scan_equals_applying_the_maps_in_turn():
 def test_counts_stay_exact_with_poor_guesses_and_a_full_table(tokenizer_path, monkeypatch):
     for name, value in {"CHUNK_SYMBOLS": 3, "_LOOKBACK": 1, "MAX_TRANSITIONS": 50}.items():
         monkeypatch.setattr(token_counts, name, value)
-    transducer, texts = CountingTransducer(tools(tokenizer_path)[1]), ["a" * 301, prose(random.Random(1), 200), "=" * 500]
+    transducer = CountingTransducer(tools(tokenizer_path)[1])
+    texts = ["a" * 301, prose(random.Random(1), 200), "=" * 500]
     counts = [transducer.count([text.encode()])[0].as_py() for text in texts]
     assert counts == list(map(len, library_ids(tokenizer_path, texts)))
 
 
-def test_counts_of_odd_documents(spark, tokenizer_path):
-    counted = documents(spark, ODD_DOCS).select("doc_id", token_count("text", tokenizer_path))
-    doc_ids, texts = zip(*ODD_DOCS)
-    assert_same_rows(counted, zip(doc_ids, map(len, library_ids(tokenizer_path, texts))))
-    assert documents(spark, []).select(token_count("text", tokenizer_path)).collect() == []
+def test_counts_of_odd_documents_that_are_cut_into_parts(spark, tokenizer_path):
+    docs = with_extra_columns(documents(spark, ODD_DOCS), "n_tokens", "n_bytes", "text_no")
+    encodings = library_ids(tokenizer_path, (text for _, text in ODD_DOCS))
+    expected = [(doc_id, len((text or "").encode()), len(ids)) for (doc_id, text), ids in zip(ODD_DOCS, encodings)]
+    assert_same_rows(count_tokens(docs, tokenizer_path, part_size=5), expected)
+    assert count_tokens(documents(spark, []), tokenizer_path).collect() == []
 
 
 def test_odd_documents_are_encoded_and_decoded_across_blocks_and_batches(spark, tokenizer_path):
