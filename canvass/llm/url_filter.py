@@ -6,6 +6,7 @@ Every URL is cut into the canonical forms under which it could be listed. A bloc
 
 import math
 import operator
+import re
 import string
 from dataclasses import dataclass
 from functools import reduce
@@ -13,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canvass.functions import sql
 from canvass.llm.frames import stage, staged
 from canvass.operators.joins import lookup_join
 
@@ -106,12 +108,13 @@ def judge_urls(rows: DataFrame, rules: DataFrame, url_column: str = "url", max_b
     urls = urls.withColumn("address", F.concat("host", "path"))
     with staged(_canonical_rules(rules)) as listed:
         bloom_filter = BlockedBloomFilter.build(listed, "rule", max_blocks)
-        with staged(bloom_filter.possible_hits(_listable_forms(urls, listed), "rule")) as possible:
+        with staged(bloom_filter.possible_hits(_listable_forms(urls, listed), "rule").distinct()) as possible:
             confirmed = listed.join(possible.select("rule").distinct().hint("shuffle_hash"), "rule")
             hits = lookup_join(possible, confirmed, "rule", ["address"])
             winner = F.max(F.struct(F.length("rule"), "blocks", "rule")).alias("winner")
             decided = stage(hits.groupBy("address").agg(winner).select("address", "winner.rule", "winner.blocks"))
-    judged = lookup_join(urls, decided, "address", ["row." + url_column], "left")
+    hashable = [f"row.{sql.identifier(name)}" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    judged = lookup_join(urls, decided, "address", hashable, "left")
     verdict = F.when(F.col("blocks"), "block").otherwise("allow")
     row = reduce(lambda row, name: row.withField(name, F.col(name)), ("host", "path", "rule"), F.col("row"))
     return judged.select(row.withField("verdict", verdict).alias("row")).select("row.*")

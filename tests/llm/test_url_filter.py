@@ -51,7 +51,7 @@ def test_a_saturated_filter_and_shuffled_joins_give_the_exact_verdicts(spark, mo
     def address(n_labels, n_letters):
         return ".".join(chance.choices("abcdef", k=n_labels)), "/" + "".join(chance.choices("xy/", k=n_letters))
 
-    listed = [(chance.choice(["allow", "block"]), *address(chance.randint(2, 3), chance.randint(1, 4))) for _ in range(400)]
+    listed = [(kind, *address(chance.randint(2, 3), chance.randint(1, 4))) for kind in ["allow", "block"] * 200]
     expected = []
     for host, path in (address(chance.randint(1, 4), chance.randint(0, 6)) for _ in range(600)):
         fitting = [
@@ -61,7 +61,8 @@ def test_a_saturated_filter_and_shuffled_joins_give_the_exact_verdicts(spark, mo
         ]
         _, verdict, rule = max(fitting, default=(0, "allow", None))
         expected.append((f"http://{host}{path}", host, path, rule, verdict))
-    odd_rules = [("block", "F.f", None), ("block", "e", "y"), ("block", None, "/"), (None, "a", "/"), ("maybe", "b", "/")]
+    odd_rules = [("block", "F.f", None), ("block", "e", "y"), ("block", None, "/")]
+    odd_rules += [(None, "a", "/"), ("maybe", "b", "/")]
     urls = frame(spark, (row[:1] for row in expected), link=pa.string())
     assert_same_rows(judge_urls(urls, rules(spark, listed + odd_rules), "link", max_blocks=1), expected)
 
