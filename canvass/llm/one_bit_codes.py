@@ -24,7 +24,7 @@ MIN_CODE_BITS = 256
 CONFIDENCE = 2.5
 QUERY_BITS = 4
 # So many times k of the best estimates are scored first, to learn the score that the others must be able to reach.
-_FIRST_ROUND = 4
+_SCORED_FIRST = 4
 
 _CODES = "id long, vector array<double>, code array<long>, scale double, error double, along_centre double"
 
@@ -106,7 +106,7 @@ def _search_shard(
         # Unlike a matrix product, a sum per row gives equal vectors the same score wherever they stand.
         return (vectors[rows] * query[: vectors.shape[1]]).sum(axis=1) / (norms[rows] * _norms(query[None]))
 
-    n_first = min(_FIRST_ROUND * k, len(shard))
+    n_first = min(_SCORED_FIRST * k, len(shard))
     for query, (estimates, deviations) in zip(queries, quantizer.estimate(shard, queries)):
         first = np.argpartition(estimates, -n_first)[-n_first:]
         is_chosen = estimates + confidence * deviations >= np.sort(cosines(first, query))[-k] - 1e-9

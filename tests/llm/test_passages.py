@@ -40,7 +40,8 @@ def plainly_cut(docs: list[tuple], min_words: int, within_documents: bool = Fals
 def planted() -> list[tuple]:
     chance = random.Random(7)
     exact, short, long = prose(chance, 50), prose(chance, 49), prose(chance, 400)
-    texts = [f"{prose(chance, 30)} x{n} {part} y{n} {prose(chance, 9)}" for n, part in enumerate([exact, short, long] * 2)]
+    shared = [exact, short, long] * 2
+    texts = [f"{prose(chance, 30)} x{n} {part} y{n} {prose(chance, 9)}" for n, part in enumerate(shared)]
     texts += [long.replace(" ", "\n\t"), f"  {exact}\n", long.upper(), ODD_DOCS[9][1], "ha " * 200, "ha " * 60]
     return [*ODD_DOCS, *enumerate(texts, 100), (103, texts[3]), (103, f"other text {exact}"), (None, long)]
 

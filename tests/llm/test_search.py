@@ -68,7 +68,7 @@ def test_scores_beyond_64_bits_are_refused():
 
 def test_shards_and_query_blocks_merge_into_the_exact_answer(spark):
     chance = random.Random(1)
-    corpus = {n: [(chance.randrange(15), chance.randint(-3, 3)) for _ in range(chance.randrange(6))] for n in range(150)}
+    corpus = {n: [(chance.randrange(15), chance.randint(-3, 3)) for _ in range(n % 7)] for n in range(150)}
     corpus |= dict.fromkeys(range(150, 220), [(1, 3), (2, 3)])
     odd_rows = [(0, corpus[0]), (300, None), (None, [(1, 99)]), (301, [(1, None), (None, 5), None, (2, 9)])]
     rows = frame(spark, [*corpus.items(), *odd_rows], vec_id=pa.int64(), terms=TERMS)
