@@ -237,8 +237,8 @@ def two_edit_links(texts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     owners = few.filter("is_own").select("signature", F.col("id").alias("other_id"))
     meeting = salted_join(few.select("signature", "id"), owners, "signature", ["id"], CROWD_SIZE)
     # Two texts can meet on many signatures. Storing the distinct pairs has each compared only once.
-    pairs = meeting.filter("id != other_id").selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
-    links = with_texts(materialize(pairs.distinct())).filter(F.levenshtein("text", "other", 2) >= 0)
+    pairs = meeting.filter("id != other_id").selectExpr("least(id, other_id)", "greatest(id, other_id)")
+    links = with_texts(materialize(pairs.toDF("id", "other_id").distinct())).filter(F.levenshtein("text", "other", 2) >= 0)
     if crowds.isEmpty():
         return links
     core = _between(F.col("n_first"), F.length("text") - F.col("n_last")).alias("text")
@@ -257,14 +257,13 @@ def typo_signatures(texts: DataFrame, key: str, text: str, min_length: int) -> D
     characters = F.array_append(F.array_remove(F.split(text, ""), ""), "")
     spelled = spread(texts, key).select(key, F.posexplode(characters).alias("place", "character"))
     # The empty character at the end counts for nothing, and leaving it out gives the hash of the whole text.
-    in_place, moved_up = (
-        F.when(F.col("character") != "", F.xxhash64("character", F.col("place") - shift)).otherwise(0) for shift in (0, 1)
-    )
+    is_end = F.col("character") == ""
+    in_place, moved_up = (F.when(is_end, 0).otherwise(F.xxhash64("character", F.col("place") - n)) for n in (0, 1))
     so_far = Window.partitionBy(key).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
     after = F.bit_xor(moved_up).over(whole).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
-    is_wanted = (F.col("character") == "") | (F.count("*").over(whole) > min_length)
+    is_wanted = is_end | (F.count("*").over(whole) > min_length)
     signed = spelled.select(key, before.bitwiseXOR(after).alias("signature"), is_wanted.alias("is_wanted"))
     return signed.filter("is_wanted").select(key, "signature").distinct()
 

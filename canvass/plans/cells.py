@@ -78,8 +78,10 @@ def is_summary() -> Column:
 
 def rejected(labelled: DataFrame) -> DataFrame:
     """The cells that cannot be counted, each with the first ``reason`` that applies."""
-    reason = F.when(has_clashing_labels(), "three_labels").when(F.isnull("value"), "null_value")
-    return labelled.filter("is_rejected").withColumn("reason", reason.otherwise("not_a_count")).select(*REJECTED_COLUMNS)
+    reason = (
+        F.when(has_clashing_labels(), "three_labels").when(F.isnull("value"), "null_value").otherwise("not_a_count")
+    )
+    return labelled.filter("is_rejected").withColumn("reason", reason).select(*REJECTED_COLUMNS)
 
 
 def raw_votes(labelled: DataFrame) -> DataFrame:

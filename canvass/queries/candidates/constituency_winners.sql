@@ -14,7 +14,8 @@ WITH RECURSIVE runs AS (
     UNION
     SELECT precinct_pid, far FROM reach JOIN links ON near = reached
 ), members AS (
-    SELECT * FROM runs JOIN (SELECT precinct_pid, min(reached) AS first_pid FROM reach GROUP BY ALL) USING (precinct_pid)
+    SELECT *
+    FROM runs JOIN (SELECT precinct_pid, min(reached) AS first_pid FROM reach GROUP BY ALL) USING (precinct_pid)
 ), seats AS (
     SELECT first_pid, election_year::INT AS election_year, count(DISTINCT precinct_pid) AS n_precincts,
         max(held_date) AS decided_on

@@ -137,7 +137,8 @@ def test_a_compatible_load_loses_a_count_and_writes_zeros(spark, tmp_path, outpu
     assert [row[:2] for row in sorted(stored_rows(output / FIRST_RELEASE / "vote_record"))] == [
         (f"vi-000000000{n}", votes) for n, votes in enumerate((410, 520, 300, 25, 0))
     ]
-    assert [row[3] for row in sorted(stored_rows(output / FIRST_RELEASE / "election_precinct"))] == [1210.0, 901.5, 0.0, 700.0]
+    precincts = sorted(stored_rows(output / FIRST_RELEASE / "election_precinct"))
+    assert [row[3] for row in precincts] == [1210.0, 901.5, 0.0, 700.0]
     sizes = {"nominating_organization": 4, "party": 5, "affiliation": 6, "candidate_run": 2, "candidate": 2}
     assert {name: len(stored_rows(output / FIRST_RELEASE / name)) for name in sizes} == sizes
 
@@ -154,7 +155,8 @@ def test_resuming_redoes_only_what_is_broken_or_outdated(spark, inputs, output):
     assert sorted(resume()) == ["candidate_run", "party"]
     for name in (*ENTITIES, "rejected_cells"):
         assert_same_rows(stored_rows(output / FIRST_RELEASE / name), defined_rows(inputs, name))
-    assert_same_rows(stored_rows(output / FIRST_RELEASE / "constraint_report"), defined_rows(inputs, "check_constraints"))
+    report = stored_rows(output / FIRST_RELEASE / "constraint_report")
+    assert_same_rows(report, defined_rows(inputs, "check_constraints"))
 
     add_rows(inputs, "rewrite_rules", [(99, "organization", "GREEN", "TEAL")])
     assert resume() == everything
@@ -285,7 +287,7 @@ def test_an_interrupted_and_repeated_append_ends_like_a_full_load(spark, inputs,
 
     for name in {*ENTITIES, "rejected_cells"} - {"vote_record", "candidate_run"}:
         assert_same_rows(stored_rows(output / FIRST_RELEASE / name), defined_rows(inputs, name))
-    records, runs = sorted(stored_rows(output / FIRST_RELEASE / "vote_record")), stored_rows(output / FIRST_RELEASE / "candidate_run")
+    records, runs = (sorted(stored_rows(output / FIRST_RELEASE / name)) for name in ("vote_record", "candidate_run"))
     assert records[: len(first_records)] == sorted(first_records)
     assert [row[0] for row in records] == [f"vi-{n:010}" for n in range(len(records))]
     assert len(runs) == len(dict(runs))

@@ -165,7 +165,7 @@ def test_components_of_a_chain_a_hub_and_loners(spark, chance, edges_per_block):
 def test_members_with_two_shared_items_are_connected(spark, chance):
     items = {f"m{n}": {0, *chance.sample(range(1, 400), chance.randint(0, 3))} for n in range(150)}
     items |= {"large": set(range(1, 400, 2)), "larger": set(range(396, 700)), "apart": set(range(699, 900))}
-    memberships = spark.createDataFrame([(member, item) for member in items for item in items[member]], "m string, i int")
+    memberships = spark.createDataFrame([(member, item) for member in items for item in items[member]])
     near = {(a, b) for a in items for b in items if len(items[a] & items[b]) > 1}
     links = rows_of(graphs.links_by_two_shared(memberships))
     assert set(links) <= near and components(items, links) == components(items, near)
