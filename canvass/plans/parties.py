@@ -4,13 +4,13 @@
 Coalitions are split only after their votes have been added up.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.names import members, partners
 from canvass.functions.tallies import leader, sum_where
 from canvass.operators.graphs import with_component
-from canvass.operators.joins import attach, with_totals
+from canvass.operators.joins import attach, salted_join
 from canvass.operators.reshape import union_all
 from canvass.operators.similarity import two_edit_links
 from canvass.plans.precincts import PLACE, following_year
@@ -115,12 +115,18 @@ def coalition_partners(org_votes: DataFrame) -> DataFrame:
     )
 
 
+def _with_component_totals(parties: DataFrame, **totals: Column) -> DataFrame:
+    """Add aggregates over each party's ``component``, of which one may hold most parties."""
+    per_component = parties.groupBy("component").agg(*(total.alias(name) for name, total in totals.items()))
+    return salted_join(parties, per_component, "component", ["party_pid"]).select(*parties.columns, *totals)
+
+
 def blocs(spellings: DataFrame) -> DataFrame:
     """Group the parties that any chain of coalitions connects. Each is linked to its coalition's first."""
     listed = partners(F.col("org_nid"))
     links = materialize(spellings.select(F.explode(listed).alias("party_pid"), F.get(listed, 0).alias("first")))
     parties = with_component(links.select("party_pid").distinct(), "party_pid", links)
-    return with_totals(parties.withColumnRenamed("component", "bloc_pid"), ["bloc_pid"], bloc_size=F.count("*"))
+    return _with_component_totals(parties, bloc_size=F.count("*")).withColumnRenamed("component", "bloc_pid")
 
 
 def party_records(spellings: DataFrame) -> DataFrame:
@@ -133,9 +139,8 @@ def spelling_clusters(spellings: DataFrame) -> DataFrame:
     """Group the party names that chains of typos connect, and name each group's most used spelling."""
     parties = materialize(party_records(spellings))
     typos = two_edit_links(parties.select("party_pid").filter(F.length("party_pid") >= MIN_TYPO_LENGTH))
-    return with_totals(
+    return _with_component_totals(
         with_component(parties, "party_pid", typos),
-        ["component"],
         usual_pid=leader(F.col("party_pid"), F.col("n_records")),
         cluster_size=F.count("*"),
     ).drop("component")

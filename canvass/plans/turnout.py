@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.tallies import exact_bin, sum_where
-from canvass.operators.joins import attach
+from canvass.operators.joins import attach, lookup_join, salted_join
 from canvass.operators.ordering import exact_median
 from canvass.plans.precincts import PLACE
 from canvass.plans.results import national_leaders
@@ -33,7 +33,7 @@ def with_area_turnouts(turnouts: DataFrame) -> DataFrame:
     areas = places.select("eid", *PLACE, (F.col("appeared") / F.col("eligible_voters")).alias("place_turnout"))
     for name, keys in {"region_turnout": ["eid", "region_name"], "country_turnout": ["eid"]}.items():
         areas = attach(areas, places.groupBy(*keys).agg(rate.alias(name)), keys)
-    return attach(turnouts, areas, ["eid", *PLACE])
+    return salted_join(turnouts, areas, ["eid", *PLACE], ["pid"]).select(*turnouts.columns, *areas.columns[3:])
 
 
 def quantiles(turnouts: DataFrame) -> DataFrame:
@@ -49,10 +49,10 @@ def outliers(turnouts: DataFrame, threshold: float = 3.5) -> DataFrame:
     deviation = F.col("turnout") - F.col("median_turnout")
     rows = materialize(turnouts.select("pid", *region, "turnout"))
     medians = exact_median(rows, region, "turnout").withColumnRenamed("median", "median_turnout")
-    rows = attach(rows, materialize(medians), region).withColumn("distance", F.abs(deviation))
+    rows = lookup_join(rows, materialize(medians), region, ["pid"]).withColumn("distance", F.abs(deviation))
     spreads = exact_median(rows, region, "distance").withColumnRenamed("median", "mad")
     score = F.try_divide(NORMAL_MAD * deviation, F.col("mad"))
-    far_out = attach(rows, spreads, region).filter(F.abs(score) > threshold)
+    far_out = lookup_join(rows, materialize(spreads), region, ["pid"]).filter(F.abs(score) > threshold)
     return far_out.select("pid", "eid", "turnout", "median_turnout", "mad", score.alias("score"))
 
 

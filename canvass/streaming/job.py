@@ -7,10 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from canvass.plans.scrape import Scrape
+from canvass.session import defaults
 from canvass.sources import files
 from canvass.sources.inputs import stream_input
 from canvass.sources.upserts import UpsertTable
 
+# Some streams remember every URL or fetch id that they have seen, which outgrows the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """Follows the input table ``source`` of a scrape, and keeps its tables in ``output``.
@@ -39,7 +48,8 @@ class StreamJob(ABC):
             self.profile.require_site()
         writer = self._writer(stream_input(self.spark, self.scrape.folder, self.source, files_per_batch))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        with defaults(self.spark, STATE_ON_DISK):
+            return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
         """Process all that has arrived since the last run, and return the result."""
