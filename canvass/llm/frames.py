@@ -5,10 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from canvass.session import defaults
 from canvass.sources.files import scratch_folder, temporary_folder
 from canvass.sources.tables import read_table
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -17,15 +18,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
-    settings = rows.sparkSession.conf
-    is_unset = settings.get(_SHUFFLE_CLEANUP, None) is None
-    if is_unset:
-        settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with defaults(rows.sparkSession, _SHUFFLE_CLEANUP):
         rows.write.parquet(folder, mode="append", compression="zstd")
-    finally:
-        if is_unset:
-            settings.unset(_SHUFFLE_CLEANUP)
     return read_table(rows.sparkSession, folder, rows.schema)
 
 
