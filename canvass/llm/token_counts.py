@@ -6,6 +6,7 @@ state is the rest of the word that is still uncertain, and each transition carri
 became certain with it. See Berglund and van der Merwe, "Formalizing BPE Tokenization" (2023).
 """
 
+import zlib
 from functools import cached_property
 from itertools import accumulate
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.arrays import IntTable, binary_parts, offsets_of
+from canvass.llm.arrays import IntTable, binary_parts, offsets_of, places_in_runs
 from canvass.llm.frames import shuffle_partitions, stage
 from canvass.llm.tasks import over_texts, utf8
 from canvass.llm.tokenizer import BytePairTokenizer, is_mark
@@ -33,6 +34,8 @@ _START = 0
 _COUNT_BITS = 24
 # So many symbols before a chunk nearly always reveal the state in which it is entered.
 _LOOKBACK = 12
+# An entry of a state map is a chunk's number times this, plus a state.
+_CHUNK = 2**32
 
 
 class CountingTransducer:
@@ -103,23 +106,27 @@ class CountingTransducer:
         A chunk's map starts with one likely entry. It gains another for every state in which the chunk before
         it can end, until no state is lacking. The maps are therefore exact, however poor the guess was.
         """
-        entries = np.full((len(chunks) + 1, 1), _START)
-        entries[1:, 0] = self._run(entries[1:, 0], chunks[:, -_LOOKBACK:])[0]
-        successors, counts, n_entries = np.zeros_like(entries), np.zeros_like(entries), np.ones(len(entries), int)
-        rows, slots = np.arange(len(chunks)), np.zeros(len(chunks), int)
-        while len(rows):
-            exits, counts[rows, slots] = self._run(entries[rows, slots], chunks[rows])
-            matches = entries[rows + 1] == exits[:, None]
-            is_new = ~matches.any(axis=1) & (rows + 1 < len(chunks))
-            successors[rows, slots] = np.where(is_new, n_entries[rows + 1], matches.argmax(axis=1))
-            rows = rows[is_new] + 1
-            slots = n_entries[rows]
-            if slots.max(initial=0) == entries.shape[1]:
-                entries = np.pad(entries, ((0, 0), (0, 1)), constant_values=-1)
-                successors, counts = (np.pad(table, ((0, 0), (0, 1))) for table in (successors, counts))
-            entries[rows, slots] = exits[is_new]
-            n_entries[rows] += 1
-        return successors[:-1], counts[:-1]
+        guesses = np.append(_START, self._run(np.full(len(chunks), _START), chunks[:, -_LOOKBACK:])[0])[:-1]
+        entries = exits = counts = np.empty(0, np.int64)
+        new, looks = np.arange(len(chunks)) * _CHUNK + guesses, np.array(list(map(zlib.crc32, chunks)))
+        while len(new):
+            rows, states = np.divmod(new, _CHUNK)
+            states, emitted = self._run(states, chunks[rows])
+            # The last chunk ends with a word, and so in the state in which the first one starts.
+            reached = (rows + 1) % len(chunks) * _CHUNK + states
+            entries, exits, counts = np.append(entries, new), np.append(exits, reached), np.append(counts, emitted)
+            lacking = np.setdiff1d(reached, entries)
+            # A long run of one pattern would hand a state on chunk by chunk, so all equal chunks gain it at once.
+            gains = set(zip(looks[lacking // _CHUNK], lacking % _CHUNK))
+            equal = (np.flatnonzero(looks == look) * _CHUNK + state for look, state in gains)
+            new = np.setdiff1d(np.concatenate([lacking, *equal]), entries)
+
+        order = np.argsort(entries)
+        rows = entries[order] // _CHUNK
+        slots = places_in_runs(np.bincount(rows))
+        maps = np.zeros((2, len(chunks), slots.max(initial=0) + 1), np.int64)
+        maps[:, rows, slots] = slots[np.searchsorted(entries[order], exits[order])], counts[order]
+        return maps[0], maps[1]
 
     def _chunks(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The symbols of the texts as rows of one width, and the offsets of each text's rows."""

@@ -83,6 +83,14 @@ def test_counts_stay_exact_with_poor_guesses_and_a_full_table(tokenizer_path, mo
     assert counts == list(map(len, library_ids(tokenizer_path, texts)))
 
 
+@pytest.mark.parametrize("pattern", ["a", "=", "abcde", "漢字"])
+def test_a_long_word_of_one_pattern_is_not_read_chunk_after_chunk(tokenizer_path, monkeypatch, pattern):
+    transducer, text, runs = tools(tokenizer_path)[2], "x" + pattern * 60_000, []
+    monkeypatch.setattr(transducer, "_run", lambda *arguments, run=transducer._run: runs.append(1) or run(*arguments))
+    assert transducer.count([text.encode()]).to_pylist() == list(map(len, library_ids(tokenizer_path, [text])))
+    assert len(runs) < 60
+
+
 def test_counts_of_odd_documents_that_are_cut_into_parts(spark, tokenizer_path):
     docs = with_extra_columns(documents(spark, ODD_DOCS), "n_tokens", "n_bytes", "text_no")
     encodings = library_ids(tokenizer_path, (text for _, text in ODD_DOCS))
