@@ -5,7 +5,7 @@ executor costs at most one of them.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.operators import numerics
-from canvass.operators.joins import attach, lookup_join, salted_join, with_totals
+from canvass.operators.joins import lookup_join, salted_join
 from canvass.sources.files import scratch_folder
 from canvass.sources.tables import Passes, ddl, materialize, one_row, read_table
 
@@ -57,15 +57,20 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(forth, back)))
 
 
+def _with_smallest(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the ``smallest`` value of each row's group, however large that is."""
+    return salted_join(rows, rows.groupBy(*keys).agg(F.min(value).alias("smallest")), keys, [value])
+
+
 def _pull_together(links: DataFrame) -> DataFrame:
     """Relink each node's larger neighbours, and then its smaller ones, to the smallest node next to it."""
     larger = (
-        with_totals(_both_ways(links), ["centre"], smallest=F.min("neighbour"))
+        _with_smallest(_both_ways(links), ["centre"], "neighbour")
         .filter(F.col("neighbour") > F.col("centre"))
         .select(F.col("neighbour").alias("node"), F.least("smallest", "centre").alias("root"))
     )
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    smaller = with_totals(larger, ["node"], smallest=F.min("root"))
+    smaller = _with_smallest(larger.distinct(), ["node"], "root")
     return smaller.select(moved.alias("node"), F.col("smallest").alias("root"))
 
 
@@ -117,18 +122,18 @@ def links_by_two_shared(memberships: DataFrame) -> DataFrame:
         .filter("other < struct(n_members, item) AND other.n_members > 1")
         .selectExpr("item", "other.item AS other_item", "member")
     )
-    firsts = item_pairs.groupBy("item", "other_item").agg(F.min("member").alias("first"))
-    through_items = attach(item_pairs, firsts, ["item", "other_item"]).select("member", "first")
+    through_items = _with_smallest(materialize(item_pairs), ["item", "other_item"], "member")
 
     other_members = sized.selectExpr("item", "struct(n_items, member) AS other")
     through_members = (
         salted_join(sized.filter("n_items > n_members"), other_members, "item", ["member"])
         .filter("other < struct(n_items, member)")
-        .groupBy("member", F.col("other.member").alias("first"))
+        .groupBy("member", F.col("other.member").alias("partner"))
         .count()
         .filter("count > 1")
     )
-    return through_items.union(through_members.drop("count")).filter("member != first").distinct()
+    links = through_items.select("member", "smallest").union(through_members.drop("count")).toDF("member", "other")
+    return links.filter("member != other").distinct()
 
 
 def _longer_paths(paths: DataFrame, stride: int, max_paths: int) -> DataFrame | None:

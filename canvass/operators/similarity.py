@@ -238,7 +238,8 @@ def two_edit_links(texts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     meeting = salted_join(few.select("signature", "id"), owners, "signature", ["id"], CROWD_SIZE)
     # Two texts can meet on many signatures. Storing the distinct pairs has each compared only once.
     pairs = meeting.filter("id != other_id").selectExpr("least(id, other_id)", "greatest(id, other_id)")
-    links = with_texts(materialize(pairs.toDF("id", "other_id").distinct())).filter(F.levenshtein("text", "other", 2) >= 0)
+    pairs = materialize(pairs.toDF("id", "other_id").distinct())
+    links = with_texts(pairs).filter(F.levenshtein("text", "other", 2) >= 0)
     if crowds.isEmpty():
         return links
     core = _between(F.col("n_first"), F.length("text") - F.col("n_last")).alias("text")

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from canvass.plans.model import ENTITIES
 from canvass.queries import catalogue
 from canvass.queries.definitions import definition, has_definition
 from tests.support import awkward
@@ -94,6 +95,23 @@ def test_the_model_from_the_crawl_equals_a_load_of_its_cells_and_metadata(conver
     assert_same_rows(result("crawl_to_model"), expected)
 
 
+def test_a_corrected_release_is_reported_with_its_changes(folder, result, tmp_path):
+    def content(inputs, name):
+        if name not in ("vote_record", "candidate_run"):
+            return Counter(defined_rows(inputs, name))
+        votes = [(n, org, page, cid) for _, n, page, cid, _, org in defined_rows(inputs, "vote_cells")]
+        runs = [vote for vote in votes if vote[3] is not None]
+        return Counter(runs if name == "candidate_run" else [vote[:3] for vote in votes])
+
+    unchanged = {name: input_rows(folder, name) for name in ("precinct_meta", "rewrite_rules", "vocabulary")}
+    merged = [row[:5] for row in defined_rows(folder, "merge_page_revisions")]
+    revised, expected = write_inputs(tmp_path, result_cells=merged, **unchanged), []
+    for name in ENTITIES:
+        before, after = content(folder, name), content(revised, name)
+        expected.append((name, *(rows.total() for rows in (before, before, after, after - before, before - after))))
+    assert_same_rows(result("publish_release"), expected)
+
+
 def test_every_cell_is_either_set_aside_or_labelled(folder, result):
     cells, set_aside = set(input_rows(folder, "result_cells")), [row[:5] for row in result("filter_cells")]
     assert len(set(set_aside) & cells) == len(set_aside)
