@@ -22,7 +22,7 @@ from canvass.sources.tables import Passes, ddl, materialize, one_row, read_table
 EDGES_PER_BLOCK = 100_000
 
 # A search that is still going after so many passes tries to double its stride, and again after each further one.
-PLAIN_PASSES = 6
+PLAIN_PASSES = 8
 # Longer strides may take this many paths, or twice as many as there are edges if that is more.
 MAX_PATHS = 4_000_000
 
