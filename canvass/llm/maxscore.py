@@ -15,30 +15,39 @@ from canvass.llm.sharded_search import QUERIES_PER_BLOCK, SHARD_ROWS, is_finite,
 
 # The threshold is raised whenever the number of traversed terms has grown by this factor.
 _STRIDE = 4
+# For so few competitive rows, probing all remaining lists at once is cheaper than pruning after each.
+_FEW_ROWS = 16
 
 
 class Postings:
-    """The inverted index of one shard: for each term, the rows that hold it and their weights."""
+    """The inverted index of one shard: for each term, the rows that hold it and their weights.
+
+    The list of a term that most rows hold is filled up with zero weights, so that it is read without searching.
+    """
 
     def __init__(self, vectors: pa.ListArray):
         self.n_rows = len(vectors)
         terms, weights = (field.to_numpy() for field in vectors.flatten().flatten())
-        self._terms, lists = np.unique(terms, return_inverse=True)
+        self._terms, lists, n_entries = np.unique(terms, return_inverse=True, return_counts=True)
+        self._is_full = 2 * n_entries > self.n_rows
         keys = lists * self.n_rows + vectors.value_parent_indices().to_numpy()
-        self._keys, places = np.unique(keys, return_inverse=True)
+        fillers = np.add.outer(np.flatnonzero(self._is_full) * self.n_rows, np.arange(self.n_rows))
+        self._keys, places = np.unique(np.append(keys, fillers), return_inverse=True)
         self._rows = self._keys % self.n_rows
         self._weights = np.zeros(len(self._keys), np.int64)
-        np.add.at(self._weights, places, weights)
+        np.add.at(self._weights, places[: len(keys)], weights)
         self._starts = np.searchsorted(self._keys, np.arange(len(self._terms) + 1) * self.n_rows)
         # A row that lacks a term has the weight 0 for it.
         self._lowest = np.minimum.reduceat(self._weights, self._starts[:-1]).clip(max=0)
         self._highest = np.maximum.reduceat(self._weights, self._starts[:-1]).clip(min=0)
 
-    def _traverse(self, list_no: int) -> tuple[np.ndarray, np.ndarray]:
+    def _traverse(self, list_no: int) -> tuple[np.ndarray | slice, np.ndarray]:
         entries = slice(self._starts[list_no], self._starts[list_no + 1])
-        return self._rows[entries], self._weights[entries]
+        return slice(None) if self._is_full[list_no] else self._rows[entries], self._weights[entries]
 
     def _probe(self, lists: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        if self._is_full[lists].all():
+            return self._weights[self._starts[lists, None] + rows]
         keys = np.add.outer(lists * self.n_rows, rows)
         places = np.searchsorted(self._keys[:-1], keys)
         return self._weights[places] * (self._keys[places] == keys)
@@ -67,7 +76,7 @@ class Postings:
             step = slice(n_traversed, min(n_essential, _STRIDE * max(n_traversed, 1)))
             for list_no, weight in zip(lists[step], weights[step]):
                 rows, row_weights = self._traverse(list_no)
-                np.add.at(scores, rows, weight * row_weights)
+                scores[rows] += weight * row_weights
             n_traversed = step.stop
             leaders = np.argpartition(scores, -k)[-k:]
             completed = scores[leaders] + weights[n_traversed:] @ self._probe(lists[n_traversed:], leaders)
@@ -75,11 +84,13 @@ class Postings:
 
         rows = np.flatnonzero(scores + reach[n_traversed] >= threshold)
         scores = scores[rows]
-        for place in range(n_traversed, len(lists)):
+        place = n_traversed
+        while place < len(lists) and len(rows) > _FEW_ROWS:
             scores += weights[place] * self._probe(lists[place], rows)
-            is_competitive = scores + reach[place + 1] >= threshold
-            rows, scores = rows[is_competitive], scores[is_competitive]
-        return rows, scores
+            place += 1
+            competitive = np.flatnonzero(scores >= threshold - reach[place])
+            rows, scores = rows[competitive], scores[competitive]
+        return rows, scores + weights[place:] @ self._probe(lists[place:], rows)
 
 
 def _search_shard(shard: pa.Table, queries: pa.Table, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

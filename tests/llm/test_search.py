@@ -43,8 +43,9 @@ def embeddings(spark, rows):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(sparse_vectors, min_size=1, max_size=25), sparse_vectors, st.integers(1, 6))
-def test_pruning_loses_no_row_that_ties_with_the_last_hit(vectors, query, k):
+@given(st.lists(sparse_vectors, min_size=1, max_size=25), st.integers(1, 9), sparse_vectors, st.integers(1, 6))
+def test_pruning_loses_no_row_that_ties_with_the_last_hit(vectors, n_copies, query, k):
+    vectors = vectors * n_copies
     k, scores = min(k, len(vectors)), [product(vector, query) for vector in vectors]
     terms, weights = np.array(query, np.int64).reshape(-1, 2).T
     found = dict(zip(*maxscore.Postings(pa.array(vectors, TERMS)).search(terms, weights, k)))
