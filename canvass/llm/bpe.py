@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.llm.arrays import binary_array, binary_parts, list_array, offsets_of, run_starts
-from canvass.llm.frames import shuffle_partitions, stage
+from canvass.llm.frames import shuffle_partitions, stage_in_buckets
 from canvass.llm.tasks import Batches, arrow_function, map_batches, text_blocks, utf8, whole_groups
 from canvass.llm.tokenizer import BytePairTokenizer
 
@@ -102,12 +102,13 @@ def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES)
     split = partial(_split, tokenizer=tokenizer, block_bytes=block_bytes)
     blocks = map_batches(texts, split, "doc_ids array<long>, words array<binary>, positions binary")
     # Which rows share a block depends on the order of reading. Storing the blocks fixes that for every retry.
-    blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
+    blocks = stage_in_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
 
     uses = blocks.select("block", F.posexplode("words").alias("slot", "word"))
-    word_table = uses.select("word").distinct().withColumn("ids", arrow_function(encode_words, "binary")("word"))
+    encodings = uses.select("word").distinct().withColumn("ids", arrow_function(encode_words, "binary")("word"))
+    word_table = stage_in_buckets(encodings, "word")
     encoded_uses = uses.join(word_table.hint("merge"), "word").select("block", "slot", "ids")
-    parcels = stage(map_batches(encoded_uses, _parcels, "block long, parcel binary"))
+    parcels = map_batches(encoded_uses, _parcels, "block long, parcel binary")
 
     # A block is little data but much work, so adaptive execution must not merge partitions.
     per_block = parcels.repartition(shuffle_partitions(spark), "block").groupBy("block")

@@ -1,5 +1,6 @@
 """Storing the steps of a plan, so that large intermediate results take disk space only while they are needed."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -36,3 +37,15 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`stage`, but the table is removed when the ``with`` block ends."""
     with temporary_folder(rows.sparkSession) as folder:
         yield _store(rows, folder)
+
+
+def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`stage`, but bucketed, so that a later join on ``key`` shuffles only its other side."""
+    spark, name = rows.sparkSession, f"canvass_{uuid.uuid4().hex}"
+    with defaults(spark, _SHUFFLE_CLEANUP):
+        writer = rows.write.bucketBy(shuffle_partitions(spark), key)
+        writer.saveAsTable(name, "parquet", path=scratch_folder(spark), compression="zstd")
+    # The frame remembers the files and their layout, so the catalog need not.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
