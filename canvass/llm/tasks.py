@@ -85,8 +85,15 @@ def whole_groups(batches: Batches, group_starts: Callable[[pa.RecordBatch], np.n
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function of this package."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        # Workers outlive their tasks, and the allocators would keep each one's peak memory reserved.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def arrow_function(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
