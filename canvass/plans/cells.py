@@ -7,7 +7,7 @@ from canvass.functions.keys import vote_id
 from canvass.functions.names import canonical_org_name
 from canvass.functions.tallies import leader
 from canvass.functions.text import parse_count
-from canvass.operators.cells import lift_labels, lift_labels_by_value, promote_headers, with_roles
+from canvass.operators.cells import POSITION, lift_labels, lift_labels_by_value, promote_headers, with_roles
 from canvass.operators.ordering import number_rows
 from canvass.profiles import Profile, Rulebook
 from canvass.sources.tables import materialize
@@ -84,7 +84,7 @@ def rejected(labelled: DataFrame) -> DataFrame:
     return labelled.filter("is_rejected").withColumn("reason", reason).select(*REJECTED_COLUMNS)
 
 
-def raw_votes(labelled: DataFrame) -> DataFrame:
+def raw_votes(labelled: DataFrame, *kept: str) -> DataFrame:
     """One row per countable vote cell, with the organization as it is spelled on the page."""
     return labelled.filter("kind = 'vote' AND NOT is_rejected").selectExpr(
         "meta_id AS precinct_pid",
@@ -94,12 +94,13 @@ def raw_votes(labelled: DataFrame) -> DataFrame:
         "amount AS vote_count",
         f"concat_ws('', {', '.join(ORGANIZATION_LABELS)}) AS raw_name",
         "candidate AS candidate_cid",
+        *kept,
     )
 
 
-def votes(labelled: DataFrame, rulebook: Rulebook) -> DataFrame:
+def votes(labelled: DataFrame, rulebook: Rulebook, *kept: str) -> DataFrame:
     """The vote cells with their canonical ``org_nid``. They have no ids, which would cost a sort."""
-    return raw_votes(labelled).withColumn("org_nid", canonical_org_name(F.col("raw_name"), rulebook))
+    return raw_votes(labelled, *kept).withColumn("org_nid", canonical_org_name(F.col("raw_name"), rulebook))
 
 
 def lost_by_value(repaired: DataFrame, rulebook: Rulebook, profile: Profile) -> DataFrame:
@@ -114,6 +115,13 @@ def number_votes(vote_cells: DataFrame, first_number: int = 0) -> DataFrame:
     return numbered.withColumn("vid", vote_id(F.col("number"))).drop("number")
 
 
+def records_and_rejects(labelled: DataFrame, rulebook: Rulebook) -> tuple[DataFrame, DataFrame]:
+    """The votes with their ids, and the rejected vote cells, from one sorted copy in which the rejects come last."""
+    vote_lines = labelled.filter(~is_summary()).drop("serial", "scope")
+    stored = number_rows(vote_lines, ["is_rejected", *POSITION, "amount"]).withColumn("vid", vote_id(F.col("number")))
+    return votes(stored, rulebook, "vid"), rejected(stored)
+
+
 def precinct_sums(vote_cells: DataFrame, *per: str) -> DataFrame:
     """``votes`` and ``n_records`` per precinct and the given columns.
 

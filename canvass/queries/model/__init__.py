@@ -50,9 +50,9 @@ def election_precinct_compat(spark: SparkSession, folder: str, profile: Profile
 def vote_record(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """The votes, with canonical organization names and gap-free ids. Unusable cells are quarantined."""
     scrape, output = Scrape(spark, folder, profile), scratch_folder(spark)
-    vote_cells = scrape.using(labelled=scrape.labelled.filter(~cells.is_summary())).staged()
-    writes = (partial(replace_one, vote_cells, output, name) for name in ("vote_record", QUARANTINE))
-    return run_together(spark, writes)[0]
+    records, rejects = cells.records_and_rejects(scrape.labelled, scrape.rulebook)
+    tables = {"vote_record": model.ENTITIES["vote_record"].project(records), QUARANTINE: rejects}
+    return run_together(spark, (partial(replace_table, rows, f"{output}/{name}") for name, rows in tables.items()))[0]
 
 
 def vote_record_compat(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
