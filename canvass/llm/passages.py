@@ -36,6 +36,7 @@ _SUFFIXES = (
     "digest binary, before binary, suffix binary"
 )
 _MATCHES = "digest binary, first struct<doc_id: long, place: int>, n_left int, n_right int"
+_PASSAGES = "array<struct<start: int, end: int>>"
 
 
 def _words(texts: list[bytes]) -> pa.ListArray:
@@ -169,8 +170,43 @@ def _shared_anchors(anchors: DataFrame, within_documents: bool, max_group: int)
     return shared.groupBy("doc_id", "version").agg(F.collect_set(anchor).alias("anchors"))
 
 
-def _repeated_spans(docs: DataFrame, min_words: int, within_documents: bool, max_group: int) -> DataFrame:
-    """Per document with repeats, the overlapping ranges of their words, as a stored table."""
+def _merge_repeats(uses: pa.Array, firsts: pa.Array) -> pa.Array:
+    """Each document's passages. A context's first use repeats as far as its match reaches, any other use in whole."""
+    use, first = uses.flatten(), firsts.flatten()
+    match = pc.index_in(use.field("key"), first.field("key"))
+    n_left = pc.coalesce(first.field("n_left").take(match), use.field("n_before")).to_numpy()
+    n_right = pc.coalesce(first.field("n_right").take(match), use.field("n_from")).to_numpy()
+    # With the row in the high bits, the ranges of different documents never touch.
+    places = uses.value_parent_indices().to_numpy() << 32 | use.field("place").to_numpy()
+    ranges = np.stack([places - n_left, places + n_right])[:, n_left + n_right > 0]
+    starts, ends = np.sort(ranges)
+    is_apart = starts > np.append(-1, ends)[:-1]
+    bounds = np.stack([starts[is_apart], ends[np.roll(is_apart, -1)]])
+    passages = pa.StructArray.from_arrays(list((bounds & 0xFFFFFFFF).astype(np.int32)), ["start", "end"])
+    return list_array(passages, np.searchsorted(bounds[0] >> 32, np.arange(len(uses) + 1)))
+
+
+def _passages(suffixes: DataFrame, matches: DataFrame, age: Column) -> DataFrame:
+    """Per document with repeats, the ranges of their words.
+
+    A match goes only to the first document that has its context, since the others lose all of it anyway. The join
+    thus has one row per document and no hot key, however many documents share a passage.
+    """
+
+    def keyed(use: Column, *fields: str) -> Column:
+        key = F.concat("digest", use.cast("string").cast("binary"))
+        return F.collect_list(F.struct(key.alias("key"), *fields))
+
+    per_text = suffixes.repartition("doc_id").groupBy("doc_id", "version")
+    uses = per_text.agg(keyed(age, "place", "n_before", "n_from").alias("uses"))
+    firsts = matches.groupBy("first.doc_id").agg(keyed(F.col("first"), "n_left", "n_right").alias("firsts"))
+    passages = arrow_function(_merge_repeats, _PASSAGES)("uses", "firsts").alias("passages")
+    merged = uses.join(firsts.hint("merge"), "doc_id", "left").select("doc_id", "version", passages)
+    return merged.filter(F.size("passages") > 0)
+
+
+def _find_passages(docs: DataFrame, min_words: int, within_documents: bool, max_group: int) -> DataFrame:
+    """Per document with repeats, its ``passages``, as a stored table."""
     texts = docs.select(*_identity(), "text").dropna()
     with ExitStack() as tables:
         found = over_texts(partial(_anchors, min_words=min_words), _ANCHORS, "text")
@@ -188,34 +224,19 @@ def _repeated_spans(docs: DataFrame, min_words: int, within_documents: bool, max
         split = partial(_windows, min_words=min_words)
         with staged(map_batches(contexts.filter("is_crowded"), split, f"{_MATCHES}, window binary")) as windows:
             matches = tables.enter_context(staged(ordinary.unionByName(_crowded_matches(windows))))
+        return stage(_passages(suffixes, matches, age))
 
-        uses = salted_join(suffixes, matches, "digest", ["doc_id", "place"])
-        is_copy = age > F.col("first")
-        start = F.col("place") - F.when(is_copy, F.col("n_before")).otherwise(F.col("n_left"))
-        end = F.col("place") + F.when(is_copy, F.col("n_from")).otherwise(F.col("n_right"))
-        spans = F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("spans")
-        return stage(uses.filter(start < end).groupBy("doc_id", "version").agg(spans))
 
-
-def _cut_out(text: bytes, starts: np.ndarray, ends: np.ndarray) -> dict:
-    order = np.argsort(starts)
-    starts, ends = starts[order], np.maximum.accumulate(ends[order])
-    is_apart = np.append(True, starts[1:] > ends[:-1])
-    passages = np.column_stack([starts[is_apart], ends[np.roll(is_apart, -1)]])
+def _cut_out(text: bytes, passages: pa.StructArray) -> bytes:
     in_word = np.frombuffer(text.translate(_IS_IN_WORD), bool)
     word_starts = np.append(np.flatnonzero(in_word & run_starts(in_word)), len(text))
-    bounds = [0, *word_starts[passages].ravel(), len(text)]
-    kept = b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
-    return {"text": kept, "passages": list(map(tuple, passages.tolist()))}
+    bounds = [0, *word_starts[np.column_stack(passages.flatten())].ravel(), len(text)]
+    return b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
 
 
-def _cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    cuts = (
-        _cut_out(text.as_py(), *(side.to_numpy() for side in ranges.values.flatten())) if ranges.is_valid else None
-        for text, ranges in zip(texts, spans)
-    )
-    passages = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-    return pa.array(cuts, pa.struct({"text": pa.binary(), "passages": passages}), size=len(texts))
+def _cut_all(texts: pa.Array, passages: pa.Array) -> pa.Array:
+    kept = [_cut_out(text.as_py(), cuts.values) if cuts.is_valid else None for text, cuts in zip(texts, passages)]
+    return pa.array(kept, pa.binary())
 
 
 def remove_repeated_passages(
@@ -239,13 +260,13 @@ def remove_repeated_passages(
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    spans = _repeated_spans(docs, min_words, within_documents, max_group)
-    rows = docs.select(*_identity(), F.struct("*").alias("row")).join(spans, ["doc_id", "version"], "left")
-    cut_all = arrow_function(_cut_all, "struct<text: binary, passages: array<struct<start: int, end: int>>>")
-    cut = rows.select("row", cut_all(F.when(F.col("spans").isNotNull(), utf8("row.text")), "spans").alias("cut"))
+    found = _find_passages(docs, min_words, within_documents, max_group)
+    rows = docs.select(*_identity(), F.struct("*").alias("row")).join(found, ["doc_id", "version"], "left")
+    kept = arrow_function(_cut_all, "binary")(F.when(F.col("passages").isNotNull(), utf8("row.text")), "passages")
+    cut = rows.select("row", "passages", kept.cast("string").alias("kept"))
     if not keep_emptied:
-        cut = cut.filter(F.col("cut").isNull() | F.col("cut.text").cast("string").rlike(r"\S"))
-    row = F.col("row").withField("text", F.coalesce(F.col("cut.text").cast("string"), "row.text"))
+        cut = cut.filter(F.col("kept").isNull() | F.col("kept").rlike(r"\S"))
+    row = F.col("row").withField("text", F.coalesce("kept", "row.text"))
     if passages_column:
-        row = row.withField(passages_column, F.coalesce("cut.passages", F.array()))
+        row = row.withField(passages_column, F.coalesce("passages", F.array()))
     return cut.select(row.alias("row")).select("row.*")

@@ -53,6 +53,14 @@ def tangled() -> list[tuple]:
     return list(enumerate(texts + texts[:5], -20))
 
 
+def quoted() -> list[tuple]:
+    """One passage in every document. The first has it twice, and shares its id with another text that has it too."""
+    chance = random.Random(10)
+    passage = prose(chance, 200)
+    texts = [f"{prose(chance, 20)} {passage} {prose(chance, 20)}" for _ in range(300)]
+    return [(0, f"{passage} and {passage}"), *enumerate(texts)]
+
+
 OPTIONS = {
     "sorted": {"min_words": 9, "max_group": 10**6},
     "crowded": {"min_words": 9, "max_group": 20},
@@ -71,6 +79,7 @@ def outcomes(spark, sample):
         "sample": lambda: rows_of(queries.repeated_passages(spark, sample)),
         "planted": cut(planted(), "removed_passages", *EXTRA),
         "empty": cut([]),
+        "quoted": cut(quoted(), max_group=100),
         **{name: cut(tangled(), **options) for name, options in OPTIONS.items()},
     }
     return side_by_side(runs)
@@ -98,6 +107,12 @@ def test_planted_passages_among_odd_documents(outcomes):
     assert outcomes["empty"].result() == []
 
 
+def test_a_common_passage_stays_wherever_its_first_document_has_it(outcomes):
+    rows = outcomes["quoted"].result()
+    assert_same_rows(rows, plainly_cut(quoted(), 50))
+    assert [doc_id for doc_id, _, cuts in rows if not cuts] == [0, 0]
+
+
 def test_passages_of_the_sample(sample, outcomes):
     expected = plainly_cut(read_columns(sample, "documents", "doc_id", "text"), 50)
     counted = [(*row, sum(cut["end"] - cut["start"] for cut in row[2])) for row in expected]
