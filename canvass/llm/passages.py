@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from canvass.llm.arrays import cut_words, hash_grams, hash_words, join_texts, list_array, places_in_runs, run_starts
 from canvass.llm.frames import stage, staged
 from canvass.llm.tasks import Batches, arrow_function, map_batches, over_texts, slices, utf8, whole_groups
-from canvass.operators.joins import salted_join
+from canvass.operators.joins import MAX_BROADCAST_BYTES, salted_join
 
 MIN_WORDS = 50
 # Suffixes that start with the same n-gram are sorted together, unless there are more than this many.
 MAX_GROUP = 1000
 
 _SUFFIXES_PER_BATCH = 10_000
+# What a document and each of its passages cost in a broadcast hash table.
+_DOCUMENT_BYTES, _PASSAGE_BYTES = 112, 32
 _IS_IN_WORD = bytes(not int.to_bytes(byte).isspace() for byte in range(256))
 
 _ANCHORS = "array<struct<gram: long, place: int, n_before: int, n_from: int>>"
@@ -261,6 +263,9 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     found = _find_passages(docs, min_words, within_documents, max_group)
+    n_bytes = found.agg(F.sum(_DOCUMENT_BYTES + _PASSAGE_BYTES * F.size("passages").cast("long"))).first()[0]
+    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+        found = F.broadcast(found)
     rows = docs.select(*_identity(), F.struct("*").alias("row")).join(found, ["doc_id", "version"], "left")
     kept = arrow_function(_cut_all, "binary")(F.when(F.col("passages").isNotNull(), utf8("row.text")), "passages")
     cut = rows.select("row", "passages", kept.cast("string").alias("kept"))
