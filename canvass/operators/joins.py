@@ -20,22 +20,30 @@ def _as_list(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Join per-group figures onto the rows of each group. Null keys match each other.
 
     A plain join would reuse the partitioning of the aggregate behind ``lookup``, and adaptive execution
     cannot split a skewed join in that shape. Null-safe keys give each side a shuffle of its own, so
     Spark broadcasts ``lookup`` if it measures small and otherwise spreads a hot group over many tasks.
+
+    With ``spread_by``, hot groups are salted as in :func:`salted_join`, whatever the session's settings.
     """
+    if spread_by:
+        # Structs are equal if they have nulls in the same fields.
+        grouped, figures = (side.withColumn("_group", F.struct(*keys)) for side in (rows, lookup))
+        return salted_join(grouped, figures.drop(*keys), "_group", spread_by, how=how).drop("_group")
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_group = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(lookup.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
-def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+def with_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = (), **totals: Column) -> DataFrame:
     """Add aggregates over each row's group, which a window could do only with the group in one task."""
     per_group = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return attach(rows, per_group, keys)
+    return attach(rows, per_group, keys, spread_by=spread_by)
 
 
 def salted_join(

@@ -120,7 +120,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     margin of ten times its error. Values outside the bracket are only counted, so a task sorts about
     0.04% of a group.
     """
-    rows = rows.select(*keys, F.col(value).cast("double").alias("value")).dropna(subset="value")
+    ticket = F.xxhash64(*rows.columns).alias("ticket")
+    rows = rows.select(*keys, F.col(value).cast("double").alias("value"), ticket).dropna(subset="value")
     bracket = F.percentile_approx("value", [0.5 - MEDIAN_MARGIN, 0.5 + MEDIAN_MARGIN], MEDIAN_SKETCH_ACCURACY)
     lumped = (
         F.when(F.col("value") < F.col("bracket")[0], float("-inf"))
@@ -133,7 +134,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     middle = F.avg("value")
     checked = F.when(F.abs(middle) < float("inf"), middle).otherwise(F.raise_error("median outside its bracket"))
     return (
-        attach(rows, brackets, keys)
+        attach(rows, brackets, keys, spread_by=["ticket"])
         .groupBy(*keys, lumped.alias("value"))
         .count()
         .withColumn("up_to", F.sum("count").over(group.orderBy("value")))

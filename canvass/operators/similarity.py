@@ -41,7 +41,7 @@ def _ranked_tokens(tokenized: DataFrame) -> DataFrame:
     """Each text's ``tokens`` from the rarest on, their number as ``size``, and ``bits`` with one set for each."""
     occurrences = tokenized.select("id", F.explode("tokens").alias("token"))
     return (
-        with_totals(occurrences, ["token"], frequency=F.count("*"))
+        with_totals(occurrences, ["token"], spread_by=["id"], frequency=F.count("*"))
         .groupBy("id")
         .agg(
             F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"].alias("tokens"),

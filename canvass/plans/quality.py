@@ -92,7 +92,7 @@ def duplicate_pages(cells: DataFrame) -> DataFrame:
         .agg(F.array(*map(F.bit_xor, words), F.sum("n_cells")).alias("content"))
     )
     groups = pages.groupBy("content").agg(F.min("inst_url").alias("first_url"), F.count("*").alias("n_pages"))
-    duplicates = attach(pages, groups.filter(F.col("n_pages") > 1), ["content"])
+    duplicates = attach(pages, groups.filter(F.col("n_pages") > 1), ["content"], spread_by=["inst_url"])
     return duplicates.select("inst_url", "first_url", "n_pages", F.element_at("content", -1).alias("n_cells"))
 
 

@@ -90,6 +90,17 @@ def test_totals_of_a_hot_group_are_joined_in_several_tasks(spark):
         assert rows_of(counted.filter("group IS NULL").groupBy("size").count()) == [(10_000, 10_000)]
 
 
+def test_totals_of_a_hot_null_group_are_spread_without_adaptive_execution(spark):
+    rows = spark.range(600_000).selectExpr("id", "if(id % 6 = 0, id, NULL) AS group", "string(NULL) AS part")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counted = joins.with_totals(rows, ["group", "part"], spread_by=["id"], size=F.count("*"))
+        tasks = rows_of(counted.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("size")))
+    _, n_rows, sizes = zip(*tasks)
+    assert counted.columns == ["id", "group", "part", "size"]
+    assert sum(n_rows) == 600_000 and max(n_rows) < 200_000
+    assert sum(sizes) == 500_000**2 + 100_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, how):
     rows = spark.range(3000).select("id", F.when(F.col("id") < 2000, 0).otherwise(F.col("id") % 50).alias("key"))
