@@ -7,6 +7,7 @@ from canvass.plans import cells, revisions
 from canvass.plans.model import ENTITIES
 from canvass.plans.revisions import REVISION_ORDER
 from canvass.plans.scrape import Scrape
+from canvass.session import run_together
 from canvass.sources.inputs import SCHEMAS
 from canvass.sources.tables import materialize
 from canvass.sources.upserts import UpsertTable
@@ -31,10 +32,11 @@ def merge_cells(scrape: Scrape, folder: str) -> DataFrame:
     before it for its page, so the feed may be applied in any batches, in any order and repeatedly.
     """
     table = cell_table(scrape.spark, folder)
-    if not table.is_initialized():
-        table.initialize(scrape.cells.withColumnRenamed("meta_id", "inst_url").distinct())
     batch_no = table.next_batch_no()
-    accepted = materialize(table.newer(revisions.newest(scrape.revisions), batch_no))
+    steps = [lambda: materialize(table.newer(revisions.newest(scrape.revisions), batch_no))]
+    if not table.is_initialized():
+        steps.append(lambda: table.initialize(scrape.cells.withColumnRenamed("meta_id", "inst_url").distinct()))
+    accepted, *_ = run_together(scrape.spark, steps)
     table.upsert(batch_no, revisions.revised_cells(accepted, "inst_url", "revision_id").distinct(), replaced=accepted)
     return table.read()
 

@@ -70,15 +70,28 @@ def salted_join(
     return split.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_bytes(table: DataFrame) -> Column:
+    """An aggregate: what the rows of a flat table take in a broadcast hash table."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    return F.coalesce(F.sum(sum(texts, F.lit(_BROADCAST_ROW_BYTES))), F.lit(0))
+
+
 def lookup_join(
-    rows: DataFrame, table: DataFrame, key: str | Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    table_bytes: int | None = None,
 ) -> DataFrame:
     """Join a flat table that has few rows per key onto rows in which a key may be hot.
 
-    The table is measured first. A small one is broadcast, so that the rows are not shuffled at all; a larger
-    one is joined with the hot keys salted. Neither way depends on the session's settings.
+    The table is measured first, unless its :func:`broadcast_bytes` are given. A small one is broadcast, so that
+    the rows are not shuffled at all; a larger one is joined with the hot keys salted. Neither way depends on the
+    session's settings.
     """
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
-    if (table.agg(F.sum(sum(texts, F.lit(_BROADCAST_ROW_BYTES)))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+    if table_bytes is None:
+        table_bytes = table.agg(broadcast_bytes(table)).first()[0]
+    if table_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), _as_list(key), how)
     return salted_join(rows, table, key, spread_by, how=how)

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.operators.joins import lookup_join
+from canvass.operators.joins import broadcast_bytes, lookup_join
 from canvass.sources import files
 from canvass.sources.tables import ddl
 
@@ -154,10 +154,12 @@ class UpsertTable:
     ) -> DataFrame:
         """The stored rows of each bucket's last snapshot and of the batches."""
         if only is not None:
-            slots = [slot for (slot,) in only.selectExpr(self._slot).distinct().collect()]
-            stored = self._scan(snapshots, batches, buckets={slot % self.n_buckets for slot in slots})
-            nearby = stored.filter(F.col("_slot").isin(slots)) if len(slots) <= MAX_FILTERED_SLOTS else stored
-            return lookup_join(nearby, only.select(self.key[0]), self.key[0], list(self.columns), "left_semi")
+            keys = only.select(self.key[0])
+            slot_bytes = dict(keys.groupBy(F.expr(self._slot)).agg(broadcast_bytes(keys)).collect())
+            stored = self._scan(snapshots, batches, buckets={slot % self.n_buckets for slot in slot_bytes})
+            if 0 < len(slot_bytes) <= MAX_FILTERED_SLOTS:
+                stored = stored.filter(f"_slot IN ({','.join(map(str, slot_bytes))})")
+            return lookup_join(stored, keys, self.key[0], list(self.columns), "left_semi", sum(slot_bytes.values()))
         last_snapshots = dict(self._buckets("snapshot", snapshots, buckets)).values()
         if paths := [*last_snapshots, *(path for _, path in self._buckets("batch", batches, buckets))]:
             return self.spark.read.schema(ddl(self._stored_columns)).parquet(*paths)
