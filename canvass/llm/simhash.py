@@ -67,22 +67,21 @@ def finer_masks(mask: int, radius: int) -> list[int]:
 
 def _bucket_members(fingerprints: DataFrame, radius: int, max_size: int, tables: ExitStack) -> DataFrame:
     """``bucket`` and ``fingerprint`` of the buckets with several members. Those above ``max_size`` are split again."""
-    crowded, masks, settled = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
-    while masks:
-        splits = pa.table({"mask": masks, "finer": [finer_masks(mask, radius) for mask in masks]})
-        entries = crowded.join(F.broadcast(crowded.sparkSession.createDataFrame(splits)), "mask")
-        entries = entries.select("fingerprint", F.explode("finer").alias("mask"))
-        entries = (entries.distinct() if settled else entries).withColumn(
-            "bucket", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        )
+    first_masks = F.lit(finer_masks(0, radius)).cast("array<long>")
+    entries, settled = fingerprints.withColumn("mask", F.explode(first_masks)), []
+    while True:
+        entries = entries.withColumn("bucket", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
         sizes = entries.groupBy("bucket").count().filter("count > 1")
         members = tables.enter_context(staged(salted_join(entries, sizes, "bucket", ["fingerprint"])))
         # A mask that leaves hardly more bits free than the radius bounds its buckets by itself.
         is_crowded = (F.col("count") > max_size) & (F.bit_count("mask") <= 64 - (radius + 2))
         settled.append(members.filter(~is_crowded).select("bucket", "fingerprint"))
         crowded = members.filter(is_crowded).select("fingerprint", "mask")
-        masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-    return union_all(settled)
+        if not (masks := [row.mask for row in crowded.select("mask").distinct().collect()]):
+            return union_all(settled)
+        splits = pa.table({"mask": masks, "finer": [finer_masks(mask, radius) for mask in masks]})
+        split = crowded.join(F.broadcast(crowded.sparkSession.createDataFrame(splits)), "mask")
+        entries = split.select("fingerprint", F.explode("finer").alias("mask")).distinct()
 
 
 def _parents(shards: pa.Array) -> pa.Array:
