@@ -1,5 +1,27 @@
 """What differs between result sites: wording, URL layout and hand-kept rules."""
 
-from canvass.profiles.profile import DEFAULT, Labels, Measures, Profile, ProfileError, Rule, Rulebook, Site, Vocabulary
+from canvass.profiles.profile import (
+    DEFAULT,
+    Labels,
+    Measures,
+    Profile,
+    ProfileError,
+    Rule,
+    Rulebook,
+    RulesChangedError,
+    Site,
+    Vocabulary,
+)
 
-__all__ = ["DEFAULT", "Labels", "Measures", "Profile", "ProfileError", "Rule", "Rulebook", "Site", "Vocabulary"]
+__all__ = [
+    "DEFAULT",
+    "Labels",
+    "Measures",
+    "Profile",
+    "ProfileError",
+    "Rule",
+    "Rulebook",
+    "RulesChangedError",
+    "Site",
+    "Vocabulary",
+]

@@ -1,5 +1,6 @@
 """The settings of one result site. The defaults describe the English-language sample site."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -8,6 +9,10 @@ class ProfileError(ValueError):
     """A job needs a setting that the profile leaves to its user."""
 
 
+class RulesChangedError(ValueError):
+    """Stored results were made with other rewrite rules than those at hand, and the two must not mix."""
+
+
 class Labels(NamedTuple):
     """Headers of the columns that describe a table line instead of counting something."""
 
@@ -43,6 +48,15 @@ class Rulebook:
 
     rules: tuple[Rule, ...] = ()
 
+    @classmethod
+    def of_rows(cls, rows: Iterable[Sequence]) -> "Rulebook":
+        """The rules in rows of number, set, old text and new text, in any order."""
+        return cls(tuple(sorted(Rule(*row) for row in rows)))
+
+    def works_like(self, other: "Rulebook") -> bool:
+        """Whether both make the same replacements in the same order, however they are numbered."""
+        return (self.header, self.organization) == (other.header, other.organization)
+
     def of(self, rule_set: str) -> list[Rule]:
         """The rules of one set, in the order in which they apply."""
         return sorted(rule for rule in self.rules if rule.rule_set == rule_set)

@@ -36,6 +36,18 @@ def count(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The greatest number that names something in a folder; 0 if there is none."""
+    names = (path.rpartition("/")[2] for path in find(spark, f"{folder}/[0-9]*"))
+    return max((int(name) for name in names if name.isdigit()), default=0)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file another path on the same file system."""
     file_system, location = _locate(spark, source)

@@ -4,7 +4,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.profiles import Rule, Rulebook, Vocabulary
+from canvass.profiles import Rulebook, Vocabulary
 from canvass.sources import files
 from canvass.sources.tables import collect_bounded, conform, ddl
 
@@ -126,7 +126,7 @@ def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: i
 def read_rulebook(spark: SparkSession, folder: str) -> Rulebook:
     """The hand-kept rewrite rules."""
     rows = collect_bounded(read_input(spark, folder, "rewrite_rules"), MAX_HAND_KEPT_ROWS, "rewrite rules")
-    return Rulebook(tuple(sorted(Rule(*row) for row in rows)))
+    return Rulebook.of_rows(rows)
 
 
 def read_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:

@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
+def read_parts(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """Read a table that lies in any number of folders and files, or in none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of the table, and return it as stored."""
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
@@ -84,6 +89,12 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
+def content_digest(rows: DataFrame) -> tuple:
+    """Two numbers that change with the rows of a frame, but not with their order or their partitions."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))).first())
+
+
 def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
     """Constants as a frame, made inside the JVM and in a single task."""
     return spark.range(0, 1, numPartitions=1).select(*columns)

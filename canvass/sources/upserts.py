@@ -1,73 +1,134 @@
-"""A Parquet table in which a batch replaces all rows of some keys without rewriting the others."""
+"""Parquet tables that take a batch of changes without reading or rewriting what they already hold."""
 
-from collections.abc import Iterable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.operators.joins import broadcast_bytes, lookup_join
+from canvass.operators.joins import lookup_join
 from canvass.sources import files
-from canvass.sources.tables import ddl
+from canvass.sources.tables import conform, ddl, read_parts
 
-COMMIT_NOTE = "_COMMITTED"
-
-# A key's hash picks one of so many slots. Folders hold buckets of slots, and files are sorted by slot.
-SLOTS = 2**16
-# Up to so many slots are named in a filter, by which the Parquet reader skips row groups and pages.
-MAX_FILTERED_SLOTS = 1000
+COMMITS = "_commits"
+# The number under which the rows that a table starts with are stored.
+INITIAL_BATCH = -1
 
 # ``_claim`` marks the one row per key by which a batch takes that key over; ``_live`` marks table rows.
 BOOKKEEPING = {"_batch": "bigint", "_claim": "boolean", "_live": "boolean"}
 
 
 @dataclass(frozen=True)
-class UpsertTable:
-    """Upserts for one writer, as write-once folders that Spark merges on reading.
+class BatchedTable(ABC):
+    """A folder per batch, for one writer. Spark combines the folders on reading.
 
-    ``batch-<n>`` holds the keys that batch n replaced and their new rows; ``snapshot-<n>`` holds, as they
-    stood before batch n, the buckets that had changed. A folder counts only once its commit note exists, so a
-    stopped write is invisible and a repeated one changes nothing. Nothing is ever deleted here.
+    A batch counts once its note in ``_commits`` exists, so a stopped write is invisible and a repeated one changes
+    nothing. Nothing is ever deleted here.
 
     Attributes:
         columns: names and types of the table's columns.
-        key: the columns by which rows are replaced. A key may have any number of rows. The first column picks
-            the bucket, so rows can be looked up by it alone.
-        version: names and types of the columns that order a key's versions. They are remembered
-            even for a key left without rows, so that a late, older version cannot revive it.
-        compact_after: the number of batches after which a new snapshot is written.
-        n_buckets: it must stay the same for the life of the table.
+        key: the columns by which rows are changed.
+        compact_after: the number of folders beyond which the newer ones are folded into one. A folder takes part
+            only once those after it are together as large, so small batches never rewrite a large table.
     """
 
     spark: SparkSession
     folder: str
     columns: dict[str, str]
     key: Sequence[str]
-    version: dict[str, str] = field(default_factory=dict)
-    compact_after: int = 100
-    n_buckets: int = 16
+    compact_after: int = field(default=32, kw_only=True)
 
-    def is_initialized(self) -> bool:
-        """Whether the table has a snapshot to start from."""
-        return bool(self._committed("snapshot"))
+    def has_batch(self, batch_no: int) -> bool:
+        """Whether the batch is committed."""
+        return files.is_file(self.spark, self._note_path(batch_no))
 
-    def initialize(self, rows: DataFrame) -> None:
-        """Store the rows that the table starts with. Any version of a key is newer than these."""
-        self._commit("snapshot", 0, self._stamp(rows, -1, claim=False, live=True))
+    def is_initialized(self) -> bool:
+        """Whether the table has been given rows to start from."""
+        return self.has_batch(INITIAL_BATCH)
 
     def next_batch_no(self) -> int:
         """The number after that of the last committed batch."""
-        return max([0, *self._committed("snapshot"), *(number + 1 for number in self._committed("batch"))])
+        return files.last_number(self.spark, f"{self.folder}/{COMMITS}")
 
     def note(self, batch_no: int) -> dict:
         """What was stored along with a batch; empty if it isn't committed."""
-        return files.read_note(self.spark, f"{self._path('batch', batch_no)}/{COMMIT_NOTE}")
+        return files.read_note(self.spark, self._note_path(batch_no))
+
+    @abstractmethod
+    def _fold(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of one folder that can stand for these consecutive ones."""
+
+    def _note_path(self, batch_no: int) -> str:
+        return f"{self.folder}/{COMMITS}/{batch_no + 1:010d}"
+
+    def _sizes(self, before: int | None) -> dict[str, int]:
+        """The folders that made up the table before a batch, or that do now, with their bytes; the oldest first."""
+        return self.note((self.next_batch_no() if before is None else before) - 1).get("parts", {})
+
+    def _scan(self, parts: Sequence[str], columns: dict[str, str]) -> DataFrame:
+        return read_parts(self.spark, [f"{self.folder}/{part}" for part in parts], ddl(columns))
+
+    def _write(self, part: str, rows: DataFrame) -> dict[str, int]:
+        rows.write.parquet(f"{self.folder}/{part}", "overwrite")
+        return {part: files.size(self.spark, f"{self.folder}/{part}")}
+
+    def _commit(self, batch_no: int, rows: DataFrame, note: dict | None) -> None:
+        if self.has_batch(batch_no):
+            return
+        part = "initial" if batch_no == INITIAL_BATCH else f"batch-{batch_no:010d}"
+        sizes = self._sizes(before=batch_no) | self._write(part, rows)
+        parts, n_bytes = list(sizes), list(sizes.values())
+        outgrown = [n for n in range(len(parts) - 1) if n_bytes[n] <= sum(n_bytes[n + 1 :])]
+        if len(parts) > self.compact_after and outgrown:
+            kept, folded = parts[: outgrown[0]], parts[outgrown[0] :]
+            sizes = dict(zip(kept, n_bytes)) | self._write(f"folded-{batch_no:010d}", self._fold(folded))
+        files.write_note(self.spark, self._note_path(batch_no), {**(note or {}), "parts": sizes})
+
+
+@dataclass(frozen=True)
+class RunningTotals(BatchedTable):
+    """Sums per key. A batch stores only what it adds to them."""
+
+    def add(self, batch_no: int, amounts: DataFrame, note: dict | None = None) -> None:
+        """Commit a batch of any number of rows per key, unless that has already happened."""
+        self._commit(batch_no, self._add_up(amounts), note)
+
+    def read(self) -> DataFrame:
+        """One row per key, with the sums of the other columns."""
+        return self._fold(list(self._sizes(None)))
+
+    def _fold(self, parts: Sequence[str]) -> DataFrame:
+        return self._add_up(self._scan(parts, self.columns))
+
+    def _add_up(self, amounts: DataFrame) -> DataFrame:
+        sums = (F.sum(column).alias(column) for column in self.columns if column not in self.key)
+        return conform(amounts.groupBy(*self.key).agg(*sums), self.columns)
+
+
+@dataclass(frozen=True)
+class UpsertTable(BatchedTable):
+    """A table in which a batch replaces all rows of some keys. A key may have any number of rows.
+
+    Attributes:
+        version: names and types of the columns that order a key's versions. They are remembered
+            even for a key left without rows, so that a late, older version cannot revive it.
+    """
+
+    version: dict[str, str] = field(default_factory=dict)
+
+    def initialize(self, rows: DataFrame) -> None:
+        """Store the rows that the table starts with. Any version of a key is newer than these."""
+        self._commit(INITIAL_BATCH, self._stamp(rows, INITIAL_BATCH, claim=False, live=True), None)
 
     def newer(self, offers: DataFrame, batch_no: int) -> DataFrame:
-        """The offers, given as one row per key, that are newer than what was stored before the batch."""
+        """The offers, given as one row per key, that are newer than what was stored before the batch.
+
+        This scans the version of every key that was ever replaced. Streams keep theirs in Spark's state instead.
+        """
         if batch_no == 0:
             return offers
-        versions = self._last_claims(self._scan(*self._parts(batch_no), only=offers))
+        versions = self._last_claims(list(self._sizes(batch_no)))
         stored = versions.select(*self.key, F.struct(*self.version).alias("_stored"))
         is_newer = F.col("_stored").isNull() | (F.struct(*self.version) > F.col("_stored"))
         return offers.join(stored, list(self.key), "left").filter(is_newer).drop("_stored")
@@ -87,108 +148,37 @@ class UpsertTable:
         if replaced is not None:
             claims = replaced.select(*self.key, *self.version)
             written = written.union(self._stamp(claims, batch_no, claim=True, live=False))
-        self._commit("batch", batch_no, written, note)
-        if len(self._parts(None)[1]) >= self.compact_after:
-            self.compact()
-
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows.
+        self._commit(batch_no, written, note)
 
-        Args:
-            before: read the table as it was before this batch, which is what a repeat of it must see.
-            only: read just the rows whose first key column has a value of this frame's, which should be
-                stored. The other buckets are not opened.
-        """
-        snapshots, batches = self._parts(before)
-        return self._current(self._scan(snapshots, batches, only), min(batches, default=None))
-
-    def written_in(self, batch_no: int) -> DataFrame:
-        """The rows that a committed batch brought."""
-        return self._current(self._scan([], [batch_no]), None)
-
-    def replaced_in(self, batch_no: int) -> DataFrame:
-        """The rows that a committed batch displaced."""
-        keys = self._scan([], [batch_no]).filter("_claim").select(*self.key)
-        earlier = self.read(before=batch_no, only=keys)
-        return earlier if len(self.key) == 1 else earlier.join(keys, list(self.key), "left_semi")
-
-    def compact(self) -> None:
-        """Fold the batches into a snapshot of the buckets that they touched, so that reading needs no join again."""
-        number, (snapshots, batches) = self.next_batch_no(), self._parts(None)
-        touched = {bucket for bucket, _ in self._buckets("batch", batches)}
-        stored = self._scan(snapshots, batches, buckets=touched)
-        rows = self._stamp(self._current(stored, min(batches, default=None)), number - 1, claim=False, live=True)
-        claims = self._stamp(self._last_claims(stored), number - 1, claim=True, live=False)
-        self._commit("snapshot", number, rows.union(claims))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that were current before a batch."""
+        return self._standing(list(self._sizes(before))).select(*self.columns)
 
     @property
     def _stored_columns(self) -> dict[str, str]:
-        return {**self.columns, **self.version, **BOOKKEEPING, "_slot": "int"}
+        return {**self.columns, **self.version, **BOOKKEEPING}
 
-    @property
-    def _slot(self) -> str:
-        return f"pmod(xxhash64(CAST({self.key[0]} AS {self.columns[self.key[0]]})), {SLOTS})"
-
-    def _path(self, kind: str, number: int) -> str:
-        return f"{self.folder}/{kind}-{number:010d}"
-
-    def _committed(self, kind: str) -> list[int]:
-        notes = files.find(self.spark, f"{self.folder}/{kind}-*/{COMMIT_NOTE}")
-        return [int(note.split("/")[-2].removeprefix(f"{kind}-")) for note in notes]
-
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The usable snapshots, and the batches since the last of them."""
-        end = float("inf") if before is None else before
-        snapshots = [number for number in self._committed("snapshot") if number <= end]
-        return snapshots, [number for number in self._committed("batch") if max(snapshots, default=0) <= number < end]
-
-    def _buckets(self, kind: str, numbers: list[int], wanted: Iterable[int] | None = None) -> list[tuple[int, str]]:
-        """The bucket and path of the wanted folders within some snapshots or batches, the oldest first."""
-        folders = ",".join(f"{number:010d}" for number in numbers)
-        buckets = "*" if wanted is None else f"{{{','.join(map(str, wanted))}}}"
-        paths = files.find(self.spark, f"{self.folder}/{kind}-{{{folders}}}/_bucket={buckets}")
-        return [(int(path.rpartition("=")[2]), path) for path in paths]
-
-    def _scan(
-        self, snapshots: list[int], batches: list[int], only: DataFrame | None = None, buckets: set[int] | None = None
-    ) -> DataFrame:
-        """The stored rows of each bucket's last snapshot and of the batches."""
-        if only is not None:
-            keys = only.select(self.key[0])
-            slot_bytes = dict(keys.groupBy(F.expr(self._slot)).agg(broadcast_bytes(keys)).collect())
-            stored = self._scan(snapshots, batches, buckets={slot % self.n_buckets for slot in slot_bytes})
-            if 0 < len(slot_bytes) <= MAX_FILTERED_SLOTS:
-                stored = stored.filter(f"_slot IN ({','.join(map(str, slot_bytes))})")
-            return lookup_join(stored, keys, self.key[0], list(self.columns), "left_semi", sum(slot_bytes.values()))
-        last_snapshots = dict(self._buckets("snapshot", snapshots, buckets)).values()
-        if paths := [*last_snapshots, *(path for _, path in self._buckets("batch", batches, buckets))]:
-            return self.spark.read.schema(ddl(self._stored_columns)).parquet(*paths)
-        return self._stamp(self.spark.range(0).limit(0), 0, claim=False, live=False)
-
-    def _last_claims(self, stored: DataFrame) -> DataFrame:
+    def _fold(self, parts: Sequence[str]) -> DataFrame:
+        rows = self._stamp(self._standing(parts), "_batch", claim=False, live=True)
+        return rows.union(self._stamp(self._last_claims(parts), "_batch", claim=True, live=False))
+
+    def _last_claims(self, parts: Sequence[str]) -> DataFrame:
         """Each key that a batch has replaced, with the last such ``_batch`` and its version."""
+        claims = self._scan(parts, self._stored_columns).filter("_claim")
         last = F.max(F.struct("_batch", *self.version)).alias("last")
-        return stored.filter("_claim").groupBy(*self.key).agg(last).select(*self.key, "last.*")
-
-    def _current(self, stored: DataFrame, first_batch: int | None) -> DataFrame:
-        """The stored rows that no batch from ``first_batch`` on has displaced."""
-        live = stored.filter("_live")
-        if first_batch is not None:
-            claims = stored.filter(f"_claim AND _batch >= {first_batch}")
-            last = claims.groupBy(*self.key).agg(F.max("_batch").alias("_last"))
-            live = lookup_join(live, last, self.key, list(self.columns), "left").filter("nvl(_batch = _last, true)")
-        return live.select(*self.columns)
-
-    def _stamp(self, rows: DataFrame, batch_no: int, claim: bool, live: bool) -> DataFrame:
+        return claims.groupBy(*self.key).agg(last).select(*self.key, "last.*")
+
+    def _standing(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of some folders that none of the later ones has displaced."""
+        live = self._scan(parts, self._stored_columns).filter("_live")
+        if len(parts) < 2:
+            return live
+        claims = self._scan(parts[1:], self._stored_columns).filter("_claim")
+        last = claims.groupBy(*self.key).agg(F.max("_batch").alias("_last"))
+        return lookup_join(live, last, self.key, list(self.columns), "left").filter("nvl(_batch = _last, true)")
+
+    def _stamp(self, rows: DataFrame, batch_no: int | str, claim: bool, live: bool) -> DataFrame:
         """Bring rows into the stored layout, with nulls for the columns that they lack."""
         values = {column: column for column in rows.columns} | {"_batch": batch_no, "_claim": claim, "_live": live}
         columns = self._stored_columns.items()
         return rows.selectExpr(*(f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in columns))
-
-    def _commit(self, kind: str, number: int, rows: DataFrame, note: dict | None = None) -> None:
-        path = self._path(kind, number)
-        if not files.is_file(self.spark, f"{path}/{COMMIT_NOTE}"):
-            slot = F.expr(self._slot).cast("int")
-            dealt = rows.withColumns({"_slot": slot, "_bucket": slot % self.n_buckets}).hint("rebalance", "_bucket")
-            dealt.sortWithinPartitions("_bucket", "_slot").write.parquet(path, "overwrite", partitionBy="_bucket")
-            files.write_note(self.spark, f"{path}/{COMMIT_NOTE}", note or {})

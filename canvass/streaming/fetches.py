@@ -1,7 +1,5 @@
 """Jobs that follow the fetch log of a running crawl."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,9 +9,12 @@ from canvass.functions.urls import page_kind
 from canvass.plans import cells, crawl
 from canvass.plans.crawl import FETCH_ORDER
 from canvass.plans.scrape import Scrape
-from canvass.session import run_together
 from canvass.sources.tables import read_table, temporary
-from canvass.streaming.job import StreamJob, UpsertJob
+from canvass.sources.upserts import UpsertTable
+from canvass.streaming.job import StreamJob, TableJob
+from canvass.streaming.state import NewestVersions, completion
+
+_PAGE = {"url": "string", "fetch_id": "bigint", "fetched_at": "timestamp", "html": "string"}
 
 
 class LinkDiscovery(StreamJob):
@@ -29,7 +30,7 @@ class LinkDiscovery(StreamJob):
         return unseen.writeStream.format("parquet").option("path", f"{self.output}/crawl_queue")
 
 
-class FetchHealth(UpsertJob):
+class FetchHealth(TableJob):
     """Counts fetches, failures and bytes per UTC hour and page kind.
 
     Spark's state holds the fetch ids and the running figures, never a page. A batch rewrites only the
@@ -37,17 +38,14 @@ class FetchHealth(UpsertJob):
     """
 
     source = "fetched_pages"
+    output_mode = "update"
 
     def __init__(self, scrape: Scrape, output: str):
-        super().__init__(scrape, output)
         key = {"hour_start": "timestamp", "kind": "string"}
         figures = {"n_fetches": "bigint", "n_failed": "bigint", "n_bytes": "bigint"}
-        self.health = self._table("fetch_health", key | figures, list(key))
-
-    def read(self) -> DataFrame:
-        return self.health.read()
+        super().__init__(scrape, output, UpsertTable(scrape.spark, f"{output}/fetch_health", key | figures, list(key)))
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
+    def _changes(self, arrivals: DataFrame) -> DataFrame:
         fetches = arrivals.select(
             "fetch_id",
             utc_hour_start(F.col("fetched_at")).alias("hour_start"),
@@ -55,7 +53,7 @@ class FetchHealth(UpsertJob):
             (~crawl.is_good()).alias("failed"),
             F.zeroifnull(F.octet_length("html")).alias("size"),
         )
-        hours = (
+        return (
             fetches.dropDuplicates(["fetch_id"])
             .groupBy("hour_start", "kind")
             .agg(
@@ -64,107 +62,68 @@ class FetchHealth(UpsertJob):
                 F.sum("size").alias("n_bytes"),
             )
         )
-        return super()._writer(hours).outputMode("update")
 
-    def apply_batch(self, hours: DataFrame, batch_no: int) -> None:
-        """Store the new figures of the hours that changed."""
-        if batch_no >= self.health.next_batch_no():
-            self.health.upsert(batch_no, hours)
-        else:
-            # Spark commits its own state only when the batch is computed, so even a repeat has to do that.
-            hours.write.format("noop").mode("append").save()
+    def _store(self, changes: DataFrame, batch_no: int) -> None:
+        self.table.upsert(batch_no, changes)
 
 
-class PageArchive(UpsertJob):
-    """Keeps the latest good copy of every result page."""
+class _LatestPagesJob(TableJob):
+    """Follows the latest good copy of every result page. The state holds when it was fetched, never its html."""
 
     source = "fetched_pages"
+    output_mode = "update"
+    versions = NewestVersions("url", FETCH_ORDER)
 
-    def __init__(self, scrape: Scrape, output: str):
-        super().__init__(scrape, output)
-        columns = {"url": "string", "fetch_id": "bigint", "fetched_at": "timestamp", "html": "string"}
-        self.archive = self._table("page_archive", columns, ["url"], FETCH_ORDER)
+    def _changes(self, arrivals: DataFrame) -> DataFrame:
+        return self.versions.track(crawl.good_fetches(arrivals, "result", self.scrape.site).select(*_PAGE))
 
-    def read(self) -> DataFrame:
-        return self.archive.read()
 
-    def apply_batch(self, fetches: DataFrame, batch_no: int) -> None:
-        """Store the pages that are newer than their archived copy."""
-        pages = crawl.latest_pages(fetches, "result", self.scrape.site)
-        self.archive.upsert(batch_no, self.archive.newer(pages, batch_no))
+class PageArchive(_LatestPagesJob):
+    """Keeps the latest good copy of every result page."""
 
+    def __init__(self, scrape: Scrape, output: str):
+        super().__init__(scrape, output, UpsertTable(scrape.spark, f"{output}/page_archive", _PAGE, ["url"]))
 
-class PageVotes(UpsertJob):
-    """Keeps each precinct's votes per organization in step with the latest good copy of its page."""
+    def _store(self, changes: DataFrame, batch_no: int) -> None:
+        self.table.upsert(batch_no, self.versions.accepted(changes))
 
-    source = "fetched_pages"
+
+class PageVotes(_LatestPagesJob):
+    """Keeps each precinct's votes per organization in step with the latest good copy of its page."""
 
     def __init__(self, scrape: Scrape, output: str):
-        super().__init__(scrape, output)
         votes = {"precinct_pid": "string", "org_nid": "string", "votes": "bigint", "fetch_id": "bigint"}
-        self.votes = self._table("page_votes", votes, ["precinct_pid"], FETCH_ORDER)
-        self.quarantine = self._table("page_rejected_cells", cells.REJECTED_COLUMNS, ["meta_id"])
+        super().__init__(scrape, output, UpsertTable(scrape.spark, f"{output}/page_votes", votes, ["precinct_pid"]))
+        self.quarantine = UpsertTable(self.spark, f"{output}/page_rejected_cells", cells.REJECTED_COLUMNS, ["meta_id"])
 
-    def read(self) -> DataFrame:
-        return self.votes.read()
-
-    def apply_batch(self, fetches: DataFrame, batch_no: int) -> None:
-        """Read only the pages that are newer than the counted copy, and replace all their rows."""
-        pages = crawl.latest_pages(fetches, "result", self.scrape.site).withColumn("precinct_pid", F.col("url"))
+    def _store(self, changes: DataFrame, batch_no: int) -> None:
         with (
-            temporary(self.votes.newer(pages, batch_no)) as accepted,
+            temporary(self.versions.accepted(changes).withColumn("precinct_pid", F.col("url"))) as accepted,
             temporary(crawl.page_cells(accepted)) as page_cells,
             temporary(cells.label(cells.repair_headers(page_cells, self.profile), self.profile)) as labelled,
         ):
             sums = cells.precinct_sums(cells.votes(labelled, self.scrape.rulebook), "org_nid")
             sources = accepted.select("precinct_pid", "fetch_id")
             self.quarantine.upsert(batch_no, cells.rejected(labelled), accepted.withColumnRenamed("url", "meta_id"))
-            self.votes.upsert(batch_no, sums.join(sources, "precinct_pid"), replaced=accepted)
+            self.table.upsert(batch_no, sums.join(sources, "precinct_pid"), replaced=accepted)
 
 
-class CrawlProgress(UpsertJob):
+class CrawlProgress(TableJob):
     """Tracks how many of each listing's result pages have arrived, whichever of them comes first."""
 
     source = "fetched_pages"
+    output_mode = "append"
 
     def __init__(self, scrape: Scrape, output: str):
-        super().__init__(scrape, output)
-        link = {"listing_url": "string", "url": "string"}
-        arrival = {"url": "string", "first_at": "timestamp"}
-        progress = {"listing_url": "string", "n_expected": "bigint", "n_fetched": "bigint", "completed_at": "timestamp"}
-        # The links are looked up from both ends, so they are kept in the buckets of either.
-        self.expected = self._table("expected_pages", link, ["listing_url", "url"])
-        self.awaiting = self._table("awaiting_listings", link, ["url", "listing_url"])
-        self.arrived = self._table("arrived_pages", arrival, ["url"], {"earliness": "bigint"})
-        self.progress = self._table("crawl_progress", progress, ["listing_url"])
+        columns = {"listing_url": "string", "n_expected": "bigint", "n_fetched": "bigint", "completed_at": "timestamp"}
+        progress = UpsertTable(scrape.spark, f"{output}/crawl_progress", columns, ["listing_url"])
+        super().__init__(scrape, output, progress)
 
-    def read(self) -> DataFrame:
-        return self.progress.read()
-
-    def apply_batch(self, fetches: DataFrame, batch_no: int) -> None:
-        """Note new links and arrivals, and count again for the listings that either concerns."""
+    def _changes(self, arrivals: DataFrame) -> DataFrame:
         site = self.scrape.site
-        links = crawl.result_urls(crawl.station_rows(crawl.good_fetches(fetches, "listing", site)), site)
-        firsts = crawl.good_fetches(fetches, "result", site).groupBy("url").agg(F.min("fetched_at").alias("first_at"))
-        firsts = firsts.withColumn("earliness", -F.unix_micros("first_at"))
-        with temporary(links.select("listing_url", "url").distinct()) as listed:
-            writes = [partial(table.upsert, batch_no, listed) for table in (self.expected, self.awaiting)]
-            writes.append(partial(self.arrived.upsert, batch_no, self.arrived.newer(firsts, batch_no)))
-            run_together(self.spark, writes)
-
-        touched = self.awaiting.read(only=self.arrived.written_in(batch_no)).union(self.expected.written_in(batch_no))
-        with (
-            temporary(touched.select("listing_url").distinct()) as concerned,
-            temporary(self.expected.read(only=concerned)) as expected,
-        ):
-            is_complete = F.count("first_at") == F.count("*")
-            progress = (
-                expected.join(self.arrived.read(only=expected), "url", "left")
-                .groupBy("listing_url")
-                .agg(
-                    F.count("*").alias("n_expected"),
-                    F.count("first_at").alias("n_fetched"),
-                    F.when(is_complete, F.max("first_at")).alias("completed_at"),
-                )
-            )
-            self.progress.upsert(batch_no, progress)
+        links = crawl.result_urls(crawl.station_rows(crawl.good_fetches(arrivals, "listing", site)), site)
+        results = crawl.good_fetches(arrivals, "result", site)
+        return completion(links.select("listing_url", "url"), results.select("url", "fetched_at"))
+
+    def _store(self, changes: DataFrame, batch_no: int) -> None:
+        self.table.upsert(batch_no, changes.toDF(*self.table.columns))

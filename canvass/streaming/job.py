@@ -1,18 +1,20 @@
 """What all streaming jobs share: a checkpoint next to their tables, and two ways of running."""
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from canvass.plans.scrape import Scrape
-from canvass.session import defaults
+from canvass.session import defaults, overriding
 from canvass.sources import files
 from canvass.sources.inputs import stream_input
-from canvass.sources.upserts import UpsertTable
+from canvass.sources.tables import conform, ddl, replace_table
+from canvass.sources.upserts import BatchedTable
 
-# Some streams remember every URL or fetch id that they have seen, which outgrows the heap.
+# The streams remember every page or fetch id that they have seen, which outgrows the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,16 +22,25 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+INPUT_BYTES_PER_STATE_PARTITION = 4 * 1024**3
+
+SEEDED_NOTE = "_SEEDED"
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 class StreamJob(ABC):
     """Follows the input table ``source`` of a scrape, and keeps its tables in ``output``.
 
     Started again on the same output, a job resumes from its checkpoint. Spark then repeats the batch that
-    was under way; its writes are keyed by the batch number and see only earlier batches, so nothing is
-    lost or doubled. There are no watermarks: however late a row is, it still corrects the result.
+    was under way; its writes are keyed by the batch number and its state is that of the batch before, so nothing
+    is lost or doubled. There are no watermarks: however late a row is, it still corrects the result.
     """
 
     source: str
+    # Further input tables from which the state is filled before the first batch.
+    seeded_from: tuple[str, ...] = ()
 
     def __init__(self, scrape: Scrape, output: str):
         self.spark = scrape.spark
@@ -42,13 +53,19 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as it is stored now."""
 
-    def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Look for new files at an interval such as ``"1 minute"``, or else stop after the present ones."""
+    def start(
+        self, every: str | None = None, files_per_batch: int | None = None, expected_bytes: int = 0
+    ) -> StreamingQuery:
+        """Look for new files at an interval such as ``"1 minute"``, or else stop after the present ones.
+
+        The first start settles for good how many partitions the state has. They are sized for the input that is
+        there, or for ``expected_bytes`` of it if that is more.
+        """
         if self.source == "fetched_pages":
             self.profile.require_site()
         writer = self._writer(stream_input(self.spark, self.scrape.folder, self.source, files_per_batch))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with defaults(self.spark, STATE_ON_DISK):
+        with defaults(self.spark, STATE_ON_DISK), overriding(self.spark, self._state_partitions(expected_bytes)):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
@@ -60,22 +77,56 @@ class StreamJob(ABC):
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         """Where and how the stream is written."""
 
+    def _state_partitions(self, expected_bytes: int) -> dict[str, str]:
+        """The setting that gives the state enough partitions; none if the session has that many anyway."""
+        n_bytes = sum(files.size(self.spark, self.scrape.path(name)) for name in (self.source, *self.seeded_from))
+        needed = math.ceil(max(n_bytes, expected_bytes) / INPUT_BYTES_PER_STATE_PARTITION)
+        return {_PARTITIONS: str(needed)} if needed > int(self.spark.conf.get(_PARTITIONS)) else {}
 
-class UpsertJob(StreamJob):
-    """A job that applies each micro-batch to upsert tables."""
 
-    @abstractmethod
-    def apply_batch(self, rows: DataFrame, batch_no: int) -> None:
-        """Bring the tables up to date with one micro-batch. It may be called again for the same one."""
+class TableJob(StreamJob):
+    """A job that turns each micro-batch into changes of a stored table, which it never has to read.
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self.apply_batch)
+    Args:
+        table: the table that a batch writes last.
+    """
+
+    output_mode: str
 
-    def _table(
-        self, name: str, columns: dict[str, str], key: Sequence[str], version: dict[str, str] | None = None
-    ) -> UpsertTable:
-        table = UpsertTable(self.spark, f"{self.output}/{name}", columns, key, version or {})
+    def __init__(self, scrape: Scrape, output: str, table: BatchedTable):
+        super().__init__(scrape, output)
+        self.table = table
         # A new checkpoint numbers its batches from 0 again, and they would all pass for repeats.
-        if table.next_batch_no() and not files.is_file(self.spark, f"{self.checkpoint}/metadata"):
+        if table.has_batch(0) and not files.is_file(self.spark, f"{self.checkpoint}/metadata"):
             raise ValueError(f"{table.folder} has lost its checkpoint; start again with a new output folder")
-        return table
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    @abstractmethod
+    def _changes(self, arrivals: DataFrame) -> DataFrame:
+        """The stateful part of the job."""
+
+    @abstractmethod
+    def _store(self, changes: DataFrame, batch_no: int) -> None:
+        """Write one micro-batch of changes, computing it exactly once."""
+
+    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        return self._changes(arrivals).writeStream.outputMode(self.output_mode).foreachBatch(self._store_once)
+
+    def _store_once(self, changes: DataFrame, batch_no: int) -> None:
+        if self.table.has_batch(batch_no):
+            # Spark commits its own state only when the batch is computed, so even a repeat has to do that.
+            changes.write.format("noop").mode("append").save()
+        else:
+            # Spark turns adaptive execution off for the stateful plan. What follows it is an ordinary batch job.
+            with overriding(changes.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
+                self._store(changes, batch_no)
+
+    def _seeds(self, name: str, columns: dict[str, str], build: Callable[[], DataFrame]) -> DataFrame:
+        """A stream that brings a whole table in its first batch. The table is built on the job's first start."""
+        path = f"{self.output}/{name}"
+        if not files.is_file(self.spark, f"{path}/{SEEDED_NOTE}"):
+            replace_table(conform(build(), columns), path)
+            files.write_note(self.spark, f"{path}/{SEEDED_NOTE}", {})
+        return self.spark.readStream.schema(ddl(columns)).parquet(path)

@@ -1,110 +1,105 @@
 """Jobs that start from the loaded cells and follow the feed of page revisions."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from canvass.functions.keys import or_unknown
+from canvass.operators.reshape import union_all
 from canvass.plans import cells, revisions
 from canvass.plans.revisions import REVISION_ORDER
 from canvass.plans.scrape import Scrape
-from canvass.session import run_together
-from canvass.sources.files import scratch_folder
-from canvass.sources.tables import temporary
-from canvass.sources.upserts import UpsertTable
-from canvass.streaming.job import UpsertJob
+from canvass.profiles import Rulebook, RulesChangedError
+from canvass.sources.tables import ddl, read_table, temporary
+from canvass.sources.upserts import INITIAL_BATCH, RunningTotals, UpsertTable
+from canvass.streaming.job import TableJob
+from canvass.streaming.state import NewestVersions, replacements
 
-TALLY_KEY = ["org_nid", "eid"]
+_TALLY = {"eid": "string", "org_nid": "string", "votes": "bigint", "n_precincts": "bigint"}
+_FIRST_COUNT = {"inst_url": "string", "eid": "string", "sums": "array<struct<org_nid:string,votes:bigint>>"}
+_FIRST_LEADER = {"inst_url": "string", "old_leader": "string"}
 
 
-class LiveTally(UpsertJob):
+class LiveTally(TableJob):
     """Keeps the national votes and precincts per election and organization.
 
-    A batch takes back what its pages had contributed and adds what they hold now, so the other pages are
-    not even read. Which election a page belongs to is looked up in the metadata as it was when the job started.
+    The state holds each page's election, first count and newest revision. A batch takes back what its pages had
+    contributed and adds what they hold now. Elections and rewrite rules stay those of the job's first start.
     """
 
     source = "page_revisions"
+    seeded_from = ("result_cells", "precinct_meta")
+    output_mode = "append"
 
     def __init__(self, scrape: Scrape, output: str):
-        super().__init__(scrape, output)
-        tally = {"eid": "string", "org_nid": "string", "votes": "bigint", "n_precincts": "bigint"}
-        contribution = {"inst_url": "string", **tally}
-        self.contributions = self._table("tally_contributions", contribution, ["inst_url"], REVISION_ORDER)
-        self.tally = self._table("live_tally", tally, TALLY_KEY)
-        election = {"inst_url": "string", "eid": "string"}
-        self._elections = UpsertTable(self.spark, scratch_folder(self.spark), election, ["inst_url"])
+        tally = RunningTotals(scrape.spark, f"{output}/live_tally", _TALLY, ["eid", "org_nid"])
+        super().__init__(scrape, output, tally)
 
     def read(self) -> DataFrame:
-        return self.tally.read().filter(F.col("n_precincts") > 0)
-
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        elections = self.scrape.precincts.select(F.col("meta_id").alias("inst_url"), "eid")
-        run_together(self.spark, [partial(step, elections) for step in (self._elections.initialize, self._first_count)])
-        return super()._writer(arrivals)
-
-    def _first_count(self, elections: DataFrame) -> None:
-        if not self.tally.is_initialized():
-            self.contributions.initialize(_contributions(self.scrape.votes, elections))
-            self.tally.initialize(_add_up(self.contributions.read()))
-
-    def apply_batch(self, arrived: DataFrame, batch_no: int) -> None:
-        """Book the revisions that are newer than the counted version of their page."""
-        with temporary(self.contributions.newer(revisions.newest(arrived), batch_no)) as accepted:
-            votes = revisions.revised_votes(accepted, self.scrape.rulebook, self.profile)
-            contributions = _contributions(votes, self._elections.read(only=accepted))
-            self.contributions.upsert(batch_no, contributions, replaced=accepted)
-
-        taken_back = self.contributions.replaced_in(batch_no).withColumns(
-            {"votes": -F.col("votes"), "n_precincts": -F.col("n_precincts")}
-        )
-        with temporary(_add_up(self.contributions.written_in(batch_no).unionByName(taken_back))) as changes:
-            standing = self.tally.read(before=batch_no, only=changes).join(changes, TALLY_KEY, "left_semi")
-            self.tally.upsert(batch_no, _add_up(standing.unionByName(changes)))
-
-
-def _contributions(votes: DataFrame, elections: DataFrame) -> DataFrame:
-    sums = cells.precinct_sums(votes, "org_nid").withColumnRenamed("precinct_pid", "inst_url")
-    return sums.join(elections, "inst_url", "left").select(
-        "inst_url", or_unknown(F.col("eid")).alias("eid"), "org_nid", "votes", F.lit(1).alias("n_precincts")
-    )
-
-
-def _add_up(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*TALLY_KEY).agg(F.sum("votes").alias("votes"), F.sum("n_precincts").alias("n_precincts"))
-
-
-class LeadChanges(UpsertJob):
-    """Keeps the list of precincts whose newest revision has another leader than the first count had."""
+        return self.table.read().filter(F.col("n_precincts") > 0)
+
+    def _first_count(self) -> DataFrame:
+        sums = cells.precinct_sums(self.scrape.votes, "org_nid")
+        facts = [
+            sums.selectExpr("precinct_pid AS inst_url", "struct(org_nid, votes) AS sum"),
+            self.scrape.precincts.selectExpr("meta_id AS inst_url", "eid"),
+        ]
+        return union_all(facts).groupBy("inst_url").agg(F.max("eid").alias("eid"), F.collect_list("sum").alias("sums"))
+
+    def _changes(self, arrivals: DataFrame) -> DataFrame:
+        seeds, rulebook = self._seeds("first_count", _FIRST_COUNT, self._first_count), self.scrape.rulebook
+        pages = read_table(self.spark, f"{self.output}/first_count", ddl(_FIRST_COUNT))
+        entries = pages.selectExpr("eid", "1 AS sign", "inline(sums)")
+        self.table.add(INITIAL_BATCH, _booked(entries), {"rules": rulebook.rules})
+        if not Rulebook.of_rows(self.table.note(INITIAL_BATCH)["rules"]).works_like(rulebook):
+            raise RulesChangedError(f"{self.table.folder} was counted by other rules; start a new output folder")
+        return replacements(arrivals.drop("received_at"), seeds, "inst_url", REVISION_ORDER)
+
+    def _store(self, changes: DataFrame, batch_no: int) -> None:
+        with temporary(changes) as replaced:
+            sides = "stack(2, 1, newest.cells, -1, displaced.cells) AS (sign, cells)"
+            versions, version = replaced.selectExpr("inst_url", "seed.eid", sides), F.struct("inst_url", "eid", "sign")
+            votes = revisions.revised_votes(versions, self.scrape.rulebook, self.profile, page=version)
+            entries = [
+                cells.precinct_sums(votes, "org_nid").select("precinct_pid.*", "org_nid", "votes"),
+                replaced.filter("displaced IS NULL").selectExpr("seed.eid", "-1 AS sign", "inline(seed.sums)"),
+            ]
+            self.table.add(batch_no, _booked(union_all(entries)))
+
+
+def _booked(entries: DataFrame) -> DataFrame:
+    """What a page's sum for an organization adds to the tally, or takes from it if its ``sign`` is negative."""
+    sign = F.col("sign")
+    return entries.withColumns({"eid": or_unknown(F.col("eid")), "votes": sign * F.col("votes"), "n_precincts": sign})
+
+
+class LeadChanges(TableJob):
+    """Keeps the list of precincts whose newest revision has another leader than the first count had.
+
+    The state holds each page's first leader and the version of its newest revision.
+    """
 
     source = "page_revisions"
+    seeded_from = ("result_cells",)
+    output_mode = "update"
+    versions = NewestVersions("inst_url", REVISION_ORDER)
 
     def __init__(self, scrape: Scrape, output: str):
-        super().__init__(scrape, output)
-        first_leader = {"inst_url": "string", "old_leader": "string"}
-        change = {**first_leader, "new_leader": "string", "revision_id": "bigint"}
-        self.first_leaders = self._table("first_leaders", first_leader, ["inst_url"])
-        self.changes = self._table("lead_changes", change, ["inst_url"], REVISION_ORDER)
+        columns = {**_FIRST_LEADER, "new_leader": "string", "revision_id": "bigint"}
+        super().__init__(scrape, output, UpsertTable(scrape.spark, f"{output}/lead_changes", columns, ["inst_url"]))
 
-    def read(self) -> DataFrame:
-        return self.changes.read()
+    def _first_leaders(self) -> DataFrame:
+        return cells.precinct_leaders(self.scrape.votes).toDF(*_FIRST_LEADER)
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        if not self.first_leaders.is_initialized():
-            self.first_leaders.initialize(cells.precinct_leaders(self.scrape.votes).toDF("inst_url", "old_leader"))
-        return super()._writer(arrivals)
+    def _changes(self, arrivals: DataFrame) -> DataFrame:
+        return self.versions.track(arrivals, self._seeds("first_leaders", _FIRST_LEADER, self._first_leaders))
 
-    def apply_batch(self, arrived: DataFrame, batch_no: int) -> None:
-        """Add, update or clear the entry of each page that has a newer revision."""
-        with temporary(self.changes.newer(revisions.newest(arrived), batch_no)) as accepted:
+    def _store(self, changes: DataFrame, batch_no: int) -> None:
+        with temporary(self.versions.accepted(changes).filter("seed IS NOT NULL")) as accepted:
             votes = revisions.revised_votes(accepted, self.scrape.rulebook, self.profile)
             entries = (
                 cells.precinct_leaders(votes)
                 .toDF("inst_url", "new_leader")
-                .join(accepted.select("inst_url", "revision_id"), "inst_url")
-                .join(self.first_leaders.read(only=accepted), "inst_url")
+                .join(accepted.select("inst_url", "revision_id", "seed.old_leader"), "inst_url")
                 .filter(F.col("old_leader") != F.col("new_leader"))
             )
-            self.changes.upsert(batch_no, entries, replaced=accepted)
+            self.table.upsert(batch_no, entries, replaced=accepted)

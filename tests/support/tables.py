@@ -2,8 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.queries.definitions import definition
+from canvass.session import overriding as settings
 from canvass.sources.inputs import SCHEMAS
 
 _CELL = pa.struct({"table_no": pa.int64(), "row_no": pa.int64(), "variable": pa.string(), "value": pa.string()})
@@ -28,12 +28,14 @@ _ARROW_TYPES = {
 
 
 def add_rows(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table. A running stream sees it only once it is whole."""
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in SCHEMAS[name].items()})
     table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
     path = Path(folder, f"{name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, path / f"{uuid.uuid4().hex}.parquet")
+    file_name = f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(table, path / f".{file_name}")
+    (path / f".{file_name}").rename(path / file_name)
 
 
 def write_inputs(folder: Path, **tables: Iterable[Sequence]) -> str:
@@ -129,21 +131,6 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def as_on_a_cluster(spark: SparkSession):
     """Keep Spark from merging small partitions and from broadcasting, as it must with large data."""
     return settings(

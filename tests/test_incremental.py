@@ -5,11 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameReader
 
 from canvass.jobs import revise
 from canvass.plans.scrape import Scrape
-from canvass.sources.upserts import COMMIT_NOTE
+from canvass.profiles import RulesChangedError
+from canvass.sources.upserts import COMMITS
 from canvass.streaming.fetches import CrawlProgress, FetchHealth, LinkDiscovery, PageArchive, PageVotes
 from canvass.streaming.revisions import LeadChanges, LiveTally
 from tests.support import awkward
@@ -52,7 +52,7 @@ def forget_last_batch(output: Path, last_table: str | None) -> None:
     commit.unlink()
     commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
     if last_table:
-        max(output.glob(f"{last_table}/batch-*/{COMMIT_NOTE}")).unlink()
+        max(output.glob(f"{last_table}/{COMMITS}/[0-9]*")).unlink()
 
 
 @pytest.fixture(scope="module")
@@ -82,33 +82,21 @@ def test_a_stopped_and_resumed_stream_equals_a_single_batch(streamed, job, order
     assert_same_rows(streamed[job, order].result(), at_once)
 
 
-@pytest.mark.parametrize("job", [LiveTally, LeadChanges])
-def test_one_revision_opens_a_small_share_of_the_stored_rows(spark, tmp_path, monkeypatch, job):
-    pages = [f"page {n}" for n in range(1000)]
-    inputs = write_inputs(
-        tmp_path / "input",
-        result_cells=[cell for page in pages for cell in table(page, 0, awkward.LIST, (page, "5"))],
-        precinct_meta=map(precinct, pages),
-    )
-    running = job(Scrape(spark, inputs), str(tmp_path / "output"))
-    before = set(rows_of(running.catch_up()))
-    add_rows(inputs, "page_revisions", [revision(1, pages[0], 1, 1, table(pages[0], 0, awkward.LIST, ("Blue", "9")))])
-
-    opened, read = set(), DataFrameReader.parquet
-    with monkeypatch.context() as patch:
-        patch.setattr(DataFrameReader, "parquet", lambda reader, *paths: opened.update(paths) or read(reader, *paths))
-        running.apply_batch(running.scrape.revisions, 1)
-    assert 0 < sum(spark.read.parquet(path).count() for path in opened if "_bucket=" in path) < 300
-    assert any("BLUE" in row for row in set(rows_of(running.read())) - before)
-
-
 def test_a_stream_refuses_tables_without_their_checkpoint(spark, tmp_path):
     scrape = Scrape(spark, write_inputs(tmp_path / "input", fetched_pages=awkward.FETCHED_PAGES))
-    PageArchive(scrape, str(tmp_path / "output")).apply_batch(scrape.fetches, 0)
+    PageArchive(scrape, str(tmp_path / "output")).table.upsert(0, scrape.fetches)
     with pytest.raises(ValueError, match="lost its checkpoint"):
         PageArchive(scrape, str(tmp_path / "output"))
 
 
+def test_a_tally_refuses_rules_by_which_it_could_not_take_votes_back(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "input", result_cells=table("page", 0, awkward.LIST, ("Blue", "9")))
+    assert_same_rows(LiveTally(Scrape(spark, inputs), str(tmp_path)).catch_up(), [("unknown", "BLUE", 9, 1)])
+    add_rows(inputs, "rewrite_rules", [(1, "organization", "BLUE", "TEAL")])
+    with pytest.raises(RulesChangedError):
+        LiveTally(Scrape(spark, inputs), str(tmp_path)).catch_up()
+
+
 def test_streamed_pages_leave_only_their_current_rejects(spark, tmp_path):
     job = PageVotes(Scrape(spark, write_inputs(tmp_path / "input")), str(tmp_path / "output"))
     with_bad_count, emptied = (fetch for fetch in awkward.FETCHED_PAGES if fetch[0] in (17, 18))

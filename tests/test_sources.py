@@ -11,7 +11,7 @@ from canvass.operators import joins
 from canvass.sources import files
 from canvass.sources.inputs import SCHEMAS, SchemaError, read_input
 from canvass.sources.tables import collect_bounded, materialize, replace_in_batches, temporary
-from canvass.sources.upserts import COMMIT_NOTE, UpsertTable
+from canvass.sources.upserts import COMMITS, RunningTotals, UpsertTable
 from tests.support.tables import assert_same_rows, settings
 
 
@@ -67,7 +67,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 @pytest.mark.parametrize("compact_after", [2, 100])
 def test_upserts_replace_withdraw_and_ignore_stale_versions(spark, tmp_path, compact_after):
     columns = {"page": "string", "n": "int"}
-    table = UpsertTable(spark, str(tmp_path), columns, ["page"], {"version": "int"}, compact_after)
+    table = UpsertTable(spark, str(tmp_path), columns, ["page"], {"version": "int"}, compact_after=compact_after)
 
     def apply(batch_no, offers):
         accepted = table.newer(spark.createDataFrame(offers, "page string, version int, ns array<int>"), batch_no)
@@ -80,15 +80,14 @@ def test_upserts_replace_withdraw_and_ignore_stale_versions(spark, tmp_path, com
 
     assert_same_rows(table.read(), [("kept", 0), ("changed", 2), ("new", 3)])
     assert_same_rows(table.read(before=1), [("kept", 0), ("changed", 1), ("changed", 1)])
-    assert_same_rows(table.replaced_in(1), [("changed", 1), ("changed", 1)])
     assert table.next_batch_no() == 3
-    assert len(list(tmp_path.glob("snapshot-*"))) == (2 if compact_after == 2 else 1)
+    assert any(tmp_path.glob("folded-*")) == (compact_after == 2)
 
 
 def test_an_uncommitted_batch_is_invisible_and_a_committed_one_final(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), {"id": "bigint"}, ["id"])
     table.upsert(0, spark.range(5))
-    next(tmp_path.glob(f"batch-*/{COMMIT_NOTE}")).unlink()
+    next(tmp_path.glob(f"{COMMITS}/[0-9]*")).unlink()
     assert table.read().isEmpty()
 
     table.upsert(0, spark.range(1))
@@ -96,20 +95,28 @@ def test_an_uncommitted_batch_is_invisible_and_a_committed_one_final(spark, tmp_
     assert_same_rows(table.read(), [(0,)])
 
 
-def test_a_small_batch_reads_and_compacts_only_its_bucket(spark, tmp_path):
+def test_small_batches_are_folded_without_rewriting_a_large_table(spark, tmp_path):
     def pages(*bounds, n):
-        return spark.range(*bounds).selectExpr("string(id) AS page", f"{n} AS n")
-
-    table = UpsertTable(spark, str(tmp_path), {"page": "string", "n": "int"}, ["page"], compact_after=1)
-    table.initialize(pages(2000, n=0))
-    table.upsert(0, pages(7, 8, n=1))
-    table.upsert(1, pages(8, 9, n=2))
-    assert [len(list(folder.glob("_bucket=*"))) for folder in sorted(tmp_path.glob("snapshot-*"))] == [16, 1, 1]
-    assert_same_rows(table.read(), [(str(page), {7: 1, 8: 2}.get(page, 0)) for page in range(2000)])
-
-    looked_up = table.read(only=pages(7, 8, n=0))
-    assert_same_rows(looked_up, [("7", 1)])
-    assert spark.read.parquet(*looked_up.inputFiles()).count() < 200
+        return spark.range(*bounds, numPartitions=1).selectExpr("md5(string(id)) AS page", f"{n} AS n")
+
+    table = UpsertTable(spark, str(tmp_path), {"page": "string", "n": "int"}, ["page"], compact_after=3)
+    table.initialize(pages(0, 20_000, n=0))
+    for batch_no in range(8):
+        table.upsert(batch_no, pages(10 * batch_no, 10 * batch_no + 20, n=batch_no + 1))
+
+    counts = table.read().groupBy("n").count()
+    assert_same_rows(counts, [(0, 19_910), *((n, 10) for n in range(1, 8)), (8, 20)])
+    assert len(parts := list(table.note(7)["parts"])) <= 4 and parts[0] == "initial"
+    assert 0 < sum(pq.read_table(folder).num_rows for folder in tmp_path.glob("folded-*")) < 1000
+
+
+def test_running_totals_add_each_batch_once(spark, tmp_path):
+    totals = RunningTotals(spark, str(tmp_path), {"org": "string", "votes": "bigint"}, ["org"], compact_after=2)
+    batches = [(0, [("a", 5), ("a", 1), (None, 2)]), (1, [("a", -6), ("b", 3)]), (1, [("b", 99)]), (2, [(None, 1)])]
+    for batch_no, amounts in batches:
+        totals.add(batch_no, spark.createDataFrame(amounts, "org string, votes int"))
+    assert_same_rows(totals.read(), [("a", 0), ("b", 3), (None, 3)])
+    assert len(totals.note(2)["parts"]) == 1
 
 
 def test_a_hot_page_is_merged_by_many_tasks_without_adaptive_execution(spark, tmp_path, monkeypatch):
