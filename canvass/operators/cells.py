@@ -3,11 +3,14 @@
 A cell is a row of ``meta_id`` (the page), ``table_no``, ``row_no``, ``variable`` (the column's header)
 and ``value``. The cells are shuffled once, into *blocks*: one row per run of consecutive lines of a table,
 with their ``cells`` as an array. Spark gathers a block by sorting within each task. Headers and labels are
-then resolved inside that row, with no join or window. However large a page or a table is, a block has at most
-``BLOCK_ROWS`` lines.
+then resolved inside that row, with no join or window.
+
+However long a table is, a block has at most ``BLOCK_ROWS`` lines. However wide it is, a block has about
+``BLOCK_CELLS`` cells at most, since a larger one is cut across its columns into *strips*. The header and label
+cells that a block or strip needs from the rest of its table are copied into it.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -17,14 +20,22 @@ from pyspark.sql import functions as F
 from canvass.functions import sql
 from canvass.functions.text import differs, replace_ordered
 from canvass.operators.joins import lookup_join
+from canvass.operators.ordering import latest, top_k
 from canvass.sources.tables import materialize
 
 TABLE = ("meta_id", "table_no")
 POSITION = (*TABLE, "row_no", "variable")
 CELL = (*POSITION, "value")
+BLOCK = (*TABLE, "block_no")
 
 BLOCK_ROWS = 128
+BLOCK_CELLS = 4096
+# One task makes all copies of a block's label cells. Beyond so many, several strips share a copy.
+MAX_LABEL_COPIES = 10_000
+
 _BLOCK_NO = f"row_no DIV {BLOCK_ROWS} AS block_no"
+_BLOCK_KEY = "xxhash64(meta_id, table_no, block_no)"
+_STRIP_NO = "pmod(xxhash64({cell}variable, {cell}value), n_strips)"
 
 # The header that row 0 holds for a cell's column; null unless the column has a placeholder name.
 _HEADER = "get(header_texts, int(array_position(placeholders, cell.variable)) - 1)"
@@ -44,8 +55,8 @@ _PROMOTED_CELLS = f"""
 
 # The cells under one header, the greatest first. Most blocks have none and skip the slow, interpreted filter.
 _CELLS_UNDER = """
-    CASE WHEN array_contains(cells.variable, {header})
-        THEN sort_array(filter(cells, cell -> cell.variable = {header}), false)
+    CASE WHEN array_contains({cells}.variable, {header})
+        THEN sort_array(filter({cells}, cell -> cell.variable = {header}), false)
     END
 """
 
@@ -55,15 +66,41 @@ def _once(expression: str) -> str:
     return f"explode(array({expression}))"
 
 
+def _block_columns(rows: DataFrame) -> tuple[str, ...]:
+    """What tells blocks apart. Only a frame in which some block is cut has the columns of the strips."""
+    return (*BLOCK, "n_strips", "strip_no") if "n_strips" in rows.columns else BLOCK
+
+
 def _gather(cells: DataFrame, fields: str) -> DataFrame:
     # URLs share a long prefix, which makes them slow to sort by. A leading hash settles most comparisons.
-    blocks = cells.groupBy(F.expr("xxhash64(meta_id, table_no, block_no)"), *TABLE, "block_no")
-    return blocks.agg(F.expr(f"collect_set(struct({fields})) AS cells")).selectExpr(*TABLE, "block_no", "cells")
+    block = _block_columns(cells)
+    gathered = cells.groupBy(F.expr(_BLOCK_KEY), *block).agg(F.expr(f"collect_set(struct({fields})) AS cells"))
+    return gathered.selectExpr(*block, "cells")
+
+
+def _block_sizes(cells: DataFrame) -> DataFrame:
+    """The ``count`` of rows per block. Only the columns that place a cell are read, and only counts are shuffled."""
+    return cells.groupBy(F.expr(f"{_BLOCK_KEY} AS block_key"), "block_no").count()
+
+
+def _in_strips(cells: DataFrame) -> DataFrame:
+    """Deal the cells of each wide block out to ``n_strips`` by a hash of their column and text.
+
+    Repeated rows don't count towards the number of strips, so equal tables are always cut alike.
+    """
+    crowded = _block_sizes(cells).filter(f"count > {BLOCK_CELLS}").select("block_key")
+    if crowded.isEmpty():
+        return cells
+    keyed = cells.withColumn("block_key", F.expr(_BLOCK_KEY))
+    distinct = lookup_join(keyed, materialize(crowded), "block_key", CELL, "left_semi").distinct()
+    widths = materialize(distinct.groupBy("block_key").agg(F.ceil(F.count("*") / BLOCK_CELLS).alias("n_strips")))
+    dealt = lookup_join(keyed, widths, "block_key", CELL, "left").fillna(1, "n_strips").drop("block_key")
+    return dealt.withColumn("strip_no", F.expr(_STRIP_NO.format(cell="")))
 
 
 def gather_blocks(cells: DataFrame) -> DataFrame:
     """The distinct cells as blocks. Repeated rows collapse before the shuffle."""
-    return _gather(cells.selectExpr(*CELL, _BLOCK_NO), "row_no, variable, value").drop("block_no")
+    return _gather(_in_strips(cells.selectExpr(*CELL, _BLOCK_NO)), "row_no, variable, value")
 
 
 def flatten_blocks(blocks: DataFrame) -> DataFrame:
@@ -77,20 +114,19 @@ def cells_of_pages(cells: DataFrame, pages: DataFrame, keep: bool = True) -> Dat
 
 
 def _with_headers_in_every_block(cells: DataFrame, placeholder_length: int) -> DataFrame:
-    """Copy the header cells of each long table into its other blocks."""
-    # Parquet statistics answer this filter without reading the files in which every table is short.
-    beyond_first = cells.filter(f"row_no >= {BLOCK_ROWS} OR row_no <= -{BLOCK_ROWS}")
-    if beyond_first.isEmpty():
-        return cells
-    other_blocks = materialize(beyond_first.select(*TABLE, "block_no").distinct())
-    headers = cells.filter(f"row_no = 0 AND length(variable) <= {placeholder_length}").drop("block_no")
-    headers = materialize(headers.join(other_blocks, list(TABLE), "left_semi").distinct())
-    return cells.unionByName(other_blocks.join(headers, list(TABLE)))
+    """Copy the header of each placeholder column of a large table into the blocks that have cells of that column."""
+    block, column = _block_columns(cells), (*TABLE, "variable")
+    is_apart = f"row_no >= {BLOCK_ROWS} OR row_no <= -{BLOCK_ROWS}" + " OR n_strips > 1" * ("n_strips" in block)
+    unnamed = cells.filter(f"length(variable) <= {placeholder_length}")
+    needs = materialize(unnamed.filter(is_apart).select(*block, "variable").distinct())
+    first_line = lookup_join(unnamed.filter("row_no = 0"), needs.select(*TABLE).distinct(), TABLE, CELL, "left_semi")
+    headers = materialize(latest(first_line.select(*CELL, "renamed_from"), column, ["value", "renamed_from"]))
+    return cells.unionByName(lookup_join(needs, headers, column, block))
 
 
 def _headed_blocks(cells: DataFrame, renames: Sequence[tuple[str, str]], placeholder_length: int) -> DataFrame:
-    """Blocks of the renamed cells, each with its table's ``placeholders`` and their ``header_texts``."""
-    renamed = (
+    """Blocks of the renamed cells, each with the ``placeholders`` among its columns and their ``header_texts``."""
+    placed = (
         # Later joins would add this filter to some uses of the cells only, and so keep Spark from sharing
         # one shuffle between all of them.
         cells.filter("meta_id IS NOT NULL AND table_no IS NOT NULL")
@@ -99,11 +135,14 @@ def _headed_blocks(cells: DataFrame, renames: Sequence[tuple[str, str]], placeho
         # Cells that become equal only by renaming are not repeats, so they keep their old name alongside.
         .withColumn("renamed_from", F.expr("nullif(renamed_from, variable)"))
     )
+    if not _block_sizes(placed).filter(f"count > {BLOCK_CELLS} OR block_no != 0").isEmpty():
+        placed = _with_headers_in_every_block(_in_strips(placed), placeholder_length)
+    block = _block_columns(placed)
     headers = f"filter(cells, cell -> cell.row_no = 0 AND length(cell.variable) <= {placeholder_length})"
     return (
-        _gather(_with_headers_in_every_block(renamed, placeholder_length), "row_no, variable, value, renamed_from")
+        _gather(placed, "row_no, variable, value, renamed_from")
         .selectExpr("*", f"sort_array({headers}, false) AS headers")
-        .selectExpr(*TABLE, "block_no", "cells", "headers.variable AS placeholders", "headers.value AS header_texts")
+        .selectExpr(*block, "cells", "headers.variable AS placeholders", "headers.value AS header_texts")
     )
 
 
@@ -120,7 +159,8 @@ def promote_headers(
         renames: replacements within the given names. Promoted headers are taken as they stand.
         placeholder_length: a name of at most this many characters, after renaming, is a placeholder.
     """
-    return _headed_blocks(cells, renames, placeholder_length).selectExpr(*TABLE, f"{_once(_PROMOTED_CELLS)} AS cells")
+    blocks = _headed_blocks(cells, renames, placeholder_length)
+    return blocks.selectExpr(*_block_columns(blocks), f"{_once(_PROMOTED_CELLS)} AS cells")
 
 
 def with_roles(
@@ -132,11 +172,14 @@ def with_roles(
     ``labels``, and null for a cell that stays.
     """
     is_label = sql.is_in("coalesce(header, cell.variable)", labels)
+    blocks = _headed_blocks(cells, renames, placeholder_length)
+    is_original = f"cell.row_no DIV {BLOCK_ROWS} = block_no"
+    if "n_strips" in blocks.columns:
+        is_original += f" AND {_STRIP_NO.format(cell='cell.')} = strip_no"
     return (
-        _headed_blocks(cells, renames, placeholder_length)
-        .selectExpr("*", "explode(cells) AS cell")
-        # The later blocks of a long table hold copies of its header cells.
-        .filter(f"cell.row_no DIV {BLOCK_ROWS} = block_no")
+        blocks.selectExpr("*", "explode(cells) AS cell")
+        # The other blocks of a large table hold copies of its header cells.
+        .filter(is_original)
         .selectExpr("*", f"{_HEADER} AS header")
         .selectExpr(
             *TABLE,
@@ -148,6 +191,23 @@ def with_roles(
     )
 
 
+def _with_labels_in_every_strip(strips: DataFrame, headers: Collection[str]) -> DataFrame:
+    """Give each strip the ``label_cells`` of its whole block.
+
+    Only the greatest values of a line's label can count, so a label that fills a great many columns is cut to those.
+    """
+    found = strips.selectExpr(*BLOCK, "n_strips", "inline(cells)").filter(sql.is_in("variable", headers))
+    greatest = top_k(found.drop("renamed_from").distinct(), POSITION, [F.desc("value")], len(headers))
+    copies = (
+        greatest.groupBy(*BLOCK, "n_strips")
+        .agg(F.expr("collect_list(struct(row_no, variable, value)) AS label_cells"))
+        .selectExpr(*BLOCK, "label_cells", f"explode(sequence(0, least(n_strips, {MAX_LABEL_COPIES}) - 1)) AS copy_no")
+    )
+    served = strips.withColumn("copy_no", F.col("strip_no") % MAX_LABEL_COPIES)
+    # Size estimates ignore exploded rows, so the hint keeps Spark from broadcasting on a wrong guess.
+    return served.join(copies.hint("merge"), [*BLOCK, "copy_no"], "left")
+
+
 def lift_labels(blocks: DataFrame, labels: Mapping[str, str], also_by_value: bool = False) -> DataFrame:
     """One row per cell that is not a label, with the labels of its line as columns.
 
@@ -158,8 +218,20 @@ def lift_labels(blocks: DataFrame, labels: Mapping[str, str], also_by_value: boo
             after the other, each time also removing every cell of the line with the label's text. It is null
             for a cell that is removed, such as a count equal to its line's serial number.
     """
+    if "n_strips" not in blocks.columns:
+        return _lift(blocks, "cells", labels, also_by_value)
+    strips = _with_labels_in_every_strip(blocks.filter("n_strips > 1"), labels.values())
+    whole = _lift(blocks.filter("n_strips = 1"), "cells", labels, also_by_value)
+    return whole.union(_lift(strips, "label_cells", labels, also_by_value))
+
+
+def _lift(blocks: DataFrame, source: str, labels: Mapping[str, str], also_by_value: bool) -> DataFrame:
+    """Lift labels within blocks whose array ``source`` has the label cells of all their lines."""
     # At first, each label column holds all of the block's cells under its header.
-    in_block = (f"{_CELLS_UNDER.format(header=sql.literal(header))} AS {column}" for column, header in labels.items())
+    in_block = (
+        f"{_CELLS_UNDER.format(cells=source, header=sql.literal(header))} AS {column}"
+        for column, header in labels.items()
+    )
     cells = (
         blocks.selectExpr("*", *in_block)
         .selectExpr(*TABLE, *labels, "inline(cells)")
