@@ -1,3 +1,3 @@
 """Turn scraped polling-station results into a checked relational model, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -5,20 +5,25 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from canvass.jobs import revise
+from canvass.jobs.amendments import restore_edition
 from canvass.jobs.append import append_batch
+from canvass.jobs.consolidate import consolidate, page_sources
 from canvass.jobs.export import export_results
 from canvass.jobs.harvest import Harvest
 from canvass.jobs.load import Load, with_loaded_votes
+from canvass.jobs.migrate import migrate_rules, rule_changes
 from canvass.jobs.releases import IncompleteModelError, Release, read_model
+from canvass.jobs.retract import retract_day
 from canvass.operators.constraints import check_constraints
-from canvass.plans.model import ENTITIES
+from canvass.plans.model import CONSTRAINT_REPORT, ENTITIES
 from canvass.plans.scrape import Scrape
-from canvass.profiles import DEFAULT, Measures, ProfileError
+from canvass.profiles import DEFAULT, Measures, ProfileError, RulesChangedError
 from canvass.profiles.hungarian import HUNGARIAN
 from canvass.queries import catalogue
 from canvass.session import build_session
@@ -93,6 +98,11 @@ def _build(options: argparse.Namespace) -> None:
     _show(row_counts(Harvest(_scrape(options), options.output).model()))
 
 
+def _consolidate(options: argparse.Namespace) -> None:
+    """Publish a release that takes each page from its newest revision, the converted cells or else the crawl."""
+    _show(page_sources(consolidate(_scrape(options), options.output)).groupBy("source").count())
+
+
 def _load(options: argparse.Namespace) -> int:
     """Publish the input's cells and precinct metadata as a new release of the ten model tables."""
     paths = {"result_cells": options.cells, "precinct_meta": options.metadata}
@@ -107,15 +117,35 @@ def _load(options: argparse.Namespace) -> int:
 
 
 def _restore(options: argparse.Namespace) -> None:
-    """Make an earlier release of the model in the input folder the current one again."""
-    Release(build_session(options.master), options.input, options.release).publish()
+    """Make an earlier release of the model in the input folder, or an earlier edition of one, current again."""
+    release = Release(build_session(options.master), options.input, options.release)
+    if options.edition is not None:
+        restore_edition(release, options.edition)
+    release.publish()
+
+
+def _history(options: argparse.Namespace) -> None:
+    """List the editions of the current release of the model in the input folder, with their violations."""
+    release = Release.current(build_session(options.master), options.input)
+    for edition in release.editions():
+        (n_violations,) = edition.table(CONSTRAINT_REPORT).selectExpr("sum(n_violations)").first()
+        print(f"release {release.number}, edition {edition.number}: {edition.change}; {n_violations} violations")
 
 
 def _append(options: argparse.Namespace) -> None:
     """Add the input's precincts and votes, such as a new polling day, to a loaded model."""
-    batch = _scrape(options)
-    append_batch(batch, options.output)
-    _show(row_counts(read_model(batch.spark, options.output)))
+    _show(row_counts(append_batch(_scrape(options), options.output, f"append {options.input}").tables()))
+
+
+def _retract(options: argparse.Namespace) -> None:
+    """Take a polling day out of the model in the input folder, with every row that only it supported."""
+    _show(row_counts(retract_day(build_session(options.master), options.input, options.day).tables()))
+
+
+def _migrate(options: argparse.Namespace) -> None:
+    """Bring a loaded model up to date with the input's rewrite rules, keeping its vote ids."""
+    scrape = _scrape(options)
+    _show(rule_changes(migrate_rules(scrape.spark, options.output, scrape.rulebook)).groupBy("table_name").count())
 
 
 def _check(options: argparse.Namespace) -> int:
@@ -144,7 +174,7 @@ def _refresh(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
     job = STREAMS[options.job](_scrape(options), options.output)
-    job.start(options.every, options.files_per_batch).awaitTermination()
+    job.start(options.every, options.files_per_batch, options.expected_gb * 1024**3).awaitTermination()
     _show(job.read())
 
 
@@ -170,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     command("harvest", _harvest)
     command("convert", _convert)
     command("build", _build)
+    command("consolidate", _consolidate)
 
     load = command("load", _load)
     load.add_argument("--resume", action="store_true", help="keep the tables that are complete for these inputs")
@@ -181,8 +212,14 @@ def _parser() -> argparse.ArgumentParser:
     renaming = {"nargs": 2, "action": "append", "default": [], "metavar": ("STORED", "DECLARED")}
     load.add_argument("--column", help="take a column of those files for a declared one", **renaming)
 
-    command("restore", _restore, writes=False).add_argument("release", type=int, help="the release's number")
+    restore = command("restore", _restore, writes=False)
+    restore.add_argument("release", type=int, help="the release's number")
+    restore.add_argument("--edition", type=int, help="undo the amendments after this edition; 0 is the load")
+
+    command("history", _history, writes=False)
     command("append", _append)
+    command("retract", _retract, writes=False).add_argument("day", type=datetime.fromisoformat, help="as 2007-06-03")
+    command("migrate", _migrate)
     command("check", _check, writes=False)
 
     export = command("export", _export)
@@ -196,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
     stream.add_argument("--files-per-batch", type=int, help="most input files in one micro-batch")
+    stream.add_argument("--expected-gb", type=int, default=0, help="size the state for so much input, on a first start")
 
     query = command("query", _query, writes=False)
     query.add_argument("name", choices=catalogue(), metavar="name", help="see the list command")
@@ -209,6 +247,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.run(options) or 0
-    except (SchemaError, ProfileError, IncompleteModelError) as error:
+    except (SchemaError, ProfileError, RulesChangedError, IncompleteModelError) as error:
         print(f"canvass: {error}", file=sys.stderr)
         return 2

@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.jobs.load import QUARANTINE, load_files, replace_one
+from canvass.jobs.load import load_files, replace_one
 from canvass.operators.reshape import union_all
 from canvass.plans import crawl, page_metadata
+from canvass.plans.model import QUARANTINE
 from canvass.plans.scrape import Scrape
 from canvass.session import run_together
 from canvass.sources.inputs import input_path

@@ -1,11 +1,13 @@
 """Loading a scrape into a new release of the relational model, which is published once it is complete.
 
-Besides the ten tables, a release holds ``rejected_cells``, ``constraint_report`` and, if asked for, its ``changes``.
+Besides the ten tables, a release holds what is wrong with them, what it takes to amend them and, if asked for, its
+``changes`` against the release before.
 """
 
 import hashlib
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import astuple
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -13,36 +15,43 @@ from pyspark.sql import functions as F
 
 from canvass import __version__
 from canvass.jobs.releases import START_NOTE, Release, changed_rows, read_model
-from canvass.operators.constraints import check_constraints
+from canvass.operators.constraints import count_violations, find_violations
 from canvass.operators.reshape import union_all
-from canvass.plans import cells, model, quality
-from canvass.plans.model import ENTITIES
+from canvass.plans import cells, model, quality, summaries
+from canvass.plans.model import (
+    CONSTRAINT_REPORT,
+    ENTITIES,
+    PLACES,
+    PRECINCT_SOURCES,
+    QUARANTINE,
+    STORED_COLUMNS,
+    SUMMARY_SOURCES,
+    VIOLATIONS,
+    VOTE_SOURCES,
+)
 from canvass.plans.scrape import Scrape
 from canvass.session import run_together
 from canvass.sources import files
 from canvass.sources.inputs import require_filled
 from canvass.sources.layouts import Source
-from canvass.sources.tables import materialize, replace_table
+from canvass.sources.tables import conform, materialize, replace_table
 
-QUARANTINE = "rejected_cells"
-CONSTRAINT_REPORT = "constraint_report"
 CHANGE_LOG = "changes"
-# Place keys can collide, so appending a polling day needs the names behind the hierarchy's rows.
-PLACES = "place_names"
-# Where additions to a release are staged.
-APPENDS = "_appends"
 
 # The tables by the stage that they are derived from.
-METADATA_TABLES = ("district_hierarchy", "geographical_unit", "election", PLACES)
-_CELL_TABLES = (QUARANTINE, "election_precinct", "candidate")
+METADATA_TABLES = ("district_hierarchy", "geographical_unit", "election", PLACES, PRECINCT_SOURCES)
+_CELL_TABLES = (QUARANTINE, "election_precinct", "candidate", SUMMARY_SOURCES)
 _SPELLING_TABLES = ("nominating_organization", "affiliation", "party")
-_NUMBERED_TABLES = ("vote_record", "candidate_run")
+_NUMBERED_TABLES = ("vote_record", "candidate_run", VOTE_SOURCES)
+_CHECK_TABLES = (VIOLATIONS, CONSTRAINT_REPORT)
 
 _BUILDERS: dict[str, Callable[[Scrape], DataFrame]] = {
     "district_hierarchy": lambda scrape: model.district_hierarchy(scrape.precincts, scrape.profile),
     "geographical_unit": lambda scrape: union_all(model.geographical_units(scrape.precincts, scrape.profile)),
     "election": lambda scrape: model.election(scrape.precincts),
-    PLACES: lambda scrape: model.places(scrape.precincts),
+    PLACES: lambda scrape: model.places(scrape.precincts, scrape.profile),
+    PRECINCT_SOURCES: lambda scrape: scrape.precincts,
+    SUMMARY_SOURCES: lambda scrape: summaries.readings(scrape.labelled, scrape.profile),
     QUARANTINE: lambda scrape: cells.rejected(scrape.labelled),
     "election_precinct": lambda scrape: model.election_precinct(
         scrape.precincts, scrape.summaries, scrape.vocabulary, scrape.profile
@@ -53,13 +62,13 @@ _BUILDERS: dict[str, Callable[[Scrape], DataFrame]] = {
     "party": lambda scrape: model.party(scrape.org_spellings),
     "vote_record": lambda scrape: scrape.numbered_votes,
     "candidate_run": lambda scrape: model.candidate_run(scrape.numbered_votes),
+    VOTE_SOURCES: lambda scrape: scrape.numbered_votes,
 }
 
 
 def build_table(scrape: Scrape, name: str) -> DataFrame:
-    """The rows of one output table. A model table gets exactly its declared columns and types."""
-    rows = _BUILDERS[name](scrape)
-    return ENTITIES[name].project(rows) if name in ENTITIES else rows
+    """The rows of one output table, with exactly its declared columns and types."""
+    return conform(_BUILDERS[name](scrape), STORED_COLUMNS[name])
 
 
 def replace_one(scrape: Scrape, output: str, name: str) -> DataFrame:
@@ -76,6 +85,16 @@ def with_loaded_votes(scrape: Scrape, folder: str) -> Scrape:
     return scrape.using(votes=votes, numbered_votes=votes)
 
 
+def interrupt_after(table: str) -> Callable[[str], None]:
+    """An ``on_written`` callback that stops a job once it has written a table, to rehearse its recovery."""
+
+    def interrupt(name: str) -> None:
+        if name == table:
+            raise InterruptedError(f"the job was stopped on purpose after {name}")
+
+    return interrupt
+
+
 class Load:
     """One run of the load.
 
@@ -84,6 +103,7 @@ class Load:
             missing value of a precinct.
         log_changes: store, for each table, the rows that it gains and loses against the current release.
         on_written: is told the name of each table as soon as that is complete.
+        attachments: further tables to publish with the release, by name.
     """
 
     def __init__(
@@ -93,6 +113,7 @@ class Load:
         compat: bool = False,
         log_changes: bool = False,
         on_written: Callable[[str], None] | None = None,
+        attachments: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = scrape.spark
         self.scrape = scrape
@@ -100,6 +121,7 @@ class Load:
         self.compat = compat
         self.log_changes = log_changes
         self.on_written = on_written
+        self.attachments = attachments or {}
 
     def run(self, resume: bool = False, stop_after: int | None = None) -> list[str]:
         """Write the tables, publish them, and return the names of those written.
@@ -114,16 +136,20 @@ class Load:
         checks = [lambda: require_filled(self.scrape.precincts, "precinct_meta"), self._fingerprint]
         _, inputs = run_together(self.spark, checks)
         release = self._release(inputs, resume)
-        notes = {name: release.completion_note(name) for name in (*_BUILDERS, CONSTRAINT_REPORT)}
+        notes = {name: release.completion_note(name) for name in (*_BUILDERS, *_CHECK_TABLES)}
         run_no = 1 + max(note.get("run_no", 0) for note in notes.values())
         missing = [name for name, note in notes.items() if not note]
         due = missing[:stop_after]
 
         run_together(self.spark, self._table_writes(release, due, run_no))
+        loaded = release.edition(0)
+        if VIOLATIONS in due:
+            release.write(VIOLATIONS, find_violations(loaded.tables(), ENTITIES), run_no)
         if CONSTRAINT_REPORT in due:
-            release.write(CONSTRAINT_REPORT, check_constraints(release.tables(), ENTITIES), run_no)
+            release.write(CONSTRAINT_REPORT, count_violations(loaded.table(VIOLATIONS), ENTITIES), run_no)
         if due == missing:
-            run_together(self.spark, self._change_log_writes(release, run_no))
+            attached = (partial(release.write, name, rows, run_no) for name, rows in self.attachments.items())
+            run_together(self.spark, [*attached, *self._change_log_writes(release, run_no)])
             release.publish()
         return due
 
@@ -140,11 +166,13 @@ class Load:
         """The release to go on with, or else a new one."""
         latest = Release.latest(self.spark, self.output)
         if resume and latest and files.read_note(self.spark, latest.path(START_NOTE)).get("inputs") == inputs:
-            # A table rebuilt from the inputs alone would lack the rows that were appended to the others.
-            if not files.count(self.spark, latest.path(APPENDS)) or all(map(latest.completion_note, _BUILDERS)):
+            # Amendments name the files that they replace, and a table that is written again has others.
+            if not latest.n_amendments() or all(map(latest.completion_note, _BUILDERS)):
                 return latest
         release = Release(self.spark, self.output, latest.number + 1 if latest else 1)
-        files.write_note(self.spark, release.path(START_NOTE), {"inputs": inputs})
+        rules, terms = self.scrape.rulebook.rules, astuple(self.scrape.vocabulary)
+        note = {"inputs": inputs, "rules": rules, "terms": terms, "compat": self.compat}
+        files.write_note(self.spark, release.path(START_NOTE), note)
         return release
 
     @cached_property
@@ -168,7 +196,7 @@ class Load:
                 run_together(self.spark, (partial(write_table, scrape, name) for name in wanted))
 
         yield partial(write_group, METADATA_TABLES, lambda: self.scrape)
-        if set(due) - {*METADATA_TABLES, CONSTRAINT_REPORT}:
+        if set(due) - {*METADATA_TABLES, *_CHECK_TABLES}:
             staged = self._staged
             yield partial(write_group, _NUMBERED_TABLES, lambda: staged.using(numbered_votes=staged.numbered_votes))
             yield partial(write_group, _SPELLING_TABLES, staged.with_stored_spellings)

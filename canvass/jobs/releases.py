@@ -1,8 +1,13 @@
-"""The releases of a model. Each is one load of one set of inputs, however many runs that takes.
+"""The releases of a model, and the editions of a release.
 
-``releases/<n>`` holds a folder per table, which is complete once it has a completion note. Readers follow the
-last note in ``_published``. Writing that one file makes all tables of a release current at once, so a load
-that fails leaves the last good release in place, and going back to an earlier one moves no data.
+A *release* is one load of one set of inputs, however many runs that takes. ``releases/<n>`` holds a folder per
+table, which is complete once it has a completion note. Readers follow the last note in ``_published``.
+
+An *edition* is a release after some amendments, such as an added polling day. Its note in the release's
+``_editions`` says which folders make up each table, and readers follow the last of these.
+
+Either way one small file makes all tables current at once. A job that fails leaves the last good state in place,
+and going back to an earlier one moves no data.
 """
 
 from collections.abc import Mapping
@@ -11,19 +16,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.plans.model import ENTITIES
+from canvass.functions import sql
+from canvass.plans.model import ENTITIES, STORED_COLUMNS
+from canvass.profiles import Rulebook, Vocabulary
 from canvass.sources import files
-from canvass.sources.tables import ddl, read_table, replace_table
+from canvass.sources.tables import ddl, read_parts, replace_table
 
 START_NOTE = "_STARTED"
 COMPLETION_NOTE = "_COMPLETE"
 PUBLICATIONS = "_published"
+EDITIONS = "_editions"
 
-_NUMBER = "[0-9]" * 6
+# Spark resolves a filter on this column while it lists a table, and never opens the other files.
+FILE_NAME = "_metadata.file_name"
 
 
 class IncompleteModelError(ValueError):
-    """A folder has no published release, or a release lacks some of the model's tables."""
+    """A folder has no published release, a release lacks some of the model's tables, or it has no such edition."""
 
 
 @dataclass(frozen=True)
@@ -37,14 +46,15 @@ class Release:
     @classmethod
     def latest(cls, spark: SparkSession, folder: str) -> "Release | None":
         """The release that was begun last, finished or not."""
-        paths = files.find(spark, f"{folder}/releases/{_NUMBER}")
-        return cls(spark, folder, int(paths[-1].rpartition("/")[2])) if paths else None
+        number = files.last_number(spark, f"{folder}/releases")
+        return cls(spark, folder, number) if number else None
 
     @classmethod
     def published(cls, spark: SparkSession, folder: str) -> "Release | None":
         """The release that was made current last."""
-        notes = files.find(spark, f"{folder}/{PUBLICATIONS}/{_NUMBER}")
-        return cls(spark, folder, files.read_note(spark, notes[-1])["release"]) if notes else None
+        notes = f"{folder}/{PUBLICATIONS}"
+        note = files.read_note(spark, f"{notes}/{files.last_number(spark, notes):06d}")
+        return cls(spark, folder, note["release"]) if note else None
 
     @classmethod
     def current(cls, spark: SparkSession, folder: str) -> "Release":
@@ -68,27 +78,124 @@ class Release:
         if missing := [name for name in ENTITIES if not self.completion_note(name)]:
             raise IncompleteModelError(f"{self.path('')} holds no complete model; it lacks {', '.join(missing)}")
 
-    def write(self, name: str, rows: DataFrame, run_no: int) -> None:
+    def write(self, name: str, rows: DataFrame, run_no: int = 1) -> None:
         """Replace a table, and then mark it as complete."""
         replace_table(rows, self.path(name))
         note = {"run_no": run_no, "n_files": files.count(self.spark, self.path(f"{name}/part-*"))}
         files.write_note(self.spark, self.path(f"{name}/{COMPLETION_NOTE}"), note)
 
+    def n_amendments(self) -> int:
+        """The number of the latest edition."""
+        return files.last_number(self.spark, self.path(EDITIONS))
+
+    def edition(self, number: int | None = None) -> "Edition":
+        """The latest edition, or an earlier one. Number 0 is the release as it was loaded."""
+        number = self.n_amendments() if number is None else number
+        note = files.read_note(self.spark, self.path(f"{EDITIONS}/{number:06d}" if number else START_NOTE))
+        if not note:
+            raise IncompleteModelError(f"{self.path('')} has no edition {number}")
+        return Edition(self, number, note)
+
+    def editions(self) -> list["Edition"]:
+        """All editions, the oldest first."""
+        return [self.edition(number) for number in range(self.n_amendments() + 1)]
+
     def tables(self) -> dict[str, DataFrame]:
-        """The ten tables."""
-        return {name: read_table(self.spark, self.path(name), ddl(entity.columns)) for name, entity in ENTITIES.items()}
+        """The ten tables of the latest edition."""
+        return self.edition().tables()
 
     def publish(self) -> None:
         """Make this release, new or old, the current one."""
         self.require_complete()
         if self != Release.published(self.spark, self.folder):
-            n_before = files.count(self.spark, f"{self.folder}/{PUBLICATIONS}/{_NUMBER}")
+            n_before = files.last_number(self.spark, f"{self.folder}/{PUBLICATIONS}")
             files.write_note(self.spark, f"{self.folder}/{PUBLICATIONS}/{n_before + 1:06d}", {"release": self.number})
 
 
+@dataclass(frozen=True)
+class Edition:
+    """One state of a release. It never changes, whatever is published later.
+
+    Attributes:
+        note: the ``rules``, ``terms`` and ``compat`` mode by which the rows were made. After an amendment, also its
+            ``change`` and ``folder``, the ``parts`` of each changed table and the files ``dropped`` from these.
+    """
+
+    release: Release
+    number: int
+    note: Mapping
+
+    @classmethod
+    def current(cls, spark: SparkSession, folder: str) -> "Edition":
+        """What a new reader of the model gets."""
+        return Release.current(spark, folder).edition()
+
+    @property
+    def change(self) -> str:
+        """What brought this edition about."""
+        return self.note.get("change", "load")
+
+    @property
+    def rulebook(self) -> Rulebook:
+        """The rewrite rules that all rows follow."""
+        return Rulebook.of_rows(self._setting("rules"))
+
+    @property
+    def vocabulary(self) -> Vocabulary:
+        """The terms that all rows follow."""
+        return Vocabulary(*map(tuple, self._setting("terms")))
+
+    @property
+    def compat(self) -> bool:
+        """Whether the rows reproduce the losses and zeros of earlier releases."""
+        return self._setting("compat")
+
+    def _setting(self, name: str):
+        if name not in self.note:
+            raise IncompleteModelError(f"{self.release.path('')} is too old to be amended; load it again")
+        return self.note[name]
+
+    def next_vote_number(self) -> int:
+        """The number after that of every vote id given out so far. A load leaves no gaps, so its row count tells."""
+        return self.note.get("next_vote_number") or self.table("vote_record").count()
+
+    def parts(self, name: str) -> list[str]:
+        """The folders within the release that make up a table."""
+        return self.note.get("parts", {}).get(name, [name])
+
+    def dropped(self, name: str) -> list[str]:
+        """The names of the files in those folders that later ones have replaced."""
+        return self.note.get("dropped", {}).get(name, [])
+
+    def table(self, name: str) -> DataFrame:
+        """A table of the model, or one that is stored beside it."""
+        rows = self._read(self.parts(name), STORED_COLUMNS[name])
+        return rows.filter(f"NOT {sql.is_in(FILE_NAME, dropped)}") if (dropped := self.dropped(name)) else rows
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The ten tables."""
+        return {name: self.table(name) for name in ENTITIES}
+
+    def record(self, name: str, columns: Mapping[str, str]) -> DataFrame:
+        """A table that this edition's own amendment wrote; empty if it wrote none of that name."""
+        folder = f"{self.note.get('folder')}/{name}"
+        return self._read([folder] if self.number and self.release.completion_note(folder) else [], columns)
+
+    def added(self, name: str) -> DataFrame:
+        """The rows that this edition's own amendment added to a table."""
+        return self.record(f"added/{name}", STORED_COLUMNS[name])
+
+    def removed(self, name: str) -> DataFrame:
+        """The rows that this edition's own amendment took out of a table."""
+        return self.record(f"removed/{name}", STORED_COLUMNS[name])
+
+    def _read(self, parts: list[str], columns: Mapping[str, str]) -> DataFrame:
+        return read_parts(self.release.spark, list(map(self.release.path, parts)), ddl(columns))
+
+
 def read_model(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The ten tables of the current release. They stay those of that release, whatever is published later."""
-    return Release.current(spark, folder).tables()
+    """The ten tables as they are now. They stay that way, whatever is published later."""
+    return Edition.current(spark, folder).tables()
 
 
 def _without_ids(tables: Mapping[str, DataFrame], name: str) -> DataFrame:

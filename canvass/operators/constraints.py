@@ -1,17 +1,21 @@
 """Declared tables, and checking stored rows against the declarations."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from itertools import groupby
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canvass.operators import joins
 from canvass.operators.reshape import union_all
-from canvass.sources.tables import conform
+from canvass.sources.tables import conform, materialize, one_row
+
+_CHECK_COLUMNS = {"table_name": "string", "column_name": "string", "rule": "string"}
+VIOLATION_COLUMNS = {**_CHECK_COLUMNS, "value": "string", "n_rows": "bigint"}
+REPORT_COLUMNS = {**_CHECK_COLUMNS, "n_violations": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -59,38 +63,98 @@ def _checks(entities: Mapping[str, Entity]) -> list[_Check]:
     return checks
 
 
-def _sightings(rows: DataFrame, checks: list[_Check]) -> DataFrame:
-    """One row of ``domain``, ``slot`` and ``value`` for each value that one of the checks has to count."""
+def _table_sightings(rows: DataFrame, checks: Iterable[_Check]) -> DataFrame:
     seen = ", ".join(
         f"IF({column} IS {'' if rule == 'null_value' else 'NOT'} NULL, "
-        f"named_struct('domain', '{domain}', 'slot', {slot}, 'value', string({column})), NULL)"
+        f"named_struct('domain', '{domain}', 'slot', {slot}, 'value', string({column}), 'n_rows', 1L), NULL)"
         for _, column, rule, domain, slot in checks
     )
     return rows.selectExpr(f"inline(array({seen}))").dropna(subset="domain")
 
 
-def check_constraints(tables: Mapping[str, DataFrame], entities: Mapping[str, Entity]) -> DataFrame:
-    """Count the violations of every declared constraint, listing also those that have none.
+def _sightings(tables: Mapping[str, DataFrame], checks: list[_Check]) -> DataFrame:
+    """One row of ``domain``, ``slot``, ``value`` and ``n_rows`` for each value that one of the checks has to count."""
+    by_table = groupby(checks, lambda check: check.table_name)
+    return union_all(_table_sightings(tables[name], own) for name, own in by_table)
 
-    ``duplicate_key`` counts key values that occur more than once, ``null_value`` null rows in a required
-    column, and ``orphan`` rows whose foreign key has no target.
 
-    Each table is scanned once and none is joined. Keys and foreign keys are counted side by side per
-    value, so a value that most rows point to is reduced to a count before the shuffle.
-    """
-    checks = _checks(entities)
-    sightings = union_all(
-        _sightings(tables[name], list(own)) for name, own in groupby(checks, lambda check: check.table_name)
-    )
+def _with_check(rows: DataFrame, checks: list[_Check], *known: str) -> DataFrame:
+    """Add the other fields of the check that the ``known`` ones name. The checks become part of the plan."""
+
+    def fields(check: _Check, names: Iterable[str]) -> str:
+        return "named_struct(" + ", ".join(f"'{name}', {getattr(check, name)!r}" for name in names) + ")"
+
+    others = [name for name in _Check._fields if name not in known]
+    entries = ", ".join(f"{fields(check, known)}, {fields(check, others)}" for check in checks)
+    return rows.selectExpr("*", f"inline(array(map({entries})[struct({', '.join(known)})]))")
+
+
+def _violations(sightings: DataFrame, checks: list[_Check]) -> DataFrame:
     slots = range(1 + max(check.slot for check in checks))
-    counts = F.array(*(F.expr(f"count_if(slot = {slot})") for slot in slots))
-    violations = F.expr("CASE WHEN slot = 0 AND n > 1 THEN 1 WHEN n_keys = 0 THEN n END")
+    counts = F.array(*(F.expr(f"sum(IF(slot = {slot}, n_rows, 0))") for slot in slots))
     found = (
         sightings.groupBy("domain", "value")
         .agg(counts.alias("counts"))
-        .select("domain", F.col("counts")[0].alias("n_keys"), F.posexplode("counts").alias("slot", "n"))
-        .groupBy("domain", "slot")
-        .agg(F.sum(violations).alias("n_violations"))
+        .selectExpr("domain", "value", "counts[0] AS n_keys", "posexplode(counts) AS (slot, n_rows)")
+        .filter("IF(slot = 0, n_rows > 1, n_rows > 0 AND n_keys = 0)")
     )
-    declared = sightings.sparkSession.createDataFrame(pa.Table.from_pylist([check._asdict() for check in checks]))
-    return declared.join(found, ["domain", "slot"], "left").drop("domain", "slot").fillna(0)
+    return conform(_with_check(found, checks, "domain", "slot"), VIOLATION_COLUMNS)
+
+
+def find_violations(tables: Mapping[str, DataFrame], entities: Mapping[str, Entity]) -> DataFrame:
+    """Each ``value`` that breaks a declared constraint, with the ``n_rows`` that hold it.
+
+    The ``rule`` is ``duplicate_key`` for a key that occurs more than once, ``null_value`` for the nulls of a required
+    column, and ``orphan`` for a foreign key that has no target.
+
+    Each table is scanned once and none is joined. Keys and foreign keys are counted side by side per
+    value, so a value that most rows point to is reduced to a count before the shuffle.
+    """
+    checks = _checks(entities)
+    return _violations(_sightings(tables, checks), checks)
+
+
+def violations_after_adding(
+    added: Mapping[str, DataFrame], stored: Mapping[str, DataFrame], known: DataFrame, entities: Mapping[str, Entity]
+) -> DataFrame:
+    """What :func:`find_violations` would give once rows are added to tables whose violations are ``known``.
+
+    No stored foreign key is read: those without a target are among the known violations, where a new key heals them.
+    Stored keys are read only within the range of the values at stake, and only matching ones are counted.
+
+    Args:
+        added: they are read several times, so they should be stored.
+    """
+    checks = _checks(entities)
+    new = _sightings(added, checks)
+    old = _with_check(known, checks, "table_name", "column_name", "rule").select(*new.columns)
+    at_stake = materialize(new.union(old.filter("slot = 0")).select("domain", "value").dropna().distinct())
+    ranges = at_stake.groupBy("domain").agg(F.min("value"), F.max("value"), joins.broadcast_bytes(at_stake)).collect()
+
+    sightings = [new, old.filter("slot > 0")]
+    if ranges:
+        keys = union_all(
+            stored[name]
+            .selectExpr(f"'{name}' AS domain", "0 AS slot", f"string({entities[name].key}) AS value", "1L AS n_rows")
+            .filter(F.col("value").between(first, last))
+            for name, first, last, _ in ranges
+        )
+        # The other keys in range are unique, so counting them does no harm where a join would shuffle them anyway.
+        if sum(n_bytes for *_, n_bytes in ranges) <= joins.MAX_BROADCAST_BYTES:
+            keys = keys.join(F.broadcast(at_stake), ["domain", "value"], "left_semi")
+        sightings.append(keys)
+    return _violations(union_all(sightings), checks)
+
+
+def count_violations(violations: DataFrame, entities: Mapping[str, Entity]) -> DataFrame:
+    """``n_violations`` of every declared constraint, 0 included. A duplicate key counts once, other values per row."""
+    names = [name for name in REPORT_COLUMNS if name != "n_violations"]
+    declared = ", ".join(f"struct{check[: len(names)]!r}" for check in _checks(entities))
+    zeros = one_row(violations.sparkSession, F.expr(f"inline(array({declared}))"), F.lit(0))
+    weighted = violations.selectExpr(*names, "IF(rule = 'duplicate_key', 1, n_rows) AS n")
+    return weighted.union(zeros).groupBy(*names).agg(F.sum("n").alias("n_violations"))
+
+
+def check_constraints(tables: Mapping[str, DataFrame], entities: Mapping[str, Entity]) -> DataFrame:
+    """Count the violations of every declared constraint, listing also those that have none."""
+    return count_violations(find_violations(tables, entities), entities)

@@ -111,7 +111,7 @@ def lost_by_value(repaired: DataFrame, rulebook: Rulebook, profile: Profile) ->
 
 def number_votes(vote_cells: DataFrame, first_number: int = 0) -> DataFrame:
     """Add ``vid``, counting without gaps from ``first_number``."""
-    numbered = number_rows(vote_cells.drop("raw_name"), VOTE_ORDER, first_number)
+    numbered = number_rows(vote_cells, VOTE_ORDER, first_number)
     return numbered.withColumn("vid", vote_id(F.col("number"))).drop("number")
 
 

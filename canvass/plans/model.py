@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from canvass.functions.keys import place_key, place_level, precinct_name
 from canvass.functions.names import members
-from canvass.operators.constraints import Entity
+from canvass.operators.constraints import REPORT_COLUMNS, VIOLATION_COLUMNS, Entity
+from canvass.plans.cells import REJECTED_COLUMNS
 from canvass.plans.precincts import PLACE, counts_external_votes
 from canvass.profiles import Profile, Vocabulary
 from canvass.sources.tables import row_counts
@@ -55,15 +56,47 @@ ENTITIES = {
     "party": Entity({"pid": "string"}, key="pid"),
 }
 
+# What is wrong with a model.
+QUARANTINE = "rejected_cells"
+VIOLATIONS = "constraint_violations"
+CONSTRAINT_REPORT = "constraint_report"
+
+# What the ten tables no longer show, but amending them takes: names before hashing and rewriting, and polling days.
+PLACES = "place_names"
+PRECINCT_SOURCES = "precinct_sources"
+VOTE_SOURCES = "vote_sources"
+SUMMARY_SOURCES = "summary_sources"
+
+# The columns of every table of a stored model.
+STORED_COLUMNS = {
+    **{name: entity.columns for name, entity in ENTITIES.items()},
+    QUARANTINE: REJECTED_COLUMNS,
+    VIOLATIONS: VIOLATION_COLUMNS,
+    CONSTRAINT_REPORT: REPORT_COLUMNS,
+    PLACES: {"region_name": "string", "main_name": "string", "parent_gid": "string", "child_gid": "string"},
+    PRECINCT_SOURCES: {"meta_id": "string", "held_date": "timestamp_ntz", **dict.fromkeys(PLACE, "string")},
+    VOTE_SOURCES: {
+        "vid": "string",
+        "vote_count": "bigint",
+        "precinct_pid": "string",
+        "raw_name": "string",
+        "candidate_cid": "string",
+    },
+    SUMMARY_SOURCES: {"meta_id": "string", "variable": "string", "amount": "bigint"},
+}
+
 
 def election(precincts: DataFrame) -> DataFrame:
     """One row per election and polling day. A repeat poll thus gives its key a second row."""
     return precincts.select("eid", "is_individual", F.col("held_date").alias("start_date")).distinct()
 
 
-def places(precincts: DataFrame) -> DataFrame:
-    """The distinct pairs of region and main unit."""
-    return precincts.select(*PLACE).distinct()
+def places(precincts: DataFrame, profile: Profile) -> DataFrame:
+    """The distinct pairs of region and main unit, with the keys of both."""
+    return precincts.groupBy(*PLACE).agg(
+        place_key(F.col("region_name"), "region", profile).alias("parent_gid"),
+        place_key(F.col("main_name"), "main", profile).alias("child_gid"),
+    )
 
 
 def geographical_units(precincts: DataFrame, profile: Profile) -> list[DataFrame]:
@@ -79,10 +112,7 @@ def geographical_units(precincts: DataFrame, profile: Profile) -> list[DataFrame
 
 def district_hierarchy(precincts: DataFrame, profile: Profile) -> DataFrame:
     """One row per place, from its region's key to its main unit's."""
-    return places(precincts).select(
-        place_key(F.col("region_name"), "region", profile).alias("parent_gid"),
-        place_key(F.col("main_name"), "main", profile).alias("child_gid"),
-    )
+    return places(precincts, profile).drop(*PLACE)
 
 
 def with_electorate(precincts: DataFrame, summaries: DataFrame, vocabulary: Vocabulary) -> DataFrame:

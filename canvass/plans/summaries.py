@@ -7,21 +7,32 @@ from canvass.functions import sql
 from canvass.functions.text import replace_ordered
 from canvass.operators.reshape import pivot_mean, row_max
 from canvass.plans.cells import is_summary
-from canvass.profiles import Measures, Profile, Rulebook, Vocabulary
+from canvass.profiles import DEFAULT, Measures, Profile, Rulebook, Vocabulary
 from canvass.sources.tables import collect_bounded, materialize
 
 MAX_WIDE_COLUMNS = 10_000
 
 
-def counted_cells(labelled: DataFrame, rulebook: Rulebook, profile: Profile) -> DataFrame:
-    """``meta_id``, ``measure`` and ``amount`` of the readable summary cells about the whole ballot."""
+def readings(labelled: DataFrame, profile: Profile) -> DataFrame:
+    """``meta_id``, ``variable`` and ``amount`` of the readable summary cells about the whole ballot."""
     in_scope = f"scope IS NULL OR {sql.is_in('scope', profile.counted_scopes)}"
-    return (
-        labelled.filter(is_summary())
-        .filter(f"NOT is_rejected AND ({in_scope})")
-        .withColumn("measure", replace_ordered(F.col("variable"), rulebook.header))
-        .select("meta_id", "measure", "amount")
-    )
+    counted = labelled.filter(is_summary()).filter(f"NOT is_rejected AND ({in_scope})")
+    return counted.selectExpr("meta_id", "variable", "amount")
+
+
+def _normalized(raw_readings: DataFrame, rulebook: Rulebook) -> DataFrame:
+    measure = replace_ordered(F.col("variable"), rulebook.header)
+    return raw_readings.select("meta_id", measure.alias("measure"), "amount")
+
+
+def counted_cells(labelled: DataFrame, rulebook: Rulebook, profile: Profile) -> DataFrame:
+    """The readings, each with its header rewritten to a ``measure``."""
+    return _normalized(readings(labelled, profile), rulebook)
+
+
+def electorates(raw_readings: DataFrame, rulebook: Rulebook, vocabulary: Vocabulary) -> DataFrame:
+    """Each page's ``eligible_voters``, from readings that still have their printed headers."""
+    return page_summaries(_normalized(raw_readings, rulebook), vocabulary, DEFAULT).select("meta_id", "eligible_voters")
 
 
 def measures(counted: DataFrame) -> DataFrame:

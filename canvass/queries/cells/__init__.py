@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.jobs.load import QUARANTINE, replace_one
+from canvass.jobs.load import replace_one
 from canvass.operators.cells import flatten_blocks
 from canvass.operators.reshape import union_all, unpivot_present
 from canvass.plans import summaries
+from canvass.plans.model import QUARANTINE
 from canvass.plans.scrape import Scrape
 from canvass.profiles import DEFAULT, Profile
 from canvass.sources.files import scratch_folder

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions.urls import POLLING_DAY
 from canvass.jobs.harvest import Harvest
-from canvass.jobs.load import CONSTRAINT_REPORT
-from canvass.jobs.releases import Release
+from canvass.jobs.releases import Edition
 from canvass.plans import cells, crawl, model
 from canvass.plans.precincts import locate
 from canvass.plans.scrape import Scrape
@@ -89,7 +88,7 @@ def crawl_to_model(spark: SparkSession, folder: str, profile: Profile = DEFAULT)
     """Build the ten tables from the stored crawl alone, and report their sizes and violations."""
     harvest = _harvest(spark, folder, profile)
     sizes = model.table_sizes(harvest.model())
-    report = spark.read.parquet(Release.current(spark, harvest.output).path(CONSTRAINT_REPORT))
+    report = Edition.current(spark, harvest.output).table(model.CONSTRAINT_REPORT)
     return sizes.join(report.groupBy("table_name").agg(F.sum("n_violations").alias("n_violations")), "table_name")
 
 

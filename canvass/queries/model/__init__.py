@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.jobs.append import append_batch, split_off_last_day
+from canvass.jobs.consolidate import consolidate, page_sources
 from canvass.jobs.export import export_results, read_export
-from canvass.jobs.load import CHANGE_LOG, QUARANTINE, Load, build_table, replace_one
-from canvass.jobs.releases import Release, read_model
+from canvass.jobs.load import CHANGE_LOG, Load, build_table, interrupt_after, replace_one
+from canvass.jobs.releases import Edition, Release, read_model
+from canvass.jobs.retract import retract_day
 from canvass.jobs.revise import merge_cells
 from canvass.operators.reshape import union_all
 from canvass.plans import cells, model
@@ -51,7 +53,7 @@ def vote_record(spark: SparkSession, folder: str, profile: Profile = DEFAULT) ->
     """The votes, with canonical organization names and gap-free ids. Unusable cells are quarantined."""
     scrape, output = Scrape(spark, folder, profile), scratch_folder(spark)
     records, rejects = cells.records_and_rejects(scrape.labelled, scrape.rulebook)
-    tables = {"vote_record": model.ENTITIES["vote_record"].project(records), QUARANTINE: rejects}
+    tables = {"vote_record": model.ENTITIES["vote_record"].project(records), model.QUARANTINE: rejects}
     return run_together(spark, (partial(replace_table, rows, f"{output}/{name}") for name, rows in tables.items()))[0]
 
 
@@ -107,11 +109,6 @@ def _current_sizes(spark: SparkSession, output: str, column: str) -> DataFrame:
     return materialize(row_counts(read_model(spark, output)).toDF("table_name", column))
 
 
-def _interrupt_after_votes(table: str) -> None:
-    if table == "vote_record":
-        raise InterruptedError("the load was stopped on purpose")
-
-
 def publish_release(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """Publish a release with the revised pages after a failed attempt, and report what readers saw and what changed."""
     scrape, output = Scrape(spark, folder, profile), scratch_folder(spark)
@@ -123,7 +120,7 @@ def publish_release(spark: SparkSession, folder: str, profile: Profile = DEFAULT
     run_together(spark, [Load(scrape, output).run, store_revised_cells])
     sizes = [_current_sizes(spark, output, "rows_before")]
     with suppress(InterruptedError):
-        Load(revised, output, on_written=_interrupt_after_votes).run()
+        Load(revised, output, on_written=interrupt_after("vote_record")).run()
     sizes.append(_current_sizes(spark, output, "rows_after_failure"))
     Load(revised, output, log_changes=True).run(resume=True)
     sizes.append(_current_sizes(spark, output, "rows_after"))
@@ -150,6 +147,35 @@ def append_polling_day(spark: SparkSession, folder: str, profile: Profile = DEFA
     return before.join(after, "table_name").select("table_name", "rows_before", added, "rows_after")
 
 
+def retract_polling_day(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
+    """Load the model, take its earliest polling day out again, and report what each table lost."""
+    scrape, output = Scrape(spark, folder, profile), scratch_folder(spark)
+    Load(scrape, output).run()
+    loaded, first_day = Edition.current(spark, output), scrape.precincts.agg(F.min("held_date")).first()[0]
+    edition = retract_day(spark, output, first_day) if first_day else loaded
+    removed = model.table_sizes({name: edition.removed(name) for name in model.ENTITIES})
+    return (
+        row_counts(loaded.tables())
+        .toDF("table_name", "rows_before")
+        .join(removed.toDF("table_name", "rows_removed", "votes_removed"), "table_name")
+        .join(row_counts(read_model(spark, output)).toDF("table_name", "rows_after"), "table_name")
+        .select("table_name", "rows_before", "rows_removed", "rows_after", "votes_removed")
+    )
+
+
+def consolidate_sources(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
+    """Load one model from the revisions, the converted cells and the crawl, and report each page's source and votes."""
+    release = consolidate(Scrape(spark, folder, profile), scratch_folder(spark))
+    tables = release.tables()
+    facts = [
+        page_sources(release),
+        tables["election_precinct"].selectExpr("pid AS meta_id", "election_eid AS eid"),
+        cells.precinct_sums(tables["vote_record"]).withColumnRenamed("precinct_pid", "meta_id"),
+    ]
+    pages = reduce(lambda report, more: report.join(more, "meta_id", "left"), facts).fillna(0, ["n_records", "votes"])
+    return pages.select("meta_id", "source", "version_id", "eid", "n_records", "votes")
+
+
 def strict_load_gate(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """Load the model only if the input is flawless, and report which guards stand in the way."""
     return Load(Scrape(spark, folder, profile), scratch_folder(spark)).run_if_guards_pass()

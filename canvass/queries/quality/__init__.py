@@ -1,10 +1,16 @@
 """What is wrong with, or missing from, the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import suppress
 
-from canvass.jobs.load import CONSTRAINT_REPORT, Load
-from canvass.jobs.releases import Release
-from canvass.plans import quality
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from canvass.jobs.append import append_batch, split_by_day
+from canvass.jobs.load import Load, interrupt_after
+from canvass.jobs.releases import Edition, Release
+from canvass.operators.reshape import union_all
+from canvass.plans import quality, recovery
+from canvass.plans.model import CONSTRAINT_REPORT
 from canvass.plans.scrape import Scrape
 from canvass.profiles import DEFAULT, Profile
 from canvass.sources.files import scratch_folder
@@ -14,7 +20,34 @@ def check_constraints(spark: SparkSession, folder: str, profile: Profile = DEFAU
     """How often the loaded model breaks each declared key, required column and foreign key."""
     output = scratch_folder(spark)
     Load(Scrape(spark, folder, profile), output).run()
-    return spark.read.parquet(Release.current(spark, output).path(CONSTRAINT_REPORT))
+    return Edition.current(spark, output).table(CONSTRAINT_REPORT)
+
+
+def constraint_history(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
+    """Grow the model day by day, the last with a stop midway, and report the violations that each day brought."""
+    undated, batches = split_by_day(Scrape(spark, folder, profile))
+    output, days = scratch_folder(spark), list(batches)
+    Load(undated, output).run()
+    for n_before, day in enumerate(days):
+        if day == days[-1]:
+            with suppress(InterruptedError):
+                append_batch(batches[day], output, f"append {day}", interrupt_after("added/vote_record"))
+            if Edition.current(spark, output).number != n_before:
+                raise RuntimeError(f"readers can see the stopped append of {day}")
+        append_batch(batches[day], output, f"append {day}")
+
+    reports = union_all(
+        edition.table(CONSTRAINT_REPORT).select(F.lit(day).cast("timestamp_ntz").alias("held_date"), "*")
+        for day, edition in zip([None, *days], Release.current(spark, output).editions(), strict=True)
+    )
+    before = F.lag("n_violations").over(Window.partitionBy("table_name", "column_name", "rule").orderBy("held_date"))
+    return reports.withColumn("n_new", F.col("n_violations") - before).dropna(subset="held_date")
+
+
+def recover_rejected_counts(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
+    """The unreadable vote counts, worked out from their page's valid ballots, or with the reason why they can't be."""
+    scrape = Scrape(spark, folder, profile).staged()
+    return recovery.recover_counts(scrape.labelled, scrape.rulebook, profile)
 
 
 def ballot_reconciliation(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:

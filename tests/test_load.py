@@ -11,8 +11,8 @@ from pyspark import TaskContext
 
 from canvass.jobs.append import append_batch, split_off_last_day
 from canvass.jobs.export import EXPORT, export_results, read_export
-from canvass.jobs.load import APPENDS, CHANGE_LOG, Load, build_table, load_files, with_loaded_votes
-from canvass.jobs.releases import COMPLETION_NOTE, Release, read_model
+from canvass.jobs.load import CHANGE_LOG, Load, build_table, load_files, with_loaded_votes
+from canvass.jobs.releases import COMPLETION_NOTE, EDITIONS, Edition, Release, read_model
 from canvass.plans import results
 from canvass.plans.candidates import careers
 from canvass.plans.model import ENTITIES
@@ -285,9 +285,10 @@ def test_an_interrupted_and_repeated_append_ends_like_a_full_load(spark, inputs,
         append_batch(last_day, str(output))
     append_batch(last_day, str(output))
 
+    edition = Edition.current(spark, str(output))
     for name in {*ENTITIES, "rejected_cells"} - {"vote_record", "candidate_run"}:
-        assert_same_rows(stored_rows(output / FIRST_RELEASE / name), defined_rows(inputs, name))
-    records, runs = (sorted(stored_rows(output / FIRST_RELEASE / name)) for name in ("vote_record", "candidate_run"))
+        assert_same_rows(edition.table(name), defined_rows(inputs, name))
+    records, runs = (sorted(rows_of(edition.table(name))) for name in ("vote_record", "candidate_run"))
     assert records[: len(first_records)] == sorted(first_records)
     assert [row[0] for row in records] == [f"vi-{n:010}" for n in range(len(records))]
     assert len(runs) == len(dict(runs))
@@ -300,7 +301,7 @@ def test_an_interrupted_and_repeated_append_ends_like_a_full_load(spark, inputs,
 def test_a_damaged_model_with_appended_rows_is_rebuilt_as_a_whole(spark, inputs, output):
     load = Load(Scrape(spark, inputs), str(output))
     first, _ = load.run(stop_after=2)
-    (output / FIRST_RELEASE / APPENDS).mkdir()
+    files.write_note(spark, str(output / FIRST_RELEASE / EDITIONS / "000001"), {"change": "append"})
     assert load.run(resume=True, stop_after=1) == [first]
 
 

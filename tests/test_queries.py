@@ -112,6 +112,23 @@ def test_a_corrected_release_is_reported_with_its_changes(folder, result, tmp_pa
     assert_same_rows(result("publish_release"), expected)
 
 
+def test_each_consolidated_page_has_the_votes_of_its_best_source(folder, converted, result, tmp_path):
+    eids = {row["meta_id"]: row["eid"] for row in defined_records(folder, "precinct_elections")}
+    sources = dict.fromkeys(eids, ("missing", None))
+    sources |= {url: ("crawl", fetch_id) for url, fetch_id, *_ in defined_rows(folder, "archive_result_pages")}
+    sources |= {url: ("converted", None) for url, *_ in input_rows(folder, "result_cells")}
+    sources |= {url: ("revision", revision_id) for url, revision_id in defined_rows(folder, "newest_revisions")}
+
+    page_cells = [row[:5] for row in defined_rows(folder, "merge_page_revisions")]
+    page_cells += [row for row in input_rows(converted, "result_cells") if sources[row[0]][0] == "crawl"]
+    merged = write_inputs(tmp_path, result_cells=page_cells, rewrite_rules=input_rows(folder, "rewrite_rules"))
+    counts = defaultdict(list)
+    for _, vote_count, _, page in defined_rows(merged, "vote_record"):
+        counts[page].append(vote_count)
+    expected = [(url, *source, eids.get(url), len(counts[url]), sum(counts[url])) for url, source in sources.items()]
+    assert_same_rows(result("consolidate_sources"), expected)
+
+
 def test_every_cell_is_either_set_aside_or_labelled(folder, result):
     cells, set_aside = set(input_rows(folder, "result_cells")), [row[:5] for row in result("filter_cells")]
     assert len(set(set_aside) & cells) == len(set_aside)
