@@ -8,11 +8,14 @@ from canvass.session import build_session
 
 QUERIES = (
     queries.quality_scores,
+    queries.filter_interactions,
     queries.near_duplicates,
     queries.repeated_passages,
     queries.token_counts,
     queries.bpe_round_trip,
+    queries.sentencepiece_round_trip,
     queries.packed_pieces,
+    queries.benchmark_matches,
     queries.top_inner_products,
     queries.nearest_neighbours,
     queries.warc_round_trip,

@@ -1,6 +1,7 @@
 """Small NumPy and Arrow helpers for the work inside a task."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,12 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of several ranges, one range after another."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)
@@ -28,6 +35,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def batched_slices(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive ranges of items whose sizes add up to about ``limit`` each. No item is cut."""
+    cuts = np.flatnonzero(run_starts(np.cumsum(sizes, dtype=np.int64) // limit)).tolist()
+    return [slice(start, end) for start, end in pairwise([*cuts, len(sizes)])]
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The bytes of ``data`` between consecutive offsets, which count its elements."""
     byte_offsets = pa.array(offsets * data.itemsize, pa.int32()).buffers()[1]

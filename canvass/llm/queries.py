@@ -1,8 +1,8 @@
 """Ready-made corpus queries. Each takes a session and the folder of the input tables, and covers a whole table.
 
-The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``embeddings`` (vec_id, embedding) and
-``pages`` (page_id, url, html). Tokenizer files are found in the folder that ``TOKENIZER_DIR`` names, unless
-another is given.
+The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id,
+text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html). Tokenizer files are found in the folder
+that ``TOKENIZER_DIR`` names, unless another is given.
 """
 
 import os
@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.llm import bpe, maxscore, packing, passages, simhash, url_filter, warc
+from canvass.llm import bpe, filter_audit, maxscore, packing, passages, sentence_pieces, simhash, url_filter, warc
+from canvass.llm.lexical_search import rank_documents
 from canvass.llm.one_bit_codes import OneBitIndex
 from canvass.llm.quality import QualityModel
 from canvass.llm.token_counts import count_tokens
@@ -21,12 +22,16 @@ from canvass.sources.inputs import input_path
 NEIGHBOURS = 5
 QUERY_EVERY = 50
 
+HITS_PER_ITEM = 10
+
 FOLDS = 5
 MIN_QUALITY = 0.3
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -69,6 +74,23 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return OneBitIndex.build(vectors).nearest(vectors.filter(_is_query()), NEIGHBOURS)
 
 
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, exactly the ten documents that BM25 ranks highest."""
+    return rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), HITS_PER_ITEM)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, what filters for short, repetitive, shouted, symbol-laden and copied texts remove in every order."""
+    filters = [
+        filter_audit.has_fewer_words(50),
+        filter_audit.has_few_distinct_words(percent=65),
+        filter_audit.has_many_capitals(percent=5),
+        filter_audit.has_any_of("#$%&*|"),
+    ]
+    masks = filter_audit.failure_masks(read(spark, folder, "documents"), filters)
+    return filter_audit.audit_orders(masks, "ABCDE", read(spark, folder, "labels"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance of being good, from a classifier that saw no label of the ``held_out`` fifth."""
     docs = read(spark, folder, "documents")
@@ -117,17 +139,27 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
-def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
-    path = _tokenizer_path(WORD_TOKENIZER, tokenizer_folder)
-    return bpe.decode(bpe.encode(read(spark, folder, "documents"), path), path).select(
+def _digests(decoded: DataFrame, separator: str) -> DataFrame:
+    return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.concat_ws(separator, F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
+    path = _tokenizer_path(WORD_TOKENIZER, tokenizer_folder)
+    return _digests(bpe.decode(bpe.encode(read(spark, folder, "documents"), path), path), " ")
+
+
+def sentencepiece_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Every document's number of SentencePiece tokens, and digests of its ids and of the text that they decode to."""
+    path = _tokenizer_path(PIECE_MODEL, tokenizer_folder)
+    return _digests(sentence_pieces.decode(sentence_pieces.encode(read(spark, folder, "documents"), path), path), ",")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every page is allowed or blocked, and by which rule."""
     rules = spark.createDataFrame(pa.Table.from_pylist(list(URL_RULES)))

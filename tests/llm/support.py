@@ -52,9 +52,10 @@ def read_columns(folder: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()))
 
 
-def sql_rows(folder: str, table: str, statement: str) -> list[tuple]:
+def sql_rows(folder: str, tables: str, statement: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        connection.register(table, pq.read_table(f"{folder}/{table}.parquet"))
+        for table in tables.split():
+            connection.register(table, pq.read_table(f"{folder}/{table}.parquet"))
         return connection.sql(statement).fetchall()
 
 
