@@ -2,7 +2,8 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +13,27 @@ from canvass.sources.tables import read_table
 
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_stages_to_free: ContextVar[ExitStack] = ContextVar("stages_to_free")
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session wants for a stage after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def freeing_stages() -> Iterator[None]:
+    """Remove, when the ``with`` block ends, the tables that this thread has staged within it."""
+    with ExitStack() as folders:
+        folders.callback(_stages_to_free.reset, _stages_to_free.set(folders))
+        yield
+
+
+def _stage_folder(spark: SparkSession) -> str:
+    folders = _stages_to_free.get(None)
+    return folders.enter_context(temporary_folder(spark)) if folders else scratch_folder(spark)
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     with defaults(rows.sparkSession, _SHUFFLE_CLEANUP):
         rows.write.parquet(folder, mode="append", compression="zstd")
@@ -29,7 +45,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
     The table outlives lost executors. The shuffles behind it are never read again, so Spark frees them at once.
     """
-    return _store(rows, scratch_folder(rows.sparkSession))
+    return _store(rows, _stage_folder(rows.sparkSession))
 
 
 @contextmanager
@@ -39,12 +55,12 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _store(rows, folder)
 
 
-def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+def stage_in_buckets(rows: DataFrame, *key: str) -> DataFrame:
     """Like :func:`stage`, but bucketed, so that a later join on ``key`` shuffles only its other side."""
     spark, name = rows.sparkSession, f"canvass_{uuid.uuid4().hex}"
     with defaults(spark, _SHUFFLE_CLEANUP):
-        writer = rows.write.bucketBy(shuffle_partitions(spark), key)
-        writer.saveAsTable(name, "parquet", path=scratch_folder(spark), compression="zstd")
+        writer = rows.write.bucketBy(shuffle_partitions(spark), *key)
+        writer.saveAsTable(name, "parquet", path=_stage_folder(spark), compression="zstd")
     # The frame remembers the files and their layout, so the catalog need not.
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")

@@ -5,46 +5,32 @@ document has too. Each window picks its *anchor* by content alone: the start of
 hash, its minimiser (Roberts et al., 2004). Equal windows pick the same anchor, so only the suffixes at anchors,
 about one in eighteen, need to be sorted. An anchor's *context* is all the windows that pick it. Matches are
 extended left and right to the ends of the context, and those of consecutive anchors overlap into whole passages.
+
+The suffixes are sorted twice. Digests alone show which of them have no neighbour, and which equal an earlier
+neighbour throughout. Only the others, such as those at the ends of a passage, are then sorted by their words, in
+:mod:`canvass.llm.suffix_matching`. The texts are bucketed once, and all that is found about them comes to them.
 """
 
-from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.arrays import cut_words, hash_grams, hash_words, join_texts, list_array, places_in_runs, run_starts
-from canvass.llm.frames import stage, staged
-from canvass.llm.tasks import Batches, arrow_function, map_batches, over_texts, slices, utf8, whole_groups
-from canvass.operators.joins import MAX_BROADCAST_BYTES, salted_join
+from canvass.llm.arrays import SPREAD, hash_grams, hash_words, list_array, offsets_of, run_starts
+from canvass.llm.frames import shuffle_partitions, stage, stage_in_buckets, staged
+from canvass.llm.suffix_matching import ANCHOR, IS_IN_WORD, MAX_GROUP, SUFFIXES, Matching, context, split_words
+from canvass.llm.tasks import Batches, arrow_function, map_batches, over_texts, slices, utf8
+from canvass.sources.tables import ddl
 
 MIN_WORDS = 50
-# Suffixes that start with the same n-gram are sorted together, unless there are more than this many.
-MAX_GROUP = 1000
-
-_SUFFIXES_PER_BATCH = 10_000
-# What a document and each of its passages cost in a broadcast hash table.
-_DOCUMENT_BYTES, _PASSAGE_BYTES = 112, 32
-_IS_IN_WORD = bytes(not int.to_bytes(byte).isspace() for byte in range(256))
-
-_ANCHORS = "array<struct<gram: long, place: int, n_before: int, n_from: int>>"
-_CONTEXT = {"digest": pa.binary(), "before": pa.binary(), "suffix": pa.binary()}
-_SUFFIXES = (
-    "doc_id long, version long, gram long, place int, n_before int, n_from int, is_crowded boolean, "
-    "digest binary, before binary, suffix binary"
-)
-_MATCHES = "digest binary, first struct<doc_id: long, place: int>, n_left int, n_right int"
-_PASSAGES = "array<struct<start: int, end: int>>"
-
 
-def _words(texts: list[bytes]) -> pa.ListArray:
-    joined, text_offsets = join_texts(texts, b" ")
-    in_word = np.frombuffer(joined.translate(_IS_IN_WORD), bool)
-    return cut_words(np.frombuffer(joined, np.uint8), text_offsets, run_starts(in_word), in_word)
+# What tells documents apart, even if different texts share an id.
+_IDENTITY = ["doc_id", "version"]
+_WITHIN_TEXT = {name: kind for name, kind in ANCHOR.items() if name not in _IDENTITY}
+_ANCHORS = f"array<struct<{ddl(_WITHIN_TEXT)}, digest long>>"
+_PASSAGES = "array<struct<start: int, end: int>>"
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -55,182 +41,110 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _anchors(texts: list[bytes], min_words: int) -> pa.ListArray:
-    """Each anchor's n-gram and place, and how many words of its context lie before it and from it on."""
-    words, gram_words = _words(texts), max(1, min_words // 3)
+def _digests(grams: np.ndarray, starts: np.ndarray, lengths: np.ndarray, gram_words: int) -> np.ndarray:
+    """A hash of each range of words, from the hashes of n-grams that cover it."""
+    digests = lengths.astype(np.uint64)
+    for shift in range(0, lengths.max(initial=0), gram_words):
+        digests = (digests ^ digests >> 29) * SPREAD + grams[starts + np.minimum(shift, lengths - gram_words)]
+    return digests
+
+
+def _first_uses(contexts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """The first anchor with each of the ``contexts``, and how far after it the others lie; null if there are none."""
+    _, firsts, context_of = np.unique(contexts, return_index=True, return_inverse=True)
+    first_of = firsts[context_of]
+    later = np.flatnonzero(first_of != np.arange(len(contexts)))
+    later, firsts = later[np.argsort(first_of[later], kind="stable")], np.sort(firsts)
+    n_twins = np.bincount(first_of[later], minlength=len(contexts))[firsts]
+    distances = (places[later] - places[first_of[later]]).astype(np.int32)
+    return firsts, pa.ListArray.from_arrays(offsets_of(n_twins), distances, mask=pa.array(n_twins == 0))
+
+
+def _anchors(texts: list[bytes], min_words: int, within_documents: bool = False) -> pa.ListArray:
+    """The anchors of each text. Equal contexts within a text share a fate, and so an entry, unless they compete."""
+    words, gram_words = split_words(texts), Matching(min_words).gram_words
     text_of, first_words = words.value_parent_indices().to_numpy(), words.offsets.to_numpy()
-    grams = hash_grams(hash_words(words.values), gram_words).view(np.int64)
+    grams = hash_grams(hash_words(words.values), gram_words)
     # With its position in the low bits, the smallest value is the leftmost of the smallest hashes.
-    minimisers = _sliding_minimum(grams >> 32 << 32 | np.arange(len(grams)), min_words - gram_words + 1)
+    minimisers = _sliding_minimum(grams.view(np.int64) >> 32 << 32 | np.arange(len(grams)), min_words - gram_words + 1)
     windows = np.flatnonzero(text_of[: len(minimisers)] == text_of[min_words - 1 :])
     picked = minimisers[windows] & 0xFFFFFFFF
     is_first = run_starts(picked)
-    anchors, first_windows, last_windows = picked[is_first], windows[is_first], windows[np.roll(is_first, -1)]
-    places = (anchors - first_words[text_of[anchors]], anchors - first_windows, last_windows + min_words - anchors)
-    found = pa.StructArray.from_arrays(
-        [grams[anchors], *(numbers.astype(np.int32) for numbers in places)], ["gram", "place", "n_before", "n_from"]
-    )
-    return list_array(found, np.searchsorted(anchors, first_words))
+    anchors, starts, ends = picked[is_first], windows[is_first], windows[np.roll(is_first, -1)] + min_words
+    digests = _digests(grams, starts, ends - starts, gram_words).view(np.int64)
 
+    kept, twins = _first_uses(anchors if within_documents else digests + text_of[anchors], anchors)
+    extents = {"place": anchors - first_words[text_of[anchors]], "n_before": anchors - starts, "n_from": ends - anchors}
+    fields = {name: numbers[kept].astype(np.int32) for name, numbers in extents.items()}
+    fields |= {"twins": twins, "gram": grams[anchors[kept]].view(np.int64), "digest": digests[kept]}
+    return list_array(pa.record_batch(fields).to_struct_array(), np.searchsorted(anchors[kept], first_words))
 
-def _suffixes(batches: Batches) -> Batches:
-    """Each anchor with its context: the words before it, the nearest first, and those from it on.
 
-    Every word ends in a space, so that contexts with the same first words are neighbours in byte order.
+def _compare_digests(batches: Batches, matching: Matching) -> Batches:
+    """Of sorted anchors, those whose context ``is_repeat`` as a whole, and those that must be compared by words.
+
+    These are the anchors of an n-gram that has several contexts, or may have further ones beyond the batch.
     """
+    for batch in batches:
+        new_gram = run_starts(batch["gram"].to_numpy())
+        new_context, gram_no = new_gram | run_starts(batch["digest"].to_numpy()), np.cumsum(new_gram) - 1
+        ages = matching.ages(batch)
+        is_repeat = ages > ages[new_context][np.cumsum(new_context) - 1]
+        is_open = np.bincount(gram_no, new_context) > 1
+        is_open[[0, -1]] = True
+        yield batch.select(list(ANCHOR)).append_column("is_repeat", is_repeat).filter(is_repeat | is_open[gram_no])
+
+
+def _suffixes(batches: Batches) -> Batches:
+    """The given anchors of each text with the words of their contexts."""
     for docs in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         anchors = pa.RecordBatch.from_struct_array(docs["anchors"].flatten())
         extents = zip(*(anchors[name].to_numpy().tolist() for name in ("place", "n_before", "n_from")))
         contexts = []
         for text, n_anchors in zip(docs["text"].to_pylist(), docs["anchors"].value_lengths().to_pylist()):
             words = text.split()
-            for _, (place, n_before, n_from) in zip(range(n_anchors), extents):
-                before = b" ".join([*reversed(words[place - n_before : place]), b""])
-                suffix = b" ".join([*words[place : place + n_from], b""])
-                contexts.append((xxhash.xxh3_128_digest(before + b" " + suffix), before, suffix))
-        owners = docs.select(["doc_id", "version"]).take(docs["anchors"].value_parent_indices())
-        texts = [pa.array(values, kind) for values, kind in zip(zip(*contexts), _CONTEXT.values())]
-        names = [*owners.column_names, *anchors.column_names, *_CONTEXT]
-        yield pa.record_batch([*owners.columns, *anchors.columns, *texts], names=names)
-
-
-def _common_words(texts: pa.Array, grams: np.ndarray) -> np.ndarray:
-    """How many first words each text shares with its neighbour above; -1 if that has another n-gram."""
-    words = _words(texts.to_pylist())
-    lengths = words.value_lengths().to_numpy()
-    # Fillers alternate from row to row, so they never match.
-    matrix = np.repeat(-1 - np.arange(len(texts), dtype=np.int32)[:, None] % 2, lengths.max() + 1, axis=1)
-    numbers = words.values.dictionary_encode().indices.to_numpy()
-    matrix[words.value_parent_indices().to_numpy(), places_in_runs(lengths)] = numbers
-    return np.where(run_starts(grams), -1, np.append(0, (matrix[1:] != matrix[:-1]).argmax(axis=1)))
-
-
-def _extend_matches(batches: Batches, min_words: int) -> Batches:
-    """How far left and right of its anchor each of the sorted, distinct contexts repeats earlier text.
-
-    Contexts share a window if they lie in one run of neighbours with enough common words to the right and,
-    sorted by the words before the anchor instead, in one such run to the left.
-    """
-    for group in whole_groups(batches, lambda batch: run_starts(batch["gram"].to_numpy()), _SUFFIXES_PER_BATCH):
-        grams = group["gram"].to_numpy()
-        leftwards = pc.sort_indices(group, [("gram", "ascending"), ("before", "ascending")]).to_numpy()
-        common_right = _common_words(group["suffix"], grams)
-        common_left, rank_left = _common_words(group["before"].take(leftwards), grams), np.argsort(leftwards)
-        doc_ids, places = (field.to_numpy() for field in group["first"].flatten())
-        age = np.unique(doc_ids, return_inverse=True)[1] << 32 | places
-
-        n_left, n_right = np.zeros((2, len(group)), np.int32)
-        for reach in range(common_left.max() + 1):
-            starts_right, starts_left = common_right < min_words - reach, common_left < reach
-            is_alone = starts_right & np.roll(starts_right, -1) | (starts_left & np.roll(starts_left, -1))[rank_left]
-            rows = np.flatnonzero(~is_alone)
-            runs = np.cumsum(starts_right)[rows] << 32 | np.cumsum(starts_left)[rank_left[rows]]
-            windows, window_of = np.unique(runs, return_inverse=True)
-            earliest = np.full(len(windows), age.max())
-            np.minimum.at(earliest, window_of, age[rows])
-            repeats = rows[age[rows] > earliest[window_of]]
-            n_left[repeats], n_right[repeats] = reach, np.maximum(n_right[repeats], min_words - reach)
-        yield group.select(["digest", "first"]).append_column("n_left", n_left).append_column("n_right", n_right)
-
-
-def _windows(batches: Batches, min_words: int) -> Batches:
-    """One row for each window of each context, with a 128-bit digest of its words."""
-    for contexts in (batch[rows] for batch in batches for rows in slices(batch["suffix"])):
-        found = []
-        for row, (before, suffix) in enumerate(zip(contexts["before"].to_pylist(), contexts["suffix"].to_pylist())):
-            words, n_before = [*reversed(before.split()), *suffix.split()], before.count(b" ")
-            for start in range(len(words) - min_words + 1):
-                window = xxhash.xxh3_128_digest(b" ".join(words[start : start + min_words]))
-                found.append((row, n_before - start, min_words - n_before + start, window))
-        rows, *columns = zip(*found)
-        windows = contexts.select(["digest", "first"]).take(list(rows))
-        for name, values, kind in zip(("n_left", "n_right", "window"), columns, (pa.int32(), pa.int32(), pa.binary())):
-            windows = windows.append_column(name, pa.array(values, kind))
-        yield windows
-
-
-def _crowded_matches(windows: DataFrame) -> DataFrame:
-    """What :func:`_extend_matches` gives, for groups of any size: each window is compared with its earliest use."""
-    earliest = windows.groupBy("window").agg(F.min("first").alias("earliest"))
-    compared = salted_join(windows, earliest, "window", ["digest"])
-    is_repeat = F.col("first") > F.col("earliest")
-    reaches = (F.max(F.when(is_repeat, F.col(side)).otherwise(0)).alias(side) for side in ("n_left", "n_right"))
-    return compared.groupBy("digest", "first").agg(*reaches)
-
-
-def _identity() -> list[Column]:
-    """What tells documents apart, even if different texts share an id."""
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.crc32(utf8("text")).alias("version")]
-
-
-def _shared_anchors(anchors: DataFrame, within_documents: bool, max_group: int) -> DataFrame:
-    """Per document, the anchors whose n-gram is an anchor elsewhere too. No other suffix has a neighbour to match."""
-    is_shared = F.count("*") > 1 if within_documents else F.min("doc_id") < F.max("doc_id")
-    grams = anchors.groupBy("gram").agg(is_shared.alias("is_shared"), (F.count("*") > max_group).alias("is_crowded"))
-    shared = salted_join(anchors, grams.filter("is_shared"), "gram", ["doc_id", "place"])
-    anchor = F.struct("gram", "place", "n_before", "n_from", "is_crowded")
-    return shared.groupBy("doc_id", "version").agg(F.collect_set(anchor).alias("anchors"))
-
-
-def _merge_repeats(uses: pa.Array, firsts: pa.Array) -> pa.Array:
-    """Each document's passages. A context's first use repeats as far as its match reaches, any other use in whole."""
-    use, first = uses.flatten(), firsts.flatten()
-    match = pc.index_in(use.field("key"), first.field("key"))
-    n_left = pc.coalesce(first.field("n_left").take(match), use.field("n_before")).to_numpy()
-    n_right = pc.coalesce(first.field("n_right").take(match), use.field("n_from")).to_numpy()
+            contexts += [context(words, *next(extents)) for _ in range(n_anchors)]
+        owners = docs.select(_IDENTITY).take(docs["anchors"].value_parent_indices())
+        texts = [pa.array(side, pa.binary()) for side in zip(*contexts)]
+        yield pa.record_batch([*owners.columns, *anchors.columns, *texts], names=list(SUFFIXES))
+
+
+def _merge_repeats(repeats: pa.Array) -> pa.Array:
+    """Each document's passages, from the ranges around its anchors and their twins that repeat."""
+    found = repeats.flatten()
     # With the row in the high bits, the ranges of different documents never touch.
-    places = uses.value_parent_indices().to_numpy() << 32 | use.field("place").to_numpy()
-    ranges = np.stack([places - n_left, places + n_right])[:, n_left + n_right > 0]
-    starts, ends = np.sort(ranges)
+    places = repeats.value_parent_indices().to_numpy() << 32 | found.field("place").to_numpy()
+    ranges = np.stack([places - found.field("n_before").to_numpy(), places + found.field("n_from").to_numpy()])
+    twins = found.field("twins")
+    owners = np.repeat(np.arange(len(twins)), twins.value_lengths().fill_null(0).to_numpy())
+    starts, ends = np.sort(np.hstack([ranges, ranges[:, owners] + twins.flatten().to_numpy()]))
     is_apart = starts > np.append(-1, ends)[:-1]
     bounds = np.stack([starts[is_apart], ends[np.roll(is_apart, -1)]])
     passages = pa.StructArray.from_arrays(list((bounds & 0xFFFFFFFF).astype(np.int32)), ["start", "end"])
-    return list_array(passages, np.searchsorted(bounds[0] >> 32, np.arange(len(uses) + 1)))
+    return list_array(passages, np.searchsorted(bounds[0] >> 32, np.arange(len(repeats) + 1)))
 
 
-def _passages(suffixes: DataFrame, matches: DataFrame, age: Column) -> DataFrame:
-    """Per document with repeats, the ranges of their words.
+def _per_document(anchors: DataFrame) -> DataFrame:
+    """One row per document, with its distinct ``anchors``."""
+    return anchors.groupBy(*_IDENTITY).agg(F.collect_set(F.struct(*_WITHIN_TEXT)).alias("anchors"))
 
-    A match goes only to the first document that has its context, since the others lose all of it anyway. The join
-    thus has one row per document and no hot key, however many documents share a passage.
-    """
 
-    def keyed(use: Column, *fields: str) -> Column:
-        key = F.concat("digest", use.cast("string").cast("binary"))
-        return F.collect_list(F.struct(key.alias("key"), *fields))
-
-    per_text = suffixes.repartition("doc_id").groupBy("doc_id", "version")
-    uses = per_text.agg(keyed(age, "place", "n_before", "n_from").alias("uses"))
-    firsts = matches.groupBy("first.doc_id").agg(keyed(F.col("first"), "n_left", "n_right").alias("firsts"))
-    passages = arrow_function(_merge_repeats, _PASSAGES)("uses", "firsts").alias("passages")
-    merged = uses.join(firsts.hint("merge"), "doc_id", "left").select("doc_id", "version", passages)
-    return merged.filter(F.size("passages") > 0)
-
-
-def _find_passages(docs: DataFrame, min_words: int, within_documents: bool, max_group: int) -> DataFrame:
-    """Per document with repeats, its ``passages``, as a stored table."""
-    texts = docs.select(*_identity(), "text").dropna()
-    with ExitStack() as tables:
-        found = over_texts(partial(_anchors, min_words=min_words), _ANCHORS, "text")
-        with staged(texts.select("doc_id", "version", F.inline(found))) as anchors:
-            shared = tables.enter_context(staged(_shared_anchors(anchors, within_documents, max_group)))
-        sources = texts.withColumn("text", utf8("text")).join(shared, ["doc_id", "version"])
-        suffixes = tables.enter_context(staged(map_batches(sources, _suffixes, _SUFFIXES)))
-
-        # Equal contexts, as in copies and inside common passages, are sorted as one.
-        age = F.struct("doc_id", (F.col("place") if within_documents else F.lit(0)).alias("place"))
-        details = (F.first(name).alias(name) for name in ("gram", "before", "suffix"))
-        contexts = suffixes.groupBy("digest", "is_crowded").agg(F.min(age).alias("first"), *details)
-        in_order = contexts.filter("NOT is_crowded").repartition("gram").sortWithinPartitions("gram", "suffix")
-        ordinary = map_batches(in_order, partial(_extend_matches, min_words=min_words), _MATCHES)
-        split = partial(_windows, min_words=min_words)
-        with staged(map_batches(contexts.filter("is_crowded"), split, f"{_MATCHES}, window binary")) as windows:
-            matches = tables.enter_context(staged(ordinary.unionByName(_crowded_matches(windows))))
-        return stage(_passages(suffixes, matches, age))
+def _find_passages(texts: DataFrame, matching: Matching) -> DataFrame:
+    """Per document with repeats, its ``passages``."""
+    find = partial(_anchors, min_words=matching.min_words, within_documents=matching.within_documents)
+    order = ["gram", "digest", "doc_id", "place"]
+    with staged(texts.select(*_IDENTITY, F.inline(over_texts(find, _ANCHORS, "text")))) as anchors:
+        in_order = anchors.repartitionByRange(*order).sortWithinPartitions(*order)
+        compare = partial(_compare_digests, matching=matching)
+        compared = stage(map_batches(in_order, compare, f"{ddl(ANCHOR)}, is_repeat boolean"))
+    sources = texts.join(_per_document(compared.filter("NOT is_repeat")).hint("shuffle_hash"), _IDENTITY)
+    matches = matching.repeats(map_batches(sources, _suffixes, ddl(SUFFIXES)))
+    repeats = _per_document(compared.filter("is_repeat").drop("is_repeat").unionByName(matches))
+    return repeats.select(*_IDENTITY, arrow_function(_merge_repeats, _PASSAGES)("anchors").alias("passages"))
 
 
 def _cut_out(text: bytes, passages: pa.StructArray) -> bytes:
-    in_word = np.frombuffer(text.translate(_IS_IN_WORD), bool)
+    in_word = np.frombuffer(text.translate(IS_IN_WORD), bool)
     word_starts = np.append(np.flatnonzero(in_word & run_starts(in_word)), len(text))
     bounds = [0, *word_starts[np.column_stack(passages.flatten())].ravel(), len(text)]
     return b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
@@ -258,15 +172,15 @@ def remove_repeated_passages(
     All columns are kept, and so are all rows, except those that lose every word if ``keep_emptied`` is off.
     ``passages_column`` is added, or replaced, with the ``start`` and exclusive ``end`` of each cut, counted in
     words from 0. Null, empty and short texts, and rows with a null id, stay as they are. Rows that share an id
-    count as one document, so repeated rows are cut alike. ``max_group`` only chooses between two exact methods.
+    count as one document, so repeated rows are cut alike. An empty table gives no rows. ``max_group`` bounds the
+    work of a task and never changes the result.
     """
-    if min_words < 1:
-        raise ValueError("min_words must be at least 1")
-    found = _find_passages(docs, min_words, within_documents, max_group)
-    n_bytes = found.agg(F.sum(_DOCUMENT_BYTES + _PASSAGE_BYTES * F.size("passages").cast("long"))).first()[0]
-    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
-        found = F.broadcast(found)
-    rows = docs.select(*_identity(), F.struct("*").alias("row")).join(found, ["doc_id", "version"], "left")
+    matching = Matching(min_words, within_documents, max_group)
+    identity = [F.col("doc_id").cast("long").alias("doc_id"), F.crc32(utf8("text")).alias("version")]
+    keyed = docs.select(*identity, F.struct("*").alias("row"))
+    stored = stage_in_buckets(keyed.repartition(shuffle_partitions(docs.sparkSession), *_IDENTITY), *_IDENTITY)
+    texts = stored.select(*_IDENTITY, F.col("row.text").cast("binary").alias("text")).dropna()
+    rows = stored.join(_find_passages(texts, matching).hint("shuffle_hash"), _IDENTITY, "left")
     kept = arrow_function(_cut_all, "binary")(F.when(F.col("passages").isNotNull(), utf8("row.text")), "passages")
     cut = rows.select("row", "passages", kept.cast("string").alias("kept"))
     if not keep_emptied:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -61,9 +62,20 @@ def quoted() -> list[tuple]:
     return [(0, f"{passage} and {passage}"), *enumerate(texts)]
 
 
+def near_copies() -> list[tuple]:
+    """Copies of one text in which two words each are replaced, by so few others that some replacements recur."""
+    chance = random.Random(11)
+    words, texts = prose(chance, 130).split(), []
+    for _ in range(4000):
+        changes = {place: f"x{chance.randrange(150)}" for place in chance.sample(range(len(words)), 2)}
+        texts.append(" ".join(changes.get(place, word) for place, word in enumerate(words)))
+    return list(enumerate(texts))
+
+
 OPTIONS = {
     "sorted": {"min_words": 9, "max_group": 10**6},
     "crowded": {"min_words": 9, "max_group": 20},
+    "in tiny slices": {"min_words": 14, "max_group": 4},
     "within": {"min_words": 12, "max_group": 20, "within_documents": True},
     "single words": {"min_words": 1},
 }
@@ -80,6 +92,8 @@ def outcomes(spark, sample):
         "planted": cut(planted(), "removed_passages", *EXTRA),
         "empty": cut([]),
         "quoted": cut(quoted(), max_group=100),
+        "near copies": cut(near_copies()),
+        "periodic": cut([(1, "ha " * 10**6), (2, "so " + "ha " * 10**6 + "there")]),
         **{name: cut(tangled(), **options) for name, options in OPTIONS.items()},
     }
     return side_by_side(runs)
@@ -113,6 +127,19 @@ def test_a_common_passage_stays_wherever_its_first_document_has_it(outcomes):
     assert [doc_id for doc_id, _, cuts in rows if not cuts] == [0, 0]
 
 
+def test_thousands_of_near_copies_are_sorted_across_tasks(outcomes):
+    anchors = passages._anchors([text.encode() for _, text in near_copies()], 50).flatten().to_pylist()
+    contexts = Counter(gram for gram, _ in {(anchor["gram"], anchor["digest"]) for anchor in anchors})
+    assert max(contexts.values()) > passages.MAX_GROUP
+    assert_same_rows(outcomes["near copies"].result(), plainly_cut(near_copies(), 50))
+
+
+def test_periodic_text_has_one_anchor_for_all_its_windows(outcomes):
+    assert len(passages._anchors([b"ha " * 10**6], 50).flatten()) == 1
+    cut = (2, "so there", [{"start": 1, "end": 10**6 + 1}])
+    assert sorted(outcomes["periodic"].result()) == [(1, "ha " * 10**6, []), cut]
+
+
 def test_passages_of_the_sample(sample, outcomes):
     expected = plainly_cut(read_columns(sample, "documents", "doc_id", "text"), 50)
     counted = [(*row, sum(cut["end"] - cut["start"] for cut in row[2])) for row in expected]
