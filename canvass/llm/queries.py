@@ -157,7 +157,7 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | Non
 def sentencepiece_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Every document's number of SentencePiece tokens, and digests of its ids and of the text that they decode to."""
     path = _tokenizer_path(PIECE_MODEL, tokenizer_folder)
-    return _digests(sentence_pieces.decode(sentence_pieces.encode(read(spark, folder, "documents"), path), path), ",")
+    return _digests(sentence_pieces.round_trip(read(spark, folder, "documents"), path), ",")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

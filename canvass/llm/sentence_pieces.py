@@ -20,9 +20,11 @@ from canvass.llm.piece_model import CONTROL, NORMAL, PieceModel
 from canvass.llm.tasks import Batches, arrow_function, map_batches, text_blocks, utf8
 
 # A word is merged once for all its uses within so much text.
-BLOCK_BYTES = 12 * 1024**2
+BLOCK_BYTES = 8 * 1024**2
 _IDS_AT_ONCE = 250_000
 
+_ENCODED = "doc_id long, ids array<int>, offsets array<int>"
+
 # Decoding with ``surrogateescape`` turns each byte that is no UTF-8 into one of these code points.
 _REPLACEMENTS = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
@@ -46,6 +48,10 @@ def _encode(batches: Batches, shared: Broadcast, block_bytes: int) -> Batches:
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, "offsets": offsets})
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
+
+
 def encode(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id``, the ``ids`` of each whole text without begin or end ids, and one more of ``offsets``.
 
@@ -57,9 +63,7 @@ def encode(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) ->
     Null and empty texts have no ids. Bytes that are no UTF-8 first become U+FFFD. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(PieceModel(model_path))
-    texts = docs.select(F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
-    encode_texts = partial(_encode, shared=shared, block_bytes=block_bytes)
-    return map_batches(texts, encode_texts, "doc_id long, ids array<int>, offsets array<int>")
+    return map_batches(_texts(docs), partial(_encode, shared=shared, block_bytes=block_bytes), _ENCODED)
 
 
 def piece_spans(encoded: DataFrame) -> DataFrame:
@@ -119,3 +123,14 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
     ids = F.coalesce(F.col("ids").try_cast("array<int>"), F.array())
     return encoded.withColumn("text", arrow_function(decode_all, "string")(ids))
+
+
+def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """What :func:`decode` makes of :func:`encode`. One worker does both, so the ids leave Python only once."""
+    shared = docs.sparkSession.sparkContext.broadcast(PieceModel(model_path))
+
+    def encode_and_decode(batches: Batches) -> Batches:
+        for encoded in _encode(batches, shared, BLOCK_BYTES):
+            yield encoded.append_column("text", _decode(encoded["ids"], shared.value))
+
+    return map_batches(_texts(docs), encode_and_decode, f"{_ENCODED}, text string")

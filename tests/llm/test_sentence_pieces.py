@@ -92,13 +92,14 @@ def test_any_ids_decode_as_in_the_library(variant, id_lists):
 
 
 def test_odd_documents_in_several_blocks(spark, variant):
-    docs = [*ODD_DOCS, (50, prose(random.Random(2), 150_000))]
+    docs = [*ODD_DOCS, (50, prose(random.Random(2), 80_000))]
     rows = with_extra_columns(documents(spark, docs), "ids", "offsets", "place")
     pieces, library = sentence_pieces.encode(rows, variant.path, block_bytes=1), variant.library
     expected = [(doc_id, n, *span) for doc_id, text in docs for n, span in enumerate(library_spans(library, text))]
     assert sorted(rows_of(sentence_pieces.piece_spans(pieces)), key=hash) == sorted(expected, key=hash)
     round_trip = [(doc_id, library.decode(library.encode(text or "")) or "") for doc_id, text in docs]
-    assert_same_rows(sentence_pieces.decode(pieces, variant.path).select("doc_id", "text"), round_trip)
+    for decoded in (sentence_pieces.decode(pieces, variant.path), sentence_pieces.round_trip(rows, variant.path)):
+        assert_same_rows(decoded.select("doc_id", "text"), round_trip)
 
 
 def test_broken_input_and_empty_tables(spark, model_path):
