@@ -1,7 +1,8 @@
 """A quality classifier: a linear support vector machine over n-gram indicators scaled by naive Bayes ratios.
 
 After Wang and Manning, "Baselines and Bigrams" (2012). It is fitted as in Hsieh et al., "A Dual Coordinate
-Descent Method for Large-scale Linear SVM" (2008), and its margins become probabilities by Platt's scaling.
+Descent Method for Large-scale Linear SVM" (2008), and its margins become probabilities by Platt's scaling, which
+is learned from margins of examples that the model at hand has not seen.
 """
 
 import string
@@ -13,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm.arrays import SPREAD, cut_words, hash_grams, hash_words, join_texts, list_array, run_starts
-from canvass.llm.frames import staged
+from canvass.llm.bloom import BlockedBloomFilter
+from canvass.llm.frames import freeing_stages, stage
 from canvass.llm.tasks import over_texts
-from canvass.operators.joins import lookup_join
+from canvass.operators.joins import salted_join
 
 FEATURE_BITS = 20
 N_FEATURES = 1 << FEATURE_BITS
@@ -27,6 +29,7 @@ MAX_TRAINING_ROWS = 20_000
 MAX_TRAINING_NGRAMS = 16_000_000
 # The fit ends when no example violates its optimality condition by more than this.
 TOLERANCE = 0.05
+CALIBRATION_FOLDS = 3
 
 _BLANK, _WORD, _SIGNS, _LINE_END = range(4)
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
@@ -83,13 +86,13 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 def fit_hinge(
     examples: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray, cost: float
-) -> tuple[np.ndarray, float, np.ndarray]:
+) -> tuple[np.ndarray, float]:
     """Weights and bias that minimize their squared length over 2 plus ``cost`` times the hinge losses.
 
     Each step solves exactly for one example's dual variable. Passes visit only the examples that moved in the
-    pass before, and the fit ends once a pass over all of them finds nothing to mend. Also returns the margins.
+    pass before, and the fit ends once a pass over all of them finds nothing to mend.
     """
-    weights, bias, duals, margins = np.zeros(len(ratios)), 0.0, np.zeros(len(examples)), np.zeros(len(examples))
+    weights, bias, duals = np.zeros(len(ratios)), 0.0, np.zeros(len(examples))
     lengths = [float(np.linalg.norm(ratios[features])) for features in examples]
     random, active = np.random.default_rng(0), range(len(examples))
     while True:
@@ -97,8 +100,7 @@ def fit_hinge(
         for n in random.permutation(active).tolist():
             features = examples[n].astype(np.intp)
             values = ratios[features] / (lengths[n] or 1.0)
-            margins[n] = weights[features] @ values + bias
-            gradient = signs[n] * margins[n] - 1
+            gradient = signs[n] * (weights[features] @ values + bias) - 1
             dual = min(max(duals[n] - gradient / (1 + (lengths[n] > 0)), 0.0), cost)
             if dual != duals[n]:
                 change, duals[n] = (dual - duals[n]) * signs[n], dual
@@ -107,7 +109,7 @@ def fit_hinge(
                 moved.append(n)
                 worst = max(worst, abs(gradient))
         if worst <= TOLERANCE and len(active) == len(examples):
-            return weights, bias, margins
+            return weights, bias
         active = moved if worst > TOLERANCE else range(len(examples))
 
 
@@ -131,16 +133,65 @@ def _fit_logistic(margins: np.ndarray, is_good: np.ndarray) -> tuple[float, floa
             return float(line[0]), float(line[1])
 
 
-def _log_count_ratios(examples: DataFrame) -> np.ndarray:
-    """How much likelier each feature is in good texts than in bad ones, over all examples; 0 if never seen."""
+def _feature_counts(examples: DataFrame) -> np.ndarray:
+    """For each feature, the number of bad and of good texts that have it, over all examples."""
     occurrences = examples.select("is_good", F.explode("ngrams").alias("feature"))
-    counted = occurrences.groupBy("feature").agg(F.count_if("is_good"), F.count_if(~F.col("is_good"))).toArrow()
-    features, in_good, in_bad = (column.to_numpy() for column in counted.columns)
+    counted = occurrences.groupBy("feature").agg(F.count_if(~F.col("is_good")), F.count_if("is_good")).toArrow()
+    features, *per_class = (column.to_numpy() for column in counted.columns)
+    counts = np.zeros((2, N_FEATURES), np.int64)
+    counts[:, features] = per_class
+    return counts
+
+
+def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
+    """How much likelier each feature is in good texts than in bad ones; 0 if never seen."""
+    features = np.flatnonzero(counts.any(axis=0))
+    in_bad, in_good = counts[:, features] + 1
     ratios = np.zeros(N_FEATURES, np.float32)
-    ratios[features] = np.log((in_good + 1) / (in_good + 1).sum()) - np.log((in_bad + 1) / (in_bad + 1).sum())
+    ratios[features] = np.log(in_good / in_good.sum()) - np.log(in_bad / in_bad.sum())
     return ratios
 
 
+def _fit_linear(
+    examples: list[np.ndarray], is_good: np.ndarray, counts: np.ndarray, cost: float
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Ratios, weights and bias."""
+    ratios = _log_count_ratios(counts)
+    weights, bias = fit_hinge(examples, np.where(is_good, 1.0, -1.0), ratios, cost)
+    return ratios, weights.astype(np.float32), bias
+
+
+def _calibrate(examples: list[np.ndarray], is_good: np.ndarray, counts: np.ndarray, cost: float) -> tuple[float, float]:
+    """Platt's slope and intercept. Each example is judged by ratios and weights that were fitted without its fold.
+
+    A model's margins on its own examples look sure even where the labels are noise. The fold depends on the n-grams
+    alone, so that no copy of a text vouches for it.
+    """
+    folds = np.array([features.sum() % CALIBRATION_FOLDS for features in examples])
+    margins = np.zeros(len(examples))
+    for fold in np.unique(folds):
+        unseen, seen, others = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold), counts.copy()
+        for n in unseen:
+            others[int(is_good[n]), examples[n]] -= 1
+        ratios, weights, bias = _fit_linear([examples[n] for n in seen], is_good[seen], others, cost)
+        for n in unseen:
+            values = ratios[examples[n]]
+            margins[n] = weights[examples[n]] @ values / (np.linalg.norm(values) or 1.0) + bias
+    slope, intercept = _fit_logistic(margins, is_good)
+    # Margins that point the wrong way say nothing, and leave the share of good texts as the best guess.
+    return (slope, intercept) if slope > 0 else _fit_logistic(np.zeros(len(examples)), is_good)
+
+
+def _examples(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The n-grams of the texts that have a verdict. A Bloom filter keeps nearly all other texts out of the join."""
+    key = F.col("doc_id").cast("string")
+    texts = BlockedBloomFilter.build(verdicts, key).possible_hits(docs.select("doc_id", "text"), key)
+    ngrams = over_texts(_ngrams, "array<int>", "text").alias("ngrams")
+    labelled = salted_join(texts, verdicts, "doc_id", ["text"])
+    featured = labelled.select(F.xxhash64("doc_id", "text").alias("ticket"), "is_good", ngrams)
+    return featured.withColumn("n_ngrams", F.size("ngrams"))
+
+
 def _sample(examples: DataFrame, max_rows: int, max_ngrams: int) -> pa.Table:
     """The examples with the lowest tickets that fit within both bounds."""
     sizes = examples.select("ticket", "n_ngrams").distinct().orderBy("ticket").limit(max_rows).collect()
@@ -180,15 +231,12 @@ class QualityModel:
         """
         label = F.col(label_column).cast("int")
         verdicts = labels.filter(label.isin(0, 1)).groupBy("doc_id").agg((F.min(label) == 1).alias("is_good"))
-        labelled = lookup_join(docs.select("doc_id", "text"), verdicts, "doc_id", ["text"])
-        ngrams = over_texts(_ngrams, "array<int>", "text").alias("ngrams")
-        featured = labelled.select(F.xxhash64("doc_id", "text").alias("ticket"), "is_good", ngrams)
-        with staged(featured.withColumn("n_ngrams", F.size("ngrams"))) as examples:
-            ratios, sample = _log_count_ratios(examples), _sample(examples, max_rows, max_ngrams)
-        order = np.argsort(sample["ticket"].to_numpy())
-        is_good, lists = sample["is_good"].to_numpy()[order], [row.values.to_numpy() for row in sample["ngrams"]]
-        weights, bias, margins = fit_hinge([lists[n] for n in order], np.where(is_good, 1.0, -1.0), ratios, cost)
-        return cls(ratios, weights.astype(np.float32), bias, *_fit_logistic(margins, is_good))
+        with freeing_stages():
+            examples = stage(_examples(docs, stage(verdicts)))
+            counts, sample = _feature_counts(examples), _sample(examples, max_rows, max_ngrams)
+        order, lists = np.argsort(sample["ticket"].to_numpy()), [row.values.to_numpy() for row in sample["ngrams"]]
+        training = ([lists[n] for n in order], sample["is_good"].to_numpy()[order], counts, cost)
+        return cls(*_fit_linear(*training), *_calibrate(*training))
 
     def _scores(self, texts: list[bytes]) -> pa.Array:
         margins = _margins(_ngrams(texts), self.ratios, self.weights, self.bias)

@@ -1,17 +1,23 @@
 """The quality classifier: its solver, its accuracy on unseen labels, and odd input."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
+from functools import reduce
 from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from canvass.llm import quality, queries
+from canvass.llm.arrays import SPREAD
 from canvass.llm.quality import QualityModel
-from tests.llm.support import ODD_DOCS, documents, frame, prose, read_columns, with_extra_columns
+from tests.llm.support import ODD_DOCS, ODD_TEXTS, documents, frame, prose, read_columns, with_extra_columns
 from tests.support.tables import assert_same_rows, rows_of
 
 
@@ -38,7 +44,7 @@ def test_no_small_step_improves_on_the_hinge_fit(monkeypatch):
     def objective(weights):
         return weights @ weights / 2 + 2.0 * np.maximum(1 - signs * (inputs @ weights), 0).sum()
 
-    weights, bias, _ = quality.fit_hinge([np.flatnonzero(row) for row in indicators], signs, ratios, cost=2.0)
+    weights, bias = quality.fit_hinge([np.flatnonzero(row) for row in indicators], signs, ratios, cost=2.0)
     fitted = np.append(weights, bias)
     assert all(objective(fitted) <= objective(fitted + step) + 1e-5 for step in chance.normal(0, 0.01, (500, 9)))
 
@@ -76,6 +82,58 @@ def test_odd_documents_and_labels_with_a_small_sample(spark):
     assert all((by_id[n] >= 0.5) == n % 2 for n in range(160, 180))
 
 
+def plain_ngrams(text: str | None) -> set[int]:
+    hashes, shapes, last_word = [], [], None
+    for found in re.finditer(rb"([A-Za-z0-9\x80-\xff]+)|\n+|[^A-Za-z0-9\x80-\xff\x00-\x20]+", (text or "").encode()):
+        hashes.append(xxhash.xxh3_64_intdigest(found[0]))
+        if word := found[1]:
+            traits = [*(bool(re.search(kind, word)) for kind in (b"[a-z]", b"[A-Z]", b"[0-9]")), word == last_word]
+            shapes.append(sum(trait << place for place, trait in enumerate(traits)) * int(SPREAD))
+            last_word = word
+        else:
+            shapes.append(hashes[-1])
+    return {
+        reduce(lambda gram, value: (gram + value) * int(SPREAD) % 2**64, values[start : start + width], width) >> 44
+        for values, widths in ((hashes, quality.WORD_GRAMS), (shapes, quality.SHAPE_GRAMS))
+        for width in widths
+        for start in range(len(values) - width + 1)
+    }
+
+
+def test_ngrams_ratios_and_scores_equal_plain_python(spark):
+    chance = random.Random(5)
+    texts = [*ODD_TEXTS, *(prose(chance, 30) if n % 2 else prose(chance, 30).title() + " $9!\n" for n in range(40))]
+    ngrams = list(map(plain_ngrams, texts))
+    assert list(map(set, quality._ngrams([(text or "").encode() for text in texts]).to_pylist())) == ngrams
+
+    docs = documents(spark, enumerate(texts))
+    model = QualityModel.fit(docs, labels(spark, [(n, n % 2) for n in range(40)]))
+    in_bad, in_good = (Counter(feature for features in ngrams[label:40:2] for feature in features) for label in (0, 1))
+    seen = in_bad + in_good
+    shift = math.log((in_bad.total() + len(seen)) / (in_good.total() + len(seen)))
+    ratios = {feature: math.log((in_good[feature] + 1) / (in_bad[feature] + 1)) + shift for feature in seen}
+    assert {feature: model.ratios[feature] for feature in np.flatnonzero(model.ratios)} == pytest.approx(ratios)
+
+    def score(features: set[int]) -> float:
+        length = math.hypot(*(ratios.get(feature, 0) for feature in features)) or 1
+        margin = sum(ratios.get(feature, 0) * float(model.weights[feature]) for feature in features) / length
+        return 1 / (1 + math.exp(-model.slope * (margin + model.bias) - model.intercept))
+
+    found = [value for _, value in sorted(rows_of(docs.select("doc_id", model.score("text"))))]
+    assert model.slope > 0 and found == pytest.approx(list(map(score, ngrams)), abs=1e-5)
+
+
+def test_with_a_fifth_of_the_labels_wrong_unseen_scores_match_the_rates_observed(spark, samples):
+    folder, chance = str(samples / "sf0.1"), random.Random(6)
+    noisy = {n: label ^ (chance.random() < 0.2) for n, label in read_columns(folder, "labels", "doc_id", "quality")}
+    docs = queries.read(spark, folder, "documents")
+    model = QualityModel.fit(docs, labels(spark, [row for row in noisy.items() if not is_held_out(row[0])]))
+    scored = rows_of(docs.select(model.score("text"), "doc_id"))
+    unseen = np.array(sorted((score, noisy[n]) for score, n in scored if n in noisy and is_held_out(n)))
+    for quarter in np.array_split(unseen, 4):
+        assert quarter[:, 0].mean() == pytest.approx(quarter[:, 1].mean(), abs=0.1)
+
+
 def test_the_end_of_a_long_text_counts():
     text = prose(random.Random(4), 200_000).encode()
     whole, longer = quality._ngrams([text, text + b" !!! ???"]).to_pylist()
