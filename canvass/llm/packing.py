@@ -55,7 +55,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """Encode each whole text, add ``end_id``, and cut only the documents that exceed ``capacity`` tokens.
 
     A document's first piece takes the remainder, and all later ones are full. A null or empty text is
-    ``end_id`` alone. Repeated rows and rows with a null id give pieces like any other.
+    ``end_id`` alone. Repeated rows and rows with a null id give pieces like any other. Other columns are
+    dropped, and an empty table gives no pieces.
 
     Returns:
         ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length``, and the ``ids`` as
@@ -162,9 +163,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and as ``parts`` the document, offset and length of each piece."""
+    """One row per ``sequence_id``: its ``ids``, and as ``parts`` the document, offset and length of each piece.
+
+    Pieces without a place belong to no sequence and are left out. Other columns are ignored.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
-    gathered = packed.groupBy("sequence_id").agg(parts.alias("parts"))
+    gathered = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(parts.alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
     outline = F.transform("parts", lambda part: part.dropFields("ids"))
     return gathered.select("sequence_id", ids.alias("ids"), outline.alias("parts"))

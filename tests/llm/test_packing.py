@@ -92,6 +92,7 @@ def test_one_common_length_is_ranked_by_many_tasks(spark):
 def test_unusable_lengths_and_empty_tables(spark):
     packed = packing.pack(lengths(spark, [(1, 0, None), (2, 0, 0), (3, None, 4)]), 4)
     assert_same_rows(packed, [(1, 0, None, None, None), (2, 0, 0, None, None), (3, None, 4, 0, 0)])
+    assert [row.sequence_id for row in packing.sequences(packed.withColumn("ids", F.lit(b""))).collect()] == [0]
     assert packing.pack(queries.training_pieces(documents(spark, [])), 1024).collect() == []
     with pytest.raises(ValueError, match="longer than 4"):
         packing.pack(lengths(spark, [(1, 0, 9)]), 4)
