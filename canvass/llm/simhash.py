@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from canvass.llm.bk_tree import BKTree
 from canvass.llm.frames import shuffle_partitions, stage, staged
-from canvass.llm.tasks import Batches, arrow_function, map_batches, over_texts
+from canvass.llm.tasks import Batches, arrow_function, map_batches, over_texts, utf8
 from canvass.operators.graphs import component_roots
 from canvass.operators.joins import MAX_BROADCAST_BYTES, salted_join
 from canvass.operators.numerics import smallest_reachable
@@ -150,15 +150,21 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    keep_repeated_rows: bool = True,
 ) -> DataFrame:
     """Keep the document with the smallest id of each class, with all its columns.
 
     Rows that share an id stay or go together, and go only if none of them is the first of its class. Rows with
-    a null id stay.
+    a null id stay. Without ``keep_repeated_rows``, any one of the rows with the same id and text stays.
     """
     classes = near_duplicate_classes(docs, shingle_words, max_distance)
     is_copy = F.bool_and(F.col("doc_id") != F.col("component_id")).alias("is_copy")
     copies = classes.groupBy("doc_id").agg(is_copy).filter("is_copy").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(copies, "doc_id", "left_anti").select("row.*")
+    kept = rows.join(copies, "doc_id", "left_anti")
+    if not keep_repeated_rows:
+        kept = kept.withColumn("version", F.xxhash64(utf8("row.text"))).dropDuplicates(["doc_id", "version"])
+    return kept.select("row.*")

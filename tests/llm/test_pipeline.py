@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
 import random
+from pathlib import Path
 from statistics import fmean
 
 import pyarrow as pa
@@ -11,7 +12,8 @@ from pyspark import TaskContext
 import corpus_pipeline
 from canvass.llm import queries
 from canvass.llm.frames import stage
-from tests.llm.support import ODD_TEXTS, read_columns, side_by_side
+from canvass.sources import files
+from tests.llm.support import ODD_TEXTS, documents, read_columns, side_by_side, with_extra_columns
 from tests.llm.test_packing import expected_pieces, sequence_lengths
 from tests.llm.test_passages import plainly_cut
 from tests.llm.test_simhash import plain_fingerprint, smallest_linked
@@ -101,3 +103,25 @@ def test_what_remains_is_packed(kept, tokenizer_folder):
 def test_retried_tasks_change_nothing_and_no_documents_give_no_pieces(outcomes, kept):
     assert_same_rows(outcomes["whole"].result(), kept[3])
     assert outcomes["empty"].result() == []
+
+
+def test_every_stage_takes_repeated_rows_null_ids_and_clashing_columns(spark, folder, tokenizer_folder):
+    extra = ("row", "version", "score", "fingerprint", "component_id", "passages", "kept", "piece", "length", "ids")
+    text, other = (" ".join(f"{letter}{n}" for n in range(60)) for letter in "ab")
+    rows = [(COPY, text), (COPY, text), (COPY, "other"), (None, text), (QUOTING, f"{text} {other}"), (EXCERPT, None)]
+    docs = with_extra_columns(documents(spark, rows), *extra)
+    stages = {name: lambda apply=apply: rows_of(apply(spark, docs, folder)) for name, apply in corpus_pipeline.STAGES}
+    good, unique, cut, packed = (outcome.result() for outcome in side_by_side(stages).values())
+
+    # None of these documents has a label, so the classifier knows no reason to drop one.
+    for found, expected in ((good, rows), (unique, rows[1:]), (cut, [*rows[:4], (QUOTING, other), rows[5]])):
+        assert_same_rows(found, [(*row, *extra) for row in expected])
+    pieces = expected_pieces(tokenizer_folder / queries.PACKING_TOKENIZER, rows, 1024)
+    assert_same_rows([row[:5] for row in packed], pieces)
+
+
+def test_only_the_last_stage_leaves_documents_on_disk(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "shared_folder", lambda session: str(tmp_path))
+    result = corpus_pipeline.run(spark, folder)
+    holding = {path.parent.name for path in tmp_path.rglob("*.parquet") if "doc_id" in pq.read_schema(path).names}
+    assert holding == {Path(path).parent.name for path in result.inputFiles()}
