@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder. Its result is
 written to the shared folder and read again, so a lost executor never repeats an earlier stage.
+
+All stages take texts of any length, and make nothing of no documents. All but the last pass further columns on
+unchanged, whatever their names.
 """
 
 import argparse
@@ -10,30 +13,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm import packing, passages, queries, simhash
-from canvass.llm.frames import stage
+from canvass.llm.frames import freeing_stages
 from canvass.llm.quality import QualityModel
 from canvass.session import build_session
+from canvass.sources.tables import Passes
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learned from the ``labels`` table, takes for junk."""
+    """Drop the documents that a classifier, learned from the ``labels`` table, takes for junk.
+
+    Only the text decides, so repeated rows share a fate and a null id is no obstacle. A null text counts as empty.
+    """
     model = QualityModel.fit(docs, queries.read(spark, sf_dir, "labels"))
     return docs.filter(model.score("text") >= queries.MIN_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
-    return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    """Keep the first document of each group of copies and near copies.
+
+    Null and empty texts are copies of each other. Of rows with the same id and text, one stays. Rows with a null id
+    are nobody's copies.
+    """
+    return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2, keep_repeated_rows=False)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each passage of 50 or more words in its first document only. Documents that lose every word go."""
+    """Keep each passage of 50 or more words in its first document only. Documents that lose every word go.
+
+    ``n_chars``, if there is such a column, becomes the length of what remains. Null, empty and short texts and rows
+    with a null id keep their text, and rows that share an id count as one document.
+    """
     cut = passages.remove_repeated_passages(docs, passages_column=None, keep_emptied=False)
-    return cut.withColumn("n_chars", F.length("text").cast("long"))
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in cut.columns else cut
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece of ``ids`` its place in a sequence of 1,024 tokens."""
+    """Tokenize the documents, and give each piece of ``ids`` its place in a sequence of 1,024 tokens.
+
+    Every row is packed, also a repeated one or one with a null id. A null or empty text is an end token alone. Of the
+    documents' columns only ``doc_id`` remains.
+    """
     return packing.pack(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
@@ -46,10 +65,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of the input folder."""
-    docs = queries.read(spark, sf_dir, "documents")
+    """Apply all stages to the ``documents`` table of the input folder. Only the last stage's table stays on disk."""
+    docs, results = queries.read(spark, sf_dir, "documents"), Passes()
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        with freeing_stages():
+            docs = results.store(apply(spark, docs, sf_dir))
     return docs
 
 
