@@ -17,7 +17,6 @@ from tests.support.tables import (
     add_rows,
     assert_same_rows,
     defined_rows,
-    precinct,
     revision,
     rows_of,
     table,
