@@ -25,7 +25,9 @@ PART_SIZE = 64 * 1024
 _PART = r"(?s).{{1,{size}}}+(?:.*?(?<=[!-~\p{{L}}])(?= )|.*+)"
 
 CHUNK_SYMBOLS = 96
-# A worker that has compiled more transitions than this starts afresh, which bounds its memory.
+# So many chunks are scanned at once. A worker that has compiled more than so many transitions starts afresh before
+# its next scan, also in the middle of a word, which bounds its memory.
+CHUNKS_PER_SCAN = 8192
 MAX_TRANSITIONS = 1_250_000
 
 # A symbol is a byte, a byte that ends a word, or a filler that changes nothing.
@@ -58,6 +60,19 @@ class CountingTransducer:
         self._readings = [(1,)]
         self._shared_readings: dict[tuple[int, ...], tuple[int, ...]] = {}
 
+    def _reset_around(self, state: int) -> int:
+        """Forget all but one state, and return its new number."""
+        pending, readings = self._pending[state], self._readings[state]
+        self._reset()
+        if pending:
+            self._add_state(pending, readings)
+        return self._state_of[pending]
+
+    def _add_state(self, pending: str, readings: tuple[int, ...]) -> None:
+        self._state_of[pending] = len(self._pending)
+        self._pending.append(pending)
+        self._readings.append(self._shared_readings.setdefault(readings, readings))
+
     @cached_property
     def _token_starts(self) -> set[str]:
         return {token[:end] for token in self._tokenizer.token_spellings() for end in range(1, len(token) + 1)}
@@ -79,9 +94,7 @@ class CountingTransducer:
         if pending not in self._state_of:
             ends = accumulate(self._tokenizer.token_lengths(pending, ends_word=False), initial=0)
             remaining = (*(boundaries >> n_settled for boundaries in readings), sum(1 << end for end in ends))
-            self._state_of[pending] = len(self._pending)
-            self._pending.append(pending)
-            self._readings.append(self._shared_readings.setdefault(remaining, remaining))
+            self._add_state(pending, remaining)
         return self._state_of[pending], certain.bit_count() - 1
 
     def _run(self, states: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,32 +113,33 @@ class CountingTransducer:
             counts += steps & (1 << _COUNT_BITS) - 1
         return states, counts
 
-    def _state_maps(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _state_maps(self, chunks: np.ndarray, first_state: int) -> tuple[np.ndarray, np.ndarray]:
         """For each chunk and each state in which it may be entered: the next chunk's entry, and the count.
 
         A chunk's map starts with one likely entry. It gains another for every state in which the chunk before
-        it can end, until no state is lacking. The maps are therefore exact, however poor the guess was.
+        it can end, until no state is lacking. The maps are therefore exact, however poor the guess was. That of the
+        last chunk leads to states, since no chunk follows it.
         """
-        guesses = np.append(_START, self._run(np.full(len(chunks), _START), chunks[:, -_LOOKBACK:])[0])[:-1]
+        guesses = np.append(first_state, self._run(np.full(len(chunks), _START), chunks[:, -_LOOKBACK:])[0])[:-1]
         entries = exits = counts = np.empty(0, np.int64)
         new, looks = np.arange(len(chunks)) * _CHUNK + guesses, np.array(list(map(zlib.crc32, chunks)))
         while len(new):
             rows, states = np.divmod(new, _CHUNK)
             states, emitted = self._run(states, chunks[rows])
-            # The last chunk ends with a word, and so in the state in which the first one starts.
-            reached = (rows + 1) % len(chunks) * _CHUNK + states
+            reached = (rows + 1) * _CHUNK + states
             entries, exits, counts = np.append(entries, new), np.append(exits, reached), np.append(counts, emitted)
-            lacking = np.setdiff1d(reached, entries)
+            lacking = np.setdiff1d(reached[rows + 1 < len(chunks)], entries)
             # A long run of one pattern would hand a state on chunk by chunk, so all equal chunks gain it at once.
             gains = set(zip(looks[lacking // _CHUNK], lacking % _CHUNK))
-            equal = (np.flatnonzero(looks == look) * _CHUNK + state for look, state in gains)
+            equal = ((np.flatnonzero(looks[1:] == look) + 1) * _CHUNK + state for look, state in gains)
             new = np.setdiff1d(np.concatenate([lacking, *equal]), entries)
 
         order = np.argsort(entries)
         rows = entries[order] // _CHUNK
         slots = places_in_runs(np.bincount(rows))
         maps = np.zeros((2, len(chunks), slots.max(initial=0) + 1), np.int64)
-        maps[:, rows, slots] = slots[np.searchsorted(entries[order], exits[order])], counts[order]
+        next_slots = slots.take(np.searchsorted(entries[order], exits[order]), mode="clip")
+        maps[:, rows, slots] = np.where(rows + 1 < len(chunks), next_slots, exits[order] % _CHUNK), counts[order]
         return maps[0], maps[1]
 
     def _chunks(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -146,10 +160,13 @@ class CountingTransducer:
 
     def count(self, texts: list[bytes]) -> pa.Array:
         """The number of tokens of each text."""
-        if self._transitions.size > MAX_TRANSITIONS:
-            self._reset()
         chunks, chunk_offsets = self._chunks(texts)
-        totals = np.append(0, compose_prefixes(*self._state_maps(chunks))[1][:, 0])
+        totals, state = np.zeros(len(chunks) + 1, np.int64), _START
+        for first in range(0, len(chunks), CHUNKS_PER_SCAN):
+            if self._transitions.size > MAX_TRANSITIONS:
+                state = self._reset_around(state)
+            successors, counts = compose_prefixes(*self._state_maps(chunks[first : first + CHUNKS_PER_SCAN], state))
+            totals[first + 1 : first + 1 + len(counts)], state = totals[first] + counts[:, 0], successors[-1, 0]
         return pa.array(np.diff(totals[chunk_offsets]), pa.int64())
 
 
@@ -175,7 +192,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, part_size: int = PART_SIZ
     maps of the parts compose by adding their counts.
 
     Every input row gives one output row, also if it is repeated or its id is null. Null and empty texts have
-    no tokens. Other columns are ignored.
+    no tokens. Other columns are ignored, and an empty table gives no rows.
     """
     spark, tokenizer = docs.sparkSession, BytePairTokenizer(tokenizer_path)
     transducer = spark.sparkContext.broadcast(CountingTransducer(tokenizer))
