@@ -4,6 +4,7 @@ import math
 import uuid
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -25,6 +26,7 @@ CHUNK_BYTES = 4096
 ARCHIVE_BYTES = 64 * 1024**2
 
 _BATCH_BYTES = 4 * 1024**2
+_CONCURRENT_RENAMES = 64
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 # The name that the standard gives to revisits of an identical payload.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -130,7 +132,8 @@ def write_archives(
     committer publishes the files, so a retried task leaves nothing twice.
 
     A null ``html`` is an empty payload, a null ``url`` or ``page_id`` is left out of the header, and line ends
-    in a URL are percent-encoded. Repeated rows give identical records, ids included. Other columns are ignored.
+    in a URL are percent-encoded. Repeated rows give identical records, ids included. Other columns are ignored,
+    and an empty table gives no records.
     """
     spark = pages.sparkSession
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -151,8 +154,9 @@ def write_archives(
     members = map_batches(records, writer.write, "member binary").select(F.col("member").cast("string"))
     records_per_file = math.ceil(archive_bytes / (mean_bytes + len(_HTTP_HEAD)))
     members.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
-    for part in files.find(spark, f"{folder}/part-*.txt"):
-        files.move(spark, part, part.removesuffix(".txt") + ".warc.gz")
+    parts = files.find(spark, f"{folder}/part-*.txt")
+    with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+        list(pool.map(lambda part: files.move(spark, part, part.removesuffix(".txt") + ".warc.gz"), parts))
 
 
 def _payload(record_type: str | None, content_type: str | None, block: bytes | None) -> bytes | None:
