@@ -16,7 +16,7 @@ from canvass.llm.lexical_search import rank_documents
 from canvass.llm.one_bit_codes import OneBitIndex
 from canvass.llm.quality import QualityModel
 from canvass.llm.token_counts import count_tokens
-from canvass.sources.files import scratch_folder
+from canvass.sources import files
 from canvass.sources.inputs import input_path
 
 NEIGHBOURS = 5
@@ -102,7 +102,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as it is read back from archives in which equal payloads are stored once."""
-    archives = f"{scratch_folder(spark)}/archives"
+    archives = f"{files.scratch_folder(spark)}/archives"
     warc.write_archives(read(spark, folder, "pages"), archives, segment_bytes=WARC_SEGMENT_BYTES)
     index = warc.payload_index(warc.read_archives(spark, archives))
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
@@ -161,6 +161,8 @@ def sentencepiece_round_trip(spark: SparkSession, folder: str, tokenizer_folder:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether every page is allowed or blocked, and by which rule."""
+    """Whether every page is allowed or blocked: by a rule, or else by the table ``blocked_urls`` if there is one."""
     rules = spark.createDataFrame(pa.Table.from_pylist(list(URL_RULES)))
-    return url_filter.judge_urls(read(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+    listed = read(spark, folder, "blocked_urls") if files.count(spark, input_path(folder, "blocked_urls")) else None
+    pages = read(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, rules, listed=listed).drop("url")

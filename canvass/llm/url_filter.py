@@ -1,60 +1,35 @@
-"""Allowing and blocking URLs by a list of any size, with built-in functions only.
+"""Allowing and blocking URLs by rules and by a list, both of any size, with built-in functions only.
 
-Every URL is cut into the canonical forms under which it could be listed. A blocked Bloom filter (Putze et al.,
-2007) discards nearly all of these where they are, and an exact hash join removes its false positives.
+Every URL is cut into the *forms* under which it could be listed: its parent domains with the starts of its path, and
+its canonical whole. A blocked Bloom filter discards nearly all of these where they are, and an exact hash join removes
+its false positives. URLs with the same possible hits share one decision, so that few rules mean few decisions, which
+are broadcast. Where there are many, only the rows that may have one are shuffled.
 """
 
-import math
-import operator
 import re
 import string
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions import sql
+from canvass.llm.bloom import MAX_BLOCKS, BlockedBloomFilter
 from canvass.llm.frames import stage, staged
-from canvass.operators.joins import lookup_join
+from canvass.operators import joins
 
-BITS_PER_KEY = 16
-# Bounds the broadcast filter to 32 MB of bits. A fuller filter only passes more false positives to the join.
-MAX_BLOCKS = 2**19
+# With up to so many shapes of rules, each form is probed by a join of its own, without leaving its row.
+MAX_PROBES_IN_ROW = 8
 
-_WORDS = [f"word_{n}" for n in range(8)]
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-
-
-def _bit(word_no: int) -> Column:
-    """The one bit that a key's ``pattern`` picks in a word of its block."""
-    return F.expr(f"shiftleft(1L, int(shiftright(pattern, {6 * word_no}) & 63))")
-
-
-def _hashed(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
-    block, pattern = F.pmod(F.xxhash64(key), F.lit(n_blocks)), F.xxhash64(key, F.lit(0))
-    return rows.select(F.struct("*").alias("row"), block.alias("block"), pattern.alias("pattern"))
-
-
-@dataclass(frozen=True)
-class BlockedBloomFilter:
-    """A table of 512-bit blocks. A key sets one bit in each word of one block, so a test reads a single row."""
-
-    blocks: DataFrame
-    n_blocks: int
-
-    @classmethod
-    def build(cls, rows: DataFrame, key: str, max_blocks: int = MAX_BLOCKS) -> "BlockedBloomFilter":
-        """The filter of all values in a column."""
-        n_blocks = min(max(math.ceil(rows.count() * BITS_PER_KEY / (64 * len(_WORDS))), 1), max_blocks)
-        words = (F.bit_or(_bit(n)).alias(word) for n, word in enumerate(_WORDS))
-        return cls(_hashed(rows, key, n_blocks).groupBy("block").agg(*words), n_blocks)
-
-    def possible_hits(self, rows: DataFrame, key: str) -> DataFrame:
-        """All rows whose key is in the filter, and a few others. The rows are not shuffled."""
-        has_bits = reduce(operator.and_, (F.col(word).bitwiseAND(_bit(n)) != 0 for n, word in enumerate(_WORDS)))
-        probed = _hashed(rows, key, self.n_blocks).join(F.broadcast(self.blocks), "block")
-        return probed.filter(has_bits).select("row.*")
+# Scheme, host, port, path and query. User information, the port's leading zeros and the fragment are skipped.
+_URL_PARTS = r"(?i)\A(?:([a-z][a-z0-9+.-]*)://)?(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*):?0*([^/?#]*)([^?#]*)\??([^#]*)"
+_DEFAULT_PORTS = {"": "80", "http": "80", "https": "443"}
+# Escapes of the characters that never need one: letters, digits, hyphen, full stop, underscore and tilde.
+_NEEDLESS_ESCAPE = r"(?i)\A(?:2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
+# Tells the form of a whole URL from that of a rule, which starts with its host.
+_WHOLE = "://"
 
 
 def _lower_ascii(text: Column | str) -> Column:
@@ -71,50 +46,128 @@ def path_of(url: Column | str) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
-def _canonical_rules(rules: DataFrame) -> DataFrame:
-    path = F.regexp_replace(F.coalesce("path", F.lit("")), "^(?=[^/])", "/")
-    usable = rules.filter((F.col("host") != "") & F.col("verdict").isin("allow", "block"))
-    distinct = usable.groupBy(F.concat(_lower_ascii("host"), path).alias("rule"))
-    return distinct.agg(F.bool_or(F.col("verdict") == "block").alias("blocks"))
+def _with_plain_escapes(text: Column) -> Column:
+    """Decode the needless escapes, and write the others in upper case."""
 
+    def spelled(part: Column, place: Column) -> Column:
+        code, rest = F.left(part, F.lit(2)), F.substr(part, F.lit(3))
+        return (
+            F.when(place == 0, part)
+            .when(part.rlike(_NEEDLESS_ESCAPE), F.concat(F.unhex(code).cast("string"), rest))
+            .when(part.rlike(r"\A\p{XDigit}{2}"), F.concat(F.lit("%"), F.upper(code), rest))
+            .otherwise(F.concat(F.lit("%"), part))
+        )
 
-def _listable_forms(urls: DataFrame, listed: DataFrame) -> DataFrame:
-    """``address`` with each parent domain and start of its path as a ``rule``, in the sizes that the list has."""
-    host = F.substring_index("rule", "/", 1)
-    n_labels, path_length = F.size(F.split(host, r"\.")), F.length("rule") - F.length(host)
-    label_counts, path_lengths = (
-        F.lit(sizes).cast("array<int>") for sizes in listed.agg(*map(F.collect_set, (n_labels, path_length))).first()
-    )
-    domains = F.transform(label_counts, lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
-    starts = F.transform(path_lengths, lambda n: F.left("path", n))
-    return (
-        urls.select("address", "path", F.explode(F.array_distinct(domains)).alias("domain"))
-        .select("address", "domain", F.explode(F.array_distinct(starts)).alias("start"))
-        .select("address", F.concat("domain", "start").alias("rule"))
+    return F.array_join(F.transform(F.split(text, "%"), spelled), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """Resolve ``.`` and ``..`` in a path that is empty or starts with a slash. An empty path becomes the root."""
+
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == ".", kept).when(segment == "..", parent).otherwise(F.array_append(kept, segment))
+
+    segments = F.split(F.substr(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), F.lit(2)), "/")
+    return F.concat(F.lit("/"), F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/"))
+
+
+def canonical_url(url: Column | str) -> Column:
+    """One spelling for all URLs that lead to the same page, after RFC 3986; null for null.
+
+    Scheme, user information, default port, the host's trailing dots, an empty query and the fragment go, and the
+    host's A to Z are lower-cased. Escapes are made uniform, and dot segments resolved. The scheme may be missing.
+    """
+    scheme, host, port, path, query = (F.regexp_extract(F.trim(url), _URL_PARTS, n) for n in range(1, 6))
+    default_port = F.create_map(*(F.lit(text) for entry in _DEFAULT_PORTS.items() for text in entry))[F.lower(scheme)]
+    return F.concat(
+        F.rtrim(_lower_ascii(_with_plain_escapes(host)), F.lit(".")),
+        F.when(port.isin("", default_port), "").otherwise(F.concat(F.lit(":"), port)),
+        _without_dot_segments(_with_plain_escapes(path)),
+        F.when(query == "", "").otherwise(F.concat(F.lit("?"), _with_plain_escapes(query))),
     )
 
 
-def judge_urls(rows: DataFrame, rules: DataFrame, url_column: str = "url", max_blocks: int = MAX_BLOCKS) -> DataFrame:
+def _entries(rules: DataFrame, listed: DataFrame | None) -> DataFrame:
+    """Each distinct ``form`` that has a verdict: whether it ``blocks``, and its ``rule`` unless it is a listed URL."""
+    rule = F.concat(_lower_ascii("host"), F.regexp_replace(F.coalesce("path", F.lit("")), "^(?=[^/])", "/"))
+    usable = rules.filter((F.col("host") != "") & F.col("verdict").isin("allow", "block"))
+    entries = usable.select(rule, rule, F.col("verdict") == "block").toDF("form", "rule", "blocks")
+    if listed is not None:
+        urls = listed.filter(F.trim("url") != "").select(F.concat(F.lit(_WHOLE), canonical_url("url")))
+        entries = entries.union(urls.select("*", F.lit(None), F.lit(True)))
+    return entries.groupBy("form", "rule").agg(F.bool_or("blocks").alias("blocks"))
+
+
+def _shapes(entries: DataFrame) -> list[list[int]]:
+    """The distinct numbers of host labels and of path characters in the rules. The longest rule bounds these."""
+    host = F.substring_index("rule", "/", 1)
+    shape = F.array(F.size(F.split(host, r"\.")), F.length("rule") - F.length(host))
+    return sorted(entries.dropna(subset="rule").agg(F.collect_set(shape)).first()[0])
+
+
+def _rule_form(n_labels: Column, path_length: Column) -> Column:
+    domain = F.call_function("substring_index", F.col("host"), F.lit("."), -n_labels)
+    return F.concat(domain, F.left("path", path_length))
+
+
+def _with_forms(urls: DataFrame, shapes: list, wholes: list[Column], bloom_filter: BlockedBloomFilter) -> DataFrame:
+    """Add an array of ``forms`` that has all the listed ones of each URL, and as ``case`` a digest of that array."""
+    if len(shapes) > MAX_PROBES_IN_ROW:
+        forms = F.concat(F.transform(F.lit(shapes), lambda shape: _rule_form(shape[0], shape[1])), F.array(*wholes))
+    else:
+        possible = []
+        for n, form in enumerate([*(_rule_form(*map(F.lit, shape)) for shape in shapes), *wholes]):
+            urls = bloom_filter.mark(urls.withColumn(f"form_{n}", form), f"form_{n}", f"is_possible_{n}")
+            possible.append(F.when(F.col(f"is_possible_{n}"), F.col(f"form_{n}")))
+        forms = F.array(*possible).cast("array<string>")
+    return urls.select("row", "host", "path", forms.alias("forms")).withColumn("case", F.sha2(F.to_json("forms"), 256))
+
+
+def _decisions(urls: DataFrame, entries: DataFrame, bloom_filter: BlockedBloomFilter) -> DataFrame:
+    """For each ``case`` with a listed form, the ``rule`` that wins, if any, and whether the winner ``blocks``."""
+    forms = urls.select("case", F.explode("forms").alias("form")).dropna()
+    possible = stage(bloom_filter.possible_hits(forms, "form").distinct())
+    confirmed = stage(entries.join(possible.select("form").distinct().hint("shuffle_hash"), "form"))
+    winner = F.max(F.struct(F.length("rule"), "blocks", "rule")).alias("winner")
+    hits = joins.lookup_join(possible, confirmed, "form", ["case"])
+    return hits.groupBy("case").agg(winner).select("case", "winner.rule", "winner.blocks")
+
+
+def _with_decisions(urls: DataFrame, decisions: DataFrame, spread_by: Sequence[str], max_blocks: int) -> DataFrame:
+    if decisions.agg(joins.broadcast_bytes(decisions)).first()[0] <= joins.MAX_BROADCAST_BYTES:
+        return urls.join(F.broadcast(decisions), "case", "left")
+    marked = BlockedBloomFilter.build(decisions, "case", max_blocks).mark(urls, "case", "may_be_decided")
+    joined = joins.salted_join(marked.filter("may_be_decided"), decisions, "case", spread_by, how="left")
+    return joined.unionByName(marked.filter("NOT may_be_decided"), allowMissingColumns=True)
+
+
+def judge_urls(
+    rows: DataFrame,
+    rules: DataFrame,
+    url_column: str = "url",
+    max_blocks: int = MAX_BLOCKS,
+    listed: DataFrame | None = None,
+) -> DataFrame:
     """Add, or replace, each row's ``host``, ``path``, the ``rule`` that decides on it, and its ``verdict``.
 
     ``rules`` has a ``host``, a ``path`` and a ``verdict``, ``allow`` or ``block``. A rule fits its host and all
     subdomains, where the path starts with its own. The longest rule that fits wins; of equally long or repeated
     ones, one that blocks. A null path fits every path. Rules without a host or a known verdict are ignored.
 
-    A URL that no rule fits is allowed, with a null ``rule``. So is a null URL or one without ``://``, whose host
-    and path are empty. All rows are kept, repeated ones too, with their other columns.
+    A URL that no rule fits has a null ``rule``. It is blocked if its :func:`canonical_url` is that of a ``url`` in
+    ``listed``, where null and blank ones are ignored, and otherwise allowed. A null URL or one without ``://`` has an
+    empty host and path. All rows are kept, repeated ones too, with their other columns; an empty table stays empty.
     """
-    urls = rows.select(F.struct("*").alias("row"), host_of(url_column).alias("host"), path_of(url_column).alias("path"))
-    urls = urls.withColumn("address", F.concat("host", "path"))
-    with staged(_canonical_rules(rules)) as listed:
-        bloom_filter = BlockedBloomFilter.build(listed, "rule", max_blocks)
-        with staged(bloom_filter.possible_hits(_listable_forms(urls, listed), "rule").distinct()) as possible:
-            confirmed = listed.join(possible.select("rule").distinct().hint("shuffle_hash"), "rule")
-            hits = lookup_join(possible, confirmed, "rule", ["address"])
-            winner = F.max(F.struct(F.length("rule"), "blocks", "rule")).alias("winner")
-            decided = stage(hits.groupBy("address").agg(winner).select("address", "winner.rule", "winner.blocks"))
+    parts = {"host": host_of(url_column), "path": path_of(url_column), "url": F.col(url_column)}
+    urls = rows.select(F.struct("*").alias("row"), *(part.alias(name) for name, part in parts.items()))
+    wholes = [] if listed is None else [F.concat(F.lit(_WHOLE), canonical_url("url"))]
+    with staged(_entries(rules, listed)) as entries:
+        bloom_filter = BlockedBloomFilter.build(entries, "form", max_blocks)
+        urls = _with_forms(urls, _shapes(entries), wholes, bloom_filter)
+        decisions = stage(_decisions(urls, entries, bloom_filter))
     hashable = [f"row.{sql.identifier(name)}" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
-    judged = lookup_join(urls, decided, "address", hashable, "left")
+    judged = _with_decisions(urls.drop("forms"), decisions, hashable, max_blocks)
     verdict = F.when(F.col("blocks"), "block").otherwise("allow")
     row = reduce(lambda row, name: row.withField(name, F.col(name)), ("host", "path", "rule"), F.col("row"))
     return judged.select(row.withField("verdict", verdict).alias("row")).select("row.*")

@@ -3,9 +3,12 @@
 import random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
-from canvass.llm import definitions, queries
-from canvass.llm.url_filter import BlockedBloomFilter, judge_urls
+from canvass.llm import definitions, queries, url_filter
+from canvass.llm.bloom import BlockedBloomFilter
+from canvass.llm.url_filter import canonical_url, judge_urls
 from canvass.operators import joins
 from tests.llm.support import frame, sql_rows, with_extra_columns
 from tests.support.tables import assert_same_rows, final_plan
@@ -67,6 +70,64 @@ def test_a_saturated_filter_and_shuffled_joins_give_the_exact_verdicts(spark, mo
     assert_same_rows(judge_urls(urls, rules(spark, listed + odd_rules), "link", max_blocks=1), expected)
 
 
+# Each canonical URL, and other spellings of it.
+SPELLINGS = {
+    "bad.example/x": [
+        "http://bad.example:80/x",
+        "https://BAD.example.:0443/x?#top",
+        " HTTP://u:p@w@b%61d.example:/x",
+        "http://bad.example/%78",
+        "http://bad.example/a/../x",
+        "http://bad.example/../a/b/%2e%2E/.././x",
+    ],
+    "bad.example/": ["http://bad.example", "http://bad.example/x/..", "http://bad.example/.", "bad.example?"],
+    "bad.example:443/X%2Fy//?q=~%3D%zz%": ["http://bad.example:443/X%2fy//.?q=%7e%3d%zz%"],
+    "[::1]:8080/é/..a": ["http://[::1]:8080/é/..a"],
+    "good.example/?u=http://u@bad.example/../x": ["http://good.example?u=http://u@bad.example/../x"],
+    None: [],
+}
+
+
+def test_spellings_of_one_url_have_one_canonical_form(spark):
+    pairs = [(url, canonical) for canonical, others in SPELLINGS.items() for url in (canonical, *others)]
+    urls = frame(spark, (pair[:1] for pair in pairs), url=pa.string())
+    assert_same_rows(urls.select("url", canonical_url("url")), pairs)
+
+
+def test_a_listed_url_is_blocked_in_any_spelling_unless_a_rule_fits(spark, tmp_path):
+    verdicts = dict.fromkeys(SPELLINGS["bad.example/x"], "block")
+    verdicts |= dict.fromkeys(["x://bad.example/x/y", "x://a.bad.example/x", "x://a.org/fr/", "", None], "allow")
+    pq.write_table(pa.table({"page_id": range(len(verdicts)), "url": list(verdicts)}), tmp_path / "pages.parquet")
+    listed = ["bad.example/x", "https://bad.example/./x", "a.org/fr/", " ", None]
+    pq.write_table(pa.table({"url": listed}), tmp_path / "blocked_urls.parquet")
+    judged = queries.url_verdicts(spark, str(tmp_path))
+    assert_same_rows(judged.select("page_id", "verdict"), enumerate(verdicts.values()))
+
+
+@pytest.mark.parametrize("max_probes", [0, url_filter.MAX_PROBES_IN_ROW])
+def test_of_a_large_list_only_possible_hits_are_joined(spark, monkeypatch, max_probes):
+    joined, join = [], joins.salted_join
+    monkeypatch.setattr(url_filter, "MAX_PROBES_IN_ROW", max_probes)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "salted_join", lambda *given, **how: joined.append(given[0]) or join(*given, **how))
+    urls = spark.range(100_000).selectExpr("id", "concat('http://Host', id % 97, '.example/', id) AS url")
+    listed = spark.range(0, 2_000_000, 10).selectExpr("concat('host', id % 97, '.example/', id) AS url")
+    judged = judge_urls(urls, rules(spark, RULES), listed=listed)
+    counts = judged.groupBy(judged.id % 10 == 0, "verdict").count()
+    assert_same_rows(counts, [(True, "block", 10_000), (False, "allow", 90_000)])
+    assert 10_000 <= joined[-1].count() < 10_500
+
+
+def test_a_few_rules_take_a_few_decisions_and_shuffle_no_url(spark, monkeypatch):
+    stored, stage = [], url_filter.stage
+    monkeypatch.setattr(url_filter, "stage", lambda rows: stored.append(stage(rows)) or stored[-1])
+    urls = spark.range(200_000).selectExpr("concat('http://site', id, if(id % 2 = 0, '.net/', '.org/'), id) AS url")
+    judged = judge_urls(urls, rules(spark, RULES))
+    assert max(table.count() for table in stored) < 10
+    assert judged.filter("verdict = 'block'").count() == 100_000
+    assert "Exchange hashpartitioning" not in final_plan(judged.filter("url LIKE '%/7'"))
+
+
 def test_no_rules_and_no_urls(spark):
     urls = frame(spark, [("http://a.net/",)], url=pa.string())
     assert_same_rows(judge_urls(urls, rules(spark, [])), [("http://a.net/", "a.net", "/", None, "allow")])
