@@ -3,6 +3,7 @@
 After Turtle and Flood, "Query Evaluation: Strategies and Optimizations" (1995), extended to negative weights.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,7 @@ from canvass.llm.sharded_search import QUERIES_PER_BLOCK, SHARD_ROWS, is_finite,
 _STRIDE = 4
 # For so few competitive rows, probing all remaining lists at once is cheaper than pruning after each.
 _FEW_ROWS = 16
+_WIDE_SCORE = pa.decimal128(20)
 
 
 class Postings:
@@ -53,13 +55,16 @@ class Postings:
         return self._weights[places] * (self._keys[places] == keys)
 
     def _by_bound(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A query's lists and weights by falling bound, and the most that the lists from each on can add."""
+        """A query's lists and weights by falling bound, and the most that the lists from each on can add.
+
+        The weights become Python's unbounded integers if some sum might not fit in 64 bits.
+        """
         lists = np.searchsorted(self._terms, terms)
         is_indexed = np.searchsorted(self._terms, terms, side="right") > lists
         lists, weights = lists[is_indexed], weights[is_indexed]
         lowest, highest = self._lowest[lists], self._highest[lists]
-        if np.abs(weights.astype(float)) @ np.maximum(highest, -lowest.astype(float)) >= 2.0**63:
-            raise OverflowError("the weights are too large for 64-bit scores")
+        if np.abs(weights.astype(float)) @ np.maximum(highest, -lowest.astype(float)) >= 2.0**61:
+            weights = weights.astype(object)
         bounds = np.maximum(weights * lowest, weights * highest)
         rising = np.argsort(bounds)
         return lists[rising[::-1]], weights[rising[::-1]], np.append(np.cumsum(bounds[rising])[::-1], 0)
@@ -71,12 +76,12 @@ class Postings:
         are non-essential: their lists are not traversed, but probed for the rows that can still reach it.
         """
         lists, weights, reach = self._by_bound(terms, weights)
-        scores, threshold, n_traversed = np.zeros(self.n_rows, np.int64), np.iinfo(np.int64).min, 0
+        scores, threshold, n_traversed = np.zeros(self.n_rows, weights.dtype), -math.inf, 0
         while n_traversed < (n_essential := np.count_nonzero(reach[:-1] >= threshold)):
             step = slice(n_traversed, min(n_essential, _STRIDE * max(n_traversed, 1)))
             for list_no, weight in zip(lists[step], weights[step]):
                 rows, row_weights = self._traverse(list_no)
-                scores[rows] += weight * row_weights
+                scores[rows] += weight * row_weights.astype(scores.dtype, copy=False)
             n_traversed = step.stop
             leaders = np.argpartition(scores, -k)[-k:]
             completed = scores[leaders] + weights[n_traversed:] @ self._probe(lists[n_traversed:], leaders)
@@ -86,7 +91,7 @@ class Postings:
         scores = scores[rows]
         place = n_traversed
         while place < len(lists) and len(rows) > _FEW_ROWS:
-            scores += weights[place] * self._probe(lists[place], rows)
+            scores += weights[place : place + 1] * self._probe(lists[place], rows)
             place += 1
             competitive = np.flatnonzero(scores >= threshold - reach[place])
             rows, scores = rows[competitive], scores[competitive]
@@ -97,7 +102,9 @@ def _search_shard(shard: pa.Table, queries: pa.Table, k: int) -> Iterator[tuple[
     postings = Postings(shard["vector"].combine_chunks())
     for query in queries["vector"]:
         terms, weights = query.values.flatten()
-        yield postings.search(terms.to_numpy(), weights.to_numpy(), k)
+        rows, scores = postings.search(terms.to_numpy(), weights.to_numpy(), k)
+        # All scores beyond 64 bits are equally unfit to be returned.
+        yield rows, scores.clip(-(2**64), 2**64) if scores.dtype == object else scores
 
 
 def quantized_terms(vector: Column, scale: int) -> Column:
@@ -124,7 +131,8 @@ def top_inner_products(
     Both frames have an integer id and an ``array<struct<term, weight>>`` of integers; other columns are
     ignored. Rows with a null id or array take no part. Entries with a null are skipped, and the weights of a
     repeated term add up. A row that shares no term with a query, an empty one included, scores 0. Repeated
-    rows count once; of different arrays under one id, the greatest is used.
+    rows count once; of different arrays under one id, the greatest is used. An empty table on either side gives no
+    rows. Sums are exact beyond 64 bits too, but a score that is returned must fit in them, or the job fails.
 
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id.
@@ -132,4 +140,6 @@ def top_inner_products(
     entries = F.col(terms_column).cast("array<struct<term: long, weight: long>>")
     terms = F.filter(entries, lambda entry: entry.term.isNotNull() & (entry.weight != 0))
     corpus, queries = (stage(one_per_id(rows, id_column, terms)) for rows in (corpus, queries))
-    return search_shards(corpus, queries, _search_shard, "long", k, skip_own_id, shard_rows, queries_per_block)
+    hits = search_shards(corpus, queries, _search_shard, _WIDE_SCORE, k, skip_own_id, shard_rows, queries_per_block)
+    score = F.coalesce(F.col("score").try_cast("long"), F.raise_error("a score exceeds 64 bits"))
+    return hits.withColumn("score", score)

@@ -126,7 +126,7 @@ class OneBitIndex:
 
     Rows whose id is null, or whose vector is null, empty, zero or has a null or non-finite component, take no
     part on either side. Shorter vectors end in zeros. Repeated rows count once; of different vectors under
-    one id, the greatest is used. Other columns are ignored.
+    one id, the greatest is used. Other columns are ignored. An empty table on either side gives no hits.
     """
 
     codes: DataFrame
@@ -171,4 +171,4 @@ class OneBitIndex:
         """
         queries = stage(_directions(queries, id_column, vector_column))
         search = partial(_search_shard, quantizer=self.quantizer, confidence=confidence)
-        return search_shards(self.codes, queries, search, "double", k, skip_own_id, shard_rows, queries_per_block)
+        return search_shards(self.codes, queries, search, pa.float64(), k, skip_own_id, shard_rows, queries_per_block)

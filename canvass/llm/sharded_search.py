@@ -2,18 +2,24 @@
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from canvass.llm.frames import shuffle_partitions
-from canvass.llm.tasks import ship_package
+from canvass.llm.frames import stage
+from canvass.llm.tasks import Batches, map_batches
 from canvass.operators.ordering import top_k
+from canvass.operators.reshape import union_all
 
-SHARD_ROWS = 8192
-QUERIES_PER_BLOCK = 4096
+SHARD_ROWS = 10_000
+# A block has about so many queries or so many components of up to 16 bytes, whichever is less.
+QUERIES_PER_BLOCK = 2**16
+COMPONENTS_PER_BLOCK = 2**22
 
 # Takes a shard, a block of queries and a number of hits. Yields for each query some rows of the shard and their
 # exact scores; the best hits, and all that tie with them, are among these.
@@ -31,11 +37,28 @@ def one_per_id(rows: DataFrame, id_column: str, vector: Column) -> DataFrame:
     return complete.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
+def _search_task(
+    batches: Batches, block: Broadcast, search: ShardSearch, hits: pa.Schema, k: int, skip_own_id: bool, shard_rows: int
+) -> Batches:
+    """The ``k`` best hits of each query in each shard of a task's rows."""
+    for shard in (batch[start : start + shard_rows] for batch in batches for start in range(0, len(batch), shard_rows)):
+        ids, found = shard["id"].to_numpy(), {name: [] for name in hits.names}
+        answers = search(pa.table(shard), block.value, min(k + skip_own_id, len(ids))) if len(block.value) else ()
+        for query_id, (rows, scores) in zip(block.value["id"].to_pylist(), answers):
+            by_id = np.argsort(ids[rows])
+            ranked = by_id[np.argsort(-scores[by_id], kind="stable")]
+            best = (ranked[ids[rows[ranked]] != query_id] if skip_own_id else ranked)[:k]
+            found["query_id"] += [query_id] * len(best)
+            found["vec_id"] += ids[rows[best]].tolist()
+            found["score"] += scores[best].tolist()
+        yield pa.record_batch(found, hits)
+
+
 def search_shards(
     corpus: DataFrame,
     queries: DataFrame,
     search: ShardSearch,
-    score_type: str,
+    score_type: pa.DataType,
     k: int,
     skip_own_id: bool,
     shard_rows: int,
@@ -43,37 +66,23 @@ def search_shards(
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best hits, ties to smaller ids.
 
-    Both stored frames are dealt out by a hash of their distinct ``id``, so equal or similar vectors never pile
-    up. One call of ``search`` sees one shard and one block of queries, and passes on ``k`` hits per query.
-    Neither side is broadcast or collected.
+    The stored corpus is neither copied nor shuffled. The stored queries come to it in blocks, one at a time, which
+    are bounded both in rows and in bytes. One call of ``search`` sees one shard of a task's rows and one block, and
+    each task passes on only ``k`` hits per query.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    n_queries, n_components = queries.agg(F.count("*"), F.zeroifnull(F.sum(F.size("vector")))).first()
+    n_blocks = max(1, math.ceil(n_queries / queries_per_block), math.ceil(n_components / COMPONENTS_PER_BLOCK))
+    hits = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type})
+    search_task = partial(_search_task, search=search, hits=hits, k=k, skip_own_id=skip_own_id, shard_rows=shard_rows)
 
-    def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-        ids, hits = shard["id"].to_numpy(), {"query_id": [], "vec_id": [], "score": []}
-        answers = search(shard, block, min(k + skip_own_id, len(ids))) if len(ids) and len(block) else ()
-        for query_id, (rows, scores) in zip(block["id"].to_pylist(), answers):
-            ranked = np.lexsort((ids[rows], -scores))
-            best = (ranked[ids[rows[ranked]] != query_id] if skip_own_id else ranked)[:k]
-            hits["query_id"] += [query_id] * len(best)
-            hits["vec_id"] += ids[rows[best]].tolist()
-            hits["score"] += scores[best].tolist()
-        score = {"long": pa.int64(), "double": pa.float64()}[score_type]
-        return pa.table(hits, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score}))
-
-    def dealt(rows: DataFrame, own: str, other: str):
-        cells = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(counts[own])).cast("int"))
-        copies = cells.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
-        # A cell is little data but much work, so adaptive execution must not merge partitions.
-        return copies.repartition(shuffle_partitions(rows.sparkSession), "shard", "block").groupBy("shard", "block")
-
-    ship_package(corpus.sparkSession)
-    counts = {
-        "shard": max(1, math.ceil(corpus.count() / shard_rows)),
-        "block": max(1, math.ceil(queries.count() / queries_per_block)),
-    }
-    cells = dealt(corpus, "shard", "block").cogroup(dealt(queries, "block", "shard"))
-    hits = cells.applyInArrow(search_cell, f"query_id long, vec_id long, score {score_type}")
-    merged = top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return merged.select("query_id", F.col("standing").alias("rank"), "vec_id", "score")
+    def answer(block_no: int) -> DataFrame:
+        asked = queries.filter(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == block_no)
+        block = corpus.sparkSession.sparkContext.broadcast(asked.toArrow())
+        found = map_batches(corpus, partial(search_task, block=block), from_arrow_schema(hits).toDDL())
+        merged = stage(top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k))
+        block.unpersist()
+        return merged.select("query_id", F.col("standing").alias("rank"), "vec_id", "score")
+
+    return union_all(map(answer, range(n_blocks)))

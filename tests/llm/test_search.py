@@ -10,10 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from canvass.llm import definitions, maxscore, queries
+from canvass.llm import definitions, maxscore, queries, sharded_search
 from canvass.llm.one_bit_codes import OneBitIndex, Quantizer
 from tests.llm.support import frame, read_columns, sql_rows, with_extra_columns
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, final_plan, rows_of
 
 TERMS = pa.list_(pa.struct({"term": pa.int64(), "weight": pa.int64()}))
 UNUSABLE = [(900, None), (901, [1.0, None]), (902, [math.nan, 1.0]), (903, [math.inf, 1.0]), (None, [1.0, 1.0])]
@@ -62,9 +62,15 @@ def test_the_long_lists_of_weak_terms_are_only_probed(monkeypatch):
     assert (sorted(traversed), list(rows), list(scores)) == ([0, 1, 2, 3], [0, 1, 2, 3], [70] * 4)
 
 
-def test_scores_beyond_64_bits_are_refused():
-    with pytest.raises(OverflowError):
-        maxscore.Postings(pa.array([[(0, 2**40)]], TERMS)).search(np.array([0]), np.array([2**40]), 1)
+def test_scores_beyond_64_bits_are_refused_only_if_they_would_be_returned(spark):
+    corpus = {0: [(0, 2**40), (1, 2**40)], 1: [(0, 2**62), (1, 1 - 2**62)], 2: [(0, -(2**62))]}
+    corpus |= {n: [(0, n), (1, -n % 7)] for n in range(3, 60)}
+    rows = frame(spark, corpus.items(), vec_id=pa.int64(), terms=TERMS)
+    for k in (2, 58):
+        found = maxscore.top_inner_products(rows, rows.filter("vec_id = 0"), k)
+        assert_same_rows(found, best_hits(corpus, {0: corpus[0]}, product, k))
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        maxscore.top_inner_products(rows, rows.filter("vec_id = 0"), 1, skip_own_id=False).collect()
 
 
 def test_shards_and_query_blocks_merge_into_the_exact_answer(spark):
@@ -112,6 +118,16 @@ def test_recall_on_the_sample(spark, samples):
     assert all(score == pytest.approx(cosine(corpus[a], corpus[b]), abs=1e-14) for a, _, b, score in found)
 
 
+def test_a_search_shuffles_only_hits_and_never_the_index(spark, sample, monkeypatch):
+    vectors, plans, stage = queries.read(spark, sample, "embeddings"), [], sharded_search.stage
+    monkeypatch.setattr(sharded_search, "stage", lambda rows: plans.append(final_plan(rows)) or stage(rows))
+    OneBitIndex.build(vectors).nearest(vectors.filter("vec_id < 8"), 5, queries_per_block=4)
+    assert len(plans) == 2
+    for plan in plans:
+        hits, index = plan.split("MapInArrow")
+        assert hits.count("Exchange") == 1 and "vector" not in hits and "Exchange" not in index
+
+
 def test_neighbours_among_ties_and_odd_vectors(spark):
     chance = random.Random(2)
     corpus = {n: [chance.gauss(0, 1) for _ in range(6)] for n in range(60)}
