@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.llm.arrays import binary_array, binary_parts, list_array, offsets_of, run_starts
-from canvass.llm.frames import shuffle_partitions, stage_in_buckets
+from canvass.llm.frames import shuffle_partitions, stage_in_buckets, with_alternating_key
 from canvass.llm.tasks import Batches, arrow_function, map_batches, text_blocks, utf8, whole_groups
 from canvass.llm.tokenizer import BytePairTokenizer
 
@@ -90,7 +90,8 @@ def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES)
     """``doc_id`` and the token ``ids`` of each whole text, without added special tokens.
 
     Each distinct word of the corpus is encoded once. Every input row gives one output row, also if it is
-    repeated or its id is null. Null and empty texts have no ids. Other columns are ignored.
+    repeated or its id is null. Null and empty texts have no ids. Other columns are ignored, and an empty
+    table gives no rows.
     """
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(BytePairTokenizer(tokenizer_path))
@@ -102,7 +103,7 @@ def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES)
     split = partial(_split, tokenizer=tokenizer, block_bytes=block_bytes)
     blocks = map_batches(texts, split, "doc_ids array<long>, words array<binary>, positions binary")
     # Which rows share a block depends on the order of reading. Storing the blocks fixes that for every retry.
-    blocks = stage_in_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
+    blocks = stage_in_buckets(with_alternating_key(blocks, "block"), "block")
 
     uses = blocks.select("block", F.posexplode("words").alias("slot", "word"))
     encodings = uses.select("word").distinct().withColumn("ids", arrow_function(encode_words, "binary")("word"))

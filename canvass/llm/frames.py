@@ -6,6 +6,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canvass.session import defaults
 from canvass.sources.files import scratch_folder, temporary_folder
@@ -13,6 +14,9 @@ from canvass.sources.tables import read_table
 
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Consecutive rows of a task go to buckets so far apart. It is a prime, so that they visit all of them.
+_TURN_STEP = 1_000_003
+
 _stages_to_free: ContextVar[ExitStack] = ContextVar("stages_to_free")
 
 
@@ -65,3 +69,17 @@ def stage_in_buckets(rows: DataFrame, *key: str) -> DataFrame:
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return stored
+
+
+def with_alternating_key(rows: DataFrame, key: str) -> DataFrame:
+    """Give a few large rows distinct numbers by which they take turns in the buckets of :func:`stage_in_buckets`.
+
+    Arbitrary numbers would leave some buckets empty and put several rows in others. So each row owns a range of
+    numbers, and takes the first whose hash picks the bucket that is its turn. The result must be stored.
+    """
+    n_buckets = shuffle_partitions(rows.sparkSession)
+    task, row = "shiftright(_number, 33)", f"_number % {2**33}"
+    first, turn = f"shiftleft({task}, 42) + shiftleft({row}, 22)", f"({task} + {_TURN_STEP} * ({row})) % {n_buckets}"
+    candidates = f"sequence({first}, {first} + {min(20 * n_buckets, 2**22 - 1)})"
+    chosen = f"nvl(get(filter({candidates}, number -> pmod(hash(number), {n_buckets}) = {turn}), 0), {first})"
+    return rows.withColumn("_number", F.monotonically_increasing_id()).withColumn(key, F.expr(chosen)).drop("_number")

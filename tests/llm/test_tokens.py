@@ -11,10 +11,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from canvass.llm import bpe, queries, token_counts
 from canvass.llm.arrays import IntTable
+from canvass.llm.frames import stage_in_buckets, with_alternating_key
 from canvass.llm.token_counts import CountingTransducer, compose_prefixes, count_tokens
 from canvass.llm.tokenizer import BytePairTokenizer
 from tests.llm.support import ODD_DOCS, documents, frame, library_ids, prose, read_columns, with_extra_columns
@@ -83,6 +85,22 @@ def test_counts_stay_exact_with_poor_guesses_and_a_full_table(tokenizer_path, mo
     assert counts == list(map(len, library_ids(tokenizer_path, texts)))
 
 
+def test_the_table_is_emptied_within_one_long_word(tokenizer_path, monkeypatch):
+    for name, value in {"CHUNKS_PER_SCAN": 5, "MAX_TRANSITIONS": 300}.items():
+        monkeypatch.setattr(token_counts, name, value)
+    transducer = CountingTransducer(tools(tokenizer_path)[1])
+    texts = ["".join(random.Random(2).choices("etaoinshrdlu", k=20_000)), "", prose(random.Random(3), 500)]
+    counts = transducer.count([text.encode() for text in texts]).to_pylist()
+    assert counts == list(map(len, library_ids(tokenizer_path, texts)))
+    assert transducer._transitions.size < 300 + 2 * 5 * token_counts.CHUNK_SYMBOLS
+
+
+def test_blocks_fill_their_buckets_evenly(spark):
+    blocks = stage_in_buckets(with_alternating_key(spark.range(0, 48, 1, 16), "block"), "block")
+    bucket = F.regexp_extract(F.input_file_name(), r"_(\d+)\.c000", 1)
+    assert [n for _, n in blocks.groupBy(bucket).agg(F.countDistinct("block")).collect()] == [6] * 8
+
+
 @pytest.mark.parametrize("pattern", ["a", "=", "abcde", "漢字"])
 def test_a_long_word_of_one_pattern_is_not_read_chunk_after_chunk(tokenizer_path, monkeypatch, pattern):
     transducer, text, runs = tools(tokenizer_path)[2], "x" + pattern * 60_000, []
