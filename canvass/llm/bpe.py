@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.llm.arrays import binary_array, binary_parts, list_array, offsets_of, run_starts
-from canvass.llm.frames import shuffle_partitions, stage_in_buckets, with_alternating_key
+from canvass.llm.frames import shuffle_partitions, stage, stage_in_buckets, with_alternating_key
 from canvass.llm.tasks import Batches, arrow_function, map_batches, text_blocks, utf8, whole_groups
 from canvass.llm.tokenizer import BytePairTokenizer
 
 BLOCK_BYTES = 40 * 1024**2
+# Decoding puts so many ids in a row, with a join for each, since a row costs far more than a lookup.
+TOKENS_PER_RUN = 12
 _WORDS_PER_BATCH = 200_000
 _TOKENS_PER_BATCH = 200_000
 _ROWS_PER_MAILING = 500_000
@@ -118,25 +120,21 @@ def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES)
     return map_batches(complete, _assemble, "doc_id long, ids array<int>")
 
 
-def _starts_text(tokens: pa.RecordBatch) -> np.ndarray:
-    return tokens["place"].to_numpy() <= 0
+def _starts_text(runs: pa.RecordBatch) -> np.ndarray:
+    return runs["place"].to_numpy() == 0
 
 
 def _concatenate(batches: Batches, separator: bytes) -> Batches:
-    """Turn the tokens of each row, which arrive together and in order, back into one row."""
-    for tokens in whole_groups(batches, _starts_text, _TOKENS_PER_BATCH):
-        cuts = np.append(np.flatnonzero(_starts_text(tokens)), len(tokens))
-
-        def lists(values: pa.Array, is_kept: np.ndarray) -> pa.ListArray:
-            return list_array(values.filter(is_kept), offsets_of(is_kept)[cuts])
-
-        pieces = tokens["piece"].cast(pa.binary())
-        texts = pc.binary_join(lists(pieces, pieces.is_valid().to_numpy(zero_copy_only=False)), separator)
+    """Turn the runs of each row, which arrive together and in order, back into one row."""
+    for runs in whole_groups(batches, _starts_text, _TOKENS_PER_BATCH // TOKENS_PER_RUN):
+        cuts = np.append(np.flatnonzero(_starts_text(runs)), len(runs))
+        spelled, starts = binary_parts(runs["spelled"].cast(pa.binary()))
+        texts = binary_array(spelled, starts[cuts]).to_pylist()
         yield pa.record_batch(
             {
-                "doc_id": tokens["doc_id"].take(cuts[:-1]),
-                "ids": lists(tokens["id"], tokens["place"].to_numpy() >= 0),
-                "text": pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string()),
+                "doc_id": runs["doc_id"].take(cuts[:-1]),
+                "ids": list_array(runs["ids"].flatten(), offsets_of(runs["ids"].value_lengths().to_numpy())[cuts]),
+                "text": pa.array([text.removesuffix(separator).decode(errors="replace") for text in texts]),
             }
         )
 
@@ -152,8 +150,14 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     tokenizer = BytePairTokenizer(tokenizer_path)
     pieces = encoded.sparkSession.createDataFrame(tokenizer.pieces())
-    ids = F.posexplode_outer(F.col("ids").cast("array<int>")).alias("place", "id")
-    tokens = encoded.select(F.col("doc_id").cast("long"), ids).fillna(-1, "place")
-    spelled = tokens.join(F.broadcast(pieces), "id", "left")
+    pieces = stage(pieces.select("id", F.concat("piece", F.lit(tokenizer.piece_separator)).alias("piece")))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(TOKENS_PER_RUN))
+    cut = F.transform(starts, lambda start: F.slice("ids", start, TOKENS_PER_RUN))
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
+    runs = encoded.select(F.col("doc_id").cast("long"), ids).select("doc_id", F.posexplode(cut).alias("place", "ids"))
+    for n in range(TOKENS_PER_RUN):
+        runs = runs.join(F.broadcast(pieces.toDF(f"id_{n}", f"piece_{n}")), F.get("ids", n) == F.col(f"id_{n}"), "left")
+    joined = F.concat(*(F.coalesce(f"piece_{n}", F.lit(b"")) for n in range(TOKENS_PER_RUN)))
+    spelled = runs.select("doc_id", "place", "ids", joined.alias("spelled"))
     concatenate = partial(_concatenate, separator=tokenizer.piece_separator)
     return map_batches(spelled, concatenate, "doc_id long, ids array<int>, text string")
