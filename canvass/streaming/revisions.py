@@ -12,7 +12,7 @@ from canvass.profiles import Rulebook, RulesChangedError
 from canvass.sources.tables import ddl, read_table, temporary
 from canvass.sources.upserts import INITIAL_BATCH, RunningTotals, UpsertTable
 from canvass.streaming.job import TableJob
-from canvass.streaming.state import NewestVersions, replacements
+from canvass.streaming.state import NewestVersions, Replacements
 
 _TALLY = {"eid": "string", "org_nid": "string", "votes": "bigint", "n_precincts": "bigint"}
 _FIRST_COUNT = {"inst_url": "string", "eid": "string", "sums": "array<struct<org_nid:string,votes:bigint>>"}
@@ -28,7 +28,8 @@ class LiveTally(TableJob):
 
     source = "page_revisions"
     seeded_from = ("result_cells", "precinct_meta")
-    output_mode = "append"
+    output_mode = "update"
+    versions = Replacements("inst_url", REVISION_ORDER)
 
     def __init__(self, scrape: Scrape, output: str):
         tally = RunningTotals(scrape.spark, f"{output}/live_tally", _TALLY, ["eid", "org_nid"])
@@ -52,10 +53,10 @@ class LiveTally(TableJob):
         self.table.add(INITIAL_BATCH, _booked(entries), {"rules": rulebook.rules})
         if not Rulebook.of_rows(self.table.note(INITIAL_BATCH)["rules"]).works_like(rulebook):
             raise RulesChangedError(f"{self.table.folder} was counted by other rules; start a new output folder")
-        return replacements(arrivals.drop("received_at"), seeds, "inst_url", REVISION_ORDER)
+        return self.versions.track(arrivals.drop("received_at"), seeds)
 
     def _store(self, changes: DataFrame, batch_no: int) -> None:
-        with temporary(changes) as replaced:
+        with temporary(self.versions.accepted(changes)) as replaced:
             sides = "stack(2, 1, newest.cells, -1, displaced.cells) AS (sign, cells)"
             versions, version = replaced.selectExpr("inst_url", "seed.eid", sides), F.struct("inst_url", "eid", "sign")
             votes = revisions.revised_votes(versions, self.scrape.rulebook, self.profile, page=version)

@@ -35,14 +35,8 @@ class NewestVersions:
         Args:
             seeds: a stream with one row of facts per key, which arrives whole in the first batch.
         """
-        version = F.struct(*self.order).alias("_version")
-        sightings, remembered = offers.select(self.key, version), ["_version"]
-        if seeds is not None:
-            facts = seeds.select(self.key, F.struct(*seeds.drop(self.key).columns).alias("seed"))
-            sightings, remembered = sightings.unionByName(facts, allowMissingColumns=True), ["_version", "seed"]
-        known = sightings.groupBy(self.key).agg(*(F.max(column).alias(column) for column in remembered))
-        passing = offers.select(self.key, version, F.struct("*").alias("_offer"))
-        return known.filter("_version IS NOT NULL").unionByName(passing, allowMissingColumns=True)
+        passing = offers.select(self.key, F.struct(*self.order).alias("_version"), F.struct("*").alias("_offer"))
+        return self._known(offers, seeds).unionByName(passing, allowMissingColumns=True)
 
     def accepted(self, batch: DataFrame) -> DataFrame:
         """Each key's newest offer, unless an earlier batch had a newer one, with its ``seed`` if seeds were given."""
@@ -51,6 +45,15 @@ class NewestVersions:
         winners = batch.groupBy(self.key).agg(newest, *(F.max(column).alias(column) for column in seed))
         return winners.filter("_offer IS NOT NULL").select("_offer.*", *seed)
 
+    def _known(self, offers: DataFrame, seeds: DataFrame | None) -> DataFrame:
+        """The newest ``_version`` so far, and the ``seed``, of each key that a batch has an offer for."""
+        sightings, remembered = offers.select(self.key, F.struct(*self.order).alias("_version")), ["_version"]
+        if seeds is not None:
+            facts = seeds.select(self.key, F.struct(*seeds.drop(self.key).columns).alias("seed"))
+            sightings, remembered = sightings.unionByName(facts, allowMissingColumns=True), ["_version", "seed"]
+        known = sightings.groupBy(self.key).agg(*(F.max(column).alias(column) for column in remembered))
+        return known.filter("_version IS NOT NULL")
+
 
 def _reduce_in_place(rows: DataFrame, key: str, value: str, aggregate: str) -> DataFrame:
     """One ``min`` or ``max`` per key and Arrow batch. Spark does no such thing before a custom stateful step."""
@@ -70,48 +73,49 @@ def _sortable(column: str, kind: str) -> Column:
     return F.lpad(F.hex(F.coalesce(number, F.lit(_SMALLEST)).bitwiseXOR(_SMALLEST)), _HEX_DIGITS, "0")
 
 
-def replacements(offers: DataFrame, seeds: DataFrame, key: str, order: Mapping[str, str]) -> DataFrame:
-    """A stream in append mode with one row for each key and batch that brings it a newer offer.
-
-    The state holds the whole newest offer, for a job that has to take back what it made of the one before.
-
-    Args:
-        seeds: a stream with one row of facts per key, which arrives whole in the first batch.
-        order: names and types of the integers and instants that order a key's offers.
+@dataclass(frozen=True)
+class Replacements(NewestVersions):
+    """Also remembers each key's whole newest offer, for a job that has to take back what it made of the one before.
 
-    Returns:
-        ``key``, its ``seed``, the ``newest`` offer, and the one that it has ``displaced``, which is null at first.
+    ``order`` may hold integers and instants only. Offers pass through a Python function, once per key and batch. Seeds
+    stay in the built-in aggregate, so a key that is never offered costs no Python at all.
     """
-    n_digits = _HEX_DIGITS * len(order)
 
-    def replace(group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seed, held = state.getOption or (None, "")
-        newest = held
-        for chunk in chunks:
-            for entry in chunk["entry"].array:
-                if entry.startswith("{"):
-                    seed = entry
-                elif entry[:n_digits] > newest[:n_digits]:
-                    newest = entry
-        state.update((seed, newest))
-        if newest != held:
-            change = (*group, seed, newest[n_digits:], held[n_digits:] or None)
-            yield pd.DataFrame([change], columns=[key, "seed", "newest", "displaced"])
-
-    # An entry is JSON that Python never parses. That of an offer follows its version.
-    content, facts = offers.drop(key, *order), seeds.drop(key)
-    versioned = F.concat(*(_sortable(*column) for column in order.items()), F.to_json(F.struct(*content.columns)))
-    entries = _reduce_in_place(offers.withColumn("entry", versioned), key, "entry", "max")
-    entries = entries.union(seeds.select(key, F.to_json(F.struct(*facts.columns))))
-    schemas = {"seed": facts.schema, "newest": content.schema, "displaced": content.schema}
-    changes = entries.groupBy(key).applyInPandasWithState(
-        replace,
-        f"{key} {dict(offers.dtypes)[key]}, seed string, newest string, displaced string",
-        "seed string, newest string",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return changes.withColumns({column: F.from_json(column, schema) for column, schema in schemas.items()})
+    def track(self, offers: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+        known = self._known(offers, seeds).drop("_version")
+        return known.unionByName(self._replace(offers), allowMissingColumns=True)
+
+    def accepted(self, batch: DataFrame) -> DataFrame:
+        """Each key with a newer offer: its ``seed``, that ``newest`` offer, and the one ``displaced``, if any."""
+        sides = (F.any_value(column, ignoreNulls=True).alias(column) for column in batch.drop(self.key).columns)
+        return batch.groupBy(self.key).agg(*sides).filter("newest IS NOT NULL")
+
+    def _replace(self, offers: DataFrame) -> DataFrame:
+        key, n_digits = self.key, _HEX_DIGITS * len(self.order)
+        columns = pd.Index([key, "newest", "displaced"])
+
+        def replace(group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            (held,) = state.getOption or ("",)
+            newest = max(max(chunk["entry"].array) for chunk in chunks)
+            if newest[:n_digits] > held[:n_digits]:
+                state.update((newest,))
+                yield pd.DataFrame([(*group, newest[n_digits:], held[n_digits:] or None)], columns=columns)
+
+        # An entry is a version, followed by JSON that Python never parses.
+        content, version = offers.drop(key, *self.order), (_sortable(*column) for column in self.order.items())
+        entries = offers.withColumn("entry", F.concat(*version, F.to_json(F.struct(*content.columns))))
+        changes = (
+            _reduce_in_place(entries, key, "entry", "max")
+            .groupBy(key)
+            .applyInPandasWithState(
+                replace,
+                f"{key} {dict(offers.dtypes)[key]}, newest string, displaced string",
+                "newest string",
+                "append",
+                GroupStateTimeout.NoTimeout,
+            )
+        )
+        return changes.withColumns({side: F.from_json(side, content.schema) for side in ("newest", "displaced")})
 
 
 def completion(members: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -109,7 +109,18 @@ def test_a_hot_page_reaches_the_state_reduced_and_the_state_is_sized_for_what_is
     running = job(Scrape(spark, inputs), str(tmp_path / "output"))
     query = running.start(expected_bytes=11 * INPUT_BYTES_PER_STATE_PARTITION)
     query.awaitTermination()
-    (state,) = query.lastProgress.stateOperators
-    assert (state.numShufflePartitions, state.numRowsTotal) == (11, 1)
+    operators = query.lastProgress.stateOperators
+    assert {(state.numShufflePartitions, state.numRowsTotal) for state in operators} == {(11, 1)}
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert rows_of(running.read().selectExpr("count(*)", CHANGED_PAGES[job])) == [(1, 1)]
+
+
+def test_only_revised_pages_pass_through_the_python_state_of_a_tally(spark, tmp_path):
+    revisions = second_batch(LiveTally, range(3))
+    inputs = write_inputs(tmp_path / "input", **first_inputs(LiveTally, 100), page_revisions=revisions)
+    tally = LiveTally(Scrape(spark, inputs), str(tmp_path / "output"))
+    query = tally.start()
+    query.awaitTermination()
+    held = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
+    assert held == {"stateStoreSave": 100, "applyInPandasWithState": 3}
+    assert sorted(rows_of(tally.read())) == [("unknown", "BLUE", 15, 3), ("unknown", "RED", 485, 97)]
