@@ -49,6 +49,9 @@ class Amendment:
             "dropped": self._dropped,
             "next_vote_number": base.next_vote_number(),
         }
+        self._added: dict[str, DataFrame] = {}
+        self._removed: dict[str, DataFrame] = {}
+        self._replaced: set[str] = set()
 
     @property
     def draft(self) -> Edition:
@@ -66,7 +69,8 @@ class Amendment:
 
     def add(self, name: str, rows: DataFrame) -> DataFrame:
         """Append rows to a table, and return them as stored."""
-        return self._extend(name, "added", rows, self.draft.parts(name))
+        self._added[name] = self._extend(name, "added", rows, self.draft.parts(name))
+        return self._added[name]
 
     def add_missing(self, name: str, rows: DataFrame, *identity: str) -> DataFrame:
         """Append the rows whose ``identity`` columns match no stored row, and return them as stored."""
@@ -75,8 +79,13 @@ class Amendment:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as stored."""
-        self._dropped.pop(name, None)
-        return self._extend(name, "replaced", rows, [])
+        self._replaced.add(name)
+        return self._start_over(name, rows)
+
+    def shrink(self, name: str, removed: DataFrame, remaining: DataFrame) -> None:
+        """Take rows out of a small table in which no key tells them apart."""
+        self._removed[name] = self.record(f"removed/{name}", conform(removed, STORED_COLUMNS[name]))
+        self._start_over(name, remaining)
 
     def remove(self, name: str, keys: KeySet, *columns: str) -> DataFrame:
         """Take out the rows whose ``columns`` hold one of the keys, and return them as recorded.
@@ -88,21 +97,31 @@ class Amendment:
         if touched := sorted(file_name for (file_name,) in found.select("_file").distinct().collect()):
             kept = keys.omit(stored.filter(sql.is_in(FILE_NAME, touched)), *columns)
             self._extend(name, "kept", kept, self.draft.parts(name))
-            self._dropped[name] = self.base.dropped(name) + touched
+            self._dropped[name], self._removed[name] = self.base.dropped(name) + touched, found
         return found.drop("_file")
 
-    def publish(self, violations: DataFrame | None = None, **settings: object) -> Edition:
-        """Store the constraint report, and make the edition the current one.
+    def publish(self, **settings: object) -> Edition:
+        """Bring the constraint report up to date, and make the edition the current one.
 
         Args:
-            violations: those of the changed model. Without them it is checked in full.
             settings: entries of the edition's note that have changed.
         """
-        if violations is None:
-            violations = constraints.find_violations(self.draft.tables(), ENTITIES)
-        self.replace(CONSTRAINT_REPORT, constraints.count_violations(self.replace(VIOLATIONS, violations), ENTITIES))
+        violations = self.replace(VIOLATIONS, self._violations())
+        self.replace(CONSTRAINT_REPORT, constraints.count_violations(violations, ENTITIES))
         return _publish(self.base, self._note | settings)
 
+    def _violations(self) -> DataFrame:
+        """They follow from the rows that came and went, unless one of the ten tables was replaced as a whole."""
+        if self._replaced & ENTITIES.keys():
+            return constraints.find_violations(self.draft.tables(), ENTITIES)
+        added, removed = ({name: log[name] for name in ENTITIES if name in log} for log in (self._added, self._removed))
+        known = self.base.table(VIOLATIONS)
+        return constraints.violations_after_change(self.base.tables(), known, ENTITIES, added, removed)
+
+    def _start_over(self, name: str, rows: DataFrame) -> DataFrame:
+        self._dropped.pop(name, None)
+        return self._extend(name, "replaced", rows, [])
+
     def _extend(self, name: str, role: str, rows: DataFrame, parts: list[str]) -> DataFrame:
         stored = self.record(f"{role}/{name}", conform(rows, STORED_COLUMNS[name]))
         self._parts[name] = [*parts, f"{self._folder}/{role}/{name}"]

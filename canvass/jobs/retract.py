@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from canvass.jobs.amendments import Amendment, OnWritten, remove_unused_organizations
 from canvass.jobs.releases import Edition
 from canvass.operators.key_sets import KeySet
-from canvass.plans.model import ENTITIES, PLACES, PRECINCT_SOURCES, QUARANTINE, SUMMARY_SOURCES, VOTE_SOURCES
+from canvass.plans.model import PLACES, PRECINCT_SOURCES, QUARANTINE, SUMMARY_SOURCES, VOTE_SOURCES
 from canvass.plans.precincts import PLACE
 from canvass.session import run_together
 
@@ -39,7 +39,7 @@ def retract_day(spark: SparkSession, folder: str, day: datetime, on_written: OnW
     run_together(spark, (partial(amendment.remove, name, pages, column) for name, column in _PAGE_COLUMNS.items()))
     elections, is_retracted = base.table("election"), F.col("start_date") == date
     steps = [
-        partial(_shrink, amendment, "election", elections.filter(is_retracted), elections.filter(~is_retracted)),
+        partial(amendment.shrink, "election", elections.filter(is_retracted), elections.filter(~is_retracted)),
         partial(remove_unused_organizations, amendment, amendment.draft.removed("vote_record").select("org_nid")),
         partial(_remove_runs, amendment),
         partial(_remove_places, amendment),
@@ -48,12 +48,6 @@ def retract_day(spark: SparkSession, folder: str, day: datetime, on_written: OnW
     return amendment.publish()
 
 
-def _shrink(amendment: Amendment, name: str, removed: DataFrame, remaining: DataFrame) -> None:
-    """Replace a small table whose rows no key tells apart."""
-    amendment.record(f"removed/{name}", ENTITIES[name].project(removed))
-    amendment.replace(name, remaining)
-
-
 def _unsupported(amendment: Amendment, name: str, *columns: str) -> KeySet:
     """The values of some SQL expressions that only the removed rows of a table had."""
     draft = amendment.draft
@@ -69,6 +63,6 @@ def _remove_runs(amendment: Amendment) -> None:
 def _remove_places(amendment: Amendment) -> None:
     """Places go by their names, since the keys of two of them can collide."""
     removed = amendment.remove(PLACES, _unsupported(amendment, PRECINCT_SOURCES, *PLACE), *PLACE)
-    _shrink(amendment, "district_hierarchy", removed, amendment.draft.table(PLACES))
+    amendment.shrink("district_hierarchy", removed, amendment.draft.table(PLACES))
     units = _unsupported(amendment, PLACES, "stack(2, parent_gid, region_name, child_gid, main_name)")
     amendment.remove("geographical_unit", units, "gid", "name")

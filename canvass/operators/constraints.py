@@ -63,19 +63,40 @@ def _checks(entities: Mapping[str, Entity]) -> list[_Check]:
     return checks
 
 
-def _table_sightings(rows: DataFrame, checks: Iterable[_Check]) -> DataFrame:
+def _table_sightings(rows: DataFrame, checks: Iterable[_Check], sign: int) -> DataFrame:
     seen = ", ".join(
         f"IF({column} IS {'' if rule == 'null_value' else 'NOT'} NULL, "
-        f"named_struct('domain', '{domain}', 'slot', {slot}, 'value', string({column}), 'n_rows', 1L), NULL)"
+        f"named_struct('domain', '{domain}', 'slot', {slot}, 'value', string({column}), 'n_rows', {sign}L), NULL)"
         for _, column, rule, domain, slot in checks
     )
     return rows.selectExpr(f"inline(array({seen}))").dropna(subset="domain")
 
 
-def _sightings(tables: Mapping[str, DataFrame], checks: list[_Check]) -> DataFrame:
-    """One row of ``domain``, ``slot``, ``value`` and ``n_rows`` for each value that one of the checks has to count."""
+def _sightings(tables: Mapping[str, DataFrame], checks: list[_Check], sign: int = 1) -> list[DataFrame]:
+    """Per table, a row of ``domain``, ``slot``, ``value`` and ``n_rows`` for each value that a check has to count."""
     by_table = groupby(checks, lambda check: check.table_name)
-    return union_all(_table_sightings(tables[name], own) for name, own in by_table)
+    return [_table_sightings(tables[name], own, sign) for name, own in by_table if name in tables]
+
+
+def _stored_sightings(stored: Mapping[str, DataFrame], checks: list[_Check], wanted: DataFrame) -> list[DataFrame]:
+    """The sightings of the ``wanted`` values. Parquet statistics rule out the files beyond each domain's range."""
+    values = materialize(wanted.select("domain", "value").dropna().distinct())
+    extents = values.groupBy("domain").agg(F.min("value"), F.max("value"), joins.broadcast_bytes(values)).collect()
+    ranges = {domain: (first, last) for domain, first, last, _ in extents}
+    in_range = [
+        stored[name]
+        .selectExpr(f"'{domain}' AS domain", f"{slot} AS slot", f"string({column}) AS value", "1L AS n_rows")
+        .filter(F.col("value").between(*ranges[domain]))
+        for name, column, _, domain, slot in checks
+        if domain in ranges
+    ]
+    if in_range and sum(n_bytes for *_, n_bytes in extents) <= joins.MAX_BROADCAST_BYTES:
+        return [union_all(in_range).join(F.broadcast(values), ["domain", "value"], "left_semi")]
+    if in_range and any(check.slot for check in checks):
+        counted = union_all(in_range).groupBy("domain", "slot", "value").agg(F.sum("n_rows").alias("n_rows"))
+        return [counted.join(values.hint("merge"), ["domain", "value"], "left_semi")]
+    # The other keys in range are unique, so counting them does no harm where a join would shuffle them anyway.
+    return in_range
 
 
 def _with_check(rows: DataFrame, checks: list[_Check], *known: str) -> DataFrame:
@@ -111,38 +132,38 @@ def find_violations(tables: Mapping[str, DataFrame], entities: Mapping[str, Enti
     value, so a value that most rows point to is reduced to a count before the shuffle.
     """
     checks = _checks(entities)
-    return _violations(_sightings(tables, checks), checks)
+    return _violations(union_all(_sightings({name: tables[name] for name in entities}, checks)), checks)
 
 
-def violations_after_adding(
-    added: Mapping[str, DataFrame], stored: Mapping[str, DataFrame], known: DataFrame, entities: Mapping[str, Entity]
+def violations_after_change(
+    stored: Mapping[str, DataFrame],
+    known: DataFrame,
+    entities: Mapping[str, Entity],
+    added: Mapping[str, DataFrame],
+    removed: Mapping[str, DataFrame],
 ) -> DataFrame:
-    """What :func:`find_violations` would give once rows are added to tables whose violations are ``known``.
+    """What :func:`find_violations` would give once tables whose violations are ``known`` gain and lose some rows.
 
-    No stored foreign key is read: those without a target are among the known violations, where a new key heals them.
-    Stored keys are read only within the range of the values at stake, and only matching ones are counted.
+    Stored keys are counted only for the values at stake, and stored foreign keys only where their target is removed.
+    Those without a target are among the known violations already, where a new key or a removal heals them. A key
+    that is removed and added again, as in an update, counts as untouched.
 
     Args:
-        added: they are read several times, so they should be stored.
+        stored: the tables before the change.
+        added, removed: the rows of the tables that gain or lose any. They are read several times, so store them.
     """
+    if not added and not removed:
+        return known
     checks = _checks(entities)
-    new = _sightings(added, checks)
-    old = _with_check(known, checks, "table_name", "column_name", "rule").select(*new.columns)
-    at_stake = materialize(new.union(old.filter("slot = 0")).select("domain", "value").dropna().distinct())
-    ranges = at_stake.groupBy("domain").agg(F.min("value"), F.max("value"), joins.broadcast_bytes(at_stake)).collect()
-
-    sightings = [new, old.filter("slot > 0")]
-    if ranges:
-        keys = union_all(
-            stored[name]
-            .selectExpr(f"'{name}' AS domain", "0 AS slot", f"string({entities[name].key}) AS value", "1L AS n_rows")
-            .filter(F.col("value").between(first, last))
-            for name, first, last, _ in ranges
-        )
-        # The other keys in range are unique, so counting them does no harm where a join would shuffle them anyway.
-        if sum(n_bytes for *_, n_bytes in ranges) <= joins.MAX_BROADCAST_BYTES:
-            keys = keys.join(F.broadcast(at_stake), ["domain", "value"], "left_semi")
-        sightings.append(keys)
+    keys, references = ([check for check in checks if check.rule == rule] for rule in ("duplicate_key", "orphan"))
+    changes = union_all([*_sightings(added, checks), *_sightings(removed, checks, sign=-1)])
+    old = _with_check(known, checks, "table_name", "column_name", "rule").select(*changes.columns)
+
+    at_stake = changes.filter("slot = 0 OR n_rows > 0").union(old.filter("slot = 0"))
+    sightings = [changes, old.filter("slot > 0"), *_stored_sightings(stored, keys, at_stake)]
+    if removed:
+        balances = changes.filter("slot = 0").groupBy("domain", "value").agg(F.sum("n_rows").alias("balance"))
+        sightings += _stored_sightings(stored, references, balances.filter("balance < 0"))
     return _violations(union_all(sightings), checks)
 
 

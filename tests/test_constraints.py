@@ -1,4 +1,4 @@
-"""Keeping the list of violations current as rows are added, and recovering rejected counts."""
+"""Keeping the list of violations current as rows come and go, and recovering rejected counts."""
 
 import random
 from collections import Counter
@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from canvass.operators import joins
-from canvass.operators.constraints import Entity, find_violations, violations_after_adding
+from canvass.operators.constraints import Entity, find_violations, violations_after_change
 from canvass.queries.quality import recover_rejected_counts
 from canvass.sources.tables import ddl, materialize
 from tests.support.awkward import LIST
@@ -44,7 +44,7 @@ def test_violations_kept_current_batch_by_batch_equal_a_full_check(spark, monkey
     known = find_violations(stored(spark, tables), ENTITIES)
     for letters, n_rows in (("abcdefghijkl", 9), ("", 0), ("efgh", 3), ("abcdefghijklmnop", 12)):
         added = {name: [tuple(chance.choices([*letters, None], k=2)) for _ in range(n_rows)] for name in ENTITIES}
-        known = materialize(violations_after_adding(stored(spark, added), stored(spark, tables), known, ENTITIES))
+        known = materialize(violations_after_change(stored(spark, tables), known, ENTITIES, stored(spark, added), {}))
         tables = {name: tables[name] + added[name] for name in ENTITIES}
         assert_same_rows(known, plain_violations(tables))
     assert_same_rows(find_violations(stored(spark, tables), ENTITIES), plain_violations(tables))
@@ -55,12 +55,43 @@ def test_of_the_stored_tables_only_keys_in_the_range_of_the_new_values_are_read(
     rows = {"team": [], "player": [("p700", "red"), ("p701", "blue")]}
     added = {name: spark.createDataFrame(rows[name], old[name].schema) for name in ENTITIES}
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        after = violations_after_adding(added, old, materialize(find_violations(old, ENTITIES)), ENTITIES)
+        after = violations_after_change(old, materialize(find_violations(old, ENTITIES)), ENTITIES, added, {})
         (scan,) = (line for line in final_plan(after).splitlines() if "FileScan parquet [pid" in line)
     assert "GreaterThanOrEqual(pid,p700), LessThanOrEqual(pid,p701)" in scan and scan.endswith("struct<pid:string>")
     assert_same_rows(after, [("player", "team_tid", "orphan", "blue", 1)])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_violations_kept_current_through_removals_and_updates_equal_a_full_check(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    chance = random.Random(5)
+
+    def draw(n_rows: int) -> dict[str, list[tuple]]:
+        return {name: [tuple(chance.choices([*"abcdefghijkl", None], k=2)) for _ in range(n_rows)] for name in ENTITIES}
+
+    tables = draw(20)
+    known = materialize(find_violations(stored(spark, tables), ENTITIES))
+    for n_added, n_removed in ((0, 8), (6, 7), (0, 11)):
+        added, removed = draw(n_added), {name: chance.sample(tables[name], n_removed) for name in ENTITIES}
+        before, *change = (stored(spark, rows) for rows in (tables, added, removed))
+        known = materialize(violations_after_change(before, known, ENTITIES, *change))
+        for name in ENTITIES:
+            tables[name] = [*(Counter(tables[name]) - Counter(removed[name])).elements(), *added[name]]
+        assert_same_rows(known, plain_violations(tables))
+    assert known.isEmpty()
+
+
+@pytest.mark.parametrize("is_update", [False, True])
+def test_stored_references_are_read_only_for_a_key_that_is_lost(spark, is_update):
+    old = stored(spark, {"team": [("blue", None), ("red", None)], "player": [("p1", "red"), ("p2", "red")]})
+    known, red = materialize(find_violations(old, ENTITIES)), {"team": materialize(old["team"].filter("tid = 'red'"))}
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.adaptive.enabled": "false"}):
+        after = violations_after_change(old, known, ENTITIES, red if is_update else {}, red)
+        scans = [line for line in final_plan(after).splitlines() if "FileScan parquet [team_tid" in line]
+    assert ["LessThanOrEqual(team_tid,red)" in scan for scan in scans] == ([] if is_update else [True])
+    assert_same_rows(after, [] if is_update else [("player", "team_tid", "orphan", "red", 2)])
+
+
 def test_every_outcome_of_recovering_a_count(spark, tmp_path):
     # Made-up pages with deliberately unreadable counts: their totals, their other counts, and what must come of them.
     big = 10**18 - 1
