@@ -5,15 +5,17 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canvass.jobs.append import append_batch, split_by_day
+from canvass.jobs.append import MAX_POLLING_DAYS, append_batch, split_by_day
 from canvass.jobs.load import Load, interrupt_after
 from canvass.jobs.releases import Edition, Release
+from canvass.jobs.retract import retract_day
 from canvass.operators.reshape import union_all
 from canvass.plans import quality, recovery
-from canvass.plans.model import CONSTRAINT_REPORT
+from canvass.plans.model import CONSTRAINT_REPORT, VIOLATIONS
 from canvass.plans.scrape import Scrape
 from canvass.profiles import DEFAULT, Profile
 from canvass.sources.files import scratch_folder
+from canvass.sources.tables import collect_bounded
 
 
 def check_constraints(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
@@ -23,6 +25,13 @@ def check_constraints(spark: SparkSession, folder: str, profile: Profile = DEFAU
     return Edition.current(spark, output).table(CONSTRAINT_REPORT)
 
 
+def constraint_violations(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
+    """Every value that breaks one of the loaded model's constraints, with the number of rows that hold it."""
+    output = scratch_folder(spark)
+    Load(Scrape(spark, folder, profile), output).run()
+    return Edition.current(spark, output).table(VIOLATIONS)
+
+
 def constraint_history(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """Grow the model day by day, the last with a stop midway, and report the violations that each day brought."""
     undated, batches = split_by_day(Scrape(spark, folder, profile))
@@ -44,6 +53,22 @@ def constraint_history(spark: SparkSession, folder: str, profile: Profile = DEFA
     return reports.withColumn("n_new", F.col("n_violations") - before).dropna(subset="held_date")
 
 
+def retract_repeat_polls(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
+    """Take each day that repeats an earlier day's election key out of the model, and report the violations healed."""
+    output = scratch_folder(spark)
+    Load(Scrape(spark, folder, profile), output).run()
+    loaded, same_key = Edition.current(spark, output), Window.partitionBy("eid")
+    elections = loaded.table("election").withColumn("first_date", F.min("start_date").over(same_key))
+    repeats = elections.filter("start_date > first_date").select("start_date").distinct()
+    for (day,) in sorted(collect_bounded(repeats, MAX_POLLING_DAYS, "repeat polls")):
+        retract_day(spark, output, day)
+
+    before = loaded.table(CONSTRAINT_REPORT).withColumnRenamed("n_violations", "n_before")
+    after = Edition.current(spark, output).table(CONSTRAINT_REPORT).withColumnRenamed("n_violations", "n_after")
+    compared = before.join(after, ["table_name", "column_name", "rule"])
+    return compared.withColumn("n_healed", F.col("n_before") - F.col("n_after"))
+
+
 def recover_rejected_counts(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """The unreadable vote counts, worked out from their page's valid ballots, or with the reason why they can't be."""
     scrape = Scrape(spark, folder, profile).staged()

@@ -1,62 +1,9 @@
--- uses: election, geographical_unit, district_hierarchy, election_precinct, party, candidate
-WITH texts AS (
-    SELECT 'election' AS table_name, [COLUMNS(*)::VARCHAR] AS '\0' FROM election
-    UNION ALL BY NAME SELECT 'geographical_unit' AS table_name, [gid] AS gid FROM geographical_unit
-    UNION ALL BY NAME SELECT 'district_hierarchy' AS table_name, [COLUMNS(*)] AS '\0' FROM district_hierarchy
-    UNION ALL BY NAME SELECT 'election_precinct' AS table_name,
-        [COLUMNS(* EXCLUDE (eligible_voters))::VARCHAR] AS '\0' FROM election_precinct
-    UNION ALL BY NAME SELECT 'vote_record' AS table_name, [COLUMNS(*)::VARCHAR] AS '\0' FROM vote_record
-    UNION ALL BY NAME SELECT 'nominating_organization' AS table_name, [nid] AS nid FROM nominating_organization
-    UNION ALL BY NAME SELECT 'party' AS table_name, [pid] AS pid FROM party
-    UNION ALL BY NAME SELECT 'affiliation' AS table_name, [COLUMNS(*)] AS '\0' FROM affiliation
-    UNION ALL BY NAME SELECT 'candidate_run' AS table_name, [COLUMNS(*)] AS '\0' FROM candidate_run
-    UNION ALL BY NAME SELECT 'candidate' AS table_name, [cid] AS cid FROM candidate
-), fields AS (
-    SELECT table_name, column_name, boxed[1] AS value
-    FROM (UNPIVOT texts ON COLUMNS(* EXCLUDE (table_name)) INTO NAME column_name VALUE boxed)
-), declared(table_name, column_name, is_key, target) AS (VALUES
-    ('election', 'eid', true, NULL),
-    ('election', 'is_individual', false, NULL),
-    ('election', 'start_date', false, NULL),
-    ('geographical_unit', 'gid', true, NULL),
-    ('district_hierarchy', 'parent_gid', false, 'geographical_unit'),
-    ('district_hierarchy', 'child_gid', false, 'geographical_unit'),
-    ('election_precinct', 'pid', true, NULL),
-    ('election_precinct', 'name', false, NULL),
-    ('election_precinct', 'geo_info', false, NULL),
-    ('election_precinct', 'external_votes', false, NULL),
-    ('election_precinct', 'geo_parent_gid', false, 'geographical_unit'),
-    ('election_precinct', 'election_eid', false, 'election'),
-    ('vote_record', 'vid', true, NULL),
-    ('vote_record', 'vote_count', false, NULL),
-    ('vote_record', 'org_nid', false, 'nominating_organization'),
-    ('vote_record', 'precinct_pid', false, 'election_precinct'),
-    ('nominating_organization', 'nid', true, NULL),
-    ('party', 'pid', true, NULL),
-    ('affiliation', 'party_pid', false, 'party'),
-    ('affiliation', 'org_nid', false, 'nominating_organization'),
-    ('candidate_run', 'vote_vid', false, 'vote_record'),
-    ('candidate_run', 'candidate_cid', false, 'candidate'),
-    ('candidate', 'cid', true, NULL)
-), keys AS (
-    SELECT table_name, value, count(*) AS n
-    FROM fields JOIN declared USING (table_name, column_name)
-    WHERE is_key AND value IS NOT NULL
-    GROUP BY ALL
-), violations AS (
-    SELECT table_name, column_name, 'null_value' AS rule FROM fields WHERE value IS NULL
-    UNION ALL
-    SELECT table_name, column_name, 'duplicate_key' FROM keys JOIN declared USING (table_name) WHERE is_key AND n > 1
-    UNION ALL
-    SELECT f.table_name, f.column_name, 'orphan'
-    FROM (FROM fields JOIN declared USING (table_name, column_name)) f
-    ANTI JOIN keys ON keys.table_name = f.target AND keys.value = f.value
-    WHERE f.target IS NOT NULL AND f.value IS NOT NULL
-), checks AS (
-    SELECT table_name, column_name, 'null_value' AS rule FROM declared
-    UNION ALL SELECT table_name, column_name, 'duplicate_key' FROM declared WHERE is_key
-    UNION ALL SELECT table_name, column_name, 'orphan' FROM declared WHERE target IS NOT NULL
+-- uses: constraint_violations
+WITH checks AS (
+    SELECT table_name, column_name, 'null_value' AS rule FROM declared_columns
+    UNION ALL SELECT table_name, column_name, 'duplicate_key' FROM declared_columns WHERE is_key
+    UNION ALL SELECT table_name, column_name, 'orphan' FROM declared_columns WHERE target IS NOT NULL
 )
-SELECT checks.*, count(violations.rule) AS n_violations
-FROM checks LEFT JOIN violations USING (table_name, column_name, rule)
+SELECT checks.*, coalesce(sum(if(found.rule = 'duplicate_key', 1, n_rows)), 0)::BIGINT AS n_violations
+FROM checks LEFT JOIN constraint_violations found USING (table_name, column_name, rule)
 GROUP BY ALL
