@@ -103,7 +103,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as it is read back from archives in which equal payloads are stored once."""
     archives = f"{files.scratch_folder(spark)}/archives"
-    warc.write_archives(read(spark, folder, "pages"), archives, segment_bytes=WARC_SEGMENT_BYTES)
+    warc.write_archives(read(spark, folder, "pages"), archives, segment_bytes=WARC_SEGMENT_BYTES, rename=False)
     index = warc.payload_index(warc.read_archives(spark, archives))
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

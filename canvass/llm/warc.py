@@ -27,6 +27,8 @@ ARCHIVE_BYTES = 64 * 1024**2
 
 _BATCH_BYTES = 4 * 1024**2
 _CONCURRENT_RENAMES = 64
+# Spark's writer lets us choose how the name of a file starts, but not how it ends.
+_PART_NAME = "warc-gz-part"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 # The name that the standard gives to revisits of an identical payload.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -123,6 +125,7 @@ def write_archives(
     archive_bytes: int = ARCHIVE_BYTES,
     compression_level: int = 1,
     date: datetime | None = None,
+    rename: bool = True,
 ) -> None:
     """Store each row of ``page_id``, ``url`` and ``html`` as a record in ``*.warc.gz`` files in a new folder.
 
@@ -131,6 +134,9 @@ def write_archives(
     continuation records, possibly in the next file. Each record is a gzip member of its own. Spark's file
     committer publishes the files, so a retried task leaves nothing twice.
 
+    The usual file names, which other tools expect, take one rename each. Without ``rename`` the files keep the names
+    under which the tasks committed them, and :func:`read_archives` takes those as well.
+
     A null ``html`` is an empty payload, a null ``url`` or ``page_id`` is left out of the header, and line ends
     in a URL are percent-encoded. Repeated rows give identical records, ids included. Other columns are ignored,
     and an empty table gives no records.
@@ -153,10 +159,12 @@ def write_archives(
     writer = _Writer(timestamp, segment_bytes, chunk_bytes, compression_level)
     members = map_batches(records, writer.write, "member binary").select(F.col("member").cast("string"))
     records_per_file = math.ceil(archive_bytes / (mean_bytes + len(_HTTP_HEAD)))
-    members.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
-    parts = files.find(spark, f"{folder}/part-*.txt")
-    with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
-        list(pool.map(lambda part: files.move(spark, part, part.removesuffix(".txt") + ".warc.gz"), parts))
+    options = {"maxRecordsPerFile": records_per_file, "mapreduce.output.basename": _PART_NAME}
+    members.write.options(**options).text(folder, compression="none", lineSep="\0")
+    if rename:
+        parts = files.find(spark, f"{folder}/{_PART_NAME}-*.txt")
+        with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+            list(pool.map(lambda part: files.move(spark, part, part.removesuffix(".txt") + ".warc.gz"), parts))
 
 
 def _payload(record_type: str | None, content_type: str | None, block: bytes | None) -> bytes | None:
@@ -212,7 +220,7 @@ def _reassemble(segments: DataFrame) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the ``*.warc`` and ``*.warc.gz`` files under a path, each of at most 2 GB.
+    """The records under a path, in ``*.warc``, ``*.warc.gz`` or files of :func:`write_archives`, of at most 2 GB each.
 
     Segments may lie in any files and in any order. They are grouped by their origin, ordered by number and
     held against the declared total length; identical copies of a segment count once. Only segments are
@@ -224,7 +232,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         framing, null for a revisit; and a ``problem`` where there is no payload for another reason:
         ``truncated``, ``missing_segment``, ``wrong_length`` or ``bad_framing``.
     """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    names = f"{{*.warc,*.warc.gz,{_PART_NAME}-*.txt}}"
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=True)
     archives, schema = reader.load(path).select("content"), from_arrow_schema(_RECORD).toDDL()
     whole, segments = (map_batches(archives, partial(_scan, segments=wanted), schema) for wanted in (False, True))
     records = whole.select(*_HEADER, "content", "problem").unionByName(_reassemble(segments))
