@@ -71,8 +71,9 @@ def salted_join(
 
 
 def broadcast_bytes(table: DataFrame) -> Column:
-    """An aggregate: what the rows of a flat table take in a broadcast hash table."""
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    """An aggregate: what the rows of a table take in a broadcast hash table. A nested value counts as its text."""
+    varying = (name for name, kind in table.dtypes if kind.startswith(("string", "binary", "struct", "array", "map")))
+    texts = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying]
     return F.coalesce(F.sum(sum(texts, F.lit(_BROADCAST_ROW_BYTES))), F.lit(0))
 
 
@@ -84,7 +85,7 @@ def lookup_join(
     how: str = "inner",
     table_bytes: int | None = None,
 ) -> DataFrame:
-    """Join a flat table that has few rows per key onto rows in which a key may be hot.
+    """Join a table that has few rows per key onto rows in which a key may be hot.
 
     The table is measured first, unless its :func:`broadcast_bytes` are given. A small one is broadcast, so that
     the rows are not shuffled at all; a larger one is joined with the hot keys salted. Neither way depends on the

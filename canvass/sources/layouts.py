@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from canvass.functions import sql
-from canvass.operators.joins import attach
+from canvass.operators.joins import lookup_join
 from canvass.operators.ordering import number_rows
 from canvass.sources.inputs import SCHEMAS, declared_columns, read_files
 
@@ -27,10 +27,10 @@ def _with_table_numbers(cells: DataFrame) -> DataFrame:
         return cells.withColumn("table_no", F.lit(0))
     if len(further) == 1 and isinstance(cells.schema[further[0]].dataType, IntegralType):
         return cells.withColumn("table_no", F.coalesce(*markers, F.lit(_BEFORE_ALL_TABLES)))
-    declared = (column for column in cells.columns if column not in further)
+    declared = [column for column in cells.columns if column not in further]
     marked = cells.select(*declared, F.struct(*markers).alias("marker"))
     numbers = number_rows(marked.select("marker").distinct(), ["marker"])
-    return attach(marked, numbers.withColumnRenamed("number", "table_no"), ["marker"])
+    return lookup_join(marked, numbers.withColumnRenamed("number", "table_no"), "marker", declared)
 
 
 @dataclass(frozen=True)

@@ -121,6 +121,16 @@ def test_a_lookup_broadcasts_only_a_small_table(spark, monkeypatch, keep, max_by
     assert_same_rows(filtered, [row for row in rows_of(rows) if (row[0] != "1") == keep])
 
 
+@pytest.mark.parametrize("n_letters, is_shuffled", [(1, False), (2000, True)])
+def test_a_lookup_measures_nested_keys_and_matches_their_null_fields(spark, monkeypatch, n_letters, is_shuffled):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    key = f"struct(repeat('x', {n_letters}) AS name, nullif(id % 2, 0) AS part) AS key"
+    rows, numbers = spark.range(6).selectExpr(key, "id"), spark.range(2).selectExpr(key, "id AS number")
+    joined = joins.lookup_join(rows, numbers, "key", ["id"]).select("id", "number")
+    assert ("SortMergeJoin" in final_plan(joined)) == is_shuffled
+    assert_same_rows(joined, [(n, n % 2) for n in range(6)])
+
+
 def test_numbers_have_no_gaps_across_partitions(spark, chance):
     rows = [(chance.choice(["hot", "hot", "é", "z", "😀", "～"]), chance.randrange(300)) for _ in range(1000)]
     numbered = ordering.number_rows(spark.createDataFrame(rows, "a string, b int"), ["a", "b"], start=5)
