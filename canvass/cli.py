@@ -18,10 +18,11 @@ from canvass.jobs.export import export_results
 from canvass.jobs.harvest import Harvest
 from canvass.jobs.load import Load, with_loaded_votes
 from canvass.jobs.migrate import migrate_rules, rule_changes
-from canvass.jobs.releases import IncompleteModelError, Release, read_model
+from canvass.jobs.recount import recount_pages, vote_changes
+from canvass.jobs.releases import Edition, IncompleteModelError, Release, read_model
 from canvass.jobs.retract import retract_day
-from canvass.operators.constraints import check_constraints
-from canvass.plans.model import CONSTRAINT_REPORT, ENTITIES
+from canvass.operators.constraints import check_constraints, compare_violations
+from canvass.plans.model import CONSTRAINT_REPORT, ENTITIES, VIOLATIONS
 from canvass.plans.scrape import Scrape
 from canvass.profiles import DEFAULT, Measures, ProfileError, RulesChangedError
 from canvass.profiles.hungarian import HUNGARIAN
@@ -137,6 +138,17 @@ def _append(options: argparse.Namespace) -> None:
     _show(row_counts(append_batch(_scrape(options), options.output, f"append {options.input}").tables()))
 
 
+def _recount(options: argparse.Namespace) -> None:
+    """Take the input's page revisions into a loaded model, and show the votes and violations that this changes."""
+    feed = _scrape(options)
+    base = Edition.current(feed.spark, options.output)
+    if (edition := recount_pages(feed, options.output, f"recount {options.input}")) == base:
+        print("no revision is newer than the model")
+        return
+    _show(vote_changes(edition))
+    _show(compare_violations(base.table(VIOLATIONS), edition.table(VIOLATIONS)).filter("rows_before != rows_after"))
+
+
 def _retract(options: argparse.Namespace) -> None:
     """Take a polling day out of the model in the input folder, with every row that only it supported."""
     _show(row_counts(retract_day(build_session(options.master), options.input, options.day).tables()))
@@ -218,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("history", _history, writes=False)
     command("append", _append)
+    command("recount", _recount)
     command("retract", _retract, writes=False).add_argument("day", type=datetime.fromisoformat, help="as 2007-06-03")
     command("migrate", _migrate)
     command("check", _check, writes=False)

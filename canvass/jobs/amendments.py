@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from canvass.functions import sql
 from canvass.jobs.releases import EDITIONS, FILE_NAME, Edition, Release
 from canvass.operators import constraints
 from canvass.operators.key_sets import KeySet
-from canvass.plans import model
-from canvass.plans.model import CONSTRAINT_REPORT, ENTITIES, STORED_COLUMNS, VIOLATIONS
+from canvass.plans import cells, model, summaries
+from canvass.plans.model import CONSTRAINT_REPORT, EDITION_COLUMNS, ENTITIES, VIOLATIONS, VOTE_SOURCES
+from canvass.profiles import Rulebook
 from canvass.session import run_together
 from canvass.sources import files
-from canvass.sources.tables import conform, read_table
+from canvass.sources.tables import conform, materialize, read_table
 
 AMENDMENTS = "amendments"
 
@@ -58,6 +60,12 @@ class Amendment:
         """The model with the changes made so far."""
         return Edition(self.base.release, self.base.number + 1, self._note)
 
+    def number_votes(self, votes: DataFrame) -> DataFrame:
+        """Give vote cells the next ids that have never been given out."""
+        numbered = cells.number_votes(votes, self._note["next_vote_number"])
+        self._note["next_vote_number"] += numbered.count()
+        return numbered
+
     def record(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table to the amendment's folder, unless an earlier run did, and return it as stored."""
         release, part = self.base.release, f"{self._folder}/{name}"
@@ -84,7 +92,7 @@ class Amendment:
 
     def shrink(self, name: str, removed: DataFrame, remaining: DataFrame) -> None:
         """Take rows out of a small table in which no key tells them apart."""
-        self._removed[name] = self.record(f"removed/{name}", conform(removed, STORED_COLUMNS[name]))
+        self._removed[name] = self.record(f"removed/{name}", conform(removed, EDITION_COLUMNS[name]))
         self._start_over(name, remaining)
 
     def remove(self, name: str, keys: KeySet, *columns: str) -> DataFrame:
@@ -93,6 +101,8 @@ class Amendment:
         Only the files that hold such a row are written again, and only their names leave the executors.
         """
         stored = self.base.table(name)
+        if not self.base.parts(name):
+            return stored
         found = self.record(f"removed/{name}", keys.pick(stored.select("*", F.col(FILE_NAME).alias("_file")), *columns))
         if touched := sorted(file_name for (file_name,) in found.select("_file").distinct().collect()):
             kept = keys.omit(stored.filter(sql.is_in(FILE_NAME, touched)), *columns)
@@ -123,7 +133,7 @@ class Amendment:
         return self._extend(name, "replaced", rows, [])
 
     def _extend(self, name: str, role: str, rows: DataFrame, parts: list[str]) -> DataFrame:
-        stored = self.record(f"{role}/{name}", conform(rows, STORED_COLUMNS[name]))
+        stored = self.record(f"{role}/{name}", conform(rows, EDITION_COLUMNS[name]))
         self._parts[name] = [*parts, f"{self._folder}/{role}/{name}"]
         return stored
 
@@ -162,3 +172,43 @@ def remove_unused_organizations(amendment: Amendment, names: DataFrame) -> None:
     members = amendment.remove("affiliation", unused, "org_nid").select("party_pid")
     remaining = amendment.draft.table("affiliation").select("party_pid")
     amendment.remove("party", KeySet.of_difference(members, remaining), "pid")
+
+
+def add_votes(amendment: Amendment, votes: DataFrame) -> None:
+    """Add vote cells as records with new ids, with their runs and the organizations and candidates that are new."""
+    numbered = amendment.number_votes(votes)
+    steps = [
+        partial(add_organizations, amendment, numbered),
+        partial(amendment.add, VOTE_SOURCES, numbered),
+        partial(amendment.add, "vote_record", numbered),
+        partial(amendment.add, "candidate_run", model.candidate_run(numbered)),
+        partial(amendment.add_missing, "candidate", model.candidate(numbered), "cid"),
+    ]
+    run_together(amendment.spark, steps)
+
+
+def unsupported(amendment: Amendment, name: str, *columns: str) -> KeySet:
+    """The values of some SQL expressions that only the removed rows of a table had."""
+    draft = amendment.draft
+    return KeySet.of_difference(draft.removed(name).selectExpr(*columns), draft.table(name).selectExpr(*columns))
+
+
+def remove_runs(amendment: Amendment) -> None:
+    """Remove the runs of the removed votes, and the candidates that only they had."""
+    records = amendment.draft.removed(VOTE_SOURCES).filter("candidate_cid IS NOT NULL")
+    amendment.remove("candidate_run", KeySet.of(records.select("vid")), "vote_vid")
+    amendment.remove("candidate", unsupported(amendment, "candidate_run", "candidate_cid"), "cid")
+
+
+def update_electorates(
+    amendment: Amendment, precincts: DataFrame, readings: DataFrame, rulebook: Rulebook
+) -> DataFrame:
+    """Give stored precincts the electorate that their readings state. Returns the changed ones, with ``old_voters``."""
+    electorates = summaries.electorates(readings, rulebook, amendment.base.vocabulary).toDF("pid", "eligible_voters")
+    recounted = precincts.withColumnRenamed("eligible_voters", "old_voters").join(electorates, "pid", "left")
+    if amendment.base.compat:
+        recounted = recounted.fillna(0, "eligible_voters")
+    changed = materialize(recounted.filter("NOT old_voters <=> eligible_voters"))
+    amendment.remove("election_precinct", KeySet.of(changed.select("pid")), "pid")
+    amendment.add("election_precinct", changed)
+    return changed

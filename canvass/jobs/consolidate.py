@@ -14,6 +14,7 @@ from canvass.operators.reshape import union_all
 from canvass.plans import crawl, revisions
 from canvass.plans.crawl import FETCH_ORDER
 from canvass.plans.scrape import Scrape
+from canvass.plans.model import EDITION_COLUMNS, PAGE_VERSIONS
 from canvass.session import run_together
 from canvass.sources.tables import materialize, read_table
 
@@ -34,7 +35,8 @@ def consolidate(scrape: Scrape, output: str) -> Release:
     converted = partial(cells_of_pages, scrape.cells, revised.select("meta_id"), keep=False)
     parts = run_together(scrape.spark, [converted, partial(_crawled_cells, fetches, chosen)])
     cells = union_all(part.select(*CELL) for part in (*parts, revisions.revised_cells(revised, "meta_id")))
-    Load(scrape.using(cells=cells), output, attachments={PAGE_SOURCES: chosen}).run()
+    attachments = {PAGE_SOURCES: chosen, PAGE_VERSIONS: revised.select(*EDITION_COLUMNS[PAGE_VERSIONS])}
+    Load(scrape.using(cells=cells), output, attachments=attachments).run()
     return Release.current(scrape.spark, output)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions import sql
-from canvass.plans.model import ENTITIES, STORED_COLUMNS
+from canvass.plans.model import EDITION_COLUMNS, ENTITIES, STORED_COLUMNS
 from canvass.profiles import Rulebook, Vocabulary
 from canvass.sources import files
 from canvass.sources.tables import ddl, read_parts, replace_table
@@ -161,7 +161,8 @@ class Edition:
 
     def parts(self, name: str) -> list[str]:
         """The folders within the release that make up a table."""
-        return self.note.get("parts", {}).get(name, [name])
+        is_loaded = name in STORED_COLUMNS or self.release.completion_note(name)
+        return self.note.get("parts", {}).get(name, [name] if is_loaded else [])
 
     def dropped(self, name: str) -> list[str]:
         """The names of the files in those folders that later ones have replaced."""
@@ -169,7 +170,7 @@ class Edition:
 
     def table(self, name: str) -> DataFrame:
         """A table of the model, or one that is stored beside it."""
-        rows = self._read(self.parts(name), STORED_COLUMNS[name])
+        rows = self._read(self.parts(name), EDITION_COLUMNS[name])
         return rows.filter(f"NOT {sql.is_in(FILE_NAME, dropped)}") if (dropped := self.dropped(name)) else rows
 
     def tables(self) -> dict[str, DataFrame]:
@@ -183,11 +184,11 @@ class Edition:
 
     def added(self, name: str) -> DataFrame:
         """The rows that this edition's own amendment added to a table."""
-        return self.record(f"added/{name}", STORED_COLUMNS[name])
+        return self.record(f"added/{name}", EDITION_COLUMNS[name])
 
     def removed(self, name: str) -> DataFrame:
         """The rows that this edition's own amendment took out of a table."""
-        return self.record(f"removed/{name}", STORED_COLUMNS[name])
+        return self.record(f"removed/{name}", EDITION_COLUMNS[name])
 
     def _read(self, parts: list[str], columns: Mapping[str, str]) -> DataFrame:
         return read_parts(self.release.spark, list(map(self.release.path, parts)), ddl(columns))
@@ -205,12 +206,16 @@ def _without_ids(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     return records.drop("vid") if name == "vote_record" else tables[name]
 
 
+def row_balances(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each row of which two frames hold different numbers of copies, with the gain as ``n``."""
+    signed = old.withColumn("n", F.lit(-1)).union(new.withColumn("n", F.lit(1)))
+    return signed.groupBy(*new.columns).agg(F.sum("n").alias("n")).filter("n != 0")
+
+
 def changed_rows(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], name: str) -> DataFrame:
     """Each row of which a table has more or fewer copies than before, with ``n_added`` and ``n_removed``.
 
     Every release numbers its votes anew, so records and runs are compared by their content and not their ids.
     """
     old, new = _without_ids(before, name), _without_ids(after, name)
-    signed = old.withColumn("n", F.lit(-1)).union(new.withColumn("n", F.lit(1)))
-    balances = signed.groupBy(*new.columns).agg(F.sum("n").alias("n")).filter("n != 0")
-    return balances.selectExpr(*new.columns, "greatest(n, 0) AS n_added", "greatest(-n, 0) AS n_removed")
+    return row_balances(old, new).selectExpr(*new.columns, "greatest(n, 0) AS n_added", "greatest(-n, 0) AS n_removed")

@@ -6,10 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.jobs.amendments import Amendment, OnWritten, remove_unused_organizations
+from canvass.jobs.amendments import Amendment, OnWritten, remove_runs, remove_unused_organizations, unsupported
 from canvass.jobs.releases import Edition
 from canvass.operators.key_sets import KeySet
-from canvass.plans.model import PLACES, PRECINCT_SOURCES, QUARANTINE, SUMMARY_SOURCES, VOTE_SOURCES
+from canvass.plans.model import (
+    PAGE_VERSIONS,
+    PLACES,
+    PRECINCT_SOURCES,
+    QUARANTINE,
+    RETRACTED_PAGES,
+    SUMMARY_SOURCES,
+    VOTE_SOURCES,
+)
 from canvass.plans.precincts import PLACE
 from canvass.session import run_together
 
@@ -21,6 +29,7 @@ _PAGE_COLUMNS = {
     PRECINCT_SOURCES: "meta_id",
     SUMMARY_SOURCES: "meta_id",
     QUARANTINE: "meta_id",
+    PAGE_VERSIONS: "meta_id",
 }
 
 
@@ -41,28 +50,17 @@ def retract_day(spark: SparkSession, folder: str, day: datetime, on_written: OnW
     steps = [
         partial(amendment.shrink, "election", elections.filter(is_retracted), elections.filter(~is_retracted)),
         partial(remove_unused_organizations, amendment, amendment.draft.removed("vote_record").select("org_nid")),
-        partial(_remove_runs, amendment),
+        partial(amendment.add_missing, RETRACTED_PAGES, pages.keys, "meta_id"),
+        partial(remove_runs, amendment),
         partial(_remove_places, amendment),
     ]
     run_together(spark, steps)
     return amendment.publish()
 
 
-def _unsupported(amendment: Amendment, name: str, *columns: str) -> KeySet:
-    """The values of some SQL expressions that only the removed rows of a table had."""
-    draft = amendment.draft
-    return KeySet.of_difference(draft.removed(name).selectExpr(*columns), draft.table(name).selectExpr(*columns))
-
-
-def _remove_runs(amendment: Amendment) -> None:
-    records = amendment.draft.removed(VOTE_SOURCES).filter("candidate_cid IS NOT NULL")
-    amendment.remove("candidate_run", KeySet.of(records.select("vid")), "vote_vid")
-    amendment.remove("candidate", _unsupported(amendment, "candidate_run", "candidate_cid"), "cid")
-
-
 def _remove_places(amendment: Amendment) -> None:
     """Places go by their names, since the keys of two of them can collide."""
-    removed = amendment.remove(PLACES, _unsupported(amendment, PRECINCT_SOURCES, *PLACE), *PLACE)
+    removed = amendment.remove(PLACES, unsupported(amendment, PRECINCT_SOURCES, *PLACE), *PLACE)
     amendment.shrink("district_hierarchy", removed, amendment.draft.table(PLACES))
-    units = _unsupported(amendment, PLACES, "stack(2, parent_gid, region_name, child_gid, main_name)")
+    units = unsupported(amendment, PLACES, "stack(2, parent_gid, region_name, child_gid, main_name)")
     amendment.remove("geographical_unit", units, "gid", "name")

@@ -167,6 +167,21 @@ def violations_after_change(
     return _violations(union_all(sightings), checks)
 
 
+def compare_violations(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each violation in either list, with its ``rows_before`` and ``rows_after``.
+
+    Its ``outcome`` is that it was ``caused``, was ``healed`` or ``remains``.
+    """
+    sides = {"rows_before": before, "rows_after": after}
+    outcome = F.expr("CASE WHEN rows_before = 0 THEN 'caused' WHEN rows_after = 0 THEN 'healed' ELSE 'remains' END")
+    return (
+        union_all(violations.withColumnRenamed("n_rows", side) for side, violations in sides.items())
+        .groupBy(*_CHECK_COLUMNS, "value")
+        .agg(*(F.zeroifnull(F.sum(side)).alias(side) for side in sides))
+        .withColumn("outcome", outcome)
+    )
+
+
 def count_violations(violations: DataFrame, entities: Mapping[str, Entity]) -> DataFrame:
     """``n_violations`` of every declared constraint, 0 included. A duplicate key counts once, other values per row."""
     names = [name for name in REPORT_COLUMNS if name != "n_violations"]

@@ -10,6 +10,7 @@ from canvass.functions.names import members
 from canvass.operators.constraints import REPORT_COLUMNS, VIOLATION_COLUMNS, Entity
 from canvass.plans.cells import REJECTED_COLUMNS
 from canvass.plans.precincts import PLACE, counts_external_votes
+from canvass.plans.revisions import REVISION_ORDER
 from canvass.profiles import Profile, Vocabulary
 from canvass.sources.tables import row_counts
 
@@ -85,6 +86,16 @@ STORED_COLUMNS = {
     SUMMARY_SOURCES: {"meta_id": "string", "variable": "string", "amount": "bigint"},
 }
 
+# What has happened to pages since they were converted: the revision that the model has of each, and those that were
+# ever retracted. These tables are empty until a job writes them.
+PAGE_VERSIONS = "page_versions"
+RETRACTED_PAGES = "retracted_pages"
+EDITION_COLUMNS = {
+    **STORED_COLUMNS,
+    PAGE_VERSIONS: {"meta_id": "string", **REVISION_ORDER},
+    RETRACTED_PAGES: {"meta_id": "string"},
+}
+
 
 def election(precincts: DataFrame) -> DataFrame:
     """One row per election and polling day. A repeat poll thus gives its key a second row."""

@@ -2,19 +2,31 @@
 
 A definition lies beside its query as ``<name>.sql``. It says what the query returns with no regard for
 scale, and the tests hold the Spark plan to it. A first line ``-- uses: a, b`` names other definitions
-that it reads as tables.
+that it reads as tables. There, ``a_once_revised`` is ``a`` over the cells as the page revisions leave them.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
+_REVISED = "_once_revised"
+_OVER_MERGED_CELLS = """-- uses: merge_page_revisions
+WITH result_cells AS (SELECT * EXCLUDE (revision_id) FROM merge_page_revisions)
+SELECT * FROM ({statement})
+"""
+
 
 @cache
 def _texts() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/*.sql")}
 
 
+def _text(name: str) -> str:
+    if name.endswith(_REVISED):
+        return _OVER_MERGED_CELLS.format(statement=definition(name.removesuffix(_REVISED)))
+    return _texts()[name]
+
+
 def has_definition(name: str) -> bool:
     """Whether SQL can state the query's result."""
     return name in _texts()
@@ -22,12 +34,12 @@ def has_definition(name: str) -> bool:
 
 def _prerequisites(name: str) -> list[str]:
     """All that a definition builds on, each after its own prerequisites."""
-    header = re.match(r"-- uses: (.+)", _texts()[name])
+    header = re.match(r"-- uses: (.+)", _text(name))
     direct = header[1].split(", ") if header else []
     return list(dict.fromkeys(step for used in direct for step in (*_prerequisites(used), used)))
 
 
 def definition(name: str) -> str:
     """One statement over the input tables that returns the query's rows."""
-    steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in (*_prerequisites(name), name))
+    steps = ",\n".join(f"{step} AS (\n{_text(step)})" for step in (*_prerequisites(name), name))
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.jobs import revise
+from canvass.jobs.load import Load
+from canvass.jobs.recount import recount_pages
+from canvass.jobs.releases import Edition
 from canvass.operators.cells import cells_of_pages
+from canvass.operators.constraints import compare_violations
+from canvass.operators.joins import lookup_join
 from canvass.plans import revisions
+from canvass.plans.model import PAGE_VERSIONS, VIOLATIONS
 from canvass.plans.scrape import Scrape
 from canvass.profiles import DEFAULT, Profile
 from canvass.sources.files import scratch_folder
@@ -30,6 +36,29 @@ def recount_changes(spark: SparkSession, folder: str, profile: Profile = DEFAULT
     return revisions.recount_changes(before, after)
 
 
+def _loaded_and_recounted(scrape: Scrape) -> Edition:
+    output = scratch_folder(scrape.spark)
+    Load(scrape, output).run()
+    return recount_pages(scrape, output)
+
+
+def recount_model(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
+    """Every vote of a loaded model that has taken in the revisions, with its candidate, electorate and revision."""
+    edition = _loaded_and_recounted(Scrape(spark, folder, profile))
+    electorates = edition.table("election_precinct").selectExpr("pid AS precinct_pid", "eligible_voters")
+    versions = edition.table(PAGE_VERSIONS).selectExpr("meta_id AS precinct_pid", "revision_id")
+    pages = materialize(electorates.join(versions, "precinct_pid", "full"))
+    runs = edition.table("candidate_run").withColumnRenamed("vote_vid", "vid")
+    votes = lookup_join(edition.table("vote_record").join(runs, "vid", "left"), pages, "precinct_pid", ["vid"], "left")
+    return votes.select(*edition.table("vote_record").columns, "candidate_cid", "eligible_voters", "revision_id")
+
+
+def recount_violations(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
+    """Which violations of the model's constraints the revisions cause, which they heal, and which remain."""
+    edition = _loaded_and_recounted(Scrape(spark, folder, profile))
+    return compare_violations(edition.release.edition(0).table(VIOLATIONS), edition.table(VIOLATIONS))
+
+
 def daily_totals_as_of(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """Each election's votes as they stood at the end of every day of the revision feed."""
     scrape = Scrape(spark, folder, profile)
