@@ -1,5 +1,6 @@
 """SentencePiece's text normalization, on arrays that remember where every byte came from."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}".encode()
 # Two bytes that valid UTF-8 never holds. One follows each text; the other stands for deleted characters for a while.
 END, _GONE = 0xFF, 0xFE
 _MAX_CHARACTER_BYTES = 4
+# The value of a match that is not replaced.
+_AS_IT_IS = -1
 
 
 def starts_character(data: np.ndarray) -> np.ndarray:
@@ -46,6 +49,12 @@ class AlignedTexts:
         """The other bytes."""
         return AlignedTexts(self.data[~is_dropped], self.sources[~is_dropped])
 
+    def with_units(self, starts: np.ndarray, ends: np.ndarray) -> "AlignedTexts":
+        """The same bytes, with each of some ranges aligned with its start, as if it were one character."""
+        sources = self.sources.copy()
+        sources[ranges(starts, ends - starts)] = np.repeat(sources[starts], ends - starts)
+        return AlignedTexts(self.data, sources)
+
 
 class CharacterMap:
     """Replacement rules as SentencePiece compiles them: a double-array trie of the keys, then the values.
@@ -63,8 +72,8 @@ class CharacterMap:
         self._values = np.frombuffer(compiled, np.uint8, offset=4 + trie_bytes)
         self._value_ends = np.flatnonzero(self._values == 0)
 
-    def _longest_keys(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and value of the longest key at each place that has one. All places descend the trie together."""
+    def _longest_keys(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """End and value of the longest key at each place; 0 if it has none. All places descend the trie together."""
         ends, values = np.zeros((2, len(data)), np.int64)
         starts = np.flatnonzero(starts_character(data))
         places, nodes = starts, np.zeros(len(starts), np.int64)
@@ -74,15 +83,21 @@ class CharacterMap:
             starts, places, nodes = starts[goes_on], places[goes_on] + 1, nodes[goes_on]
             found = self._ends_key[nodes]
             ends[starts[found]], values[starts[found]] = places[found], self._value_starts[self._children[nodes[found]]]
+        return ends, values
+
+    def apply(self, texts: AlignedTexts, symbols: re.Pattern | None) -> AlignedTexts:
+        """Replace the longest key at each place, from left to right. A value is aligned with the start of its key.
+
+        Where one of the ``symbols`` starts, it is taken instead of any key, and stays as it is.
+        """
+        ends, values = self._longest_keys(texts.data)
+        for match in re.finditer(b"(?=(%b))" % symbols.pattern, texts.data.tobytes()) if symbols else ():
+            ends[match.start()], values[match.start()] = match.end(1), _AS_IT_IS
         starts = np.flatnonzero(ends)
-        return starts, ends[starts], values[starts]
-
-    def apply(self, texts: AlignedTexts) -> AlignedTexts:
-        """Replace the longest key at each place, from left to right. A value is aligned with the start of its key."""
-        starts, ends, values = self._longest_keys(texts.data)
-        if (starts[1:] < ends[:-1]).any():
-            taken = _from_left_to_right(starts, ends)
-            starts, ends, values = starts[taken], ends[taken], values[taken]
+        if (starts[1:] < ends[starts[:-1]]).any():
+            starts = starts[_from_left_to_right(starts, ends[starts])]
+        kept, starts = starts[values[starts] == _AS_IT_IS], starts[values[starts] != _AS_IT_IS]
+        texts, ends, values = texts.with_units(kept, ends[kept]), ends[starts], values[starts]
         sizes = self._value_ends[np.searchsorted(self._value_ends, values)] - values
         n_copies = np.ones(len(texts.data), np.int64)
         n_copies[ranges(starts, ends - starts)] = 0
@@ -138,17 +153,22 @@ class Normalizer:
     Attributes:
         dummy_prefix: start each text with a space, so that its first word is spelled like any other.
         trims_spaces: drop leading, trailing and repeated spaces.
+        symbols: matches the longest user-defined piece, which the character map leaves alone.
     """
 
     character_map: CharacterMap | None
     dummy_prefix: bool
     trims_spaces: bool
+    symbols: re.Pattern | None = None
 
     def normalize(self, originals: Sequence[bytes]) -> AlignedTexts:
         """The normal form of texts in valid UTF-8, with plain spaces where pieces have their mark."""
         texts = AlignedTexts.of(originals)
         if self.character_map:
-            texts = self.character_map.apply(texts)
+            texts = self.character_map.apply(texts, self.symbols)
+        elif self.symbols:
+            spans = [match.span() for match in self.symbols.finditer(texts.data.tobytes())]
+            texts = texts.with_units(*np.array(spans, np.int64).reshape(-1, 2).T)
         if self.dummy_prefix:
             texts = _with_prefixes(_without_spaces_after(texts, [SPACE, END]) if self.trims_spaces else texts)
         if self.character_map:

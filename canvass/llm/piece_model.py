@@ -1,19 +1,21 @@
 """The pieces of a SentencePiece BPE model, and merging characters into them."""
 
 import heapq
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from io import BytesIO
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from canvass.llm.aligned_text import SPACE_MARK, CharacterMap, Normalizer, starts_character
 from canvass.llm.arrays import IntTable, binary_array, binary_parts, offsets_of, ranges, run_starts
 
 # The kinds of pieces, and the kind of model, by their numbers in the file format.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 _BPE = 2
 
 # Words are merged side by side, one merge each per pass. Longer ones would need too many passes and use a heap.
@@ -36,12 +38,18 @@ def message_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         yield number, stream.read({1: 8, 5: 4}.get(wire_type) or _varint(stream)) if wire_type else _varint(stream)
 
 
+def _longest_of(texts: Collection[bytes]) -> re.Pattern | None:
+    return re.compile(b"|".join(map(re.escape, sorted(texts, key=len, reverse=True)))) if texts else None
+
+
 class PieceModel:
-    """A ``.model`` file. It must hold a BPE model with byte fallback, and neither user-defined nor unused pieces.
+    """A ``.model`` file. It must hold a BPE model that puts spaces before words and has no unused pieces.
 
     Attributes:
         kinds: the kind of each id.
         surfaces: the bytes that each id stands for, with plain spaces.
+        sizes: how many bytes of normalized text each id covers.
+        unknown_id: what stands for each byte of a character that is no piece, unless the model has byte pieces.
     """
 
     def __init__(self, path: str):
@@ -49,20 +57,27 @@ class PieceModel:
         training, normalizing, denormalizing = (dict(message_fields(dict(fields).get(n, b""))) for n in (2, 3, 5))
         pieces = [dict(message_fields(piece)) for number, piece in fields if number == 1]
         self.kinds = np.array([piece.get(3, NORMAL) for piece in pieces])
-        # The model's type, and whether it has byte fallback, puts spaces after words, and spells them as marks.
-        traits = (training.get(3), training.get(35), training.get(24, 0), normalizing.get(5, 1))
-        if traits != (_BPE, 1, 0, 1) or denormalizing.get(2) or not {*self.kinds} <= {NORMAL, UNKNOWN, CONTROL, BYTE}:
-            raise ValueError(f"{path} is not a plain BPE model with byte fallback")
+        symbols = {pieces[n][1]: n for n in np.flatnonzero(self.kinds == USER_DEFINED)}
+        # The model's type, and whether it puts spaces after words, and spells them as marks.
+        traits = (training.get(3), training.get(24, 0), normalizing.get(5, 1))
+        if traits != (_BPE, 0, 1) or denormalizing.get(2) or UNUSED in self.kinds or b" " in b"".join(symbols):
+            raise ValueError(f"{path} is not a plain BPE model")
 
         character_map = CharacterMap(normalizing[2]) if normalizing.get(2) else None
-        self.normalizer = Normalizer(character_map, bool(normalizing.get(3, 1)), bool(normalizing.get(4, 1)))
+        dummy_prefix, trims_spaces = bool(normalizing.get(3, 1)), bool(normalizing.get(4, 1))
+        self.normalizer = Normalizer(character_map, dummy_prefix, trims_spaces, _longest_of(symbols))
         fixed = {UNKNOWN: training.get(44, " \N{DOUBLE QUESTION MARK} ".encode()), CONTROL: b""}
         surfaces = [
             bytes([int(piece[1][1:-1], 16)]) if kind == BYTE else fixed.get(kind, piece[1].replace(SPACE_MARK, b" "))
             for piece, kind in zip(pieces, self.kinds)
         ]
         self.surfaces, self.sizes = pa.array(surfaces, pa.binary()), np.array(list(map(len, surfaces)), np.int32)
-        self._byte_ids = np.array(sorted(np.flatnonzero(self.kinds == BYTE), key=surfaces.__getitem__))
+        (self.unknown_id,) = np.flatnonzero(self.kinds == UNKNOWN)
+        self.sizes[self.unknown_id] = 1
+        byte_ids = sorted(np.flatnonzero(self.kinds == BYTE), key=surfaces.__getitem__)
+        self._byte_ids = np.array(byte_ids or [self.unknown_id] * 256)
+        self._symbol_ids = np.array(list(symbols.values()), np.int64)
+        self._symbols = _longest_of([surfaces[n] for n in self._symbol_ids])
         scores = np.array([struct.unpack("<f", piece.get(2, bytes(4)))[0] for piece in pieces])
         # The last entry is for the id -1, which stands for no piece.
         self._ranks = np.append(np.unique_inverse(-scores).inverse_indices, _NO_MERGE)
@@ -86,9 +101,12 @@ class PieceModel:
         return (left + 1) * len(self._ranks) + right + 1
 
     def words(self, data: np.ndarray) -> pa.BinaryArray:
-        """Normalized text, cut at every place that no piece can reach across."""
+        """Normalized text, cut at every place that no piece can reach across. A user-defined piece is one word."""
         is_joined = self._can_join.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        return binary_array(data, np.flatnonzero(np.concatenate([[True], ~is_joined, [True]])))
+        is_cut = np.concatenate([[True], ~is_joined, [True]])
+        for start, end in map(re.Match.span, self._symbols.finditer(data.tobytes())) if self._symbols else ():
+            is_cut[start], is_cut[start + 1 : end], is_cut[end] = True, False, True
+        return binary_array(data, np.flatnonzero(is_cut))
 
     def encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of each non-empty word, as 32-bit numbers. A character that is no piece gives an id per byte."""
@@ -107,6 +125,9 @@ class PieceModel:
         is_short = sizes[word_of] <= MAX_SHORT_WORD
         for finished in self._merge_side_by_side(places[is_short], ids[is_short], word_of[is_short]):
             self._place(found, *finished)
+        if self._symbols:
+            symbol_nos = pc.index_in(words, self.surfaces.take(self._symbol_ids)).fill_null(-1).to_numpy()
+            self._place(found, word_offsets[:-1], np.append(self._symbol_ids, -1)[symbol_nos])
         return binary_array(found[found >= 0].astype("<i4"), offsets_of(found >= 0)[word_offsets])
 
     def _place(self, found: np.ndarray, places: np.ndarray, ids: np.ndarray) -> None:

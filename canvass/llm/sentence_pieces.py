@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.llm.aligned_text import END, AlignedTexts
-from canvass.llm.arrays import batched_slices, binary_parts, list_array, offsets_of
-from canvass.llm.piece_model import CONTROL, NORMAL, PieceModel
+from canvass.llm.arrays import batched_slices, binary_parts, list_array, offsets_of, run_starts
+from canvass.llm.piece_model import CONTROL, NORMAL, USER_DEFINED, PieceModel
 from canvass.llm.tasks import Batches, arrow_function, map_batches, text_blocks, utf8
 
 # A word is merged once for all its uses within so much text.
@@ -33,6 +33,9 @@ def _project(texts: AlignedTexts, ids: np.ndarray, model: PieceModel) -> tuple[p
     """Each text's ids and their offsets in the original, from the ids that tile all texts and their end marks."""
     starts = offsets_of(model.sizes[ids])[:-1]
     is_end = texts.data[starts] == END
+    if (is_unknown := (ids == model.unknown_id) & ~is_end).any():
+        is_piece = ~is_unknown | run_starts(is_unknown)
+        ids, starts, is_end = ids[is_piece], starts[is_piece], is_end[is_piece]
     bounds = np.append(0, np.flatnonzero(is_end) + 1)
     return list_array(ids[~is_end], bounds - np.arange(len(bounds))), list_array(texts.sources[starts], bounds)
 
@@ -57,7 +60,8 @@ def encode(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) ->
 
     Piece n stands for the UTF-8 bytes of the original from ``offsets[n]`` up to ``offsets[n + 1]``. Where a character
     gives several pieces, the last has its span and the others an empty one. What normalization drops belongs to the
-    piece before it, or to none at either end of the text.
+    piece before it, or to none at either end of the text. A model without byte pieces gives one unknown piece for each
+    run of characters that it lacks. User-defined pieces are neither normalized nor merged.
 
     Every input row gives one output row, also if it is repeated or its id is null, so an empty table gives none.
     Null and empty texts have no ids. Bytes that are no UTF-8 first become U+FFFD. Other columns are ignored.
@@ -86,7 +90,7 @@ def _added_spaces(ids: np.ndarray, model: PieceModel) -> int:
     n_spaces, normalizer = 0, model.normalizer
     for first in (n for n in ids if model.kinds[n] != CONTROL):
         surface = model.surfaces[first].as_py()
-        if model.kinds[first] != NORMAL or not surface.startswith(b" "):
+        if model.kinds[first] not in (NORMAL, USER_DEFINED) or not surface.startswith(b" "):
             break
         n_spaces += normalizer.dummy_prefix or normalizer.trims_spaces
         if surface != b" " or not normalizer.trims_spaces:

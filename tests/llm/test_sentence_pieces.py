@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
@@ -18,20 +18,26 @@ from canvass.llm.piece_model import PieceModel
 from tests.llm.support import ODD_DOCS, documents, frame, prose, read_columns, with_extra_columns
 from tests.support.tables import assert_same_rows, final_plan, rows_of
 
-# The rules by which a variant of the model normalizes, whether it adds a dummy prefix, and whether it trims spaces.
+# The rules by which a variant of the model normalizes, whether it adds a dummy prefix, whether it trims spaces, and how
+# its vocabulary differs.
 VARIANTS = [
     ("identity", True, False),
     ("identity", False, True),
     ("nmt_nfkc", True, True),
     ("nmt_nfkc_cf", True, False),
     ("nfkc", False, False),
+    ("identity", True, False, "symbols"),
+    ("nmt_nfkc", True, True, "no bytes"),
+    ("nmt_nfkc_cf", True, True, "no bytes", "symbols"),
 ]
+# User-defined pieces that overlap, extend one another, start with a space, or would be normalized or merged.
+SYMBOLS = ["<Turn>", "<Turn>\n", "\n", "aa", "ae", "▁▁", "▁the", "①", "ｶ"]
 
 # Characters that merge, fall back to bytes, expand, compose, vanish or turn into spaces.
 FRAGMENTS = [
     *"  ▁aaenth.\n\r\t\x00\x01\x7fÉ①ﬁ㍿ｶﾞ漢😀",
     *"΅̈̄​　각ﷺ�",
-    *("the", " the", "tion", "<s>", "<0x41>", "    "),
+    *("the", " the", "tion", "<s>", "<0x41>", "    ", "<Turn>"),
 ]
 texts = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(max_size=20)
 
@@ -44,8 +50,16 @@ def model_path(tokenizer_folder) -> str:
 @pytest.fixture(scope="module", params=VARIANTS, ids=str)
 def variant(request, tokenizer_folder, tmp_path_factory):
     """The public vocabulary behind another of the library's own normalizers."""
-    rules, dummy_prefix, trims_spaces = request.param
+    rules, dummy_prefix, trims_spaces, *differences = request.param
     proto = ModelProto.FromString((tokenizer_folder / queries.PIECE_MODEL).read_bytes())
+    if "no bytes" in differences:
+        proto.trainer_spec.byte_fallback = False
+        for piece in (piece for piece in proto.pieces if piece.type == piece.BYTE):
+            piece.type = piece.CONTROL
+    if "symbols" in differences:
+        known = {piece.piece: piece for piece in proto.pieces}
+        for piece in (known.get(symbol) or proto.pieces.add(piece=symbol) for symbol in SYMBOLS):
+            piece.type = piece.USER_DEFINED
     spec = proto.normalizer_spec
     spec.ParseFromString(SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec())
     spec.add_dummy_prefix, spec.remove_extra_whitespaces, spec.escape_whitespaces = dummy_prefix, trims_spaces, True
@@ -65,6 +79,7 @@ def library_spans(library: SentencePieceProcessor, text: str | None) -> list[tup
 
 @settings(deadline=None, max_examples=250)
 @given(st.lists(texts, min_size=1, max_size=4))
+@example(["▁▁", "▁the", "ｶﾞ①<Turn>\n", "aaae 😀😀"])
 def test_ids_and_spans_equal_those_of_the_library(variant, originals):
     for text, row in zip(originals, encoded(variant, originals), strict=True):
         spans = [(piece, *span) for piece, span in zip(row["ids"], pairwise(row["offsets"]), strict=True)]
