@@ -1,15 +1,19 @@
 """Applying batches of page revisions to stored tables. Only the revised pages are computed and written."""
 
+from posixpath import dirname
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvass.operators.cells import distinct_cells
 from canvass.plans import cells, revisions
 from canvass.plans.model import ENTITIES
 from canvass.plans.revisions import REVISION_ORDER
 from canvass.plans.scrape import Scrape
 from canvass.session import run_together
 from canvass.sources.inputs import SCHEMAS
-from canvass.sources.tables import materialize
+from canvass.sources.layouts import Source
+from canvass.sources.tables import in_small_splits, materialize
 from canvass.sources.upserts import UpsertTable
 
 
@@ -25,6 +29,17 @@ def vote_table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, f"{folder}/current_votes", columns, ["precinct_pid"], REVISION_ORDER)
 
 
+class _MergedCells(Source):
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        merged = in_small_splits(spark, self.path, lambda opener, path: cell_table(opener, dirname(path)).read())
+        return merged.select(*SCHEMAS[name])
+
+
+def with_merged_cells(scrape: Scrape, folder: str) -> Scrape:
+    """A scrape that reads its cells where :func:`merge_cells` stores them, so that they need no second copy."""
+    return scrape.reading(result_cells=_MergedCells(cell_table(scrape.spark, folder).folder))
+
+
 def merge_cells(scrape: Scrape, folder: str) -> DataFrame:
     """Replace, insert and withdraw pages in the stored cell table, and return it.
 
@@ -35,7 +50,7 @@ def merge_cells(scrape: Scrape, folder: str) -> DataFrame:
     batch_no = table.next_batch_no()
     steps = [lambda: materialize(table.newer(revisions.newest(scrape.revisions), batch_no))]
     if not table.is_initialized():
-        steps.append(lambda: table.initialize(scrape.cells.withColumnRenamed("meta_id", "inst_url").distinct()))
+        steps.append(lambda: table.initialize(distinct_cells(scrape.cells).withColumnRenamed("meta_id", "inst_url")))
     accepted, *_ = run_together(scrape.spark, steps)
     table.upsert(batch_no, revisions.revised_cells(accepted, "inst_url", "revision_id").distinct(), replaced=accepted)
     return table.read()

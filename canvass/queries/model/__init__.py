@@ -12,14 +12,13 @@ from canvass.jobs.export import export_results, read_export
 from canvass.jobs.load import CHANGE_LOG, Load, build_table, interrupt_after, replace_one
 from canvass.jobs.releases import Edition, Release, read_model
 from canvass.jobs.retract import retract_day
-from canvass.jobs.revise import merge_cells
+from canvass.jobs.revise import merge_cells, with_merged_cells
 from canvass.operators.reshape import union_all
 from canvass.plans import cells, model
 from canvass.plans.scrape import Scrape
 from canvass.profiles import DEFAULT, Profile
 from canvass.session import run_together
 from canvass.sources.files import scratch_folder
-from canvass.sources.layouts import Source
 from canvass.sources.tables import materialize, read_table, replace_in_batches, replace_table, row_counts
 
 
@@ -112,12 +111,8 @@ def _current_sizes(spark: SparkSession, output: str, column: str) -> DataFrame:
 def publish_release(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """Publish a release with the revised pages after a failed attempt, and report what readers saw and what changed."""
     scrape, output = Scrape(spark, folder, profile), scratch_folder(spark)
-    revised = scrape.reading(result_cells=Source(f"{output}/revised_cells"))
-
-    def store_revised_cells() -> None:
-        replace_table(merge_cells(scrape, output), revised.path("result_cells"))
-
-    run_together(spark, [Load(scrape, output).run, store_revised_cells])
+    run_together(spark, [Load(scrape, output).run, partial(merge_cells, scrape, output)])
+    revised = with_merged_cells(scrape, output)
     sizes = [_current_sizes(spark, output, "rows_before")]
     with suppress(InterruptedError):
         Load(revised, output, on_written=interrupt_after("vote_record")).run()

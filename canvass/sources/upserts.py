@@ -7,9 +7,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.operators.joins import lookup_join
+from canvass.operators import joins
+from canvass.operators.key_sets import KeySet
 from canvass.sources import files
-from canvass.sources.tables import conform, ddl, read_parts
+from canvass.sources.tables import conform, ddl, read_parts, replace_table
 
 COMMITS = "_commits"
 # The number under which the rows that a table starts with are stored.
@@ -70,7 +71,7 @@ class BatchedTable(ABC):
         return read_parts(self.spark, [f"{self.folder}/{part}" for part in parts], ddl(columns))
 
     def _write(self, part: str, rows: DataFrame) -> dict[str, int]:
-        rows.write.parquet(f"{self.folder}/{part}", "overwrite")
+        replace_table(rows, f"{self.folder}/{part}", dense=True)
         return {part: files.size(self.spark, f"{self.folder}/{part}")}
 
     def _commit(self, batch_no: int, rows: DataFrame, note: dict | None) -> None:
@@ -152,7 +153,13 @@ class UpsertTable(BatchedTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a batch."""
-        return self._standing(list(self._sizes(before))).select(*self.columns)
+        parts = list(self._sizes(before))
+        claimed = self._scan(parts[1:], self._stored_columns).filter("_claim").select(*self.key)
+        if len(parts) < 2 or claimed.agg(joins.broadcast_bytes(claimed)).first()[0] <= joins.MAX_BROADCAST_BYTES:
+            return self._standing(parts).select(*self.columns)
+        # The oldest folder holds most rows, and a join with so many claims would shuffle them all.
+        oldest, newer = (self._standing(some).select(*self.columns) for some in (parts[:1], parts[1:]))
+        return KeySet.of(claimed).omit(oldest, *self.key).union(newer)
 
     @property
     def _stored_columns(self) -> dict[str, str]:
@@ -175,7 +182,7 @@ class UpsertTable(BatchedTable):
             return live
         claims = self._scan(parts[1:], self._stored_columns).filter("_claim")
         last = claims.groupBy(*self.key).agg(F.max("_batch").alias("_last"))
-        return lookup_join(live, last, self.key, list(self.columns), "left").filter("nvl(_batch = _last, true)")
+        return joins.lookup_join(live, last, self.key, list(self.columns), "left").filter("nvl(_batch = _last, true)")
 
     def _stamp(self, rows: DataFrame, batch_no: int | str, claim: bool, live: bool) -> DataFrame:
         """Bring rows into the stored layout, with nulls for the columns that they lack."""

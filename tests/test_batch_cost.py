@@ -2,15 +2,19 @@
 
 import pytest
 
+from canvass.jobs.load import Load
+from canvass.jobs.releases import Edition, changed_rows
 from canvass.operators import cells, joins
 from canvass.plans.scrape import Scrape
 from canvass.queries import catalogue
 from canvass.sources import tables
-from tests.support.awkward import LIST
+from canvass.sources.upserts import UpsertTable
+from tests.support.awkward import CANDIDATES, LIST
 from tests.support.tables import add_rows, assert_same_rows, final_plan, precinct, settings, table, write_inputs
 
 CELL_JOBS = (
     "append_polling_day",
+    "publish_release",
 )
 
 
@@ -72,3 +76,30 @@ def test_the_cells_of_more_pages_than_can_be_broadcast_are_found_without_a_shuff
     assert "hashpartitioning" not in final_plan(found)
     wanted = (n for n in range(12_000) if (n >= 4 and n // 2 % 2 == 0) == keep)
     assert_same_rows(found, [(None if n // 2 == 1 else str(n // 2), n) for n in wanted])
+
+
+def test_many_replaced_keys_leave_the_first_rows_of_a_table_unshuffled(spark, tmp_path, monkeypatch):
+    stored = UpsertTable(spark, str(tmp_path), {"page": "string", "id": "bigint"}, ["page"])
+    stored.initialize(spark.range(600).selectExpr("string(id) AS page", "id"))
+    stored.upsert(0, spark.range(0, 600, 2).selectExpr("string(id) AS page", "-id AS id"))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 8192)
+    salted, salted_join = [], joins.salted_join
+
+    def note_files(rows, *arguments, **options):
+        salted.extend(rows.inputFiles())
+        return salted_join(rows, *arguments, **options)
+
+    monkeypatch.setattr(joins, "salted_join", note_files)
+    assert_same_rows(stored.read(), [(str(n), n if n % 2 else -n) for n in range(600)])
+    assert not any("/initial/" in path for path in salted)
+
+
+def test_the_runs_of_two_releases_are_compared_without_a_join(spark, tmp_path):
+    ballot, editions = table("page", 0, CANDIDATES, ("1", "Ann", "Red", "5"), ("2", "Bob", "Blue", "7")), []
+    for n, rules in enumerate([[], [(1, "organization", "RED", "ROSE")]]):
+        inputs = write_inputs(tmp_path / str(n), result_cells=ballot, rewrite_rules=rules)
+        Load(Scrape(spark, inputs), str(tmp_path / "model")).run()
+        editions.append(Edition.current(spark, str(tmp_path / "model")))
+    changes = changed_rows(*editions, "candidate_run")
+    assert "Join" not in final_plan(changes)
+    assert_same_rows(changes, [(5, "RED", "page", "Ann", 0, 1), (5, "ROSE", "page", "Ann", 1, 0)])
