@@ -2,7 +2,7 @@
 
 import pytest
 
-from canvass.jobs.load import Load
+from canvass.jobs.load import Load, load_files
 from canvass.jobs.releases import Edition, changed_rows
 from canvass.operators import cells, joins
 from canvass.plans.scrape import Scrape
@@ -103,3 +103,30 @@ def test_the_runs_of_two_releases_are_compared_without_a_join(spark, tmp_path):
     changes = changed_rows(*editions, "candidate_run")
     assert "Join" not in final_plan(changes)
     assert_same_rows(changes, [(5, "RED", "page", "Ann", 0, 1), (5, "ROSE", "page", "Ann", 1, 0)])
+
+
+def test_cells_at_any_path_are_sorted_in_small_tasks(spark, many_files, n_files, sorting_tasks, tmp_path):
+    paths = (f"{many_files}/result_cells.parquet/*.parquet", f"{many_files}/precinct_meta.parquet")
+    assert sorting_tasks(load_files, Scrape(spark, many_files), *paths, str(tmp_path / "model")) >= n_files
+
+
+def test_a_short_cell_crosses_the_shuffle_in_under_32_bytes(spark):
+    columns = ("'page' AS meta_id", "0L AS table_no", "id AS row_no", "'Votes' AS variable", "string(id) AS value")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        blocks = cells.gather_blocks(spark.range(1000).selectExpr(*columns))
+        blocks.collect()
+        step = blocks._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert 0 < step.metrics().apply("dataSize").value() < 32 * 1000
+
+
+def test_any_text_crosses_the_shuffle_unchanged(spark):
+    # The last two are deliberately not UTF-8.
+    texts = [None, b"", b"|", b"^", b"^n", b"^b", b"^c", b"^cb|^", b"a||b", "ő😀".encode(), b"\xff|", b"a\xe2"]
+    rows = [(row_no, header, text) for row_no in (None, -(2**63), 0) for header in texts for text in texts]
+    given = spark.createDataFrame(2 * rows, "row_no bigint, header binary, text binary").selectExpr(
+        "'page' AS meta_id", "0L AS table_no", "row_no", "string(header) AS variable", "string(text) AS value"
+    )
+    found = cells.flatten_blocks(cells.gather_blocks(tables.materialize(given)))
+    assert_same_rows(found.selectExpr("row_no", "binary(variable)", "binary(value)"), rows)
