@@ -4,7 +4,7 @@ import pytest
 
 from canvass.jobs.load import Load, load_files
 from canvass.jobs.releases import Edition, changed_rows
-from canvass.operators import cells, joins
+from canvass.operators import cells, joins, key_sets
 from canvass.plans.scrape import Scrape
 from canvass.queries import catalogue
 from canvass.sources import tables
@@ -15,6 +15,7 @@ from tests.support.tables import add_rows, assert_same_rows, final_plan, precinc
 CELL_JOBS = (
     "append_polling_day",
     "publish_release",
+    "recount_model",
 )
 
 
@@ -130,3 +131,13 @@ def test_any_text_crosses_the_shuffle_unchanged(spark):
     )
     found = cells.flatten_blocks(cells.gather_blocks(tables.materialize(given)))
     assert_same_rows(found.selectExpr("row_no", "binary(variable)", "binary(value)"), rows)
+
+
+def test_many_keys_of_two_columns_are_matched_exactly_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 8192)
+    rows = spark.range(6000).selectExpr("string(id DIV 60) AS a", "string(nullif(id % 60, 0)) AS b", "id")
+    keys = key_sets.KeySet.of(rows.filter("id % 2 = 0").select("a", "b"))
+    picked, others = keys.pick(rows, "a", "b"), keys.omit(rows, "a", "b")
+    assert "hashpartitioning" not in final_plan(picked) + final_plan(others)
+    assert_same_rows(picked.select("id"), [(n,) for n in range(0, 6000, 2) if n % 60])
+    assert_same_rows(others.select("id"), [(n,) for n in range(6000) if n % 2 or n % 60 == 0])
