@@ -14,6 +14,7 @@ from canvass.functions.tallies import leader, share_of
 from canvass.functions.text import trigrams
 from canvass.operators.graphs import links_by_two_shared, with_component
 from canvass.operators.joins import attach, lookup_join, with_totals
+from canvass.operators.key_sets import KeySet
 from canvass.operators.ordering import top_k
 from canvass.operators.reshape import union_all
 from canvass.operators.similarity import jaccard_pairs, typo_signatures
@@ -119,13 +120,22 @@ def _candidacies(candidate_votes: DataFrame) -> DataFrame:
     return with_totals(candidacies, ["name", *PLACE], is_shared=F.bool_or("has_twin")).withColumn("node", node)
 
 
+def _repeated(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in a column occurs more than once, stored. Only that column is shuffled to find them."""
+    values = KeySet.of(rows.groupBy(column).count().filter("count > 1").select(column))
+    return materialize(values.pick(rows, column))
+
+
 def _same_person_links(candidacies: DataFrame) -> DataFrame:
     """Link each node to the first that shares a clue with it, so that none are compared in pairs."""
     located = candidacies.dropna(subset="election_year")
-    typos = typo_signatures(located.select("node", "name").distinct(), "node", "name", MIN_TYPO_LENGTH)
-    tickets = located.select("node", F.xxhash64("election_year", "org_nid", *PLACE).alias("ticket"))
+    ticket = F.xxhash64("election_year", "org_nid", *PLACE).alias("ticket")
+    # A name that is alone on its ticket is no typo of another, and a clue that occurs once links nothing.
+    tickets = _repeated(located.select("node", "name", ticket), "ticket")
+    typos = typo_signatures(tickets.select("node", "name").distinct(), "node", "name", MIN_TYPO_LENGTH)
     in_this_place = tickets.join(typos, "node").select("node", F.xxhash64("ticket", "signature").alias("clue"))
-    clues = materialize(in_this_place.union(located.select("node", F.xxhash64("election_year", "org_nid", "name"))))
+    in_any_place = located.select("node", F.xxhash64("election_year", "org_nid", "name"))
+    clues = _repeated(materialize(in_this_place.union(in_any_place)), "clue")
     shared = clues.groupBy("clue").agg(F.min("node").alias("first"), F.max("node").alias("last"))
     links = attach(clues, shared.filter("first <> last"), ["clue"]).select("node", "first")
 

@@ -5,6 +5,7 @@ import pytest
 from canvass.jobs.load import Load, load_files
 from canvass.jobs.releases import Edition, changed_rows
 from canvass.operators import cells, joins, key_sets
+from canvass.plans import candidates
 from canvass.plans.scrape import Scrape
 from canvass.queries import catalogue
 from canvass.sources import tables
@@ -16,6 +17,7 @@ CELL_JOBS = (
     "append_polling_day",
     "publish_release",
     "recount_model",
+    "resolve_candidate_identities",
 )
 
 
@@ -141,3 +143,17 @@ def test_many_keys_of_two_columns_are_matched_exactly_without_a_shuffle(spark, m
     assert "hashpartitioning" not in final_plan(picked) + final_plan(others)
     assert_same_rows(picked.select("id"), [(n,) for n in range(0, 6000, 2) if n % 60])
     assert_same_rows(others.select("id"), [(n,) for n in range(6000) if n % 2 or n % 60 == 0])
+
+
+def test_only_names_that_share_a_ticket_are_searched_for_typos(spark, monkeypatch):
+    names = {"Annabel Lee": "RED", "Annabel Lea": "RED", "Annabel Leo": "BLUE"}
+    votes = spark.createDataFrame(
+        [(name, name, org, 2003, "NORTH", "ASHBY", 1, 5) for name, org in names.items()],
+        "precinct_pid string, candidate_cid string, org_nid string, election_year int, "
+        "region_name string, main_name string, n_records bigint, votes bigint",
+    )
+    searched, sign = [], candidates.typo_signatures
+    monkeypatch.setattr(candidates, "typo_signatures", lambda texts, *how: searched.append(texts) or sign(texts, *how))
+    people = candidates.resolve_identities(votes).select("candidate_cid", "person_name")
+    assert_same_rows(people, zip(names, ["Annabel Lea", "Annabel Lea", "Annabel Leo"]))
+    assert_same_rows(searched[0].select("name"), [("annabellee",), ("annabellea",)])
