@@ -1,5 +1,7 @@
 """Batch jobs sort few cells per task, and shuffle no table just to find some of its rows. All cells are made up."""
 
+from functools import partial
+
 import pytest
 
 from canvass.jobs.load import Load, load_files
@@ -8,6 +10,7 @@ from canvass.operators import cells, joins, key_sets
 from canvass.plans import candidates
 from canvass.plans.scrape import Scrape
 from canvass.queries import catalogue
+from canvass.session import run_together
 from canvass.sources import tables
 from canvass.sources.upserts import UpsertTable
 from tests.support.awkward import CANDIDATES, LIST
@@ -18,6 +21,7 @@ CELL_JOBS = (
     "publish_release",
     "recount_model",
     "resolve_candidate_identities",
+    "retract_polling_day",
 )
 
 
@@ -157,3 +161,13 @@ def test_only_names_that_share_a_ticket_are_searched_for_typos(spark, monkeypatc
     people = candidates.resolve_identities(votes).select("candidate_cid", "person_name")
     assert_same_rows(people, zip(names, ["Annabel Lea", "Annabel Lea", "Annabel Leo"]))
     assert_same_rows(searched[0].select("name"), [("annabellee",), ("annabellea",)])
+
+
+def test_tables_that_lose_the_same_pages_share_one_bloom_filter(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 8192)
+    rows, stored = spark.range(2000).selectExpr("string(id) AS page"), []
+    pages = key_sets.KeySet.of(rows.filter("page % 4 = 0"))
+    monkeypatch.setattr(key_sets, "materialize", lambda frame: stored.append(frame) or tables.materialize(frame))
+    remaining = run_together(spark, [partial(pages.omit, rows, "page")] * 3)
+    assert [frame.count() for frame in remaining] == [1500] * 3
+    assert sum(frame.columns != ["page"] for frame in stored) == 1
