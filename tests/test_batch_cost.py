@@ -22,6 +22,7 @@ CELL_JOBS = (
     "recount_model",
     "resolve_candidate_identities",
     "retract_polling_day",
+    "constituency_winners",
 )
 
 
