@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from canvass.jobs.append import split_by_day
 from canvass.jobs.load import Load, load_files
 from canvass.jobs.releases import Edition, changed_rows
 from canvass.operators import cells, joins, key_sets
@@ -172,3 +173,10 @@ def test_tables_that_lose_the_same_pages_share_one_bloom_filter(spark, monkeypat
     remaining = run_together(spark, [partial(pages.omit, rows, "page")] * 3)
     assert [frame.count() for frame in remaining] == [1500] * 3
     assert sum(frame.columns != ["page"] for frame in stored) == 1
+
+
+def test_the_cells_of_a_polling_day_are_read_back_in_small_splits(spark, many_files, n_files):
+    _, days = split_by_day(Scrape(spark, many_files))
+    first, last = (day.cells for day in days.values())
+    assert first.rdd.getNumPartitions() == n_files - 1
+    assert_same_rows(last, table("0", 0, LIST, ("Red", "5")))
