@@ -24,6 +24,7 @@ CELL_JOBS = (
     "resolve_candidate_identities",
     "retract_polling_day",
     "constituency_winners",
+    "recount_violations",
 )
 
 
