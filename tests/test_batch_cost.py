@@ -25,6 +25,7 @@ CELL_JOBS = (
     "retract_polling_day",
     "constituency_winners",
     "recount_violations",
+    "consolidate_sources",
 )
 
 
