@@ -8,8 +8,9 @@ from canvass.jobs.append import split_by_day
 from canvass.jobs.load import Load, load_files
 from canvass.jobs.releases import Edition, changed_rows
 from canvass.operators import cells, joins, key_sets
-from canvass.plans import candidates
+from canvass.plans import candidates, summaries
 from canvass.plans.scrape import Scrape
+from canvass.profiles import DEFAULT
 from canvass.queries import catalogue
 from canvass.session import run_together
 from canvass.sources import tables
@@ -26,6 +27,7 @@ CELL_JOBS = (
     "constituency_winners",
     "recount_violations",
     "consolidate_sources",
+    "split_summary_by_turnout",
 )
 
 
@@ -182,3 +184,12 @@ def test_the_cells_of_a_polling_day_are_read_back_in_small_splits(spark, many_fi
     first, last = (day.cells for day in days.values())
     assert first.rdd.getNumPartitions() == n_files - 1
     assert_same_rows(last, table("0", 0, LIST, ("Red", "5")))
+
+
+def test_the_parts_of_a_split_by_turnout_join_nothing_again(spark):
+    rows = [("a", DEFAULT.measures.appeared, 1.0), ("a", "Roll", 2.0), ("b", "Roll", 3.0)]
+    measures = spark.createDataFrame(rows, "meta_id string, measure string, amount double")
+    parts = summaries.split_by_turnout(measures, DEFAULT)
+    assert not any("Join" in final_plan(part) for part in parts.values())
+    assert_same_rows(parts[True], [("a", 2.0, 1.0)])
+    assert_same_rows(parts[False], [("b", 3.0)])
