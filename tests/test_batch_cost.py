@@ -10,7 +10,7 @@ from canvass.jobs.releases import Edition, changed_rows
 from canvass.operators import cells, joins, key_sets
 from canvass.plans import candidates, summaries
 from canvass.plans.scrape import Scrape
-from canvass.profiles import DEFAULT
+from canvass.profiles import DEFAULT, Profile, Rulebook
 from canvass.queries import catalogue
 from canvass.session import run_together
 from canvass.sources import tables
@@ -193,3 +193,8 @@ def test_the_parts_of_a_split_by_turnout_join_nothing_again(spark):
     assert not any("Join" in final_plan(part) for part in parts.values())
     assert_same_rows(parts[True], [("a", 2.0, 1.0)])
     assert_same_rows(parts[False], [("b", 3.0)])
+
+
+def test_a_load_under_other_rules_sorts_its_cells_in_small_tasks(spark, many_files, n_files, sorting_tasks, tmp_path):
+    scrape = Scrape(spark, many_files, Profile(rulebook=Rulebook.of_rows([(1, "organization", "RED", "ROSE")])))
+    assert sorting_tasks(Load(scrape, str(tmp_path / "model")).run) >= n_files
