@@ -28,6 +28,7 @@ CELL_JOBS = (
     "recount_violations",
     "consolidate_sources",
     "split_summary_by_turnout",
+    "export_results_by_election",
 )
 
 
