@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from canvass.operators import joins
 from canvass.operators.key_sets import KeySet
 from canvass.sources import files
-from canvass.sources.tables import conform, ddl, read_parts, replace_table
+from canvass.sources.tables import conform, ddl, read_parts, write_table
 
 COMMITS = "_commits"
 # The number under which the rows that a table starts with are stored.
@@ -71,7 +71,7 @@ class BatchedTable(ABC):
         return read_parts(self.spark, [f"{self.folder}/{part}" for part in parts], ddl(columns))
 
     def _write(self, part: str, rows: DataFrame) -> dict[str, int]:
-        replace_table(rows, f"{self.folder}/{part}", dense=True)
+        write_table(rows, f"{self.folder}/{part}", dense=True)
         return {part: files.size(self.spark, f"{self.folder}/{part}")}
 
     def _commit(self, batch_no: int, rows: DataFrame, note: dict | None) -> None:
