@@ -29,6 +29,7 @@ CELL_JOBS = (
     "consolidate_sources",
     "split_summary_by_turnout",
     "export_results_by_election",
+    "retract_repeat_polls",
 )
 
 
