@@ -8,9 +8,8 @@ from canvass.jobs.recount import recount_pages
 from canvass.jobs.releases import Edition
 from canvass.operators.cells import cells_of_pages
 from canvass.operators.constraints import compare_violations
-from canvass.operators.joins import lookup_join
 from canvass.plans import revisions
-from canvass.plans.model import PAGE_VERSIONS, VIOLATIONS
+from canvass.plans.model import PAGE_VERSIONS, VIOLATIONS, with_runs_and_pages
 from canvass.plans.scrape import Scrape
 from canvass.profiles import DEFAULT, Profile
 from canvass.sources.files import scratch_folder
@@ -48,8 +47,7 @@ def recount_model(spark: SparkSession, folder: str, profile: Profile = DEFAULT)
     electorates = edition.table("election_precinct").selectExpr("pid AS precinct_pid", "eligible_voters")
     versions = edition.table(PAGE_VERSIONS).selectExpr("meta_id AS precinct_pid", "revision_id")
     pages = materialize(electorates.join(versions, "precinct_pid", "full"))
-    runs = edition.table("candidate_run").withColumnRenamed("vote_vid", "vid")
-    votes = lookup_join(edition.table("vote_record").join(runs, "vid", "left"), pages, "precinct_pid", ["vid"], "left")
+    votes = with_runs_and_pages(edition.table("vote_record"), edition.table("candidate_run"), pages)
     return votes.select(*edition.table("vote_record").columns, "candidate_cid", "eligible_voters", "revision_id")
 
 
