@@ -4,9 +4,10 @@ from types import SimpleNamespace
 
 from pyspark.sql import DataFrame
 
-from canvass.operators import joins
+from canvass.operators import constraints, joins
 from canvass.plans.model import PAGE_VERSIONS
 from canvass.queries import revisions
+from canvass.sources.tables import materialize
 from tests.support.tables import assert_same_rows, settings
 
 
@@ -41,3 +42,17 @@ def test_recounted_records_are_shuffled_once_for_their_runs_and_their_pages(spar
     figures = {"large": [(9.0, 7)], "twice": [(1.0, None), (2.0, None)], "bare": [(None, None)], None: [(None, None)]}
     expected = [(vid, n, page, f"c{n}" if n % 2 else None, *own) for vid, n, page in records for own in figures[page]]
     assert_same_rows(found, expected)
+
+
+def test_a_removal_too_large_to_broadcast_shuffles_few_of_the_stored_keys(spark, monkeypatch):
+    entities = {
+        "page": constraints.Entity({"pid": "string"}, "pid"),
+        "vote": constraints.Entity({"pid": "string"}, foreign_keys={"pid": "page"}),
+    }
+    stored = dict.fromkeys(entities, materialize(spark.range(20_000).selectExpr("string(id) AS pid")))
+    known = materialize(constraints.find_violations(stored, entities))
+    removed = {"page": stored["page"].filter("pid % 100 = 0")}
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 8192)
+    found = constraints.violations_after_change(stored, known, entities, {}, removed)
+    assert sum(shuffled_rows(found, "value")) < 2000
+    assert_same_rows(found, [("vote", "pid", "orphan", str(n), 1) for n in range(0, 20_000, 100)])
