@@ -4,11 +4,11 @@ from types import SimpleNamespace
 
 from pyspark.sql import DataFrame
 
-from canvass.operators import constraints, joins
+from canvass.operators import constraints, graphs, joins
 from canvass.plans.model import PAGE_VERSIONS
 from canvass.queries import revisions
 from canvass.sources.tables import materialize
-from tests.support.tables import assert_same_rows, settings
+from tests.support.tables import assert_same_rows, rows_of, settings
 
 
 def shuffled_rows(frame: DataFrame, column: str) -> list[int]:
@@ -56,3 +56,18 @@ def test_a_removal_too_large_to_broadcast_shuffles_few_of_the_stored_keys(spark,
     found = constraints.violations_after_change(stored, known, entities, {}, removed)
     assert sum(shuffled_rows(found, "value")) < 2000
     assert_same_rows(found, [("vote", "pid", "orphan", str(n), 1) for n in range(0, 20_000, 100)])
+
+
+def test_members_and_items_are_paired_without_their_names(spark, monkeypatch):
+    items = {"north": "abx", "south": "aby", "east": "acd", "west": "cd", "apart": "bz", "small": "a"}
+    memberships = spark.createDataFrame([(member, item) for member in items for item in items[member]])
+    paired = []
+
+    def note_sides(rows, other, *arguments):
+        paired.extend([rows, other])
+        return joins.salted_join(rows, other, *arguments)
+
+    monkeypatch.setattr(graphs, "salted_join", note_sides)
+    links = rows_of(graphs.links_by_two_shared(memberships))
+    assert {tuple(sorted(link)) for link in links} == {("north", "south"), ("east", "west")}
+    assert paired and not any("string" in side.schema.simpleString() for side in paired)
