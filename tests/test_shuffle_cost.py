@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from pyspark.sql import DataFrame
 
 from canvass.operators import constraints, graphs, joins
+from canvass.plans import cells
 from canvass.plans.model import PAGE_VERSIONS
 from canvass.queries import revisions
 from canvass.sources.tables import materialize
@@ -71,3 +72,11 @@ def test_members_and_items_are_paired_without_their_names(spark, monkeypatch):
     links = rows_of(graphs.links_by_two_shared(memberships))
     assert {tuple(sorted(link)) for link in links} == {("north", "south"), ("east", "west")}
     assert paired and not any("string" in side.schema.simpleString() for side in paired)
+
+
+def test_labelled_cells_are_stored_in_the_order_of_their_pages(spark):
+    positions = [(f"page {n * 7 % 10}", n % 3, -n, "Votes") for n in range(60)]
+    rows = [(*position, kind, False) for position in positions for kind in ("vote", "summary")]
+    stored = cells.store_by_route(spark.createDataFrame(rows, [*cells.POSITION, "kind", "is_rejected"]).coalesce(1))
+    for kind in ("vote", "summary"):
+        assert rows_of(stored.filter(f"kind = '{kind}'").select(*cells.POSITION)) == sorted(positions)
