@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from canvass.jobs.load import Load
 from canvass.jobs.releases import Release
 from canvass.operators.cells import CELL, cells_of_pages
-from canvass.operators.joins import lookup_join
+from canvass.operators.key_sets import KeySet
 from canvass.operators.ordering import latest
 from canvass.operators.reshape import union_all
 from canvass.plans import crawl, revisions
@@ -60,6 +60,9 @@ def _choose_sources(scrape: Scrape, revised: DataFrame, fetches: DataFrame) -> D
 
 
 def _crawled_cells(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
-    wanted = chosen.filter("source = 'crawl'").selectExpr("version_id AS fetch_id")
-    pages = lookup_join(fetches.select("url", *FETCH_ORDER, "html"), wanted, "fetch_id", ["url"], "left_semi")
-    return materialize(crawl.page_cells(latest(pages, ["url"], list(FETCH_ORDER))))
+    """The html is parsed where it is read. Only that of a fetch which was logged more than once is shuffled."""
+    wanted = KeySet.of(chosen.filter("source = 'crawl'").select("version_id"))
+    pages = wanted.pick(fetches.select("url", *FETCH_ORDER, "html"), "fetch_id")
+    repeated = KeySet.of(pages.groupBy("url").count().filter("count > 1").select("url"))
+    once_each = repeated.omit(pages, "url").unionByName(latest(repeated.pick(pages, "url"), ["url"], list(FETCH_ORDER)))
+    return materialize(crawl.page_cells(once_each), dense=True)

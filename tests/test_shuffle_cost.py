@@ -4,12 +4,13 @@ from types import SimpleNamespace
 
 from pyspark.sql import DataFrame
 
+from canvass.jobs import consolidate
 from canvass.operators import constraints, graphs, joins
 from canvass.plans import cells
 from canvass.plans.model import PAGE_VERSIONS
 from canvass.queries import revisions
 from canvass.sources.tables import materialize
-from tests.support.tables import assert_same_rows, rows_of, settings
+from tests.support.tables import assert_same_rows, moment, rows_of, settings
 
 
 def shuffled_rows(frame: DataFrame, column: str) -> list[int]:
@@ -80,3 +81,15 @@ def test_labelled_cells_are_stored_in_the_order_of_their_pages(spark):
     stored = cells.store_by_route(spark.createDataFrame(rows, [*cells.POSITION, "kind", "is_rejected"]).coalesce(1))
     for kind in ("vote", "summary"):
         assert rows_of(stored.filter(f"kind = '{kind}'").select(*cells.POSITION)) == sorted(positions)
+
+
+def test_only_the_html_of_repeated_fetches_is_shuffled(spark, monkeypatch):
+    rows = [(f"page {n}", moment(n), n, f"<p>{n}</p>") for n in range(100)]
+    fetches = spark.createDataFrame(rows + rows[:1], "url string, fetched_at timestamp, fetch_id bigint, html string")
+    chosen = spark.range(100).selectExpr("IF(id < 90, 'crawl', 'revision') AS source", "id AS version_id")
+    parsed = []
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 4096)
+    monkeypatch.setattr(consolidate.crawl, "page_cells", lambda pages: parsed.append(pages) or pages)
+    found = consolidate._crawled_cells(fetches, chosen)
+    assert sum(shuffled_rows(*parsed, "html")) <= 2
+    assert_same_rows(found.select("url", "html"), [(url, html) for url, *_, html in rows[:90]])
