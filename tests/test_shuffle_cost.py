@@ -5,12 +5,17 @@ from types import SimpleNamespace
 from pyspark.sql import DataFrame
 
 from canvass.jobs import consolidate
+from canvass.jobs.load import Load
+from canvass.jobs.migrate import migrate_rules
 from canvass.operators import constraints, graphs, joins
 from canvass.plans import cells
-from canvass.plans.model import PAGE_VERSIONS
+from canvass.plans.model import PAGE_VERSIONS, VIOLATIONS
+from canvass.plans.scrape import Scrape
+from canvass.profiles import Rulebook
 from canvass.queries import revisions
 from canvass.sources.tables import materialize
-from tests.support.tables import assert_same_rows, moment, rows_of, settings
+from tests.support.awkward import LIST
+from tests.support.tables import assert_same_rows, moment, rows_of, settings, table, write_inputs
 
 
 def shuffled_rows(frame: DataFrame, column: str) -> list[int]:
@@ -93,3 +98,13 @@ def test_only_the_html_of_repeated_fetches_is_shuffled(spark, monkeypatch):
     found = consolidate._crawled_cells(fetches, chosen)
     assert sum(shuffled_rows(*parsed, "html")) <= 2
     assert_same_rows(found.select("url", "html"), [(url, html) for url, *_, html in rows[:90]])
+
+
+def test_renaming_many_votes_does_not_check_the_whole_model_again(spark, tmp_path, monkeypatch):
+    inputs = write_inputs(tmp_path / "input", result_cells=table("page", 0, LIST, ("Red", "5"), ("Blue", "7")))
+    Load(Scrape(spark, inputs), str(tmp_path / "model")).run()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.delattr(constraints, "find_violations")
+    edition = migrate_rules(spark, str(tmp_path / "model"), Rulebook.of_rows([(1, "organization", "RED", "ROSE")]))
+    assert_same_rows(edition.table("vote_record").select("org_nid", "vote_count"), [("ROSE", 5), ("BLUE", 7)])
+    assert_same_rows(edition.table(VIOLATIONS), [("vote_record", "precinct_pid", "orphan", "page", 2)])
