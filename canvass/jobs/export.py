@@ -38,8 +38,8 @@ def export_results(scrape: Scrape, output: str, elections: Sequence[str] = ()) -
     flat = records.withColumn("eid", or_unknown(F.col("eid"))).select(*EXPORT_COLUMNS)
     if elections:
         flat = flat.filter(F.col("eid").isin(list(elections)))
-    # Rebalancing gives each folder few files of even size, yet lets many tasks write a large election.
-    writer = flat.hint("rebalance", "eid").write.partitionBy("eid").mode("overwrite")
+    # The join has spread the records evenly, so each of its tasks writes its own share of every election.
+    writer = flat.write.partitionBy("eid").mode("overwrite").option("compression", "zstd")
     writer.option("partitionOverwriteMode", "dynamic" if elections else "static").parquet(f"{output}/{EXPORT}")
 
 

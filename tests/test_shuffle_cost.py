@@ -2,9 +2,10 @@
 
 from types import SimpleNamespace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from canvass.jobs import consolidate
+from canvass.jobs.export import export_results, read_export
 from canvass.jobs.load import Load
 from canvass.jobs.migrate import migrate_rules
 from canvass.operators import constraints, graphs, joins
@@ -15,7 +16,7 @@ from canvass.profiles import Rulebook
 from canvass.queries import revisions
 from canvass.sources.tables import materialize
 from tests.support.awkward import LIST
-from tests.support.tables import assert_same_rows, moment, rows_of, settings, table, write_inputs
+from tests.support.tables import assert_same_rows, moment, precinct, rows_of, settings, table, write_inputs
 
 
 def shuffled_rows(frame: DataFrame, column: str) -> list[int]:
@@ -108,3 +109,19 @@ def test_renaming_many_votes_does_not_check_the_whole_model_again(spark, tmp_pat
     edition = migrate_rules(spark, str(tmp_path / "model"), Rulebook.of_rows([(1, "organization", "RED", "ROSE")]))
     assert_same_rows(edition.table("vote_record").select("org_nid", "vote_count"), [("ROSE", 5), ("BLUE", 7)])
     assert_same_rows(edition.table(VIOLATIONS), [("vote_record", "precinct_pid", "orphan", "page", 2)])
+
+
+def test_an_export_shuffles_its_numbered_records_once(spark, tmp_path, monkeypatch):
+    ballots = table("known", 0, LIST, ("Red", "5"), ("Blue", "7")) + table("stray", 0, LIST, ("Red", "1"))
+    inputs = write_inputs(tmp_path / "input", result_cells=ballots, precinct_meta=[precinct("known")])
+    written, write = [], DataFrameWriter.parquet
+
+    def note_rows(writer, *arguments, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_rows)
+    export_results(Scrape(spark, inputs), str(tmp_path))
+    assert shuffled_rows(written[-1], "vote_count") == [3]
+    found = read_export(spark, str(tmp_path)).select("eid", "vote_count")
+    assert_same_rows(found, [("hun-2003-party-1", 5), ("hun-2003-party-1", 7), ("unknown", 1)])
