@@ -125,3 +125,9 @@ def test_an_export_shuffles_its_numbered_records_once(spark, tmp_path, monkeypat
     assert shuffled_rows(written[-1], "vote_count") == [3]
     found = read_export(spark, str(tmp_path)).select("eid", "vote_count")
     assert_same_rows(found, [("hun-2003-party-1", 5), ("hun-2003-party-1", 7), ("unknown", 1)])
+
+
+def test_a_load_stores_the_printed_text_of_rejected_cells_only(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "input", result_cells=table("page", 0, LIST, ("Red", " 5"), ("Blue", "n/a")))
+    stored = Load(Scrape(spark, inputs), str(tmp_path / "model"))._staged.labelled
+    assert_same_rows(stored.select("value", "amount"), [(None, 5), ("n/a", None)])
