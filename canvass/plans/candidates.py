@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from canvass.functions.names import person_key
 from canvass.functions.tallies import leader, share_of
 from canvass.functions.text import trigrams
-from canvass.operators.graphs import links_by_two_shared, with_component
+from canvass.operators.graphs import links_by_two_shared, number_members, with_component
 from canvass.operators.joins import attach, lookup_join, with_totals
 from canvass.operators.key_sets import KeySet
 from canvass.operators.ordering import top_k
@@ -178,9 +178,14 @@ def constituencies(candidate_votes: DataFrame) -> DataFrame:
     """
     runs = candidate_votes.filter("is_individual")
     runner = F.unhex(F.sha1(F.to_json(F.struct("election_year", *RUNNER))))
-    links = links_by_two_shared(runs.select("precinct_pid", runner))
+    ballots = runs.select("precinct_pid", runner)
+    # Every pass of the search shuffles the links, so they hold numbers and not URLs.
+    numbered = number_members(ballots)
+    grouped = materialize(with_component(numbered.drop("n_items"), "number", links_by_two_shared(ballots, numbered)))
+    named = with_totals(grouped, ["component"], ["number"], first_pid=F.min("member"))
     precincts = runs.select("precinct_pid", "election_year", "held_date").distinct()
-    return with_component(precincts, "precinct_pid", links).withColumnRenamed("component", "first_pid")
+    placed = precincts.join(named.selectExpr("member AS precinct_pid", "first_pid"), "precinct_pid", "left")
+    return placed.withColumn("first_pid", F.coalesce("first_pid", "precinct_pid"))
 
 
 def constituency_winners(candidate_votes: DataFrame, members: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from canvass.jobs.export import export_results, read_export
 from canvass.jobs.load import Load
 from canvass.jobs.migrate import migrate_rules
 from canvass.operators import constraints, graphs, joins
-from canvass.plans import cells
+from canvass.plans import candidates, cells
 from canvass.plans.model import PAGE_VERSIONS, VIOLATIONS
 from canvass.plans.scrape import Scrape
 from canvass.profiles import Rulebook
@@ -81,6 +81,17 @@ def test_members_and_items_are_paired_without_their_names(spark, monkeypatch):
     assert paired and not any("string" in side.schema.simpleString() for side in paired)
 
 
+def test_constituencies_are_searched_by_number_and_named_after_their_first_precinct(spark, monkeypatch):
+    ballots = {"south": "ab", "north": "abcd", "west": "cd", "apart": "bz", "small": "a"}
+    runs = [(page, name, "RED", 2003, moment(0), True) for page in ballots for name in ballots[page]]
+    columns = ["precinct_pid", *candidates.RUNNER, "election_year", "held_date", "is_individual"]
+    searched, search = [], graphs.component_roots
+    monkeypatch.setattr(graphs, "component_roots", lambda edges, *how: searched.append(edges) or search(edges, *how))
+    found = candidates.constituencies(spark.createDataFrame(runs, columns)).select("precinct_pid", "first_pid")
+    assert_same_rows(found, zip(ballots, ["north", "north", "north", "apart", "small"]))
+    assert [kind for _, kind in searched[0].dtypes] == ["bigint", "bigint"]
+
+
 def test_labelled_cells_are_stored_in_the_order_of_their_pages(spark):
     positions = [(f"page {n * 7 % 10}", n % 3, -n, "Votes") for n in range(60)]
     rows = [(*position, kind, False) for position in positions for kind in ("vote", "summary")]
